@@ -1,37 +1,66 @@
 """Calendar periods as consecutive integers, so that "twelve months ago" is a subtraction and a window frame."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 1970-01-01 is a Thursday, three days into a week that starts on Monday.
-_EPOCH_WEEKDAY = 3
+_EPOCH = date(1970, 1, 1)
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.
 _EPOCH_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
 @dataclass(frozen=True)
 class Frequency:
-    """A period length, either in whole months or in days. A period is labelled with its last calendar day."""
+    """A period length, either in whole months or in days. Weeks start on Monday.
+
+    A period is labelled with its last calendar day, whether or not anything traded on it.
+    """
 
     name: str
     periods_per_year: int
     months: int = 0
     days: int = 0
 
+    def period_on(self, day: date) -> int:
+        """The number of the period that holds a day."""
+        if self.months:
+            return (day.year * 12 + day.month - 1) // self.months
+        return ((day - _EPOCH).days + _EPOCH.weekday()) // self.days
+
     def period_of(self, time: Column | str) -> Column:
-        """The number of the period that holds a date or timestamp."""
+        """``period_on`` for a date or timestamp column."""
         if self.months:
             return F.floor((F.year(time) * 12 + F.month(time) - 1) / self.months).cast("int")
-        return F.floor((F.unix_date(F.to_date(time)) + _EPOCH_WEEKDAY) / self.days).cast("int")
+        return F.floor((F.unix_date(F.to_date(time)) + _EPOCH.weekday()) / self.days).cast("int")
 
     def end_of(self, period: Column) -> Column:
         """The last calendar day of a numbered period."""
         if self.months:
-            return F.last_day(F.add_months(F.lit(date(1970, 1, 1)), period * self.months + self.months - 1 - 1970 * 12))
-        return F.date_from_unix_date(period * self.days + self.days - 1 - _EPOCH_WEEKDAY)
+            return F.last_day(F.add_months(F.lit(_EPOCH), period * self.months + (self.months - 1 - _EPOCH.year * 12)))
+        return F.date_from_unix_date(period * self.days + (self.days - 1 - _EPOCH.weekday()))
+
+
+@dataclass(frozen=True)
+class FrequencyByRow:
+    """Several frequencies in one table. The column ``label`` says which of them applies to a row."""
+
+    label: str
+    frequencies: Mapping[str, Frequency]
+
+    def period_of(self, time: Column | str) -> Column:
+        """The number of the period that holds a time, at each row's frequency."""
+        return self._choose(lambda frequency: frequency.period_of(time))
+
+    def end_of(self, period: Column) -> Column:
+        """The last calendar day of a numbered period, at each row's frequency."""
+        return self._choose(lambda frequency: frequency.end_of(period))
+
+    def _choose(self, value: Callable[[Frequency], Column]) -> Column:
+        label = F.col(self.label)
+        return F.coalesce(*[F.when(label == name, value(frequency)) for name, frequency in self.frequencies.items()])
 
 
 DAILY = Frequency("daily", 252, days=1)
@@ -58,5 +87,4 @@ def midnight(day: date) -> Column:
 
 def from_epoch_seconds(seconds: Column) -> Column:
     """Epoch seconds as a UTC wall-clock time, whatever the session's zone. Null outside the years 1 to 9999."""
-    in_range = seconds.between(*_EPOCH_SECONDS_RANGE)
-    return F.when(in_range, midnight(date(1970, 1, 1)) + seconds.cast("interval second"))
+    return F.when(seconds.between(*_EPOCH_SECONDS_RANGE), midnight(_EPOCH) + seconds.cast("interval second"))

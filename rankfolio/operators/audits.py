@@ -5,39 +5,49 @@ from pyspark.sql import functions as F
 
 from rankfolio.functions.returns import in_units
 from rankfolio.functions.statistics import varies
+from rankfolio.operators.census import take_census
 from rankfolio.operators.securities import with_names
 
+DEFECT_COUNTS = ("stored_rows", "bars", "restated_bars", "missing_prices", "nonpositive_prices", "inverted_ranges")
 STILL_LISTED_CODE = 100
 # Differences between the two sources are rounded to this many decimals before they meet the tolerance.
 DIFFERENCE_DECIMALS = 9
 
 
-def bar_defects(bars: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Per ticker: repeats, restatements, bad prices, inverted ranges, the longest gap, and whether it is loaded."""
-    is_partly_null = F.count("adj_close").between(1, F.count("*") - 1)
-    versions = bars.groupBy("ticker", "bar_time").agg(
-        F.count("*").alias("copies"),
-        (varies("adj_close") | is_partly_null).alias("is_restated"),
-        F.min_by("adj_close", "loaded_at").alias("price"),
-        F.min_by(F.col("high_price") < F.col("low_price"), "loaded_at").alias("is_inverted"),
-    )
-    counts = {
-        "stored_rows": F.sum("copies"),
-        "bars": F.count("*"),
-        "restated_bars": F.count_if("is_restated"),
-        "missing_prices": F.count_if(F.isnull("price")),
-        "nonpositive_prices": F.count_if(F.col("price") <= 0),
-        "inverted_ranges": F.count_if("is_inverted"),
+def _bar_findings(bars: DataFrame) -> DataFrame:
+    """One row per ticker and time, with its ``day`` and what it adds to each of ``DEFECT_COUNTS``."""
+    price = F.min_by("adj_close", "loaded_at")
+    defects = {
+        "restated_bars": varies("adj_close") | F.count("adj_close").between(1, F.count("*") - 1),
+        "missing_prices": price.isNull(),
+        "nonpositive_prices": price <= 0,
+        "inverted_ranges": F.min_by("is_inverted", "loaded_at"),
     }
-    days = versions.groupBy("ticker", F.to_date("bar_time").alias("day")).agg(
-        *[count.alias(name) for name, count in counts.items()]
-    )
-    gaps = days.withColumn("gap", F.date_diff("day", F.lag("day").over(Window.partitionBy("ticker").orderBy("day"))))
-    tickers = gaps.groupBy("ticker").agg(
-        *[F.sum(name).alias(name) for name in counts], F.max("gap").alias("longest_gap_days")
+    found = bars.groupBy("ticker", "bar_time").agg(
+        F.to_date("bar_time").alias("day"),
+        F.count("*").alias("stored_rows"),
+        F.lit(1).alias("bars"),
+        *[F.when(is_defect, 1).otherwise(0).alias(name) for name, is_defect in defects.items()],
     )
+    return found.drop("bar_time")
+
+
+def bar_defects(bars: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per ticker: repeats, restatements, bad prices, inverted ranges, the longest gap, and whether it is loaded."""
+    checked = bars.selectExpr("ticker", "bar_time", "loaded_at", "adj_close", "high_price < low_price AS is_inverted")
+    ordinary, heavy = take_census(bars, "ticker", "bar_time").split(checked)
+    totals = [F.sum(name).alias(name) for name in DEFECT_COUNTS]
+
+    def per_ticker(findings: DataFrame) -> DataFrame:
+        gap = F.date_diff("day", F.lag("day").over(Window.partitionBy("ticker").orderBy("day")))
+        longest_gap = F.coalesce(F.max("gap"), F.when(F.sum("bars") > 1, 0))
+        return findings.withColumn("gap", gap).groupBy("ticker").agg(*totals, longest_gap.alias("longest_gap_days"))
+
+    tickers = per_ticker(_bar_findings(ordinary.repartition("ticker")))
+    if heavy is not None:
+        tickers = tickers.unionByName(per_ticker(_bar_findings(heavy).groupBy("ticker", "day").agg(*totals)))
     flagged = tickers.join(loaded.select("ticker", F.lit(True).alias("is_loaded")), "ticker", "left")
-    return flagged.fillna(False, "is_loaded").select("ticker", "is_loaded", *counts, "longest_gap_days")
+    return flagged.fillna(False, "is_loaded").select("ticker", "is_loaded", *DEFECT_COUNTS, "longest_gap_days")
 
 
 def delisting_fates(delistings: DataFrame, daily: DataFrame) -> DataFrame:
@@ -64,7 +74,7 @@ def delisting_fates(delistings: DataFrame, daily: DataFrame) -> DataFrame:
 
 def name_coverage(days: DataFrame, names: DataFrame) -> DataFrame:
     """Per security, how many of its distinct ``days`` have no name or several, and how many tickers it traded under."""
-    matches = with_names(days.select("permno", "trade_date").repartition("permno"), names)
+    matches = with_names(days.select("permno", "trade_date"), names)
     same_day = Window.partitionBy("permno", "trade_date").orderBy("named_since")
     numbered = matches.withColumn("match_no", F.row_number().over(same_day))
     is_unnamed, is_second_name = F.isnull("named_since"), F.col("match_no") == 2
@@ -83,9 +93,8 @@ def reconcile_returns(named_days: DataFrame, bar_returns: DataFrame, tolerance:
     quoted = bar_returns.groupBy("ticker", F.to_date("bar_time").alias("trade_date")).agg(
         F.min_by("daily_return", "bar_time").alias("daily_return")
     )
-    # Overlapping names repeat a day. The join's own partitioning serves to drop those repeats.
     valid = named_days.where("ticker IS NOT NULL AND simple_return > -1").select("permno", *day, "simple_return")
-    paired = valid.repartition(*day).distinct().join(quoted, day, "left")
+    paired = valid.distinct().join(quoted, day, "left")
     difference = F.abs(F.col("simple_return") - F.col("daily_return"))
     is_mismatch = in_units(difference, DIFFERENCE_DECIMALS) > in_units(F.lit(tolerance), DIFFERENCE_DECIMALS)
     return paired.groupBy("permno", "ticker").agg(

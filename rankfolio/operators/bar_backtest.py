@@ -1,51 +1,81 @@
 """The unscreened backtest on price bars: every ticker is ranked in every period, and log returns are averaged."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankfolio.functions.periods import frequency_named, midnight
-from rankfolio.operators import signals
-from rankfolio.operators.bars import first_stored, period_log_returns
-from rankfolio.operators.calendar import Calendar, calendar_of, fill_periods
+from rankfolio.operators.bars import counted_bars, with_bar_returns
+from rankfolio.operators.calendar import Calendar, calendar_of, combined_calendar, fill_periods
+from rankfolio.operators.census import take_census
 from rankfolio.operators.performance import with_index
 from rankfolio.operators.portfolio import band_weights, rank_assets
 from rankfolio.operators.reshape import for_each
+from rankfolio.operators.signals import trend
 from rankfolio.settings import WINNERS_FIRST, BarBacktest, TrendSignal
 
 
-def ticker_grid(bars: DataFrame, settings: BarBacktest) -> tuple[Calendar, DataFrame]:
+@dataclass(frozen=True)
+class TickerGrid:
     """The ``log_return`` of every ticker that has a used bar, in every ``period`` that the used bars span."""
-    frequency = frequency_named(settings.frequency)
-    calendar = calendar_of(bars.where(F.col("bar_time") > midnight(settings.start)), "bar_time", frequency)
-    totals = period_log_returns(first_stored(bars, ["adj_close"]), frequency, settings.start)
-    numbered = calendar.with_period(totals, "period_end").select("ticker", "period", "log_return")
-    grid = fill_periods(numbered, ["ticker"], first=calendar.first, last=calendar.last)
-    return calendar, grid.fillna(0.0, "log_return") if settings.zero_fill else grid
 
+    rows: DataFrame
+    calendar: Calendar
+    most_tickers: int
 
-def candidates(grid: DataFrame, calendar: Calendar, signal: TrendSignal) -> DataFrame:
-    """Every ticker's ``signal`` in each period after the warm-up, with the ``next_return`` it goes on to earn.
 
-    Each of these periods is a formation date, so choices are always held in the next one. Carrying its return along
-    spares the backtest a join.
+def ticker_grid(bars: DataFrame, settings: BarBacktest, frequencies: Sequence[str] = ()) -> TickerGrid:
+    """Build the grid at the frequency of the settings, or at several ``frequencies`` side by side."""
+    prices = bars.select("ticker", "bar_time", "adj_close", "loaded_at")
+    is_used = F.col("bar_time") > midnight(settings.start)
+    census = take_census(prices, "ticker", F.when(is_used, F.col("bar_time")))
+    if frequencies:
+        calendar = combined_calendar(census, [frequency_named(name) for name in frequencies])
+    else:
+        calendar = calendar_of(census, frequency_named(settings.frequency))
+    series = ["ticker", *calendar.runs]
+    returns = calendar.with_period(with_bar_returns(counted_bars(prices, census=census)).where(is_used), "bar_time")
+    totals = returns.groupBy(*series, "period").agg(F.sum("log_return").alias("log_return"))
+    rows = fill_periods(totals, series, first=calendar.first, last=calendar.last)
+    return TickerGrid(rows.fillna(0.0, "log_return") if settings.zero_fill else rows, calendar, census.assets)
+
+
+def grid_weights(grid: TickerGrid, settings: BarBacktest, signals: Mapping[str, TrendSignal] | None = None) -> DataFrame:
+    """The bands' choices in each period after the warm-up, with their ``signal`` and the ``next_return`` they earn.
+
+    Every such period is a formation date, so choices are always held in the next one, and carrying its return along
+    spares a join. ``signals`` replaces the signal of the settings by several, as runs named ``signal_name``.
     """
-    scored = grid.select(
-        "ticker",
-        "period",
-        signals.trend(["ticker"], signal).alias("signal"),
-        signals.later_return(["ticker"], 1).alias("next_return"),
+    series = ["ticker", *grid.calendar.runs]
+    named = signals or {"": settings.signal}
+    values = {f"_signal_{name}": trend(series, signal) for name, signal in named.items()}
+    next_return = F.lead("log_return").over(Window.partitionBy(*series).orderBy("period"))
+    variants = [
+        {"signal_name": name, "signal": F.col(f"_signal_{name}"), "_warm_up": signal.lookback + signal.lag - 1}
+        for name, signal in named.items()
+    ]
+    scored = for_each(grid.rows.withColumns({**values, "next_return": next_return}), variants)
+    runs = _runs(grid, signals)
+    candidates = scored.where(F.col("period") - F.col("_warm_up") >= grid.calendar.first).select(
+        "ticker", *runs, "period", "signal", "next_return"
     )
-    return scored.where(F.col("period") >= calendar.first + signal.lookback + signal.lag - 1)
+    ranked = rank_assets(candidates, "ticker", WINNERS_FIRST, runs, grid.most_tickers)
+    return band_weights(ranked, settings.bands, WINNERS_FIRST)
 
 
-def log_performance(scored: DataFrame, periods: DataFrame, settings: BarBacktest, runs: Sequence[str] = ()) -> DataFrame:
-    """Rank candidates and compound each band's mean log return over all ``periods``; it is 0 without holdings."""
-    holdings = band_weights(rank_assets(scored, "ticker", WINNERS_FIRST, runs), settings.bands, WINNERS_FIRST)
-    earned = holdings.groupBy(*runs, "strategy", (F.col("period") + 1).alias("period")).agg(
-        F.avg(F.zeroifnull("next_return")).alias("portfolio_log_return")
-    )
-    slots = for_each(periods, [{"strategy": WINNERS_FIRST.name(band)} for band in settings.bands])
-    series = slots.join(earned, [*runs, "strategy", "period"], "left").fillna(0.0, "portfolio_log_return")
-    return with_index(series, [*runs, "strategy"], settings.start_index)
+def grid_performance(grid: TickerGrid, settings: BarBacktest, signals: Mapping[str, TrendSignal] | None = None) -> DataFrame:
+    """Compound each band's mean log return over all periods. It is 0 without holdings, as in the warm-up."""
+    strategy = [*_runs(grid, signals), "strategy"]
+    held = grid_weights(grid, settings, signals).groupBy(*strategy, "period")
+    earned = held.agg(F.avg(F.zeroifnull("next_return")).alias("portfolio_log_return")).withColumn("period", F.col("period") + 1)
+    slots = for_each(grid.calendar.periods, [{"strategy": WINNERS_FIRST.name(band)} for band in settings.bands])
+    if signals:
+        slots = for_each(slots, [{"signal_name": name} for name in signals])
+    series = slots.join(earned, [*strategy, "period"], "left").fillna(0.0, "portfolio_log_return")
+    return with_index(series, strategy, settings.start_index)
+
+
+def _runs(grid: TickerGrid, signals: Mapping[str, TrendSignal] | None) -> list[str]:
+    return [*grid.calendar.runs, *(["signal_name"] if signals else [])]

@@ -1,30 +1,39 @@
 """Time-ordered work on price bars.
 
-A ticker that is kept intraday can hold a large share of the table, so no window here spans a ticker's bars. Bars are
-cut into time slices, and windows run inside one slice of one ticker. What a slice needs from its past comes from a
-second window over one summary row per slice, whose length the calendar bounds.
+An ordinary ticker is handled by one window over its bars. A heavy ticker is cut into days instead: windows run inside
+a day, and what a day needs from its past comes from a second window over one summary row per day.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rankfolio.functions.periods import MONTHLY, Frequency, midnight
 from rankfolio.functions.returns import in_units, price_log_return, price_return
+from rankfolio.operators.census import Census, take_census
+from rankfolio.operators.ordering import keep_first
 from rankfolio.sources.schemas import BAR_VALUES
 
 # Drawdowns that agree to this many decimals are equally deep, and the earlier one counts.
 DRAWDOWN_DECIMALS = 12
 
-_SLICE = ["ticker", "_slice"]
+_TICKER = ["ticker"]
+_DAY = ["ticker", "_day"]
+
+
+def _in_order(by: Sequence[str], time: str = "bar_time") -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(time)
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def first_stored(bars: DataFrame, columns: Sequence[str] = BAR_VALUES) -> DataFrame:
     """One row per ticker and ``bar_time``: the version with the least ``loaded_at``, nulls included.
 
-    ``stored_copies`` counts all its versions and repeats. They are combined map-side, before the shuffle.
+    ``stored_copies`` counts all its versions and repeats. For work in time order, start from ``counted_bars``.
     """
     return bars.groupBy("ticker", "bar_time").agg(
         *[F.min_by(column, "loaded_at").alias(column) for column in columns],
@@ -33,120 +42,110 @@ def first_stored(bars: DataFrame, columns: Sequence[str] = BAR_VALUES) -> DataFr
     )
 
 
-def _sliced(bars: DataFrame, slices: Frequency) -> DataFrame:
-    """Partition bars by ticker and slice.
+@dataclass(frozen=True)
+class CountedBars:
+    """One bar per ticker and time: the ``ordinary`` ones partitioned by ticker, the ``heavy`` ones by ticker and day."""
 
-    The summaries are joined back on these keys. Stating up front that they are not null keeps the plans of both
-    join sides alike, so that Spark shuffles the bars once and reads that shuffle twice.
-    """
-    keyed = bars.where("ticker IS NOT NULL").withColumn("_slice", F.coalesce(slices.period_of("bar_time"), F.lit(0)))
-    return keyed.repartition(*_SLICE)
+    ordinary: DataFrame
+    heavy: DataFrame | None
+
+    def rows(self) -> DataFrame:
+        """All the bars. Those of a ticker lie together, so an aggregate by ticker or period reduces well map-side."""
+        return self.ordinary if self.heavy is None else self.ordinary.unionByName(self.heavy.drop("_day"))
 
 
-def with_bar_returns(bars: DataFrame, price: str = "adj_close", slices: Frequency = MONTHLY) -> DataFrame:
-    """Add ``daily_return`` and ``log_return`` from bar to bar. Input has one row per ticker and ``bar_time``.
+def counted_bars(bars: DataFrame, precedence: Sequence[str] = ("loaded_at",), census: Census | None = None) -> CountedBars:
+    """Keep, of each ticker's bars with the same time, the first by the ``precedence`` columns, and drop those."""
+    ordinary, heavy = (census or take_census(bars, "ticker", "bar_time")).split(bars)
+    previous_time = F.lag("bar_time").over(Window.partitionBy("ticker").orderBy("bar_time", *precedence))
+    marked = ordinary.withColumn("_repeats", previous_time.eqNullSafe(F.col("bar_time")))
+    ordinary = marked.where("NOT _repeats").drop("_repeats", *precedence)
+    if heavy is None:
+        return CountedBars(ordinary, None)
+    # Day summaries are joined back on these keys. Saying here that they are not null keeps the plans of both join
+    # sides alike, so that Spark shuffles the bars once and reads that shuffle twice.
+    dated = keep_first(heavy, ["ticker", "bar_time"], precedence).withColumn("_day", F.to_date("bar_time"))
+    return CountedBars(ordinary, dated.where("ticker IS NOT NULL AND _day IS NOT NULL").drop(*precedence).repartition(*_DAY))
+
+
+def with_bar_returns(bars: CountedBars, price: str = "adj_close") -> DataFrame:
+    """Add ``daily_return`` and ``log_return`` from bar to bar.
 
     The simple return looks through missing prices, so a gap earns 0 and the next price catches up. The log return
-    does not: it is null on both sides of a missing or non-positive price. Use shorter ``slices`` for tick data.
+    does not: it is null on both sides of a missing or non-positive price.
     """
-    sliced = _sliced(bars, slices)
-    current = F.col(price)
-    summaries = sliced.groupBy(*_SLICE).agg(
-        F.max_by(price, "bar_time").alias("closing"),
-        F.max_by(price, F.when(current.isNotNull(), F.col("bar_time"))).alias("known"),
-    )
-    by_slice = Window.partitionBy("ticker").orderBy("_slice")
-    earlier_slices = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    inherited = summaries.select(
-        *_SLICE,
-        F.lag("closing").over(by_slice).alias("_inherited"),
-        F.last("known", ignorenulls=True).over(earlier_slices).alias("_inherited_known"),
-    )
 
-    by_time = Window.partitionBy(*_SLICE).orderBy("bar_time")
-    local = sliced.withColumns(
-        {
-            "_opens_slice": F.lag("bar_time").over(by_time).isNull(),
-            "_previous": F.lag(price).over(by_time),
-            "_known": F.last(price, ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, -1)),
+    def with_previous(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        known = F.last(price, ignorenulls=True).over(_before(_in_order(by)))
+        return rows.withColumns({"_previous": F.lag(price).over(_in_order(by)), "_known": known})
+
+    linked = with_previous(bars.ordinary, _TICKER)
+    if bars.heavy is not None:
+        days = bars.heavy.groupBy(*_DAY).agg(
+            F.max_by(price, "bar_time").alias("closing"),
+            F.max_by(price, F.when(F.isnotnull(price), F.col("bar_time"))).alias("known"),
+        )
+        by_day = _in_order(_TICKER, "_day")
+        inherited = days.select(
+            *_DAY,
+            F.lag("closing").over(by_day).alias("_inherited"),
+            F.last("known", ignorenulls=True).over(_before(by_day)).alias("_inherited_known"),
+        )
+        local = with_previous(bars.heavy, _DAY).withColumn("_opens_day", F.lag("bar_time").over(_in_order(_DAY)).isNull())
+        patches = {
+            "_previous": F.when(F.col("_opens_day"), F.col("_inherited")).otherwise(F.col("_previous")),
+            "_known": F.coalesce("_known", "_inherited_known"),
         }
-    )
-    previous = F.when(F.col("_opens_slice"), F.col("_inherited")).otherwise(F.col("_previous"))
-    known = F.coalesce("_known", "_inherited_known")
-    return local.join(inherited, _SLICE, "left").select(
-        *bars.columns,
-        price_return(F.coalesce(current, known), known).alias("daily_return"),
-        price_log_return(current, previous).alias("log_return"),
+        linked = linked.unionByName(local.join(inherited, _DAY, "left").withColumns(patches).select(*linked.columns))
+    return linked.select(
+        *bars.ordinary.columns,
+        price_return(F.coalesce(price, "_known"), F.col("_known")).alias("daily_return"),
+        price_log_return(F.col(price), F.col("_previous")).alias("log_return"),
     )
 
 
-def period_log_returns(bars: DataFrame, frequency: Frequency, start: date | None = None) -> DataFrame:
-    """Sum the bar-to-bar log returns of ``adj_close`` per ticker and ``period_end``; null without a valid one.
+def _with_peak(bars: DataFrame, by: Sequence[str]) -> DataFrame:
+    so_far = _in_order(by).rowsBetween(Window.unboundedPreceding, 0)
+    return bars.where("adj_close > 0").withColumn("peak", F.max("adj_close").over(so_far))
 
-    Input has one row per ticker and ``bar_time``. With ``start``, only the bars after that midnight count, though
-    the first of them still takes its return from the bar before. The periods are the slices, so the return across a
-    border is added to the sum and nothing is joined back to the bars.
-    """
-    counts = F.lit(True) if start is None else F.col("bar_time") > midnight(start)
-    piece = ["ticker", "_slice", "_counts"]
-    price = F.col("adj_close")
-    steps = bars.withColumns({"_slice": frequency.period_of("bar_time"), "_counts": counts}).withColumn(
-        "_step", price_log_return(price, F.lag(price).over(Window.partitionBy(*piece).orderBy("bar_time")))
-    )
-    pieces = steps.groupBy(*piece).agg(
-        F.sum("_step").alias("inside"),
-        F.min_by(price, "bar_time").alias("opening"),
-        F.max_by(price, "bar_time").alias("closing"),
-    )
-    previous = F.lag("closing").over(Window.partitionBy("ticker").orderBy("_slice", "_counts"))
-    linked = pieces.withColumn("across", price_log_return(F.col("opening"), previous))
-    return linked.where("_counts").select(
-        "ticker",
-        frequency.end_of(F.col("_slice")).alias("period_end"),
-        F.coalesce(F.col("across") + F.col("inside"), "across", "inside").alias("log_return"),
-    )
+
+def _deepest_falls(bars: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Summarize each stretch of bars with a ``peak``: its deepest fall, and when it stood at a peak around that."""
+    drawdown = price_return(F.col("adj_close"), F.col("peak"))
+    fall = F.struct(in_units(drawdown, DRAWDOWN_DECIMALS).alias("depth"), F.col("bar_time").alias("time"))
+    whole = _in_order(by).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    at_peak = F.when(F.col("adj_close") == F.col("peak"), F.col("bar_time"))
+    stretches = bars.withColumn("fall", F.min(fall).over(whole)).groupBy(*by, "fall")
+    return stretches.agg(
+        F.min(drawdown).alias("drawdown"),
+        F.min(at_peak).alias("first_peak"),
+        F.max(at_peak).alias("last_peak"),
+        F.max(F.when(at_peak < F.col("fall.time"), at_peak)).alias("peak_before"),
+        F.min(F.when(at_peak > F.col("fall.time"), at_peak)).alias("peak_after"),
+    ).drop("_day")
 
 
-def worst_drawdowns(bars: DataFrame, slices: Frequency = MONTHLY) -> DataFrame:
+def worst_drawdowns(bars: CountedBars) -> DataFrame:
     """Each ticker's deepest fall of ``adj_close`` from a peak, with the times of the peak, trough and recovery.
 
-    Input has one row per ticker and ``bar_time``. Bars without a positive price are ignored.
+    Bars without a positive price are ignored. The fall starts at the last bar before the trough that stands at the
+    running peak, and is made good by the first such bar after it.
     """
-    sliced = _sliced(bars.where("adj_close > 0").select("ticker", "bar_time", "adj_close"), slices)
-    by_slice = Window.partitionBy("ticker").orderBy("_slice")
-    by_time = Window.partitionBy(*_SLICE).orderBy("bar_time")
-    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-
-    # The greatest (price, time) pair is the latest bar at the highest price.
-    high = F.max(F.struct("adj_close", "bar_time"))
-    inherited_high = F.max("high").over(by_slice.rowsBetween(Window.unboundedPreceding, -1))
-    inherited = sliced.groupBy(*_SLICE).agg(high.alias("high")).select(*_SLICE, inherited_high.alias("inherited"))
-    local = sliced.withColumn("local", high.over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
-    peaks = local.join(inherited, _SLICE, "left").withColumn("peak", F.greatest("local", "inherited"))
-
-    drawdown = price_return(F.col("adj_close"), F.col("peak.adj_close"))
-    fall = F.struct(
-        in_units(drawdown, DRAWDOWN_DECIMALS).alias("depth"),
-        F.col("bar_time").alias("trough_time"),
-        F.col("peak.bar_time").alias("peak_time"),
-    )
-    # A price is back at its old peak on the first later bar that is a peak itself.
-    peak_bar = F.when(F.col("bar_time") == F.col("peak.bar_time"), F.col("bar_time"))
-    falls = peaks.withColumn("fall", F.min(fall).over(by_time.rowsBetween(*everything)))
-    per_slice = falls.groupBy(*_SLICE, "fall").agg(
-        F.min(drawdown).alias("drawdown"),
-        F.min(peak_bar).alias("first_peak"),
-        F.min(F.when(peak_bar > F.col("fall.trough_time"), peak_bar)).alias("peak_after_fall"),
-    )
-
-    compared = per_slice.withColumn("worst", F.min("fall").over(Window.partitionBy("ticker")))
-    recovery = F.when(F.col("fall") == F.col("worst"), F.col("peak_after_fall")).when(
-        F.col("first_peak") > F.col("worst.trough_time"), F.col("first_peak")
-    )
+    falls = _deepest_falls(_with_peak(bars.ordinary, _TICKER), _TICKER)
+    if bars.heavy is not None:
+        highs = bars.heavy.where("adj_close > 0").groupBy(*_DAY).agg(F.max("adj_close").alias("high"))
+        inherited = highs.select(*_DAY, F.max("high").over(_before(_in_order(_TICKER, "_day"))).alias("inherited"))
+        peaks = _with_peak(bars.heavy, _DAY).join(inherited, _DAY, "left")
+        falls = falls.unionByName(_deepest_falls(peaks.withColumn("peak", F.greatest("peak", "inherited")), _DAY))
+
+    compared = falls.withColumn("worst", F.min("fall").over(Window.partitionBy("ticker")))
+    has_trough, trough = F.col("fall") == F.col("worst"), F.col("worst.time")
+    before = F.when(has_trough, F.col("peak_before")).when(F.col("last_peak") < trough, F.col("last_peak"))
+    after = F.when(has_trough, F.col("peak_after")).when(F.col("first_peak") > trough, F.col("first_peak"))
     has_fallen = F.min("drawdown") < 0
     return compared.groupBy("ticker").agg(
         F.min("drawdown").alias("max_drawdown"),
-        F.when(has_fallen, F.min("worst.peak_time")).alias("peak_time"),
-        F.when(has_fallen, F.min("worst.trough_time")).alias("trough_time"),
-        F.when(has_fallen, F.min(recovery)).alias("recovery_time"),
+        F.when(has_fallen, F.max(before)).alias("peak_time"),
+        F.when(has_fallen, F.min(trough)).alias("trough_time"),
+        F.when(has_fallen, F.min(after)).alias("recovery_time"),
     )

@@ -1,23 +1,37 @@
 """The periods that a data set spans, and filling the periods that a series lacks."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankfolio.functions.periods import DAILY, Frequency
+from rankfolio.operators.census import Census
+from rankfolio.operators.reshape import lookup, stack
 from rankfolio.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
-class Calendar:
-    """The consecutive periods ``first`` to ``last``. ``periods`` lists them as ``(period, period_end)``."""
+class RegularCalendar:
+    """The consecutive periods ``first`` to ``last`` of one frequency, mapped to and from dates by arithmetic."""
 
+    spark: SparkSession
     frequency: Frequency
     first: int
     last: int
-    periods: DataFrame
+    runs: tuple[str, ...] = ()
+
+    @property
+    def periods_per_year(self) -> int:
+        """The factor that annualizes a figure per period."""
+        return self.frequency.periods_per_year
+
+    @property
+    def periods(self) -> DataFrame:
+        """Every ``period`` with its ``period_end``."""
+        numbers = self.spark.range(self.first, self.last + 1, numPartitions=1)
+        return self.with_period_end(numbers.selectExpr("int(id) AS period"))
 
     def with_period(self, rows: DataFrame, time: str) -> DataFrame:
         """Add ``period``, the number of the period that holds a date or timestamp column."""
@@ -29,30 +43,59 @@ class Calendar:
 
 
 @dataclass(frozen=True)
-class TradingDays(Calendar):
-    """Daily periods without the days on which nothing traded. With at most 366 rows a year, they are broadcast."""
+class ListedCalendar:
+    """A calendar kept in tables: trading days, or several frequencies that the column in ``runs`` tells apart.
+
+    ``dates`` maps each ``day`` to its period. Both tables have at most 366 rows per year and frequency, whatever the
+    number of assets, so they are broadcast.
+    """
+
+    dates: DataFrame
+    periods: DataFrame
+    first: Column | int
+    last: Column | int
+    periods_per_year: Column | int
+    runs: tuple[str, ...] = ()
 
     def with_period(self, rows: DataFrame, time: str) -> DataFrame:
-        dated = rows.withColumn("period_end", F.to_date(time))
-        return dated.join(F.broadcast(self.periods), "period_end", "left").drop("period_end")
+        """Add ``period``. With several frequencies, each row is repeated once for each."""
+        return rows.withColumn("day", F.to_date(time)).join(F.broadcast(self.dates), "day").drop("day")
 
     def with_period_end(self, rows: DataFrame) -> DataFrame:
-        return rows.drop("period_end").join(F.broadcast(self.periods), "period", "left")
+        """Add ``period_end``, the last day of each row's ``period``."""
+        return rows.drop("period_end").join(F.broadcast(self.periods), [*self.runs, "period"], "left")
+
 
+Calendar = RegularCalendar | ListedCalendar
 
-def calendar_of(rows: DataFrame, time: str, frequency: Frequency) -> Calendar:
-    """Find the periods that a time column spans. This runs one small job that reads only that column."""
+
+def calendar_of(census: Census, frequency: Frequency) -> Calendar:
+    """The periods that a table spans. Daily periods are only the days on which the table has a row."""
     if frequency == DAILY:
-        dates = rows.select(F.to_date(time).alias("day")).distinct().agg(F.collect_list("day").alias("days"))
-        days = materialize(dates.select(F.posexplode(F.sort_array("days")).alias("period", "period_end")), "days")
-        return TradingDays(frequency, 0, days.count() - 1, days)
-    first, last = rows.agg(frequency.period_of(F.min(time)), frequency.period_of(F.max(time))).first()
-    if first is None:
-        first, last = 0, -1
-    period = F.col("id").cast("int")
-    numbers = rows.sparkSession.range(first, last + 1, numPartitions=1)
-    periods = numbers.select(period.alias("period"), frequency.end_of(period).alias("period_end"))
-    return Calendar(frequency, first, last, periods)
+        in_order = census.days.agg(F.sort_array(F.collect_list("day")).alias("days"))
+        dates = materialize(in_order.select(F.posexplode("days").alias("period", "day")), "days")
+        periods = dates.withColumnRenamed("day", "period_end")
+        return ListedCalendar(dates, periods, 0, dates.count() - 1, frequency.periods_per_year)
+    if census.first_day is None:
+        return RegularCalendar(census.days.sparkSession, frequency, 0, -1)
+    first, last = frequency.period_on(census.first_day), frequency.period_on(census.last_day)
+    return RegularCalendar(census.days.sparkSession, frequency, first, last)
+
+
+def combined_calendar(census: Census, frequencies: Sequence[Frequency]) -> ListedCalendar:
+    """One calendar for several frequencies, so that they are worked out side by side as runs named ``frequency``."""
+    listed = replace(census, days=materialize(census.days, "days"))
+    parts = {frequency.name: calendar_of(listed, frequency) for frequency in frequencies}
+    days = listed.days.withColumnRenamed("day", "date")
+    dates = stack({name: part.with_period(days, "date") for name, part in parts.items()}, "frequency")
+    return ListedCalendar(
+        dates.withColumnRenamed("date", "day"),
+        stack({name: part.periods for name, part in parts.items()}, "frequency"),
+        first=lookup("frequency", {name: part.first for name, part in parts.items()}),
+        last=lookup("frequency", {name: part.last for name, part in parts.items()}),
+        periods_per_year=lookup("frequency", {name: part.periods_per_year for name, part in parts.items()}),
+        runs=("frequency",),
+    )
 
 
 def fill_periods(

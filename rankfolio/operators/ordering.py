@@ -1,22 +1,42 @@
-"""Exact ranks and quantiles for groups that are too large for one task, such as all assets of a month."""
+"""First rows, exact ranks and exact quantiles, also for groups that are too large for one task."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankfolio.operators.census import max_group_rows
 from rankfolio.sources.scratch import materialize
 
 
-def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Keep the first row of each key. Spark applies the limit before the shuffle too, so a key may repeat freely."""
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+
+
+def number_rows(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], largest_group: int | None = None
+) -> DataFrame:
     """Add ``rank_pos``, each row's position from 0 within its group, and ``group_size``.
 
-    A window would sort each group in a single task. Here one range-partitioned sort cuts all groups into blocks of
-    even size, whatever their skew, and a row's position is its place in its block plus the rows of earlier blocks.
-    The sorted rows are written once, since another evaluation could choose other block boundaries.
+    A window sorts each group in a single task, so it is used only if ``largest_group`` shows that all are small.
+    ``by`` must take a bounded number of values, like periods or strategies.
+    """
+    if largest_group is None or largest_group > max_group_rows(rows.sparkSession):
+        return _number_across_tasks(rows, by, order)
+    in_order = Window.partitionBy(*by).orderBy(*order)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position = F.row_number().over(in_order).cast("bigint") - 1
+    return rows.withColumns({"rank_pos": position, "group_size": F.count("*").over(whole_group)})
+
+
+def _number_across_tasks(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """One range-partitioned sort cuts all groups into blocks of even size, whatever their skew.
 
-    There are fewer blocks than groups plus shuffle partitions, and they are broadcast. So ``by`` must take a bounded
-    number of values, like periods or strategies. For many small groups, use a window.
+    A row's position is its place in its block plus the rows of the group's earlier blocks. There are fewer blocks
+    than groups plus shuffle partitions, so their offsets are broadcast. The sorted rows are written once, since
+    another evaluation could choose other block boundaries.
     """
     sort_keys = [*by, *order]
     in_order = rows.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)

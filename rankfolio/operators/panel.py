@@ -6,11 +6,13 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankfolio.functions.returns import simple_to_log, total_return
 from rankfolio.operators.calendar import Calendar, fill_periods
-from rankfolio.operators.securities import distinct_days, extract_delistings, on_main_exchanges, with_total_returns
+from rankfolio.operators.census import Census, take_census
+from rankfolio.operators.securities import extract_delistings, on_main_exchanges
 
 
 def rows_after(daily: DataFrame, start: date) -> DataFrame:
@@ -18,22 +20,41 @@ def rows_after(daily: DataFrame, start: date) -> DataFrame:
     return on_main_exchanges(daily, start + timedelta(days=1))
 
 
-def adjusted_days(daily: DataFrame, delistings: DataFrame, start: date) -> DataFrame:
-    """One row per security and used day, with its delisting-adjusted ``log_return``.
+def _records(daily: DataFrame, delistings: DataFrame, start: date) -> DataFrame:
+    ended = extract_delistings(delistings, start).selectExpr("permno", "delisting_date AS trade_date", "dlret")
+    return rows_after(daily, start).unionByName(ended, allowMissingColumns=True)
 
-    ``price`` loses the minus sign that marks a quote midpoint. ``is_total_loss`` flags a worthless delisting.
-    """
-    days = with_total_returns(distinct_days(rows_after(daily, start)), extract_delistings(delistings, start))
-    return days.select(
+
+def _merge_records(records: DataFrame) -> DataFrame:
+    """One aggregate both drops repeated rows and pairs a day with its delisting, which spares a join."""
+    days = records.groupBy("permno", "trade_date").agg(*[F.max(name).alias(name) for name in ("ret", "prc", "hexcd", "dlret")])
+    return days.where("hexcd IS NOT NULL").select(
         "permno",
         "trade_date",
-        "simple_return",
-        F.col("total_log_return").alias("log_return"),
-        F.abs("price").alias("price"),
+        F.col("ret").alias("simple_return"),
+        simple_to_log(total_return(F.col("ret"), F.col("dlret"))).alias("log_return"),
+        F.abs("prc").alias("price"),
         F.col("dlret").eqNullSafe(-1.0).alias("is_total_loss"),
     )
 
 
+def adjusted_days(daily: DataFrame, delistings: DataFrame, start: date) -> DataFrame:
+    """One row per security and used day, with its delisting-adjusted ``log_return``.
+
+    ``price`` loses the minus sign that marks a quote midpoint. ``is_total_loss`` flags a worthless delisting.
+    """
+    return _merge_records(_records(daily, delistings, start))
+
+
+def days_by_security(daily: DataFrame, delistings: DataFrame, start: date) -> tuple[Census, DataFrame]:
+    """The census of the used rows, and their ``adjusted_days`` partitioned by security.
+
+    This is the only shuffle of daily rows in a study. Period totals, gaps and signals all reuse its partitioning.
+    """
+    census = take_census(rows_after(daily, start), "permno", "trade_date")
+    return census, _merge_records(_records(census.thin(daily), delistings, start).repartition("permno"))
+
+
 def period_totals(days: DataFrame, calendar: Calendar, runs: Sequence[str] = ()) -> DataFrame:
     """Reduce adjusted days to the periods that have any. ``log_return`` is null, not 0, without a valid day."""
     grouped = calendar.with_period(days, "trade_date").groupBy("permno", *runs, "period")
@@ -46,7 +67,7 @@ def period_totals(days: DataFrame, calendar: Calendar, runs: Sequence[str] = ())
 
 
 def build_panel(
-    totals: DataFrame, last_period: int, fill_limit: int, runs: Sequence[str] = (), *, gap_free: bool = True
+    totals: DataFrame, last_period: Column | int, fill_limit: int, runs: Sequence[str] = (), *, gap_free: bool = True
 ) -> DataFrame:
     """Fill the gaps in period totals, and add ``first_listed`` and a ``price`` carried for ``fill_limit`` periods.
 

@@ -19,14 +19,16 @@ from rankfolio.settings import Band, LongShort, Ranking
 SIGNAL_DECIMALS = 12
 
 
-def rank_assets(candidates: DataFrame, asset: str, ranking: Ranking, runs: Sequence[str] = ()) -> DataFrame:
+def rank_assets(
+    candidates: DataFrame, asset: str, ranking: Ranking, runs: Sequence[str] = (), most_assets: int | None = None
+) -> DataFrame:
     """Add each candidate's ``rank_pos`` by ``signal`` within its ``period``, and the period's ``group_size``.
 
-    Candidates without a signal rank last.
+    Candidates without a signal rank last. ``most_assets`` bounds the candidates of a period, if that is known.
     """
     signal = in_units(F.col("signal"), SIGNAL_DECIMALS)
     order = signal.desc_nulls_last() if ranking.descending else signal.asc_nulls_last()
-    return number_rows(candidates, [*runs, "period"], [order, asset])
+    return number_rows(candidates, [*runs, "period"], [order, asset], most_assets)
 
 
 def _equal_weight(low: Column, high: Column, ranking: Ranking) -> Column:
@@ -58,41 +60,40 @@ def net_weights(ranked: DataFrame, mixes: Sequence[LongShort], ranking: Ranking)
     return for_each(ranked, variants).where("weight != 0")
 
 
-def rebalance_schedule(ranked: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
+def rebalance_schedule(candidates: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
     """Pair each formation period (``formed``) with the next one (``period``), however many periods lie between.
 
     There is at most one row per run and calendar period, so the schedule is marked for broadcast.
     """
-    dates = ranked.groupBy(*runs).agg(F.sort_array(F.collect_set("period")).alias("periods"))
+    dates = candidates.groupBy(*runs).agg(F.sort_array(F.collect_set("period")).alias("periods"))
     steps = dates.select(*runs, "periods", F.posexplode("periods").alias("step", "formed"))
     pairs = steps.select(*runs, "formed", F.get("periods", F.col("step") + 1).alias("period"))
     return F.broadcast(pairs.where("period IS NOT NULL"))
 
 
-def hold(ranked: DataFrame, outcomes: DataFrame, asset: str, runs: Sequence[str] = ()) -> DataFrame:
-    """Move each ranking to the period in which it is held, and add the assets' ``outcomes`` of that period.
+def hold(candidates: DataFrame, outcomes: DataFrame, asset: str, runs: Sequence[str] = ()) -> DataFrame:
+    """Move candidates to the next formation period, in which they are held, and add their ``outcomes`` there.
 
-    The ranking's own period becomes ``formed``. The last ranking is never held. An asset without a row in
-    ``outcomes`` stays, with nulls.
+    Their own period becomes ``formed``. The last ones are never held. An asset without a row in ``outcomes`` stays,
+    with nulls.
     """
-    chosen = ranked.withColumnRenamed("period", "formed")
-    held = chosen.join(rebalance_schedule(ranked, runs), [*runs, "formed"])
+    held = candidates.withColumnRenamed("period", "formed").join(rebalance_schedule(candidates, runs), [*runs, "formed"])
     shared_runs = [run for run in runs if run in outcomes.columns]
     return held.join(outcomes, [asset, *shared_runs, "period"], "left")
 
 
 def turnover(weights: DataFrame, schedule: DataFrame, asset: str) -> DataFrame:
-    """Per strategy and rebalancing ``period``: entries, exits, stays, and half the total change in weight."""
-    old = weights.withColumnRenamed("period", "formed").join(schedule, "formed")
-    new = weights.join(schedule, "period", "left_semi")
-    position = ["strategy", "period", asset]
-    changes = new.select(*position, F.col("weight").alias("new")).join(
-        old.select(*position, F.col("weight").alias("old")), position, "full"
-    )
-    traded = F.sum(F.abs(F.zeroifnull("new") - F.zeroifnull("old"))) / 2
-    return changes.groupBy("strategy", "period").agg(
-        F.count_if(F.isnull("old")).alias("entries"),
-        F.count_if(F.isnull("new")).alias("exits"),
-        F.count_if(F.isnotnull("old") & F.isnotnull("new")).alias("stays"),
-        traded.alias("turnover"),
+    """Per strategy and rebalancing ``period``: entries, exits, stays, and half the total change in weight.
+
+    Each weight is bought on its own date and sold on the next one, and the two trades of an asset are netted.
+    """
+    dated = weights.withColumnRenamed("period", "formed").join(schedule, "formed", "left")
+    trades = dated.selectExpr("strategy", asset, "stack(2, formed, weight, 1, period, -weight, -1) AS (period, amount, side)")
+    netted = trades.groupBy("strategy", "period", asset).agg(F.sum("amount").alias("amount"), F.sum("side").alias("side"))
+    totals = netted.groupBy("strategy", "period").agg(
+        F.count_if(F.col("side") > 0).alias("entries"),
+        F.count_if(F.col("side") < 0).alias("exits"),
+        F.count_if(F.col("side") == 0).alias("stays"),
+        (F.sum(F.abs("amount")) / 2).alias("turnover"),
     )
+    return totals.join(schedule, "period", "left_semi")

@@ -8,19 +8,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankfolio.functions.periods import MONTHLY, Frequency
+from rankfolio.functions.periods import MONTHLY, Frequency, FrequencyByRow
 from rankfolio.functions.returns import price_log_return, price_return
 from rankfolio.operators.calendar import fill_periods
 
 RETURN_TYPES = ("log", "simple")
 
 
+def summed_returns(
+    rows: DataFrame, frequency: Frequency | FrequencyByRow, by: Sequence[str], time: str, column: str = "log_return"
+) -> DataFrame:
+    """One row per series and ``period`` that has rows: its last time, and the sum of its log returns."""
+    grouped = rows.groupBy(*by, frequency.period_of(time).alias("period"))
+    return grouped.agg(F.sum(column).alias(column), F.max(time).alias(time))
+
+
 def resample_returns(
-    rows: DataFrame, frequency: Frequency, by: Sequence[str], time: str, column: str = "log_return"
+    rows: DataFrame, frequency: Frequency | FrequencyByRow, by: Sequence[str], time: str, column: str = "log_return"
 ) -> DataFrame:
     """Sum log returns per series and calendar period. A period without any gives 0."""
-    totals = rows.groupBy(*by, frequency.period_of(time).alias("period")).agg(F.sum(column).alias(column))
-    return fill_periods(totals, by).fillna(0.0, column).withColumn("period_end", frequency.end_of(F.col("period")))
+    filled = fill_periods(summed_returns(rows, frequency, by, time, column).drop(time), by)
+    return filled.fillna(0.0, column).withColumn("period_end", frequency.end_of(F.col("period")))
 
 
 def resample_returns_anchored(
@@ -51,7 +59,7 @@ def period_return(price: str, return_type: str, by: Sequence[str], order: str =
 
 def resample_prices(
     rows: DataFrame,
-    frequency: Frequency,
+    frequency: Frequency | FrequencyByRow,
     by: Sequence[str],
     time: str,
     price: str = "adj_close",
@@ -59,12 +67,14 @@ def resample_prices(
 ) -> DataFrame:
     """Take each period's last non-null price, and add ``<price>_<type>_return`` for each of the ``return_types``."""
     wanted = [return_types] if isinstance(return_types, str) else return_types or ()
-    returns = {f"{price}_{kind}_return": period_return(price, kind, by) for kind in wanted}
+    returns = [period_return(price, kind, by).alias(f"{price}_{kind}_return") for kind in wanted]
     filled = fill_periods(last_prices(rows, frequency, by, time, price).drop(time), by)
-    return filled.withColumns({"period_end": frequency.end_of(F.col("period")), **returns})
+    return filled.select(*by, frequency.end_of(F.col("period")).alias("period_end"), price, *returns)
 
 
-def last_prices(rows: DataFrame, frequency: Frequency, by: Sequence[str], time: str, price: str) -> DataFrame:
+def last_prices(
+    rows: DataFrame, frequency: Frequency | FrequencyByRow, by: Sequence[str], time: str, price: str
+) -> DataFrame:
     """One row per series and ``period`` that has rows: its last time, and its last non-null price."""
     priced_time = F.when(F.col(price).isNotNull(), F.col(time))
     grouped = rows.groupBy(*by, frequency.period_of(time).alias("period"))

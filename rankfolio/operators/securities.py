@@ -1,7 +1,7 @@
 """The security database: daily returns by permanent id, with names, delistings and financial ratios.
 
-The source tables repeat rows. Every function drops the copies with a map-side aggregate before it joins or sorts,
-after which one security has at most one row per calendar day, however skewed the input was.
+The source tables repeat rows. Once the copies are gone, a security has at most one row per calendar day, so work by
+security is bounded however skewed the input was.
 """
 
 from datetime import date
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankfolio.functions.returns import marked_log_return, simple_to_log, total_return
+from rankfolio.operators.census import take_census
 
 HISTORY_START = date(1950, 1, 1)
 MAIN_EXCHANGES = (1, 2, 3)
@@ -30,9 +31,13 @@ def on_main_exchanges(daily: DataFrame, start: date = HISTORY_START) -> DataFram
 
 
 def distinct_days(daily: DataFrame) -> DataFrame:
-    """One row per security and day, with ``simple_return``, the signed ``price`` and ``exchange_code``."""
+    """One row per security and day, with ``simple_return``, the signed ``price`` and ``exchange_code``.
+
+    The rows are partitioned by security, which the join with the names then reuses.
+    """
+    by_security = take_census(daily, "permno", "trade_date").thin(daily).repartition("permno")
     names = {"ret": "simple_return", "prc": "price", "hexcd": "exchange_code"}
-    return daily.dropDuplicates(["permno", "trade_date"]).withColumnsRenamed(names)
+    return by_security.groupBy("permno", "trade_date").agg(*[F.max(source).alias(name) for source, name in names.items()])
 
 
 def with_names(days: DataFrame, names: DataFrame) -> DataFrame:

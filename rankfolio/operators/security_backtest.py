@@ -5,7 +5,7 @@ period: the qualifiers are ranked, held in the next formation period, and averag
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,40 +14,15 @@ from rankfolio.functions.periods import frequency_named
 from rankfolio.functions.returns import clip, finite, log_to_simple, simple_to_log
 from rankfolio.operators import signals
 from rankfolio.operators.calendar import Calendar, calendar_of, fill_periods
-from rankfolio.operators.panel import adjusted_days, build_panel, period_totals, rows_after
+from rankfolio.operators.formation import Formation
+from rankfolio.operators.panel import build_panel, days_by_security, period_totals
 from rankfolio.operators.performance import trim_warm_up, with_index
-from rankfolio.operators.portfolio import band_weights, hold, rank_assets
+from rankfolio.operators.portfolio import band_weights
 from rankfolio.operators.reshape import for_each
 from rankfolio.settings import LOSERS_FIRST, LongShort, SecurityBacktest
-from rankfolio.sources.scratch import materialize
 
 PanelTransform = Callable[[DataFrame], DataFrame]
 
-OUTCOME_COLUMNS = ("log_return", "is_clipped", "is_total_loss")
-
-
-@dataclass(frozen=True)
-class Formation:
-    """The qualifiers of every formation period in rank order, and how each security fared in each period."""
-
-    ranked: DataFrame
-    outcomes: DataFrame
-    runs: tuple[str, ...] = ()
-
-    def held(self) -> DataFrame:
-        """The rankings in the periods in which they are held, with the outcome of each security."""
-        return hold(self.ranked, self.outcomes, "permno", self.runs)
-
-
-def study_calendar(daily: DataFrame, settings: SecurityBacktest) -> Calendar:
-    """The periods that the used daily rows span."""
-    return calendar_of(rows_after(daily, settings.start), "trade_date", frequency_named(settings.frequency))
-
-
-def study_days(daily: DataFrame, delistings: DataFrame, settings: SecurityBacktest) -> DataFrame:
-    """The adjusted days, partitioned by security so that period totals, gaps and signals need no further shuffle."""
-    return adjusted_days(daily, delistings, settings.start).repartition("permno")
-
 
 def trading_panel(totals: DataFrame, calendar: Calendar, settings: SecurityBacktest, runs: Sequence[str] = ()) -> DataFrame:
     """The panel rows on which a security can be chosen or earn a return, clipped if the settings ask for it."""
@@ -75,20 +50,12 @@ def scored_panel(
     ``enrich`` may add columns to the panel before it is screened. If it adds ``signal``, securities are ranked on
     that instead of their trend.
     """
-    calendar = study_calendar(daily, settings)
-    panel = trading_panel(period_totals(study_days(daily, delistings, settings), calendar), calendar, settings)
+    census, days = days_by_security(daily, delistings, settings.start)
+    calendar = calendar_of(census, frequency_named(settings.frequency))
+    panel = trading_panel(period_totals(days, calendar), calendar, settings)
     return calendar, score(enrich(panel) if enrich else panel, settings)
 
 
-def form(scored: DataFrame, runs: Sequence[str] = (), keep: Sequence[str] = ()) -> Formation:
-    """Store a scored panel once and rank its qualifiers. The columns in ``keep`` travel with the ranked rows."""
-    identity = ["permno", *runs, "period"]
-    stored = materialize(scored.select(*identity, "signal", *keep, *OUTCOME_COLUMNS), "panel")
-    qualifiers = stored.where("signal IS NOT NULL").select(*identity, "signal", *keep)
-    ranked = rank_assets(qualifiers, "permno", LOSERS_FIRST, runs)
-    return Formation(ranked, stored.select(*identity, *OUTCOME_COLUMNS), tuple(runs))
-
-
 def holding_return(settings: SecurityBacktest) -> Column:
     """What a holding earns in a period. A missing return counts as 0 unless the settings penalize it."""
     earned = F.coalesce(log_to_simple(F.col("log_return")), F.lit(-1.0 if settings.penalize_missing else 0.0))

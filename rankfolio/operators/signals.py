@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rankfolio.settings import Screens, TrendSignal
+from rankfolio.settings import LATEST_RETURN, Screens, TrendSignal
 
 
 def _frame(series: Sequence[str], first: int, last: int) -> WindowSpec:
@@ -18,6 +18,8 @@ def _frame(series: Sequence[str], first: int, last: int) -> WindowSpec:
 
 def trend(series: Sequence[str], signal: TrendSignal) -> Column:
     """The trend signal; null unless every return of the lookback exists, the skipped ones included."""
+    if signal == LATEST_RETURN:
+        return F.col("log_return")
     newest = -signal.lag
     oldest = newest - signal.lookback + 1
     is_complete = F.count("log_return").over(_frame(series, oldest, newest)) == signal.lookback

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankfolio.functions.periods import MONTHLY, midnight
@@ -26,30 +26,32 @@ def restrict(rows: DataFrame, asset: str, assets: Assets) -> DataFrame:
     return rows.where(F.col(asset).isin([assets] if isinstance(assets, str) else list(assets)))
 
 
-def with_continuous_history(bars: DataFrame, months: int, last_month: int) -> DataFrame:
-    """Tickers with a priced bar in each of the ``months`` that end with the monthly period ``last_month``.
+def ticker_profiles(bars: DataFrame, last_month: int, months: int, price_start: date) -> DataFrame:
+    """Per ticker, from one row per ticker and ``bar_time``, what the bar universes select on.
 
-    Input has one row per ticker and ``bar_time``.
+    ``priced_months`` and ``priced_bars`` cover the ``months`` that end with the monthly period ``last_month``.
+    ``average_close`` is the mean of the ``closes`` after ``price_start``. Spark skips the figures that are not used.
     """
+    close = F.when(F.col("bar_time") > midnight(price_start), F.col("close_price"))
     monthly = bars.groupBy("ticker", MONTHLY.period_of("bar_time").alias("month")).agg(
-        F.min("bar_time").alias("first_bar"), F.count("adj_close").alias("priced_bars")
+        F.min("bar_time").alias("first_bar"),
+        F.count("adj_close").alias("priced_bars"),
+        F.count(close).alias("closes"),
+        F.sum(close).alias("close_total"),
     )
     priced_in_window = F.when(F.col("month").between(last_month - months + 1, last_month), F.col("priced_bars"))
-    coverage = monthly.groupBy("ticker").agg(
+    return monthly.groupBy("ticker").agg(
         F.to_date(F.min("first_bar")).alias("first_bar_date"),
-        F.sum(priced_in_window).alias("priced_bars"),
         F.count_if(priced_in_window > 0).alias("priced_months"),
+        F.sum(priced_in_window).alias("priced_bars"),
+        F.sum("closes").alias("closes"),
+        F.try_divide(F.sum("close_total"), F.sum("closes")).alias("average_close"),
     )
-    return coverage.where(F.col("priced_months") == months).drop("priced_months")
 
 
-def with_average_price(bars: DataFrame, min_price: float, start: date) -> DataFrame:
-    """Tickers whose mean close after ``start`` reaches ``min_price``. Input has one row per ticker and ``bar_time``."""
-    recent = bars.where(F.col("bar_time") > midnight(start))
-    averages = recent.groupBy("ticker").agg(
-        F.avg("close_price").alias("average_close"), F.count("close_price").alias("priced_bars")
-    )
-    return averages.where(F.round("average_close", PRICE_DECIMALS) >= min_price)
+def reaches_average_price(min_price: float) -> Column:
+    """Whether a profile's ``average_close`` is at least ``min_price``."""
+    return F.round("average_close", PRICE_DECIMALS) >= min_price
 
 
 def listed_before(daily: DataFrame, cutoff: date, min_first_price: float) -> DataFrame:

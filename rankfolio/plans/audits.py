@@ -7,6 +7,8 @@ from rankfolio.operators.lineage import ticker_families
 from rankfolio.plans.prices import bar_returns
 from rankfolio.sources.tables import read_table
 
+__all__ = ["bar_quality_audit", "delisting_audit", "name_history_audit", "source_reconciliation", "ticker_lineage"]
+
 
 def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the defects in each ticker's stored bars, and flag tickers that the success ledger lacks."""

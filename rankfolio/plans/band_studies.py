@@ -7,7 +7,7 @@ from rankfolio.functions.returns import log_to_simple
 from rankfolio.functions.statistics import deviation
 from rankfolio.operators import signals
 from rankfolio.operators.ordering import exact_quantiles
-from rankfolio.operators.portfolio import band_weights, rebalance_schedule, turnover
+from rankfolio.operators.portfolio import band_weights, turnover
 from rankfolio.operators.securities import HISTORY_START, RATIO_COLUMNS, distinct_ratios, with_latest_ratios
 from rankfolio.operators.security_backtest import band_returns
 from rankfolio.plans.panels import DEFAULTS
@@ -15,14 +15,16 @@ from rankfolio.plans.trend import form_bands
 from rankfolio.settings import LOSERS_FIRST, SecurityBacktest
 from rankfolio.sources.tables import read_table
 
+__all__ = ["band_ratio_distribution", "forward_returns_by_band", "penalty_diagnostics", "portfolio_turnover"]
+
 QUARTILES = {"lower_quartile": 0.25, "median_value": 0.5, "upper_quartile": 0.75}
 
 
 def portfolio_turnover(spark: SparkSession, data_dir: str, *, settings: SecurityBacktest = DEFAULTS) -> DataFrame:
     """Measure how much of each band is replaced at every rebalancing."""
     calendar, formation = form_bands(spark, data_dir, settings)
-    weights = band_weights(formation.ranked, settings.bands, LOSERS_FIRST)
-    changes = calendar.with_period_end(turnover(weights, rebalance_schedule(formation.ranked), "permno"))
+    weights = band_weights(formation.ranked(), settings.bands, LOSERS_FIRST)
+    changes = calendar.with_period_end(turnover(weights, formation.schedule(), "permno"))
     return changes.select("strategy", "period_end", "entries", "exits", "stays", "turnover")
 
 
@@ -47,7 +49,7 @@ def forward_returns_by_band(
     calendar, formation = form_bands(
         spark, data_dir, settings, enrich=lambda panel: panel.withColumn("ahead", ahead), keep=("ahead",)
     )
-    weights = band_weights(formation.ranked, settings.bands, LOSERS_FIRST)
+    weights = band_weights(formation.ranked(), settings.bands, LOSERS_FIRST)
     steps = weights.select("strategy", "period", "weight", F.posexplode("ahead").alias("step", "log_return"))
     observed = steps.withColumn("horizon", F.col("step") + 1).where(F.col("period") + F.col("horizon") <= calendar.last)
     formations = observed.groupBy("strategy", "horizon", "period").agg(
@@ -66,7 +68,7 @@ def band_ratio_distribution(spark: SparkSession, data_dir: str, *, settings: Sec
     """Give the yearly quartiles of each band's financial ratios, as they were public when the band was chosen."""
     ratios = distinct_ratios(read_table(spark, data_dir, "firm_ratios").where(F.col("public_date") >= HISTORY_START))
     calendar, formation = form_bands(spark, data_dir, settings)
-    described = with_latest_ratios(calendar.with_period_end(formation.ranked), ratios)
+    described = with_latest_ratios(calendar.with_period_end(formation.ranked()), ratios)
     holdings = band_weights(described, settings.bands, LOSERS_FIRST).withColumn("formation_year", F.year("period_end"))
     values = holdings.unpivot(["strategy", "formation_year", "permno"], list(RATIO_COLUMNS), "ratio_name", "value")
     quartiles = exact_quantiles(values, ["strategy", "formation_year", "ratio_name"], "value", QUARTILES, ["permno"])

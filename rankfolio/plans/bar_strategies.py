@@ -10,17 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfolio.functions.statistics import reward_to_risk
-from rankfolio.operators.bar_backtest import candidates, log_performance, ticker_grid
+from rankfolio.operators.bar_backtest import grid_performance, grid_weights, ticker_grid
 from rankfolio.operators.performance import INDEX_COLUMNS, log_return_statistics
-from rankfolio.operators.portfolio import band_weights, rank_assets
-from rankfolio.operators.reshape import lookup, stack
 from rankfolio.operators.universe import Assets, restrict
-from rankfolio.plans.universes import ESTABLISHED_START, average_price_universe, history_length_universe
-from rankfolio.settings import LATEST_RETURN, WINNERS_FIRST, BarBacktest
+from rankfolio.plans.universes import ESTABLISHED_START, established_tickers
+from rankfolio.settings import LATEST_RETURN, BarBacktest
 from rankfolio.sources.scratch import materialize
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
 
+__all__ = [
+    "daily_reversal_backtest",
+    "established_ticker_report",
+    "holding_period_statistics",
+    "reversal_backtest",
+    "reversal_weights",
+    "unscreened_trend_backtest",
+    "unscreened_trend_weights",
+    "zero_filled_panel",
+]
+
 TREND = BarBacktest()
 REVERSAL = BarBacktest(signal=LATEST_RETURN)
 DAILY_REVERSAL = replace(REVERSAL, frequency="daily", zero_fill=False)
@@ -31,22 +40,19 @@ def _bars(spark: SparkSession, data_dir: str, tickers: Assets = None) -> DataFra
 
 
 def _series(bars: DataFrame, settings: BarBacktest) -> DataFrame:
-    calendar, grid = ticker_grid(bars, settings)
-    series = log_performance(candidates(grid, calendar, settings.signal), calendar.periods, settings)
-    return series.select("strategy", "period_end", *INDEX_COLUMNS)
+    return grid_performance(ticker_grid(bars, settings), settings).select("strategy", "period_end", *INDEX_COLUMNS)
 
 
 def _weights(bars: DataFrame, settings: BarBacktest, signal_name: str) -> DataFrame:
-    calendar, grid = ticker_grid(bars, settings)
-    ranked = rank_assets(candidates(grid, calendar, settings.signal).drop("next_return"), "ticker", WINNERS_FIRST)
-    weights = calendar.with_period_end(band_weights(ranked, settings.bands, WINNERS_FIRST))
+    grid = ticker_grid(bars, settings)
+    weights = grid.calendar.with_period_end(grid_weights(grid, settings))
     return weights.select("period_end", "ticker", "strategy", F.col("signal").alias(signal_name), "rank_pos", "weight")
 
 
 def zero_filled_panel(spark: SparkSession, data_dir: str, *, settings: BarBacktest = TREND) -> DataFrame:
     """Build the full ticker-by-month grid of log returns, with 0 wherever a ticker has no data."""
-    calendar, grid = ticker_grid(_bars(spark, data_dir), settings)
-    return calendar.with_period_end(grid).select("ticker", "period_end", "log_return")
+    grid = ticker_grid(_bars(spark, data_dir), settings)
+    return grid.calendar.with_period_end(grid.rows).select("ticker", "period_end", "log_return")
 
 
 def unscreened_trend_backtest(
@@ -82,28 +88,20 @@ def reversal_weights(spark: SparkSession, data_dir: str, *, settings: BarBacktes
 
 def holding_period_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the mean and deviation of the monthly return between the trend and the reversal deciles."""
-    calendar, grid = ticker_grid(_bars(spark, data_dir), TREND)
-    named = {"trend": TREND.signal, "reversal": REVERSAL.signal}
-    scored = stack({name: candidates(grid, calendar, signal) for name, signal in named.items()}, "signal_name")
-    periods = stack(dict.fromkeys(named, calendar.periods), "signal_name")
-    series = log_performance(scored, periods, TREND, ["signal_name"])
+    grid = ticker_grid(_bars(spark, data_dir), TREND)
+    series = grid_performance(grid, TREND, {"trend": TREND.signal, "reversal": REVERSAL.signal})
     return series.groupBy("signal_name", "strategy").agg(*log_return_statistics(F.col("portfolio_log_return")))
 
 
 def established_ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare weekly and monthly trend deciles among tickers with ten years of history that are no penny stocks."""
-    established = restrict(history_length_universe(spark, data_dir), "ticker", average_price_universe(spark, data_dir))
-    bars = _bars(spark, data_dir, materialize(established.select("ticker"), "tickers"))
-    scored, periods, per_year = {}, {}, {}
-    for name in ("monthly", "weekly"):
-        calendar, grid = ticker_grid(bars, replace(TREND, start=ESTABLISHED_START, frequency=name))
-        scored[name] = candidates(grid, calendar, TREND.signal)
-        periods[name], per_year[name] = calendar.periods, calendar.frequency.periods_per_year
-    series = log_performance(stack(scored, "frequency"), stack(periods, "frequency"), TREND, ["frequency"])
-    summary = series.groupBy("frequency", "strategy").agg(
+    bars = _bars(spark, data_dir, materialize(established_tickers(spark, data_dir).select("ticker"), "tickers"))
+    settings = replace(TREND, start=ESTABLISHED_START)
+    grid = ticker_grid(bars, settings, ["monthly", "weekly"])
+    summary = grid_performance(grid, settings).groupBy("frequency", "strategy").agg(
         *log_return_statistics(F.col("portfolio_log_return")),
         F.max_by("index_level", "period").alias("final_index_level"),
     )
     mean, spread = F.col("mean_log_return"), F.col("log_return_stddev")
-    sharpe = (reward_to_risk(mean, spread) * F.sqrt(lookup("frequency", per_year))).alias("approximate_sharpe")
+    sharpe = (reward_to_risk(mean, spread) * F.sqrt(grid.calendar.periods_per_year)).alias("approximate_sharpe")
     return summary.select("frequency", "strategy", "periods", mean, spread, sharpe, "final_index_level")

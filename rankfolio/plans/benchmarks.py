@@ -11,6 +11,8 @@ from rankfolio.operators.securities import HISTORY_START
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
 
+__all__ = ["benchmark_from_index", "benchmark_from_prices", "benchmark_period_returns"]
+
 MARKET_NAME = "MARKET_VW"
 MARKET_COLUMN = "vwretd"
 FUND_TICKER = "MKTFUND"

@@ -10,6 +10,8 @@ from rankfolio.plans.panels import DEFAULTS, security_tables
 from rankfolio.plans.prices import bar_returns
 from rankfolio.sources.tables import read_table
 
+__all__ = ["approx_band_breakpoints", "approx_coverage_counts", "approx_return_quantiles"]
+
 BAND_EDGES = (1, 5, 10, 20, 30, 40, 50, 60, 70, 80, 90, 95, 99)
 RETURN_PER_MILLES = (1, 10, 50, 250, 500, 750, 950, 990, 999)
 # A quantile's rank is off by at most 1 / accuracy of the values.

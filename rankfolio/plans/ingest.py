@@ -6,14 +6,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfolio.operators.bars import with_bar_returns
+from rankfolio.operators.bars import counted_bars, with_bar_returns
+from rankfolio.operators.ordering import keep_first
 from rankfolio.sources import payloads, symbols
-from rankfolio.sources.schemas import BAR_VALUES, SOURCE_SCHEMAS
+from rankfolio.sources.schemas import SOURCE_SCHEMAS
 from rankfolio.sources.scratch import materialize
 from rankfolio.sources.store import StoredTable
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
 
+__all__ = [
+    "chart_payload_bars",
+    "chart_payload_status",
+    "incremental_ingest",
+    "ingest_ledgers",
+    "merge_chunks",
+    "pending_symbols",
+    "symbol_lists",
+]
+
 logger = logging.getLogger(__name__)
 
 STORED_BAR_SCHEMA = f"{SOURCE_SCHEMAS['price_bars']}, daily_return double, log_return double"
@@ -73,8 +84,7 @@ def merge_histories(parsed: DataFrame) -> DataFrame:
     A ticker with a broken chunk is left out altogether, since the hole would pass for a long holding period.
     """
     sound = parsed.join(payloads.broken_tickers(parsed), "ticker", "left_anti")
-    merged = materialize(payloads.ticker_bars(sound).select("ticker", "bar_time", *BAR_VALUES), "histories")
-    return with_bar_returns(merged)
+    return with_bar_returns(counted_bars(payloads.flatten(sound), payloads.PRECEDENCE))
 
 
 def load_prices(store: PriceStore, symbol_files: DataFrame, chart_payloads: DataFrame) -> PriceLoad:
@@ -152,7 +162,8 @@ def chart_payload_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_payload_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten each usable price response into bars."""
-    return payloads.payload_bars(_parsed_payloads(spark, data_dir)).drop("chunk_no")
+    bars = payloads.flatten(_parsed_payloads(spark, data_dir))
+    return keep_first(bars, ["payload_id", "bar_time"], ["position"]).drop("chunk_no", "position")
 
 
 def merge_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,16 @@ from rankfolio.plans.trend import form_bands
 from rankfolio.settings import LONG_SHORT_MIXES, LOSERS_FIRST, LongShort, SecurityBacktest
 from rankfolio.sources.warehouse import Warehouse, as_percentage, as_ratio
 
+__all__ = [
+    "benchmark_comparison",
+    "long_short_backtest",
+    "long_short_summary",
+    "long_short_weights",
+    "loss_floor_backtest",
+    "relative_summary",
+    "volatility_scaled_exposure",
+]
+
 STUDY = SecurityBacktest(start=STUDY_START)
 SERIES_COLUMNS = ("strategy", "period_end", "portfolio_simple_return", *INDEX_COLUMNS)
 
@@ -54,7 +64,7 @@ def long_short_weights(
 ) -> DataFrame:
     """List the net weights of the long/short strategies on every formation date."""
     calendar, formation = form_bands(spark, data_dir, settings)
-    weights = calendar.with_period_end(net_weights(formation.ranked, mixes, LOSERS_FIRST))
+    weights = calendar.with_period_end(net_weights(formation.ranked(), mixes, LOSERS_FIRST))
     return weights.select("strategy", "period_end", "permno", "weight")
 
 

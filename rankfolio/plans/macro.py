@@ -10,6 +10,8 @@ from rankfolio.sources.scratch import materialize
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
 
+__all__ = ["macro_series_catalog", "macro_series_load"]
+
 logger = logging.getLogger(__name__)
 
 _DOWNLOAD_FIELDS = "series_id string, series_name string, download_id bigint, fetched_at timestamp_ntz"

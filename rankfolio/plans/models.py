@@ -22,6 +22,8 @@ from rankfolio.sources.scratch import materialize
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
 
+__all__ = ["cross_sectional_regression", "macro_correlations", "macro_regression", "return_forecast"]
+
 # Changes are rounded so that a series that moves in equal steps counts as constant.
 CHANGE_DECIMALS = 9
 MIN_CORRELATION_PAIRS = 3

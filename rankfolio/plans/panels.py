@@ -5,23 +5,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfolio.functions.periods import MONTHLY
+from rankfolio.functions.periods import MONTHLY, frequency_named
 from rankfolio.functions.returns import log_to_simple
 from rankfolio.functions.statistics import beta, correlation
 from rankfolio.operators import signals
 from rankfolio.operators.benchmarks import benchmark_periods
 from rankfolio.operators.calendar import Calendar, calendar_of
+from rankfolio.operators.census import take_census
 from rankfolio.operators.incremental import MONTH_KEY, PANEL_SCHEMA, panel_changes
 from rankfolio.operators.outliers import sigma_clip
-from rankfolio.operators.panel import adjusted_days, build_panel, period_totals, rows_after
+from rankfolio.operators.panel import adjusted_days, build_panel, days_by_security, period_totals, rows_after
 from rankfolio.operators.performance import RISK_FIGURES, summarize_performance
-from rankfolio.operators.security_backtest import study_calendar, study_days
 from rankfolio.operators.universe import Assets, restrict
 from rankfolio.plans.benchmarks import STUDY_START, market_benchmark
 from rankfolio.settings import SecurityBacktest, TrendSignal
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
 
+__all__ = ["eligible_universe", "extreme_return_bounds", "monthly_panel", "security_risk_summary", "trend_signals"]
+
 DEFAULTS = SecurityBacktest()
 PANEL_COLUMNS = ("permno", "period_end", "log_return", "price", "first_listed")
 
@@ -35,15 +37,15 @@ def security_tables(spark: SparkSession, data_dir: str, securities: Assets = Non
 def _panel(
     spark: SparkSession, data_dir: str, settings: SecurityBacktest = DEFAULTS, securities: Assets = None
 ) -> tuple[Calendar, DataFrame]:
-    daily, delistings = security_tables(spark, data_dir, securities)
-    calendar = study_calendar(daily, settings)
-    totals = period_totals(study_days(daily, delistings, settings), calendar)
+    census, days = days_by_security(*security_tables(spark, data_dir, securities), settings.start)
+    calendar = calendar_of(census, frequency_named(settings.frequency))
+    totals = period_totals(days, calendar)
     return calendar, calendar.with_period_end(build_panel(totals, calendar.last, settings.price_fill_limit))
 
 
 def _monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel's non-null log returns. They need neither its calendar nor its filled gaps."""
-    days = study_days(*security_tables(spark, data_dir), DEFAULTS)
+    _, days = days_by_security(*security_tables(spark, data_dir), DEFAULTS.start)
     months = days.groupBy("permno", MONTHLY.period_of("trade_date").alias("period"))
     return months.agg(F.sum("log_return").alias("log_return")).where("log_return IS NOT NULL")
 
@@ -70,7 +72,7 @@ class PanelStore:
         The write is one atomic upsert, and merging the same days again changes nothing.
         """
         before = self.table.read()
-        delivery = calendar_of(rows_after(daily, self.start), "trade_date", MONTHLY)
+        delivery = calendar_of(take_census(rows_after(daily, self.start), "permno", "trade_date"), MONTHLY)
         panel_end = before.agg(F.max("period")).first()[0]
         days = adjusted_days(daily, delistings, self.start)
         self.table.upsert(panel_changes(before, days, delivery, panel_end, self.fill_limit))

@@ -5,18 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfolio.functions.periods import MONTHLY, QUARTERLY, YEARLY
+from rankfolio.functions.periods import MONTHLY, QUARTERLY, YEARLY, FrequencyByRow
 from rankfolio.operators import matrix, resample
-from rankfolio.operators.bars import first_stored, period_log_returns, with_bar_returns, worst_drawdowns
+from rankfolio.operators.bars import CountedBars, counted_bars, first_stored, with_bar_returns, worst_drawdowns
 from rankfolio.operators.ordering import number_rows
-from rankfolio.operators.reshape import stack
+from rankfolio.operators.reshape import for_each, stack
 from rankfolio.operators.universe import restrict
 from rankfolio.sources.schemas import BAR_VALUES
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
 
+__all__ = [
+    "available_history",
+    "available_tickers",
+    "bar_returns",
+    "calendar_period_returns",
+    "dedupe_keep_first",
+    "packed_panel",
+    "period_price_returns",
+    "semiannual_returns",
+    "table_row_counts",
+    "ticker_drawdowns",
+    "ticker_history",
+    "wide_panel",
+]
+
 RETURN_COLUMNS = ("daily_return", "log_return")
-CALENDAR_PERIODS = {"month": MONTHLY, "quarter": QUARTERLY, "year": YEARLY}
+CALENDAR_PERIODS = FrequencyByRow("frequency", {"month": MONTHLY, "quarter": QUARTERLY, "year": YEARLY})
 PREVIEW_ROWS = {"price_bars": 2, "loaded_tickers": 1, "failed_tickers": 1}
 
 
@@ -25,17 +40,21 @@ def _stored_bars(spark: SparkSession, data_dir: str, only_loaded: bool = False)
     return restrict(bars, "ticker", read_table(spark, data_dir, "loaded_tickers") if only_loaded else None)
 
 
+def _counted(bars: DataFrame, column: str = "adj_close") -> CountedBars:
+    return counted_bars(bars.select("ticker", "bar_time", column, "loaded_at"))
+
+
 def _bar_column(bars: DataFrame, column: str) -> DataFrame:
     """One value per ticker and time: a stored column of the first version, or a return derived from it."""
     if column not in (*BAR_VALUES, *RETURN_COLUMNS):
         raise ValueError(f"unknown bar column {column!r}; choose from {', '.join((*BAR_VALUES, *RETURN_COLUMNS))}")
-    if column in RETURN_COLUMNS:
-        return with_bar_returns(_bar_column(bars, "adj_close")).select("ticker", "bar_time", column)
-    return first_stored(bars, [column]).select("ticker", "bar_time", column)
+    values = with_bar_returns(_counted(bars)) if column in RETURN_COLUMNS else first_stored(bars, [column])
+    return values.select("ticker", "bar_time", column)
 
 
-def _adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _bar_column(_stored_bars(spark, data_dir), "adj_close")
+def _per_frequency(months: DataFrame) -> DataFrame:
+    """Repeat monthly rows for each calendar frequency, after the one shuffle that all of them need."""
+    return for_each(months.repartition("ticker"), [{"frequency": name} for name in CALENDAR_PERIODS.frequencies])
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +97,7 @@ def dedupe_keep_first(spark: SparkSession, data_dir: str, *, store_dir: str | No
 
 def bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every ticker's simple and log returns from bar to bar."""
-    return with_bar_returns(_adjusted_closes(spark, data_dir))
+    return with_bar_returns(_counted(_stored_bars(spark, data_dir)))
 
 
 def wide_panel(
@@ -100,18 +119,14 @@ def packed_panel(spark: SparkSession, data_dir: str, *, column: str = "adj_close
 
 def calendar_period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll each ticker's log returns up to calendar months, quarters and years."""
-    months = period_log_returns(_adjusted_closes(spark, data_dir), MONTHLY)
-    rolled = {
-        label: resample.resample_returns(months, frequency, ["ticker"], "period_end")
-        for label, frequency in CALENDAR_PERIODS.items()
-    }
-    return stack(rolled, "frequency").select("ticker", "frequency", "period_end", "log_return")
+    months = resample.summed_returns(bar_returns(spark, data_dir), MONTHLY, ["ticker"], "bar_time")
+    rolled = resample.resample_returns(_per_frequency(months), CALENDAR_PERIODS, ["ticker", "frequency"], "bar_time")
+    return rolled.select("ticker", "frequency", "period_end", "log_return")
 
 
 def semiannual_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll each ticker's log returns up to six-month periods that are anchored at its own first month."""
-    months = period_log_returns(_adjusted_closes(spark, data_dir), MONTHLY)
-    return resample.resample_returns_anchored(months, 6, ["ticker"], "period_end")
+    return resample.resample_returns_anchored(bar_returns(spark, data_dir), 6, ["ticker"], "bar_time")
 
 
 def period_price_returns(
@@ -122,16 +137,11 @@ def period_price_returns(
     return_types: Sequence[str] | str | None = resample.RETURN_TYPES,
 ) -> DataFrame:
     """Take each ticker's last price of every month, quarter and year, with the returns between those prices."""
-    prices = _bar_column(_stored_bars(spark, data_dir), price)
-    months = resample.last_prices(prices, MONTHLY, ["ticker"], "bar_time", price).repartition("ticker")
-    rolled = {
-        label: resample.resample_prices(months, frequency, ["ticker"], "bar_time", price, return_types)
-        for label, frequency in CALENDAR_PERIODS.items()
-    }
-    stacked = stack(rolled, "frequency")
-    return stacked.select("ticker", "frequency", "period_end", *[name for name in stacked.columns if name.startswith(price)])
+    prices = _counted(_stored_bars(spark, data_dir), price).rows()
+    months = _per_frequency(resample.last_prices(prices, MONTHLY, ["ticker"], "bar_time", price))
+    return resample.resample_prices(months, CALENDAR_PERIODS, ["ticker", "frequency"], "bar_time", price, return_types)
 
 
 def ticker_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each ticker's worst fall from a peak, and when it recovered."""
-    return worst_drawdowns(_adjusted_closes(spark, data_dir))
+    return worst_drawdowns(_counted(_stored_bars(spark, data_dir)))

@@ -11,6 +11,8 @@ from rankfolio.operators.securities import HISTORY_START
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
 
+__all__ = ["delistings_extract", "ratios_extract", "rows_per_asset", "security_daily_extract", "security_returns_build"]
+
 
 def security_daily_extract(
     spark: SparkSession, data_dir: str, *, start: date = HISTORY_START, store_dir: str | None = None

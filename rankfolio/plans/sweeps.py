@@ -1,38 +1,30 @@
 """Many variants of the trend backtest at once.
 
-The variants are rows of one table, told apart by a run column. They share one read of the daily rows, one ranking
-sort and one join, instead of being run one after another.
+The variants are rows of one table, told apart by a run column. They share one shuffle of the daily rows and
+one ranking sort, instead of being run one after another.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from datetime import date
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankfolio.functions.periods import MONTHLY, frequency_named
 from rankfolio.functions.returns import simple_to_log
 from rankfolio.operators import signals
-from rankfolio.operators.panel import period_totals
+from rankfolio.operators.calendar import Calendar, calendar_of, combined_calendar
+from rankfolio.operators.formation import Formation, store_panel
+from rankfolio.operators.panel import days_by_security, period_totals
 from rankfolio.operators.performance import RISK_FIGURES, summarize_performance
-from rankfolio.operators.portfolio import rank_assets
-from rankfolio.operators.reshape import for_each, lookup, stack
-from rankfolio.operators.security_backtest import (
-    OUTCOME_COLUMNS,
-    Formation,
-    band_returns,
-    form,
-    performance_series,
-    score,
-    study_calendar,
-    study_days,
-    trading_panel,
-)
+from rankfolio.operators.reshape import for_each, lookup
+from rankfolio.operators.security_backtest import band_returns, performance_series, score, trading_panel
 from rankfolio.plans.panels import DEFAULTS, security_tables
 from rankfolio.plans.trend import SERIES_COLUMNS
-from rankfolio.settings import LOSERS_FIRST, Screens, TrendSignal
-from rankfolio.sources.scratch import materialize
+from rankfolio.settings import Screens, TrendSignal
+
+__all__ = ["parameter_sweep", "rebalance_frequency_sweep", "survivorship_bias", "trend_start_dates"]
 
 ERA_STARTS = (date(1970, 1, 1), date(2000, 1, 1), date(2015, 1, 1))
 FREQUENCY_SIGNALS = {
@@ -45,36 +37,39 @@ FREQUENCY_SIGNALS = {
 }
 
 
+def _decile_series(formation: Formation, calendar: Calendar) -> DataFrame:
+    return performance_series(band_returns(formation, DEFAULTS), calendar.last, DEFAULTS, formation.runs)
+
+
+def _trend_series(totals: DataFrame, calendar: Calendar, runs: Sequence[str]) -> DataFrame:
+    scored = score(trading_panel(totals, calendar, DEFAULTS, runs), DEFAULTS, runs)
+    return _decile_series(Formation.of(scored, runs), calendar)
+
+
 def trend_start_dates(spark: SparkSession, data_dir: str, *, starts: Sequence[date] = ERA_STARTS) -> DataFrame:
     """Repeat the decile backtest from several start dates, to see how its results depend on the era."""
-    settings, runs = replace(DEFAULTS, start=min(starts)), ["start_date"]
-    daily, delistings = security_tables(spark, data_dir)
-    calendar = study_calendar(daily, settings)
-    eras = for_each(study_days(daily, delistings, settings), [{"start_date": start} for start in set(starts)])
-    totals = period_totals(eras.where("trade_date > start_date"), calendar, runs)
-    formation = form(score(trading_panel(totals, calendar, settings, runs), settings, runs), runs)
-    series = performance_series(band_returns(formation, settings), calendar.last, settings, runs)
+    census, days = days_by_security(*security_tables(spark, data_dir), min(starts))
+    calendar, runs = calendar_of(census, MONTHLY), ["start_date"]
+    eras = for_each(days, [{"start_date": start} for start in sorted(set(starts))]).where("trade_date > start_date")
+    series = _trend_series(period_totals(eras, calendar, runs), calendar, runs)
     return calendar.with_period_end(series).select(*runs, *SERIES_COLUMNS)
 
 
 def survivorship_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each decile's return changes without delisting returns, and without dead securities altogether."""
-    runs = ["universe"]
-    daily, delistings = security_tables(spark, data_dir)
-    calendar = study_calendar(daily, DEFAULTS)
+    census, days = days_by_security(*security_tables(spark, data_dir), DEFAULTS.start)
+    calendar, runs = calendar_of(census, MONTHLY), ["universe"]
+    unadjusted = days.withColumn("unadjusted", simple_to_log(F.col("simple_return")))
     universes = [{"universe": name} for name in ("full", "no_delisting_returns", "survivors_only")]
     is_full = F.col("universe") == "full"
-    days = for_each(study_days(daily, delistings, DEFAULTS), universes).withColumn(
-        "log_return", F.when(is_full, F.col("log_return")).otherwise(simple_to_log(F.col("simple_return")))
-    )
+    log_return = F.when(is_full, F.col("log_return")).otherwise(F.col("unadjusted"))
+    totals = period_totals(for_each(unadjusted, universes).withColumn("log_return", log_return), calendar, runs)
     survives = F.max("period").over(Window.partitionBy("permno", *runs)) == calendar.last
-    totals = period_totals(days, calendar, runs).withColumn("survives", survives)
-    members = totals.where("survives OR universe != 'survivors_only'").drop("survives")
-    formation = form(score(trading_panel(members, calendar, DEFAULTS, runs), DEFAULTS, runs), runs)
-    series = performance_series(band_returns(formation, DEFAULTS), calendar.last, DEFAULTS, runs)
+    members = totals.withColumn("survives", survives).where("survives OR universe != 'survivors_only'")
+    series = _trend_series(members.drop("survives"), calendar, runs)
 
     holdings = F.avg("num_holdings").alias("mean_holdings")
-    summary = summarize_performance(series, [*runs, "strategy"], calendar.frequency.periods_per_year, also=[holdings])
+    summary = summarize_performance(series, [*runs, "strategy"], calendar.periods_per_year, also=[holdings])
     annualized = F.col("annualized_return")
     bias = annualized - F.max(F.when(is_full, annualized)).over(Window.partitionBy("strategy"))
     return summary.select(*runs, "strategy", "periods", "mean_holdings", annualized, bias.alias("bias"))
@@ -84,21 +79,19 @@ def rebalance_frequency_sweep(
     spark: SparkSession, data_dir: str, *, frequency_signals: Mapping[str, TrendSignal] = FREQUENCY_SIGNALS
 ) -> DataFrame:
     """Compare the deciles' return and risk under each rebalancing frequency, from daily to yearly."""
-    variants = {name: replace(DEFAULTS, frequency=name, signal=signal) for name, signal in frequency_signals.items()}
-    runs = ["frequency"]
-    daily, delistings = security_tables(spark, data_dir)
-    sessions = materialize(daily.select("trade_date", "hexcd").distinct(), "sessions")
-    calendars = {name: study_calendar(sessions, settings) for name, settings in variants.items()}
-    days = study_days(daily, delistings, DEFAULTS)
-    panels = {
-        name: score(trading_panel(period_totals(days, calendars[name]), calendars[name], settings), settings)
-        for name, settings in variants.items()
-    }
-    returns = band_returns(form(stack(panels, "frequency"), runs), DEFAULTS)
-    last_period = lookup("frequency", {name: calendar.last for name, calendar in calendars.items()})
-    per_year = lookup("frequency", {name: calendar.frequency.periods_per_year for name, calendar in calendars.items()})
-    series = performance_series(returns, last_period, DEFAULTS, runs)
-    return summarize_performance(series, [*runs, "strategy"], per_year).select(*runs, "strategy", *RISK_FIGURES)
+    frequencies = [frequency_named(name) for name in frequency_signals]
+    census, days = days_by_security(*security_tables(spark, data_dir), DEFAULTS.start)
+    calendar = combined_calendar(census, frequencies)
+    runs = calendar.runs
+    trends = [
+        F.when(F.col("frequency") == name, signals.trend(["permno", *runs], signal))
+        for name, signal in frequency_signals.items()
+    ]
+    panel = trading_panel(period_totals(days, calendar, runs), calendar, DEFAULTS, runs)
+    scored = score(panel.withColumn("signal", F.coalesce(*trends)), DEFAULTS, runs)
+    series = _decile_series(Formation.of(scored, runs), calendar)
+    summary = summarize_performance(series, [*runs, "strategy"], calendar.periods_per_year)
+    return summary.select(*runs, "strategy", *RISK_FIGURES)
 
 
 def parameter_sweep(
@@ -112,34 +105,24 @@ def parameter_sweep(
     min_prices: Sequence[float] = (1, 5),
 ) -> DataFrame:
     """Backtest the deciles for every combination of lookback, skip, signal lag, minimum age and minimum price."""
-    trends = {f"trend_{index}": TrendSignal(*values) for index, values in enumerate(product(lookbacks, skips, lags))}
-    grid = dict(enumerate(product(trends, [Screens(*values) for values in product(min_ages, min_prices)])))
-
-    daily, delistings = security_tables(spark, data_dir)
-    calendar = study_calendar(daily, DEFAULTS)
-    panel = trading_panel(period_totals(study_days(daily, delistings, DEFAULTS), calendar), calendar, DEFAULTS)
-    with_trends = panel.withColumns({name: signals.trend(["permno"], signal) for name, signal in trends.items()})
-    stored = materialize(with_trends, "panel")
-
-    variants = [
-        {"run": run, "signal": F.when(signals.passes(screens), F.col(trend))} for run, (trend, screens) in grid.items()
-    ]
-    qualifiers = for_each(stored, variants).where("signal IS NOT NULL").select("run", "permno", "period", "signal")
-    ranked = rank_assets(qualifiers, "permno", LOSERS_FIRST, ["run"])
-    formation = Formation(ranked, stored.select("permno", "period", *OUTCOME_COLUMNS), ("run",))
-    series = performance_series(band_returns(formation, DEFAULTS), calendar.last, DEFAULTS, ["run"])
-    summary = summarize_performance(series, ["run", "strategy"], calendar.frequency.periods_per_year)
-
-    parameters = [
-        {
-            "described_run": run,
-            "lookback": trends[trend].lookback,
-            "skip_months": trends[trend].skip,
-            "signal_lag": trends[trend].lag,
-            "min_age_months": screens.min_age_months,
-            "min_price": screens.min_price,
-        }
-        for run, (trend, screens) in grid.items()
-    ]
-    described = for_each(summary, parameters).where("run = described_run")
-    return described.select(*list(parameters[0])[1:], "strategy", *RISK_FIGURES)
+    trends = [TrendSignal(*values) for values in product(lookbacks, skips, lags)]
+    screens = [Screens(*values) for values in product(min_ages, min_prices)]
+    trend_columns = {f"trend_{index}": signals.trend(["permno"], trend) for index, trend in enumerate(trends)}
+    screen_columns = {f"passes_{index}": signals.passes(screen) for index, screen in enumerate(screens)}
+
+    # Each signal and each screen is stored once, and they are combined into runs as they are read.
+    census, days = days_by_security(*security_tables(spark, data_dir), DEFAULTS.start)
+    calendar = calendar_of(census, MONTHLY)
+    parts = {**trend_columns, **screen_columns}
+    panel = trading_panel(period_totals(days, calendar), calendar, DEFAULTS)
+    stored = store_panel(panel.withColumns(parts), list(parts))
+    by_trend = stored.select("*", F.posexplode(F.array(*trend_columns)).alias("trend_no", "signal"))
+    by_screen = by_trend.select("*", F.posexplode(F.array(*screen_columns)).alias("screen_no", "passes"))
+    scored = by_screen.where("passes").withColumn("run", F.col("trend_no") * len(screens) + F.col("screen_no"))
+    series = _decile_series(Formation(stored, ["run"], scored.drop(*parts, "trend_no", "screen_no", "passes")), calendar)
+
+    grid = list(product(lookbacks, skips, lags, min_ages, min_prices))
+    names = ("lookback", "skip_months", "signal_lag", "min_age_months", "min_price")
+    parameters = [lookup("run", dict(enumerate(values))).alias(name) for name, values in zip(names, zip(*grid))]
+    summary = summarize_performance(series, ["run", "strategy"], calendar.periods_per_year)
+    return summary.select(*parameters, "strategy", *RISK_FIGURES)

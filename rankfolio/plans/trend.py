@@ -9,14 +9,13 @@ from rankfolio.functions.periods import frequency_named
 from rankfolio.functions.returns import log_to_simple
 from rankfolio.operators import performance
 from rankfolio.operators.calendar import Calendar
+from rankfolio.operators.formation import Formation
 from rankfolio.operators.performance import INDEX_COLUMNS
 from rankfolio.operators.portfolio import band_weights
 from rankfolio.operators.securities import RATIO_COLUMNS, distinct_ratios, with_latest_ratios
 from rankfolio.operators.security_backtest import (
-    Formation,
     PanelTransform,
     band_returns,
-    form,
     holding_return,
     performance_series,
     scored_panel,
@@ -27,6 +26,20 @@ from rankfolio.settings import LOSERS_FIRST, TAIL_BANDS, Band, SecurityBacktest
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse, as_percentage, as_ratio
 
+__all__ = [
+    "clipped_returns_backtest",
+    "held_positions",
+    "missing_return_penalty",
+    "performance_summary",
+    "rolling_risk_series",
+    "total_loss_backtest",
+    "trend_backtest",
+    "trend_tail_backtest",
+    "trend_weights",
+    "value_signal_backtest",
+    "weekly_trend_backtest",
+]
+
 SERIES_COLUMNS = ("strategy", "period_end", "portfolio_simple_return", *INDEX_COLUMNS, "num_holdings")
 
 
@@ -39,9 +52,9 @@ def form_bands(
     enrich: PanelTransform | None = None,
     keep: tuple[str, ...] = (),
 ) -> tuple[Calendar, Formation]:
-    """Read the daily tables and rank the qualifiers of every formation date. See ``scored_panel`` and ``form``."""
+    """Read the daily tables and find the qualifiers of every formation date. See ``scored_panel`` for ``enrich``."""
     calendar, scored = scored_panel(*security_tables(spark, data_dir, securities), settings, enrich)
-    return calendar, form(scored, keep=keep)
+    return calendar, Formation.of(scored, keep=keep)
 
 
 def band_series(
@@ -111,7 +124,7 @@ def value_signal_backtest(spark: SparkSession, data_dir: str, *, ratio: str = "b
 def trend_weights(spark: SparkSession, data_dir: str, *, settings: SecurityBacktest = DEFAULTS) -> DataFrame:
     """List the securities and equal weights that each band chooses on every formation date."""
     calendar, formation = form_bands(spark, data_dir, settings)
-    weights = calendar.with_period_end(band_weights(formation.ranked, settings.bands, LOSERS_FIRST))
+    weights = calendar.with_period_end(band_weights(formation.ranked(), settings.bands, LOSERS_FIRST))
     return weights.select("strategy", "period_end", "permno", F.col("signal").alias("trend"), "rank_pos", "weight")
 
 

@@ -3,34 +3,60 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankfolio.functions.periods import MONTHLY
 from rankfolio.operators import universe
-from rankfolio.operators.bars import first_stored
+from rankfolio.operators.bars import counted_bars
 from rankfolio.operators.calendar import calendar_of
+from rankfolio.operators.census import take_census
 from rankfolio.operators.securities import on_main_exchanges
 from rankfolio.sources.tables import read_table
 
+__all__ = ["average_price_universe", "history_length_universe", "listing_universe"]
+
+ESTABLISHED_MONTHS = 120
 ESTABLISHED_START = date(2016, 2, 1)
+MIN_PRICE = 5.0
 
 
-def history_length_universe(spark: SparkSession, data_dir: str, *, months: int = 120) -> DataFrame:
-    """Select the tickers that have a price in every one of the store's last months, ten years by default."""
+def _profiles(
+    spark: SparkSession, data_dir: str, months: int = ESTABLISHED_MONTHS, start: date = ESTABLISHED_START
+) -> DataFrame:
     bars = read_table(spark, data_dir, "price_bars")
-    last_month = calendar_of(bars, "bar_time", MONTHLY).last
-    return universe.with_continuous_history(first_stored(bars, ["adj_close"]), months, last_month)
+    census = take_census(bars, "ticker", "bar_time")
+    return universe.ticker_profiles(counted_bars(bars, census=census).rows(), calendar_of(census, MONTHLY).last, months, start)
+
+
+def history_length_universe(spark: SparkSession, data_dir: str, *, months: int = ESTABLISHED_MONTHS) -> DataFrame:
+    """Select the tickers that have a price in every one of the store's last months, ten years by default."""
+    continuous = _profiles(spark, data_dir, months).where(F.col("priced_months") == months)
+    return continuous.select("ticker", "first_bar_date", "priced_bars")
 
 
 def average_price_universe(
-    spark: SparkSession, data_dir: str, *, min_price: float = 5.0, start: date = ESTABLISHED_START
+    spark: SparkSession, data_dir: str, *, min_price: float = MIN_PRICE, start: date = ESTABLISHED_START
 ) -> DataFrame:
     """Select the tickers whose average close is high enough to rule out penny stocks."""
-    closes = first_stored(read_table(spark, data_dir, "price_bars"), ["close_price"])
-    return universe.with_average_price(closes, min_price, start)
+    priced = _profiles(spark, data_dir, start=start).where(universe.reaches_average_price(min_price))
+    return priced.select("ticker", "average_close", F.col("closes").alias("priced_bars"))
+
+
+def established_tickers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    months: int = ESTABLISHED_MONTHS,
+    min_price: float = MIN_PRICE,
+    start: date = ESTABLISHED_START,
+) -> DataFrame:
+    """Select, in one pass, the tickers that have both a continuous history and a high enough average close."""
+    is_established = (F.col("priced_months") == months) & universe.reaches_average_price(min_price)
+    return _profiles(spark, data_dir, months, start).where(is_established).select("ticker", "first_bar_date", "average_close")
 
 
 def listing_universe(
-    spark: SparkSession, data_dir: str, *, cutoff: date = date(2019, 2, 1), min_price: float = 5.0
+    spark: SparkSession, data_dir: str, *, cutoff: date = date(2019, 2, 1), min_price: float = MIN_PRICE
 ) -> DataFrame:
     """Select the securities that were listed before a date and did not start as penny stocks."""
     return universe.listed_before(on_main_exchanges(read_table(spark, data_dir, "security_daily")), cutoff, min_price)

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankfolio.functions.periods import from_epoch_seconds
@@ -38,6 +38,9 @@ EMPTY_REASON = "Empty result"
 MALFORMED_REASON = "Malformed payload"
 PROVIDER_ERROR_REASON = "Provider error"
 
+# Of several bars with one time, the first by these columns counts.
+PRECEDENCE = ("chunk_no", "payload_id", "position")
+
 _IDENTITY = ("payload_id", "ticker", "chunk_no")
 
 
@@ -90,7 +93,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _flatten(parsed: DataFrame) -> DataFrame:
+def flatten(parsed: DataFrame) -> DataFrame:
+    """One bar for each ``position`` with a timestamp in a usable payload. Times may repeat."""
     positions = parsed.where(F.col("status") == OK).select(
         *_IDENTITY, *BAR_VALUES, F.posexplode("seconds").alias("position", "second")
     )
@@ -102,21 +106,6 @@ def _flatten(parsed: DataFrame) -> DataFrame:
     ).where("bar_time IS NOT NULL")
 
 
-def _first_per_time(bars: DataFrame, owner: str) -> DataFrame:
-    precedence = Window.partitionBy(owner, "bar_time").orderBy("chunk_no", "payload_id", "position")
-    return bars.withColumn("choice", F.row_number().over(precedence)).where("choice = 1").drop("choice", "position")
-
-
-def payload_bars(parsed: DataFrame) -> DataFrame:
-    """One bar per usable payload and time. A timestamp that repeats keeps its first position."""
-    return _first_per_time(_flatten(parsed), "payload_id")
-
-
-def ticker_bars(parsed: DataFrame) -> DataFrame:
-    """One bar per ticker and time over all usable payloads. The least chunk wins, then the least payload id."""
-    return _first_per_time(_flatten(parsed), "ticker")
-
-
 def broken_tickers(parsed: DataFrame) -> DataFrame:
     """Tickers whose history has a hole, because a chunk is malformed or an error, with the first such reason."""
     broken = parsed.where(F.col("status").isin(MALFORMED, PROVIDER_ERROR))

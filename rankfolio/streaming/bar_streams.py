@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from rankfolio.functions.returns import price_log_return, price_return
 from rankfolio.operators.bars import first_stored
+from rankfolio.operators.ordering import keep_first
 from rankfolio.sources import payloads
 from rankfolio.sources.schemas import BAR_VALUE_FIELDS, SOURCE_SCHEMAS
 from rankfolio.sources.scratch import materialize
 from rankfolio.sources.warehouse import Warehouse
 from rankfolio.streaming.runner import Pacing
 
+__all__ = ["stream_daily_bars", "stream_latest_returns", "stream_payload_ingest"]
+
 
 def _time_with(column: str) -> Column:
     return F.when(F.isnotnull(column), F.col("bar_time"))
@@ -88,7 +91,8 @@ class PayloadBars:
         parsed = materialize(payloads.parse_payloads(batch), "payloads")
         origin = F.struct("chunk_no", "payload_id")
         stored = self.bars.matching(parsed, ["ticker"]).select(*self.bars.key, origin.alias("stored_origin"))
-        compared = payloads.ticker_bars(parsed).join(stored, self.bars.key, "left")
+        arrived = keep_first(payloads.flatten(parsed), self.bars.key, payloads.PRECEDENCE)
+        compared = arrived.join(stored, self.bars.key, "left")
         self.bars.upsert(compared.where(F.isnull("stored_origin") | (origin < F.col("stored_origin"))))
         self.rejected.insert_missing(parsed.where(F.col("status") != payloads.OK))
 

@@ -6,6 +6,8 @@ from rankfolio.plans.macro import MacroStore
 from rankfolio.sources.warehouse import Warehouse
 from rankfolio.streaming.runner import Pacing
 
+__all__ = ["stream_macro_refresh"]
+
 
 def stream_macro_refresh(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, pacing: Pacing = Pacing()

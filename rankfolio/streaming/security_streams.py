@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rankfolio.functions.periods import MONTHLY
 from rankfolio.operators import securities
 from rankfolio.operators.calendar import Calendar, calendar_of
+from rankfolio.operators.census import take_census
 from rankfolio.operators.incremental import MONTH_KEY, MONTH_SCHEMA, fold_days
 from rankfolio.operators.panel import adjusted_days
 from rankfolio.operators.portfolio import band_weights, rank_assets
@@ -16,6 +17,8 @@ from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
 from rankfolio.streaming.runner import Pacing
 
+__all__ = ["stream_delisting_merge", "stream_monthly_returns", "stream_trend_ranks"]
+
 
 class TotalReturns:
     """Daily total returns that are right whether a day or its delisting arrives first."""
@@ -73,13 +76,15 @@ class TrendRanks:
     def merge(self, batch: DataFrame) -> None:
         """Fold a batch into the stored months, and replace the published bands in one atomic step."""
         self.months.merge(batch)
-        ranked = rank_assets(self._latest_qualifiers(self.months.table.read()), "permno", LOSERS_FIRST)
+        months = self.months.table.read()
+        census = take_census(months, "permno", "first_date")
+        qualifiers = self._latest_qualifiers(months, calendar_of(census, MONTHLY))
+        ranked = rank_assets(qualifiers, "permno", LOSERS_FIRST, most_assets=census.assets)
         bands = band_weights(ranked, self.settings.bands, LOSERS_FIRST)
         self.published.replace(bands.withColumnRenamed("signal", "trend"))
 
-    def _latest_qualifiers(self, months: DataFrame) -> DataFrame:
+    def _latest_qualifiers(self, months: DataFrame, calendar: Calendar) -> DataFrame:
         """Score the last month from its lookback alone. Only if nobody qualifies there is all history scored."""
-        calendar = calendar_of(months, "first_date", MONTHLY)
         signal = self.settings.signal
         first_needed = calendar.last - max(signal.lookback + signal.lag, self.settings.price_fill_limit)
         listings = months.groupBy("permno").agg(F.min("first_date").alias("first_date"))
