@@ -88,3 +88,8 @@ def midnight(day: date) -> Column:
 def from_epoch_seconds(seconds: Column) -> Column:
     """Epoch seconds as a UTC wall-clock time, whatever the session's zone. Null outside the years 1 to 9999."""
     return F.when(seconds.between(*_EPOCH_SECONDS_RANGE), midnight(_EPOCH) + seconds.cast("interval second"))
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """A point in time as a UTC wall-clock time, whatever the session's zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), midnight(_EPOCH))

@@ -32,15 +32,16 @@ def parse_json_document(text: Column, data_type: str) -> Column:
     """Parse text as one JSON value of a declared type. Give the result to ``valid_document``.
 
     Spark stops reading after the first value and would accept trailing junk. The text is therefore wrapped in an
-    object with a closing field, which is only reached if nothing stands between the value and the end of the text.
+    array that must end up with one element, followed by a closing field that the parser must reach.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    return F.from_json(wrapped, f"document {data_type}, complete boolean, rejected_text string", _STRICT_JSON)
+    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
+    return F.from_json(wrapped, f"documents array<{data_type}>, complete boolean, rejected_text string", _STRICT_JSON)
 
 
 def valid_document(parsed: Column) -> Column:
     """The value read by ``parse_json_document``; null if the text was cut off, had junk or broke the declared type."""
-    return F.when(parsed["complete"] & parsed["rejected_text"].isNull(), parsed["document"])
+    is_valid = parsed["complete"] & parsed["rejected_text"].isNull() & (F.array_size(parsed["documents"]) == 1)
+    return F.when(is_valid, F.get(parsed["documents"], 0))
 
 
 def is_json_string_or_null(value: Column) -> Column:

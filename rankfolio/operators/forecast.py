@@ -1,8 +1,11 @@
-"""A linear forecast of next month's return from past returns, prices and financial ratios.
+"""A linear forecast of next month's return from past returns and financial ratios.
 
 The model is a ridge regression with one intercept per month, so it learns which securities beat the others in a
 month and not which months were good. Spark reduces the training rows to one covariance matrix of the features, and
 only that is solved locally.
+
+It is fitted on log returns, since the mean simple return would favour a volatile security for its rare jumps. The
+price level is no feature: prices are not adjusted for splits, and their relation to returns is not stable over time.
 """
 
 from itertools import combinations_with_replacement
@@ -13,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankfolio.functions.returns import clip
+from rankfolio.functions.returns import clip, log_to_simple, simple_to_log
 
 
 class Feature(NamedTuple):
@@ -32,7 +35,6 @@ FEATURES = {
     "trend": Feature("trend", 1.5, prior_weight=0.01),
     "latest_return": Feature("log_return", 0.5),
     "volatility": Feature("volatility - 0.1", 0.25),
-    "price": Feature("ln(price / 30)", 3.0),
     "value": Feature("ln(book_to_market_ratio / 0.6)", 2.5),
     "profitability": Feature("roe - 0.08", 0.5),
     "earnings_yield": Feature("try_divide(1, pe_ratio) - 0.05", 0.3),
@@ -49,9 +51,9 @@ WEIGHT_DECIMALS = 9
 
 
 def fit_forecast(training: DataFrame, target: str) -> DataFrame:
-    """Fit the model on the rows with a ``target``, and return it as a table of terms and weights."""
+    """Fit the model on the rows with a simple return in ``target``, and return it as a table of terms and weights."""
     names = [*FEATURES, "target"]
-    values = [feature.value() for feature in FEATURES.values()] + [clip(F.col(target), TARGET_LIMIT)]
+    values = [feature.value() for feature in FEATURES.values()] + [clip(simple_to_log(F.col(target)), TARGET_LIMIT)]
     rows = training.where(F.isnotnull(target)).select("period", *[value.alias(name) for name, value in zip(names, values)])
     pairs = {f"{left}_by_{right}": (left, right) for left, right in combinations_with_replacement(names, 2)}
     by_month = rows.groupBy("period").agg(
@@ -76,4 +78,5 @@ def fit_forecast(training: DataFrame, target: str) -> DataFrame:
 def forecast(model: DataFrame) -> Column:
     """The forecast of a fitted model, which has one row per term, as a column expression."""
     weights = dict(model.select("term", "weight").collect())
-    return sum((feature.value() * weights[name] for name, feature in FEATURES.items()), F.lit(weights[INTERCEPT]))
+    terms = [feature.value() * weights[name] for name, feature in FEATURES.items()]
+    return log_to_simple(weights[INTERCEPT] + sum(terms))

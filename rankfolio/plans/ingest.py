@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankfolio.functions.periods import utc_wall_clock
 from rankfolio.operators.bars import counted_bars, with_bar_returns
 from rankfolio.operators.ordering import keep_first
 from rankfolio.sources import payloads, symbols
@@ -100,8 +101,7 @@ def load_prices(store: PriceStore, symbol_files: DataFrame, chart_payloads: Data
 
     held = store.bars.read().join(succeeded, "ticker", "left_semi").select("ticker", "bar_time").distinct()
     new_bars = merge_histories(parsed).join(held, ["ticker", "bar_time"], "left_anti")
-    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    appended = store.bars.append(new_bars.withColumn("loaded_at", now))
+    appended = store.bars.append(new_bars.withColumn("loaded_at", utc_wall_clock(F.current_timestamp())))
     store.loaded.insert_missing(succeeded)
     store.failed.insert_missing(outcomes.where("error_text IS NOT NULL"))
     return PriceLoad(appended, outcomes)

@@ -95,7 +95,7 @@ def return_forecast(
 ) -> DataFrame:
     """Learn a ranking signal from the outcomes up to a cut-off, store it, and score the later qualifiers with it.
 
-    Training also uses the securities that are too young to qualify, since they triple the evidence.
+    Training also uses the securities that are too young to qualify, since they add years of evidence.
     """
     ratios = distinct_ratios(read_table(spark, data_dir, "firm_ratios"))
     priced = _described_months(spark, data_dir).where(signals.is_priced(DEFAULTS.screens))

@@ -62,7 +62,7 @@ class PanelStore:
     """A stored monthly panel that takes daily rows in deliveries, which may overlap or come in any order."""
 
     def __init__(self, warehouse: Warehouse, start: date = DEFAULTS.start, fill_limit: int = DEFAULTS.price_fill_limit) -> None:
-        self.table = warehouse.table("monthly_panel", PANEL_SCHEMA, MONTH_KEY)
+        self.table = warehouse.table("monthly_panel", PANEL_SCHEMA, MONTH_KEY, "period")
         self.start = start
         self.fill_limit = fill_limit
 

@@ -21,6 +21,10 @@ class Band:
         object.__setattr__(self, "high", high)
 
 
+def _as_band(band: Band | tuple[float, float]) -> Band:
+    return band if isinstance(band, Band) else Band(*band)
+
+
 DECILES = tuple(Band(low, low + 10) for low in range(0, 100, 10))
 TAIL_BANDS = (Band(0, 1), Band(0, 5), Band(0, 10), Band(90, 100), Band(95, 100), Band(99, 100))
 
@@ -51,6 +55,10 @@ class LongShort:
     long_weight: float = 1.0
     short_weight: float = -1.0
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "long", _as_band(self.long))
+        object.__setattr__(self, "short", _as_band(self.short))
+
     @property
     def name(self) -> str:
         """The strategy name, which spells out both legs."""
@@ -97,7 +105,7 @@ class Screens:
 def _distinct_bands(bands: tuple) -> tuple[Band, ...]:
     if not bands:
         raise ValueError("a backtest needs at least one band")
-    return tuple(dict.fromkeys(band if isinstance(band, Band) else Band(*band) for band in bands))
+    return tuple(dict.fromkeys(map(_as_band, bands)))
 
 
 @dataclass(frozen=True)

@@ -48,14 +48,15 @@ def _unpack(payloads: DataFrame) -> DataFrame:
     """Pull the error and the arrays of the first result out of each body."""
     # Filters are not pushed through a generator, so each body is parsed once however often its fields are used.
     parsed = F.explode(F.array(parse_json_document(F.col("body"), PAYLOAD_TYPE)))
-    chart = F.col("parsed.document.chart")
+    chart = F.col("document.chart")
     result = F.get(chart["result"], 0)
     quote = F.get(result["indicators"]["quote"], 0)
     adjusted = F.get(result["indicators"]["adjclose"], 0)["adjclose"]
     description = chart["error"]["description"]
-    return payloads.select(*_IDENTITY, parsed.alias("parsed")).select(
+    documents = payloads.select(*_IDENTITY, parsed.alias("parsed")).withColumn("document", valid_document(F.col("parsed")))
+    return documents.select(
         *_IDENTITY,
-        (valid_document(F.col("parsed")).isNotNull() & is_json_string_or_null(description)).alias("is_well_formed"),
+        (F.isnotnull("document") & is_json_string_or_null(description)).alias("is_well_formed"),
         chart["error"].isNotNull().alias("has_error"),
         description.try_cast("string").alias("description"),
         result["timestamp"].alias("seconds"),

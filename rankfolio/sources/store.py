@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from rankfolio.sources import filesystem
 from rankfolio.sources.tables import no_rows
 
+# A table is compacted before a read would have to combine more versions than this.
+MAX_CURRENT_VERSIONS = 64
+
 _VERSION_FOLDER = re.compile(r"(?P<path>.*/_version=(?P<number>\d+)/_change=(?P<change>\w+))")
 
 
@@ -26,13 +29,22 @@ class _Version(NamedTuple):
 
 
 class StoredTable:
-    """A typed table in a folder. ``key`` names the columns by which ``upsert`` and ``insert_missing`` match rows."""
+    """A typed table in a folder.
+
+    Args:
+        key: The columns by which ``matching``, ``upsert`` and ``insert_missing`` pair rows.
+        time: A date or period column of the key. Compaction sorts by it, and ``matching`` then reads only the row
+            groups that hold the wanted dates.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = (), time: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
+        self.time = time
 
     def exists(self) -> bool:
         """Whether any write to the table has completed."""
@@ -53,7 +65,11 @@ class StoredTable:
     def matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The stored rows that share their key, or the columns ``on``, with any of the given rows."""
         columns = list(on) or self._required_key()
-        return self.read().join(rows.select(*columns).distinct(), columns, "left_semi")
+        stored = self.read()
+        if self.time in columns and self.exists():
+            times = [time for (time,) in rows.select(self.time).distinct().collect()]
+            stored = stored.where(F.col(self.time).isin(times))
+        return stored.join(rows.select(*columns).distinct(), columns, "left_semi")
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or with starting rows, unless it exists."""
@@ -84,8 +100,7 @@ class StoredTable:
 
     def compact(self) -> None:
         """Fold appends and upserts into one version, after which reads are plain scans again."""
-        if len(self._current_versions()) > 1:
-            self.replace(self.read())
+        self.replace(self.read().orderBy(self.time, *self.key) if self.time else self.read())
 
     def superseded_paths(self) -> list[str]:
         """Folders that a later replacement made obsolete, for a retention policy to remove."""
@@ -112,6 +127,8 @@ class StoredTable:
         return reader.parquet(*[version.path for version in versions])
 
     def _write(self, rows: DataFrame, change: str) -> DataFrame:
+        if change != "replace" and len(self._current_versions()) >= MAX_CURRENT_VERSIONS:
+            self.compact()
         number = max((version.number for version in self._list()), default=0) + 1
         path = filesystem.join(self.path, f"_version={number}", f"_change={change}")
         typed = rows.select(*self.schema.names).to(self.schema)

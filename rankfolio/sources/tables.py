@@ -1,9 +1,14 @@
-"""Batch and streaming reads of the source tables, always with their declared schemas."""
+"""Batch and streaming reads of the source tables, always with their declared schemas.
 
-from pyspark.sql import DataFrame, SparkSession
+A table is ``<data_dir>/<name>.parquet``, which may be one file or a folder of files. The three tables of landed
+files can also be a folder ``<data_dir>/<name>`` of the raw files themselves; see ``files``.
+"""
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from rankfolio.sources import filesystem
+from rankfolio.sources import files, filesystem
 from rankfolio.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -12,14 +17,25 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _raw_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str, name: str) -> DataFrame | None:
+    folder = filesystem.join(data_dir, name)
+    if name not in files.FILE_PATTERNS or not filesystem.exists(spark, folder) or filesystem.exists(spark, f"{folder}.parquet"):
+        return None
+    columns = StructType.fromDDL(SOURCE_SCHEMAS[name]).names
+    return files.load_files(reader, filesystem.qualified(spark, folder), name).select(*columns)
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, *, missing_ok: bool = False, present_only: bool = False
 ) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files.
+    """Read a source table.
 
     With ``missing_ok``, an absent table reads as empty. A declared column that the files lack reads as null, or is
     left out with ``present_only``.
     """
+    raw = _raw_files(spark, spark.read, data_dir, name)
+    if raw is not None:
+        return raw
     path = filesystem.join(data_dir, f"{name}.parquet")
     if missing_ok and not filesystem.exists(spark, path):
         return no_rows(spark, SOURCE_SCHEMAS[name])
@@ -31,10 +47,12 @@ def read_table(
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
     """Read a source table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    raw = _raw_files(spark, reader, data_dir, name)
+    if raw is not None:
+        return raw
     # A file stream refuses a plain path to a single file, but takes a pattern that matches it.
-    return reader.parquet(filesystem.join(data_dir, f"{{{name}.parquet}}"))
+    return reader.schema(SOURCE_SCHEMAS[name]).parquet(filesystem.join(data_dir, f"{{{name}.parquet}}"))

@@ -24,7 +24,7 @@ class DailyBars:
 
     def __init__(self, warehouse: Warehouse) -> None:
         day = ["ticker", "trade_date"]
-        self.bars = warehouse.table("counted_bars", f"{SOURCE_SCHEMAS['price_bars']}, trade_date date", day)
+        self.bars = warehouse.table("counted_bars", f"{SOURCE_SCHEMAS['price_bars']}, trade_date date", day, "trade_date")
         self.days = warehouse.table("daily_bars", f"ticker string, trade_date date, {BAR_VALUE_FIELDS}, bars bigint", day)
 
     def merge(self, batch: DataFrame) -> None:

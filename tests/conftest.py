@@ -4,7 +4,10 @@ import os
 
 import pytest
 
+from rankfolio.operators.census import MAX_GROUP_ROWS_SETTING
 from rankfolio.session import build_session
+from tests.odd_market import odd_market
+from tests.support import land
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +15,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests run many tiny queries, which finish before the optimizing compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -19,6 +24,37 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def splitting_spark(spark):
+    """A session that plans as on huge, skewed data: it splits nearly every group and broadcasts nothing by itself.
+
+    Its time zone is far from UTC, which must not change any result.
+    """
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "2")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    return session
+
+
+@pytest.fixture(params=["spark", "splitting_spark"])
+def either_spark(request):
+    """Run a test with both the plans for small groups and those for large ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables() -> dict[str, list[tuple]]:
+    return odd_market(seed=1)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory, odd_tables) -> str:
+    return land(tmp_path_factory.mktemp("odd_market"), **odd_tables)

@@ -1,14 +1,29 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from rankfolio.sources.schemas import SOURCE_SCHEMAS
-
+from rankfolio.sources.store import StoredTable
+
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -18,6 +33,37 @@ _SPARK_TYPES = {
 }
 
 
+def land(data_dir: Path, **tables: Iterable[Sequence]) -> str:
+    """Add one Parquet file of rows to each named source table of a folder, and return the folder."""
+    for name, rows in tables.items():
+        columns = [field.split() for field in SOURCE_SCHEMAS[name].split(",")]
+        schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
+        folder = Path(data_dir, f"{name}.parquet")
+        folder.mkdir(parents=True, exist_ok=True)
+        table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+        pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    return str(data_dir)
+
+
+def bar(ticker: str, time: str, price: float | None, loaded_at: str = "2030-01-01") -> tuple:
+    """A row of ``price_bars`` whose prices are all the same."""
+    return ticker, datetime.fromisoformat(time), price, price, price, price, 1, price, datetime.fromisoformat(loaded_at)
+
+
+@contextmanager
+def stopping_at(table_name: str) -> Iterator[None]:
+    """Expect the enclosed job to stop, as in a crash, just before it writes to the named stored table."""
+    write = StoredTable._write
+
+    def write_or_stop(table: StoredTable, *arguments):
+        if table.path.endswith(f"/{table_name}"):
+            raise RuntimeError("stopped by the test")
+        return write(table, *arguments)
+
+    with patch.object(StoredTable, "_write", write_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     """Run DuckDB SQL over the source tables of a folder."""
     connection = duckdb.connect()

@@ -132,3 +132,8 @@ JOBS = {
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), JOBS[job], data_dir)
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql_on_odd_rows_with_every_group_split(splitting_spark, odd_dir, job):
+    assert_matches_sql(job(splitting_spark, odd_dir), JOBS[job], odd_dir)
