@@ -35,7 +35,7 @@ def _bar_findings(bars: DataFrame) -> DataFrame:
 def bar_defects(bars: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per ticker: repeats, restatements, bad prices, inverted ranges, the longest gap, and whether it is loaded."""
     checked = bars.selectExpr("ticker", "bar_time", "loaded_at", "adj_close", "high_price < low_price AS is_inverted")
-    ordinary, heavy = take_census(bars, "ticker", "bar_time").split(checked)
+    parts = take_census(bars, "ticker", "bar_time").split(checked)
     totals = [F.sum(name).alias(name) for name in DEFECT_COUNTS]
 
     def per_ticker(findings: DataFrame) -> DataFrame:
@@ -43,9 +43,9 @@ def bar_defects(bars: DataFrame, loaded: DataFrame) -> DataFrame:
         longest_gap = F.coalesce(F.max("gap"), F.when(F.sum("bars") > 1, 0))
         return findings.withColumn("gap", gap).groupBy("ticker").agg(*totals, longest_gap.alias("longest_gap_days"))
 
-    tickers = per_ticker(_bar_findings(ordinary.repartition("ticker")))
-    if heavy is not None:
-        tickers = tickers.unionByName(per_ticker(_bar_findings(heavy).groupBy("ticker", "day").agg(*totals)))
+    tickers = per_ticker(_bar_findings(parts.ordinary.repartition("ticker")))
+    if parts.heavy is not None:
+        tickers = tickers.unionByName(per_ticker(_bar_findings(parts.heavy).groupBy("ticker", "day").agg(*totals)))
     flagged = tickers.join(loaded.select("ticker", F.lit(True).alias("is_loaded")), "ticker", "left")
     return flagged.fillna(False, "is_loaded").select("ticker", "is_loaded", *DEFECT_COUNTS, "longest_gap_days")
 

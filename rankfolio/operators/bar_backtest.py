@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from rankfolio.functions.periods import frequency_named, midnight
 from rankfolio.operators.bars import counted_bars, with_bar_returns
 from rankfolio.operators.calendar import Calendar, calendar_of, combined_calendar, fill_periods
-from rankfolio.operators.census import take_census
+from rankfolio.operators.census import Split, take_census
 from rankfolio.operators.performance import with_index
 from rankfolio.operators.portfolio import band_weights, rank_assets
 from rankfolio.operators.reshape import for_each
-from rankfolio.operators.signals import trend
+from rankfolio.operators.signals import with_trends
 from rankfolio.settings import WINNERS_FIRST, BarBacktest, TrendSignal
 
 
@@ -21,7 +21,7 @@ from rankfolio.settings import WINNERS_FIRST, BarBacktest, TrendSignal
 class TickerGrid:
     """The ``log_return`` of every ticker that has a used bar, in every ``period`` that the used bars span."""
 
-    rows: DataFrame
+    parts: Split
     calendar: Calendar
     most_tickers: int
 
@@ -36,10 +36,14 @@ def ticker_grid(bars: DataFrame, settings: BarBacktest, frequencies: Sequence[st
     else:
         calendar = calendar_of(census, frequency_named(settings.frequency))
     series = ["ticker", *calendar.runs]
-    returns = calendar.with_period(with_bar_returns(counted_bars(prices, census=census)).where(is_used), "bar_time")
-    totals = returns.groupBy(*series, "period").agg(F.sum("log_return").alias("log_return"))
-    rows = fill_periods(totals, series, first=calendar.first, last=calendar.last)
-    return TickerGrid(rows.fillna(0.0, "log_return") if settings.zero_fill else rows, calendar, census.assets)
+
+    def spread(returns: DataFrame) -> DataFrame:
+        used = calendar.with_period(returns.where(is_used), "bar_time")
+        totals = used.groupBy(*series, "period").agg(F.sum("log_return").alias("log_return"))
+        rows = fill_periods(totals, series, first=calendar.first, last=calendar.last)
+        return rows.fillna(0.0, "log_return") if settings.zero_fill else rows
+
+    return TickerGrid(with_bar_returns(counted_bars(prices, census=census)).each(spread), calendar, census.assets)
 
 
 def grid_weights(grid: TickerGrid, settings: BarBacktest, signals: Mapping[str, TrendSignal] | None = None) -> DataFrame:
@@ -50,13 +54,14 @@ def grid_weights(grid: TickerGrid, settings: BarBacktest, signals: Mapping[str,
     """
     series = ["ticker", *grid.calendar.runs]
     named = signals or {"": settings.signal}
-    values = {f"_signal_{name}": trend(series, signal) for name, signal in named.items()}
     next_return = F.lead("log_return").over(Window.partitionBy(*series).orderBy("period"))
+    columns = {f"_signal_{name}": signal for name, signal in named.items()}
+    trends = grid.parts.each(lambda part: with_trends(part.withColumn("next_return", next_return), series, columns)).rows()
     variants = [
         {"signal_name": name, "signal": F.col(f"_signal_{name}"), "_warm_up": signal.lookback + signal.lag - 1}
         for name, signal in named.items()
     ]
-    scored = for_each(grid.rows.withColumns({**values, "next_return": next_return}), variants)
+    scored = for_each(trends, variants)
     runs = _runs(grid, signals)
     candidates = scored.where(F.col("period") - F.col("_warm_up") >= grid.calendar.first).select(
         "ticker", *runs, "period", "signal", "next_return"

@@ -5,13 +5,12 @@ a day, and what a day needs from its past comes from a second window over one su
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rankfolio.functions.returns import in_units, price_log_return, price_return
-from rankfolio.operators.census import Census, take_census
+from rankfolio.operators.census import Census, Split, take_census
 from rankfolio.operators.ordering import keep_first
 from rankfolio.sources.schemas import BAR_VALUES
 
@@ -42,34 +41,25 @@ def first_stored(bars: DataFrame, columns: Sequence[str] = BAR_VALUES) -> DataFr
     )
 
 
-@dataclass(frozen=True)
-class CountedBars:
-    """One bar per ticker and time: the ``ordinary`` ones partitioned by ticker, the ``heavy`` ones by ticker and day."""
+def counted_bars(bars: DataFrame, precedence: Sequence[str] = ("loaded_at",), census: Census | None = None) -> Split:
+    """Keep, of each ticker's bars with the same time, the first by the ``precedence`` columns, and drop those.
 
-    ordinary: DataFrame
-    heavy: DataFrame | None
-
-    def rows(self) -> DataFrame:
-        """All the bars. Those of a ticker lie together, so an aggregate by ticker or period reduces well map-side."""
-        return self.ordinary if self.heavy is None else self.ordinary.unionByName(self.heavy.drop("_day"))
-
-
-def counted_bars(bars: DataFrame, precedence: Sequence[str] = ("loaded_at",), census: Census | None = None) -> CountedBars:
-    """Keep, of each ticker's bars with the same time, the first by the ``precedence`` columns, and drop those."""
-    ordinary, heavy = (census or take_census(bars, "ticker", "bar_time")).split(bars)
+    The ordinary bars come out partitioned by ticker, and the heavy ones by ticker and day.
+    """
+    parts = (census or take_census(bars, "ticker", "bar_time")).split(bars)
     previous_time = F.lag("bar_time").over(Window.partitionBy("ticker").orderBy("bar_time", *precedence))
-    marked = ordinary.withColumn("_repeats", previous_time.eqNullSafe(F.col("bar_time")))
+    marked = parts.ordinary.withColumn("_repeats", previous_time.eqNullSafe(F.col("bar_time")))
     ordinary = marked.where("NOT _repeats").drop("_repeats", *precedence)
-    if heavy is None:
-        return CountedBars(ordinary, None)
+    if parts.heavy is None:
+        return Split(ordinary)
     # Day summaries are joined back on these keys. Saying here that they are not null keeps the plans of both join
     # sides alike, so that Spark shuffles the bars once and reads that shuffle twice.
-    dated = keep_first(heavy, ["ticker", "bar_time"], precedence).withColumn("_day", F.to_date("bar_time"))
-    return CountedBars(ordinary, dated.where("ticker IS NOT NULL AND _day IS NOT NULL").drop(*precedence).repartition(*_DAY))
+    dated = keep_first(parts.heavy, ["ticker", "bar_time"], precedence).withColumn("_day", F.to_date("bar_time"))
+    return Split(ordinary, dated.where("ticker IS NOT NULL AND _day IS NOT NULL").drop(*precedence).repartition(*_DAY))
 
 
-def with_bar_returns(bars: CountedBars, price: str = "adj_close") -> DataFrame:
-    """Add ``daily_return`` and ``log_return`` from bar to bar.
+def with_bar_returns(bars: Split, price: str = "adj_close") -> Split:
+    """Add ``daily_return`` and ``log_return`` from bar to bar to ``counted_bars``.
 
     The simple return looks through missing prices, so a gap earns 0 and the next price catches up. The log return
     does not: it is null on both sides of a missing or non-positive price.
@@ -79,7 +69,7 @@ def with_bar_returns(bars: CountedBars, price: str = "adj_close") -> DataFrame:
         known = F.last(price, ignorenulls=True).over(_before(_in_order(by)))
         return rows.withColumns({"_previous": F.lag(price).over(_in_order(by)), "_known": known})
 
-    linked = with_previous(bars.ordinary, _TICKER)
+    linked = Split(with_previous(bars.ordinary, _TICKER))
     if bars.heavy is not None:
         days = bars.heavy.groupBy(*_DAY).agg(
             F.max_by(price, "bar_time").alias("closing"),
@@ -96,12 +86,10 @@ def with_bar_returns(bars: CountedBars, price: str = "adj_close") -> DataFrame:
             "_previous": F.when(F.col("_opens_day"), F.col("_inherited")).otherwise(F.col("_previous")),
             "_known": F.coalesce("_known", "_inherited_known"),
         }
-        linked = linked.unionByName(local.join(inherited, _DAY, "left").withColumns(patches).select(*linked.columns))
-    return linked.select(
-        *bars.ordinary.columns,
-        price_return(F.coalesce(price, "_known"), F.col("_known")).alias("daily_return"),
-        price_log_return(F.col(price), F.col("_previous")).alias("log_return"),
-    )
+        linked = Split(linked.ordinary, local.join(inherited, _DAY, "left").withColumns(patches))
+    simple_return = price_return(F.coalesce(price, "_known"), F.col("_known")).alias("daily_return")
+    log_return = price_log_return(F.col(price), F.col("_previous")).alias("log_return")
+    return linked.each(lambda part: part.select(*bars.ordinary.columns, simple_return, log_return))
 
 
 def _with_peak(bars: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -125,10 +113,10 @@ def _deepest_falls(bars: DataFrame, by: Sequence[str]) -> DataFrame:
     ).drop("_day")
 
 
-def worst_drawdowns(bars: CountedBars) -> DataFrame:
+def worst_drawdowns(bars: Split) -> DataFrame:
     """Each ticker's deepest fall of ``adj_close`` from a peak, with the times of the peak, trough and recovery.
 
-    Bars without a positive price are ignored. The fall starts at the last bar before the trough that stands at the
+    Input is ``counted_bars``; those without a positive price are ignored. The fall starts at the last bar before the trough that stands at the
     running peak, and is made good by the first such bar after it.
     """
     falls = _deepest_falls(_with_peak(bars.ordinary, _TICKER), _TICKER)

@@ -5,6 +5,7 @@ a large share of a table, because it is kept intraday or one of its rows was sto
 these heavy assets, so that their rows are reduced and split before they meet in a task.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -22,6 +23,25 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+@dataclass(frozen=True)
+class Split:
+    """The rows of the ordinary assets, and those of the heavy ones if there are any.
+
+    Keeping them apart lets the ordinary rows stay partitioned by asset from one step to the next.
+    """
+
+    ordinary: DataFrame
+    heavy: DataFrame | None = None
+
+    def each(self, transform: Callable[[DataFrame], DataFrame]) -> "Split":
+        """Apply a step that works asset by asset to both parts."""
+        return Split(transform(self.ordinary), None if self.heavy is None else transform(self.heavy))
+
+    def rows(self) -> DataFrame:
+        """Both parts as one table, with the columns of the ordinary one."""
+        return self.ordinary if self.heavy is None else self.ordinary.union(self.heavy.select(*self.ordinary.columns))
+
+
 @dataclass(frozen=True)
 class Census:
     """The number of ``assets``, the span and the lazy list of ``days`` with rows, and a test for heavy assets."""
@@ -32,16 +52,14 @@ class Census:
     days: DataFrame
     is_heavy: Column | None
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of the ordinary assets, and those of the heavy ones if there are any."""
-        if self.is_heavy is None:
-            return rows, None
-        return rows.where(~self.is_heavy), rows.where(self.is_heavy)
+    def split(self, rows: DataFrame) -> Split:
+        """Set the heavy assets' rows apart. Both filters reach the scan."""
+        return Split(rows) if self.is_heavy is None else Split(rows.where(~self.is_heavy), rows.where(self.is_heavy))
 
     def thin(self, rows: DataFrame) -> DataFrame:
         """Drop the exact copies among the heavy assets' rows, with a map-side aggregate."""
-        ordinary, heavy = self.split(rows)
-        return ordinary if heavy is None else ordinary.unionByName(heavy.distinct())
+        parts = self.split(rows)
+        return rows if parts.heavy is None else parts.ordinary.union(parts.heavy.distinct())
 
 
 def take_census(rows: DataFrame, asset: str, time: Column | str) -> Census:

@@ -19,7 +19,8 @@ def store_panel(panel: DataFrame, columns: Sequence[str], runs: Sequence[str] =
     in_order = Window.partitionBy("permno", *runs).orderBy("period")
     following = F.lead(F.struct("period", *OUTCOME_COLUMNS)).over(in_order)
     next_outcome = F.when(following["period"] == F.col("period") + 1, following).alias("next_outcome")
-    return materialize(panel.select("permno", *runs, "period", *columns, *OUTCOME_COLUMNS, next_outcome), "panel")
+    rows = panel.select("permno", *runs, "period", *columns, *OUTCOME_COLUMNS, next_outcome)
+    return materialize(rows, "panel")
 
 
 class Formation:
@@ -40,7 +41,8 @@ class Formation:
     @classmethod
     def of(cls, scored: DataFrame, runs: Sequence[str] = (), keep: Sequence[str] = ()) -> "Formation":
         """Store a scored panel and form it. The columns in ``keep`` travel with the qualifiers."""
-        return cls(store_panel(scored, ["signal", *keep], runs), runs)
+        relevant = scored.where("signal IS NOT NULL OR log_return IS NOT NULL OR is_total_loss")
+        return cls(store_panel(relevant, ["signal", *keep], runs), runs)
 
     def ranked(self) -> DataFrame:
         """The qualifiers of every formation ``period`` with their ranks."""

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankfolio.functions.periods import MONTHLY
-from rankfolio.operators.calendar import Calendar
+from rankfolio.operators.calendar import RegularCalendar
+from rankfolio.operators.ordering import keep_first
 from rankfolio.operators.panel import build_panel
+from rankfolio.sources.scratch import materialize
 
 MONTH_KEY = ["permno", "period"]
 MONTH_FIGURES = ("log_return", "last_price", "price_date", "first_date", "day_mask")
@@ -44,30 +46,34 @@ def fold_days(months: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def panel_changes(panel: DataFrame, days: DataFrame, delivery: Calendar, panel_end: int | None, fill_limit: int) -> DataFrame:
+def panel_changes(
+    panel: DataFrame, days: DataFrame, delivery: RegularCalendar, panel_end: int | None, fill_limit: int
+) -> DataFrame:
     """The rows of a stored monthly ``panel`` that a delivery of ``days`` changes or adds, in ``PANEL_SCHEMA``.
 
-    ``delivery`` is the calendar of the days, and ``panel_end`` the panel's last period. Only the months from the
-    start of the delivery on are derived again. Of earlier history, a returning security needs just its last traded
-    month, from which its gap is filled.
+    ``delivery`` is the calendar of the days, and ``panel_end`` the panel's last period, if it has any. Only the months
+    from the start of the delivery on are derived again. Of earlier history, a delivered security needs just its last
+    stored row, which has its listing date and from which any gap is filled.
     """
-    panel_end = delivery.last if panel_end is None else panel_end
+    months = panel.withColumnRenamed("first_listed", "first_date")
+    if panel_end is None:
+        return build_panel(fold_days(months, days), delivery.last, fill_limit)
+
     first_open = min(delivery.first, panel_end + 1)
     is_recent = F.col("period") >= first_open - fill_limit
-    traded = panel.where("day_mask IS NOT NULL").withColumnRenamed("first_listed", "first_date")
-    recent = traded.where(is_recent).select(*MONTH_KEY, *MONTH_FIGURES)
-    older = traded.where(~is_recent).join(days.select("permno").distinct(), "permno", "left_semi")
-    last_traded = older.groupBy("permno").agg(
-        *[F.max_by(name, "period").alias(name) for name in ("period", *MONTH_FIGURES)]
-    )
+    folded = materialize(fold_days(months.where(F.col("period") >= first_open), days), "months")
+    older = panel.where(~is_recent).join(folded, "permno", "left_semi")
+    anchors = materialize(keep_first(older, ["permno"], [F.desc("period")]), "anchors")
+    known = anchors.unionByName(panel.where(is_recent))
 
     # A folded month has every bit of its stored version and more, so the greater mask marks the newer row.
-    versions = last_traded.unionByName(recent).unionByName(fold_days(recent, days)).repartition("permno")
-    totals = versions.groupBy(*MONTH_KEY).agg(*[F.max_by(name, "day_mask").alias(name) for name in MONTH_FIGURES])
+    context = known.where(~is_recent | F.isnotnull("day_mask")).withColumnRenamed("first_listed", "first_date")
+    versions = context.select(*folded.columns).unionByName(folded).repartition("permno")
+    totals = keep_first(versions, MONTH_KEY, [F.desc_nulls_last("day_mask")])
     derived = build_panel(totals, max(panel_end, delivery.last), fill_limit)
 
     # Before the open months, a stored row is right as it is, and only rows inside a new gap can be missing.
     figures = F.struct(*PANEL_FIGURES)
-    compared = derived.join(panel.select(*MONTH_KEY, figures.alias("stored")), MONTH_KEY, "left")
+    compared = derived.join(known.select(*MONTH_KEY, figures.alias("stored")), MONTH_KEY, "left")
     differs = (F.col("period") >= first_open) & ~figures.eqNullSafe(F.col("stored"))
     return compared.where(F.isnull("stored") | differs).select(*MONTH_KEY, *PANEL_FIGURES)

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankfolio.operators.ordering import number_rows
+from rankfolio.sources.scratch import materialize
 
 # A pivot has one column per ticker, and Spark plans slowly beyond a few thousand columns.
 MAX_PIVOT_TICKERS = 2000
@@ -15,7 +16,7 @@ MAX_SHEET_WIDTH = 64
 _REPEATED_KEY = "the matrix has room for one bar per ticker and time, but there are several at "
 
 
-def _rejecting_repeats(value, is_unique):
+def _rejecting_repeats(value: Column, is_unique: Column) -> Column:
     return F.when(is_unique, value).otherwise(F.raise_error(F.concat(F.lit(_REPEATED_KEY), F.col("bar_time"))))
 
 
@@ -44,9 +45,9 @@ def ticker_sheets(bars: DataFrame, column: str, tickers: DataFrame, width: int =
     if not 1 <= width <= MAX_SHEET_WIDTH:
         raise ValueError(f"width must lie between 1 and {MAX_SHEET_WIDTH}, not {width}")
     position = F.col("rank_pos")
-    slots = number_rows(tickers.select("ticker").distinct(), [], ["ticker"]).select(
-        "ticker", F.floor(position / width).alias("sheet"), (position % width).cast("int").alias("slot")
-    )
+    numbered = number_rows(tickers.select("ticker").distinct(), [], ["ticker"])
+    places = F.floor(position / width).alias("sheet"), (position % width).cast("int").alias("slot")
+    slots = materialize(numbered.select("ticker", *places), "slots")
     headers = slots.groupBy("sheet").agg(F.sort_array(F.collect_list("ticker")).alias("tickers"))
 
     # Narrow cells are shuffled and then spread into rows. A partial aggregate would shuffle mostly empty rows.
@@ -55,7 +56,7 @@ def ticker_sheets(bars: DataFrame, column: str, tickers: DataFrame, width: int =
     is_unique = F.bit_count(F.bit_or(F.expr("shiftleft(1L, slot)"))) == F.count("*")
     rows = placed.groupBy("sheet", "bar_time").agg(_rejecting_repeats(row, is_unique).alias("cells"))
     cells = F.slice("cells", 1, F.array_size("tickers"))
-    return rows.join(headers, "sheet").select("bar_time", "sheet", "tickers", cells.alias("cells"))
+    return rows.join(headers, "sheet", "left").select("bar_time", "sheet", "tickers", cells.alias("cells"))
 
 
 def pack_by_time(bars: DataFrame, column: str) -> DataFrame:

@@ -67,13 +67,14 @@ def period_totals(days: DataFrame, calendar: Calendar, runs: Sequence[str] = ())
 
 
 def build_panel(
-    totals: DataFrame, last_period: Column | int, fill_limit: int, runs: Sequence[str] = (), *, gap_free: bool = True
+    totals: DataFrame, last_period: Column | int, fill_limit: int, runs: Sequence[str] = (), *, reach: int | None = None
 ) -> DataFrame:
     """Fill the gaps in period totals, and add ``first_listed`` and a ``price`` carried for ``fill_limit`` periods.
 
     A security stays for ``fill_limit`` periods after its last row, though not beyond ``last_period``: on those dates
-    nobody knows yet that it is gone, so it can still be chosen. With ``gap_free=False``, the middle of longer gaps
-    is left out. Nothing can be chosen there for lack of a price, and a daily panel gets much smaller.
+    nobody knows yet that it is gone, so it can still be chosen. With a ``reach`` of at least ``fill_limit``,
+    longer gaps are filled only that far. Nothing can be chosen beyond it for lack of a price, and a daily panel gets
+    much smaller.
     """
     security = ["permno", *runs]
     in_order = Window.partitionBy(*security).orderBy("period")
@@ -84,7 +85,7 @@ def build_panel(
         security,
         carry=["first_listed"],
         last=F.least(F.col("period") + fill_limit, F.lit(last_period)),
-        reach=None if gap_free else fill_limit,
+        reach=reach,
     )
     recent = in_order.rangeBetween(-fill_limit, 0)
     return filled.withColumn("price", F.last("last_price", ignorenulls=True).over(recent))

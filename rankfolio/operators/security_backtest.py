@@ -26,7 +26,8 @@ PanelTransform = Callable[[DataFrame], DataFrame]
 
 def trading_panel(totals: DataFrame, calendar: Calendar, settings: SecurityBacktest, runs: Sequence[str] = ()) -> DataFrame:
     """The panel rows on which a security can be chosen or earn a return, clipped if the settings ask for it."""
-    panel = calendar.with_period_end(build_panel(totals, calendar.last, settings.price_fill_limit, runs, gap_free=False))
+    reach = max(settings.price_fill_limit, settings.signal.lag)
+    panel = calendar.with_period_end(build_panel(totals, calendar.last, settings.price_fill_limit, runs, reach=reach))
     if settings.clip_limit is None:
         return panel.withColumn("is_clipped", F.lit(False))
     log_return = F.col("log_return")
@@ -37,9 +38,9 @@ def trading_panel(totals: DataFrame, calendar: Calendar, settings: SecurityBackt
 
 def score(panel: DataFrame, settings: SecurityBacktest, runs: Sequence[str] = ()) -> DataFrame:
     """Leave a ``signal`` only on the rows that pass the screens. A panel without one gets the trend signal."""
-    own_signal = "signal" in panel.columns
-    signal = finite(F.col("signal")) if own_signal else signals.trend(["permno", *runs], settings.signal)
-    return panel.withColumn("signal", F.when(signals.passes(settings.screens), signal))
+    if "signal" not in panel.columns:
+        panel = signals.with_trends(panel, ["permno", *runs], {"signal": settings.signal})
+    return panel.withColumn("signal", F.when(signals.passes(settings.screens), finite(F.col("signal"))))
 
 
 def scored_panel(

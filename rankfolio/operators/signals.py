@@ -1,44 +1,53 @@
-"""Signals and screens as column expressions over a panel with ``period`` and ``log_return``.
+"""Signals and screens over a panel with ``period`` and ``log_return``.
 
-``series`` names the columns that identify one asset's rows. Frames are ranges of period numbers, so a missing row
-counts as a missing return. Compute signals before any screen removes rows, or the lookback loses periods.
+``series`` names the columns that identify one asset's rows. A missing row counts as a missing return. Compute signals
+before any screen removes rows, or the lookback loses periods.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rankfolio.settings import LATEST_RETURN, Screens, TrendSignal
+from rankfolio.settings import Screens, TrendSignal
 
 
-def _frame(series: Sequence[str], first: int, last: int) -> WindowSpec:
-    return Window.partitionBy(*series).orderBy("period").rangeBetween(first, last)
+def _in_order(series: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*series).orderBy("period")
 
 
-def trend(series: Sequence[str], signal: TrendSignal) -> Column:
-    """The trend signal; null unless every return of the lookback exists, the skipped ones included."""
-    if signal == LATEST_RETURN:
-        return F.col("log_return")
-    newest = -signal.lag
-    oldest = newest - signal.lookback + 1
-    is_complete = F.count("log_return").over(_frame(series, oldest, newest)) == signal.lookback
-    return F.when(is_complete, F.sum("log_return").over(_frame(series, oldest, newest - signal.skip)))
+def with_trends(panel: DataFrame, series: Sequence[str], signals: Mapping[str, TrendSignal]) -> DataFrame:
+    """Add named trend signals. Each is null unless every return of its lookback exists, the skipped ones included.
 
+    The panel needs a row, if only an empty one, for the ``lag`` periods after each return. Every earlier return is
+    fetched once and shared by all signals, which is cheaper than a sliding frame for each, and always adds up in the
+    same order.
+    """
+    in_order, earlier, trends = _in_order(series), {}, {}
 
-def trailing_return(series: Sequence[str], periods: int) -> Column:
-    """The sum of the last ``periods`` log returns through this one; null unless all of them exist."""
-    return trend(series, TrendSignal(lookback=periods, skip=0, lag=0))
+    def ago(column: str, periods: int) -> str:
+        name = f"_{column}_{periods}"
+        if name not in earlier:
+            earlier[name] = F.lag(column, periods).over(in_order) if periods else F.col(column)
+        return name
+
+    for name, signal in signals.items():
+        oldest = signal.lag + signal.lookback - 1
+        returns = [ago("log_return", periods) for periods in range(oldest, signal.lag - 1, -1)]
+        summed = signal.lookback - signal.skip
+        tests = [f"{ago('period', oldest)} = period - {oldest}", *[f"isnotnull({term})" for term in returns[summed:]]]
+        trends[name] = F.when(F.expr(" AND ".join(tests)), F.expr(" + ".join(returns[:summed])))
+    return panel.withColumns(earlier).withColumns(trends).drop(*earlier)
 
 
 def trailing_volatility(series: Sequence[str], periods: int) -> Column:
     """The sample deviation of the log returns that exist among the last ``periods``; not annualized."""
-    return F.stddev_samp("log_return").over(_frame(series, 1 - periods, 0))
+    return F.stddev_samp("log_return").over(_in_order(series).rangeBetween(1 - periods, 0))
 
 
 def later_return(series: Sequence[str], periods: int) -> Column:
     """The log return of the single period that lies ``periods`` ahead. It is an outcome, never an input to a choice."""
-    return F.first("log_return").over(_frame(series, periods, periods))
+    return F.first("log_return").over(_in_order(series).rangeBetween(periods, periods))
 
 
 def is_old_enough(screens: Screens) -> Column:

@@ -1,22 +1,30 @@
 """What the trend bands are made of: their turnover, missing returns, later returns and financial ratios."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankfolio.functions.returns import log_to_simple
 from rankfolio.functions.statistics import deviation
 from rankfolio.operators import signals
 from rankfolio.operators.ordering import exact_quantiles
-from rankfolio.operators.portfolio import band_weights, turnover
+from rankfolio.operators.portfolio import band_weights, hold, turnover
 from rankfolio.operators.securities import HISTORY_START, RATIO_COLUMNS, distinct_ratios, with_latest_ratios
-from rankfolio.operators.security_backtest import band_returns
+from rankfolio.operators.security_backtest import band_returns, performance_series
 from rankfolio.plans.panels import DEFAULTS
-from rankfolio.plans.trend import form_bands
+from rankfolio.plans.trend import SERIES_COLUMNS, form_bands
 from rankfolio.settings import LOSERS_FIRST, SecurityBacktest
 from rankfolio.sources.tables import read_table
 
-__all__ = ["band_ratio_distribution", "forward_returns_by_band", "penalty_diagnostics", "portfolio_turnover"]
+__all__ = [
+    "band_ratio_distribution",
+    "band_transitions",
+    "forward_returns_by_band",
+    "net_of_cost_backtest",
+    "penalty_diagnostics",
+    "portfolio_turnover",
+]
 
+UNRANKED = "In no band"
 QUARTILES = {"lower_quartile": 0.25, "median_value": 0.5, "upper_quartile": 0.75}
 
 
@@ -28,6 +36,34 @@ def portfolio_turnover(spark: SparkSession, data_dir: str, *, settings: Security
     return changes.select("strategy", "period_end", "entries", "exits", "stays", "turnover")
 
 
+def net_of_cost_backtest(
+    spark: SparkSession, data_dir: str, *, settings: SecurityBacktest = DEFAULTS, cost_rate: float = 0.002
+) -> DataFrame:
+    """Backtest the bands after paying ``cost_rate`` on every purchase and sale, to see what their turnover costs.
+
+    A rebalancing is charged to the period that it ends, as ``trading_cost``. The first purchase is free, and weights
+    do not drift between rebalancings.
+    """
+    calendar, formation = form_bands(spark, data_dir, settings)
+    traded = turnover(band_weights(formation.ranked(), settings.bands, LOSERS_FIRST), formation.schedule(), "permno")
+    gross, cost = F.col("portfolio_simple_return"), 2 * cost_rate * F.col("turnover")
+    charged = band_returns(formation, settings).join(traded, ["strategy", "period"]).withColumns(
+        {"gross_return": gross, "trading_cost": cost, "portfolio_simple_return": gross - cost}
+    )
+    series = calendar.with_period_end(performance_series(charged, calendar.last, settings))
+    return series.select(*SERIES_COLUMNS, "gross_return", "trading_cost")
+
+
+def band_transitions(spark: SparkSession, data_dir: str, *, settings: SecurityBacktest = DEFAULTS) -> DataFrame:
+    """Count where each decile's securities stand on the next formation date, to see how persistent the ranking is."""
+    _, formation = form_bands(spark, data_dir, settings)
+    members = band_weights(formation.ranked(), settings.bands, LOSERS_FIRST).select("permno", "period", "strategy")
+    later = members.withColumnRenamed("strategy", "next_strategy")
+    moves = hold(members, later, "permno").fillna(UNRANKED, "next_strategy")
+    counts = moves.groupBy("strategy", "next_strategy").agg(F.count("*").alias("moves"))
+    return counts.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("strategy")))
+
+
 def penalty_diagnostics(spark: SparkSession, data_dir: str, *, settings: SecurityBacktest = DEFAULTS) -> DataFrame:
     """Measure how often each band holds securities that have no return in the holding period."""
     calendar, formation = form_bands(spark, data_dir, settings)

@@ -1,8 +1,8 @@
 """The results of ``band_studies`` in DuckDB SQL."""
 
-from rankfolio.plans.panels_sql import MONTHLY_PANEL
+from rankfolio.plans.panels_sql import MONTHLY_PANEL, panel
 from rankfolio.plans.securities_sql import RATIOS_EXTRACT
-from rankfolio.plans.trend_sql import HELD_POSITIONS, TREND_WEIGHTS
+from rankfolio.plans.trend_sql import HELD_POSITIONS, TREND_WEIGHTS, band_returns, compounded, with_trend
 
 TURNOVER = f"""
     WITH chosen AS (SELECT *, dense_rank() OVER (ORDER BY period_end) AS step FROM ({TREND_WEIGHTS})),
@@ -15,6 +15,20 @@ TURNOVER = f"""
     FROM changes JOIN (SELECT DISTINCT step, period_end FROM chosen) USING (step) WHERE step > 1 GROUP BY ALL
 """
 
+NET_OF_COST_BACKTEST = compounded(f"""
+    SELECT strategy, period_end, gross.portfolio_simple_return - coalesce(0.004 * turnover, 0) AS portfolio_simple_return,
+           num_holdings, gross.portfolio_simple_return AS gross_return, coalesce(0.004 * turnover, 0) AS trading_cost
+    FROM ({band_returns(with_trend(panel()))}) gross LEFT JOIN ({TURNOVER}) USING (strategy, period_end)
+""")
+
+BAND_TRANSITIONS = f"""
+    WITH chosen AS (SELECT *, dense_rank() OVER (ORDER BY period_end) AS step FROM ({TREND_WEIGHTS}))
+    SELECT now.strategy, coalesce(later.strategy, 'In no band') AS next_strategy, count(*) AS moves,
+           count(*) / sum(count(*)) OVER (PARTITION BY now.strategy) AS share
+    FROM chosen now LEFT JOIN chosen later ON later.permno = now.permno AND later.step = now.step + 1
+    WHERE now.step < (SELECT max(step) FROM chosen) GROUP BY now.strategy, later.strategy
+"""
+
 PENALTY_DIAGNOSTICS = f"""
     WITH months AS (
         SELECT strategy, count(*) AS held, count(*) - count(asset_return) AS penalized

@@ -52,7 +52,7 @@ def _weights(bars: DataFrame, settings: BarBacktest, signal_name: str) -> DataFr
 def zero_filled_panel(spark: SparkSession, data_dir: str, *, settings: BarBacktest = TREND) -> DataFrame:
     """Build the full ticker-by-month grid of log returns, with 0 wherever a ticker has no data."""
     grid = ticker_grid(_bars(spark, data_dir), settings)
-    return grid.calendar.with_period_end(grid.rows).select("ticker", "period_end", "log_return")
+    return grid.calendar.with_period_end(grid.parts.rows()).select("ticker", "period_end", "log_return")
 
 
 def unscreened_trend_backtest(

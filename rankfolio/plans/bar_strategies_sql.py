@@ -3,7 +3,7 @@
 from rankfolio.plans.panels_sql import lagged_sum
 from rankfolio.plans.prices_sql import BAR_RETURNS
 from rankfolio.plans.trend_sql import DECILE_BOUNDS
-from rankfolio.plans.universes_sql import AVERAGE_PRICE, CONTINUOUS_HISTORY
+from rankfolio.plans.universes_sql import ESTABLISHED_TICKERS
 
 
 def _grid(start: str = "2020-01-01", unit: str = "month", condition: str = "true") -> str:
@@ -89,7 +89,7 @@ HOLDING_PERIOD_STATISTICS = " UNION ALL ".join(
     for name, series in (("trend", TREND_BACKTEST), ("reversal", REVERSAL_BACKTEST))
 )
 
-_IS_ESTABLISHED = f"ticker IN (SELECT ticker FROM ({CONTINUOUS_HISTORY}) JOIN ({AVERAGE_PRICE}) USING (ticker))"
+_IS_ESTABLISHED = f"ticker IN (SELECT ticker FROM ({ESTABLISHED_TICKERS}))"
 
 ESTABLISHED_TICKER_REPORT = " UNION ALL ".join(
     f"""SELECT '{unit}ly' AS frequency, strategy, count(*) AS periods, avg(portfolio_log_return) AS mean_log_return,

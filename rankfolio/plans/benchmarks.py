@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rankfolio.functions.periods import frequency_named
 from rankfolio.operators.benchmarks import benchmark_periods, fund_returns, index_returns
 from rankfolio.operators.securities import HISTORY_START
-from rankfolio.sources.tables import read_table
+from rankfolio.sources.tables import absent_columns, read_table
 from rankfolio.sources.warehouse import Warehouse
 
 __all__ = ["benchmark_from_index", "benchmark_from_prices", "benchmark_period_returns"]
@@ -78,7 +78,8 @@ def benchmark_from_prices(
 ) -> DataFrame:
     """Load a fund's daily returns into the benchmark table, and return that benchmark as stored."""
     store = BenchmarkStore(Warehouse(spark, store_dir))
-    store.load_fund(read_table(spark, data_dir, "price_bars", present_only=True), ticker)
+    bars = read_table(spark, data_dir, "price_bars").drop(*absent_columns(spark, data_dir, "price_bars"))
+    store.load_fund(bars, ticker)
     return store.read(ticker)
 
 

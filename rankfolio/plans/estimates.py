@@ -17,7 +17,7 @@ RETURN_PER_MILLES = (1, 10, 50, 250, 500, 750, 950, 990, 999)
 # A quantile's rank is off by at most 1 / accuracy of the values.
 BREAKPOINT_ACCURACY = 4_000
 RETURN_QUANTILE_ACCURACY = 20_000
-# 2 ** 14 registers give distinct counts a standard error of 0.8%.
+# Keeping the 2 ** 14 least hashes gives distinct counts a standard error of 0.8%, whatever the order of the rows.
 DISTINCT_PRECISION_BITS = 14
 
 
@@ -52,14 +52,13 @@ def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     daily = read_table(spark, data_dir, "security_daily")
     cells = daily.groupBy(F.year("trade_date").alias("year"), "hexcd").agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg("permno", DISTINCT_PRECISION_BITS).alias("sketch")
+        F.count("*").alias("row_count"), F.theta_sketch_agg("permno", DISTINCT_PRECISION_BITS).alias("sketch")
     )
     labels = {
         "year_label": F.format_string("%04d", "year"),
         "exchange_label": F.coalesce(F.col("hexcd").cast("string"), F.lit("unknown")),
     }
+    securities = F.theta_sketch_estimate(F.theta_union_agg("sketch", DISTINCT_PRECISION_BITS))
     totals = cells.withColumns(labels).cube(*labels)
-    counted = totals.agg(
-        F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_securities")
-    )
+    counted = totals.agg(F.sum("row_count").alias("row_count"), securities.alias("approx_securities"))
     return counted.where("row_count > 0").fillna("all", list(labels))

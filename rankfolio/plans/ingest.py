@@ -1,6 +1,7 @@
 """Loading price histories: from landed symbol lists and chart payloads to the bar table and its two ledgers."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 from rankfolio.functions.periods import utc_wall_clock
 from rankfolio.operators.bars import counted_bars, with_bar_returns
 from rankfolio.operators.ordering import keep_first
-from rankfolio.sources import payloads, symbols
+from rankfolio.sources import filesystem, payloads, symbols
 from rankfolio.sources.schemas import SOURCE_SCHEMAS
 from rankfolio.sources.scratch import materialize
 from rankfolio.sources.store import StoredTable
-from rankfolio.sources.tables import read_table
+from rankfolio.sources.tables import read_original, read_table
 from rankfolio.sources.warehouse import Warehouse
 
 __all__ = [
@@ -41,17 +42,23 @@ class PriceStore:
 
     @classmethod
     def open(cls, warehouse: Warehouse, data_dir: str) -> "PriceStore":
-        """Open the store. An absent table is created from what earlier loads left in ``data_dir``, or else empty."""
-        store = cls(
-            warehouse.table("price_bars", STORED_BAR_SCHEMA),
-            warehouse.table("loaded_tickers", SOURCE_SCHEMAS["loaded_tickers"], ["ticker"]),
-            warehouse.table("failed_tickers", SOURCE_SCHEMAS["failed_tickers"], ["ticker"]),
-        )
-        no_returns = dict.fromkeys(("daily_return", "log_return"), F.lit(None).cast("double"))
-        store.bars.create(read_table(warehouse.spark, data_dir, "price_bars", missing_ok=True).withColumns(no_returns))
-        store.loaded.create(read_table(warehouse.spark, data_dir, "loaded_tickers", missing_ok=True))
-        store.failed.create(read_table(warehouse.spark, data_dir, "failed_tickers", missing_ok=True))
-        return store
+        """Open the store, creating its tables if they are absent.
+
+        They start with what earlier loads left in ``data_dir``, which is not copied. If the warehouse is
+        ``data_dir`` itself, every other job sees what is loaded; anywhere else, ``data_dir`` stays untouched.
+        """
+        spark = warehouse.spark
+        is_in_place = filesystem.qualified(spark, warehouse.root) == filesystem.qualified(spark, data_dir)
+        read_earlier = read_original if is_in_place else read_table
+
+        def table(name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
+            earlier = read_earlier(spark, data_dir, name, missing_ok=True)
+            stored = StoredTable(spark, warehouse.path(name), schema, key, inherited=earlier)
+            stored.create()
+            return stored
+
+        ledgers = [table(name, SOURCE_SCHEMAS[name], ["ticker"]) for name in ("loaded_tickers", "failed_tickers")]
+        return cls(table("price_bars", STORED_BAR_SCHEMA), *ledgers)
 
     def ledgers(self) -> DataFrame:
         """One row per ticker in either ledger. A ticker that failed before it succeeded is in both."""
@@ -85,7 +92,7 @@ def merge_histories(parsed: DataFrame) -> DataFrame:
     A ticker with a broken chunk is left out altogether, since the hole would pass for a long holding period.
     """
     sound = parsed.join(payloads.broken_tickers(parsed), "ticker", "left_anti")
-    return with_bar_returns(counted_bars(payloads.flatten(sound), payloads.PRECEDENCE))
+    return with_bar_returns(counted_bars(payloads.flatten(sound), payloads.PRECEDENCE)).rows()
 
 
 def load_prices(store: PriceStore, symbol_files: DataFrame, chart_payloads: DataFrame) -> PriceLoad:

@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 from rankfolio.functions.periods import frequency_named
 from rankfolio.operators import performance, signals
 from rankfolio.operators.benchmarks import benchmark_periods
-from rankfolio.operators.performance import INDEX_COLUMNS
+from rankfolio.operators.performance import INDEX_COLUMNS, RISK_FIGURES
 from rankfolio.operators.portfolio import net_weights
+from rankfolio.operators.reshape import lookup
 from rankfolio.operators.security_backtest import holding_return, long_short_returns, performance_series
 from rankfolio.plans.benchmarks import STUDY_START, BenchmarkStore, both_benchmarks
 from rankfolio.plans.trend import form_bands
-from rankfolio.settings import LONG_SHORT_MIXES, LOSERS_FIRST, LongShort, SecurityBacktest
+from rankfolio.settings import LONG_SHORT_MIXES, LOSERS_FIRST, Band, LongShort, SecurityBacktest
 from rankfolio.sources.warehouse import Warehouse, as_percentage, as_ratio
 
 __all__ = [
+    "band_width_sweep",
     "benchmark_comparison",
     "long_short_backtest",
     "long_short_summary",
@@ -82,6 +84,14 @@ def long_short_summary(
     return performance.summarize_performance(series, ["strategy"], per_year, risk_free_rate=risk_free_rate)
 
 
+def band_width_sweep(spark: SparkSession, data_dir: str, *, widths: Sequence[float] = (10, 20, 30, 40, 50)) -> DataFrame:
+    """Compare winners-minus-losers strategies whose legs take ever wider shares of the ranking."""
+    mixes = [LongShort(long=Band(100 - width, 100), short=Band(0, width)) for width in widths]
+    summary = long_short_summary(spark, data_dir, mixes=mixes)
+    width = lookup("strategy", {mix.name: float(mix.short.high) for mix in mixes})
+    return summary.select(width.alias("band_width"), "strategy", *RISK_FIGURES)
+
+
 def benchmark_comparison(
     spark: SparkSession, data_dir: str, *, mixes: Sequence[LongShort] = LONG_SHORT_MIXES, settings: SecurityBacktest = STUDY
 ) -> DataFrame:

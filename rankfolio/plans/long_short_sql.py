@@ -1,7 +1,7 @@
 """The results of ``long_short`` in DuckDB SQL."""
 
 from rankfolio.plans.benchmarks_sql import BENCHMARK_MONTHS
-from rankfolio.plans.panels_sql import correlation, panel, summary
+from rankfolio.plans.panels_sql import RISK_FIGURES, correlation, panel, summary
 from rankfolio.plans.trend_sql import band_returns, compounded, weights, with_trend
 
 _SCORED = with_trend(panel("2000-01-01"))
@@ -32,6 +32,21 @@ NET_WEIGHTS = f"""
 
 LONG_SHORT_SUMMARY = summary(LONG_SHORT_BACKTEST)
 
+_WIDTHS = "range(10, 60, 10) widths(width)"
+_WIDE_BOUNDS = f"SELECT unnest([0, 100 - width]) AS lo, unnest([width, 100]) AS hi FROM {_WIDTHS}"
+_WIDE_MIX_RETURNS = f"""
+    SELECT width::DOUBLE AS band_width,
+           'L: (' || 100 - width || ', 100)% (1.0x) / S: (0, ' || width || ')% (-1.0x)' AS strategy, period_end,
+           sum(CASE bands.strategy WHEN 'Percentile 0% to ' || width || '%' THEN -1
+                                   WHEN 'Percentile ' || 100 - width || '% to 100%' THEN 1 END
+               * portfolio_simple_return) AS portfolio_simple_return
+    FROM ({band_returns(_SCORED, bands=_WIDE_BOUNDS)}) bands, {_WIDTHS} GROUP BY width, period_end
+"""
+
+BAND_WIDTH_SWEEP = f"""
+    SELECT band_width, strategy, {RISK_FIGURES} FROM ({summary(compounded(_WIDE_MIX_RETURNS), "band_width, strategy")})
+"""
+
 BENCHMARK_COMPARISON = f"""
     SELECT strategy, benchmark_name, period_end, portfolio_simple_return AS strategy_return,
            simple_return AS benchmark_return, index_level AS strategy_index,

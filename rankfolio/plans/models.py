@@ -69,13 +69,13 @@ def _described_months(spark: SparkSession, data_dir: str) -> DataFrame:
     ``signal`` is set on the rows that also pass the screens.
     """
     features = {
-        "trend": signals.trend(["permno"], DEFAULTS.signal),
         "volatility": signals.trailing_volatility(["permno"], DEFAULTS.signal.lookback),
         "realized_return": log_to_simple(signals.later_return(["permno"], 1)),
     }
 
     def describe(panel: DataFrame) -> DataFrame:
-        return panel.withColumns(features).withColumn("signal", F.col("trend"))
+        trends = dict.fromkeys(("trend", "signal"), DEFAULTS.signal)
+        return signals.with_trends(panel.withColumns(features), ["permno"], trends)
 
     _, scored = scored_panel(*security_tables(spark, data_dir), DEFAULTS, describe)
     return scored.where("trend IS NOT NULL")

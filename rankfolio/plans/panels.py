@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankfolio.functions.periods import MONTHLY, frequency_named
@@ -11,10 +11,9 @@ from rankfolio.functions.statistics import beta, correlation
 from rankfolio.operators import signals
 from rankfolio.operators.benchmarks import benchmark_periods
 from rankfolio.operators.calendar import Calendar, calendar_of
-from rankfolio.operators.census import take_census
 from rankfolio.operators.incremental import MONTH_KEY, PANEL_SCHEMA, panel_changes
 from rankfolio.operators.outliers import sigma_clip
-from rankfolio.operators.panel import adjusted_days, build_panel, days_by_security, period_totals, rows_after
+from rankfolio.operators.panel import build_panel, days_by_security, period_totals
 from rankfolio.operators.performance import RISK_FIGURES, summarize_performance
 from rankfolio.operators.universe import Assets, restrict
 from rankfolio.plans.benchmarks import STUDY_START, market_benchmark
@@ -22,7 +21,14 @@ from rankfolio.settings import SecurityBacktest, TrendSignal
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
 
-__all__ = ["eligible_universe", "extreme_return_bounds", "monthly_panel", "security_risk_summary", "trend_signals"]
+__all__ = [
+    "eligible_universe",
+    "extreme_return_bounds",
+    "monthly_panel",
+    "panel_scan",
+    "security_risk_summary",
+    "trend_signals",
+]
 
 DEFAULTS = SecurityBacktest()
 PANEL_COLUMNS = ("permno", "period_end", "log_return", "price", "first_listed")
@@ -50,6 +56,15 @@ def _monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.agg(F.sum("log_return").alias("log_return")).where("log_return IS NOT NULL")
 
 
+def panel_scan(
+    spark: SparkSession, data_dir: str, *, securities: Assets = None, start: date = DEFAULTS.start
+) -> DataFrame:
+    """Export the daily rows behind a study: total log returns, unsigned prices and each security's first date."""
+    _, days = days_by_security(*security_tables(spark, data_dir, securities), start)
+    first_listed = F.min("trade_date").over(Window.partitionBy("permno"))
+    return days.select("permno", "trade_date", "log_return", "price", first_listed.alias("first_listed"))
+
+
 def monthly_panel(
     spark: SparkSession, data_dir: str, *, securities: Assets = None, start: date = DEFAULTS.start
 ) -> DataFrame:
@@ -72,10 +87,9 @@ class PanelStore:
         The write is one atomic upsert, and merging the same days again changes nothing.
         """
         before = self.table.read()
-        delivery = calendar_of(take_census(rows_after(daily, self.start), "permno", "trade_date"), MONTHLY)
+        census, days = days_by_security(daily, delistings, self.start)
         panel_end = before.agg(F.max("period")).first()[0]
-        days = adjusted_days(daily, delistings, self.start)
-        self.table.upsert(panel_changes(before, days, delivery, panel_end, self.fill_limit))
+        self.table.upsert(panel_changes(before, days, calendar_of(census, MONTHLY), panel_end, self.fill_limit))
 
         flagged = self.table.read().join(before.select(*MONTH_KEY, F.lit(False).alias("is_new")), MONTH_KEY, "left")
         labelled = flagged.withColumn("period_end", MONTHLY.end_of(F.col("period")))
@@ -85,19 +99,15 @@ class PanelStore:
 def trend_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute trailing returns, and the 12-minus-1 trend with and without its extra month of lag."""
     _, panel = _panel(spark, data_dir)
-    return panel.select(
-        "permno",
-        "period_end",
-        *[signals.trailing_return(["permno"], months).alias(f"trailing_{months}") for months in (3, 6, 12)],
-        signals.trend(["permno"], TrendSignal(lag=1)).alias("trend_lagged"),
-        signals.trend(["permno"], TrendSignal(lag=0)).alias("trend_unlagged"),
-    )
+    trends = {f"trailing_{months}": TrendSignal.trailing(months) for months in (3, 6, 12)}
+    trends.update(trend_lagged=TrendSignal(lag=1), trend_unlagged=TrendSignal(lag=0))
+    return signals.with_trends(panel, ["permno"], trends).select("permno", "period_end", *trends)
 
 
 def eligible_universe(spark: SparkSession, data_dir: str, *, settings: SecurityBacktest = DEFAULTS) -> DataFrame:
     """Count, for each period, the securities that have a signal and how many of them pass each screen."""
     calendar, panel = _panel(spark, data_dir, settings)
-    with_signal = panel.withColumn("signal", signals.trend(["permno"], settings.signal)).where("signal IS NOT NULL")
+    with_signal = signals.with_trends(panel, ["permno"], {"signal": settings.signal}).where("signal IS NOT NULL")
     counts = with_signal.groupBy("period").agg(
         F.count("*").alias("with_signal"),
         F.count_if(signals.is_old_enough(settings.screens)).alias("old_enough"),

@@ -1,6 +1,7 @@
 """The results of ``panels`` in DuckDB SQL, and the pieces that the backtests' SQL builds on."""
 
 from rankfolio.plans.benchmarks_sql import BENCHMARK_MONTHS
+from rankfolio.plans.securities_sql import TOTAL_RETURNS
 
 _PERIOD_ENDS = {
     "daily": "trade_date",
@@ -89,6 +90,12 @@ def correlation(left: str, right: str, over: str = "") -> str:
 
 RISK_FIGURES = "periods, annualized_return, annualized_volatility, sharpe_ratio, max_drawdown"
 
+DAILY_PANEL = f"""
+    SELECT DISTINCT permno, trade_date, total_log_return AS log_return, abs(price) AS price,
+           min(trade_date) OVER (PARTITION BY permno) AS first_listed
+    FROM ({TOTAL_RETURNS}) WHERE trade_date > DATE '1970-01-01'
+"""
+
 MONTHLY_PANEL = f"SELECT permno, period_end, log_return, price, first_listed FROM ({panel()}) WHERE permno IS NOT NULL"
 
 TREND_SIGNALS = f"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rankfolio.functions.periods import MONTHLY, QUARTERLY, YEARLY, FrequencyByRow
 from rankfolio.operators import matrix, resample
-from rankfolio.operators.bars import CountedBars, counted_bars, first_stored, with_bar_returns, worst_drawdowns
+from rankfolio.operators.bars import counted_bars, first_stored, with_bar_returns, worst_drawdowns
+from rankfolio.operators.census import Split
 from rankfolio.operators.ordering import number_rows
 from rankfolio.operators.reshape import for_each, stack
 from rankfolio.operators.universe import restrict
@@ -40,7 +41,7 @@ def _stored_bars(spark: SparkSession, data_dir: str, only_loaded: bool = False)
     return restrict(bars, "ticker", read_table(spark, data_dir, "loaded_tickers") if only_loaded else None)
 
 
-def _counted(bars: DataFrame, column: str = "adj_close") -> CountedBars:
+def _counted(bars: DataFrame, column: str = "adj_close") -> Split:
     return counted_bars(bars.select("ticker", "bar_time", column, "loaded_at"))
 
 
@@ -48,13 +49,16 @@ def _bar_column(bars: DataFrame, column: str) -> DataFrame:
     """One value per ticker and time: a stored column of the first version, or a return derived from it."""
     if column not in (*BAR_VALUES, *RETURN_COLUMNS):
         raise ValueError(f"unknown bar column {column!r}; choose from {', '.join((*BAR_VALUES, *RETURN_COLUMNS))}")
-    values = with_bar_returns(_counted(bars)) if column in RETURN_COLUMNS else first_stored(bars, [column])
+    values = with_bar_returns(_counted(bars)).rows() if column in RETURN_COLUMNS else first_stored(bars, [column])
     return values.select("ticker", "bar_time", column)
 
 
+def _returns(spark: SparkSession, data_dir: str) -> Split:
+    return with_bar_returns(_counted(_stored_bars(spark, data_dir)))
+
+
 def _per_frequency(months: DataFrame) -> DataFrame:
-    """Repeat monthly rows for each calendar frequency, after the one shuffle that all of them need."""
-    return for_each(months.repartition("ticker"), [{"frequency": name} for name in CALENDAR_PERIODS.frequencies])
+    return for_each(months, [{"frequency": name} for name in CALENDAR_PERIODS.frequencies])
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +83,9 @@ def available_tickers(spark: SparkSession, data_dir: str, *, preview_rows: int =
 def ticker_history(spark: SparkSession, data_dir: str, *, ticker: str = "mktfund") -> DataFrame:
     """Fetch every stored row of one ticker, given in any case, and number the rows in time order."""
     bars = _stored_bars(spark, data_dir)
-    # The position in the file lets the sort split a bar that is stored a great many times.
-    own = bars.where(F.col("ticker") == ticker.upper()).withColumn("file_position", F.col("_metadata.row_index"))
-    numbered = number_rows(own, [], ["bar_time", "loaded_at", "file_position"])
+    # The position in the scan lets the sort split a bar that is stored a great many times.
+    own = bars.where(F.col("ticker") == ticker.upper()).withColumn("scan_position", F.monotonically_increasing_id())
+    numbered = number_rows(own, [], ["bar_time", "loaded_at", "scan_position"])
     return numbered.select((F.col("rank_pos") + 1).alias("row_no"), *bars.columns)
 
 
@@ -97,7 +101,7 @@ def dedupe_keep_first(spark: SparkSession, data_dir: str, *, store_dir: str | No
 
 def bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every ticker's simple and log returns from bar to bar."""
-    return with_bar_returns(_counted(_stored_bars(spark, data_dir)))
+    return _returns(spark, data_dir).rows()
 
 
 def wide_panel(
@@ -119,14 +123,18 @@ def packed_panel(spark: SparkSession, data_dir: str, *, column: str = "adj_close
 
 def calendar_period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll each ticker's log returns up to calendar months, quarters and years."""
-    months = resample.summed_returns(bar_returns(spark, data_dir), MONTHLY, ["ticker"], "bar_time")
-    rolled = resample.resample_returns(_per_frequency(months), CALENDAR_PERIODS, ["ticker", "frequency"], "bar_time")
-    return rolled.select("ticker", "frequency", "period_end", "log_return")
+
+    def roll_up(returns: DataFrame) -> DataFrame:
+        months = _per_frequency(resample.summed_returns(returns, MONTHLY, ["ticker"], "bar_time"))
+        return resample.resample_returns(months, CALENDAR_PERIODS, ["ticker", "frequency"], "bar_time")
+
+    return _returns(spark, data_dir).each(roll_up).rows().select("ticker", "frequency", "period_end", "log_return")
 
 
 def semiannual_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll each ticker's log returns up to six-month periods that are anchored at its own first month."""
-    return resample.resample_returns_anchored(bar_returns(spark, data_dir), 6, ["ticker"], "bar_time")
+    returns = _returns(spark, data_dir)
+    return returns.each(lambda part: resample.resample_returns_anchored(part, 6, ["ticker"], "bar_time")).rows()
 
 
 def period_price_returns(
@@ -137,9 +145,12 @@ def period_price_returns(
     return_types: Sequence[str] | str | None = resample.RETURN_TYPES,
 ) -> DataFrame:
     """Take each ticker's last price of every month, quarter and year, with the returns between those prices."""
-    prices = _counted(_stored_bars(spark, data_dir), price).rows()
-    months = _per_frequency(resample.last_prices(prices, MONTHLY, ["ticker"], "bar_time", price))
-    return resample.resample_prices(months, CALENDAR_PERIODS, ["ticker", "frequency"], "bar_time", price, return_types)
+
+    def roll_up(bars: DataFrame) -> DataFrame:
+        months = _per_frequency(resample.last_prices(bars, MONTHLY, ["ticker"], "bar_time", price))
+        return resample.resample_prices(months, CALENDAR_PERIODS, ["ticker", "frequency"], "bar_time", price, return_types)
+
+    return _counted(_stored_bars(spark, data_dir), price).each(roll_up).rows()
 
 
 def ticker_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:

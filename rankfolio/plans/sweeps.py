@@ -5,6 +5,7 @@ one ranking sort, instead of being run one after another.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from itertools import product
 
@@ -46,6 +47,12 @@ def _trend_series(totals: DataFrame, calendar: Calendar, runs: Sequence[str]) ->
     return _decile_series(Formation.of(scored, runs), calendar)
 
 
+def _with_trends(totals: DataFrame, calendar: Calendar, trends: Mapping[str, TrendSignal]) -> DataFrame:
+    most_lagged = replace(DEFAULTS, signal=max(trends.values(), key=lambda signal: signal.lag))
+    panel = trading_panel(totals, calendar, most_lagged, calendar.runs)
+    return signals.with_trends(panel, ["permno", *calendar.runs], trends)
+
+
 def trend_start_dates(spark: SparkSession, data_dir: str, *, starts: Sequence[date] = ERA_STARTS) -> DataFrame:
     """Repeat the decile backtest from several start dates, to see how its results depend on the era."""
     census, days = days_by_security(*security_tables(spark, data_dir), min(starts))
@@ -83,12 +90,9 @@ def rebalance_frequency_sweep(
     census, days = days_by_security(*security_tables(spark, data_dir), DEFAULTS.start)
     calendar = combined_calendar(census, frequencies)
     runs = calendar.runs
-    trends = [
-        F.when(F.col("frequency") == name, signals.trend(["permno", *runs], signal))
-        for name, signal in frequency_signals.items()
-    ]
-    panel = trading_panel(period_totals(days, calendar, runs), calendar, DEFAULTS, runs)
-    scored = score(panel.withColumn("signal", F.coalesce(*trends)), DEFAULTS, runs)
+    panel = _with_trends(period_totals(days, calendar, runs), calendar, frequency_signals)
+    signal = F.coalesce(*[F.when(F.col("frequency") == name, F.col(name)) for name in frequency_signals])
+    scored = score(panel.withColumn("signal", signal), DEFAULTS, runs)
     series = _decile_series(Formation.of(scored, runs), calendar)
     summary = summarize_performance(series, [*runs, "strategy"], calendar.periods_per_year)
     return summary.select(*runs, "strategy", *RISK_FIGURES)
@@ -105,19 +109,17 @@ def parameter_sweep(
     min_prices: Sequence[float] = (1, 5),
 ) -> DataFrame:
     """Backtest the deciles for every combination of lookback, skip, signal lag, minimum age and minimum price."""
-    trends = [TrendSignal(*values) for values in product(lookbacks, skips, lags)]
-    screens = [Screens(*values) for values in product(min_ages, min_prices)]
-    trend_columns = {f"trend_{index}": signals.trend(["permno"], trend) for index, trend in enumerate(trends)}
-    screen_columns = {f"passes_{index}": signals.passes(screen) for index, screen in enumerate(screens)}
-
-    # Each signal and each screen is stored once, and they are combined into runs as they are read.
+    trends = {f"trend_{no}": TrendSignal(*values) for no, values in enumerate(product(lookbacks, skips, lags))}
+    screens = {f"passes_{no}": Screens(*values) for no, values in enumerate(product(min_ages, min_prices))}
     census, days = days_by_security(*security_tables(spark, data_dir), DEFAULTS.start)
     calendar = calendar_of(census, MONTHLY)
-    parts = {**trend_columns, **screen_columns}
-    panel = trading_panel(period_totals(days, calendar), calendar, DEFAULTS)
-    stored = store_panel(panel.withColumns(parts), list(parts))
-    by_trend = stored.select("*", F.posexplode(F.array(*trend_columns)).alias("trend_no", "signal"))
-    by_screen = by_trend.select("*", F.posexplode(F.array(*screen_columns)).alias("screen_no", "passes"))
+
+    # Each signal and each screen is stored once, and they are combined into runs as they are read.
+    parts = [*trends, *screens]
+    panel = _with_trends(period_totals(days, calendar), calendar, trends)
+    stored = store_panel(panel.withColumns({name: signals.passes(screen) for name, screen in screens.items()}), parts)
+    by_trend = stored.select("*", F.posexplode(F.array(*trends)).alias("trend_no", "signal"))
+    by_screen = by_trend.select("*", F.posexplode(F.array(*screens)).alias("screen_no", "passes"))
     scored = by_screen.where("passes").withColumn("run", F.col("trend_no") * len(screens) + F.col("screen_no"))
     series = _decile_series(Formation(stored, ["run"], scored.drop(*parts, "trend_no", "screen_no", "passes")), calendar)
 

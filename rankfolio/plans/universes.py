@@ -13,7 +13,13 @@ from rankfolio.operators.census import take_census
 from rankfolio.operators.securities import on_main_exchanges
 from rankfolio.sources.tables import read_table
 
-__all__ = ["average_price_universe", "history_length_universe", "listing_universe"]
+__all__ = [
+    "average_price_universe",
+    "distinct_assets",
+    "established_tickers",
+    "history_length_universe",
+    "listing_universe",
+]
 
 ESTABLISHED_MONTHS = 120
 ESTABLISHED_START = date(2016, 2, 1)
@@ -25,7 +31,9 @@ def _profiles(
 ) -> DataFrame:
     bars = read_table(spark, data_dir, "price_bars")
     census = take_census(bars, "ticker", "bar_time")
-    return universe.ticker_profiles(counted_bars(bars, census=census).rows(), calendar_of(census, MONTHLY).last, months, start)
+    last_month = calendar_of(census, MONTHLY).last
+    counted = counted_bars(bars, census=census)
+    return counted.each(lambda part: universe.ticker_profiles(part, last_month, months, start)).rows()
 
 
 def history_length_universe(spark: SparkSession, data_dir: str, *, months: int = ESTABLISHED_MONTHS) -> DataFrame:
@@ -60,3 +68,8 @@ def listing_universe(
 ) -> DataFrame:
     """Select the securities that were listed before a date and did not start as penny stocks."""
     return universe.listed_before(on_main_exchanges(read_table(spark, data_dir, "security_daily")), cutoff, min_price)
+
+
+def distinct_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select every security that ever traded on a main exchange, which is the default universe of a backtest."""
+    return on_main_exchanges(read_table(spark, data_dir, "security_daily")).select("permno").distinct()

@@ -21,3 +21,9 @@ EARLY_LISTINGS = f"""
     SELECT permno, min(trade_date) AS first_listed, abs(arg_min(prc, trade_date)) AS first_price
     FROM ({MAIN_EXCHANGE_DAYS}) GROUP BY permno HAVING first_listed < DATE '2019-02-01' AND first_price >= 5
 """
+
+ESTABLISHED_TICKERS = f"""
+    SELECT ticker, first_bar_date, average_close FROM ({CONTINUOUS_HISTORY}) JOIN ({AVERAGE_PRICE}) USING (ticker)
+"""
+
+DISTINCT_ASSETS = f"SELECT DISTINCT permno FROM ({MAIN_EXCHANGE_DAYS})"

@@ -90,8 +90,13 @@ class TrendSignal:
         if self.lag < 0:
             raise ValueError(f"a lag of {self.lag} would rank on future returns")
 
+    @classmethod
+    def trailing(cls, periods: int) -> "TrendSignal":
+        """The plain sum of the last ``periods`` log returns, through the current one."""
+        return cls(lookback=periods, skip=0, lag=0)
 
-LATEST_RETURN = TrendSignal(lookback=1, skip=0, lag=0)
+
+LATEST_RETURN = TrendSignal.trailing(1)
 
 
 @dataclass(frozen=True)

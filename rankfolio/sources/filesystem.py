@@ -29,3 +29,9 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     filesystem, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application has just created removed when the application ends."""
+    filesystem, location = _locate(spark, path)
+    filesystem.deleteOnExit(location)

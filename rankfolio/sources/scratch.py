@@ -29,9 +29,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage of a result by writing it as Parquet and reading it back.
 
     Unlike ``checkpoint()``, this lets each reader prune columns and skip row groups, and it gives the optimizer the
-    true size of the result when it chooses how to join it.
+    true size of the result when it chooses how to join it. The folder is new, and goes when the application ends.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    filesystem.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rankfolio.sources import filesystem
-from rankfolio.sources.tables import no_rows
 
-# A table is compacted before a read would have to combine more versions than this.
-MAX_CURRENT_VERSIONS = 64
+# A table is compacted before a read would have to apply more upserts than this.
+MAX_PENDING_UPSERTS = 64
 
 _VERSION_FOLDER = re.compile(r"(?P<path>.*/_version=(?P<number>\d+)/_change=(?P<change>\w+))")
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A typed table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 class _Version(NamedTuple):
     number: int
     change: str
@@ -35,16 +39,24 @@ class StoredTable:
         key: The columns by which ``matching``, ``upsert`` and ``insert_missing`` pair rows.
         time: A date or period column of the key. Compaction sorts by it, and ``matching`` then reads only the row
             groups that hold the wanted dates.
+        inherited: Rows that the table starts with. They are read where they lie, so adopting them copies nothing.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = (), time: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        time: str | None = None,
+        inherited: DataFrame | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         self.time = time
+        self.inherited = inherited
 
     def exists(self) -> bool:
         """Whether any write to the table has completed."""
@@ -53,10 +65,11 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The rows stored now; later writes do not show in the result. An absent table reads as empty."""
         versions = self._current_versions()
-        if not versions:
-            return no_rows(self.spark, self.schema)
-        rows = self._scan(versions)
-        upserts = [version for version in versions[1:] if version.change == "upsert"]
+        rows = self._scan(versions) if versions else no_rows(self.spark, self.schema)
+        inherits = self.inherited is not None and all(version.change != "replace" for version in versions)
+        if inherits:
+            rows = rows.unionByName(self.inherited.withColumn("_version", F.lit(0)), allowMissingColumns=True)
+        upserts = [version for version in versions[0 if inherits else 1 :] if version.change == "upsert"]
         if upserts:
             newest = self._scan(upserts).groupBy(*self._required_key()).agg(F.max("_version").alias("_newest"))
             rows = rows.join(newest, self.key, "left").where("_newest IS NULL OR _version >= _newest")
@@ -67,14 +80,16 @@ class StoredTable:
         columns = list(on) or self._required_key()
         stored = self.read()
         if self.time in columns and self.exists():
-            times = [time for (time,) in rows.select(self.time).distinct().collect()]
-            stored = stored.where(F.col(self.time).isin(times))
+            # The calendar bounds these times. One SQL list is far quicker to build than thousands of literals.
+            kind = self.schema[self.time].dataType.simpleString()
+            times = [f"{kind}('{time}')" for (time,) in rows.select(self.time).dropna().distinct().collect()]
+            stored = stored.where(f"{self.time} IN ({', '.join(times)})" if times else "false")
         return stored.join(rows.select(*columns).distinct(), columns, "left_semi")
 
-    def create(self, rows: DataFrame | None = None) -> None:
-        """Create the table, empty or with starting rows, unless it exists."""
+    def create(self) -> None:
+        """Create the table's typed folder unless it exists."""
         if not self.exists():
-            self.replace(no_rows(self.spark, self.schema) if rows is None else rows)
+            self.append(no_rows(self.spark, self.schema))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table. Like the other writes, this returns the written rows as stored."""
@@ -96,6 +111,8 @@ class StoredTable:
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Let the given rows replace all stored rows that share a key with them. Only the given rows are written."""
         self._required_key()
+        if sum(version.change == "upsert" for version in self._current_versions()) >= MAX_PENDING_UPSERTS:
+            self.compact()
         return self._write(rows, "upsert")
 
     def compact(self) -> None:
@@ -127,8 +144,6 @@ class StoredTable:
         return reader.parquet(*[version.path for version in versions])
 
     def _write(self, rows: DataFrame, change: str) -> DataFrame:
-        if change != "replace" and len(self._current_versions()) >= MAX_CURRENT_VERSIONS:
-            self.compact()
         number = max((version.number for version in self._list()), default=0) + 1
         path = filesystem.join(self.path, f"_version={number}", f"_change={change}")
         typed = rows.select(*self.schema.names).to(self.schema)

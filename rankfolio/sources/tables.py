@@ -1,7 +1,8 @@
 """Batch and streaming reads of the source tables, always with their declared schemas.
 
-A table is ``<data_dir>/<name>.parquet``, which may be one file or a folder of files. The three tables of landed
-files can also be a folder ``<data_dir>/<name>`` of the raw files themselves; see ``files``.
+A table is ``<data_dir>/<name>.parquet``, which may be one file or a folder of files, together with the rows that
+loads into the same folder have added under ``<data_dir>/<name>``. The three tables of landed files can instead be a
+folder ``<data_dir>/<name>`` of the raw files themselves; see ``files``.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -10,11 +11,7 @@ from pyspark.sql.types import StructType
 
 from rankfolio.sources import files, filesystem
 from rankfolio.sources.schemas import SOURCE_SCHEMAS
-
-
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A typed table that the optimizer knows to be empty, so that joins with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
+from rankfolio.sources.store import StoredTable, no_rows
 
 
 def _raw_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str, name: str) -> DataFrame | None:
@@ -25,24 +22,32 @@ def _raw_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader,
     return files.load_files(reader, filesystem.qualified(spark, folder), name).select(*columns)
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, *, missing_ok: bool = False, present_only: bool = False
-) -> DataFrame:
-    """Read a source table.
-
-    With ``missing_ok``, an absent table reads as empty. A declared column that the files lack reads as null, or is
-    left out with ``present_only``.
-    """
+def read_original(spark: SparkSession, data_dir: str, name: str, *, missing_ok: bool = False) -> DataFrame:
+    """Read a source table without what loads have added to it. With ``missing_ok``, an absent one reads as empty."""
     raw = _raw_files(spark, spark.read, data_dir, name)
     if raw is not None:
         return raw
     path = filesystem.join(data_dir, f"{name}.parquet")
     if missing_ok and not filesystem.exists(spark, path):
         return no_rows(spark, SOURCE_SCHEMAS[name])
-    rows = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
-    if present_only:
-        return rows.drop(*set(rows.columns) - set(spark.read.parquet(path).columns))
-    return rows
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, *, missing_ok: bool = False) -> DataFrame:
+    """Read a source table. A declared column that its files lack reads as null."""
+    folder = filesystem.join(data_dir, name)
+    if name in files.FILE_PATTERNS or not filesystem.exists(spark, folder):
+        return read_original(spark, data_dir, name, missing_ok=missing_ok)
+    original = read_original(spark, data_dir, name, missing_ok=True)
+    return StoredTable(spark, folder, SOURCE_SCHEMAS[name], inherited=original).read()
+
+
+def absent_columns(spark: SparkSession, data_dir: str, name: str) -> set[str]:
+    """The declared columns that a table's original Parquet files do not have."""
+    path = filesystem.join(data_dir, f"{name}.parquet")
+    if not filesystem.exists(spark, path):
+        return set()
+    return set(StructType.fromDDL(SOURCE_SCHEMAS[name]).names) - set(spark.read.parquet(path).columns)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:

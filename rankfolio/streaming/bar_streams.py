@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankfolio.functions.returns import price_log_return, price_return
-from rankfolio.operators.bars import first_stored
+from rankfolio.operators.bars import counted_bars, first_stored
 from rankfolio.operators.ordering import keep_first
 from rankfolio.sources import payloads
 from rankfolio.sources.schemas import BAR_VALUE_FIELDS, SOURCE_SCHEMAS
@@ -20,19 +20,26 @@ def _time_with(column: str) -> Column:
 
 
 class DailyBars:
-    """One bar per ticker and day. The bars behind each day are kept, since any of them can still be superseded."""
+    """One bar per ticker and day.
+
+    Arriving bars are logged as they come, since any of them can still be superseded. Repeats in the log, also those
+    of a batch that is merged again, count once when a day is rebuilt from it.
+    """
 
     def __init__(self, warehouse: Warehouse) -> None:
         day = ["ticker", "trade_date"]
-        self.bars = warehouse.table("counted_bars", f"{SOURCE_SCHEMAS['price_bars']}, trade_date date", day, "trade_date")
+        self.log = warehouse.table("bar_log", f"{SOURCE_SCHEMAS['price_bars']}, trade_date date", day, "trade_date")
         self.days = warehouse.table("daily_bars", f"ticker string, trade_date date, {BAR_VALUE_FIELDS}, bars bigint", day)
 
     def merge(self, batch: DataFrame) -> None:
         """Rebuild the days that a batch of bars touches."""
-        trade_date = F.to_date("bar_time")
-        earlier = self.bars.matching(batch.withColumn("trade_date", trade_date)).select(*batch.columns)
-        counted = self.bars.upsert(first_stored(batch.unionByName(earlier)).withColumn("trade_date", trade_date))
-        days = counted.groupBy(*self.days.key).agg(
+        dated = batch.withColumn("trade_date", F.to_date("bar_time"))
+        earlier = self.log.matching(dated)
+        counted = counted_bars(self.log.append(dated).unionByName(earlier))
+        self.days.upsert(counted.each(self._summarize).rows())
+
+    def _summarize(self, bars: DataFrame) -> DataFrame:
+        return bars.groupBy(*self.days.key).agg(
             F.min_by("open_price", _time_with("open_price")).alias("open_price"),
             F.max("high_price").alias("high_price"),
             F.min("low_price").alias("low_price"),
@@ -41,7 +48,6 @@ class DailyBars:
             F.max_by("adj_close", _time_with("adj_close")).alias("adj_close"),
             F.count("*").alias("bars"),
         )
-        self.days.upsert(days)
 
 
 class LatestReturns:

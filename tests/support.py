@@ -1,7 +1,8 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -64,6 +65,17 @@ def stopping_at(table_name: str) -> Iterator[None]:
         yield
 
 
+def check_ahead(request: pytest.FixtureRequest, check: Callable[[Callable], None]) -> Iterator[dict[Callable, Future]]:
+    """The body of a fixture that starts the check of every selected test's ``job``, a few at a time.
+
+    A job on small tables mostly waits for one core, so running several side by side makes the suite much faster.
+    """
+    jobs = [item.callspec.params["job"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {job: pool.submit(check, job) for job in jobs}
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     """Run DuckDB SQL over the source tables of a folder."""
     connection = duckdb.connect()

@@ -173,7 +173,8 @@ def test_a_forecast_uses_nothing_dated_after_it(spark, odd_dir, odd_tables, tmp_
 
 def test_without_training_months_the_forecast_follows_trend(spark, odd_dir):
     forecasts = models.return_forecast(spark, odd_dir, cutoff=date(1960, 1, 31))
-    sql = f"SELECT permno, period_end, 0.01 * greatest(least(trend / 1.5, 1), -1) AS forecast FROM ({models_sql.QUALIFIER_OUTCOMES})"
+    prior = "exp(0.01 * greatest(least(trend / 1.5, 1), -1)) - 1"
+    sql = f"SELECT permno, period_end, {prior} AS forecast FROM ({models_sql.QUALIFIER_OUTCOMES})"
     assert_matches_sql(forecasts.drop("realized_return"), sql, odd_dir)
 
 

@@ -88,6 +88,6 @@ def test_the_census_names_heavy_assets_or_treats_all_as_heavy(splitting_spark, m
     rows = splitting_spark.range(8).select(F.floor(F.col("id") / 3).alias("asset"), F.expr("date_from_unix_date(int(id)) day"))
     found = census.take_census(rows, "asset", "day")
     assert (found.assets, found.first_day, found.last_day) == (3, date(1970, 1, 1), date(1970, 1, 8))
-    ordinary, heavy = found.split(rows)
-    assert {row.asset for row in heavy.collect()} == heavy_assets
-    assert ordinary.count() + heavy.count() == 8
+    parts = found.split(rows)
+    assert {row.asset for row in parts.heavy.collect()} == heavy_assets
+    assert parts.rows().count() == 8

@@ -40,7 +40,7 @@ from rankfolio.streaming import (
     security_streams,
     security_streams_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, check_ahead
 
 JOBS = {
     ingest.symbol_lists: ingest_sql.SYMBOL_LISTS,
@@ -75,11 +75,14 @@ JOBS = {
     universes.history_length_universe: universes_sql.CONTINUOUS_HISTORY,
     universes.average_price_universe: universes_sql.AVERAGE_PRICE,
     universes.listing_universe: universes_sql.EARLY_LISTINGS,
+    universes.established_tickers: universes_sql.ESTABLISHED_TICKERS,
+    universes.distinct_assets: universes_sql.DISTINCT_ASSETS,
     audits.bar_quality_audit: audits_sql.BAR_QUALITY,
     audits.delisting_audit: audits_sql.DELISTING_FATES,
     audits.name_history_audit: audits_sql.NAME_COVERAGE,
     audits.source_reconciliation: audits_sql.SOURCE_RECONCILIATION,
     audits.ticker_lineage: audits_sql.TICKER_FAMILIES,
+    panels.panel_scan: panels_sql.DAILY_PANEL,
     panels.monthly_panel: panels_sql.MONTHLY_PANEL,
     panels.trend_signals: panels_sql.TREND_SIGNALS,
     panels.eligible_universe: panels_sql.ELIGIBLE_UNIVERSE,
@@ -96,6 +99,8 @@ JOBS = {
     trend.performance_summary: trend_sql.PERFORMANCE_SUMMARY,
     trend.rolling_risk_series: trend_sql.ROLLING_RISK,
     band_studies.portfolio_turnover: band_studies_sql.TURNOVER,
+    band_studies.net_of_cost_backtest: band_studies_sql.NET_OF_COST_BACKTEST,
+    band_studies.band_transitions: band_studies_sql.BAND_TRANSITIONS,
     band_studies.penalty_diagnostics: band_studies_sql.PENALTY_DIAGNOSTICS,
     band_studies.forward_returns_by_band: band_studies_sql.FORWARD_RETURNS,
     band_studies.band_ratio_distribution: band_studies_sql.RATIO_DISTRIBUTION,
@@ -107,6 +112,7 @@ JOBS = {
     long_short.loss_floor_backtest: long_short_sql.FLOORED_BACKTEST,
     long_short.long_short_weights: long_short_sql.NET_WEIGHTS,
     long_short.long_short_summary: long_short_sql.LONG_SHORT_SUMMARY,
+    long_short.band_width_sweep: long_short_sql.BAND_WIDTH_SWEEP,
     long_short.benchmark_comparison: long_short_sql.BENCHMARK_COMPARISON,
     long_short.relative_summary: long_short_sql.RELATIVE_SUMMARY,
     long_short.volatility_scaled_exposure: long_short_sql.VOLATILITY_SCALED_BACKTEST,
@@ -129,11 +135,21 @@ JOBS = {
 }
 
 
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, data_dir):
+    yield from check_ahead(request, lambda job: assert_matches_sql(job(spark, data_dir), JOBS[job], data_dir))
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(request, splitting_spark, odd_dir):
+    yield from check_ahead(request, lambda job: assert_matches_sql(job(splitting_spark, odd_dir), JOBS[job], odd_dir))
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), JOBS[job], data_dir)
+def test_job_matches_its_sql(on_sample_tables, job):
+    on_sample_tables[job].result()
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql_on_odd_rows_with_every_group_split(splitting_spark, odd_dir, job):
-    assert_matches_sql(job(splitting_spark, odd_dir), JOBS[job], odd_dir)
+def test_job_matches_its_sql_on_odd_rows_with_every_group_split(on_odd_tables, job):
+    on_odd_tables[job].result()

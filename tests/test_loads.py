@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from rankfolio.plans import benchmarks, ingest, macro, panels_sql, securities
+from rankfolio.plans import audits, benchmarks, ingest, macro, panels_sql, securities
 from rankfolio.plans.panels import PanelStore, security_tables
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
@@ -40,6 +40,17 @@ def test_a_price_load_resumes_from_any_stop(spark, odd_dir, tmp_path, finished_s
     assert_rows(store.ledgers(), rows_of(finished_store.ledgers()))
 
 
+def test_other_jobs_see_a_load_into_their_own_folder(spark, odd_tables, tmp_path, finished_store):
+    folder = land(tmp_path, **odd_tables)
+    for _ in range(2):
+        ingest.incremental_ingest(spark, folder, store_dir=folder)
+    columns = ("ticker", "stored_rows", "is_loaded")
+    expected = rows_of(finished_store.coverage().select(*columns))
+    assert_rows(audits.bar_quality_audit(spark, folder).select(*columns), expected)
+    assert_rows(ingest.PriceStore.open(Warehouse(spark, folder), folder).coverage().select(*columns), expected)
+    assert ingest.incremental_ingest(spark, folder).isEmpty()
+
+
 def test_a_load_without_any_input_creates_empty_tables(spark, tmp_path):
     assert ingest.ingest_ledgers(spark, str(tmp_path / "nothing"), store_dir=str(tmp_path)).isEmpty()
     assert {path.name for path in tmp_path.iterdir()} == {"price_bars", "loaded_tickers", "failed_tickers"}

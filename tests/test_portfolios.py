@@ -35,9 +35,12 @@ def series(spark, returns):
 
 
 def test_trend_needs_its_whole_lookback(spark):
-    panel = spark.createDataFrame([(1, t, t / 100) for t in range(1, 15)], "asset int, period int, log_return double")
-    trends = panel.select("period", *[signals.trend(["asset"], TrendSignal(lag=lag)) for lag in (1, 0)])
-    assert_rows(trends.where("period > 10"), [(11, None, None), (12, None, 0.66), (13, 0.66, 0.77), (14, 0.77, 0.88)])
+    panel = spark.createDataFrame([(1, t, t / 100) for t in [*range(1, 15), 16]], "asset int, period int, log_return double")
+    trends = signals.with_trends(panel, ["asset"], {"lagged": TrendSignal(lag=1), "unlagged": TrendSignal(lag=0)})
+    assert_rows(
+        trends.where("period > 10").select("period", "lagged", "unlagged"),
+        [(11, None, None), (12, None, 0.66), (13, 0.66, 0.77), (14, 0.77, 0.88), (16, None, None)],
+    )
 
 
 def test_a_price_is_carried_for_two_periods(spark):

@@ -30,7 +30,7 @@ def test_create_makes_a_typed_empty_table_and_keeps_an_existing_one(table, rows)
     table.create()
     assert table.exists() and table.read().dtypes == rows().dtypes
     table.append(rows(("a", 1, 1.0)).select("amount", "name", "day"))
-    table.create(rows(("b", 2, 2.0)))
+    table.create()
     assert_rows(table.read(), [("a", 1, 1.0)])
 
 
@@ -54,6 +54,14 @@ def test_replace_where_keeps_rows_on_which_the_condition_is_null(table, rows):
     assert_rows(table.read(), [("a", 1, 1.0), ("a", None, 3.0), ("a", 5, 5.0)])
 
 
+def test_inherited_rows_count_until_they_are_replaced(spark, tmp_path, rows):
+    table = store.StoredTable(spark, str(tmp_path), SCHEMA, ["name"], inherited=rows(("a", 1, 1.0), ("b", 1, 1.0)).drop("amount"))
+    table.upsert(rows(("b", 2, 2.0)))
+    assert_rows(table.read(), [("a", 1, None), ("b", 2, 2.0)])
+    table.compact()
+    assert_rows(table.read(), [("a", 1, None), ("b", 2, 2.0)])
+
+
 def test_a_write_that_does_not_finish_is_never_seen(table, rows):
     table.replace(rows(("a", 1, 1.0)))
     with pytest.raises(PySparkException):
@@ -74,7 +82,7 @@ def test_a_read_is_not_disturbed_by_later_writes(table, rows):
 
 
 def test_many_versions_are_compacted_and_nothing_is_deleted(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(store, "MAX_CURRENT_VERSIONS", 3)
+    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 3)
     table = Warehouse(spark, str(tmp_path)).table("amounts", SCHEMA, ["name", "day"], "day")
     for step in range(4):
         table.upsert(rows(("a", step % 2, float(step))))
