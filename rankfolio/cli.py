@@ -63,7 +63,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir", help="the folder of the source tables")
-    run.add_argument("assignments", nargs="*", metavar="name=value", help="such as store_dir=... or settings.frequency=weekly")
+    example = "such as store_dir=... or settings.frequency=weekly"
+    run.add_argument("assignments", nargs="*", metavar="name=value", help=example)
     run.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show")
     run.add_argument("--master", help="the Spark master; leave it out under spark-submit")

@@ -61,7 +61,8 @@ def delisting_fates(delistings: DataFrame, daily: DataFrame) -> DataFrame:
     paired = ended.join(months, F.expr("permno = traded_permno AND month <= delisting_date"), "left")
     days_so_far = F.expr("days & (shiftleft(2L, least(date_diff(delisting_date, month), 30)) - 1)")
     latest_day = F.when(days_so_far > 0, F.date_add("month", F.length(F.bin(days_so_far)) - 1))
-    dated = paired.groupBy("permno", "delisting_date", "dlstcd", "dlret").agg(F.max(latest_day).alias("last_trade_date"))
+    by_record = paired.groupBy("permno", "delisting_date", "dlstcd", "dlret")
+    dated = by_record.agg(F.max(latest_day).alias("last_trade_date"))
     fate = (
         F.when(~F.col("last_trade_date").eqNullSafe(F.col("delisting_date")), "no_daily_row")
         .when(F.col("dlret").isNull(), "missing_return")

@@ -46,7 +46,9 @@ def ticker_grid(bars: DataFrame, settings: BarBacktest, frequencies: Sequence[st
     return TickerGrid(with_bar_returns(counted_bars(prices, census=census)).each(spread), calendar, census.assets)
 
 
-def grid_weights(grid: TickerGrid, settings: BarBacktest, signals: Mapping[str, TrendSignal] | None = None) -> DataFrame:
+def grid_weights(
+    grid: TickerGrid, settings: BarBacktest, signals: Mapping[str, TrendSignal] | None = None
+) -> DataFrame:
     """The bands' choices in each period after the warm-up, with their ``signal`` and the ``next_return`` they earn.
 
     Every such period is a formation date, so choices are always held in the next one, and carrying its return along
@@ -56,7 +58,8 @@ def grid_weights(grid: TickerGrid, settings: BarBacktest, signals: Mapping[str,
     named = signals or {"": settings.signal}
     next_return = F.lead("log_return").over(Window.partitionBy(*series).orderBy("period"))
     columns = {f"_signal_{name}": signal for name, signal in named.items()}
-    trends = grid.parts.each(lambda part: with_trends(part.withColumn("next_return", next_return), series, columns)).rows()
+    with_next = grid.parts.each(lambda part: part.withColumn("next_return", next_return))
+    trends = with_next.each(lambda part: with_trends(part, series, columns)).rows()
     variants = [
         {"signal_name": name, "signal": F.col(f"_signal_{name}"), "_warm_up": signal.lookback + signal.lag - 1}
         for name, signal in named.items()
@@ -70,11 +73,14 @@ def grid_weights(grid: TickerGrid, settings: BarBacktest, signals: Mapping[str,
     return band_weights(ranked, settings.bands, WINNERS_FIRST)
 
 
-def grid_performance(grid: TickerGrid, settings: BarBacktest, signals: Mapping[str, TrendSignal] | None = None) -> DataFrame:
+def grid_performance(
+    grid: TickerGrid, settings: BarBacktest, signals: Mapping[str, TrendSignal] | None = None
+) -> DataFrame:
     """Compound each band's mean log return over all periods. It is 0 without holdings, as in the warm-up."""
     strategy = [*_runs(grid, signals), "strategy"]
     held = grid_weights(grid, settings, signals).groupBy(*strategy, "period")
-    earned = held.agg(F.avg(F.zeroifnull("next_return")).alias("portfolio_log_return")).withColumn("period", F.col("period") + 1)
+    by_formation = held.agg(F.avg(F.zeroifnull("next_return")).alias("portfolio_log_return"))
+    earned = by_formation.withColumn("period", F.col("period") + 1)
     slots = for_each(grid.calendar.periods, [{"strategy": WINNERS_FIRST.name(band)} for band in settings.bands])
     if signals:
         slots = for_each(slots, [{"signal_name": name} for name in signals])

@@ -81,7 +81,8 @@ def with_bar_returns(bars: Split, price: str = "adj_close") -> Split:
             F.lag("closing").over(by_day).alias("_inherited"),
             F.last("known", ignorenulls=True).over(_before(by_day)).alias("_inherited_known"),
         )
-        local = with_previous(bars.heavy, _DAY).withColumn("_opens_day", F.lag("bar_time").over(_in_order(_DAY)).isNull())
+        opens_day = F.lag("bar_time").over(_in_order(_DAY)).isNull()
+        local = with_previous(bars.heavy, _DAY).withColumn("_opens_day", opens_day)
         patches = {
             "_previous": F.when(F.col("_opens_day"), F.col("_inherited")).otherwise(F.col("_previous")),
             "_known": F.coalesce("_known", "_inherited_known"),
@@ -116,8 +117,8 @@ def _deepest_falls(bars: DataFrame, by: Sequence[str]) -> DataFrame:
 def worst_drawdowns(bars: Split) -> DataFrame:
     """Each ticker's deepest fall of ``adj_close`` from a peak, with the times of the peak, trough and recovery.
 
-    Input is ``counted_bars``; those without a positive price are ignored. The fall starts at the last bar before the trough that stands at the
-    running peak, and is made good by the first such bar after it.
+    Input is ``counted_bars``; those without a positive price are ignored. The fall starts at the last bar before the
+    trough that stands at the running peak, and is made good by the first such bar after it.
     """
     falls = _deepest_falls(_with_peak(bars.ordinary, _TICKER), _TICKER)
     if bars.heavy is not None:

@@ -38,5 +38,6 @@ def fund_returns(bars: DataFrame) -> DataFrame:
 
 def benchmark_periods(benchmarks: DataFrame, frequency: Frequency, start: date) -> DataFrame:
     """Roll the daily rows strictly after ``start`` up to periods. A period without a valid day earns 0."""
-    periods = resample_returns(benchmarks.where(F.col("trade_date") > start), frequency, ["benchmark_name"], "trade_date")
+    days = benchmarks.where(F.col("trade_date") > start)
+    periods = resample_returns(days, frequency, ["benchmark_name"], "trade_date")
     return periods.withColumn("simple_return", log_to_simple(F.col("log_return")))

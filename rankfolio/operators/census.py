@@ -64,7 +64,8 @@ class Census:
 
 def take_census(rows: DataFrame, asset: str, time: Column | str) -> Census:
     """Count the rows of each asset. Only the heavy assets, up to a fixed number, are collected by name."""
-    per_asset = rows.groupBy(asset).agg(F.count("*").alias("size"), F.min(time).alias("first"), F.max(time).alias("last"))
+    span = F.min(time).alias("first"), F.max(time).alias("last")
+    per_asset = rows.groupBy(asset).agg(F.count("*").alias("size"), *span)
     extent = [F.count("*").alias("assets"), F.expr("date(min(first)) AS first"), F.expr("date(max(last)) AS last")]
     name_if_heavy = F.when(F.col("size") > max_group_rows(rows.sparkSession), F.col(asset)).alias("heavy")
     groups = per_asset.groupBy(name_if_heavy).agg(*extent).take(MAX_NAMED_HEAVY_ASSETS + 2)

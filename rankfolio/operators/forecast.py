@@ -54,7 +54,8 @@ def fit_forecast(training: DataFrame, target: str) -> DataFrame:
     """Fit the model on the rows with a simple return in ``target``, and return it as a table of terms and weights."""
     names = [*FEATURES, "target"]
     values = [feature.value() for feature in FEATURES.values()] + [clip(simple_to_log(F.col(target)), TARGET_LIMIT)]
-    rows = training.where(F.isnotnull(target)).select("period", *[value.alias(name) for name, value in zip(names, values)])
+    known = training.where(F.isnotnull(target))
+    rows = known.select("period", *[value.alias(name) for name, value in zip(names, values)])
     pairs = {f"{left}_by_{right}": (left, right) for left, right in combinations_with_replacement(names, 2)}
     by_month = rows.groupBy("period").agg(
         F.count("*").alias("size"),

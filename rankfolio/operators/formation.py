@@ -33,7 +33,8 @@ class Formation:
     def __init__(self, stored: DataFrame, runs: Sequence[str] = (), scored: DataFrame | None = None) -> None:
         """``scored`` derives signals, and perhaps several runs, from a ``stored`` panel that has none itself."""
         self.runs = tuple(runs)
-        self._outcomes = stored.select("permno", *[run for run in runs if run in stored.columns], "period", *OUTCOME_COLUMNS)
+        stored_runs = [run for run in runs if run in stored.columns]
+        self._outcomes = stored.select("permno", *stored_runs, "period", *OUTCOME_COLUMNS)
         self._qualifiers = (stored if scored is None else scored).where("signal IS NOT NULL").drop(*OUTCOME_COLUMNS)
         counts = self._qualifiers.groupBy(*runs, "period").count().collect()
         self._sizes = {tuple(date): size for *date, size in counts}

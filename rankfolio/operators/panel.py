@@ -27,7 +27,8 @@ def _records(daily: DataFrame, delistings: DataFrame, start: date) -> DataFrame:
 
 def _merge_records(records: DataFrame) -> DataFrame:
     """One aggregate both drops repeated rows and pairs a day with its delisting, which spares a join."""
-    days = records.groupBy("permno", "trade_date").agg(*[F.max(name).alias(name) for name in ("ret", "prc", "hexcd", "dlret")])
+    values = [F.max(name).alias(name) for name in ("ret", "prc", "hexcd", "dlret")]
+    days = records.groupBy("permno", "trade_date").agg(*values)
     return days.where("hexcd IS NOT NULL").select(
         "permno",
         "trade_date",

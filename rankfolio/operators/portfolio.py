@@ -77,7 +77,8 @@ def hold(candidates: DataFrame, outcomes: DataFrame, asset: str, runs: Sequence[
     Their own period becomes ``formed``. The last ones are never held. An asset without a row in ``outcomes`` stays,
     with nulls.
     """
-    held = candidates.withColumnRenamed("period", "formed").join(rebalance_schedule(candidates, runs), [*runs, "formed"])
+    schedule = rebalance_schedule(candidates, runs)
+    held = candidates.withColumnRenamed("period", "formed").join(schedule, [*runs, "formed"])
     shared_runs = [run for run in runs if run in outcomes.columns]
     return held.join(outcomes, [asset, *shared_runs, "period"], "left")
 
@@ -88,8 +89,10 @@ def turnover(weights: DataFrame, schedule: DataFrame, asset: str) -> DataFrame:
     Each weight is bought on its own date and sold on the next one, and the two trades of an asset are netted.
     """
     dated = weights.withColumnRenamed("period", "formed").join(schedule, "formed", "left")
-    trades = dated.selectExpr("strategy", asset, "stack(2, formed, weight, 1, period, -weight, -1) AS (period, amount, side)")
-    netted = trades.groupBy("strategy", "period", asset).agg(F.sum("amount").alias("amount"), F.sum("side").alias("side"))
+    buy_and_sell = "stack(2, formed, weight, 1, period, -weight, -1) AS (period, amount, side)"
+    trades = dated.selectExpr("strategy", asset, buy_and_sell)
+    by_asset = trades.groupBy("strategy", "period", asset)
+    netted = by_asset.agg(F.sum("amount").alias("amount"), F.sum("side").alias("side"))
     totals = netted.groupBy("strategy", "period").agg(
         F.count_if(F.col("side") > 0).alias("entries"),
         F.count_if(F.col("side") < 0).alias("exits"),

@@ -37,7 +37,8 @@ def distinct_days(daily: DataFrame) -> DataFrame:
     """
     by_security = take_census(daily, "permno", "trade_date").thin(daily).repartition("permno")
     names = {"ret": "simple_return", "prc": "price", "hexcd": "exchange_code"}
-    return by_security.groupBy("permno", "trade_date").agg(*[F.max(source).alias(name) for source, name in names.items()])
+    values = [F.max(source).alias(name) for source, name in names.items()]
+    return by_security.groupBy("permno", "trade_date").agg(*values)
 
 
 def with_names(days: DataFrame, names: DataFrame) -> DataFrame:

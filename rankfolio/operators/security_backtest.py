@@ -24,7 +24,9 @@ from rankfolio.settings import LOSERS_FIRST, LongShort, SecurityBacktest
 PanelTransform = Callable[[DataFrame], DataFrame]
 
 
-def trading_panel(totals: DataFrame, calendar: Calendar, settings: SecurityBacktest, runs: Sequence[str] = ()) -> DataFrame:
+def trading_panel(
+    totals: DataFrame, calendar: Calendar, settings: SecurityBacktest, runs: Sequence[str] = ()
+) -> DataFrame:
     """The panel rows on which a security can be chosen or earn a return, clipped if the settings ask for it."""
     reach = max(settings.price_fill_limit, settings.signal.lag)
     panel = calendar.with_period_end(build_panel(totals, calendar.last, settings.price_fill_limit, runs, reach=reach))
@@ -95,5 +97,6 @@ def performance_series(
     simple = F.col("portfolio_simple_return")
     if settings.loss_floor is not None:
         floor = F.lit(settings.loss_floor)
-        series = series.withColumns({"is_floored": simple < floor, "portfolio_simple_return": F.greatest(simple, floor)})
+        floored = F.greatest(simple, floor)
+        series = series.withColumns({"is_floored": simple < floor, "portfolio_simple_return": floored})
     return with_index(series.withColumn("portfolio_log_return", simple_to_log(simple)), strategy, settings.start_index)

@@ -8,7 +8,8 @@ TURNOVER = f"""
     WITH chosen AS (SELECT *, dense_rank() OVER (ORDER BY period_end) AS step FROM ({TREND_WEIGHTS})),
     changes AS (
         SELECT strategy, step, now.weight AS new, earlier.weight AS old
-        FROM chosen now FULL JOIN (SELECT * REPLACE (step + 1 AS step) FROM chosen) earlier USING (strategy, step, permno)
+        FROM chosen now
+        FULL JOIN (SELECT * REPLACE (step + 1 AS step) FROM chosen) earlier USING (strategy, step, permno)
     )
     SELECT strategy, period_end, count(*) - count(old) AS entries, count(*) - count(new) AS exits,
            count(old + new) AS stays, sum(abs(coalesce(new, 0) - coalesce(old, 0))) / 2 AS turnover
@@ -16,7 +17,8 @@ TURNOVER = f"""
 """
 
 NET_OF_COST_BACKTEST = compounded(f"""
-    SELECT strategy, period_end, gross.portfolio_simple_return - coalesce(0.004 * turnover, 0) AS portfolio_simple_return,
+    SELECT strategy, period_end,
+           gross.portfolio_simple_return - coalesce(0.004 * turnover, 0) AS portfolio_simple_return,
            num_holdings, gross.portfolio_simple_return AS gross_return, coalesce(0.004 * turnover, 0) AS trading_cost
     FROM ({band_returns(with_trend(panel()))}) gross LEFT JOIN ({TURNOVER}) USING (strategy, period_end)
 """)

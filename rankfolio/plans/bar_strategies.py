@@ -56,7 +56,12 @@ def zero_filled_panel(spark: SparkSession, data_dir: str, *, settings: BarBackte
 
 
 def unscreened_trend_backtest(
-    spark: SparkSession, data_dir: str, *, settings: BarBacktest = TREND, tickers: Assets = None, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: BarBacktest = TREND,
+    tickers: Assets = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Backtest bands of the 12-minus-1 trend over all tickers, winners first, and store their series."""
     series = _series(_bars(spark, data_dir, tickers), settings)
@@ -64,7 +69,12 @@ def unscreened_trend_backtest(
 
 
 def reversal_backtest(
-    spark: SparkSession, data_dir: str, *, settings: BarBacktest = REVERSAL, tickers: Assets = None, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: BarBacktest = REVERSAL,
+    tickers: Assets = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Backtest bands of last month's return, to test whether recent losers bounce back, and store their series."""
     series = _series(_bars(spark, data_dir, tickers), settings)

@@ -52,7 +52,8 @@ def _backtest(grid: str, signal: str, warm_up: int) -> str:
         chosen AS (SELECT strategy, period_end AS formed_on, ticker FROM ({_weights("FROM grid", signal, warm_up)})),
         earned AS (
             SELECT strategy, period_end, avg(coalesce(log_return, 0)) AS portfolio_log_return
-            FROM slots LEFT JOIN chosen USING (strategy, formed_on) LEFT JOIN grid USING (ticker, period_end) GROUP BY ALL
+            FROM slots LEFT JOIN chosen USING (strategy, formed_on) LEFT JOIN grid USING (ticker, period_end)
+            GROUP BY ALL
         )
         SELECT *, sum(portfolio_log_return) OVER (PARTITION BY strategy ORDER BY period_end) AS cumulative_log_return,
                100 * exp(cumulative_log_return) AS index_level
@@ -94,7 +95,8 @@ _IS_ESTABLISHED = f"ticker IN (SELECT ticker FROM ({ESTABLISHED_TICKERS}))"
 ESTABLISHED_TICKER_REPORT = " UNION ALL ".join(
     f"""SELECT '{unit}ly' AS frequency, strategy, count(*) AS periods, avg(portfolio_log_return) AS mean_log_return,
                stddev_samp(portfolio_log_return) AS log_return_stddev,
-               if(log_return_stddev = 0, 0, mean_log_return / log_return_stddev * sqrt({per_year})) AS approximate_sharpe,
+               if(log_return_stddev = 0, 0, mean_log_return / log_return_stddev * sqrt({per_year}))
+               AS approximate_sharpe,
                arg_max(index_level, period_end) AS final_index_level
         FROM ({_backtest(_grid("2016-02-01", unit, _IS_ESTABLISHED), **_TREND)}) GROUP BY strategy"""
     for unit, per_year in (("month", 12), ("week", 52))

@@ -21,12 +21,15 @@ RETURN_QUANTILE_ACCURACY = 20_000
 DISTINCT_PRECISION_BITS = 14
 
 
-def _sketch_quantiles(rows: DataFrame, by: str, column: str, points: Sequence[int], scale: int, accuracy: int) -> DataFrame:
+def _sketch_quantiles(
+    rows: DataFrame, by: str, column: str, points: Sequence[int], scale: int, accuracy: int
+) -> DataFrame:
     """One row per group and point on a scale such as 100: the group, the point, the exact count and the estimate."""
     estimates = F.percentile_approx(column, [point / scale for point in points], accuracy)
     groups = rows.where(F.isnotnull(column)).groupBy(by).agg(F.count("*").alias("size"), estimates.alias("estimates"))
     by_point = F.map_from_arrays(F.lit(list(points)), "estimates")
-    return groups.select(by, "size", F.explode(by_point).alias("point", "estimate")).select(by, "point", "size", "estimate")
+    exploded = groups.select(by, "size", F.explode(by_point).alias("point", "estimate"))
+    return exploded.select(by, "point", "size", "estimate")
 
 
 def approx_band_breakpoints(spark: SparkSession, data_dir: str, *, edges: Sequence[int] = BAND_EDGES) -> DataFrame:

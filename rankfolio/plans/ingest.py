@@ -80,7 +80,7 @@ class PriceStore:
 
 @dataclass(frozen=True)
 class PriceLoad:
-    """What one load did: the bars it ``appended``, and ``outcomes`` with each wanted ticker's error, null on success."""
+    """What one load did: the bars it ``appended``, and ``outcomes`` with each wanted ticker's error, if any."""
 
     appended: DataFrame
     outcomes: DataFrame
@@ -144,7 +144,8 @@ def symbol_lists(spark: SparkSession, data_dir: str, *, store_dir: str | None =
     warehouse = Warehouse(spark, store_dir)
     unreadable = warehouse.save("unreadable_symbol_files", symbols.unreadable_files(files)).count()
     if unreadable:
-        logger.warning("%d symbol files cannot be parsed; see %s", unreadable, warehouse.path("unreadable_symbol_files"))
+        report = warehouse.path("unreadable_symbol_files")
+        logger.warning("%d symbol files cannot be parsed; see %s", unreadable, report)
     return symbols.with_exchange_count(symbols.parse_symbols(files))
 
 

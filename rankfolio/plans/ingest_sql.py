@@ -24,7 +24,8 @@ SYMBOL_LISTS = r"""
 
 PENDING_SYMBOLS = f"""
     SELECT DISTINCT s.symbol AS ticker, f.ticker IS NOT NULL AS is_retry, f.error_text AS first_error
-    FROM ({SYMBOL_LISTS}) s JOIN symbol_files USING (file_path, list_name) LEFT JOIN failed_tickers f ON f.ticker = s.symbol
+    FROM ({SYMBOL_LISTS}) s JOIN symbol_files USING (file_path, list_name)
+    LEFT JOIN failed_tickers f ON f.ticker = s.symbol
     WHERE list_name = 'all' AND file_type = 'txt' AND s.symbol NOT IN (SELECT ticker FROM loaded_tickers)
 """
 

@@ -34,7 +34,10 @@ SERIES_COLUMNS = ("strategy", "period_end", "portfolio_simple_return", *INDEX_CO
 
 
 def long_short_series(
-    spark: SparkSession, data_dir: str, mixes: Sequence[LongShort] = LONG_SHORT_MIXES, settings: SecurityBacktest = STUDY
+    spark: SparkSession,
+    data_dir: str,
+    mixes: Sequence[LongShort] = LONG_SHORT_MIXES,
+    settings: SecurityBacktest = STUDY,
 ) -> DataFrame:
     """The performance series of long/short strategies, all cut from one ranking."""
     calendar, formation = form_bands(spark, data_dir, settings)
@@ -62,7 +65,11 @@ def loss_floor_backtest(spark: SparkSession, data_dir: str, *, floor: float = -0
 
 
 def long_short_weights(
-    spark: SparkSession, data_dir: str, *, mixes: Sequence[LongShort] = LONG_SHORT_MIXES, settings: SecurityBacktest = STUDY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    mixes: Sequence[LongShort] = LONG_SHORT_MIXES,
+    settings: SecurityBacktest = STUDY,
 ) -> DataFrame:
     """List the net weights of the long/short strategies on every formation date."""
     calendar, formation = form_bands(spark, data_dir, settings)
@@ -84,7 +91,9 @@ def long_short_summary(
     return performance.summarize_performance(series, ["strategy"], per_year, risk_free_rate=risk_free_rate)
 
 
-def band_width_sweep(spark: SparkSession, data_dir: str, *, widths: Sequence[float] = (10, 20, 30, 40, 50)) -> DataFrame:
+def band_width_sweep(
+    spark: SparkSession, data_dir: str, *, widths: Sequence[float] = (10, 20, 30, 40, 50)
+) -> DataFrame:
     """Compare winners-minus-losers strategies whose legs take ever wider shares of the ranking."""
     mixes = [LongShort(long=Band(100 - width, 100), short=Band(0, width)) for width in widths]
     summary = long_short_summary(spark, data_dir, mixes=mixes)
@@ -93,10 +102,15 @@ def band_width_sweep(spark: SparkSession, data_dir: str, *, widths: Sequence[flo
 
 
 def benchmark_comparison(
-    spark: SparkSession, data_dir: str, *, mixes: Sequence[LongShort] = LONG_SHORT_MIXES, settings: SecurityBacktest = STUDY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    mixes: Sequence[LongShort] = LONG_SHORT_MIXES,
+    settings: SecurityBacktest = STUDY,
 ) -> DataFrame:
     """Line each long/short strategy up with each benchmark, with both growth curves and their rolling correlation."""
-    benchmarks = benchmark_periods(both_benchmarks(spark, data_dir), frequency_named(settings.frequency), settings.start)
+    frequency = frequency_named(settings.frequency)
+    benchmarks = benchmark_periods(both_benchmarks(spark, data_dir), frequency, settings.start)
     aligned = performance.align_with_benchmarks(long_short_series(spark, data_dir, mixes, settings), benchmarks)
     curves = performance.with_benchmark_curves(aligned, start_index=settings.start_index)
     figures = ("strategy_return", "benchmark_return", "strategy_index", "benchmark_index", "rolling_correlation")

@@ -7,7 +7,8 @@ from rankfolio.plans.trend_sql import band_returns, compounded, weights, with_tr
 _SCORED = with_trend(panel("2000-01-01"))
 
 _LEGS = """
-    SELECT 'L: (90, 100)% (1.0x) / S: (0, 10)% (' || short || 'x)' AS mix, strategy, if(is_long, 1, short::DOUBLE) AS scale
+    SELECT 'L: (90, 100)% (1.0x) / S: (0, 10)% (' || short || 'x)' AS mix, strategy,
+           if(is_long, 1, short::DOUBLE) AS scale
     FROM (VALUES ('-1.0'), ('-0.2'), ('-0.0')) shorts(short),
          (VALUES ('Percentile 90% to 100%', true), ('Percentile 0% to 10%', false)) legs(strategy, is_long)
 """
@@ -74,7 +75,8 @@ RELATIVE_SUMMARY = f"""
 
 VOLATILITY_SCALED_BACKTEST = compounded(f"""
     WITH risk AS (
-        SELECT *, stddev_samp(log_return) OVER (PARTITION BY permno ORDER BY t ROWS 11 PRECEDING) * sqrt(12) AS volatility
+        SELECT *, stddev_samp(log_return) OVER (PARTITION BY permno ORDER BY t ROWS 11 PRECEDING) * sqrt(12)
+               AS volatility
         FROM ({panel("2000-01-01")})
     ),
     schedule AS (

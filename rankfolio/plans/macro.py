@@ -60,7 +60,8 @@ class MacroStore:
         )
         joined = outcomes.join(self.names.read(), "series_id", "left").join(coverage, "series_id", "left")
         current = F.col("download_id").alias("current_download_id")
-        return joined.fillna(0, "observations").select("series_id", "series_name", current, *counts, *coverage.columns[1:])
+        catalog = joined.fillna(0, "observations")
+        return catalog.select("series_id", "series_name", current, *counts, *coverage.columns[1:])
 
     def _newer_than_stored(self, newest: DataFrame) -> DataFrame:
         version = F.struct("fetched_at", "download_id")

@@ -86,7 +86,8 @@ def cross_sectional_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     qualifiers = _described_months(spark, data_dir).where("signal IS NOT NULL")
     ratios = distinct_ratios(read_table(spark, data_dir, "firm_ratios"))
     controls = ratios.select("permno", "public_date", F.col("book_to_market_ratio").alias("bm"), "roe")
-    fits = least_squares(with_latest_ratios(qualifiers, controls), ["period_end"], "realized_return", ["trend", "bm", "roe"])
+    described = with_latest_ratios(qualifiers, controls)
+    fits = least_squares(described, ["period_end"], "realized_return", ["trend", "bm", "roe"])
     return fits.where(F.col("observations") >= MIN_CROSS_SECTION).drop("trend_t", "bm_t", "roe_t")
 
 

@@ -76,7 +76,9 @@ def monthly_panel(
 class PanelStore:
     """A stored monthly panel that takes daily rows in deliveries, which may overlap or come in any order."""
 
-    def __init__(self, warehouse: Warehouse, start: date = DEFAULTS.start, fill_limit: int = DEFAULTS.price_fill_limit) -> None:
+    def __init__(
+        self, warehouse: Warehouse, start: date = DEFAULTS.start, fill_limit: int = DEFAULTS.price_fill_limit
+    ) -> None:
         self.table = warehouse.table("monthly_panel", PANEL_SCHEMA, MONTH_KEY, "period")
         self.start = start
         self.fill_limit = fill_limit
@@ -144,4 +146,5 @@ def security_risk_summary(spark: SparkSession, data_dir: str, *, risk_free_rate:
 def extreme_return_bounds(spark: SparkSession, data_dir: str, *, deviations: float = 3.0) -> DataFrame:
     """Derive each year's clipping limits by removing extreme monthly log returns until the rest is stable."""
     year = F.year(MONTHLY.end_of(F.col("period")))
-    return sigma_clip(_monthly_returns(spark, data_dir).withColumn("return_year", year), "return_year", "log_return", deviations)
+    returns = _monthly_returns(spark, data_dir).withColumn("return_year", year)
+    return sigma_clip(returns, "return_year", "log_return", deviations)

@@ -71,7 +71,8 @@ def summary(returns: str, by: str = "strategy", per_year: int = 12, column: str
         peaks AS (SELECT *, max(wealth) OVER (PARTITION BY {by} ORDER BY period_end) AS peak FROM grown)
         SELECT {by}, count(*) AS periods, avg(logged) AS mean_log_return, exp(avg(logged)) - 1 AS mean_simple_return,
                stddev_samp(logged) AS log_return_stddev,
-               CASE WHEN product(1 + r) >= 0 THEN pow(product(1 + r), {per_year} / count(*)) - 1 END AS annualized_return,
+               CASE WHEN product(1 + r) >= 0 THEN pow(product(1 + r), {per_year} / count(*)) - 1 END
+               AS annualized_return,
                stddev_samp(r) * sqrt({per_year}) AS annualized_volatility,
                CASE WHEN annualized_volatility = 0 THEN 0 * annualized_return
                     ELSE annualized_return / annualized_volatility END AS sharpe_ratio,
@@ -113,11 +114,13 @@ ELIGIBLE_UNIVERSE = f"""
         FROM ({MONTHLY_PANEL}) WINDOW w AS (PARTITION BY permno ORDER BY period_end)
     ),
     months AS (
-        SELECT last_day(unnest(generate_series(date_trunc('month', min(period_end)), max(period_end), INTERVAL 1 MONTH)))
+        SELECT last_day(unnest(generate_series(date_trunc('month', min(period_end)),
+                                               max(period_end), INTERVAL 1 MONTH)))
                AS period_end
         FROM tested
     )
-    SELECT period_end, count(*) FILTER (has_signal) AS with_signal, count(*) FILTER (has_signal AND is_old) AS old_enough,
+    SELECT period_end, count(*) FILTER (has_signal) AS with_signal,
+           count(*) FILTER (has_signal AND is_old) AS old_enough,
            count(*) FILTER (has_signal AND is_priced) AS priced,
            count(*) FILTER (has_signal AND is_old AND is_priced) AS eligible, eligible > 0 AS is_formation_date
     FROM months LEFT JOIN tested USING (period_end) GROUP BY period_end

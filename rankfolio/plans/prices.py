@@ -116,7 +116,9 @@ def wide_panel(
     return matrix.ticker_sheets(_bar_column(bars, column), column, bars, width)
 
 
-def packed_panel(spark: SparkSession, data_dir: str, *, column: str = "adj_close", only_loaded: bool = True) -> DataFrame:
+def packed_panel(
+    spark: SparkSession, data_dir: str, *, column: str = "adj_close", only_loaded: bool = True
+) -> DataFrame:
     """Export one bar column with one row per time, which lists only the tickers that have a bar then."""
     return matrix.pack_by_time(_bar_column(_stored_bars(spark, data_dir, only_loaded), column), column)
 
@@ -148,7 +150,8 @@ def period_price_returns(
 
     def roll_up(bars: DataFrame) -> DataFrame:
         months = _per_frequency(resample.last_prices(bars, MONTHLY, ["ticker"], "bar_time", price))
-        return resample.resample_prices(months, CALENDAR_PERIODS, ["ticker", "frequency"], "bar_time", price, return_types)
+        series = ["ticker", "frequency"]
+        return resample.resample_prices(months, CALENDAR_PERIODS, series, "bar_time", price, return_types)
 
     return _counted(_stored_bars(spark, data_dir), price).each(roll_up).rows()
 

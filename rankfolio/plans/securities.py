@@ -39,7 +39,9 @@ def ratios_extract(
     return Warehouse(spark, store_dir).save("ratios", ratios)
 
 
-def _build(spark: SparkSession, data_dir: str, start: date, store_dir: str | None) -> tuple[dict[str, DataFrame], DataFrame]:
+def _build(
+    spark: SparkSession, data_dir: str, start: date, store_dir: str | None
+) -> tuple[dict[str, DataFrame], DataFrame]:
     """Replace the four tables and the report of their rows per security. Return the tables and the report."""
     warehouse = Warehouse(spark, store_dir)
     daily = security_daily_extract(spark, data_dir, start=start, store_dir=warehouse.root)

@@ -1,6 +1,8 @@
 """The results of ``securities`` in DuckDB SQL."""
 
-MAIN_EXCHANGE_DAYS = "SELECT DISTINCT * FROM security_daily WHERE trade_date >= DATE '1950-01-01' AND hexcd IN (1, 2, 3)"
+MAIN_EXCHANGE_DAYS = """
+    SELECT DISTINCT * FROM security_daily WHERE trade_date >= DATE '1950-01-01' AND hexcd IN (1, 2, 3)
+"""
 
 TOTAL_RETURN_COLUMNS = """
     CASE WHEN simple_return > -1 AND dlret >= -1 THEN (1 + simple_return) * (1 + dlret) - 1

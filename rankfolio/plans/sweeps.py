@@ -121,7 +121,8 @@ def parameter_sweep(
     by_trend = stored.select("*", F.posexplode(F.array(*trends)).alias("trend_no", "signal"))
     by_screen = by_trend.select("*", F.posexplode(F.array(*screens)).alias("screen_no", "passes"))
     scored = by_screen.where("passes").withColumn("run", F.col("trend_no") * len(screens) + F.col("screen_no"))
-    series = _decile_series(Formation(stored, ["run"], scored.drop(*parts, "trend_no", "screen_no", "passes")), calendar)
+    formation = Formation(stored, ["run"], scored.drop(*parts, "trend_no", "screen_no", "passes"))
+    series = _decile_series(formation, calendar)
 
     grid = list(product(lookbacks, skips, lags, min_ages, min_prices))
     names = ("lookback", "skip_months", "signal_lag", "min_age_months", "min_price")

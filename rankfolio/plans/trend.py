@@ -171,4 +171,5 @@ def rolling_risk_series(spark: SparkSession, data_dir: str, *, settings: Securit
     """Track each band's wealth, drawdown and one-year volatility through time."""
     volatility = performance.rolling_volatility(["strategy"], frequency_named(settings.frequency).periods_per_year)
     series = performance.with_drawdown(band_series(spark, data_dir, settings), ["strategy"])
-    return series.select("strategy", "period_end", "wealth", "peak_wealth", "drawdown", volatility.alias("rolling_volatility"))
+    rolling = volatility.alias("rolling_volatility")
+    return series.select("strategy", "period_end", "wealth", "peak_wealth", "drawdown", rolling)

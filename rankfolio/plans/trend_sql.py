@@ -126,6 +126,7 @@ ROLLING_RISK = f"""
     )
     SELECT strategy, period_end, wealth, max(wealth) OVER w AS peak_wealth, wealth / peak_wealth - 1 AS drawdown,
            CASE WHEN row_number() OVER w >= 12
-                THEN stddev_samp(portfolio_simple_return) OVER (w ROWS 11 PRECEDING) * sqrt(12) END AS rolling_volatility
+                THEN stddev_samp(portfolio_simple_return) OVER (w ROWS 11 PRECEDING) * sqrt(12)
+                END AS rolling_volatility
     FROM grown WINDOW w AS (PARTITION BY strategy ORDER BY period_end)
 """

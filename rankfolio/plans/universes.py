@@ -60,7 +60,8 @@ def established_tickers(
 ) -> DataFrame:
     """Select, in one pass, the tickers that have both a continuous history and a high enough average close."""
     is_established = (F.col("priced_months") == months) & universe.reaches_average_price(min_price)
-    return _profiles(spark, data_dir, months, start).where(is_established).select("ticker", "first_bar_date", "average_close")
+    established = _profiles(spark, data_dir, months, start).where(is_established)
+    return established.select("ticker", "first_bar_date", "average_close")
 
 
 def listing_universe(

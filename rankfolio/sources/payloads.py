@@ -53,7 +53,8 @@ def _unpack(payloads: DataFrame) -> DataFrame:
     quote = F.get(result["indicators"]["quote"], 0)
     adjusted = F.get(result["indicators"]["adjclose"], 0)["adjclose"]
     description = chart["error"]["description"]
-    documents = payloads.select(*_IDENTITY, parsed.alias("parsed")).withColumn("document", valid_document(F.col("parsed")))
+    document = valid_document(F.col("parsed"))
+    documents = payloads.select(*_IDENTITY, parsed.alias("parsed")).withColumn("document", document)
     return documents.select(
         *_IDENTITY,
         (F.isnotnull("document") & is_json_string_or_null(description)).alias("is_well_formed"),
@@ -116,6 +117,7 @@ def broken_tickers(parsed: DataFrame) -> DataFrame:
 def ticker_errors(parsed: DataFrame, tickers: DataFrame) -> DataFrame:
     """Add ``error_text`` to tickers: why their payloads give no whole history, or null if they do."""
     has_bar = F.exists("seconds", lambda second: from_epoch_seconds(second).isNotNull())
-    answered = parsed.where((F.col("status") == OK) & has_bar).select("ticker", F.lit(True).alias("has_bars")).distinct()
+    usable = parsed.where((F.col("status") == OK) & has_bar)
+    answered = usable.select("ticker", F.lit(True).alias("has_bars")).distinct()
     judged = tickers.join(broken_tickers(parsed), "ticker", "left").join(answered, "ticker", "left")
     return judged.select("ticker", F.coalesce("reason", F.when(F.isnull("has_bars"), EMPTY_REASON)).alias("error_text"))

@@ -14,9 +14,12 @@ from rankfolio.sources.schemas import SOURCE_SCHEMAS
 from rankfolio.sources.store import StoredTable, no_rows
 
 
-def _raw_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str, name: str) -> DataFrame | None:
+def _raw_files(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str, name: str
+) -> DataFrame | None:
     folder = filesystem.join(data_dir, name)
-    if name not in files.FILE_PATTERNS or not filesystem.exists(spark, folder) or filesystem.exists(spark, f"{folder}.parquet"):
+    has_files = name in files.FILE_PATTERNS and filesystem.exists(spark, folder)
+    if not has_files or filesystem.exists(spark, f"{folder}.parquet"):
         return None
     columns = StructType.fromDDL(SOURCE_SCHEMAS[name]).names
     return files.load_files(reader, filesystem.qualified(spark, folder), name).select(*columns)

@@ -29,7 +29,8 @@ class DailyBars:
     def __init__(self, warehouse: Warehouse) -> None:
         day = ["ticker", "trade_date"]
         self.log = warehouse.table("bar_log", f"{SOURCE_SCHEMAS['price_bars']}, trade_date date", day, "trade_date")
-        self.days = warehouse.table("daily_bars", f"ticker string, trade_date date, {BAR_VALUE_FIELDS}, bars bigint", day)
+        schema = f"ticker string, trade_date date, {BAR_VALUE_FIELDS}, bars bigint"
+        self.days = warehouse.table("daily_bars", schema, day)
 
     def merge(self, batch: DataFrame) -> None:
         """Rebuild the days that a batch of bars touches."""
@@ -79,7 +80,8 @@ class LatestReturns:
             *[F.max(F.when(F.col("age") == 2, F.col(name))).alias(alias) for alias, name in previous.items()],
         )
         prices = F.col("adj_close"), F.col("previous_adj_close")
-        self.table.upsert(pairs.withColumns({"simple_return": price_return(*prices), "log_return": price_log_return(*prices)}))
+        returns = {"simple_return": price_return(*prices), "log_return": price_log_return(*prices)}
+        self.table.upsert(pairs.withColumns(returns))
 
 
 class PayloadBars:

@@ -64,7 +64,12 @@ def _security_tables(rng: random.Random) -> dict[str, list[tuple]]:
             figures = [_sometimes(rng, round(rng.uniform(-0.5, 3), 2), [None, 900.0]) for _ in range(5)]
             if rng.random() < 0.7:
                 ratios.append((permno, date(year, month, monthrange(year, month)[1]), *figures))
-    tables = {"security_daily": daily, "security_names": names, "security_delistings": delistings, "firm_ratios": ratios}
+    tables = {
+        "security_daily": daily,
+        "security_names": names,
+        "security_delistings": delistings,
+        "firm_ratios": ratios,
+    }
     return {name: _with_repeats(rng, rows) for name, rows in tables.items()}
 
 
@@ -74,11 +79,13 @@ def _bars(rng: random.Random) -> list[tuple]:
         price = rng.uniform(3, 40)
         months = {"J": MONTHS[90:], "K": MONTHS[:80] + MONTHS[95:100]}.get(ticker, MONTHS)
         hours = (0, 15, 23) if ticker == "MKTFUND" else (14,)
-        for time in (datetime(year, month, day, hour) for year, month in months for day in (1, 12, 20) for hour in hours):
+        times = (datetime(year, month, day, hour) for year, month in months for day in (1, 12, 20) for hour in hours)
+        for time in times:
             price = 8.0 if ticker == "FLAT" else max(round(price * (1 + rng.gauss(0.003, 0.04)), 1), 1.0)
             for version in range(1 + (rng.random() < 0.05)):
                 values = [_sometimes(rng, price + offset, [None, 0.0]) for offset in (0.0, 0.5, -0.5, 0.0)]
-                adjusted = price if ticker == "FLAT" else _sometimes(rng, price + version, [None, None, 0.0, -price], 0.1)
+                bad_prices = [None, None, 0.0, -price]
+                adjusted = price if ticker == "FLAT" else _sometimes(rng, price + version, bad_prices, 0.1)
                 volume = _sometimes(rng, rng.randrange(1000), [None, 2**33])
                 rows.append((ticker, time, *values, volume, adjusted, time + timedelta(hours=9, days=400 * version)))
     return _with_repeats(rng, rows)
@@ -138,7 +145,9 @@ def odd_market(seed: int) -> dict[str, list[tuple]]:
         "price_bars": _bars(rng),
         "chart_payloads": _payloads(rng),
         "macro_files": _macro_files(rng),
-        "market_index": [(day, _sometimes(rng, rng.gauss(0, 0.03), [None, -99.0]), rng.gauss(0, 0.03)) for day in index_days],
+        "market_index": [
+            (day, _sometimes(rng, rng.gauss(0, 0.03), [None, -99.0]), rng.gauss(0, 0.03)) for day in index_days
+        ],
         "loaded_tickers": [(ticker,) for ticker in [*TICKERS, "NO_BARS"] if ticker != "H"],
         "failed_tickers": [("RETRY", "Timed out"), ("GONE", None), ("I", "Earlier")],
         "symbol_files": [

@@ -6,7 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
-from unittest.mock import patch
+from typing import Any
 
 import duckdb
 import pyarrow as pa
@@ -15,7 +15,6 @@ import pytest
 from pyspark.sql import DataFrame
 
 from rankfolio.sources.schemas import SOURCE_SCHEMAS
-from rankfolio.sources.store import StoredTable
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -52,27 +51,25 @@ def bar(ticker: str, time: str, price: float | None, loaded_at: str = "2030-01-0
 
 
 @contextmanager
-def stopping_at(table_name: str) -> Iterator[None]:
-    """Expect the enclosed job to stop, as in a crash, just before it writes to the named stored table."""
-    write = StoredTable._write
-
-    def write_or_stop(table: StoredTable, *arguments):
-        if table.path.endswith(f"/{table_name}"):
-            raise RuntimeError("stopped by the test")
-        return write(table, *arguments)
-
-    with patch.object(StoredTable, "_write", write_or_stop), pytest.raises(Exception, match="stopped by the test"):
+def stopping_at(store_dir: Path | str, table: str) -> Iterator[None]:
+    """Expect the enclosed job to fail at its next write to a stored table, because a file blocks the new folder."""
+    folder = Path(store_dir, table)
+    folder.mkdir(parents=True, exist_ok=True)
+    obstacle = folder / f"_version={len(list(folder.iterdir())) + 1}"
+    obstacle.touch()
+    with pytest.raises(Exception, match=f"{table}/{obstacle.name}"):
         yield
+    obstacle.unlink()
 
 
-def check_ahead(request: pytest.FixtureRequest, check: Callable[[Callable], None]) -> Iterator[dict[Callable, Future]]:
-    """The body of a fixture that starts the check of every selected test's ``job``, a few at a time.
+def check_ahead(request: pytest.FixtureRequest, check: Callable, parameter: str = "job") -> Iterator[dict[Any, Future]]:
+    """The body of a fixture that starts the check for the ``parameter`` of every selected test, a few at a time.
 
     A job on small tables mostly waits for one core, so running several side by side makes the suite much faster.
     """
-    jobs = [item.callspec.params["job"] for item in request.session.items if request.fixturename in item.fixturenames]
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {job: pool.submit(check, job) for job in jobs}
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=7) as pool:
+        yield {case: pool.submit(check, case) for case in (test.callspec.params[parameter] for test in tests)}
         pool.shutdown(cancel_futures=True)
 
 

@@ -77,21 +77,24 @@ def test_exact_quantiles_interpolate_like_numpy(splitting_spark):
 def test_families_follow_long_chains_and_a_ticker_that_many_share(spark):
     chain = random.Random(5).sample(range(1, 151), 150)
     rows = [(permno, f"T{step + side}") for step, permno in enumerate(chain) for side in (0, 1)]
-    rows += [(permno, "SHARED") for permno in range(200, 400)] * 2 + [(500, None), (501, ""), (502, ""), (503, "shared")]
+    loners = [(500, None), (501, ""), (502, ""), (503, "shared")]
+    rows += [(permno, "SHARED") for permno in range(200, 400)] * 2 + loners
     expected = [(permno, 1, 150, 151) for permno in chain] + [(permno, 200, 200, 1) for permno in range(200, 400)]
     expected += [(500, 500, 1, 0), (501, 501, 1, 0), (502, 502, 1, 0), (503, 503, 1, 1)]
     assert_rows(ticker_families(spark.createDataFrame(rows, "permno bigint, ticker string")), expected)
 
 
 def test_sigma_clipping_runs_as_many_passes_as_it_needs(either_spark):
-    groups = {1: [0.0, 0.1] * 15 + [(-5.0) ** power for power in range(12)], 2: [0.5] * 40, 3: [7.0], 4: [0.25] * 30 + [9.0]}
+    ever_wider = [(-5.0) ** power for power in range(12)]
+    groups = {1: [0.0, 0.1] * 15 + ever_wider, 2: [0.5] * 40, 3: [7.0], 4: [0.25] * 30 + [9.0]}
     rows = [(year, value) for year, values in groups.items() for value in [*values, None]]
     clipped = sigma_clip(either_spark.createDataFrame(rows, "year int, value double"), "year", "value")
     assert_rows(clipped, [(year, *clip_until_stable(values)) for year, values in groups.items()])
 
 
 def test_extreme_return_bounds(spark, folder):
-    sql = f"SELECT year(period_end), list(log_return) FROM ({panels_sql.MONTHLY_PANEL}) WHERE log_return NOTNULL GROUP BY 1"
+    returns = f"FROM ({panels_sql.MONTHLY_PANEL}) WHERE log_return NOTNULL"
+    sql = f"SELECT year(period_end), list(log_return) {returns} GROUP BY 1"
     expected = [(year, *clip_until_stable(values)) for year, values in run_sql(sql, folder).fetchall()]
     assert_rows(panels.extreme_return_bounds(spark, folder), expected)
 
@@ -101,7 +104,8 @@ def test_least_squares_marks_degenerate_fits(spark):
     rows = [("perfect", a, b, 1 + 2 * a - 3 * b) for a, b in points] + [("perfect", None, 1.0, 1.0)]
     rows += [("flat target", a, b, 0.3) for a, b in points]
     rows += [("flat feature", a, 0.1, b) for a, b in points] + [("collinear", a, 0.3 * a + 0.1, b) for a, b in points]
-    fits = least_squares(spark.createDataFrame(rows, "name string, a double, b double, y double"), ["name"], "y", ["a", "b"])
+    table = spark.createDataFrame(rows, "name string, a double, b double, y double")
+    fits = least_squares(table, ["name"], "y", ["a", "b"])
     assert_rows(
         fits.select("name", "observations", "intercept", "a_slope", "b_slope", "b_t", "r_squared"),
         [
@@ -135,7 +139,8 @@ def test_macro_regression(spark, folder):
 
 def test_band_breakpoints_are_within_their_rank_error(spark, folder):
     trends = run_sql(f"SELECT period_end, list(trend) FROM ({models_sql.QUALIFIER_OUTCOMES}) GROUP BY 1", folder)
-    assert_within_rank_error(rows_of(estimates.approx_band_breakpoints(spark, folder)), dict(trends.fetchall()), 100, 0.001)
+    estimated = rows_of(estimates.approx_band_breakpoints(spark, folder))
+    assert_within_rank_error(estimated, dict(trends.fetchall()), 100, 0.001)
 
 
 def test_return_quantiles_are_within_their_rank_error(spark, folder):
@@ -147,17 +152,19 @@ def test_return_quantiles_are_within_their_rank_error(spark, folder):
 def test_coverage_counts_are_within_five_percent(spark, folder):
     sql = """
         SELECT coalesce(year, 'all'), coalesce(exchange, 'all'), count(*), count(DISTINCT permno)
-        FROM (SELECT permno, year(trade_date)::TEXT AS year, coalesce(hexcd::TEXT, 'unknown') AS exchange FROM security_daily)
+        FROM (SELECT permno, year(trade_date)::TEXT AS year, coalesce(hexcd::TEXT, 'unknown') AS exchange
+              FROM security_daily)
         GROUP BY CUBE (year, exchange)
     """
-    estimated, exact = sorted(rows_of(estimates.approx_coverage_counts(spark, folder))), sorted(run_sql(sql, folder).fetchall())
+    estimated = sorted(rows_of(estimates.approx_coverage_counts(spark, folder)))
+    exact = sorted(run_sql(sql, folder).fetchall())
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.05)
 
 
 def test_the_forecast_scores_every_later_qualifier(spark, folder):
     forecasts = models.return_forecast(spark, folder)
-    sql = f"SELECT permno, period_end, realized_return FROM ({models_sql.QUALIFIER_OUTCOMES}) WHERE year(period_end) > 2022"
+    sql = f"SELECT * EXCLUDE (trend) FROM ({models_sql.QUALIFIER_OUTCOMES}) WHERE year(period_end) > 2022"
     assert_matches_sql(forecasts.drop("forecast"), sql, folder)
     values = [row.forecast for row in forecasts.collect()]
     assert all(map(math.isfinite, values)) and len(set(values)) > 1
@@ -184,6 +191,7 @@ def test_the_forecast_ranks_held_out_months_about_as_well_as_trend(spark):
         return ranks.groupby("period_end").corr()[column].xs("realized_return", level=1).mean()
 
     largest = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    of_trend = mean_rank_correlation(run_sql(models_sql.QUALIFIER_OUTCOMES, largest).df().query("period_end > '2023'"), "trend")
+    held_out = run_sql(models_sql.QUALIFIER_OUTCOMES, largest).df().query("period_end > '2023'")
+    of_trend = mean_rank_correlation(held_out, "trend")
     of_forecast = mean_rank_correlation(models.return_forecast(spark, largest).toPandas(), "forecast")
     assert of_forecast >= 0.75 * of_trend > 0

@@ -85,7 +85,8 @@ def test_both_matrices_reject_a_repeated_key(three_bars):
 @pytest.mark.parametrize(("most_named", "heavy_assets"), [(2, {0, 1}), (1, {0, 1, 2})])
 def test_the_census_names_heavy_assets_or_treats_all_as_heavy(splitting_spark, monkeypatch, most_named, heavy_assets):
     monkeypatch.setattr(census, "MAX_NAMED_HEAVY_ASSETS", most_named)
-    rows = splitting_spark.range(8).select(F.floor(F.col("id") / 3).alias("asset"), F.expr("date_from_unix_date(int(id)) day"))
+    asset = F.floor(F.col("id") / 3).alias("asset")
+    rows = splitting_spark.range(8).select(asset, F.expr("date_from_unix_date(int(id)) day"))
     found = census.take_census(rows, "asset", "day")
     assert (found.assets, found.first_day, found.last_day) == (3, date(1970, 1, 1), date(1970, 1, 8))
     parts = found.split(rows)

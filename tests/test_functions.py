@@ -65,7 +65,8 @@ def test_epoch_seconds_are_read_in_utc_and_never_overflow(splitting_spark):
 
 
 def test_constant_series_have_no_deviation_correlation_or_beta(spark):
-    rows = spark.range(1000, numPartitions=7).select(F.lit(0.1).alias("flat"), F.col("id").cast("double").alias("rising"))
+    numbers = spark.range(1000, numPartitions=7)
+    rows = numbers.select(F.lit(0.1).alias("flat"), F.col("id").cast("double").alias("rising"))
     figures = rows.agg(
         statistics.deviation("flat"), statistics.correlation("flat", "rising"), statistics.beta("rising", "flat")
     )

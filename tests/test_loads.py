@@ -4,13 +4,12 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from rankfolio.plans import audits, benchmarks, ingest, macro, panels_sql, securities
 from rankfolio.plans.panels import PanelStore, security_tables
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows, bar, land, rows_of, stopping_at
+from tests.support import assert_matches_sql, assert_rows, bar, check_ahead, land, rows_of, stopping_at
 
 
 def test_a_second_price_load_changes_nothing(spark, odd_dir, tmp_path):
@@ -29,17 +28,29 @@ def finished_store(spark, odd_dir):
     return store
 
 
-@pytest.mark.parametrize("table", ["price_bars", "loaded_tickers", "failed_tickers"])
-def test_a_price_load_resumes_from_any_stop(spark, odd_dir, tmp_path, finished_store, table):
+def check_resumed_load(spark, odd_dir, tmp_path, finished_store, table):
     store = ingest.PriceStore.open(Warehouse(spark, str(tmp_path)), odd_dir)
     store.bars.append(finished_store.bars.read().where("ticker = 'NEW' AND hour(bar_time) = 14"))
-    with stopping_at(table):
+    with stopping_at(tmp_path, table):
         ingest.incremental_ingest(spark, odd_dir, store_dir=str(tmp_path))
     ingest.incremental_ingest(spark, odd_dir, store_dir=str(tmp_path))
     assert_rows(store.coverage(), rows_of(finished_store.coverage()))
     assert_rows(store.ledgers(), rows_of(finished_store.ledgers()))
 
 
+@pytest.fixture(scope="module")
+def resumed_loads(request, spark, odd_dir, tmp_path_factory, finished_store):
+    root = tmp_path_factory.mktemp("loads")
+    yield from check_ahead(
+        request, lambda table: check_resumed_load(spark, odd_dir, root / table, finished_store, table), "table"
+    )
+
+
+@pytest.mark.parametrize("table", ["price_bars", "loaded_tickers", "failed_tickers"])
+def test_a_price_load_resumes_from_any_stop(resumed_loads, table):
+    resumed_loads[table].result()
+
+
 def test_other_jobs_see_a_load_into_their_own_folder(spark, odd_tables, tmp_path, finished_store):
     folder = land(tmp_path, **odd_tables)
     for _ in range(2):
@@ -59,11 +70,12 @@ def test_a_load_without_any_input_creates_empty_tables(spark, tmp_path):
 def test_a_series_is_replaced_only_by_a_newer_usable_download(spark, tmp_path):
     def load(name: str, *downloads):
         rows = [(number, series, label, datetime(2025, 1, number), body) for number, series, label, body in downloads]
-        return macro.macro_series_load(spark, land(tmp_path / name, macro_files=rows), store_dir=str(tmp_path / "store"))
+        folder = land(tmp_path / name, macro_files=rows)
+        return macro.macro_series_load(spark, folder, store_dir=str(tmp_path / "store"))
 
     load("first", (2, "A", "a", "DATE,A\n2024-01-01,1\n2024-02-01,2"), (3, "B", "b", "DATE,B\n2024-01-01,3"))
     later = [(4, "A", None, "DATE,A\n2024-02-01,9"), (1, "B", "stale", "DATE,B\n2024-01-01,0"), (5, "B", "x", "DATE,B")]
-    with stopping_at("macro_series_names"):
+    with stopping_at(tmp_path / "store", "macro_series_names"):
         load("stopped", *later)
     expected = [("A", date(2024, 2, 1), 9.0, None), ("B", date(2024, 1, 1), 3.0, "b")]
     assert_rows(load("second", *later), expected)
@@ -78,21 +90,22 @@ def test_a_rebuild_leaves_nothing_of_the_earlier_extract(spark, odd_dir, tmp_pat
 
 def test_benchmark_loads_touch_only_their_own_name_and_range(spark, tmp_path):
     days = [date(2020, 1, day) for day in (1, 2, 3)]
-    bars = [bar("FUND", "2020-01-01 10:00", 10.0), bar("FUND", "2020-01-02 10:00", 15.0), bar("FUND", "2020-01-02 11:00", 1.0)]
+    later_bar = bar("FUND", "2020-01-02 11:00", 1.0)
+    bars = [bar("FUND", "2020-01-01 10:00", 10.0), bar("FUND", "2020-01-02 10:00", 15.0), later_bar]
     folder = land(tmp_path / "data", market_index=[(day, 0.1, 0.2) for day in days], price_bars=bars)
     store_dir = str(tmp_path / "store")
     benchmarks.benchmark_from_index(spark, folder, name="M", return_column="ewretd", store_dir=store_dir)
     for _ in range(2):
         benchmarks.benchmark_from_prices(spark, folder, ticker="FUND", store_dir=store_dir)
         benchmarks.benchmark_from_index(spark, folder, name="M", start=days[1], end=days[2], store_dir=store_dir)
-    assert_rows(
-        benchmarks.BenchmarkStore(Warehouse(spark, store_dir)).read().drop("log_return"),
-        [("M", days[0], 0.2), ("M", days[1], 0.1), ("M", days[2], 0.2), ("FUND", days[0], None), ("FUND", days[1], 0.5)],
-    )
+    market = [("M", days[0], 0.2), ("M", days[1], 0.1), ("M", days[2], 0.2)]
+    fund = [("FUND", days[0], None), ("FUND", days[1], 0.5)]
+    assert_rows(benchmarks.BenchmarkStore(Warehouse(spark, store_dir)).read().drop("log_return"), market + fund)
 
 
 def test_a_fund_falls_back_to_its_close_and_fails_without_prices(spark, tmp_path):
-    folder = land(tmp_path / "data", price_bars=[bar("MKTFUND", "2020-01-01", 10.0), bar("MKTFUND", "2020-01-02", 12.0)])
+    rows = [bar("MKTFUND", "2020-01-01", 10.0), bar("MKTFUND", "2020-01-02", 12.0)]
+    folder = land(tmp_path / "data", price_bars=rows)
     bars, store_dir = read_table(spark, folder, "price_bars"), str(tmp_path / "store")
     bars.drop("adj_close").write.parquet(f"{tmp_path}/closes/price_bars.parquet")
     bars.drop("adj_close", "close_price").write.parquet(f"{tmp_path}/unpriced/price_bars.parquet")
@@ -101,21 +114,31 @@ def test_a_fund_falls_back_to_its_close_and_fails_without_prices(spark, tmp_path
     with pytest.raises(ValueError, match="close_price"):
         benchmarks.benchmark_from_prices(spark, f"{tmp_path}/unpriced", store_dir=store_dir)
     assert not Path(store_dir).exists()
-    assert_rows(benchmarks.benchmark_from_prices(spark, f"{tmp_path}/closes").select("simple_return"), [(None,), (0.2,)])
-
-
-@pytest.mark.parametrize(
-    "deliveries",
-    [
-        ["trade_date < '2020-07-16'", "trade_date BETWEEN '2020-07-10' AND '2021-02-28'", "trade_date > '2021-02-28'"],
-        ["year(trade_date) < 2016", "year(trade_date) > 2023", "year(trade_date) BETWEEN 2016 AND 2023"],
-        ["trade_date > '2022-05-15' AND permno < 12", "day(trade_date) > 15", "day(trade_date) < 25"],
-    ],
-    ids=["in order", "middle last", "scattered"],
-)
-def test_a_panel_merged_from_deliveries_equals_a_rebuilt_one(spark, odd_dir, deliveries):
-    daily, delistings = security_tables(spark, odd_dir)
-    store = PanelStore(Warehouse(spark))
-    for delivery in [*deliveries, deliveries[-1]]:
-        merged = store.merge(daily.where(F.expr(delivery)), delistings)
-    assert_matches_sql(merged, f"SELECT *, false AS is_new FROM ({panels_sql.MONTHLY_PANEL})", odd_dir)
+    from_closes = benchmarks.benchmark_from_prices(spark, f"{tmp_path}/closes")
+    assert_rows(from_closes.select("simple_return"), [(None,), (0.2,)])
+
+
+DELIVERIES = {
+    "in order": ["trade_date < '2020-07-16'", "year(trade_date) = 2020", "trade_date > '2020-12-31'"],
+    "middle last": ["year(trade_date) < 2016", "year(trade_date) > 2023", "year(trade_date) BETWEEN 2016 AND 2023"],
+    "scattered": ["trade_date > '2022-05-15' AND permno < 12", "day(trade_date) > 15", "day(trade_date) < 25"],
+    "across a halt": ["trade_date < '2021-03-01'", "trade_date >= '2021-03-01'"],
+    "after decades": ["year(trade_date) < 2000 OR permno > 1", "year(trade_date) > 2000 AND permno = 1"],
+}
+
+
+@pytest.fixture(scope="module")
+def merged_panels(request, spark, odd_dir):
+    def check(order: str) -> None:
+        daily, delistings = security_tables(spark, odd_dir)
+        store = PanelStore(Warehouse(spark))
+        for delivery in [*DELIVERIES[order], DELIVERIES[order][-1]]:
+            merged = store.merge(daily.where(delivery), delistings)
+        assert_matches_sql(merged, f"SELECT *, false AS is_new FROM ({panels_sql.MONTHLY_PANEL})", odd_dir)
+
+    yield from check_ahead(request, check, "order")
+
+
+@pytest.mark.parametrize("order", DELIVERIES)
+def test_a_panel_merged_from_deliveries_equals_a_rebuilt_one(merged_panels, order):
+    merged_panels[order].result()

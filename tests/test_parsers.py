@@ -48,7 +48,8 @@ def test_payloads_are_classified_strictly(spark, tmp_path):
 
 def test_close_stands_in_only_for_a_whole_missing_adjusted_series(spark, tmp_path):
     seconds, closes = [60, 0, 60, None], [1.0, 2.0, 3.0, 4.0]
-    folder = land_payloads(tmp_path, chart_body(seconds, closes, [None, 7.0, 8.0, 9.0]), chart_body(seconds, closes, []))
+    adjusted = [None, 7.0, 8.0, 9.0]
+    folder = land_payloads(tmp_path, chart_body(seconds, closes, adjusted), chart_body(seconds, closes, []))
     first, second = datetime(1970, 1, 1), datetime(1970, 1, 1, 0, 1)
     assert_rows(
         ingest.chart_payload_bars(spark, folder).select("payload_id", "bar_time", "open_price", "adj_close"),

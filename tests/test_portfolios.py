@@ -13,7 +13,16 @@ from rankfolio.operators.formation import Formation
 from rankfolio.operators.panel import build_panel
 from rankfolio.operators.security_backtest import band_returns, performance_series
 from rankfolio.plans import bar_strategies, bar_strategies_sql, long_short, long_short_sql, panels_sql, trend, trend_sql
-from rankfolio.settings import DECILES, LOSERS_FIRST, WINNERS_FIRST, Band, LongShort, Screens, SecurityBacktest, TrendSignal
+from rankfolio.settings import (
+    DECILES,
+    LOSERS_FIRST,
+    WINNERS_FIRST,
+    Band,
+    LongShort,
+    Screens,
+    SecurityBacktest,
+    TrendSignal,
+)
 from tests.support import assert_matches_sql, assert_rows, land, rows_of, run_sql
 
 WHOLE_MARKET = SecurityBacktest(bands=[(0, 100)])
@@ -35,7 +44,8 @@ def series(spark, returns):
 
 
 def test_trend_needs_its_whole_lookback(spark):
-    panel = spark.createDataFrame([(1, t, t / 100) for t in [*range(1, 15), 16]], "asset int, period int, log_return double")
+    rows = [(1, t, t / 100) for t in [*range(1, 15), 16]]
+    panel = spark.createDataFrame(rows, "asset int, period int, log_return double")
     trends = signals.with_trends(panel, ["asset"], {"lagged": TrendSignal(lag=1), "unlagged": TrendSignal(lag=0)})
     assert_rows(
         trends.where("period > 10").select("period", "lagged", "unlagged"),
@@ -83,7 +93,8 @@ def test_an_asset_in_both_legs_is_netted(spark):
 
 
 def test_choices_are_held_on_the_next_formation_date_not_the_next_period(spark):
-    formation = form(spark, [(1, 1, 1.0, 0.1), (1, 2, 1.0, 0.2), (1, 3, None, 0.3), (1, 4, 1.0, 0.4), (1, 5, None, 0.5)])
+    rows = [(1, 1, 1.0, 0.1), (1, 2, 1.0, 0.2), (1, 3, None, 0.3), (1, 4, 1.0, 0.4), (1, 5, None, 0.5)]
+    formation = form(spark, rows)
     assert_rows(formation.held().select("formed", "period", "log_return"), [(1, 2, 0.2), (2, 4, 0.4)])
 
 
@@ -137,7 +148,8 @@ def test_later_data_never_changes_earlier_weights(spark, odd_dir, odd_tables, tm
 
 
 def test_every_backtest_setting_takes_effect(spark, odd_dir):
-    settings = SecurityBacktest(date(2015, 6, 12), "quarterly", [(50, 0), (30, 100)], TrendSignal(5, 2, 0), Screens(24, 8))
+    bands = [(50, 0), (30, 100)]
+    settings = SecurityBacktest(date(2015, 6, 12), "quarterly", bands, TrendSignal(5, 2, 0), Screens(24, 8))
     chosen = "(FROM security_daily WHERE permno <= 12)"
     scored = trend_sql.with_trend(panels_sql.panel("2015-06-12", "quarterly", chosen), lookback=5, skip=2, lag=0)
     sql = trend_sql.backtest(scored, bands="FROM (VALUES (0, 50), (30, 100)) bounds(lo, hi)", min_age=24, min_price=8)

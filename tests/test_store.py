@@ -55,7 +55,8 @@ def test_replace_where_keeps_rows_on_which_the_condition_is_null(table, rows):
 
 
 def test_inherited_rows_count_until_they_are_replaced(spark, tmp_path, rows):
-    table = store.StoredTable(spark, str(tmp_path), SCHEMA, ["name"], inherited=rows(("a", 1, 1.0), ("b", 1, 1.0)).drop("amount"))
+    earlier = rows(("a", 1, 1.0), ("b", 1, 1.0)).drop("amount")
+    table = store.StoredTable(spark, str(tmp_path), SCHEMA, ["name"], inherited=earlier)
     table.upsert(rows(("b", 2, 2.0)))
     assert_rows(table.read(), [("a", 1, None), ("b", 2, 2.0)])
     table.compact()
@@ -105,9 +106,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_a_report_is_an_aligned_text_table(spark, tmp_path):
-    summary = spark.createDataFrame([("b", None, 2.0), ("a", -0.12345, 0.5)], "strategy string, gain double, ratio double")
+    schema = "strategy string, gain double, ratio double"
+    summary = spark.createDataFrame([("b", None, 2.0), ("a", -0.12345, 0.5)], schema)
     figures = {"annual gain": as_percentage("gain"), "ratio": as_ratio("ratio")}
-    (report,) = Path(Warehouse(spark, str(tmp_path)).write_report("gains", summary, ["strategy"], figures)).glob("*.txt")
+    folder = Warehouse(spark, str(tmp_path)).write_report("gains", summary, ["strategy"], figures)
+    (report,) = Path(folder).glob("*.txt")
     lines = report.read_text().splitlines()
     assert [line.split() for line in lines[1:]] == [["a", "-12.35%", "0.50"], ["b", "n/a", "2.00"]]
     assert lines[0].endswith("annual gain  ratio") and len(set(map(len, lines))) == 1

@@ -14,7 +14,7 @@ from rankfolio.streaming import (
     security_streams_sql,
 )
 from rankfolio.streaming.runner import Pacing
-from tests.support import assert_matches_sql, assert_rows, land, stopping_at
+from tests.support import assert_matches_sql, assert_rows, check_ahead, land, stopping_at
 
 BARS, DAILY, DELISTINGS = "price_bars", "security_daily", "security_delistings"
 
@@ -24,14 +24,17 @@ STREAMS = {
     bar_streams.stream_latest_returns: (bar_streams_sql.LATEST_RETURNS, [BARS], "latest_returns"),
     bar_streams.stream_payload_ingest: (bar_streams_sql.PAYLOAD_BARS, ["chart_payloads"], "rejected_payloads"),
     macro_streams.stream_macro_refresh: (macro_streams_sql.REFRESHED_SERIES, ["macro_files"], "macro_series_names"),
-    security_streams.stream_delisting_merge: (security_streams_sql.TOTAL_RETURNS, [DAILY, DELISTINGS], "daily_total_returns"),
+    security_streams.stream_delisting_merge: (
+        security_streams_sql.TOTAL_RETURNS,
+        [DAILY, DELISTINGS],
+        "daily_total_returns",
+    ),
     security_streams.stream_monthly_returns: (security_streams_sql.MONTHLY_RETURNS, [DAILY], "monthly_returns"),
     security_streams.stream_trend_ranks: (security_streams_sql.CURRENT_TREND_BANDS, [DAILY], "current_trend_bands"),
 }
 
 
-@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_stream_survives_disorder_small_batches_and_a_stop(spark, tmp_path, odd_tables, job):
+def check_stream(spark, tmp_path, odd_tables, job):
     sql, streamed, written_last = STREAMS[job]
     data_dir, store_dir = tmp_path / "data", str(tmp_path / "store")
     shuffled = {name: random.Random(7).sample(odd_tables[name], len(odd_tables[name])) for name in streamed}
@@ -43,17 +46,29 @@ def test_stream_survives_disorder_small_batches_and_a_stop(spark, tmp_path, odd_
     assert_matches_sql(job(spark, folder, store_dir=store_dir), sql, folder)
     for part in parts[1:]:
         land(data_dir, **part)
-    with stopping_at(written_last):
+    with stopping_at(store_dir, written_last):
         job(spark, folder, store_dir=store_dir, pacing=Pacing(files_per_batch=1))
     result = job(spark, folder, store_dir=store_dir, pacing=Pacing(files_per_batch=1))
     assert not result.isEmpty()
     assert_matches_sql(result, sql, folder)
 
 
+@pytest.fixture(scope="module")
+def stream_checks(request, spark, tmp_path_factory, odd_tables):
+    root = tmp_path_factory.mktemp("streams")
+    yield from check_ahead(request, lambda job: check_stream(spark, root / job.__name__, odd_tables, job))
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_stream_survives_disorder_small_batches_and_a_stop(stream_checks, job):
+    stream_checks[job].result()
+
+
 def test_a_delisting_corrects_a_day_that_is_already_stored(spark, tmp_path, odd_tables):
     data_dir, store_dir = tmp_path / "data", str(tmp_path / "store")
     folder = land(data_dir, security_daily=odd_tables[DAILY], security_delistings=[])
-    assert security_streams.stream_delisting_merge(spark, folder, store_dir=store_dir).where("dlret IS NOT NULL").isEmpty()
+    uncorrected = security_streams.stream_delisting_merge(spark, folder, store_dir=store_dir)
+    assert uncorrected.where("dlret IS NOT NULL").isEmpty()
     land(data_dir, security_delistings=odd_tables[DELISTINGS])
     corrected = security_streams.stream_delisting_merge(spark, folder, store_dir=store_dir)
     assert_matches_sql(corrected, security_streams_sql.TOTAL_RETURNS, folder)
@@ -73,4 +88,5 @@ def test_a_bad_payload_is_set_aside_once(spark, tmp_path, odd_tables):
     for _ in range(2):
         bar_streams.stream_payload_ingest(spark, land(data_dir, chart_payloads=payloads), store_dir=store_dir)
     rejected = bar_streams.PayloadBars(Warehouse(spark, store_dir)).rejected.read()
-    assert_rows(rejected.select("status", "reason"), [("provider_error", "Slow down"), ("malformed", "Malformed payload")])
+    expected = [("provider_error", "Slow down"), ("malformed", "Malformed payload")]
+    assert_rows(rejected.select("status", "reason"), expected)
