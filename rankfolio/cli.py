@@ -56,6 +56,10 @@ def job_arguments(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
     return arguments
 
 
+def _describe(job: Callable) -> str:
+    return f"{job.__name__}({', '.join(job_defaults(job))})\n    {inspect.getdoc(job).splitlines()[0]}\n"
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rankfolio", description="Equity portfolio research on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -76,8 +80,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(argv)
     if options.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name}({', '.join(job_defaults(job))})\n    {inspect.getdoc(job).splitlines()[0]}")
+        print("".join(map(_describe, JOBS.values())), end="")
         return
 
     job = JOBS[options.job]

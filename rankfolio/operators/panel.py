@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rankfolio.functions.returns import simple_to_log, total_return
 from rankfolio.operators.calendar import Calendar, fill_periods
 from rankfolio.operators.census import Census, take_census
-from rankfolio.operators.securities import extract_delistings, on_main_exchanges
+from rankfolio.operators.securities import on_main_exchanges
 
 
 def rows_after(daily: DataFrame, start: date) -> DataFrame:
@@ -21,7 +21,8 @@ def rows_after(daily: DataFrame, start: date) -> DataFrame:
 
 
 def _records(daily: DataFrame, delistings: DataFrame, start: date) -> DataFrame:
-    ended = extract_delistings(delistings, start).selectExpr("permno", "delisting_date AS trade_date", "dlret")
+    """The used daily rows and the delistings in one table. A delisting is a row without an exchange."""
+    ended = delistings.where(F.col("dlstdt") > start).selectExpr("permno", "dlstdt AS trade_date", "dlret")
     return rows_after(daily, start).unionByName(ended, allowMissingColumns=True)
 
 
@@ -52,8 +53,9 @@ def days_by_security(daily: DataFrame, delistings: DataFrame, start: date) -> tu
 
     This is the only shuffle of daily rows in a study. Period totals, gaps and signals all reuse its partitioning.
     """
-    census = take_census(rows_after(daily, start), "permno", "trade_date")
-    return census, _merge_records(_records(census.thin(daily), delistings, start).repartition("permno"))
+    records = _records(daily, delistings, start)
+    census = take_census(records, "permno", F.when(F.isnotnull("hexcd"), F.col("trade_date")))
+    return census, _merge_records(census.thin(records).repartition("permno"))
 
 
 def period_totals(days: DataFrame, calendar: Calendar, runs: Sequence[str] = ()) -> DataFrame:

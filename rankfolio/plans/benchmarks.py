@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfolio.functions.periods import frequency_named
@@ -20,7 +20,7 @@ HISTORY_END = date(2026, 1, 1)
 STUDY_START = date(2000, 1, 1)
 
 
-def _in_range(start: date, end: date):
+def _in_range(start: date, end: date) -> Column:
     return (F.col("trade_date") >= start) & (F.col("trade_date") < end)
 
 

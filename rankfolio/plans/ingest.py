@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rankfolio.functions.periods import utc_wall_clock
 from rankfolio.operators.bars import counted_bars, with_bar_returns
+from rankfolio.operators.census import take_census
 from rankfolio.operators.ordering import keep_first
 from rankfolio.sources import filesystem, payloads, symbols
 from rankfolio.sources.schemas import SOURCE_SCHEMAS
@@ -92,7 +93,8 @@ def merge_histories(parsed: DataFrame) -> DataFrame:
     A ticker with a broken chunk is left out altogether, since the hole would pass for a long holding period.
     """
     sound = parsed.join(payloads.broken_tickers(parsed), "ticker", "left_anti")
-    return with_bar_returns(counted_bars(payloads.flatten(sound), payloads.PRECEDENCE)).rows()
+    census = take_census(payloads.flatten(parsed), "ticker", "bar_time")
+    return with_bar_returns(counted_bars(payloads.flatten(sound), payloads.PRECEDENCE, census)).rows()
 
 
 def load_prices(store: PriceStore, symbol_files: DataFrame, chart_payloads: DataFrame) -> PriceLoad:

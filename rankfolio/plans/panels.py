@@ -24,6 +24,7 @@ from rankfolio.sources.warehouse import Warehouse
 __all__ = [
     "eligible_universe",
     "extreme_return_bounds",
+    "merge_panel_delivery",
     "monthly_panel",
     "panel_scan",
     "security_risk_summary",
@@ -98,6 +99,11 @@ class PanelStore:
         return labelled.fillna(True, "is_new").select(*PANEL_COLUMNS, "is_new")
 
 
+def merge_panel_delivery(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Merge the daily rows delivered in a folder into the stored monthly panel, without rebuilding it."""
+    return PanelStore(Warehouse(spark, store_dir)).merge(*security_tables(spark, data_dir))
+
+
 def trend_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute trailing returns, and the 12-minus-1 trend with and without its extra month of lag."""
     _, panel = _panel(spark, data_dir)

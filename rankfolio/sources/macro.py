@@ -22,7 +22,7 @@ def _lines() -> Column:
 
 
 def _fields(line: Column) -> Column:
-    return F.from_csv(line, LINE_SCHEMA, _UNQUOTED_CSV)
+    return F.from_csv(F.substring_index(line, ",", 2), LINE_SCHEMA, _UNQUOTED_CSV)
 
 
 def _is_kept(obs_date: Column, history_days: int) -> Column:

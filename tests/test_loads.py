@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from rankfolio.plans import audits, benchmarks, ingest, macro, panels_sql, securities
-from rankfolio.plans.panels import PanelStore, security_tables
+from rankfolio.plans.panels import PanelStore, merge_panel_delivery, security_tables
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_rows, bar, check_ahead, land, rows_of, stopping_at
@@ -142,3 +142,15 @@ def merged_panels(request, spark, odd_dir):
 @pytest.mark.parametrize("order", DELIVERIES)
 def test_a_panel_merged_from_deliveries_equals_a_rebuilt_one(merged_panels, order):
     merged_panels[order].result()
+
+
+def test_a_delivery_marks_only_the_months_that_it_adds(spark, tmp_path):
+    def deliver(name: str, *days):
+        folder = land(tmp_path / name, security_daily=[(1, day, 0.0, price, 1) for day, price in days])
+        land(tmp_path / name, security_delistings=[])
+        return merge_panel_delivery(spark, folder, store_dir=str(tmp_path / "store"))
+
+    deliver("first", (date(2020, 1, 10), 7.0))
+    merged = deliver("second", (date(2020, 1, 10), 7.0), (date(2020, 1, 20), -8.0), (date(2020, 2, 3), None))
+    expected = [(date(2020, 1, 31), 8.0, False), (date(2020, 2, 29), 8.0, True)]
+    assert_rows(merged.select("period_end", "price", "is_new"), expected)

@@ -90,7 +90,7 @@ def test_series_lines_are_kept_by_date_and_the_first_of_a_date_wins(spark, tmp_p
         "2020-01-01,.",
         "2020-01-01,2",
         "2020-01-02",
-        "2020-01-03,3,extra",
+        "2020-01-03,3" + ",extra" * 30_000,
         '2020-01-04,"4',
         "2020-01-05,5\r6",
         "#2020-01-06,6",
