@@ -28,7 +28,7 @@ def rank_assets(
     """
     signal = in_units(F.col("signal"), SIGNAL_DECIMALS)
     order = signal.desc_nulls_last() if ranking.descending else signal.asc_nulls_last()
-    return number_rows(candidates, [*runs, "period"], [order, asset], most_assets)
+    return number_rows(candidates, ["period", *runs], [order, asset], most_assets)
 
 
 def _equal_weight(low: Column, high: Column, ranking: Ranking) -> Column:

@@ -80,7 +80,7 @@ class PanelStore:
     def __init__(
         self, warehouse: Warehouse, start: date = DEFAULTS.start, fill_limit: int = DEFAULTS.price_fill_limit
     ) -> None:
-        self.table = warehouse.table("monthly_panel", PANEL_SCHEMA, MONTH_KEY, "period")
+        self.table = warehouse.table("monthly_panel", PANEL_SCHEMA, MONTH_KEY, cluster_by="period")
         self.start = start
         self.fill_limit = fill_limit
 

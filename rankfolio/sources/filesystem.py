@@ -1,9 +1,11 @@
 """The few file system calls that Spark has no API for. They go through Hadoop, so any URI that Spark reads works."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of a path or URI."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -15,23 +17,17 @@ def join(folder: str, *names: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path as an absolute URI."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    filesystem, location = _locate(spark, pattern)
+    filesystem, location = locate(spark, pattern)
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
-
-
-def remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Have a folder that this application has just created removed when the application ends."""
-    filesystem, location = _locate(spark, path)
-    filesystem.deleteOnExit(location)

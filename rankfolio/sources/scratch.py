@@ -34,5 +34,6 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
     rows.write.mode("errorifexists").parquet(path)
-    filesystem.remove_at_exit(spark, path)
+    storage, new_folder = filesystem.locate(spark, path)
+    storage.deleteOnExit(new_folder)
     return spark.read.schema(rows.schema).parquet(path)

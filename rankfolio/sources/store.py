@@ -17,6 +17,8 @@ from rankfolio.sources import filesystem
 
 # A table is compacted before a read would have to apply more upserts than this.
 MAX_PENDING_UPSERTS = 64
+# A lookup of more different values than this scans the table instead of skipping parts of it.
+MAX_PUSHED_VALUES = 1_000
 
 _VERSION_FOLDER = re.compile(r"(?P<path>.*/_version=(?P<number>\d+)/_change=(?P<change>\w+))")
 
@@ -26,6 +28,12 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _among_values_of(rows: DataFrame, column: str) -> Column:
+    """A filter for the values that a column takes, or one that passes everything if there are too many to list."""
+    values = [value for (value,) in rows.select(column).distinct().take(MAX_PUSHED_VALUES + 1)]
+    return F.col(column).isin(values) if len(values) <= MAX_PUSHED_VALUES else F.lit(True)
+
+
 class _Version(NamedTuple):
     number: int
     change: str
@@ -37,8 +45,8 @@ class StoredTable:
 
     Args:
         key: The columns by which ``matching``, ``upsert`` and ``insert_missing`` pair rows.
-        time: A date or period column of the key. Compaction sorts by it, and ``matching`` then reads only the row
-            groups that hold the wanted dates.
+        cluster_by: One column of the key. Compaction sorts by it, and ``matching`` pushes its wanted values down to
+            the scan, which then skips the files and row groups without them.
         inherited: Rows that the table starts with. They are read where they lie, so adopting them copies nothing.
     """
 
@@ -48,14 +56,14 @@ class StoredTable:
         path: str,
         schema: StructType | str,
         key: Sequence[str] = (),
-        time: str | None = None,
+        cluster_by: str | None = None,
         inherited: DataFrame | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
-        self.time = time
+        self.cluster_by = cluster_by
         self.inherited = inherited
 
     def exists(self) -> bool:
@@ -79,11 +87,8 @@ class StoredTable:
         """The stored rows that share their key, or the columns ``on``, with any of the given rows."""
         columns = list(on) or self._required_key()
         stored = self.read()
-        if self.time in columns and self.exists():
-            # The calendar bounds these times. One SQL list is far quicker to build than thousands of literals.
-            kind = self.schema[self.time].dataType.simpleString()
-            times = [f"{kind}('{time}')" for (time,) in rows.select(self.time).dropna().distinct().collect()]
-            stored = stored.where(f"{self.time} IN ({', '.join(times)})" if times else "false")
+        if self.cluster_by in columns and self.exists():
+            stored = stored.where(_among_values_of(rows, self.cluster_by))
         return stored.join(rows.select(*columns).distinct(), columns, "left_semi")
 
     def create(self) -> None:
@@ -117,7 +122,7 @@ class StoredTable:
 
     def compact(self) -> None:
         """Fold appends and upserts into one version, after which reads are plain scans again."""
-        self.replace(self.read().orderBy(self.time, *self.key) if self.time else self.read())
+        self.replace(self.read().orderBy(self.cluster_by, *self.key) if self.cluster_by else self.read())
 
     def superseded_paths(self) -> list[str]:
         """Folders that a later replacement made obsolete, for a retention policy to remove."""

@@ -25,9 +25,9 @@ class Warehouse:
         """A path inside the warehouse."""
         return filesystem.join(self.root, *names)
 
-    def table(self, name: str, schema: str, key: Sequence[str] = (), time: str | None = None) -> StoredTable:
+    def table(self, name: str, schema: str, key: Sequence[str] = (), cluster_by: str | None = None) -> StoredTable:
         """A table of the warehouse, whether or not it exists yet."""
-        return StoredTable(self.spark, self.path(name), schema, key, time)
+        return StoredTable(self.spark, self.path(name), schema, key, cluster_by)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table by a result, and return it as stored."""

@@ -28,7 +28,8 @@ class DailyBars:
 
     def __init__(self, warehouse: Warehouse) -> None:
         day = ["ticker", "trade_date"]
-        self.log = warehouse.table("bar_log", f"{SOURCE_SCHEMAS['price_bars']}, trade_date date", day, "trade_date")
+        log_schema = f"{SOURCE_SCHEMAS['price_bars']}, trade_date date"
+        self.log = warehouse.table("bar_log", log_schema, day, cluster_by="trade_date")
         schema = f"ticker string, trade_date date, {BAR_VALUE_FIELDS}, bars bigint"
         self.days = warehouse.table("daily_bars", schema, day)
 
@@ -89,7 +90,7 @@ class PayloadBars:
 
     def __init__(self, warehouse: Warehouse) -> None:
         schema = f"ticker string, bar_time timestamp_ntz, {BAR_VALUE_FIELDS}, chunk_no int, payload_id bigint"
-        self.bars = warehouse.table("payload_bars", schema, ["ticker", "bar_time"])
+        self.bars = warehouse.table("payload_bars", schema, ["ticker", "bar_time"], cluster_by="ticker")
         self.rejected = warehouse.table(
             "rejected_payloads", "payload_id bigint, ticker string, status string, reason string", ["payload_id"]
         )

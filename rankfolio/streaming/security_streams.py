@@ -34,7 +34,7 @@ class TotalReturns:
             "permno bigint, trade_date date, simple_return double, dlret double, dlstcd int, "
             "total_return double, total_log_return double",
             ["permno", "trade_date"],
-            "trade_date",
+            cluster_by="trade_date",
         )
 
     def merge(self, batch: DataFrame) -> None:
@@ -51,7 +51,7 @@ class MonthlyTotals:
     """Each security's monthly return and last price. A month remembers its days as bits, so no day is kept."""
 
     def __init__(self, warehouse: Warehouse, name: str, delistings: DataFrame, settings: SecurityBacktest) -> None:
-        self.table = warehouse.table(name, MONTH_SCHEMA, MONTH_KEY, "period")
+        self.table = warehouse.table(name, MONTH_SCHEMA, MONTH_KEY, cluster_by="period")
         self.delistings = delistings
         self.settings = settings
 

@@ -93,6 +93,14 @@ def test_many_versions_are_compacted_and_nothing_is_deleted(spark, tmp_path, row
     assert len(superseded) == 3 and all(path.is_dir() for path in superseded)
 
 
+@pytest.mark.parametrize("most_pushed", [1, 10])
+def test_matching_is_whole_whether_or_not_its_values_are_pushed_down(spark, tmp_path, rows, monkeypatch, most_pushed):
+    monkeypatch.setattr(store, "MAX_PUSHED_VALUES", most_pushed)
+    table = Warehouse(spark, str(tmp_path)).table("amounts", SCHEMA, ["name"], cluster_by="name")
+    table.append(rows(("a", 1, 1.0), ("b'", 1, 2.0), ("c", 1, 3.0)))
+    assert_rows(table.matching(rows(("a", 9, None), ("b'", 9, None))), [("a", 1, 1.0), ("b'", 1, 2.0)])
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     (path,) = materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

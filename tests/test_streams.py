@@ -1,6 +1,9 @@
 """Streams end in the same tables whatever the arrival order and batch sizes, and across stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -14,7 +17,7 @@ from rankfolio.streaming import (
     security_streams_sql,
 )
 from rankfolio.streaming.runner import Pacing
-from tests.support import assert_matches_sql, assert_rows, check_ahead, land, stopping_at
+from tests.support import assert_matches_sql, assert_rows, bar, check_ahead, land, stopping_at
 
 BARS, DAILY, DELISTINGS = "price_bars", "security_daily", "security_delistings"
 
@@ -90,3 +93,22 @@ def test_a_bad_payload_is_set_aside_once(spark, tmp_path, odd_tables):
     rejected = bar_streams.PayloadBars(Warehouse(spark, store_dir)).rejected.read()
     expected = [("provider_error", "Slow down"), ("malformed", "Malformed payload")]
     assert_rows(rejected.select("status", "reason"), expected)
+
+
+def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
+    session, store_dir = spark.newSession(), str(tmp_path / "store")
+    table = bar_streams.LatestReturns(Warehouse(session, store_dir)).table
+    folder = land(tmp_path / "data", price_bars=[bar("A", "2020-01-01", 10.0)])
+    late = land(tmp_path / "late", price_bars=[bar("A", "2020-01-02", 15.0)])
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        pacing = Pacing(interval="1 second")
+        running = pool.submit(bar_streams.stream_latest_returns, session, folder, store_dir=store_dir, pacing=pacing)
+        while not running.done() and not session.streams.active:
+            time.sleep(0.1)
+        (query,) = session.streams.active
+        try:
+            Path(late, "price_bars.parquet/part-0.parquet").rename(Path(folder, "price_bars.parquet/late.parquet"))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(table.read().select("ticker", "simple_return"), [("A", 0.5)])
