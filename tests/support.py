@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rankfolio.sources.schemas import SOURCE_SCHEMAS
 
@@ -33,15 +33,23 @@ _SPARK_TYPES = {
 }
 
 
+def _arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    fields = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in map(str.split, schema.split(","))])
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A small DataFrame. Going through Arrow spares every action on it the start of Python workers."""
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
 def land(data_dir: Path, **tables: Iterable[Sequence]) -> str:
     """Add one Parquet file of rows to each named source table of a folder, and return the folder."""
     for name, rows in tables.items():
-        columns = [field.split() for field in SOURCE_SCHEMAS[name].split(",")]
-        schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
         folder = Path(data_dir, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
-        table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-        pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+        part = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+        pq.write_table(_arrow_table(rows, SOURCE_SCHEMAS[name]), part)
     return str(data_dir)
 
 

@@ -13,7 +13,7 @@ from rankfolio.operators.ordering import exact_quantiles, number_rows
 from rankfolio.operators.outliers import sigma_clip
 from rankfolio.operators.regression import least_squares
 from rankfolio.plans import estimates, models, models_sql, panels, panels_sql, prices_sql
-from tests.support import assert_matches_sql, assert_rows, land, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, frame, land, rows_of, run_sql
 
 
 @pytest.fixture(params=["data_dir", "odd_dir"])
@@ -57,7 +57,7 @@ def assert_within_rank_error(estimated, values_by_group, scale, error):
 def test_rows_are_numbered_across_tasks_despite_skew_and_ties(splitting_spark):
     rng = random.Random(3)
     rows = [(rng.choice([0, 0, 0, 0, 1, None]), rng.choice([0.0, 0.0, rng.random()]), asset) for asset in range(600)]
-    table = splitting_spark.createDataFrame(rows, "period int, signal double, asset int")
+    table = frame(splitting_spark, rows, "period int, signal double, asset int")
     groups = [sorted(row for row in rows if row[0] == period) for period in (0, 1, None)]
     expected = [(*row, position, len(group)) for group in groups for position, row in enumerate(group)]
     assert_rows(number_rows(table, ["period"], ["signal", "asset"]), expected)
@@ -66,7 +66,7 @@ def test_rows_are_numbered_across_tasks_despite_skew_and_ties(splitting_spark):
 def test_exact_quantiles_interpolate_like_numpy(splitting_spark):
     groups = {"many": [round(random.Random(seed).gauss(0, 1), 1) for seed in range(102)], "one": [4.0], "none": []}
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
-    table = splitting_spark.createDataFrame(rows, "name string, value double")
+    table = frame(splitting_spark, rows, "name string, value double")
     expected = [
         (name, len(values) + 1, len(values), *(np.quantile(values, [0.25, 0.999]).tolist() if values else [None, None]))
         for name, values in groups.items()
@@ -81,14 +81,14 @@ def test_families_follow_long_chains_and_a_ticker_that_many_share(spark):
     rows += [(permno, "SHARED") for permno in range(200, 400)] * 2 + loners
     expected = [(permno, 1, 150, 151) for permno in chain] + [(permno, 200, 200, 1) for permno in range(200, 400)]
     expected += [(500, 500, 1, 0), (501, 501, 1, 0), (502, 502, 1, 0), (503, 503, 1, 1)]
-    assert_rows(ticker_families(spark.createDataFrame(rows, "permno bigint, ticker string")), expected)
+    assert_rows(ticker_families(frame(spark, rows, "permno bigint, ticker string")), expected)
 
 
 def test_sigma_clipping_runs_as_many_passes_as_it_needs(either_spark):
     ever_wider = [(-5.0) ** power for power in range(12)]
     groups = {1: [0.0, 0.1] * 15 + ever_wider, 2: [0.5] * 40, 3: [7.0], 4: [0.25] * 30 + [9.0]}
     rows = [(year, value) for year, values in groups.items() for value in [*values, None]]
-    clipped = sigma_clip(either_spark.createDataFrame(rows, "year int, value double"), "year", "value")
+    clipped = sigma_clip(frame(either_spark, rows, "year int, value double"), "year", "value")
     assert_rows(clipped, [(year, *clip_until_stable(values)) for year, values in groups.items()])
 
 
@@ -104,7 +104,7 @@ def test_least_squares_marks_degenerate_fits(spark):
     rows = [("perfect", a, b, 1 + 2 * a - 3 * b) for a, b in points] + [("perfect", None, 1.0, 1.0)]
     rows += [("flat target", a, b, 0.3) for a, b in points]
     rows += [("flat feature", a, 0.1, b) for a, b in points] + [("collinear", a, 0.3 * a + 0.1, b) for a, b in points]
-    table = spark.createDataFrame(rows, "name string, a double, b double, y double")
+    table = frame(spark, rows, "name string, a double, b double, y double")
     fits = least_squares(table, ["name"], "y", ["a", "b"])
     assert_rows(
         fits.select("name", "observations", "intercept", "a_slope", "b_slope", "b_t", "r_squared"),

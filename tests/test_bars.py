@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rankfolio.operators import census, matrix, resample
 from rankfolio.plans import prices
 from rankfolio.sources.tables import read_table
-from tests.support import assert_rows, bar, land, rows_of
+from tests.support import assert_rows, bar, frame, land, rows_of
 
 
 def test_simple_returns_look_through_a_gap_and_log_returns_do_not(either_spark, tmp_path):
@@ -38,7 +38,7 @@ def test_a_drawdown_runs_from_the_last_equal_peak_to_the_first_recovery(either_s
 
 def test_half_years_are_anchored_at_the_first_month(spark):
     days = [(date(2020, 2, 10), 1.0), (date(2020, 3, 5), 2.0), (date(2020, 8, 31), 4.0), (date(2021, 3, 1), 8.0)]
-    rows = spark.createDataFrame([("A", *day) for day in days], "ticker string, day date, log_return double")
+    rows = frame(spark, [("A", *day) for day in days], "ticker string, day date, log_return double")
     halves = resample.resample_returns_anchored(rows, 6, ["ticker"], "day").drop("ticker")
     ends = [date(2020, 2, 29), date(2020, 8, 31), date(2021, 2, 28), date(2021, 8, 31)]
     assert_rows(halves, zip(ends, [1.0, 6.0, 0.0, 8.0]))

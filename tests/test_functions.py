@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rankfolio.functions import returns, statistics, text
 from rankfolio.functions.periods import FREQUENCIES, from_epoch_seconds
 from rankfolio.settings import LONG_SHORT_MIXES, LOSERS_FIRST, WINNERS_FIRST, Band, SecurityBacktest, TrendSignal
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, frame, rows_of
 
 
 def test_total_return_compounds_whichever_returns_are_valid(spark):
@@ -23,20 +23,20 @@ def test_total_return_compounds_whichever_returns_are_valid(spark):
         (-1.0, None, None, None),
         (None, None, None, None),
     ]
-    days = spark.createDataFrame([case[:2] for case in cases], "ret double, dlret double")
+    days = frame(spark, [case[:2] for case in cases], "ret double, dlret double")
     total = returns.total_return(F.col("ret"), F.col("dlret"))
     assert_rows(days.select("*", total, returns.simple_to_log(total)), cases)
 
 
 def test_marker_tells_a_return_without_a_logarithm_from_a_missing_one(spark):
     cases = [(None, None), (-1.0, -99.999999), (-66.0, -99.999999), (0.0, 0.0)]
-    days = spark.createDataFrame([case[:1] for case in cases], "ret double")
+    days = frame(spark, [case[:1] for case in cases], "ret double")
     assert_rows(days.select("ret", returns.marked_log_return(F.col("ret"))), cases)
 
 
 def test_clip_keeps_nulls_and_drops_infinities(spark):
     values = [-2.0, 0.3, 2.0, None, float("inf"), float("nan")]
-    clipped = spark.createDataFrame([(value,) for value in values], "x double").select(returns.clip(F.col("x"), 0.8))
+    clipped = frame(spark, [(value,) for value in values], "x double").select(returns.clip(F.col("x"), 0.8))
     assert rows_of(clipped) == [(-0.8,), (0.3,), (0.8,), (None,), (None,), (None,)]
 
 
@@ -54,12 +54,12 @@ def test_clip_keeps_nulls_and_drops_infinities(spark):
 def test_periods_end_on_their_last_calendar_day(spark, name, ends):
     frequency, days = FREQUENCIES[name], [date(1969, 12, 29), date(2020, 2, 9), date(2020, 7, 1)]
     period = frequency.period_of("day")
-    result = spark.createDataFrame([(day,) for day in days], "day date").select(period, frequency.end_of(period))
+    result = frame(spark, [(day,) for day in days], "day date").select(period, frequency.end_of(period))
     assert rows_of(result) == [(frequency.period_on(day), date.fromisoformat(end)) for day, end in zip(days, ends)]
 
 
 def test_epoch_seconds_are_read_in_utc_and_never_overflow(splitting_spark):
-    seconds = splitting_spark.createDataFrame([(-1,), (4_102_497_000,), (2**63 - 1,)], "second bigint")
+    seconds = frame(splitting_spark, [(-1,), (4_102_497_000,), (2**63 - 1,)], "second bigint")
     times = seconds.select(from_epoch_seconds(F.col("second")))
     assert rows_of(times) == [(datetime(1969, 12, 31, 23, 59, 59),), (datetime(2100, 1, 1, 14, 30),), (None,)]
 
@@ -81,7 +81,7 @@ def test_only_plain_numbers_and_real_dates_are_read(spark):
         ("2020-02-29", None, date(2020, 2, 29)),
         *[(odd, None, None) for odd in (".", "", "NaN", "1d", "0x10", "2021-02-29", "2020-2-9", "2020-02-29 ")],
     ]
-    fields = spark.createDataFrame([case[:1] for case in cases], "field string")
+    fields = frame(spark, [case[:1] for case in cases], "field string")
     assert_rows(fields.select("field", text.decimal_number(F.col("field")), text.iso_date(F.col("field"))), cases)
 
 

@@ -23,29 +23,29 @@ from rankfolio.settings import (
     SecurityBacktest,
     TrendSignal,
 )
-from tests.support import assert_matches_sql, assert_rows, land, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, frame, land, rows_of, run_sql
 
 WHOLE_MARKET = SecurityBacktest(bands=[(0, 100)])
 
 
 def rank(spark, values, ranking):
-    candidates = spark.createDataFrame([(1, *row) for row in enumerate(values)], "period int, asset int, signal double")
+    candidates = frame(spark, [(1, *row) for row in enumerate(values)], "period int, asset int, signal double")
     return portfolio.rank_assets(candidates, "asset", ranking, most_assets=len(values))
 
 
 def form(spark, rows):
-    panel = spark.createDataFrame(rows, "permno bigint, period int, signal double, log_return double")
+    panel = frame(spark, rows, "permno bigint, period int, signal double, log_return double")
     return Formation.of(panel.withColumns({"is_clipped": F.lit(False), "is_total_loss": F.lit(False)}))
 
 
 def series(spark, returns):
     rows = [("s", *row) for row in enumerate(returns)]
-    return spark.createDataFrame(rows, "strategy string, period int, portfolio_simple_return double")
+    return frame(spark, rows, "strategy string, period int, portfolio_simple_return double")
 
 
 def test_trend_needs_its_whole_lookback(spark):
     rows = [(1, t, t / 100) for t in [*range(1, 15), 16]]
-    panel = spark.createDataFrame(rows, "asset int, period int, log_return double")
+    panel = frame(spark, rows, "asset int, period int, log_return double")
     trends = signals.with_trends(panel, ["asset"], {"lagged": TrendSignal(lag=1), "unlagged": TrendSignal(lag=0)})
     assert_rows(
         trends.where("period > 10").select("period", "lagged", "unlagged"),
@@ -54,7 +54,8 @@ def test_trend_needs_its_whole_lookback(spark):
 
 
 def test_a_price_is_carried_for_two_periods(spark):
-    totals = spark.createDataFrame(
+    totals = frame(
+        spark,
         [(1, 1, 7.0, date(2020, 1, 9)), (1, 5, 9.0, date(2020, 5, 1))],
         "permno bigint, period int, last_price double, first_date date",
     )
@@ -132,7 +133,8 @@ def test_performance_figures(spark, returns, expected):
     [([0.01, -0.02, 0.04], (2.0, 1.0, 0.014592, 0.103923, 1.360783)), ([0.01], (None,) * 5)],
 )
 def test_relative_figures_of_a_strategy_that_doubles_its_benchmark(spark, market, expected):
-    aligned = spark.createDataFrame(
+    aligned = frame(
+        spark,
         [("s", "b", 2 * value, value) for value in market],
         "strategy string, benchmark_name string, strategy_return double, benchmark_return double",
     )
@@ -169,7 +171,7 @@ def test_a_long_short_return_is_the_weighted_sum_of_its_legs(spark, odd_dir):
 def test_a_bar_backtest_can_be_restricted_to_a_table_of_tickers(spark, odd_dir, odd_tables, tmp_path):
     tickers = ["H", "K", "NULL"]
     folder = land(tmp_path, price_bars=[row for row in odd_tables["price_bars"] if row[0] in tickers])
-    universe = spark.createDataFrame([(ticker,) for ticker in tickers], "ticker string")
+    universe = frame(spark, [(ticker,) for ticker in tickers], "ticker string")
     result = bar_strategies.reversal_backtest(spark, odd_dir, tickers=universe)
     assert_matches_sql(result, bar_strategies_sql.REVERSAL_BACKTEST, folder)
 

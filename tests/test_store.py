@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rankfolio.sources import store
 from rankfolio.sources.scratch import materialize, scratch_folder
 from rankfolio.sources.warehouse import Warehouse, as_percentage, as_ratio
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 SCHEMA = "name string, day int, amount double"
 
@@ -22,7 +22,7 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: spark.createDataFrame(list(values), SCHEMA).coalesce(1)
+    return lambda *values: frame(spark, list(values), SCHEMA).coalesce(1)
 
 
 def test_create_makes_a_typed_empty_table_and_keeps_an_existing_one(table, rows):
@@ -115,7 +115,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_a_report_is_an_aligned_text_table(spark, tmp_path):
     schema = "strategy string, gain double, ratio double"
-    summary = spark.createDataFrame([("b", None, 2.0), ("a", -0.12345, 0.5)], schema)
+    summary = frame(spark, [("b", None, 2.0), ("a", -0.12345, 0.5)], schema)
     figures = {"annual gain": as_percentage("gain"), "ratio": as_ratio("ratio")}
     folder = Warehouse(spark, str(tmp_path)).write_report("gains", summary, ["strategy"], figures)
     (report,) = Path(folder).glob("*.txt")
