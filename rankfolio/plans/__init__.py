@@ -1,6 +1,6 @@
 """Batch jobs. Each takes a session and the folder of the source tables, and returns a DataFrame.
 
 Jobs that store their result take a ``store_dir``; without one they write to a new folder under
-``spark.checkpoint.dir``. Each ``*_sql`` module restates the results of its neighbour
-in plain DuckDB SQL, for the tests.
+``spark.checkpoint.dir``. Each ``*_sql`` module restates the results of its neighbour in plain DuckDB SQL, for the
+tests.
 """
