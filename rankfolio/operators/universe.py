@@ -11,11 +11,11 @@ from rankfolio.functions.periods import MONTHLY, midnight
 # Average prices are compared after rounding, so that summation order cannot decide a tie with the minimum.
 PRICE_DECIMALS = 9
 
-Assets = DataFrame | Collection | None
+Assets = DataFrame | Collection | str | int | None
 
 
 def restrict(rows: DataFrame, asset: str, assets: Assets) -> DataFrame:
-    """Keep the rows of some assets: a table with the column ``asset``, a list of ids, or ``None`` for all.
+    """Keep the rows of some assets: a table with the column ``asset``, one id, a list of ids, or ``None`` for all.
 
     A list is pushed down to the scan. A table is joined, so it can be of any size.
     """
@@ -23,7 +23,7 @@ def restrict(rows: DataFrame, asset: str, assets: Assets) -> DataFrame:
         return rows
     if isinstance(assets, DataFrame):
         return rows.join(assets.select(asset), asset, "left_semi").select(*rows.columns)
-    return rows.where(F.col(asset).isin([assets] if isinstance(assets, str) else list(assets)))
+    return rows.where(F.col(asset).isin([assets] if isinstance(assets, str | int) else list(assets)))
 
 
 def ticker_profiles(bars: DataFrame, last_month: int, months: int, price_start: date) -> DataFrame:
