@@ -31,3 +31,18 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     filesystem, location = locate(spark, pattern)
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+
+
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes of a file, or None for a folder."""
+    filesystem, location = locate(spark, path)
+    status = filesystem.getFileStatus(location)
+    return status.getLen() if status.isFile() else None
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not in use."""
+    filesystem, location = locate(spark, path)
+    _, new_location = locate(spark, new_path)
+    if filesystem.exists(new_location) or not filesystem.rename(location, new_location):
+        raise OSError(f"cannot rename {path} to {new_path}")

@@ -2,11 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rankfolio.sources import filesystem
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -15,25 +23,83 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rankfolio-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``. Only a local master may leave that setting out."""
+    return filesystem.join(_shared_root(spark), f"rankfolio-{spark.sparkContext.applicationId}")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's folder under ``spark.checkpoint.dir``."""
-    application = f"rankfolio-{spark.sparkContext.applicationId}"
-    return filesystem.join(_shared_root(spark), application, f"{purpose}-{uuid.uuid4().hex}")
+    """An unused path in this application's scratch space."""
+    return filesystem.join(scratch_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path whose contents go when the enclosing ``scratch_scope`` ends, or else the application."""
+    parent = scratch_folder(spark, purpose)
+    storage, new_folder = filesystem.locate(spark, parent)
+    storage.mkdirs(new_folder)
+    if (folders := _scope_folders.get()) is None:
+        storage.deleteOnExit(new_folder)
+    else:
+        folders.append(parent)
+    return filesystem.join(parent, "files")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the temporary folders that this thread makes inside the block. Nothing may read them afterwards."""
+    folders: list[str] = []
+    outer = _scope_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(outer)
+        for folder in folders:
+            storage, own_folder = filesystem.locate(spark, folder)
+            storage.delete(own_folder, True)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Cut the lineage of a result by writing it as Parquet and reading it back.
+    """Cut the lineage of a result by writing it to a ``temporary_folder`` as Parquet and reading it back.
 
     Unlike ``checkpoint()``, this lets each reader prune columns and skip row groups, and it gives the optimizer the
-    true size of the result when it chooses how to join it. The folder is new, and goes when the application ends.
+    true size of the result when it chooses how to join it.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    rows.write.mode("errorifexists").parquet(path)
-    storage, new_folder = filesystem.locate(spark, path)
-    storage.deleteOnExit(new_folder)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, temporary_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop each query's shuffle files when the query ends, unless the session has chosen for itself."""
+    is_unset = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if is_unset:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
+def frees_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result at once and free all the space that it needed on the way.
+
+    This suits operators whose result is far smaller than their working data. The first argument must be a DataFrame.
+    """
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        spark = rows.sparkSession
+        result_path = temporary_folder(spark, "result")
+        with scratch_scope(spark), _dropping_shuffle_files(spark):
+            return _write_and_read(operator(rows, *args, **kwargs), result_path)
+
+    return run

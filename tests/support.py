@@ -1,7 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
@@ -43,13 +43,13 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
     return spark.createDataFrame(_arrow_table(rows, schema), schema)
 
 
-def land(data_dir: Path, **tables: Iterable[Sequence]) -> str:
+def land(data_dir: Path, schemas: Mapping[str, str] = SOURCE_SCHEMAS, **tables: Iterable[Sequence]) -> str:
     """Add one Parquet file of rows to each named source table of a folder, and return the folder."""
     for name, rows in tables.items():
         folder = Path(data_dir, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         part = folder / f"part-{len(list(folder.iterdir()))}.parquet"
-        pq.write_table(_arrow_table(rows, SOURCE_SCHEMAS[name]), part)
+        pq.write_table(_arrow_table(rows, schemas[name]), part)
     return str(data_dir)
 
 
@@ -84,11 +84,9 @@ def check_ahead(request: pytest.FixtureRequest, check: Callable, parameter: str
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     """Run DuckDB SQL over the source tables of a folder."""
     connection = duckdb.connect()
-    for name in SOURCE_SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection.execute(sql)
 
 

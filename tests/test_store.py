@@ -103,7 +103,7 @@ def test_matching_is_whole_whether_or_not_its_values_are_pushed_down(spark, tmp_
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     (path,) = materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir")
     assert root.removeprefix("file:") in path
 
 
