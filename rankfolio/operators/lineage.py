@@ -1,60 +1,29 @@
-"""Families of securities that are connected through shared or reused tickers.
-
-Components are found by alternating the large-star and small-star steps of Kiveris et al., "Connected Components in
-MapReduce and Beyond" (2014). The number of links never grows, and a chain of n securities collapses in about log n
-passes. Each step is an aggregate and a join, so no task gathers the neighbours of a security.
-"""
+"""Families of securities that are connected through shared or reused tickers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankfolio.sources.scratch import materialize
-
-
-def _with_least_neighbour(links: DataFrame, end: str) -> DataFrame:
-    """Add ``least``, the least node that one end of each link is linked down to; null if there is none."""
-    least = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
-    return links.join(least, end, "left")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link's lower end to that end's least neighbour."""
-    return _with_least_neighbour(links, "low").select("high", F.coalesce("least", "low").alias("low")).distinct()
+from rankfolio.operators.components import connected_components
+from rankfolio.operators.skew import join_lookup
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Leave each node linked to its least neighbour only, and link its other lower neighbours to that one."""
-    high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return _with_least_neighbour(links, "high").select(high.alias("high"), F.col("least").alias("low")).distinct()
+def _least_users(names: DataFrame) -> DataFrame:
+    return names.where(F.col("ticker") != "").groupBy("ticker").agg(F.min("permno").alias("least_user"))
 
 
-def _is_settled(links: DataFrame) -> bool:
-    """Whether every component is a star, in which a node with a link down has no other link."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, links_down)")
-    nodes = ends.groupBy("node").agg(F.count("*").alias("links"), F.bool_or("links_down").alias("links_down"))
-    return nodes.where("links_down AND links > 1").isEmpty()
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """From links ``(high, low)`` with ``high > low``, link every node but a component's least to that least node."""
-    links = materialize(links.distinct(), "links")
-    while not _is_settled(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    return links
+def ticker_links(names: DataFrame) -> DataFrame:
+    """Link each user of a ticker to its least user, which connects them all without listing their pairs."""
+    uses = names.where(F.col("ticker") != "").select("permno", "ticker")
+    return join_lookup(uses, _least_users(names), ["ticker"]).select("permno", "least_user")
 
 
 def ticker_families(names: DataFrame) -> DataFrame:
     """Per security: the least ``permno`` of its family, and how many securities and tickers the family has."""
-    uses = names.where(F.col("ticker") != "").select("permno", "ticker")
-    # Linking each user of a ticker to its least user connects them all without listing their pairs.
-    tickers = uses.groupBy("ticker").agg(F.min("permno").alias("low"))
-    links = uses.distinct().join(tickers, "ticker").where("permno > low").select(F.col("permno").alias("high"), "low")
-    roots = connected_components(links).select(F.col("high").alias("permno"), F.col("low").alias("root"))
-
-    owned = tickers.groupBy(F.col("low").alias("permno")).agg(F.count("*").alias("tickers"))
+    roots = connected_components(ticker_links(names)).withColumnRenamed("node", "permno")
+    owned = _least_users(names).groupBy(F.col("least_user").alias("permno")).agg(F.count("*").alias("tickers"))
     securities = names.select("permno").distinct().join(roots, "permno", "left").join(owned, "permno", "left")
     members = securities.withColumn("family_id", F.coalesce("root", "permno"))
     families = members.groupBy("family_id").agg(
         F.count("*").alias("family_size"), F.sum(F.zeroifnull("tickers")).alias("family_tickers")
     )
-    return members.join(families, "family_id").select("permno", "family_id", "family_size", "family_tickers")
+    return join_lookup(members, families, ["family_id"]).select("permno", "family_id", "family_size", "family_tickers")

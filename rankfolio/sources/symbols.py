@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankfolio.functions.text import is_json_string_or_null, parse_json_document, trim_white_space, valid_document
+from rankfolio.operators.skew import join_lookup
 
 # The list that spans all exchanges. Every other list name is an exchange.
 COMBINED_LIST = "all"
@@ -41,7 +42,7 @@ def with_exchange_count(symbols: DataFrame) -> DataFrame:
     """Add the number of exchanges that list each symbol."""
     listings = symbols.where(F.col("list_name") != COMBINED_LIST)
     counts = listings.groupBy("symbol").agg(F.count_distinct("list_name").cast("int").alias("exchange_count"))
-    return symbols.join(counts, "symbol", "left").select(*symbols.columns, "exchange_count").fillna(0, "exchange_count")
+    return join_lookup(symbols, counts, ["symbol"], "left").fillna(0, "exchange_count")
 
 
 def listed_tickers(files: DataFrame) -> DataFrame:
