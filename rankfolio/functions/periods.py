@@ -8,8 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = date(1970, 1, 1)
-# Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.
-_EPOCH_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
+# A timestamp is a 64-bit count of microseconds, which reaches about 292,000 years either way.
+_MAX_TIMESTAMP_SECONDS = (2**63 - 1) // 1_000_000
 
 
 @dataclass(frozen=True)
@@ -85,9 +85,14 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
+def fits_timestamp(seconds: Column) -> Column:
+    """Whether a timestamp can hold these epoch seconds."""
+    return seconds.between(-_MAX_TIMESTAMP_SECONDS, _MAX_TIMESTAMP_SECONDS)
+
+
 def from_epoch_seconds(seconds: Column) -> Column:
-    """Epoch seconds as a UTC wall-clock time, whatever the session's zone. Null outside the years 1 to 9999."""
-    return F.when(seconds.between(*_EPOCH_SECONDS_RANGE), midnight(_EPOCH) + seconds.cast("interval second"))
+    """Epoch seconds as a UTC wall-clock time, whatever the session's zone. See ``fits_timestamp``."""
+    return midnight(_EPOCH) + seconds.cast("interval second")
 
 
 def utc_wall_clock(instant: Column) -> Column:

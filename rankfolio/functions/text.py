@@ -1,5 +1,7 @@
 """Cleaning and strict parsing of landed text."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected_text",
 }
+_WRAPPER_KEYS = [secrets.token_hex(8), secrets.token_hex(8)]
 
 
 def trim_white_space(text: Column) -> Column:
@@ -32,16 +35,19 @@ def parse_json_document(text: Column, data_type: str) -> Column:
     """Parse text as one JSON value of a declared type. Give the result to ``valid_document``.
 
     Spark stops reading after the first value and would accept trailing junk. The text is therefore wrapped in an
-    array that must end up with one element, followed by a closing field that the parser must reach.
+    array that must end up with one element, inside a map that must end up with exactly its two random keys. Text
+    that closes the array or the map itself cannot restore them.
     """
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
-    return F.from_json(wrapped, f"documents array<{data_type}>, complete boolean, rejected_text string", _STRICT_JSON)
+    first, last = _WRAPPER_KEYS
+    wrapped = F.concat(F.lit(f'{{"wrapper":{{"{first}":['), text, F.lit(f'],"{last}":[]}}}}'))
+    return F.from_json(wrapped, f"wrapper map<string, array<{data_type}>>, rejected_text string", _STRICT_JSON)
 
 
 def valid_document(parsed: Column) -> Column:
     """The value read by ``parse_json_document``; null if the text was cut off, had junk or broke the declared type."""
-    is_valid = parsed["complete"] & parsed["rejected_text"].isNull() & (F.array_size(parsed["documents"]) == 1)
-    return F.when(is_valid, F.get(parsed["documents"], 0))
+    documents = F.get(F.map_values(parsed["wrapper"]), 0)
+    is_intact = (F.map_keys(parsed["wrapper"]) == F.lit(_WRAPPER_KEYS)) & (F.array_size(documents) == 1)
+    return F.when(is_intact & parsed["rejected_text"].isNull(), F.get(documents, 0))
 
 
 def is_json_string_or_null(value: Column) -> Column:

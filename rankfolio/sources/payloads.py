@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankfolio.functions.periods import from_epoch_seconds
+from rankfolio.functions.periods import fits_timestamp, from_epoch_seconds
 from rankfolio.functions.text import is_json_string_or_null, parse_json_document, valid_document
 from rankfolio.sources.schemas import BAR_VALUES
 
@@ -71,15 +71,16 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Judge every payload, without ever failing on a bad one.
 
     Each row keeps its ids and gains ``status``, ``reason`` and ``raw_bars``, the array ``seconds``, and one array for
-    each bar value.
+    each bar value. A time that no timestamp can hold makes its payload malformed, so no bar is ever lost unnoticed.
     """
     length = F.array_size("seconds")
     is_ragged = reduce(or_, [F.array_size(column) != length for column in BAR_VALUES])
+    has_impossible_time = ~fits_timestamp(F.array_min("seconds")) | ~fits_timestamp(F.array_max("seconds"))
     status = (
         F.when(~F.col("is_well_formed"), MALFORMED)
         .when(F.col("has_error"), PROVIDER_ERROR)
         .when(length.isNull() | (length == 0), EMPTY)
-        .when(is_ragged, MALFORMED)
+        .when(is_ragged | has_impossible_time, MALFORMED)
         .otherwise(OK)
     )
     provider_reason = F.when(F.col("description") != "", F.col("description")).otherwise(PROVIDER_ERROR_REASON)
@@ -100,12 +101,12 @@ def flatten(parsed: DataFrame) -> DataFrame:
     positions = parsed.where(F.col("status") == OK).select(
         *_IDENTITY, *BAR_VALUES, F.posexplode("seconds").alias("position", "second")
     )
-    return positions.select(
+    return positions.where("second IS NOT NULL").select(
         *_IDENTITY,
         "position",
         from_epoch_seconds(F.col("second")).alias("bar_time"),
         *[F.get(column, "position").alias(column) for column in BAR_VALUES],
-    ).where("bar_time IS NOT NULL")
+    )
 
 
 def broken_tickers(parsed: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def broken_tickers(parsed: DataFrame) -> DataFrame:
 
 def ticker_errors(parsed: DataFrame, tickers: DataFrame) -> DataFrame:
     """Add ``error_text`` to tickers: why their payloads give no whole history, or null if they do."""
-    has_bar = F.exists("seconds", lambda second: from_epoch_seconds(second).isNotNull())
+    has_bar = F.exists("seconds", lambda second: second.isNotNull())
     usable = parsed.where((F.col("status") == OK) & has_bar)
     answered = usable.select("ticker", F.lit(True).alias("has_bars")).distinct()
     judged = tickers.join(broken_tickers(parsed), "ticker", "left").join(answered, "ticker", "left")

@@ -41,11 +41,27 @@ def test_payloads_are_classified_strictly(spark, tmp_path):
         (chart_body([1], [float("nan")]), MALFORMED),
         *[(body, MALFORMED) for body in (None, "", "null", "[{}]", "<html>", "{'chart': {}}", usable[:-1])],
         *[(usable + junk, MALFORMED) for junk in ("}", " x", usable, ', "more": 1')],
+        *[(usable + junk, MALFORMED) for junk in ('],"x":[1', '],"x":[', '],"complete":true} <html>', "]}}", ",null")],
+        *[(usable + junk, MALFORMED) for junk in (']},"x":{"y":[1', ']},"wrapper":{"x":[' + usable)],
+        (chart_body([1, 2**63 - 1], [1, 2]), MALFORMED),
+        (chart_body([-9_223_372_036_855, None], [1, 2]), MALFORMED),
     ]
     statuses = ingest.chart_payload_status(spark, land_payloads(tmp_path, *[body for body, _ in cases]))
     assert_rows(statuses.drop("ticker"), [(number, *expected) for number, (_, expected) in enumerate(cases)])
 
 
+def test_no_timestamp_of_a_usable_payload_is_lost(spark, tmp_path):
+    seconds = [-9_223_372_036_854, 1_700_000_000, 1_700_000_000_000, 9_223_372_036_854]
+    folder = land_payloads(tmp_path, chart_body(seconds, [1.0] * 4))
+    land(tmp_path, symbol_files=[("all.txt", "all", "txt", "A")])
+    for job in (ingest.chart_payload_bars, ingest.incremental_ingest, stream_payload_ingest):
+        assert_rows(job(spark, folder).selectExpr("unix_seconds(timestamp(bar_time))"), [(value,) for value in seconds])
+
+
+def test_a_symbol_list_cannot_close_its_own_array_and_open_another(spark, tmp_path):
+    assert ingest.symbol_lists(spark, land(tmp_path, symbol_files=[("f", "east", "json", '["A"]],"x":["B"')])).isEmpty()
+
+
 def test_close_stands_in_only_for_a_whole_missing_adjusted_series(spark, tmp_path):
     seconds, closes = [60, 0, 60, None], [1.0, 2.0, 3.0, 4.0]
     adjusted = [None, 7.0, 8.0, 9.0]
