@@ -35,7 +35,7 @@ def _bar_findings(bars: DataFrame) -> DataFrame:
 def bar_defects(bars: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per ticker: repeats, restatements, bad prices, inverted ranges, the longest gap, and whether it is loaded."""
     checked = bars.selectExpr("ticker", "bar_time", "loaded_at", "adj_close", "high_price < low_price AS is_inverted")
-    parts = take_census(bars, "ticker", "bar_time").split(checked)
+    parts = take_census(bars, "ticker").split(checked)
     totals = [F.sum(name).alias(name) for name in DEFECT_COUNTS]
 
     def per_ticker(findings: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ a day, and what a day needs from its past comes from a second window over one su
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rankfolio.functions.returns import in_units, price_log_return, price_return
 from rankfolio.operators.census import Census, Split, take_census
-from rankfolio.operators.ordering import keep_first
+from rankfolio.operators.ordering import keep_first, number_rows
 from rankfolio.sources.schemas import BAR_VALUES
 
 # Drawdowns that agree to this many decimals are equally deep, and the earlier one counts.
@@ -41,12 +41,28 @@ def first_stored(bars: DataFrame, columns: Sequence[str] = BAR_VALUES) -> DataFr
     )
 
 
+def merged_bar_values() -> list[Column]:
+    """The aggregates that merge bars with different times into one. Each is null only if all its values are."""
+
+    def time_with(column: str) -> Column:
+        return F.when(F.isnotnull(column), F.col("bar_time"))
+
+    return [
+        F.min_by("open_price", time_with("open_price")).alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", time_with("close_price")).alias("close_price"),
+        F.sum("volume").alias("volume"),
+        F.max_by("adj_close", time_with("adj_close")).alias("adj_close"),
+    ]
+
+
 def counted_bars(bars: DataFrame, precedence: Sequence[str] = ("loaded_at",), census: Census | None = None) -> Split:
     """Keep, of each ticker's bars with the same time, the first by the ``precedence`` columns, and drop those.
 
     The ordinary bars come out partitioned by ticker, and the heavy ones by ticker and day.
     """
-    parts = (census or take_census(bars, "ticker", "bar_time")).split(bars)
+    parts = (census or take_census(bars, "ticker")).split(bars)
     previous_time = F.lag("bar_time").over(Window.partitionBy("ticker").orderBy("bar_time", *precedence))
     marked = parts.ordinary.withColumn("_repeats", previous_time.eqNullSafe(F.col("bar_time")))
     ordinary = marked.where("NOT _repeats").drop("_repeats", *precedence)
@@ -58,6 +74,19 @@ def counted_bars(bars: DataFrame, precedence: Sequence[str] = ("loaded_at",), ce
     return Split(ordinary, dated.where("ticker IS NOT NULL AND _day IS NOT NULL").drop(*precedence).repartition(*_DAY))
 
 
+def number_bars(bars: DataFrame) -> DataFrame:
+    """Add ``row_no``, which numbers all stored rows of each ticker from 1, by ``bar_time`` and then ``loaded_at``."""
+    parts, order = take_census(bars, "ticker").split(bars), ["bar_time", "loaded_at"]
+    row_no = F.row_number().over(Window.partitionBy("ticker").orderBy(*order)).cast("bigint")
+    ordinary = parts.ordinary.withColumn("row_no", row_no)
+    if parts.heavy is None:
+        return ordinary
+    # The position in the scan lets the sort split a bar that is stored a great many times.
+    scanned = parts.heavy.withColumn("_scan_position", F.monotonically_increasing_id())
+    heavy = number_rows(scanned, _TICKER, [*order, "_scan_position"])
+    return Split(ordinary, heavy.withColumn("row_no", F.col("rank_pos") + 1)).rows()
+
+
 def with_bar_returns(bars: Split, price: str = "adj_close") -> Split:
     """Add ``daily_return`` and ``log_return`` from bar to bar to ``counted_bars``.
 

@@ -12,9 +12,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankfolio.operators.skew import join_lookup
+from rankfolio.sources.scratch import materialize
+
 MAX_GROUP_ROWS_SETTING = "spark.rankfolio.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
-# With more heavy assets than this, none is singled out and all are treated as heavy.
+# Up to this many heavy assets are listed in a filter that reaches the scan. More are joined as a table.
 MAX_NAMED_HEAVY_ASSETS = 1_000
 
 
@@ -44,17 +47,21 @@ class Split:
 
 @dataclass(frozen=True)
 class Census:
-    """The number of ``assets``, the span and the lazy list of ``days`` with rows, and a test for heavy assets."""
+    """The number of ``assets``, the span and the lazy list of ``days`` with rows, and the ``heavy`` assets."""
 
+    asset: str
     assets: int
     first_day: date | None
     last_day: date | None
     days: DataFrame
-    is_heavy: Column | None
+    heavy: list | DataFrame
 
     def split(self, rows: DataFrame) -> Split:
-        """Set the heavy assets' rows apart. Both filters reach the scan."""
-        return Split(rows) if self.is_heavy is None else Split(rows.where(~self.is_heavy), rows.where(self.is_heavy))
+        """Set the heavy assets' rows apart."""
+        if isinstance(self.heavy, DataFrame):
+            return Split(*(join_lookup(rows, self.heavy, [self.asset], how) for how in ("left_anti", "left_semi")))
+        is_heavy = F.col(self.asset).isin(self.heavy)
+        return Split(rows.where(~is_heavy), rows.where(is_heavy)) if self.heavy else Split(rows)
 
     def thin(self, rows: DataFrame) -> DataFrame:
         """Drop the exact copies among the heavy assets' rows, with a map-side aggregate."""
@@ -62,22 +69,24 @@ class Census:
         return rows if parts.heavy is None else parts.ordinary.union(parts.heavy.distinct())
 
 
-def take_census(rows: DataFrame, asset: str, time: Column | str) -> Census:
-    """Count the rows of each asset. Only the heavy assets, up to a fixed number, are collected by name."""
+def take_census(rows: DataFrame, asset: str, time: Column | str | None = None, size: Column | None = None) -> Census:
+    """Count the rows of each asset, or aggregate their ``size``. Without ``time``, the census has no days."""
+    time = F.lit(None).cast("date") if time is None else time
     span = F.min(time).alias("first"), F.max(time).alias("last")
-    per_asset = rows.groupBy(asset).agg(F.count("*").alias("size"), *span)
+    per_asset = rows.groupBy(asset).agg((F.count("*") if size is None else size).alias("size"), *span)
     extent = [F.count("*").alias("assets"), F.expr("date(min(first)) AS first"), F.expr("date(max(last)) AS last")]
-    name_if_heavy = F.when(F.col("size") > max_group_rows(rows.sparkSession), F.col(asset)).alias("heavy")
-    groups = per_asset.groupBy(name_if_heavy).agg(*extent).take(MAX_NAMED_HEAVY_ASSETS + 2)
+    is_heavy = F.col("size") > max_group_rows(rows.sparkSession)
+    by_heavy_asset = per_asset.groupBy(F.when(is_heavy, F.col(asset)).alias("heavy")).agg(*extent)
+    groups = by_heavy_asset.take(MAX_NAMED_HEAVY_ASSETS + 2)
     heavy = [group.heavy for group in groups if group.heavy is not None]
     if len(heavy) > MAX_NAMED_HEAVY_ASSETS:
-        groups, is_heavy = per_asset.agg(*extent).collect(), F.lit(True)
-    else:
-        is_heavy = F.col(asset).isin(heavy) if heavy else None
+        stored = materialize(per_asset, "census")
+        groups, heavy = stored.agg(*extent).collect(), materialize(stored.where(is_heavy).select(asset), "heavy")
     return Census(
+        asset=asset,
         assets=sum(group.assets for group in groups),
         first_day=min((group.first for group in groups if group.first), default=None),
         last_day=max((group.last for group in groups if group.last), default=None),
         days=rows.select(F.to_date(time).alias("day")).where("day IS NOT NULL").distinct(),
-        is_heavy=is_heavy,
+        heavy=heavy,
     )

@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankfolio.operators.bars import first_stored
 from rankfolio.operators.ordering import number_rows
 from rankfolio.sources.scratch import materialize
 
-# A pivot has one column per ticker, and Spark plans slowly beyond a few thousand columns.
-MAX_PIVOT_TICKERS = 2000
 # The filled cells of a sheet's row are tracked in the bits of one bigint.
 MAX_SHEET_WIDTH = 64
 
@@ -20,43 +19,55 @@ def _rejecting_repeats(value: Column, is_unique: Column) -> Column:
     return F.when(is_unique, value).otherwise(F.raise_error(F.concat(F.lit(_REPEATED_KEY), F.col("bar_time"))))
 
 
-def pivot_tickers(bars: DataFrame, column: str, tickers: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``bar_time`` and one column per ticker, for a universe small enough to work on in a notebook.
+def require_unique_bars(bars: DataFrame) -> DataFrame:
+    """The stored bars unchanged, in a query that fails if any ticker and time is stored twice."""
+    return first_stored(bars).where(_rejecting_repeats(F.lit(True), F.col("stored_copies") == 1)).select(*bars.columns)
 
-    Two bars with the same ticker and time fail the query. For more tickers, use ``ticker_sheets``.
+
+def pivot_tickers(bars: DataFrame, column: str, tickers: Sequence[str]) -> DataFrame:
+    """One row per ``bar_time`` and one column for each of the given tickers, in their order.
+
+    Two bars with the same ticker and time fail the query. For all tickers of a large table, use ``ticker_sheets``.
     """
-    if tickers is None:
-        found = bars.select("ticker").distinct().orderBy("ticker").take(MAX_PIVOT_TICKERS + 1)
-        tickers = [row.ticker for row in found]
-    if len(tickers) > MAX_PIVOT_TICKERS:
-        raise ValueError(f"a pivot holds at most {MAX_PIVOT_TICKERS} tickers; use ticker_sheets for more")
-    wanted = bars.where(F.col("ticker").isin(list(tickers)))
+    names = list(dict.fromkeys(tickers))
+    wanted = bars.where(F.col("ticker").isin(names))
     cells = wanted.groupBy("ticker", "bar_time").agg(_rejecting_repeats(F.max(column), F.count("*") == 1).alias("cell"))
-    return cells.groupBy("bar_time").pivot("ticker", list(tickers)).agg(F.max("cell"))
+    return cells.groupBy("bar_time").pivot("ticker", names).agg(F.max("cell"))
+
+
+def _sheet_slots(bars: DataFrame, width: int) -> DataFrame:
+    """Each ticker's ``sheet``, its ``slot`` there and the ``sheet_width``."""
+    days = F.date_diff(F.max("bar_time"), F.min("bar_time")) + 1
+    profiles = bars.groupBy("ticker").agg((F.count("*") > days).alias("is_intraday"), F.count("*").alias("rows"))
+    position = F.col("rank_pos")
+    sheet = F.when(F.col("is_intraday"), position).otherwise(F.floor(position / width))
+    placed = number_rows(profiles, [], ["is_intraday", "rows", "ticker"]).select("ticker", sheet.alias("sheet"))
+    in_sheet = Window.partitionBy("sheet")
+    slot = F.row_number().over(in_sheet.orderBy("ticker")) - 1
+    return materialize(placed.withColumns({"slot": slot, "sheet_width": F.count("*").over(in_sheet)}), "slots")
 
 
-def ticker_sheets(bars: DataFrame, column: str, tickers: DataFrame, width: int = 32) -> DataFrame:
-    """The matrix of any number of ``tickers``, cut into sheets of ``width`` columns so that no row grows with them.
+def ticker_sheets(bars: DataFrame, column: str, width: int = 32) -> DataFrame:
+    """The matrix of any number of tickers, cut into sheets of up to ``width`` so that no row grows with them.
 
-    There is one row per ``sheet`` and ``bar_time`` at which any of the sheet's tickers has a bar. ``tickers`` is the
-    sheet's header, in sorted order, and ``cells`` holds one value for each of them, null where there is no bar. Two
-    bars with the same ticker and time fail the query.
+    Each ``sheet`` has a header row without a ``bar_time``, whose ``tickers`` are sorted. It has another row for each
+    time at which any of them has a bar, whose ``cells`` hold one value per ticker. To leave few cells empty, a sheet
+    takes tickers with about equally many bars, and one with more bars than days has a sheet to itself.
+    Two bars with the same ticker and time fail the query.
     """
     if not 1 <= width <= MAX_SHEET_WIDTH:
         raise ValueError(f"width must lie between 1 and {MAX_SHEET_WIDTH}, not {width}")
-    position = F.col("rank_pos")
-    numbered = number_rows(tickers.select("ticker").distinct(), [], ["ticker"])
-    places = F.floor(position / width).alias("sheet"), (position % width).cast("int").alias("slot")
-    slots = materialize(numbered.select("ticker", *places), "slots")
+    values = materialize(bars.select("ticker", "bar_time", column), "values")
+    slots = _sheet_slots(values, width)
     headers = slots.groupBy("sheet").agg(F.sort_array(F.collect_list("ticker")).alias("tickers"))
 
     # Narrow cells are shuffled and then spread into rows. A partial aggregate would shuffle mostly empty rows.
-    placed = bars.join(slots, "ticker").select("sheet", "bar_time", "slot", column).repartition("sheet", "bar_time")
+    placed = values.join(slots, "ticker").drop("ticker").repartition("sheet", "bar_time")
     row = F.array(*[F.max(F.when(F.col("slot") == slot, F.col(column))) for slot in range(width)])
     is_unique = F.bit_count(F.bit_or(F.expr("shiftleft(1L, slot)"))) == F.count("*")
-    rows = placed.groupBy("sheet", "bar_time").agg(_rejecting_repeats(row, is_unique).alias("cells"))
-    cells = F.slice("cells", 1, F.array_size("tickers"))
-    return rows.join(headers, "sheet", "left").select("bar_time", "sheet", "tickers", cells.alias("cells"))
+    cells = _rejecting_repeats(F.slice(row, 1, F.max("sheet_width").cast("int")), is_unique)
+    rows = placed.groupBy("sheet", "bar_time").agg(cells.alias("cells"))
+    return rows.unionByName(headers, allowMissingColumns=True).select("bar_time", "sheet", "tickers", "cells")
 
 
 def pack_by_time(bars: DataFrame, column: str) -> DataFrame:

@@ -8,11 +8,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankfolio.functions.periods import MONTHLY, Frequency, FrequencyByRow
+from rankfolio.functions.periods import DAILY, MONTHLY, QUARTERLY, WEEKLY, YEARLY, Frequency, FrequencyByRow
 from rankfolio.functions.returns import price_log_return, price_return
+from rankfolio.operators.bars import merged_bar_values
 from rankfolio.operators.calendar import fill_periods
+from rankfolio.operators.reshape import for_each
 
 RETURN_TYPES = ("log", "simple")
+# The lengths of resampled bars, as a number of calendar periods.
+BAR_LENGTHS = {
+    "day": (1, DAILY),
+    "week": (1, WEEKLY),
+    "month": (1, MONTHLY),
+    "quarter": (1, QUARTERLY),
+    "six_months": (6, MONTHLY),
+    "year": (1, YEARLY),
+}
 
 
 def summed_returns(
@@ -79,3 +90,28 @@ def last_prices(
     priced_time = F.when(F.col(price).isNotNull(), F.col(time))
     grouped = rows.groupBy(*by, frequency.period_of(time).alias("period"))
     return grouped.agg(F.max_by(price, priced_time).alias(price), F.max(time).alias(time))
+
+
+def resample_bars(bars: DataFrame, lengths: Sequence[str]) -> DataFrame:
+    """Merge distinct bars with a ``log_return`` into one per ticker, ``frequency`` of ``BAR_LENGTHS`` and ``period``.
+
+    A bar of several calendar periods is anchored so that a ticker's first one ends with its first period. ``bars``
+    counts the merged bars, and ``summed_log_return`` is 0 for a period without returns.
+    """
+    if not lengths or set(lengths) - set(BAR_LENGTHS):
+        raise ValueError(f"unsupported frequencies {list(lengths)}; choose from {', '.join(BAR_LENGTHS)}")
+    chosen = {name: BAR_LENGTHS[name] for name in lengths}
+    units = FrequencyByRow("frequency", {name: unit for name, (_, unit) in chosen.items()})
+    totals = F.count("*").alias("bars"), *merged_bar_values(), F.sum("log_return").alias("log_return")
+    days = bars.groupBy("ticker", F.to_date("bar_time").alias("day")).agg(*totals).withColumnRenamed("day", "bar_time")
+    started = days.withColumn("first_time", F.min("bar_time").over(Window.partitionBy("ticker")))
+    copies = for_each(started, [{"frequency": name, "step": step} for name, (step, _) in chosen.items()])
+
+    anchor = units.period_of("first_time")
+    period = F.ceil((units.period_of("bar_time") - anchor) / F.col("step")).cast("int")
+    merged = copies.groupBy("ticker", "frequency", "step", anchor.alias("anchor"), period.alias("period")).agg(
+        F.sum("bars").alias("bars"), *merged_bar_values(), F.sum("log_return").alias("summed_log_return")
+    )
+    filled = fill_periods(merged, ["ticker", "frequency"], carry=["step", "anchor"])
+    period_end = units.end_of(F.col("anchor") + F.col("period") * F.col("step"))
+    return filled.fillna(0, ["bars", "summed_log_return"]).withColumn("period_end", period_end)

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfolio.functions.periods import utc_wall_clock
-from rankfolio.operators.bars import counted_bars, with_bar_returns
+from rankfolio.operators.bars import counted_bars, number_bars, with_bar_returns
 from rankfolio.operators.census import take_census
 from rankfolio.operators.ordering import keep_first
 from rankfolio.sources import filesystem, payloads, symbols
-from rankfolio.sources.schemas import SOURCE_SCHEMAS
+from rankfolio.sources.schemas import BAR_VALUES, SOURCE_SCHEMAS, STORED_BAR_SCHEMA
 from rankfolio.sources.scratch import materialize
-from rankfolio.sources.store import StoredTable
-from rankfolio.sources.tables import read_original, read_table
+from rankfolio.sources.store import Partitioning, StoredTable
+from rankfolio.sources.tables import bar_partitioning, read_original, read_table
 from rankfolio.sources.warehouse import Warehouse
 
 __all__ = [
@@ -25,13 +25,12 @@ __all__ = [
     "ingest_ledgers",
     "merge_chunks",
     "pending_symbols",
+    "stored_history",
     "symbol_lists",
 ]
 
 logger = logging.getLogger(__name__)
 
-STORED_BAR_SCHEMA = f"{SOURCE_SCHEMAS['price_bars']}, daily_return double, log_return double"
-
 
 @dataclass(frozen=True)
 class PriceStore:
@@ -43,7 +42,7 @@ class PriceStore:
 
     @classmethod
     def open(cls, warehouse: Warehouse, data_dir: str) -> "PriceStore":
-        """Open the store, creating its tables if they are absent.
+        """Open the store. The first load creates its tables, whether or not it has anything to add.
 
         They start with what earlier loads left in ``data_dir``, which is not copied. If the warehouse is
         ``data_dir`` itself, every other job sees what is loaded; anywhere else, ``data_dir`` stays untouched.
@@ -52,14 +51,12 @@ class PriceStore:
         is_in_place = filesystem.qualified(spark, warehouse.root) == filesystem.qualified(spark, data_dir)
         read_earlier = read_original if is_in_place else read_table
 
-        def table(name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
-            earlier = read_earlier(spark, data_dir, name, missing_ok=True)
-            stored = StoredTable(spark, warehouse.path(name), schema, key, inherited=earlier)
-            stored.create()
-            return stored
+        def table(name: str, schema: str, key: Sequence[str], partitioning: Partitioning | None = None) -> StoredTable:
+            earlier = read_earlier(spark, data_dir, name, missing_ok=True, schema=schema)
+            return StoredTable(spark, warehouse.path(name), schema, key, partitioning, earlier)
 
         ledgers = [table(name, SOURCE_SCHEMAS[name], ["ticker"]) for name in ("loaded_tickers", "failed_tickers")]
-        return cls(table("price_bars", STORED_BAR_SCHEMA), *ledgers)
+        return cls(table("price_bars", STORED_BAR_SCHEMA, ["ticker", "bar_time"], bar_partitioning(spark)), *ledgers)
 
     def ledgers(self) -> DataFrame:
         """One row per ticker in either ledger. A ticker that failed before it succeeded is in both."""
@@ -93,7 +90,7 @@ def merge_histories(parsed: DataFrame) -> DataFrame:
     A ticker with a broken chunk is left out altogether, since the hole would pass for a long holding period.
     """
     sound = parsed.join(payloads.broken_tickers(parsed), "ticker", "left_anti")
-    census = take_census(payloads.flatten(parsed), "ticker", "bar_time")
+    census = take_census(parsed, "ticker", size=F.sum("raw_bars"))
     return with_bar_returns(counted_bars(payloads.flatten(sound), payloads.PRECEDENCE, census)).rows()
 
 
@@ -108,8 +105,8 @@ def load_prices(store: PriceStore, symbol_files: DataFrame, chart_payloads: Data
     outcomes = materialize(payloads.ticker_errors(parsed, wanted), "outcomes")
     succeeded = outcomes.where("error_text IS NULL").select("ticker")
 
-    held = store.bars.read().join(succeeded, "ticker", "left_semi").select("ticker", "bar_time").distinct()
-    new_bars = merge_histories(parsed).join(held, ["ticker", "bar_time"], "left_anti")
+    held = store.bars.matching(succeeded, ["ticker"]).select(*store.bars.key).distinct()
+    new_bars = merge_histories(parsed).join(held, store.bars.key, "left_anti")
     appended = store.bars.append(new_bars.withColumn("loaded_at", utc_wall_clock(F.current_timestamp())))
     store.loaded.insert_missing(succeeded)
     store.failed.insert_missing(outcomes.where("error_text IS NOT NULL"))
@@ -137,6 +134,23 @@ def ingest_ledgers(spark: SparkSession, data_dir: str, *, store_dir: str | None
     return entries.select("ticker", "is_loaded", "is_failed", "outcome", "error_text")
 
 
+def stored_history(
+    spark: SparkSession, data_dir: str, *, ticker: str | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """Run a price load, and read back every stored bar with its stored returns, numbered per ticker in time order.
+
+    ``ticker``, in any case, selects one history. Bars from before the first load have no returns.
+    """
+    store = PriceStore.open(Warehouse(spark, store_dir), data_dir)
+    load_landed_prices(spark, data_dir, store)
+    if ticker is None:
+        bars = store.bars.read()
+    else:
+        wanted = F.lit(ticker.upper())
+        bars = store.bars.beside(spark.range(1).select(wanted.alias("ticker"))).where(F.col("ticker") == wanted)
+    return number_bars(bars).select("ticker", "row_no", "bar_time", *BAR_VALUES, "daily_return", "log_return")
+
+
 def symbol_lists(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Read all symbol lists into one table that shows on how many exchanges each symbol is listed.
 

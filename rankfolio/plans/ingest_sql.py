@@ -56,6 +56,7 @@ _PARSED_PAYLOADS = f"""
            CASE WHEN json_type(document) IS DISTINCT FROM 'OBJECT' OR NOT ({_ELEMENTS_ARE_TYPED}) THEN 'malformed'
                 WHEN json_type(document, '$.chart.error') = 'OBJECT' THEN 'provider_error'
                 WHEN coalesce(len(seconds), 0) = 0 THEN 'empty'
+                WHEN list_min(seconds) < -9223372036854 OR list_max(seconds) > 9223372036854 THEN 'malformed'
                 WHEN list_bool_or([n <> len(seconds) FOR n IN [len(open_price), len(high_price), len(low_price),
                                    len(close_price), len(volume), nullif(len(adjusted), 0)]]) THEN 'malformed'
                 ELSE 'ok' END AS status,
@@ -102,6 +103,12 @@ APPENDED_BARS = f"""
     ANTI JOIN price_bars USING (ticker, bar_time)
 """
 
+STORED_HISTORY = f"""
+    SELECT ticker, row_number() OVER (PARTITION BY ticker ORDER BY bar_time, loaded_at) AS row_no, bar_time,
+           {BAR_VALUES}, daily_return, log_return
+    FROM (FROM price_bars UNION ALL BY NAME FROM ({APPENDED_BARS}))
+"""
+
 LEDGERS = f"""
     WITH outcomes AS (
         SELECT ticker, if(ticker IN (SELECT ticker FROM ({MERGED_CHUNKS})), 'succeeded', 'failed') AS result,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rankfolio.sources import macro
 from rankfolio.sources.scratch import materialize
+from rankfolio.sources.store import by_hash, by_month
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
 
@@ -22,18 +23,20 @@ class MacroStore:
 
     def __init__(self, warehouse: Warehouse, history_days: int = macro.HISTORY_DAYS) -> None:
         self.history_days = history_days
-        self.observations = warehouse.table(
-            "macro_observations", "series_id string, obs_date date, obs_value double", ["series_id"]
-        )
+        observation_fields = "series_id string, obs_date date, obs_value double"
+        by_series = by_hash(warehouse.spark, "series_id")
+        self.observations = warehouse.table("macro_observations", observation_fields, ["series_id"], by_series)
         self.names = warehouse.table("macro_series_names", _DOWNLOAD_FIELDS, ["series_id"])
-        self.log = warehouse.table("macro_downloads", f"{_DOWNLOAD_FIELDS}, outcome string", ["download_id"])
+        log_fields, log_key = f"{_DOWNLOAD_FIELDS}, outcome string", ["download_id", "fetched_at"]
+        self.log = warehouse.table("macro_downloads", log_fields, log_key, by_month("fetched_at"))
 
     def load(self, downloads: DataFrame) -> None:
         """Apply downloads that may come in any order and more than once. The first load creates the tables.
 
         The name table is written last and decides what counts as newer, so a load that stopped is redone in full.
         """
-        judged = self.log.upsert(macro.judge_downloads(downloads, self.history_days))
+        judged = materialize(macro.judge_downloads(downloads, self.history_days), "judged")
+        self.log.upsert(judged)
         unusable = judged.where(F.col("outcome") != macro.STORED).count()
         if unusable:
             logger.warning("%d downloads failed or were empty; see %s", unusable, self.log.path)

@@ -18,6 +18,8 @@ from rankfolio.operators.performance import RISK_FIGURES, summarize_performance
 from rankfolio.operators.universe import Assets, restrict
 from rankfolio.plans.benchmarks import STUDY_START, market_benchmark
 from rankfolio.settings import SecurityBacktest, TrendSignal
+from rankfolio.sources.scratch import materialize, scratch_scope
+from rankfolio.sources.store import by_year
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
 
@@ -80,23 +82,31 @@ class PanelStore:
     def __init__(
         self, warehouse: Warehouse, start: date = DEFAULTS.start, fill_limit: int = DEFAULTS.price_fill_limit
     ) -> None:
-        self.table = warehouse.table("monthly_panel", PANEL_SCHEMA, MONTH_KEY, cluster_by="period")
+        schema = f"{PANEL_SCHEMA}, added_by int, changed_by int"
+        self.table = warehouse.table("monthly_panel", schema, MONTH_KEY, by_year("period"))
         self.start = start
         self.fill_limit = fill_limit
 
     def merge(self, daily: DataFrame, delistings: DataFrame) -> DataFrame:
         """Write the months that a delivery changes or adds, and return the whole panel with those added as ``is_new``.
 
-        The write is one atomic upsert, and merging the same days again changes nothing.
+        The write is one atomic upsert. Deliveries that change anything are numbered, and each row stores the one that
+        added it and the last that changed it. Merging the same days again therefore leaves even ``is_new`` as it was.
         """
         before = self.table.read()
-        census, days = days_by_security(daily, delistings, self.start)
-        panel_end = before.agg(F.max("period")).first()[0]
-        self.table.upsert(panel_changes(before, days, calendar_of(census, MONTHLY), panel_end, self.fill_limit))
-
-        flagged = self.table.read().join(before.select(*MONTH_KEY, F.lit(False).alias("is_new")), MONTH_KEY, "left")
-        labelled = flagged.withColumn("period_end", MONTHLY.end_of(F.col("period")))
-        return labelled.fillna(True, "is_new").select(*PANEL_COLUMNS, "is_new")
+        panel_end, last_delivery = before.agg(F.max("period"), F.zeroifnull(F.max("changed_by"))).first()
+        with scratch_scope(self.table.spark):
+            census, days = days_by_security(daily, delistings, self.start)
+            changes = panel_changes(before, days, calendar_of(census, MONTHLY), panel_end, self.fill_limit)
+            changes = materialize(changes, "changes")
+            if not changes.isEmpty():
+                last_delivery += 1
+                origins = self.table.beside(changes).select(*MONTH_KEY, "added_by")
+                stamped = changes.join(origins, MONTH_KEY, "left").withColumn("changed_by", F.lit(last_delivery))
+                self.table.upsert(stamped.fillna(last_delivery, "added_by"))
+
+        labels = {"period_end": MONTHLY.end_of(F.col("period")), "is_new": F.col("added_by") == last_delivery}
+        return self.table.read().withColumns(labels).select(*PANEL_COLUMNS, "is_new")
 
 
 def merge_panel_delivery(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:

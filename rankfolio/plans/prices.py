@@ -12,7 +12,7 @@ from rankfolio.operators.census import Split
 from rankfolio.operators.ordering import number_rows
 from rankfolio.operators.reshape import for_each, stack
 from rankfolio.operators.universe import restrict
-from rankfolio.sources.schemas import BAR_VALUES
+from rankfolio.sources.schemas import BAR_VALUES, STORED_BAR_SCHEMA
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
 
@@ -24,6 +24,7 @@ __all__ = [
     "dedupe_keep_first",
     "packed_panel",
     "period_price_returns",
+    "resampled_bars",
     "semiannual_returns",
     "table_row_counts",
     "ticker_drawdowns",
@@ -80,9 +81,14 @@ def available_tickers(spark: SparkSession, data_dir: str, *, preview_rows: int =
     return numbered.select("ticker", (F.col("rank_pos") + 1).alias("sort_no"))
 
 
-def ticker_history(spark: SparkSession, data_dir: str, *, ticker: str = "mktfund") -> DataFrame:
-    """Fetch every stored row of one ticker, given in any case, and number the rows in time order."""
-    bars = _stored_bars(spark, data_dir)
+def ticker_history(
+    spark: SparkSession, data_dir: str, *, ticker: str = "mktfund", stored_returns: bool = False
+) -> DataFrame:
+    """Fetch every stored row of one ticker, given in any case, and number the rows in time order.
+
+    ``stored_returns`` adds the returns that loads into the data folder wrote with their bars.
+    """
+    bars = read_table(spark, data_dir, "price_bars", schema=STORED_BAR_SCHEMA if stored_returns else None)
     # The position in the scan lets the sort split a bar that is stored a great many times.
     own = bars.where(F.col("ticker") == ticker.upper()).withColumn("scan_position", F.monotonically_increasing_id())
     numbered = number_rows(own, [], ["bar_time", "loaded_at", "scan_position"])
@@ -105,15 +111,25 @@ def bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_panel(
-    spark: SparkSession, data_dir: str, *, column: str = "daily_return", only_loaded: bool = False, width: int = 32
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    column: str = "daily_return",
+    only_loaded: bool = False,
+    tickers: Sequence[str] | None = None,
+    strict: bool = False,
+    width: int = 32,
 ) -> DataFrame:
-    """Export one bar column as a time-by-ticker matrix, in sheets of ``width`` tickers.
+    """Export one bar column as a time-by-ticker matrix.
 
-    Restated bars are resolved first; the export itself rejects any key that still repeats. For a matrix with one
-    named column per ticker, see ``operators.matrix.pivot_tickers``.
+    A list of ``tickers`` gives one named column for each. Without it all tickers are exported, in the sheets of
+    ``matrix.ticker_sheets``. Of a bar that is stored twice the first version counts; if ``strict``, it fails the job.
     """
-    bars = _stored_bars(spark, data_dir, only_loaded)
-    return matrix.ticker_sheets(_bar_column(bars, column), column, bars, width)
+    stored = restrict(_stored_bars(spark, data_dir, only_loaded), "ticker", tickers)
+    values = _bar_column(matrix.require_unique_bars(stored) if strict else stored, column)
+    if tickers is None:
+        return matrix.ticker_sheets(values, column, width)
+    return matrix.pivot_tickers(values, column, [tickers] if isinstance(tickers, str) else tickers)
 
 
 def packed_panel(
@@ -156,6 +172,30 @@ def period_price_returns(
     return _counted(_stored_bars(spark, data_dir), price).each(roll_up).rows()
 
 
+def resampled_bars(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    frequencies: Sequence[str] | str = ("week", "six_months"),
+    price: str = "adj_close",
+    return_type: str | None = "log",
+    return_column: str = "period_return",
+) -> DataFrame:
+    """Turn each ticker's bars into whole bars per day, week, month, quarter, six_months or year, with their returns.
+
+    ``return_column`` is the ``log`` or ``simple`` return between the periods' values of ``price``, and is left out for
+    ``none``. ``summed_log_return`` adds up the bar-to-bar log returns instead.
+    """
+    if price not in BAR_VALUES:
+        raise ValueError(f"unknown price column {price!r}; choose from {', '.join(BAR_VALUES)}")
+    series = ["ticker", "frequency"]
+    returns = [] if return_type in (None, "none") else [resample.period_return(price, return_type, series)]
+    columns = [*series, "period_end", "bars", *BAR_VALUES, *(value.alias(return_column) for value in returns)]
+    names = [frequencies] if isinstance(frequencies, str) else frequencies
+    bars = with_bar_returns(counted_bars(_stored_bars(spark, data_dir)))
+    return bars.each(lambda part: resample.resample_bars(part, names).select(*columns, "summed_log_return")).rows()
+
+
 def ticker_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each ticker's worst fall from a peak, and when it recovered."""
     return worst_drawdowns(_counted(_stored_bars(spark, data_dir)))

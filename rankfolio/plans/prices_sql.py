@@ -46,10 +46,45 @@ PACKED_PANEL = f"""
 
 WIDE_PANEL = f"""
     WITH bars AS ({BAR_RETURNS}),
-    sheets AS (SELECT ticker, (row_number() OVER (ORDER BY ticker) - 1) // 32 AS sheet FROM bars GROUP BY ticker),
+    profiles AS (
+        SELECT ticker, count(*) AS size, size > max(bar_time)::DATE - min(bar_time)::DATE + 1 AS is_intraday
+        FROM bars GROUP BY ticker
+    ),
+    sheets AS (
+        SELECT ticker, (row_number() OVER (ORDER BY is_intraday, size, ticker) - 1) // if(is_intraday, 1, 32) AS sheet
+        FROM profiles
+    ),
     times AS (SELECT DISTINCT sheet, bar_time FROM bars JOIN sheets USING (ticker))
-    SELECT bar_time, sheet, list(ticker ORDER BY ticker) AS tickers, list(daily_return ORDER BY ticker) AS cells
-    FROM times JOIN sheets USING (sheet) LEFT JOIN bars USING (ticker, bar_time) GROUP BY ALL
+    SELECT bar_time, sheet, NULL::VARCHAR[] AS tickers, list(daily_return ORDER BY ticker) AS cells
+    FROM times JOIN sheets USING (sheet) LEFT JOIN bars USING (ticker, bar_time) GROUP BY bar_time, sheet
+    UNION ALL SELECT NULL, sheet, list(ticker ORDER BY ticker), NULL FROM sheets GROUP BY sheet
+"""
+
+RESAMPLED_BARS = f"""
+    WITH dated AS (
+        SELECT *, min(bar_time) OVER (PARTITION BY ticker) AS first_time,
+               if(frequency = 'week', date_diff('day', date_trunc('week', first_time), bar_time) // 7,
+                  (date_diff('month', first_time, bar_time) + 5) // 6) AS step
+        FROM ({with_returns(CLEAN_BARS)}), (VALUES ('week'), ('six_months')) lengths(frequency)
+    ),
+    grid AS (
+        SELECT ticker, frequency, first_time, unnest(generate_series(0, max(step))) AS step
+        FROM dated GROUP BY ticker, frequency, first_time
+    ),
+    merged AS (
+        SELECT ticker, frequency,
+               if(frequency = 'week', date_trunc('week', first_time)::DATE + (7 * step + 6)::INT,
+                  last_day(first_time + to_months(6 * step))) AS period_end,
+               count(bar_time) AS bars, arg_min(open_price, bar_time) AS open_price, max(high_price) AS high_price,
+               min(low_price) AS low_price, arg_max(close_price, bar_time) AS close_price,
+               sum(volume)::BIGINT AS volume, arg_max(adj_close, bar_time) AS adj_close,
+               coalesce(sum(log_return), 0) AS summed_log_return
+        FROM grid LEFT JOIN dated USING (ticker, frequency, first_time, step) GROUP BY ALL
+    )
+    SELECT * EXCLUDE (summed_log_return),
+           CASE WHEN adj_close > 0 AND lag(adj_close) OVER w > 0
+                THEN ln(adj_close / lag(adj_close) OVER w) END AS period_return, summed_log_return
+    FROM merged WINDOW w AS (PARTITION BY ticker, frequency ORDER BY period_end)
 """
 
 _CALENDAR_PERIODS = f"""

@@ -149,6 +149,11 @@ class SecurityBacktest:
             raise ValueError(f"clip_limit must be positive, but is {self.clip_limit}")
         object.__setattr__(self, "bands", _distinct_bands(self.bands))
 
+    def require_monthly(self) -> None:
+        """Reject any other frequency, for a job that is defined on calendar months."""
+        if self.frequency != "monthly":
+            raise ValueError(f"this job forms its bands monthly, not {self.frequency}")
+
 
 @dataclass(frozen=True)
 class BarBacktest:

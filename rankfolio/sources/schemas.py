@@ -19,4 +19,11 @@ SOURCE_SCHEMAS = {
     ),
     "market_index": "trade_date date, vwretd double, ewretd double",
     "macro_files": "download_id bigint, series_id string, series_name string, fetched_at timestamp_ntz, body string",
+    "option_quotes": (
+        "permno bigint, quote_date date, expiry_date date, option_type string, strike double, implied_vol double, "
+        "delta double, volume bigint"
+    ),
 }
+
+# A load stores each bar with the returns of its fetched series.
+STORED_BAR_SCHEMA = f"{SOURCE_SCHEMAS['price_bars']}, daily_return double, log_return double"

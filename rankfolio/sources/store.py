@@ -1,12 +1,13 @@
-"""Parquet tables that can be replaced, appended to and updated by key without ever being half written.
+"""Partitioned Parquet tables that can be replaced, appended to and updated by key without ever being half written.
 
-Spark's overwrite mode deletes a table before it writes the new one, and cannot read what it replaces. Here each
-write goes to a new folder ``<table>/_version=N/_change=<kind>``, and counts once Spark has marked it ``_SUCCESS``.
-A job that stops midway leaves the table as it was. Nothing is deleted, and one writer per table is assumed.
+Spark's overwrite mode deletes data before it writes the new, and cannot read what it replaces. Here each write goes to
+a new folder ``<table>/_version=N/_change=<kind>``, and counts once Spark has marked it ``_SUCCESS``. An ``append`` adds
+rows, a ``rewrite`` takes the place of the partitions that it holds, and a ``replace`` that of the whole table. A read
+is thus a plain scan of some folders. Nothing is deleted, and one writer per table is assumed.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,40 +15,80 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rankfolio.sources import filesystem
+from rankfolio.sources.scratch import materialize, scratch_scope
 
-# A table is compacted before a read would have to apply more upserts than this.
-MAX_PENDING_UPSERTS = 64
-# A lookup of more different values than this scans the table instead of skipping parts of it.
-MAX_PUSHED_VALUES = 1_000
+KEY_BUCKETS_SETTING = "spark.rankfolio.keyBuckets"
+DEFAULT_KEY_BUCKETS = 16
+# A partition that appends have spread over more folders than this is rewritten as one.
+MAX_FOLDERS_PER_PARTITION = 32
 
 _VERSION_FOLDER = re.compile(r"(?P<path>.*/_version=(?P<number>\d+)/_change=(?P<change>\w+))")
 
 
+class Partitioning(NamedTuple):
+    """The name of a table's partition folders, and the SQL expression of key columns that numbers them."""
+
+    name: str
+    expression: str
+
+
+def by_month(date_column: str) -> Partitioning:
+    """A partition per calendar month, for daily rows."""
+    return Partitioning(f"_{date_column}_month", f"year({date_column}) * 100 + month({date_column})")
+
+
+def by_year(period_column: str) -> Partitioning:
+    """A partition per calendar year, for rows with the number of a month."""
+    return Partitioning(f"_{period_column}_year", f"{period_column} div 12")
+
+
+def by_hash(spark: SparkSession, column: str) -> Partitioning:
+    """As many buckets of a column as ``spark.rankfolio.keyBuckets`` says. A table keeps its number for life."""
+    buckets = int(spark.conf.get(KEY_BUCKETS_SETTING, str(DEFAULT_KEY_BUCKETS)))
+    return Partitioning(f"_{column}_bucket_of_{buckets}", f"pmod(xxhash64({column}), {buckets})")
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A typed table that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _among_values_of(rows: DataFrame, column: str) -> Column:
-    """A filter for the values that a column takes, or one that passes everything if there are too many to list."""
-    values = [value for (value,) in rows.select(column).distinct().take(MAX_PUSHED_VALUES + 1)]
-    return F.col(column).isin(values) if len(values) <= MAX_PUSHED_VALUES else F.lit(True)
-
-
 class _Version(NamedTuple):
     number: int
     change: str
     path: str
 
 
+class _Snapshot:
+    """The folders that make up each partition after the completed writes. An unpartitioned table is partition 0."""
+
+    def __init__(self) -> None:
+        self.folders: dict[int, list[str]] = {}
+        self.superseded: list[str] = []
+        self.rewritten: set[int] = set()
+        self.was_replaced = False
+        self.version = 0
+
+    def apply(self, version: _Version, folders: dict[int, str]) -> None:
+        obsolete = {"append": [], "rewrite": list(folders), "replace": list(self.folders)}[version.change]
+        for partition in obsolete:
+            self.superseded += self.folders.pop(partition, [])
+        for partition, folder in folders.items():
+            self.folders.setdefault(partition, []).append(folder)
+        self.rewritten.update(obsolete)
+        self.was_replaced |= version.change == "replace"
+        self.version = version.number
+
+
 class StoredTable:
-    """A typed table in a folder.
+    """A typed table in a folder. Its first write creates it, also one without rows.
 
     Args:
         key: The columns by which ``matching``, ``upsert`` and ``insert_missing`` pair rows.
-        cluster_by: One column of the key. Compaction sorts by it, and ``matching`` pushes its wanted values down to
-            the scan, which then skips the files and row groups without them.
-        inherited: Rows that the table starts with. They are read where they lie, so adopting them copies nothing.
+        partitioning: Lets these three read and write only the partitions that the given rows fall in. A small table
+            needs none.
+        inherited: Rows that the table starts with. They are read where they lie, so adopting them copies nothing,
+            but every lookup scans them until ``compact`` has moved them into partitions.
     """
 
     def __init__(
@@ -56,101 +97,143 @@ class StoredTable:
         path: str,
         schema: StructType | str,
         key: Sequence[str] = (),
-        cluster_by: str | None = None,
+        partitioning: Partitioning | None = None,
         inherited: DataFrame | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.key = list(key)
-        self.cluster_by = cluster_by
+        self.partitioning = partitioning
         self.inherited = inherited
-
-    def exists(self) -> bool:
-        """Whether any write to the table has completed."""
-        return bool(self._current_versions())
+        self._after_own_write: _Snapshot | None = None
 
     def read(self) -> DataFrame:
         """The rows stored now; later writes do not show in the result. An absent table reads as empty."""
-        versions = self._current_versions()
-        rows = self._scan(versions) if versions else no_rows(self.spark, self.schema)
-        inherits = self.inherited is not None and all(version.change != "replace" for version in versions)
-        if inherits:
-            rows = rows.unionByName(self.inherited.withColumn("_version", F.lit(0)), allowMissingColumns=True)
-        upserts = [version for version in versions[0 if inherits else 1 :] if version.change == "upsert"]
-        if upserts:
-            newest = self._scan(upserts).groupBy(*self._required_key()).agg(F.max("_version").alias("_newest"))
-            rows = rows.join(newest, self.key, "left").where("_newest IS NULL OR _version >= _newest")
-        return rows.select(*self.schema.names)
+        return self._read(None)
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that the given rows fall in. No other folder is opened."""
+        is_empty = self.inherited is None and not self._snapshot().folders
+        return self._read(None if is_empty or not self.partitioning else self._partitions_of(rows))
 
     def matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The stored rows that share their key, or the columns ``on``, with any of the given rows."""
         columns = list(on) or self._required_key()
-        stored = self.read()
-        if self.cluster_by in columns and self.exists():
-            stored = stored.where(_among_values_of(rows, self.cluster_by))
-        return stored.join(rows.select(*columns).distinct(), columns, "left_semi")
-
-    def create(self) -> None:
-        """Create the table's typed folder unless it exists."""
-        if not self.exists():
-            self.append(no_rows(self.spark, self.schema))
+        return self.beside(rows).join(rows.select(*columns).distinct(), columns, "left_semi")
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table. Like the other writes, this returns the written rows as stored."""
+        """Replace the whole table, and return it as stored."""
         return self._write(rows, "replace")
 
     def replace_where(self, condition: Column, rows: DataFrame) -> DataFrame:
         """Replace the stored rows that meet a condition. This rewrites the table."""
         kept = self.read().where(~condition.eqNullSafe(True))
-        return self.replace(kept.unionByName(rows.select(*self.schema.names)))
+        return self.replace(kept.unionByName(self._typed(rows)))
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, matching columns by name."""
-        return self._write(rows, "append")
+        """Add rows, matching columns by name, and return them as stored."""
+        appended, partitions = self._write(rows, "append"), self._snapshot().folders
+        if scattered := [number for number, folders in partitions.items() if len(folders) > MAX_FOLDERS_PER_PARTITION]:
+            self._write(self._read(scattered), "rewrite")
+        return appended
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is not stored yet, so that the first record of a key stays."""
-        return self.append(rows.join(self.read(), self._required_key(), "left_anti"))
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Let the given rows replace all stored rows that share a key with them. Only the given rows are written."""
-        self._required_key()
-        if sum(version.change == "upsert" for version in self._current_versions()) >= MAX_PENDING_UPSERTS:
-            self.compact()
-        return self._write(rows, "upsert")
+        return self.append(rows.join(self.beside(rows), self._required_key(), "left_anti"))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Let the given rows replace all stored rows that share a key with them, rewriting only their partitions."""
+        key = self._required_key()
+        if self.inherited is None and not self._snapshot().folders:
+            self._write(rows, "append")
+            return
+        with scratch_scope(self.spark):
+            staged = materialize(self._typed(rows), "upsert")
+            kept = self._read(self._partitions_of(staged)).join(staged.select(*key).distinct(), key, "left_anti")
+            self._write(kept.unionByName(staged), "rewrite")
 
     def compact(self) -> None:
-        """Fold appends and upserts into one version, after which reads are plain scans again."""
-        self.replace(self.read().orderBy(self.cluster_by, *self.key) if self.cluster_by else self.read())
+        """Rewrite the table as one version, with the inherited rows in their partitions."""
+        self.replace(self.read())
 
     def superseded_paths(self) -> list[str]:
-        """Folders that a later replacement made obsolete, for a retention policy to remove."""
-        current = self._current_versions()
-        return [version.path for version in self._list() if current and version.number < current[0].number]
+        """Folders that later writes made obsolete, for a retention policy to remove."""
+        return list(self._snapshot().superseded)
 
     def _required_key(self) -> list[str]:
         if not self.key:
             raise ValueError(f"the table at {self.path} needs a key for this")
         return self.key
 
-    def _list(self, *marker: str) -> list[_Version]:
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names).to(self.schema)
+
+    def _partition(self) -> Column:
+        return F.zeroifnull(F.expr(self.partitioning.expression)) if self.partitioning else F.lit(0)
+
+    def _partitions_of(self, rows: DataFrame) -> list[int]:
+        """The calendar or the number of buckets bounds this list."""
+        if not self.partitioning:
+            return [0]
+        return [number for (number,) in rows.select(self._partition()).distinct().collect()]
+
+    def _versions(self, *marker: str) -> list[_Version]:
         paths = filesystem.matching_paths(self.spark, filesystem.join(self.path, "_version=*", "_change=*", *marker))
         folders = [_VERSION_FOLDER.match(path) for path in paths]
         return sorted(_Version(int(folder["number"]), folder["change"], folder["path"]) for folder in folders)
 
-    def _current_versions(self) -> list[_Version]:
-        complete = self._list("_SUCCESS")
-        base = max((version.number for version in complete if version.change == "replace"), default=0)
-        return [version for version in complete if version.number >= base]
-
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*[version.path for version in versions])
+    def _partition_folders(self, version: _Version) -> dict[int, str]:
+        found = filesystem.matching_paths(self.spark, filesystem.join(version.path, "_*=*"))
+        if not self.partitioning and not found:
+            return {0: version.path}
+        if self.partitioning and not all(f"/{self.partitioning.name}=" in folder for folder in found):
+            raise ValueError(f"{version.path} is not partitioned by {self.partitioning.name}")
+        return {int(folder.rpartition("=")[2]): folder for folder in found}
+
+    def _is_taken(self, number: int) -> bool:
+        any_change = filesystem.join(self.path, f"_version={number}", "_change=*")
+        return bool(filesystem.matching_paths(self.spark, any_change))
+
+    def _snapshot(self) -> _Snapshot:
+        """A writer remembers the state it left, so a running stream lists the table's history only at its start."""
+        if self._after_own_write and not self._is_taken(self._after_own_write.version + 1):
+            return self._after_own_write
+        snapshot = _Snapshot()
+        for version in self._versions("_SUCCESS"):
+            snapshot.apply(version, self._partition_folders(version))
+        return snapshot
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
+
+    def _read(self, partitions: Collection[int] | None) -> DataFrame:
+        snapshot = self._snapshot()
+        wanted = snapshot.folders if partitions is None else partitions
+        rows = self._scan([folder for number in wanted for folder in snapshot.folders.get(number, [])])
+        if self.inherited is None or snapshot.was_replaced:
+            return rows
+        inherited = self.inherited.where(~self._partition().isin(snapshot.rewritten))
+        if partitions is not None:
+            inherited = inherited.where(self._partition().isin(list(partitions)))
+        return rows.unionByName(inherited, allowMissingColumns=True).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, change: str) -> DataFrame:
-        number = max((version.number for version in self._list()), default=0) + 1
-        path = filesystem.join(self.path, f"_version={number}", f"_change={change}")
-        typed = rows.select(*self.schema.names).to(self.schema)
-        typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        return self.spark.read.schema(self.schema).parquet(path)
+        snapshot = self._snapshot()
+        number = snapshot.version + 1
+        while self._is_taken(number):
+            number += 1
+        version = _Version(number, change, filesystem.join(self.path, f"_version={number}", f"_change={change}"))
+
+        writer = self._typed(rows).write
+        if self.partitioning:
+            name = self.partitioning.name
+            # Rebalancing gives a small partition one file, and splits a large one over several tasks.
+            dealt = self._typed(rows).withColumn(name, self._partition()).hint("rebalance", name)
+            writer = dealt.sortWithinPartitions(name, *self.key).write.partitionBy(name)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(version.path)
+
+        folders = self._partition_folders(version)
+        snapshot.apply(version, folders)
+        self._after_own_write = snapshot
+        return self._scan(folders.values())

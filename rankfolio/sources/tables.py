@@ -11,7 +11,12 @@ from pyspark.sql.types import StructType
 
 from rankfolio.sources import files, filesystem
 from rankfolio.sources.schemas import SOURCE_SCHEMAS
-from rankfolio.sources.store import StoredTable, no_rows
+from rankfolio.sources.store import Partitioning, StoredTable, by_hash, no_rows
+
+
+def bar_partitioning(spark: SparkSession) -> Partitioning:
+    """Loads fetch whole histories of some tickers, so the bars that they store are bucketed by ticker."""
+    return by_hash(spark, "ticker")
 
 
 def _raw_files(
@@ -25,24 +30,34 @@ def _raw_files(
     return files.load_files(reader, filesystem.qualified(spark, folder), name).select(*columns)
 
 
-def read_original(spark: SparkSession, data_dir: str, name: str, *, missing_ok: bool = False) -> DataFrame:
-    """Read a source table without what loads have added to it. With ``missing_ok``, an absent one reads as empty."""
+def read_original(
+    spark: SparkSession, data_dir: str, name: str, *, missing_ok: bool = False, schema: str | None = None
+) -> DataFrame:
+    """Like ``read_table``, without what loads have added to the table."""
     raw = _raw_files(spark, spark.read, data_dir, name)
     if raw is not None:
         return raw
-    path = filesystem.join(data_dir, f"{name}.parquet")
+    path, schema = filesystem.join(data_dir, f"{name}.parquet"), schema or SOURCE_SCHEMAS[name]
     if missing_ok and not filesystem.exists(spark, path):
-        return no_rows(spark, SOURCE_SCHEMAS[name])
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path)
+
 
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, *, missing_ok: bool = False, schema: str | None = None
+) -> DataFrame:
+    """Read a source table. A declared column that its files lack reads as null.
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, missing_ok: bool = False) -> DataFrame:
-    """Read a source table. A declared column that its files lack reads as null."""
+    Args:
+        missing_ok: Read an absent table as empty.
+        schema: Other columns than the declared ones, such as ``STORED_BAR_SCHEMA`` for bars with their stored returns.
+    """
     folder = filesystem.join(data_dir, name)
     if name in files.FILE_PATTERNS or not filesystem.exists(spark, folder):
-        return read_original(spark, data_dir, name, missing_ok=missing_ok)
-    original = read_original(spark, data_dir, name, missing_ok=True)
-    return StoredTable(spark, folder, SOURCE_SCHEMAS[name], inherited=original).read()
+        return read_original(spark, data_dir, name, missing_ok=missing_ok, schema=schema)
+    original = read_original(spark, data_dir, name, missing_ok=True, schema=schema)
+    partitioning = bar_partitioning(spark) if name == "price_bars" else None
+    return StoredTable(spark, folder, original.schema, partitioning=partitioning, inherited=original).read()
 
 
 def absent_columns(spark: SparkSession, data_dir: str, name: str) -> set[str]:
@@ -54,13 +69,22 @@ def absent_columns(spark: SparkSession, data_dir: str, name: str) -> set[str]:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
-    """Read a source table as a stream of the files that land in it."""
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    raw = _raw_files(spark, reader, data_dir, name)
+    """Read a source table as a stream of the files that land in it.
+
+    The stream of ``price_bars`` includes what loads add. It repeats the bars of a partition that is rewritten.
+    """
+
+    def reader() -> DataStreamReader:
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        ageless = spark.readStream.option("maxFileAge", "36500d")
+        return ageless.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else ageless
+
+    raw = _raw_files(spark, reader(), data_dir, name)
     if raw is not None:
         return raw
-    # A file stream refuses a plain path to a single file, but takes a pattern that matches it.
-    return reader.schema(SOURCE_SCHEMAS[name]).parquet(filesystem.join(data_dir, f"{{{name}.parquet}}"))
+    # A file stream refuses a plain path to a single file or an absent folder, but takes a pattern that matches it.
+    original = reader().schema(SOURCE_SCHEMAS[name]).parquet(filesystem.join(data_dir, f"{{{name}.parquet}}"))
+    if name != "price_bars":
+        return original
+    versions = filesystem.join(data_dir, f"{{{name}}}")
+    return original.union(reader().schema(SOURCE_SCHEMAS[name]).parquet(versions, recursiveFileLookup=True))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rankfolio.sources import filesystem
 from rankfolio.sources.scratch import scratch_folder
-from rankfolio.sources.store import StoredTable
+from rankfolio.sources.store import Partitioning, StoredTable
 
 _LABEL_WIDTH = 48
 
@@ -25,9 +25,11 @@ class Warehouse:
         """A path inside the warehouse."""
         return filesystem.join(self.root, *names)
 
-    def table(self, name: str, schema: str, key: Sequence[str] = (), cluster_by: str | None = None) -> StoredTable:
+    def table(
+        self, name: str, schema: str, key: Sequence[str] = (), partitioning: Partitioning | None = None
+    ) -> StoredTable:
         """A table of the warehouse, whether or not it exists yet."""
-        return StoredTable(self.spark, self.path(name), schema, key, cluster_by)
+        return StoredTable(self.spark, self.path(name), schema, key, partitioning)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table by a result, and return it as stored."""

@@ -1,24 +1,21 @@
 """Streams of price bars and price responses."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankfolio.functions.returns import price_log_return, price_return
-from rankfolio.operators.bars import counted_bars, first_stored
+from rankfolio.operators.bars import counted_bars, first_stored, merged_bar_values
 from rankfolio.operators.ordering import keep_first
 from rankfolio.sources import payloads
 from rankfolio.sources.schemas import BAR_VALUE_FIELDS, SOURCE_SCHEMAS
 from rankfolio.sources.scratch import materialize
+from rankfolio.sources.store import by_hash, by_month
 from rankfolio.sources.warehouse import Warehouse
 from rankfolio.streaming.runner import Pacing
 
 __all__ = ["stream_daily_bars", "stream_latest_returns", "stream_payload_ingest"]
 
 
-def _time_with(column: str) -> Column:
-    return F.when(F.isnotnull(column), F.col("bar_time"))
-
-
 class DailyBars:
     """One bar per ticker and day.
 
@@ -29,9 +26,9 @@ class DailyBars:
     def __init__(self, warehouse: Warehouse) -> None:
         day = ["ticker", "trade_date"]
         log_schema = f"{SOURCE_SCHEMAS['price_bars']}, trade_date date"
-        self.log = warehouse.table("bar_log", log_schema, day, cluster_by="trade_date")
+        self.log = warehouse.table("bar_log", log_schema, day, by_month("trade_date"))
         schema = f"ticker string, trade_date date, {BAR_VALUE_FIELDS}, bars bigint"
-        self.days = warehouse.table("daily_bars", schema, day)
+        self.days = warehouse.table("daily_bars", schema, day, by_month("trade_date"))
 
     def merge(self, batch: DataFrame) -> None:
         """Rebuild the days that a batch of bars touches."""
@@ -41,15 +38,7 @@ class DailyBars:
         self.days.upsert(counted.each(self._summarize).rows())
 
     def _summarize(self, bars: DataFrame) -> DataFrame:
-        return bars.groupBy(*self.days.key).agg(
-            F.min_by("open_price", _time_with("open_price")).alias("open_price"),
-            F.max("high_price").alias("high_price"),
-            F.min("low_price").alias("low_price"),
-            F.max_by("close_price", _time_with("close_price")).alias("close_price"),
-            F.sum("volume").alias("volume"),
-            F.max_by("adj_close", _time_with("adj_close")).alias("adj_close"),
-            F.count("*").alias("bars"),
-        )
+        return bars.groupBy(*self.days.key).agg(*merged_bar_values(), F.count("*").alias("bars"))
 
 
 class LatestReturns:
@@ -61,7 +50,7 @@ class LatestReturns:
             "previous_adj_close double, simple_return double, log_return double, "
             "loaded_at timestamp_ntz, previous_loaded_at timestamp_ntz"
         )
-        self.table = warehouse.table("latest_returns", schema, ["ticker"])
+        self.table = warehouse.table("latest_returns", schema, ["ticker"], by_hash(warehouse.spark, "ticker"))
 
     def merge(self, batch: DataFrame) -> None:
         """Let the bars of a batch compete with the two that each of their tickers has stored."""
@@ -90,7 +79,7 @@ class PayloadBars:
 
     def __init__(self, warehouse: Warehouse) -> None:
         schema = f"ticker string, bar_time timestamp_ntz, {BAR_VALUE_FIELDS}, chunk_no int, payload_id bigint"
-        self.bars = warehouse.table("payload_bars", schema, ["ticker", "bar_time"], cluster_by="ticker")
+        self.bars = warehouse.table("payload_bars", schema, ["ticker", "bar_time"], by_hash(warehouse.spark, "ticker"))
         self.rejected = warehouse.table(
             "rejected_payloads", "payload_id bigint, ticker string, status string, reason string", ["payload_id"]
         )

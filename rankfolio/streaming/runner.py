@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from rankfolio.sources.scratch import scratch_scope
 from rankfolio.sources.tables import stream_table
 from rankfolio.sources.warehouse import Warehouse
 
@@ -28,6 +29,11 @@ class Pacing:
 
     def run(self, warehouse: Warehouse, name: str, stream: DataFrame, merge: Callable[[DataFrame], None]) -> None:
         """Merge every micro-batch, resuming from the offsets that the job ``name`` keeps beside its tables."""
+
+        def merge_and_free(batch: DataFrame, _batch_id: int) -> None:
+            with scratch_scope(warehouse.spark):
+                merge(batch)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(lambda batch, _batch_id: merge(batch)).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(merge_and_free).trigger(**trigger)
         writer.option("checkpointLocation", warehouse.path("offsets", name)).start().awaitTermination()

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from rankfolio.functions.periods import MONTHLY
 from rankfolio.operators import securities
-from rankfolio.operators.calendar import Calendar, calendar_of
-from rankfolio.operators.census import take_census
+from rankfolio.operators.calendar import Calendar, RegularCalendar
 from rankfolio.operators.incremental import MONTH_KEY, MONTH_SCHEMA, fold_days
-from rankfolio.operators.panel import adjusted_days
+from rankfolio.operators.panel import adjusted_days, rows_after
 from rankfolio.operators.portfolio import band_weights, rank_assets
 from rankfolio.operators.security_backtest import score, trading_panel
 from rankfolio.settings import LOSERS_FIRST, SecurityBacktest
 from rankfolio.sources.scratch import materialize
+from rankfolio.sources.store import by_hash, by_month, by_year
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
 from rankfolio.streaming.runner import Pacing
@@ -20,6 +20,12 @@ from rankfolio.streaming.runner import Pacing
 __all__ = ["stream_delisting_merge", "stream_monthly_returns", "stream_trend_ranks"]
 
 
+def _on_dates_of(days: DataFrame, events: DataFrame, date_column: str) -> DataFrame:
+    """The events on any ``trade_date`` of some days. The calendar bounds those dates, so they are broadcast."""
+    dates = days.select(F.col("trade_date").alias(date_column)).distinct()
+    return events.join(F.broadcast(dates), date_column, "left_semi")
+
+
 class TotalReturns:
     """Daily total returns that are right whether a day or its delisting arrives first."""
 
@@ -34,41 +40,46 @@ class TotalReturns:
             "permno bigint, trade_date date, simple_return double, dlret double, dlstcd int, "
             "total_return double, total_log_return double",
             ["permno", "trade_date"],
-            cluster_by="trade_date",
+            by_month("trade_date"),
         )
 
     def merge(self, batch: DataFrame) -> None:
         """Merge a mix of daily rows and delisting records; the records are the rows with a ``dlstdt``."""
-        records = self.delistings.upsert(securities.extract_delistings(batch))
+        records = securities.extract_delistings(batch).select(*self.delistings.schema.names)
+        self.delistings.insert_missing(records)
         columns = (*self.days.key, "simple_return")
         corrected = self.days.matching(records.withColumnRenamed("delisting_date", "trade_date")).select(*columns)
         arrived = securities.on_main_exchanges(batch).withColumnRenamed("ret", "simple_return").select(*columns)
         touched = arrived.unionByName(corrected).dropDuplicates(self.days.key)
-        self.days.upsert(securities.with_total_returns(touched, self.delistings.read()))
+        dates = batch.select(F.coalesce("trade_date", "dlstdt").alias("trade_date"))
+        known_records = _on_dates_of(dates, self.delistings.read(), "delisting_date")
+        self.days.upsert(securities.with_total_returns(touched, known_records))
 
 
 class MonthlyTotals:
     """Each security's monthly return and last price. A month remembers its days as bits, so no day is kept."""
 
     def __init__(self, warehouse: Warehouse, name: str, delistings: DataFrame, settings: SecurityBacktest) -> None:
-        self.table = warehouse.table(name, MONTH_SCHEMA, MONTH_KEY, cluster_by="period")
+        self.table = warehouse.table(name, MONTH_SCHEMA, MONTH_KEY, by_year("period"))
         self.delistings = delistings
         self.settings = settings
 
     def merge(self, batch: DataFrame) -> None:
         """Fold the days of a batch that were not seen before into their months."""
         stored = self.table.matching(batch.withColumn("period", MONTHLY.period_of("trade_date")))
-        self.table.upsert(fold_days(stored, adjusted_days(batch, self.delistings, self.settings.start)))
+        delistings = _on_dates_of(batch, self.delistings, "dlstdt")
+        self.table.upsert(fold_days(stored, adjusted_days(batch, delistings, self.settings.start)))
 
 
 class TrendRanks:
     """The bands of the latest formation date, which are the list to trade next."""
 
     def __init__(self, warehouse: Warehouse, delistings: DataFrame, settings: SecurityBacktest) -> None:
-        if settings.frequency != MONTHLY.name:
-            raise ValueError("the published bands are formed monthly")
+        settings.require_monthly()
         self.settings = settings
         self.months = MonthlyTotals(warehouse, "trend_months", delistings, settings)
+        span_fields, by_security = "permno bigint, first_date date, last_date date", by_hash(warehouse.spark, "permno")
+        self.spans = warehouse.table("trend_spans", span_fields, ["permno"], by_security)
         self.published = warehouse.table(
             "current_trend_bands",
             "strategy string, permno bigint, period_end date, trend double, rank_pos bigint, weight double",
@@ -77,23 +88,32 @@ class TrendRanks:
     def merge(self, batch: DataFrame) -> None:
         """Fold a batch into the stored months, and replace the published bands in one atomic step."""
         self.months.merge(batch)
-        months = self.months.table.read()
-        census = take_census(months, "permno", "first_date")
-        qualifiers = self._latest_qualifiers(months, calendar_of(census, MONTHLY))
-        ranked = rank_assets(qualifiers, "permno", LOSERS_FIRST, most_assets=census.assets)
+        self._extend_spans(batch)
+        n_securities, *span = self.spans.read().agg(F.count("*"), F.min("first_date"), F.max("last_date")).first()
+        first, last = map(MONTHLY.period_on, span) if n_securities else (0, -1)
+        qualifiers = self._latest_qualifiers(RegularCalendar(self.spans.spark, MONTHLY, first, last))
+        ranked = rank_assets(qualifiers, "permno", LOSERS_FIRST, most_assets=n_securities)
         bands = band_weights(ranked, self.settings.bands, LOSERS_FIRST)
         self.published.replace(bands.withColumnRenamed("signal", "trend"))
 
-    def _latest_qualifiers(self, months: DataFrame, calendar: Calendar) -> DataFrame:
+    def _extend_spans(self, batch: DataFrame) -> None:
+        """Keep each security's first and last date, so that its age is known without reading its history."""
+        dates = "permno", "trade_date AS first_date", "trade_date AS last_date"
+        arrived = rows_after(batch, self.settings.start).selectExpr(*dates)
+        by_security = arrived.unionByName(self.spans.matching(arrived)).groupBy("permno")
+        span = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+        self.spans.upsert(by_security.agg(*span))
+
+    def _latest_qualifiers(self, calendar: RegularCalendar) -> DataFrame:
         """Score the last month from its lookback alone. Only if nobody qualifies there is all history scored."""
-        signal = self.settings.signal
-        first_needed = calendar.last - max(signal.lookback + signal.lag, self.settings.price_fill_limit)
-        listings = months.groupBy("permno").agg(F.min("first_date").alias("first_date"))
-        recent = months.where(F.col("period") >= first_needed).drop("first_date").join(listings, "permno")
+        signal, months = self.settings.signal, self.months.table
+        is_needed = F.col("period") >= calendar.last - max(signal.lookback + signal.lag, self.settings.price_fill_limit)
+        lookback = months.beside(calendar.periods.where(is_needed)).where(is_needed)
+        recent = lookback.drop("first_date").join(self.spans.read().drop("last_date"), "permno")
         current = materialize(self._qualifiers(recent, calendar).where(F.col("period") == calendar.last), "qualifiers")
         if not current.isEmpty():
             return current
-        history = materialize(self._qualifiers(months, calendar), "qualifiers")
+        history = materialize(self._qualifiers(months.read(), calendar), "qualifiers")
         return history.where(F.col("period") == history.agg(F.max("period")).scalar())
 
     def _qualifiers(self, months: DataFrame, calendar: Calendar) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 import random
 from calendar import monthrange
 from datetime import date, datetime, timedelta
+from itertools import product
 
 MONTHS = [(year, month) for year in range(2014, 2026) for month in range(1, 13)]
 ARCHIVE_MONTHS = [(year, month) for year in range(1969, 1976) for month in range(1, 13)]
@@ -136,6 +137,17 @@ def _macro_files(rng: random.Random) -> list[tuple]:
     return [(number, *download) for number, download in enumerate(downloads)]
 
 
+def _option_quotes(rng: random.Random) -> list[tuple]:
+    rows = []
+    for permno, (year, month), strike in product((*range(1, 30, 2), 999), MONTHS[60::2], (10.0, 15.0, 20.0, 25.0)):
+        kind = _sometimes(rng, rng.choice("CP"), ["", "c"])
+        delta = _sometimes(rng, rng.random() - (kind == "P"), [None, -99.0, 0.0, 0.5, -0.5], 0.2)
+        volatility = _sometimes(rng, rng.random(), [None, -99.0, 0.0], 0.2)
+        volume = _sometimes(rng, rng.randint(1, 99), [None, 0], 0.2)
+        rows.append((permno, date(year, month, 9), date(year + 1, 1, 1), kind, strike, volatility, delta, volume))
+    return _with_repeats(rng, rows)
+
+
 def odd_market(seed: int) -> dict[str, list[tuple]]:
     """The rows of every source table."""
     rng = random.Random(seed)
@@ -158,4 +170,5 @@ def odd_market(seed: int) -> dict[str, list[tuple]]:
             ("west.txt", "west", "txt", "NEW\nNEW\n"),
             ("west.json", "west", "json", '["CUT'),
         ],
+        "option_quotes": _option_quotes(rng),
     }

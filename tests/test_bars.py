@@ -61,34 +61,45 @@ def three_bars(spark, tmp_path):
     return read_table(spark, land(tmp_path, price_bars=bars), "price_bars")
 
 
-def test_a_pivot_has_one_named_column_per_ticker(three_bars, monkeypatch):
-    wide = matrix.pivot_tickers(three_bars, "adj_close")
-    assert wide.columns == ["bar_time", "A", "B.C", "D"]
-    assert_rows(wide, [(datetime(2020, 1, 1), 2.0, 1.0, None), (datetime(2020, 1, 2), None, None, 3.0)])
-    monkeypatch.setattr(matrix, "MAX_PIVOT_TICKERS", 2)
-    with pytest.raises(ValueError, match="ticker_sheets"):
-        matrix.pivot_tickers(three_bars, "adj_close")
+def test_a_list_of_any_length_gives_one_named_column_per_ticker(spark, three_bars, tmp_path):
+    wide = prices.wide_panel(spark, str(tmp_path), column="adj_close", tickers=["D", "B.C", "NONE"])
+    assert wide.columns == ["bar_time", "D", "B.C", "NONE"]
+    assert_rows(wide, [(datetime(2020, 1, 1), None, 1.0, None), (datetime(2020, 1, 2), 3.0, None, None)])
+    very_wide = prices.wide_panel(spark, str(tmp_path), column="adj_close", tickers=[*map(str, range(2_000)), "D"])
+    assert_rows(very_wide, [(datetime(2020, 1, 2), *[None] * 2_000, 3.0)])
 
 
-def test_sheets_cut_the_matrix_into_blocks_of_columns(three_bars):
-    sheets = matrix.ticker_sheets(three_bars, "adj_close", three_bars, width=2)
-    assert_rows(sheets, [(datetime(2020, 1, 1), 0, ["A", "B.C"], [2.0, 1.0]), (datetime(2020, 1, 2), 1, ["D"], [3.0])])
+def test_sheets_cut_the_matrix_into_blocks_and_set_intraday_tickers_apart(spark, three_bars, tmp_path):
+    first, second, noon = datetime(2020, 1, 1), datetime(2020, 1, 2), datetime(2020, 1, 1, 12)
+    folder = land(tmp_path, price_bars=[bar("AA", "2020-01-01", 7.0), bar("AA", "2020-01-01 12:00", 8.0)])
+    headers = [(None, 0, ["A", "B.C"], None), (None, 1, ["D"], None), (None, 3, ["AA"], None)]
+    rows = [(first, 0, None, [2.0, 1.0]), (second, 1, None, [3.0]), (first, 3, None, [7.0]), (noon, 3, None, [8.0])]
+    assert_rows(prices.wide_panel(spark, folder, column="adj_close", width=2), headers + rows)
 
 
 def test_both_matrices_reject_a_repeated_key(three_bars):
-    repeated = three_bars.union(three_bars.where("ticker = 'D'"))
-    for export in (matrix.pivot_tickers(repeated, "adj_close"), matrix.ticker_sheets(repeated, "adj_close", repeated)):
+    twice = three_bars.union(three_bars.where("ticker = 'D'"))
+    for export in (matrix.pivot_tickers(twice, "adj_close", ["D"]), matrix.ticker_sheets(twice, "adj_close")):
         with pytest.raises(PySparkException, match="one bar per ticker and time"):
             export.collect()
 
 
-@pytest.mark.parametrize(("most_named", "heavy_assets"), [(2, {0, 1}), (1, {0, 1, 2})])
-def test_the_census_names_heavy_assets_or_treats_all_as_heavy(splitting_spark, monkeypatch, most_named, heavy_assets):
+@pytest.mark.parametrize("tickers", [None, ["D"]])
+def test_only_a_strict_export_rejects_a_restated_bar(spark, three_bars, tmp_path, tickers):
+    clean = rows_of(prices.wide_panel(spark, str(tmp_path), tickers=tickers, strict=True))
+    folder = land(tmp_path, price_bars=[bar("D", "2020-01-02", 4.0, loaded_at="2031-01-01")])
+    assert_rows(prices.wide_panel(spark, folder, tickers=tickers), clean)
+    with pytest.raises(PySparkException, match="one bar per ticker and time"):
+        prices.wide_panel(spark, folder, tickers=tickers, strict=True).collect()
+
+
+@pytest.mark.parametrize("most_named", [2, 1])
+def test_the_census_sets_only_heavy_assets_apart_however_many_they_are(splitting_spark, monkeypatch, most_named):
     monkeypatch.setattr(census, "MAX_NAMED_HEAVY_ASSETS", most_named)
     asset = F.floor(F.col("id") / 3).alias("asset")
     rows = splitting_spark.range(8).select(asset, F.expr("date_from_unix_date(int(id)) day"))
     found = census.take_census(rows, "asset", "day")
     assert (found.assets, found.first_day, found.last_day) == (3, date(1970, 1, 1), date(1970, 1, 8))
     parts = found.split(rows)
-    assert {row.asset for row in parts.heavy.collect()} == heavy_assets
+    assert {row.asset for row in parts.heavy.collect()} == {0, 1}
     assert parts.rows().count() == 8

@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from rankfolio.plans import audits, benchmarks, ingest, macro, panels_sql, securities
+from rankfolio.plans import audits, benchmarks, ingest, macro, panels_sql, prices, securities
 from rankfolio.plans.panels import PanelStore, merge_panel_delivery, security_tables
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
+from tests.odd_market import chart_body
 from tests.support import assert_matches_sql, assert_rows, bar, check_ahead, land, rows_of, stopping_at
 
 
@@ -132,9 +133,10 @@ def merged_panels(request, spark, odd_dir):
     def check(order: str) -> None:
         daily, delistings = security_tables(spark, odd_dir)
         store = PanelStore(Warehouse(spark))
-        for delivery in [*DELIVERIES[order], DELIVERIES[order][-1]]:
+        for delivery in DELIVERIES[order]:
             merged = store.merge(daily.where(delivery), delistings)
-        assert_matches_sql(merged, f"SELECT *, false AS is_new FROM ({panels_sql.MONTHLY_PANEL})", odd_dir)
+        assert_matches_sql(merged.drop("is_new"), panels_sql.MONTHLY_PANEL, odd_dir)
+        assert_rows(store.merge(daily.where(delivery), delistings), rows_of(merged))
 
     yield from check_ahead(request, check, "order")
 
@@ -151,6 +153,21 @@ def test_a_delivery_marks_only_the_months_that_it_adds(spark, tmp_path):
         return merge_panel_delivery(spark, folder, store_dir=str(tmp_path / "store"))
 
     deliver("first", (date(2020, 1, 10), 7.0))
-    merged = deliver("second", (date(2020, 1, 10), 7.0), (date(2020, 1, 20), -8.0), (date(2020, 2, 3), None))
-    expected = [(date(2020, 1, 31), 8.0, False), (date(2020, 2, 29), 8.0, True)]
-    assert_rows(merged.select("period_end", "price", "is_new"), expected)
+    for name in ("second", "second again"):
+        merged = deliver(name, (date(2020, 1, 10), 7.0), (date(2020, 1, 20), -8.0), (date(2020, 2, 3), None))
+        expected = [(date(2020, 1, 31), 8.0, False), (date(2020, 2, 29), 8.0, True)]
+        assert_rows(merged.select("period_end", "price", "is_new"), expected)
+
+
+def test_stored_returns_are_read_back_on_request(spark, tmp_path):
+    folder = land(
+        tmp_path,
+        price_bars=[bar("A", "1970-01-01", 5.0)],
+        symbol_files=[("all.txt", "all", "txt", "A")],
+        chart_payloads=[(1, "A", 0, datetime(2025, 1, 1), chart_body([0, 60], [10.0, 15.0]))],
+    )
+    columns, expected = ("row_no", "adj_close", "daily_return"), [(1, 5.0, None), (2, 15.0, 0.5)]
+    assert ingest.stored_history(spark, folder, ticker="b", store_dir=folder).isEmpty()
+    assert_rows(ingest.stored_history(spark, folder, ticker="a", store_dir=folder).select(*columns), expected)
+    assert_rows(prices.ticker_history(spark, folder, ticker="a", stored_returns=True).select(*columns), expected)
+    assert "daily_return" not in prices.ticker_history(spark, folder, ticker="a").columns

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -15,9 +16,10 @@ from tests.support import assert_rows, frame
 SCHEMA = "name string, day int, amount double"
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path)).table("amounts", SCHEMA, ["name"])
+@pytest.fixture(params=["whole", "partitioned"])
+def table(request, spark, tmp_path):
+    partitioning = store.by_hash(spark, "name") if request.param == "partitioned" else None
+    return Warehouse(spark, str(tmp_path)).table("amounts", SCHEMA, ["name"], partitioning)
 
 
 @pytest.fixture
@@ -25,12 +27,11 @@ def rows(spark):
     return lambda *values: frame(spark, list(values), SCHEMA).coalesce(1)
 
 
-def test_create_makes_a_typed_empty_table_and_keeps_an_existing_one(table, rows):
-    assert not table.exists()
-    table.create()
-    assert table.exists() and table.read().dtypes == rows().dtypes
+def test_an_empty_first_write_makes_a_typed_table_and_columns_match_by_name(table, rows):
+    table.append(rows())
+    assert Path(table.path).is_dir() and table.read().dtypes == rows().dtypes
     table.append(rows(("a", 1, 1.0)).select("amount", "name", "day"))
-    table.create()
+    table.append(rows())
     assert_rows(table.read(), [("a", 1, 1.0)])
 
 
@@ -54,9 +55,9 @@ def test_replace_where_keeps_rows_on_which_the_condition_is_null(table, rows):
     assert_rows(table.read(), [("a", 1, 1.0), ("a", None, 3.0), ("a", 5, 5.0)])
 
 
-def test_inherited_rows_count_until_they_are_replaced(spark, tmp_path, rows):
+def test_inherited_rows_count_until_they_are_replaced(spark, table, rows):
     earlier = rows(("a", 1, 1.0), ("b", 1, 1.0)).drop("amount")
-    table = store.StoredTable(spark, str(tmp_path), SCHEMA, ["name"], inherited=earlier)
+    table = store.StoredTable(spark, table.path, SCHEMA, table.key, table.partitioning, earlier)
     table.upsert(rows(("b", 2, 2.0)))
     assert_rows(table.read(), [("a", 1, None), ("b", 2, 2.0)])
     table.compact()
@@ -70,6 +71,7 @@ def test_a_write_that_does_not_finish_is_never_seen(table, rows):
     unmarked = rows(("c", 1, 1.0)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     unmarked.parquet(f"{table.path}/_version=9/_change=replace")
     assert_rows(table.read(), [("a", 1, 1.0)])
+    unmarked.parquet(f"{table.path}/_version=2/_change=append")
     table.append(rows(("d", 1, 1.0)))
     assert_rows(table.read(), [("a", 1, 1.0), ("d", 1, 1.0)])
 
@@ -82,23 +84,55 @@ def test_a_read_is_not_disturbed_by_later_writes(table, rows):
     assert_rows(table.read(), [("a", 1, 2.0)])
 
 
-def test_many_versions_are_compacted_and_nothing_is_deleted(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 3)
-    table = Warehouse(spark, str(tmp_path)).table("amounts", SCHEMA, ["name", "day"], "day")
-    for step in range(4):
-        table.upsert(rows(("a", step % 2, float(step))))
-    assert_rows(table.read(), [("a", 0, 2.0), ("a", 1, 3.0)])
-    assert_rows(table.matching(rows(("a", 1, None), ("b", 0, None))), [("a", 1, 3.0)])
+def folders_read(result) -> set[tuple[str, str]]:
+    """The version and partition of every file that a query would open."""
+    return {(Path(file).parts[-4], Path(file).parts[-2]) for file in result.inputFiles()}
+
+
+def test_a_large_batch_reads_and_rewrites_only_its_own_partitions(spark, tmp_path):
+    def ledger():
+        return Warehouse(spark, str(tmp_path)).table("t", days.schema, ["id", "day"], store.by_month("day"))
+
+    days = spark.range(9_000).selectExpr("id", "make_date(2020, id % 3 + 1, 5) AS day", "0 AS amount")
+    batch = days.where("month(day) = 2 AND id < 6000").withColumn("amount", F.lit(1))
+    ledger().upsert(days)
+    assert folders_read(ledger().matching(batch)) == {("_version=1", "_day_month=202002")}
+    assert ledger().matching(batch).count() == 2_000
+
+    ledger().upsert(batch)
+    versions = {"202001": 1, "202002": 2, "202003": 1}
+    assert folders_read(ledger().read()) == {(f"_version={n}", f"_day_month={month}") for month, n in versions.items()}
+    assert_rows(ledger().read().groupBy("amount").count(), [(0, 7_000), (1, 2_000)])
+    assert "Join" not in ledger().read()._jdf.queryExecution().toString()
+
+
+def test_only_a_scattered_partition_is_compacted_and_nothing_is_deleted(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FOLDERS_PER_PARTITION", 2)
+    by_day = store.Partitioning("_day", "day")
+    table = store.StoredTable(spark, str(tmp_path), SCHEMA, partitioning=by_day, inherited=rows(("old", 2, 0.0)))
+    for day in (1, 2, 2, 2):
+        table.append(rows(("new", day, 1.0)))
+    assert folders_read(table.read()) == {("_version=1", "_day=1"), ("_version=5", "_day=2")}
+    assert_rows(table.read(), [("old", 2, 0.0), ("new", 1, 1.0), *[("new", 2, 1.0)] * 3])
     superseded = [Path(path.removeprefix("file:")) for path in table.superseded_paths()]
     assert len(superseded) == 3 and all(path.is_dir() for path in superseded)
 
 
-@pytest.mark.parametrize("most_pushed", [1, 10])
-def test_matching_is_whole_whether_or_not_its_values_are_pushed_down(spark, tmp_path, rows, monkeypatch, most_pushed):
-    monkeypatch.setattr(store, "MAX_PUSHED_VALUES", most_pushed)
-    table = Warehouse(spark, str(tmp_path)).table("amounts", SCHEMA, ["name"], cluster_by="name")
-    table.append(rows(("a", 1, 1.0), ("b'", 1, 2.0), ("c", 1, 3.0)))
-    assert_rows(table.matching(rows(("a", 9, None), ("b'", 9, None))), [("a", 1, 1.0), ("b'", 1, 2.0)])
+def test_a_writer_does_not_list_the_history_again_until_another_takes_over(spark, table, rows):
+    table.append(rows(("a", 1, 1.0)))
+    with patch.object(table, "_versions", side_effect=AssertionError):
+        table.upsert(rows(("a", 2, 2.0)))
+        assert_rows(table.read(), [("a", 2, 2.0)])
+    store.StoredTable(spark, table.path, SCHEMA, table.key, table.partitioning).upsert(rows(("a", 3, 3.0)))
+    assert_rows(table.read(), [("a", 3, 3.0)])
+
+
+def test_another_number_of_buckets_is_refused(spark, tmp_path, rows):
+    store.StoredTable(spark, str(tmp_path), SCHEMA, ["name"], store.by_hash(spark, "name")).append(rows(("a", 1, 1.0)))
+    other = spark.newSession()
+    other.conf.set(store.KEY_BUCKETS_SETTING, "5")
+    with pytest.raises(ValueError, match="bucket_of_5"):
+        store.StoredTable(other, str(tmp_path), SCHEMA, ["name"], store.by_hash(other, "name")).read()
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):

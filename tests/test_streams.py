@@ -3,10 +3,13 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
+from rankfolio.plans.ingest import incremental_ingest
+from rankfolio.sources.scratch import scratch_root
 from rankfolio.sources.warehouse import Warehouse
 from rankfolio.streaming import (
     bar_streams,
@@ -17,6 +20,7 @@ from rankfolio.streaming import (
     security_streams_sql,
 )
 from rankfolio.streaming.runner import Pacing
+from tests.odd_market import chart_body
 from tests.support import assert_matches_sql, assert_rows, bar, check_ahead, land, stopping_at
 
 BARS, DAILY, DELISTINGS = "price_bars", "security_daily", "security_delistings"
@@ -112,3 +116,24 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
         finally:
             query.stop()
     assert_rows(table.read().select("ticker", "simple_return"), [("A", 0.5)])
+
+
+def test_resumed_streams_see_the_bars_that_a_load_added_and_leave_no_scratch(spark, tmp_path):
+    folder, store_dir = str(tmp_path / "data"), str(tmp_path / "store")
+    land(
+        tmp_path / "data",
+        price_bars=[bar("OLD", "2020-01-01", 5.0)],
+        symbol_files=[("all.txt", "all", "txt", "NEW")],
+        chart_payloads=[(1, "NEW", 0, datetime(2025, 1, 1), chart_body([0, 60], [10.0, 15.0]))],
+    )
+    jobs = bar_streams.stream_daily_bars, bar_streams.stream_latest_returns
+    for job in jobs:
+        assert_rows(job(spark, folder, store_dir=store_dir).select("ticker"), [("OLD",)])
+    incremental_ingest(spark, folder, store_dir=folder)
+
+    scratch = Path(scratch_root(spark))
+    before = set(scratch.iterdir())
+    for job in jobs:
+        resumed = job(spark, folder, store_dir=store_dir)
+        assert_rows(resumed.select("ticker", "adj_close"), [("OLD", 5.0), ("NEW", 15.0)])
+    assert set(scratch.iterdir()) == before
