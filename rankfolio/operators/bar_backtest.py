@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from rankfolio.functions.periods import frequency_named, midnight
 from rankfolio.operators.bars import counted_bars, with_bar_returns
 from rankfolio.operators.calendar import Calendar, calendar_of, combined_calendar, fill_periods
-from rankfolio.operators.census import Split, take_census
+from rankfolio.operators.census import Split, max_group_rows, take_census
 from rankfolio.operators.performance import with_index
 from rankfolio.operators.portfolio import band_weights, rank_assets
 from rankfolio.operators.reshape import for_each
 from rankfolio.operators.signals import with_trends
 from rankfolio.settings import WINNERS_FIRST, BarBacktest, TrendSignal
+from rankfolio.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,9 @@ def grid_weights(
     candidates = scored.where(F.col("period") - F.col("_warm_up") >= grid.calendar.first).select(
         "ticker", *runs, "period", "signal", "next_return"
     )
+    if grid.most_tickers > max_group_rows(candidates.sparkSession):
+        # The sort across tasks samples its input first, which would run the windows twice.
+        candidates = materialize(candidates, "candidates")
     ranked = rank_assets(candidates, "ticker", WINNERS_FIRST, runs, grid.most_tickers)
     return band_weights(ranked, settings.bands, WINNERS_FIRST)
 

@@ -58,7 +58,9 @@ def days_by_security(daily: DataFrame, delistings: DataFrame, start: date) -> tu
     return census, _merge_records(census.thin(records).repartition("permno"))
 
 
-def period_totals(days: DataFrame, calendar: Calendar, runs: Sequence[str] = ()) -> DataFrame:
+def period_totals(
+    days: DataFrame, calendar: Calendar, runs: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
     """Reduce adjusted days to the periods that have any. ``log_return`` is null, not 0, without a valid day."""
     grouped = calendar.with_period(days, "trade_date").groupBy("permno", *runs, "period")
     return grouped.agg(
@@ -66,9 +68,15 @@ def period_totals(days: DataFrame, calendar: Calendar, runs: Sequence[str] = ())
         F.max_by("price", F.when(F.col("price").isNotNull(), F.col("trade_date"))).alias("last_price"),
         F.min("trade_date").alias("first_date"),
         F.bool_or("is_total_loss").alias("is_total_loss"),
+        *also,
     )
 
 
+def as_days(totals: DataFrame) -> DataFrame:
+    """Let each row of ``period_totals`` stand in for its days, so that it can be reduced further in their place."""
+    return totals.drop("period").withColumnsRenamed({"first_date": "trade_date", "last_price": "price"})
+
+
 def build_panel(
     totals: DataFrame, last_period: Column | int, fill_limit: int, runs: Sequence[str] = (), *, reach: int | None = None
 ) -> DataFrame:

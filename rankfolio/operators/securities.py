@@ -83,7 +83,9 @@ def with_total_returns(days: DataFrame, delistings: DataFrame) -> DataFrame:
 
     A delisting without a daily row on its date is dropped. A total loss has a return of -1 and no logarithm.
     """
-    merged = days.join(delistings.withColumnRenamed("delisting_date", "trade_date"), ["permno", "trade_date"], "left")
+    # With the security as the only join key, days that are partitioned by security need no further shuffle.
+    is_same_day = F.expr("permno = delisted_permno AND date_diff(trade_date, delisting_date) = 0")
+    merged = days.join(delistings.withColumnRenamed("permno", "delisted_permno"), is_same_day, "left")
     total = total_return(F.col("simple_return"), F.col("dlret"))
     totals = merged.select(*days.columns, "dlret", "dlretx", "dlstcd", "dlprc", total.alias("total_return"))
     return totals.withColumn("total_log_return", simple_to_log(F.col("total_return")))

@@ -8,18 +8,27 @@ from pyspark.sql import functions as F
 from rankfolio.operators import securities
 from rankfolio.operators.reshape import stack
 from rankfolio.operators.securities import HISTORY_START
+from rankfolio.sources.scratch import materialize
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
 
 __all__ = ["delistings_extract", "ratios_extract", "rows_per_asset", "security_daily_extract", "security_returns_build"]
 
 
+def _daily_extract(spark: SparkSession, data_dir: str, start: date) -> DataFrame:
+    daily, names = read_table(spark, data_dir, "security_daily"), read_table(spark, data_dir, "security_names")
+    return securities.extract_daily(daily, names, start)
+
+
+def _rows_per_security(table: DataFrame) -> DataFrame:
+    return table.groupBy("permno").agg(F.count("*").alias("row_count"))
+
+
 def security_daily_extract(
     spark: SparkSession, data_dir: str, *, start: date = HISTORY_START, store_dir: str | None = None
 ) -> DataFrame:
     """Store the daily returns and prices of the main exchanges, under the ticker and name valid on each day."""
-    daily, names = read_table(spark, data_dir, "security_daily"), read_table(spark, data_dir, "security_names")
-    return Warehouse(spark, store_dir).save("daily_returns", securities.extract_daily(daily, names, start))
+    return Warehouse(spark, store_dir).save("daily_returns", _daily_extract(spark, data_dir, start))
 
 
 def delistings_extract(
@@ -44,14 +53,18 @@ def _build(
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Replace the four tables and the report of their rows per security. Return the tables and the report."""
     warehouse = Warehouse(spark, store_dir)
-    daily = security_daily_extract(spark, data_dir, start=start, store_dir=warehouse.root)
+    extract = _daily_extract(spark, data_dir, start)
     delistings = delistings_extract(spark, data_dir, start=start, store_dir=warehouse.root)
-    merged = warehouse.save("total_returns", securities.with_total_returns(daily, delistings))
-    ratios = ratios_extract(spark, data_dir, start=start, store_dir=warehouse.root)
+    # The daily source is shuffled once. The daily table is then a part of the merged one, row for row.
+    merged = warehouse.save("total_returns", securities.with_total_returns(extract, delistings))
+    daily = warehouse.save("daily_returns", merged.select(*extract.columns))
+    loaded = materialize(_rows_per_security(merged), "loaded")
+    all_ratios = read_table(spark, data_dir, "firm_ratios")
+    ratios = warehouse.save("ratios", securities.extract_ratios(all_ratios, loaded, start))
+
     tables = {"daily": daily, "delistings": delistings, "ratios": ratios, "merged": merged}
-    ids = stack({name: table.select("permno") for name, table in tables.items()}, "table_name")
-    counts = ids.groupBy("table_name", "permno").agg(F.count("*").alias("row_count"))
-    return tables, warehouse.save("rows_per_security", counts)
+    counts = {name: _rows_per_security(table) for name, table in tables.items()} | {"daily": loaded, "merged": loaded}
+    return tables, warehouse.save("rows_per_security", stack(counts, "table_name"))
 
 
 def security_returns_build(

@@ -1,7 +1,7 @@
 """Many variants of the trend backtest at once.
 
 The variants are rows of one table, told apart by a run column. They share one shuffle of the daily rows and
-one ranking sort, instead of being run one after another.
+one ranking sort, instead of being run one after another. Rows are repeated per variant only once they are months.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,7 +17,7 @@ from rankfolio.functions.returns import simple_to_log
 from rankfolio.operators import signals
 from rankfolio.operators.calendar import Calendar, calendar_of, combined_calendar
 from rankfolio.operators.formation import Formation, store_panel
-from rankfolio.operators.panel import days_by_security, period_totals
+from rankfolio.operators.panel import as_days, days_by_security, period_totals
 from rankfolio.operators.performance import RISK_FIGURES, summarize_performance
 from rankfolio.operators.reshape import for_each, lookup
 from rankfolio.operators.security_backtest import band_returns, performance_series, score, trading_panel
@@ -57,7 +57,10 @@ def trend_start_dates(spark: SparkSession, data_dir: str, *, starts: Sequence[da
     """Repeat the decile backtest from several start dates, to see how its results depend on the era."""
     census, days = days_by_security(*security_tables(spark, data_dir), min(starts))
     calendar, runs = calendar_of(census, MONTHLY), ["start_date"]
-    eras = for_each(days, [{"start_date": start} for start in sorted(set(starts))]).where("trade_date > start_date")
+    # A start inside a month cuts that month in two pieces.
+    starts_passed = sum((F.col("trade_date") > start).cast("int") for start in starts)
+    pieces = as_days(period_totals(days.withColumn("piece", starts_passed), calendar, ["piece"]))
+    eras = for_each(pieces, [{"start_date": start} for start in sorted(set(starts))]).where("trade_date > start_date")
     series = _trend_series(period_totals(eras, calendar, runs), calendar, runs)
     return calendar.with_period_end(series).select(*runs, *SERIES_COLUMNS)
 
@@ -66,11 +69,11 @@ def survivorship_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each decile's return changes without delisting returns, and without dead securities altogether."""
     census, days = days_by_security(*security_tables(spark, data_dir), DEFAULTS.start)
     calendar, runs = calendar_of(census, MONTHLY), ["universe"]
-    unadjusted = days.withColumn("unadjusted", simple_to_log(F.col("simple_return")))
+    months = period_totals(days, calendar, also=[F.sum(simple_to_log(F.col("simple_return"))).alias("unadjusted")])
     universes = [{"universe": name} for name in ("full", "no_delisting_returns", "survivors_only")]
     is_full = F.col("universe") == "full"
     log_return = F.when(is_full, F.col("log_return")).otherwise(F.col("unadjusted"))
-    totals = period_totals(for_each(unadjusted, universes).withColumn("log_return", log_return), calendar, runs)
+    totals = for_each(months, universes).withColumn("log_return", log_return).drop("unadjusted")
     survives = F.max("period").over(Window.partitionBy("permno", *runs)) == calendar.last
     members = totals.withColumn("survives", survives).where("survives OR universe != 'survivors_only'")
     series = _trend_series(members.drop("survives"), calendar, runs)
@@ -90,7 +93,11 @@ def rebalance_frequency_sweep(
     census, days = days_by_security(*security_tables(spark, data_dir), DEFAULTS.start)
     calendar = combined_calendar(census, frequencies)
     runs = calendar.runs
-    panel = _with_trends(period_totals(days, calendar, runs), calendar, frequency_signals)
+    in_months = F.col("frequency").isin([frequency.name for frequency in frequencies if frequency.months])
+    months = as_days(period_totals(days, calendar_of(census, MONTHLY)))
+    short_periods = period_totals(days, calendar, runs).where(~in_months)
+    totals = short_periods.union(period_totals(months, calendar, runs).where(in_months))
+    panel = _with_trends(totals, calendar, frequency_signals)
     signal = F.coalesce(*[F.when(F.col("frequency") == name, F.col(name)) for name in frequency_signals])
     scored = score(panel.withColumn("signal", signal), DEFAULTS, runs)
     series = _decile_series(Formation.of(scored, runs), calendar)
