@@ -84,19 +84,19 @@ def hold(candidates: DataFrame, outcomes: DataFrame, asset: str, runs: Sequence[
 
 
 def turnover(weights: DataFrame, schedule: DataFrame, asset: str) -> DataFrame:
-    """Per strategy and rebalancing ``period``: entries, exits, stays, and half the total change in weight.
+    """Per strategy and formation ``period``: entries, exits, stays, and half the total change in weight.
 
-    Each weight is bought on its own date and sold on the next one, and the two trades of an asset are netted.
+    Each weight is bought on its own date and sold on the next one, and the two trades of an asset are netted. The
+    first period has purchases only.
     """
     dated = weights.withColumnRenamed("period", "formed").join(schedule, "formed", "left")
     buy_and_sell = "stack(2, formed, weight, 1, period, -weight, -1) AS (period, amount, side)"
-    trades = dated.selectExpr("strategy", asset, buy_and_sell)
+    trades = dated.selectExpr("strategy", asset, buy_and_sell).where("period IS NOT NULL")
     by_asset = trades.groupBy("strategy", "period", asset)
     netted = by_asset.agg(F.sum("amount").alias("amount"), F.sum("side").alias("side"))
-    totals = netted.groupBy("strategy", "period").agg(
+    return netted.groupBy("strategy", "period").agg(
         F.count_if(F.col("side") > 0).alias("entries"),
         F.count_if(F.col("side") < 0).alias("exits"),
         F.count_if(F.col("side") == 0).alias("stays"),
         (F.sum(F.abs("amount")) / 2).alias("turnover"),
     )
-    return totals.join(schedule, "period", "left_semi")

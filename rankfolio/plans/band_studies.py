@@ -1,4 +1,4 @@
-"""What the trend bands are made of: their turnover, missing returns, later returns and financial ratios."""
+"""What the trend bands are made of: their turnover, missing returns, later and daily returns, ratios and options."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,18 +6,23 @@ from pyspark.sql import functions as F
 from rankfolio.functions.returns import log_to_simple
 from rankfolio.functions.statistics import deviation
 from rankfolio.operators import signals
+from rankfolio.operators.options import monthly_option_figures
 from rankfolio.operators.ordering import exact_quantiles
+from rankfolio.operators.panel import days_by_security
 from rankfolio.operators.portfolio import band_weights, hold, turnover
 from rankfolio.operators.securities import HISTORY_START, RATIO_COLUMNS, distinct_ratios, with_latest_ratios
 from rankfolio.operators.security_backtest import band_returns, performance_series
-from rankfolio.plans.panels import DEFAULTS
+from rankfolio.operators.valuation import daily_gains, daily_index
+from rankfolio.plans.panels import DEFAULTS, security_tables
 from rankfolio.plans.trend import SERIES_COLUMNS, form_bands
 from rankfolio.settings import LOSERS_FIRST, SecurityBacktest
 from rankfolio.sources.tables import read_table
 
 __all__ = [
+    "band_option_metrics",
     "band_ratio_distribution",
     "band_transitions",
+    "daily_band_valuation",
     "forward_returns_by_band",
     "net_of_cost_backtest",
     "penalty_diagnostics",
@@ -32,7 +37,8 @@ def portfolio_turnover(spark: SparkSession, data_dir: str, *, settings: Security
     """Measure how much of each band is replaced at every rebalancing."""
     calendar, formation = form_bands(spark, data_dir, settings)
     weights = band_weights(formation.ranked(), settings.bands, LOSERS_FIRST)
-    changes = calendar.with_period_end(turnover(weights, formation.schedule(), "permno"))
+    schedule = formation.schedule()
+    changes = calendar.with_period_end(turnover(weights, schedule, "permno").join(schedule, "period", "left_semi"))
     return changes.select("strategy", "period_end", "entries", "exits", "stays", "turnover")
 
 
@@ -41,11 +47,12 @@ def net_of_cost_backtest(
 ) -> DataFrame:
     """Backtest the bands after paying ``cost_rate`` on every purchase and sale, to see what their turnover costs.
 
-    A rebalancing is charged to the period that it ends, as ``trading_cost``. The first purchase is free, and weights
-    do not drift between rebalancings.
+    The trades that set up a period's holdings, the opening purchase included, are charged to that period as
+    ``trading_cost``. Choices that are never held cost nothing, and weights do not drift between rebalancings.
     """
     calendar, formation = form_bands(spark, data_dir, settings)
-    traded = turnover(band_weights(formation.ranked(), settings.bands, LOSERS_FIRST), formation.schedule(), "permno")
+    weights, schedule = band_weights(formation.ranked(), settings.bands, LOSERS_FIRST), formation.schedule()
+    traded = turnover(weights, schedule, "permno").withColumnRenamed("period", "formed").join(schedule, "formed")
     gross, cost = F.col("portfolio_simple_return"), 2 * cost_rate * F.col("turnover")
     charged = band_returns(formation, settings).join(traded, ["strategy", "period"]).withColumns(
         {"gross_return": gross, "trading_cost": cost, "portfolio_simple_return": gross - cost}
@@ -109,3 +116,39 @@ def band_ratio_distribution(spark: SparkSession, data_dir: str, *, settings: Sec
     values = holdings.unpivot(["strategy", "formation_year", "permno"], list(RATIO_COLUMNS), "ratio_name", "value")
     quartiles = exact_quantiles(values, ["strategy", "formation_year", "ratio_name"], "value", QUARTILES, ["permno"])
     return quartiles.withColumnsRenamed({"row_count": "holdings", "value_count": "covered"})
+
+
+def band_option_metrics(spark: SparkSession, data_dir: str, *, settings: SecurityBacktest = DEFAULTS) -> DataFrame:
+    """Describe each band by its securities' options in the month of formation: volatility, skew and put-to-call ratio.
+
+    Securities weigh the same in the means. ``covered`` and ``skew_covered`` count those that have each figure.
+    """
+    settings.require_monthly()
+    calendar, formation = form_bands(spark, data_dir, settings)
+    figures = monthly_option_figures(read_table(spark, data_dir, "option_quotes"))
+    described = formation.ranked().join(figures, ["permno", "period"], "left")
+    holdings = calendar.with_period_end(band_weights(described, settings.bands, LOSERS_FIRST))
+    puts, calls = F.zeroifnull(F.sum("put_volume")), F.zeroifnull(F.sum("call_volume"))
+    return holdings.groupBy("strategy", "period_end").agg(
+        F.count("*").alias("holdings"),
+        F.count("volatility").alias("covered"),
+        F.avg("volatility").alias("mean_implied_vol"),
+        F.count("skew").alias("skew_covered"),
+        F.avg("skew").alias("mean_skew"),
+        puts.alias("put_volume"),
+        calls.alias("call_volume"),
+        F.try_divide(puts, calls).alias("put_call_ratio"),
+    )
+
+
+def daily_band_valuation(spark: SparkSession, data_dir: str, *, settings: SecurityBacktest = DEFAULTS) -> DataFrame:
+    """Value each band on every trading day, to show the swings and drawdowns that month-end figures hide."""
+    settings.require_monthly()
+    calendar, formation = form_bands(spark, data_dir, settings)
+    series = performance_series(band_returns(formation, settings), calendar.last, settings)
+    holdings = band_weights(formation.held(), settings.bands, LOSERS_FIRST)
+    census, days = days_by_security(*security_tables(spark, data_dir), settings.start)
+    gains = daily_gains(calendar.with_period(days, "trade_date"), holdings)
+    trading_days = calendar.with_period(census.days.toDF("trade_date"), "trade_date")
+    valued = daily_index(series, trading_days, gains, settings.start_index)
+    return valued.withColumnRenamed("period_to_date_return", "month_to_date_return")

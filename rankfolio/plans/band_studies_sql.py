@@ -1,8 +1,15 @@
 """The results of ``band_studies`` in DuckDB SQL."""
 
-from rankfolio.plans.panels_sql import MONTHLY_PANEL, panel
+from rankfolio.plans.panels_sql import DAILY_PANEL, MONTHLY_PANEL, panel
 from rankfolio.plans.securities_sql import RATIOS_EXTRACT
-from rankfolio.plans.trend_sql import HELD_POSITIONS, TREND_WEIGHTS, band_returns, compounded, with_trend
+from rankfolio.plans.trend_sql import (
+    HELD_POSITIONS,
+    TREND_BACKTEST,
+    TREND_WEIGHTS,
+    band_returns,
+    compounded,
+    with_trend,
+)
 
 TURNOVER = f"""
     WITH chosen AS (SELECT *, dense_rank() OVER (ORDER BY period_end) AS step FROM ({TREND_WEIGHTS})),
@@ -17,10 +24,14 @@ TURNOVER = f"""
 """
 
 NET_OF_COST_BACKTEST = compounded(f"""
-    SELECT strategy, period_end,
-           gross.portfolio_simple_return - coalesce(0.004 * turnover, 0) AS portfolio_simple_return,
-           num_holdings, gross.portfolio_simple_return AS gross_return, coalesce(0.004 * turnover, 0) AS trading_cost
-    FROM ({band_returns(with_trend(panel()))}) gross LEFT JOIN ({TURNOVER}) USING (strategy, period_end)
+    WITH costs AS (
+        SELECT strategy, period_end,
+               0.002 * lag(2 * turnover, 1, 1) OVER (PARTITION BY strategy ORDER BY period_end) AS paid
+        FROM ({TURNOVER})
+    )
+    SELECT strategy, period_end, gross.portfolio_simple_return - coalesce(paid, 0) AS portfolio_simple_return,
+           num_holdings, gross.portfolio_simple_return AS gross_return, coalesce(paid, 0) AS trading_cost
+    FROM ({band_returns(with_trend(panel()))}) gross LEFT JOIN costs USING (strategy, period_end)
 """)
 
 BAND_TRANSITIONS = f"""
@@ -75,3 +86,42 @@ RATIO_DISTRIBUTION = f"""
     )
     GROUP BY ALL
 """
+
+OPTION_METRICS = f"""
+    WITH figures AS (
+        SELECT permno, last_day(quote_date) AS period_end, avg(vol) AS volatility,
+               avg(vol) FILTER (option_type = 'P' AND delta > -0.5 AND delta < 0)
+               - avg(vol) FILTER (option_type = 'C' AND delta > 0 AND delta < 0.5) AS skew,
+               sum(volume) FILTER (option_type = 'P' AND volume > 0) AS puts,
+               sum(volume) FILTER (option_type = 'C' AND volume > 0) AS calls
+        FROM (SELECT DISTINCT *, if(implied_vol > 0, implied_vol, NULL) AS vol FROM option_quotes) GROUP BY ALL
+    )
+    SELECT strategy, period_end, count(*) AS holdings, count(volatility) AS covered,
+           avg(volatility) AS mean_implied_vol, count(skew) AS skew_covered, avg(skew) AS mean_skew,
+           coalesce(sum(puts), 0)::BIGINT AS put_volume, coalesce(sum(calls), 0)::BIGINT AS call_volume,
+           put_volume / nullif(call_volume, 0) AS put_call_ratio
+    FROM ({TREND_WEIGHTS}) LEFT JOIN figures USING (permno, period_end) GROUP BY strategy, period_end
+"""
+
+DAILY_VALUATION = f"""
+    WITH used AS (SELECT *, last_day(trade_date) AS period_end FROM ({DAILY_PANEL})),
+    dates AS (SELECT DISTINCT trade_date, period_end FROM used),
+    positions AS (
+        SELECT strategy, trade_date, weight,
+               exp(sum(used.log_return) OVER (PARTITION BY strategy, permno, period_end ORDER BY trade_date)) AS worth
+        FROM ({HELD_POSITIONS}) JOIN dates USING (period_end) LEFT JOIN used USING (permno, period_end, trade_date)
+    ),
+    months AS (
+        SELECT strategy, period_end, lag(index_level, 1, 100) OVER (PARTITION BY strategy ORDER BY period_end) AS base
+        FROM ({TREND_BACKTEST})
+    ),
+    levels AS (
+        SELECT strategy, trade_date, coalesce(sum(weight * (worth - 1)), 0) AS month_to_date_return,
+               base * (1 + month_to_date_return) AS index_level
+        FROM months JOIN dates USING (period_end) LEFT JOIN positions USING (strategy, trade_date)
+        GROUP BY strategy, trade_date, base
+    )
+    SELECT *, index_level / lag(index_level, 1, 100) OVER w - 1 AS daily_return,
+           index_level / max(index_level) OVER w - 1 AS drawdown
+    FROM levels WINDOW w AS (PARTITION BY strategy ORDER BY trade_date)
+"""

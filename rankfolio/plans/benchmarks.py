@@ -1,5 +1,6 @@
 """Keeping the benchmark table, which holds the daily returns of any number of named benchmarks."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from rankfolio.functions.periods import frequency_named
 from rankfolio.operators.benchmarks import benchmark_periods, fund_returns, index_returns
 from rankfolio.operators.securities import HISTORY_START
+from rankfolio.operators.universe import restrict
 from rankfolio.sources.tables import absent_columns, read_table
 from rankfolio.sources.warehouse import Warehouse
 
@@ -18,6 +20,10 @@ MARKET_COLUMN = "vwretd"
 FUND_TICKER = "MKTFUND"
 HISTORY_END = date(2026, 1, 1)
 STUDY_START = date(2000, 1, 1)
+# The benchmarks that the market index table gives, with their return columns.
+INDEX_BENCHMARKS = {MARKET_NAME: MARKET_COLUMN, "MARKET_EW": "ewretd"}
+
+BenchmarkNames = Sequence[str] | str | None
 
 
 def _in_range(start: date, end: date) -> Column:
@@ -31,10 +37,9 @@ class BenchmarkStore:
         schema = "benchmark_name string, trade_date date, simple_return double, log_return double"
         self.table = warehouse.table("benchmark_returns", schema, ["benchmark_name"])
 
-    def read(self, *names: str) -> DataFrame:
-        """The stored rows of the named benchmarks, or of all."""
-        rows = self.table.read()
-        return rows.where(F.col("benchmark_name").isin(*names)) if names else rows
+    def read(self, names: BenchmarkNames = None) -> DataFrame:
+        """The stored rows of the named benchmarks, or of all. Case matters, and an unknown name has no rows."""
+        return restrict(self.table.read(), "benchmark_name", names)
 
     def load_index(
         self,
@@ -89,15 +94,30 @@ def market_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_returns(index, MARKET_NAME, MARKET_COLUMN)
 
 
-def both_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily rows of the market and of the index fund, straight from the source tables."""
-    fund = read_table(spark, data_dir, "price_bars").where(F.col("ticker") == FUND_TICKER)
-    return market_benchmark(spark, data_dir).unionByName(fund_returns(fund))
+def fund_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily rows of the index fund, straight from the source table."""
+    return fund_returns(read_table(spark, data_dir, "price_bars").where(F.col("ticker") == FUND_TICKER))
+
+
+def chosen_benchmarks(spark: SparkSession, data_dir: str, names: BenchmarkNames, store_dir: str | None) -> DataFrame:
+    """The daily rows of the benchmarks stored under some names, or else of the market and the index fund."""
+    if names is None:
+        return market_benchmark(spark, data_dir).unionByName(fund_benchmark(spark, data_dir))
+    if store_dir is None:
+        raise ValueError("benchmarks are chosen by name from a store, so a store_dir is needed")
+    return BenchmarkStore(Warehouse(spark, store_dir)).read(names)
 
 
 def benchmark_period_returns(
-    spark: SparkSession, data_dir: str, *, start: date = STUDY_START, frequency: str = "monthly"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = STUDY_START,
+    frequency: str = "monthly",
+    benchmarks: BenchmarkNames = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
-    """Roll the market and the index fund up to period returns, from the start of a study on."""
-    periods = benchmark_periods(both_benchmarks(spark, data_dir), frequency_named(frequency), start)
+    """Roll the market and the index fund, or the stored ``benchmarks``, up to period returns from a date on."""
+    days = chosen_benchmarks(spark, data_dir, benchmarks, store_dir)
+    periods = benchmark_periods(days, frequency_named(frequency), start)
     return periods.select("benchmark_name", "period_end", "log_return", "simple_return")

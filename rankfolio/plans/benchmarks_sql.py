@@ -1,10 +1,32 @@
 """The results of ``benchmarks`` in DuckDB SQL."""
 
-INDEX_BENCHMARK = """
-    SELECT 'MARKET_VW' AS benchmark_name, trade_date, vwretd AS simple_return,
-           CASE WHEN vwretd > -1 THEN ln(1 + vwretd) END AS log_return
-    FROM market_index WHERE trade_date >= DATE '1950-01-01' AND trade_date < DATE '2026-01-01'
-"""
+
+def index_benchmark(name: str, column: str) -> str:
+    """One return column of the market index as a benchmark."""
+    return f"""
+        SELECT '{name}' AS benchmark_name, trade_date, {column} AS simple_return,
+               CASE WHEN {column} > -1 THEN ln(1 + {column}) END AS log_return
+        FROM market_index WHERE trade_date >= DATE '1950-01-01' AND trade_date < DATE '2026-01-01'
+    """
+
+
+def benchmark_months(benchmarks: str) -> str:
+    """The monthly returns of a query with daily benchmark rows."""
+    return f"""
+        WITH days AS (
+            SELECT *, date_trunc('month', trade_date) AS month FROM ({benchmarks}) WHERE trade_date > DATE '2000-01-01'
+        ),
+        grid AS (
+            SELECT benchmark_name, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month
+            FROM days GROUP BY benchmark_name
+        )
+        SELECT benchmark_name, last_day(month) AS period_end, coalesce(sum(days.log_return), 0) AS log_return,
+               exp(coalesce(sum(days.log_return), 0)) - 1 AS simple_return
+        FROM grid LEFT JOIN days USING (benchmark_name, month) GROUP BY ALL
+    """
+
+
+INDEX_BENCHMARK = index_benchmark("MARKET_VW", "vwretd")
 
 FUND_BENCHMARK = """
     WITH days AS (
@@ -18,16 +40,4 @@ FUND_BENCHMARK = """
     FROM filled
 """
 
-BENCHMARK_MONTHS = f"""
-    WITH days AS (
-        SELECT *, date_trunc('month', trade_date) AS month
-        FROM (({INDEX_BENCHMARK}) UNION ALL ({FUND_BENCHMARK})) WHERE trade_date > DATE '2000-01-01'
-    ),
-    grid AS (
-        SELECT benchmark_name, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month
-        FROM days GROUP BY benchmark_name
-    )
-    SELECT benchmark_name, last_day(month) AS period_end, coalesce(sum(days.log_return), 0) AS log_return,
-           exp(coalesce(sum(days.log_return), 0)) - 1 AS simple_return
-    FROM grid LEFT JOIN days USING (benchmark_name, month) GROUP BY ALL
-"""
+BENCHMARK_MONTHS = benchmark_months(f"({INDEX_BENCHMARK}) UNION ALL ({FUND_BENCHMARK})")

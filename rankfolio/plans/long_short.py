@@ -13,9 +13,22 @@ from rankfolio.operators.performance import INDEX_COLUMNS, RISK_FIGURES
 from rankfolio.operators.portfolio import net_weights
 from rankfolio.operators.reshape import lookup
 from rankfolio.operators.security_backtest import holding_return, long_short_returns, performance_series
-from rankfolio.plans.benchmarks import STUDY_START, BenchmarkStore, both_benchmarks
+from rankfolio.operators.universe import Assets
+from rankfolio.plans.benchmarks import (
+    FUND_TICKER,
+    INDEX_BENCHMARKS,
+    MARKET_NAME,
+    STUDY_START,
+    BenchmarkNames,
+    BenchmarkStore,
+    chosen_benchmarks,
+    fund_benchmark,
+)
 from rankfolio.plans.trend import form_bands
+from rankfolio.plans.universes import listing_universe
 from rankfolio.settings import LONG_SHORT_MIXES, LOSERS_FIRST, Band, LongShort, SecurityBacktest
+from rankfolio.sources.scratch import materialize
+from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse, as_percentage, as_ratio
 
 __all__ = [
@@ -26,6 +39,7 @@ __all__ = [
     "long_short_weights",
     "loss_floor_backtest",
     "relative_summary",
+    "universe_benchmark_study",
     "volatility_scaled_exposure",
 ]
 
@@ -38,9 +52,10 @@ def long_short_series(
     data_dir: str,
     mixes: Sequence[LongShort] = LONG_SHORT_MIXES,
     settings: SecurityBacktest = STUDY,
+    securities: Assets = None,
 ) -> DataFrame:
     """The performance series of long/short strategies, all cut from one ranking."""
-    calendar, formation = form_bands(spark, data_dir, settings)
+    calendar, formation = form_bands(spark, data_dir, settings, securities=securities)
     returns = long_short_returns(formation, mixes, settings)
     return calendar.with_period_end(performance_series(returns, calendar.last, settings))
 
@@ -51,16 +66,19 @@ def long_short_backtest(
     *,
     mixes: Sequence[LongShort] = LONG_SHORT_MIXES,
     settings: SecurityBacktest = STUDY,
+    securities: Assets = None,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Backtest buying the winners while shorting the losers fully, by a fifth or not at all, and store the series."""
-    series = long_short_series(spark, data_dir, mixes, settings)
+    series = long_short_series(spark, data_dir, mixes, settings, securities)
     return Warehouse(spark, store_dir).save("long_short_performance", series.select(*SERIES_COLUMNS))
 
 
-def loss_floor_backtest(spark: SparkSession, data_dir: str, *, floor: float = -0.999) -> DataFrame:
+def loss_floor_backtest(
+    spark: SparkSession, data_dir: str, *, floor: float = -0.999, securities: Assets = None
+) -> DataFrame:
     """Backtest the long/short strategies with floored losses, so that a wipe-out stays visible in the index."""
-    series = long_short_series(spark, data_dir, settings=replace(STUDY, loss_floor=floor))
+    series = long_short_series(spark, data_dir, settings=replace(STUDY, loss_floor=floor), securities=securities)
     return series.select(*SERIES_COLUMNS, "is_floored")
 
 
@@ -70,9 +88,10 @@ def long_short_weights(
     *,
     mixes: Sequence[LongShort] = LONG_SHORT_MIXES,
     settings: SecurityBacktest = STUDY,
+    securities: Assets = None,
 ) -> DataFrame:
     """List the net weights of the long/short strategies on every formation date."""
-    calendar, formation = form_bands(spark, data_dir, settings)
+    calendar, formation = form_bands(spark, data_dir, settings, securities=securities)
     weights = calendar.with_period_end(net_weights(formation.ranked(), mixes, LOSERS_FIRST))
     return weights.select("strategy", "period_end", "permno", "weight")
 
@@ -83,35 +102,46 @@ def long_short_summary(
     *,
     mixes: Sequence[LongShort] = LONG_SHORT_MIXES,
     settings: SecurityBacktest = STUDY,
+    securities: Assets = None,
     risk_free_rate: float = 0.0,
 ) -> DataFrame:
     """Report the return and risk of the long/short strategies, which can lose more than their capital in a period."""
     per_year = frequency_named(settings.frequency).periods_per_year
-    series = long_short_series(spark, data_dir, mixes, settings)
+    series = long_short_series(spark, data_dir, mixes, settings, securities)
     return performance.summarize_performance(series, ["strategy"], per_year, risk_free_rate=risk_free_rate)
 
 
 def band_width_sweep(
-    spark: SparkSession, data_dir: str, *, widths: Sequence[float] = (10, 20, 30, 40, 50)
+    spark: SparkSession, data_dir: str, *, widths: Sequence[float] = (10, 20, 30, 40, 50), securities: Assets = None
 ) -> DataFrame:
     """Compare winners-minus-losers strategies whose legs take ever wider shares of the ranking."""
     mixes = [LongShort(long=Band(100 - width, 100), short=Band(0, width)) for width in widths]
-    summary = long_short_summary(spark, data_dir, mixes=mixes)
+    summary = long_short_summary(spark, data_dir, mixes=mixes, securities=securities)
     width = lookup("strategy", {mix.name: float(mix.short.high) for mix in mixes})
     return summary.select(width.alias("band_width"), "strategy", *RISK_FIGURES)
 
 
+def _aligned(series: DataFrame, benchmark_days: DataFrame, settings: SecurityBacktest) -> DataFrame:
+    periods = benchmark_periods(benchmark_days, frequency_named(settings.frequency), settings.start)
+    return performance.align_with_benchmarks(series, periods)
+
+
 def benchmark_comparison(
     spark: SparkSession,
     data_dir: str,
     *,
     mixes: Sequence[LongShort] = LONG_SHORT_MIXES,
     settings: SecurityBacktest = STUDY,
+    securities: Assets = None,
+    benchmarks: BenchmarkNames = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
-    """Line each long/short strategy up with each benchmark, with both growth curves and their rolling correlation."""
-    frequency = frequency_named(settings.frequency)
-    benchmarks = benchmark_periods(both_benchmarks(spark, data_dir), frequency, settings.start)
-    aligned = performance.align_with_benchmarks(long_short_series(spark, data_dir, mixes, settings), benchmarks)
+    """Line each long/short strategy up with each benchmark, with both growth curves and their rolling correlation.
+
+    The benchmarks are the market and the index fund, unless ``benchmarks`` names some that ``store_dir`` holds.
+    """
+    days = chosen_benchmarks(spark, data_dir, benchmarks, store_dir)
+    aligned = _aligned(long_short_series(spark, data_dir, mixes, settings, securities), days, settings)
     curves = performance.with_benchmark_curves(aligned, start_index=settings.start_index)
     figures = ("strategy_return", "benchmark_return", "strategy_index", "benchmark_index", "rolling_correlation")
     return curves.select("strategy", "benchmark_name", "period_end", *figures)
@@ -123,18 +153,27 @@ def relative_summary(
     *,
     mixes: Sequence[LongShort] = LONG_SHORT_MIXES,
     settings: SecurityBacktest = STUDY,
+    securities: Assets = None,
     risk_free_rate: float = 0.0,
+    benchmarks: BenchmarkNames = None,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Run the whole long/short study: load the benchmarks, backtest, and report against every stored benchmark."""
+    """Run the whole long/short study: load the market and the index fund, backtest, and report against both.
+
+    If ``benchmarks`` names some that ``store_dir`` holds, the report is against those and nothing is loaded.
+    """
     warehouse = Warehouse(spark, store_dir)
-    store = BenchmarkStore(warehouse)
-    store.table.upsert(both_benchmarks(spark, data_dir))
+    if benchmarks is None:
+        store = BenchmarkStore(warehouse)
+        store.table.upsert(fund_benchmark(spark, data_dir))
+        store.load_index(read_table(spark, data_dir, "market_index"))
+        days = store.read([MARKET_NAME, FUND_TICKER])
+    else:
+        days = chosen_benchmarks(spark, data_dir, benchmarks, store_dir)
 
-    frequency = frequency_named(settings.frequency)
-    benchmarks = benchmark_periods(store.read(), frequency, settings.start)
-    aligned = performance.align_with_benchmarks(long_short_series(spark, data_dir, mixes, settings), benchmarks)
-    summary = performance.summarize_relative(aligned, frequency.periods_per_year, risk_free_rate)
+    aligned = _aligned(long_short_series(spark, data_dir, mixes, settings, securities), days, settings)
+    per_year = frequency_named(settings.frequency).periods_per_year
+    summary = performance.summarize_relative(aligned, per_year, risk_free_rate)
     stored = warehouse.save("relative_summary", summary)
     figures = {
         "annual alpha": as_percentage("alpha"),
@@ -149,12 +188,45 @@ def relative_summary(
     return stored
 
 
+def universe_benchmark_study(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    securities: Assets = None,
+    benchmark: str = "MARKET_EW",
+    mixes: Sequence[LongShort] = LONG_SHORT_MIXES,
+    settings: SecurityBacktest = STUDY,
+    risk_free_rate: float = 0.0,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Backtest the long/short strategies on a universe, and report them on their own and against one stored benchmark.
+
+    The universe is ``listing_universe`` by default. The two market indices are stored first if the store lacks them;
+    no stored row is changed. An empty universe or an unknown benchmark gives no rows.
+    """
+    store = BenchmarkStore(Warehouse(spark, store_dir))
+    for name, return_column in INDEX_BENCHMARKS.items():
+        if store.read(name).isEmpty():
+            store.load_index(read_table(spark, data_dir, "market_index"), name, return_column)
+    if securities is None:
+        securities = materialize(listing_universe(spark, data_dir).select("permno"), "universe")
+
+    per_year = frequency_named(settings.frequency).periods_per_year
+    series = materialize(long_short_series(spark, data_dir, mixes, settings, securities), "series")
+    absolute = performance.summarize_performance(series, ["strategy"], per_year, risk_free_rate=risk_free_rate)
+    aligned = _aligned(series, store.read(benchmark), settings)
+    relative = performance.summarize_relative(aligned, per_year, risk_free_rate)
+    labels, relative_figures = relative.columns[:2], relative.columns[2:]
+    return relative.join(absolute.drop("periods"), "strategy").select(*labels, *RISK_FIGURES[1:], *relative_figures)
+
+
 def volatility_scaled_exposure(
     spark: SparkSession,
     data_dir: str,
     *,
     mixes: Sequence[LongShort] = LONG_SHORT_MIXES,
     settings: SecurityBacktest = STUDY,
+    securities: Assets = None,
     target_volatility: float = 0.3,
     max_exposure: float = 2.0,
 ) -> DataFrame:
@@ -168,7 +240,12 @@ def volatility_scaled_exposure(
     per_year = frequency_named(settings.frequency).periods_per_year
     volatility = signals.trailing_volatility(["permno"], settings.signal.lookback) * per_year**0.5
     calendar, formation = form_bands(
-        spark, data_dir, settings, enrich=lambda panel: panel.withColumn("volatility", volatility), keep=("volatility",)
+        spark,
+        data_dir,
+        settings,
+        securities=securities,
+        enrich=lambda panel: panel.withColumn("volatility", volatility),
+        keep=("volatility",),
     )
     size = F.when(F.isnotnull("volatility"), F.abs("weight"))
     holdings = net_weights(formation.held(), mixes, LOSERS_FIRST)

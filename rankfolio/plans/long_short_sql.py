@@ -1,8 +1,9 @@
 """The results of ``long_short`` in DuckDB SQL."""
 
-from rankfolio.plans.benchmarks_sql import BENCHMARK_MONTHS
+from rankfolio.plans.benchmarks_sql import BENCHMARK_MONTHS, benchmark_months, index_benchmark
 from rankfolio.plans.panels_sql import RISK_FIGURES, correlation, panel, summary
 from rankfolio.plans.trend_sql import band_returns, compounded, weights, with_trend
+from rankfolio.plans.universes_sql import EARLY_LISTINGS
 
 _SCORED = with_trend(panel("2000-01-01"))
 
@@ -13,11 +14,32 @@ _LEGS = """
          (VALUES ('Percentile 90% to 100%', true), ('Percentile 0% to 10%', false)) legs(strategy, is_long)
 """
 
-_MIX_RETURNS = f"""
-    SELECT mix AS strategy, period_end, sum(scale * portfolio_simple_return) AS portfolio_simple_return,
-           sum(scale * portfolio_simple_return) < -0.999 AS is_floored
-    FROM ({band_returns(_SCORED)}) JOIN ({_LEGS}) USING (strategy) GROUP BY mix, period_end
-"""
+
+def _mix_returns(scored: str) -> str:
+    return f"""
+        SELECT mix AS strategy, period_end, sum(scale * portfolio_simple_return) AS portfolio_simple_return,
+               sum(scale * portfolio_simple_return) < -0.999 AS is_floored
+        FROM ({band_returns(scored)}) JOIN ({_LEGS}) USING (strategy) GROUP BY mix, period_end
+    """
+
+
+def _relative_summary(comparison: str) -> str:
+    return f"""
+        SELECT strategy, benchmark_name, count(*) AS periods,
+               pow(1 + avg(strategy_return), 12) - 1 AS strategy_annual_return,
+               pow(1 + avg(benchmark_return), 12) - 1 AS benchmark_annual_return,
+               CASE WHEN var_samp(benchmark_return) = 0 THEN 0
+                    ELSE covar_samp(strategy_return, benchmark_return) / var_samp(benchmark_return) END AS beta,
+               {correlation("strategy_return", "benchmark_return")} AS correlation,
+               strategy_annual_return - beta * benchmark_annual_return AS alpha,
+               stddev_samp(strategy_return - benchmark_return) * sqrt(12) AS tracking_error,
+               CASE WHEN tracking_error = 0 THEN 0
+                    ELSE (strategy_annual_return - benchmark_annual_return) / tracking_error END AS information_ratio
+        FROM ({comparison}) GROUP BY strategy, benchmark_name
+    """
+
+
+_MIX_RETURNS = _mix_returns(_SCORED)
 
 LONG_SHORT_BACKTEST = f"SELECT * EXCLUDE (is_floored) FROM ({compounded(_MIX_RETURNS)})"
 
@@ -59,18 +81,19 @@ BENCHMARK_COMPARISON = f"""
     WINDOW w AS (PARTITION BY strategy, benchmark_name ORDER BY period_end)
 """
 
-RELATIVE_SUMMARY = f"""
-    SELECT strategy, benchmark_name, count(*) AS periods,
-           pow(1 + avg(strategy_return), 12) - 1 AS strategy_annual_return,
-           pow(1 + avg(benchmark_return), 12) - 1 AS benchmark_annual_return,
-           CASE WHEN var_samp(benchmark_return) = 0 THEN 0
-                ELSE covar_samp(strategy_return, benchmark_return) / var_samp(benchmark_return) END AS beta,
-           {correlation("strategy_return", "benchmark_return")} AS correlation,
-           strategy_annual_return - beta * benchmark_annual_return AS alpha,
-           stddev_samp(strategy_return - benchmark_return) * sqrt(12) AS tracking_error,
-           CASE WHEN tracking_error = 0 THEN 0
-                ELSE (strategy_annual_return - benchmark_annual_return) / tracking_error END AS information_ratio
-    FROM ({BENCHMARK_COMPARISON}) GROUP BY strategy, benchmark_name
+RELATIVE_SUMMARY = _relative_summary(BENCHMARK_COMPARISON)
+
+_EARLY_DAYS = f"(FROM security_daily SEMI JOIN ({EARLY_LISTINGS}) USING (permno))"
+_AGAINST_EQUAL_WEIGHTS = f"""
+    SELECT strategy, benchmark_name, portfolio_simple_return AS strategy_return, simple_return AS benchmark_return
+    FROM study JOIN ({benchmark_months(index_benchmark("MARKET_EW", "ewretd"))}) USING (period_end)
+"""
+
+UNIVERSE_STUDY = f"""
+    WITH study AS ({compounded(_mix_returns(with_trend(panel("2000-01-01", daily=_EARLY_DAYS))))})
+    SELECT strategy, benchmark_name, annualized_return, annualized_volatility, sharpe_ratio, max_drawdown,
+           compared.* EXCLUDE (strategy, benchmark_name)
+    FROM ({summary("FROM study")}) JOIN ({_relative_summary(_AGAINST_EQUAL_WEIGHTS)}) compared USING (strategy)
 """
 
 VOLATILITY_SCALED_BACKTEST = compounded(f"""

@@ -50,6 +50,7 @@ JOBS = {
     ingest.merge_chunks: ingest_sql.MERGED_CHUNKS,
     ingest.incremental_ingest: ingest_sql.APPENDED_BARS,
     ingest.ingest_ledgers: ingest_sql.LEDGERS,
+    ingest.stored_history: ingest_sql.STORED_HISTORY,
     macro.macro_series_load: macro_sql.STORED_SERIES,
     macro.macro_series_catalog: macro_sql.SERIES_CATALOG,
     securities.security_daily_extract: securities_sql.DAILY_EXTRACT,
@@ -71,6 +72,7 @@ JOBS = {
     prices.calendar_period_returns: prices_sql.CALENDAR_PERIOD_RETURNS,
     prices.semiannual_returns: prices_sql.SEMIANNUAL_RETURNS,
     prices.period_price_returns: prices_sql.PERIOD_PRICE_RETURNS,
+    prices.resampled_bars: prices_sql.RESAMPLED_BARS,
     prices.ticker_drawdowns: prices_sql.TICKER_DRAWDOWNS,
     universes.history_length_universe: universes_sql.CONTINUOUS_HISTORY,
     universes.average_price_universe: universes_sql.AVERAGE_PRICE,
@@ -104,6 +106,8 @@ JOBS = {
     band_studies.penalty_diagnostics: band_studies_sql.PENALTY_DIAGNOSTICS,
     band_studies.forward_returns_by_band: band_studies_sql.FORWARD_RETURNS,
     band_studies.band_ratio_distribution: band_studies_sql.RATIO_DISTRIBUTION,
+    band_studies.band_option_metrics: band_studies_sql.OPTION_METRICS,
+    band_studies.daily_band_valuation: band_studies_sql.DAILY_VALUATION,
     sweeps.trend_start_dates: sweeps_sql.START_DATES,
     sweeps.survivorship_bias: sweeps_sql.SURVIVORSHIP_BIAS,
     sweeps.rebalance_frequency_sweep: sweeps_sql.FREQUENCY_SWEEP,
@@ -115,6 +119,7 @@ JOBS = {
     long_short.band_width_sweep: long_short_sql.BAND_WIDTH_SWEEP,
     long_short.benchmark_comparison: long_short_sql.BENCHMARK_COMPARISON,
     long_short.relative_summary: long_short_sql.RELATIVE_SUMMARY,
+    long_short.universe_benchmark_study: long_short_sql.UNIVERSE_STUDY,
     long_short.volatility_scaled_exposure: long_short_sql.VOLATILITY_SCALED_BACKTEST,
     bar_strategies.zero_filled_panel: bar_strategies_sql.ZERO_FILLED_PANEL,
     bar_strategies.unscreened_trend_backtest: bar_strategies_sql.TREND_BACKTEST,
