@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from rankfolio.llm import batches
 from rankfolio.llm.ftrl import Example, Ftrl, fit_temperature, fit_weights, log_softmax
-from rankfolio.operators.skew import join_lookup
 from rankfolio.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -107,9 +106,10 @@ def _draw_examples(
     labelled: DataFrame, sizes: DataFrame, idf: np.ndarray, max_rows: int
 ) -> tuple[tuple[str, ...], list[Example]]:
     """The languages, and the vectors of about equally many distinct texts of each, chosen by a hash of the text."""
-    drawn = join_lookup(labelled, sizes, ["lang"]).withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
     quota = max_rows / max(sizes.count(), 1)
-    sample = drawn.where(F.col("draw") / _DRAWS * F.col("count") < quota).select("lang", "draw", "text")
+    is_drawn = (F.col("draw") / _DRAWS * F.col("documents") < quota) | (F.col("draw") == F.col("first_draw"))
+    # There is one size per class of the model, which is why they can be broadcast.
+    sample = labelled.join(F.broadcast(sizes), "lang").where(is_drawn).select(*labelled.columns)
     schema = "lang string, draw bigint, features array<int>, values array<float>"
     vectors = batches.map_batches(sample.distinct(), schema, partial(_vectors, idf=idf))
     table = vectors.orderBy("draw", "lang").limit(max_rows).toArrow().sort_by("lang")
@@ -127,10 +127,12 @@ def fit_language_model(docs: DataFrame, *, max_training_rows: int = 6_000, ftrl:
     The vectors of at most ``max_training_rows`` documents are collected, shared evenly between the languages. Copies
     of a text count once among them. If no row is usable, the model knows no language.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", batches.valid_text())
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = usable.select("lang", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)).alias("draw"), batches.valid_text())
     with scratch_scope(docs.sparkSession):
-        sizes = materialize(labelled.groupBy("lang").count(), "languages")
-        idf = _inverse_frequencies(labelled, sizes.agg(F.sum("count")).first()[0] or 0)
+        sizes = labelled.groupBy("lang").agg(F.count("*").alias("documents"), F.min("draw").alias("first_draw"))
+        sizes = materialize(sizes, "languages")
+        idf = _inverse_frequencies(labelled, sizes.agg(F.sum("documents")).first()[0] or 0)
         languages, examples = _draw_examples(labelled, sizes, idf, max_training_rows)
 
     fitting, calibrating, seen = [], [], [0] * len(languages)

@@ -55,7 +55,7 @@ def _text_counts(occurrences: DataFrame, key: str) -> DataFrame:
 
 
 def _candidate_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``doc_key``, ``line_no`` and ``tokens`` of the lines whose leaf enough texts reach for a template to recur."""
+    """The ``doc_key``, ``line_no`` and ``tokens`` of the lines in the leaves that enough different texts reach."""
     all_lines = docs.select(doc_key(), "text").select("doc_key", F.posexplode(lines("text")).alias("line_no", "line"))
     leaf = _leaf(words("line"), tree).alias("leaf")
     routed = materialize(all_lines.where(has_word(F.col("line"))).select("doc_key", "line_no", leaf), "leaves")

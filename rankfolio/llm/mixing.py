@@ -109,10 +109,12 @@ def _count_copies(measured: DataFrame, weights: DataFrame, mix: Mix) -> DataFram
 
     def fit_source(lengths: pa.Table) -> pa.Table:
         lengths = lengths.sort_by("size")
-        passes, rest = divmod(round(lengths["target"][0].as_py()), lengths["source_size"][0].as_py())
-        extra = fit_budget(lengths["size"].to_numpy(), lengths["documents"].to_numpy(), rest, mix.seed)
-        quotas = {"passes": np.full(len(extra), passes), "extra_below": lengths["first"].to_numpy() + extra}
-        return pa.table({"source": lengths["source"], "size": lengths["size"], **quotas})
+        sizes, counts, firsts = (lengths[name].to_numpy() for name in ("size", "documents", "first"))
+        passes, rest = divmod(round(lengths["target"][0].as_py()), max(int(sizes @ counts), 1))
+        has_words, extra = sizes > 0, np.zeros_like(counts)
+        if rest:
+            extra[has_words] = fit_budget(sizes[has_words], counts[has_words], rest, mix.seed)
+        return lengths.append_column("passes", [passes * has_words]).append_column("extra_below", [firsts + extra])
 
     # One range-partitioned sort numbers all documents, so neither a source nor a length meets in one task.
     order = ["source", "size", "draw", "serial"]
@@ -120,12 +122,11 @@ def _count_copies(measured: DataFrame, weights: DataFrame, mix: Mix) -> DataFram
     extent = F.count("*").alias("documents"), F.min("rank_pos").alias("first")
     lengths = materialize(numbered.groupBy("source", "size").agg(*extent), "lengths")
     sizes = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
-    targets = source_targets(sizes, weights, mix)
+    targets = join_lookup(lengths, source_targets(sizes, weights, mix), ["source"])
 
-    schema = f"source {dict(measured.dtypes)['source']}, size bigint, passes bigint, extra_below bigint"
-    quotas = join_lookup(lengths.where("size > 0"), targets, ["source"]).groupBy("source").applyInArrow(fit_source, schema)
-    planned = join_lookup(join_lookup(numbered, quotas, ["source", "size"], "left"), targets, ["source"])
-    copies = F.zeroifnull(F.col("passes") + (F.col("rank_pos") < F.col("extra_below")).cast("int"))
+    schema = targets.schema.toNullable().add("passes", "long").add("extra_below", "long")
+    planned = join_lookup(numbered, targets.groupBy("source").applyInArrow(fit_source, schema), ["source", "size"])
+    copies = F.col("passes") + (F.col("rank_pos") < F.col("extra_below")).cast("int")
     return planned.select("serial", "source_size", "target", copies.cast("int").alias("copies"))
 
 

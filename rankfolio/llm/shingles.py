@@ -28,7 +28,7 @@ _SETS = "digest binary, node bigint, size bigint, tokens array<bigint>, frequenc
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """The sorted, distinct tokens of each text with A to Z in lower case. Fewer than ``width`` words are one shingle."""
+    """The sorted, distinct tokens of each text, with A to Z lower-cased. Too few words make one short shingle."""
     words, bounds = batches.split_words(pc.ascii_lower(texts))
     spellings = words.dictionary.cast(pa.large_binary()).to_pylist()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.indices.to_numpy()]

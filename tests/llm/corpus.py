@@ -73,7 +73,7 @@ ODD_DOCUMENTS = [
     document(-1, prose(4, 78)),
     (None, None, None, None, None),
 ]
-ODD_LABELS = [(1, 1, 0), (1, 1, 0), (2, 1, 0), (2, 0, 0), (3, None, None), (30, 0, 0), (40, 0, 0), (None, 1, 0), (999, 1, 0)]
+ODD_LABELS = [(*label, 0) for label in [(1, 1), (1, 1), (2, 1), (2, 0), (3, None), (40, 0), (None, 1), (999, 1)]]
 ODD_PAGES = [
     (1, "http://Example.ORG/es/1", "é" * 500),
     (2, "https://example.net/a b\r\nWARC-Type: é", "é" * 500),

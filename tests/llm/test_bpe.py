@@ -13,7 +13,7 @@ from rankfolio.llm.queries import token_digests
 from rankfolio.llm.vocabulary import DEFAULT_TOKENIZER, load_vocabulary
 from tests.support import assert_rows, rows_of
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0'!.0aeé中😀", "  ", "'s", "'ll", "'S", "aaa", "...", " the", "<|endoftext|>", "<|"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0'!.0aeé中😀", "  ", " the", *"'s 'll 'S aaa ... <|endoftext|> <|".split()]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text()
 
 

@@ -38,7 +38,8 @@ def test_the_longest_text_stays_then_the_smallest_id_and_one_of_repeated_rows(sp
 
 
 def test_oversized_buckets_and_a_hot_text_are_partitioned_again_until_they_fit(spark, tmp_path):
-    folder = land(tmp_path, SCHEMAS, documents=numbered(prose("hot" if n % 3 == 0 else n % 700, 20) for n in range(1500)))
+    texts = [prose("hot" if n % 3 == 0 else n % 700, 20) for n in range(1500)]
+    folder = land(tmp_path, SCHEMAS, documents=numbered(texts))
     docs = spark.read.parquet(f"{folder}/documents.parquet").repartition(40)
     with patch.object(exact_dedup, "_spill", wraps=exact_dedup._spill) as spill:
         found = find_exact_duplicates(docs, bucket_bytes=3_000)

@@ -55,7 +55,8 @@ def test_lines_that_differ_only_in_variable_fields_go_and_prose_stays(either_spa
     docs = documents(either_spark, numbered([*texts, "Page 7 of 9"]))
     templates = find_recurring_lines(docs).select("template", "documents").distinct()
     assert_rows(templates, [("Page <*> of <*>", 7), ("Posted by <*> on <*> via <*>", 6)])
-    assert_rows(drop_recurring_lines(docs).select("text", "n_dropped_lines"), [("", 1), *((body, 2) for body in bodies)])
+    cleaned = drop_recurring_lines(docs).select("text", "n_dropped_lines")
+    assert_rows(cleaned, [("", 1), *((body, 2) for body in bodies)])
 
 
 def test_copies_and_repeats_within_a_text_do_not_make_a_line_recur(spark):

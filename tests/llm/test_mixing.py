@@ -8,7 +8,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rankfolio.llm.documents import read_corpus
-from rankfolio.llm.mixing import Mix, bounded_knapsack, cycling_weights, fit_budget, mix_sources, plan_mix, source_targets
+from rankfolio.llm.mixing import (
+    Mix,
+    bounded_knapsack,
+    cycling_weights,
+    fit_budget,
+    mix_sources,
+    plan_mix,
+    source_targets,
+)
 from rankfolio.llm.queries import source_mix
 from tests.llm.corpus import document, documents, prose, words_of
 from tests.support import assert_rows, frame, rows_of

@@ -62,7 +62,7 @@ def test_later_rules_do_not_run_on_a_rejected_document(spark):
 
 def test_cheap_and_selective_rules_come_first(spark):
     def slow_test(measures):
-        digests = F.transform(F.sequence(F.lit(1), F.lit(30_000)), lambda n: F.md5((n + measures["n_words"]).cast("string")))
+        digests = F.transform(F.sequence(measures["n_words"], F.lit(30_000)), lambda n: F.md5(n.cast("string")))
         return (F.array_min(digests) != "") & (measures["n_words"] < 60)
 
     rules = [Rule("never", lambda measures: F.lit(None).cast("boolean")), Rule("slow", slow_test), TOO_FEW_WORDS]

@@ -54,9 +54,9 @@ def test_allow_wins_a_tie_and_unusable_rules_are_ignored(spark):
 
 def test_links_resolve_as_in_a_browser(spark):
     base = "http://a.test/b/c/d?q"
-    links = "g ./g g/ /g //g.test ?y g?y#s #s . .. ../g ../../../g /./g g/../h .g https://o.test/p?z".split()
+    links = "g ./g g/ /g //g.test ?y g?y#s #s . .. ../g ../../../g /./g g/../h .g https://o.test?z tel:1".split()
     resolved = address(resolve(parse_url(F.lit(base)), F.col("link")))
-    rows = frame(spark, [(link, urljoin(base, link)) for link in [*links, "mailto:x@a.test"]], "link string, url string")
+    rows = frame(spark, [(link, urljoin(base, link)) for link in links], "link string, url string")
     assert not rows.where(~resolved.eqNullSafe(address(parse_url("url")))).collect()
 
 
@@ -91,4 +91,5 @@ def test_a_block_reaches_every_alias_except_those_that_are_allowed(either_spark)
 
 
 def test_without_rules_everything_is_allowed_whatever_the_columns(spark, odd_pages):
-    assert_rows(judge_urls(odd_pages, rule_table(spark, [])).select("rule", "verdict"), [(None, ALLOW)] * len(ODD_PAGES))
+    judged = judge_urls(odd_pages, rule_table(spark, []))
+    assert_rows(judged.select("rule", "verdict"), [(None, ALLOW)] * len(ODD_PAGES))
