@@ -61,10 +61,13 @@ STAGES = [
 ]
 
 
+@frees_scratch
+def _apply(docs: DataFrame, stages: list, sf_dir: str) -> DataFrame:
+    """The stored result of the last of some stages. The result before it is freed as soon as this one is written."""
+    *earlier, (_, last) = stages
+    return last(docs.sparkSession, _apply(docs, earlier, sf_dir) if earlier else docs, sf_dir)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a folder. Each result is written as Parquet and read by the next."""
-    apply_and_store = frees_scratch(lambda docs, stage: stage(spark, docs, sf_dir))
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = apply_and_store(docs, stage)
-    return docs
+    return _apply(read_corpus(spark, sf_dir, "documents"), STAGES, sf_dir)
