@@ -45,18 +45,23 @@ def score(panel: DataFrame, settings: SecurityBacktest, runs: Sequence[str] = ()
     return panel.withColumn("signal", F.when(signals.passes(settings.screens), finite(F.col("signal"))))
 
 
+def study_totals(daily: DataFrame, delistings: DataFrame, settings: SecurityBacktest) -> tuple[Calendar, DataFrame]:
+    """The calendar of a backtest, and each security's ``period_totals`` on it."""
+    census, days = days_by_security(daily, delistings, settings.start)
+    calendar = calendar_of(census, frequency_named(settings.frequency))
+    return calendar, period_totals(days, calendar)
+
+
 def scored_panel(
-    daily: DataFrame, delistings: DataFrame, settings: SecurityBacktest, enrich: PanelTransform | None = None
-) -> tuple[Calendar, DataFrame]:
-    """Build and score the panel of a backtest.
+    calendar: Calendar, totals: DataFrame, settings: SecurityBacktest, enrich: PanelTransform | None = None
+) -> DataFrame:
+    """Build and score the panel of a backtest from its ``study_totals``.
 
     ``enrich`` may add columns to the panel before it is screened. If it adds ``signal``, securities are ranked on
     that instead of their trend.
     """
-    census, days = days_by_security(daily, delistings, settings.start)
-    calendar = calendar_of(census, frequency_named(settings.frequency))
-    panel = trading_panel(period_totals(days, calendar), calendar, settings)
-    return calendar, score(enrich(panel) if enrich else panel, settings)
+    panel = trading_panel(totals, calendar, settings)
+    return score(enrich(panel) if enrich else panel, settings)
 
 
 def holding_return(settings: SecurityBacktest) -> Column:

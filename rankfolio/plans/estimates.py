@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfolio.operators.security_backtest import scored_panel
+from rankfolio.operators.security_backtest import scored_panel, study_totals
 from rankfolio.plans.panels import DEFAULTS, security_tables
 from rankfolio.plans.prices import bar_returns
 from rankfolio.sources.tables import read_table
@@ -34,7 +34,7 @@ def _sketch_quantiles(
 
 def approx_band_breakpoints(spark: SparkSession, data_dir: str, *, edges: Sequence[int] = BAND_EDGES) -> DataFrame:
     """Estimate the trend values that separate the percentile bands in each month, without ranking the universe."""
-    _, scored = scored_panel(*security_tables(spark, data_dir), DEFAULTS)
+    scored = scored_panel(*study_totals(*security_tables(spark, data_dir), DEFAULTS), DEFAULTS)
     quantiles = _sketch_quantiles(scored, "period_end", "signal", edges, 100, BREAKPOINT_ACCURACY)
     return quantiles.toDF("period_end", "band_edge", "eligible", "breakpoint")
 

@@ -13,7 +13,7 @@ from rankfolio.operators.benchmarks import benchmark_periods
 from rankfolio.operators.forecast import fit_forecast, forecast
 from rankfolio.operators.regression import least_squares
 from rankfolio.operators.securities import distinct_ratios, with_latest_ratios
-from rankfolio.operators.security_backtest import scored_panel
+from rankfolio.operators.security_backtest import scored_panel, study_totals
 from rankfolio.plans.benchmarks import STUDY_START, market_benchmark
 from rankfolio.plans.long_short import long_short_series
 from rankfolio.plans.panels import DEFAULTS, security_tables
@@ -77,7 +77,7 @@ def _described_months(spark: SparkSession, data_dir: str) -> DataFrame:
         trends = dict.fromkeys(("trend", "signal"), DEFAULTS.signal)
         return signals.with_trends(panel.withColumns(features), ["permno"], trends)
 
-    _, scored = scored_panel(*security_tables(spark, data_dir), DEFAULTS, describe)
+    scored = scored_panel(*study_totals(*security_tables(spark, data_dir), DEFAULTS), DEFAULTS, describe)
     return scored.where("trend IS NOT NULL")
 
 

@@ -5,16 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankfolio.functions.periods import MONTHLY, frequency_named
+from rankfolio.functions.periods import MONTHLY
 from rankfolio.functions.returns import log_to_simple
 from rankfolio.functions.statistics import beta, correlation
 from rankfolio.operators import signals
 from rankfolio.operators.benchmarks import benchmark_periods
-from rankfolio.operators.calendar import Calendar, calendar_of
+from rankfolio.operators.calendar import Calendar, RegularCalendar, calendar_of
 from rankfolio.operators.incremental import MONTH_KEY, PANEL_SCHEMA, panel_changes
 from rankfolio.operators.outliers import sigma_clip
-from rankfolio.operators.panel import build_panel, days_by_security, period_totals
+from rankfolio.operators.panel import build_panel, days_by_security
 from rankfolio.operators.performance import RISK_FIGURES, summarize_performance
+from rankfolio.operators.security_backtest import study_totals
 from rankfolio.operators.universe import Assets, restrict
 from rankfolio.plans.benchmarks import STUDY_START, market_benchmark
 from rankfolio.settings import SecurityBacktest, TrendSignal
@@ -46,9 +47,7 @@ def security_tables(spark: SparkSession, data_dir: str, securities: Assets = Non
 def _panel(
     spark: SparkSession, data_dir: str, settings: SecurityBacktest = DEFAULTS, securities: Assets = None
 ) -> tuple[Calendar, DataFrame]:
-    census, days = days_by_security(*security_tables(spark, data_dir, securities), settings.start)
-    calendar = calendar_of(census, frequency_named(settings.frequency))
-    totals = period_totals(days, calendar)
+    calendar, totals = study_totals(*security_tables(spark, data_dir, securities), settings)
     return calendar, calendar.with_period_end(build_panel(totals, calendar.last, settings.price_fill_limit))
 
 
@@ -108,6 +107,16 @@ class PanelStore:
         labels = {"period_end": MONTHLY.end_of(F.col("period")), "is_new": F.col("added_by") == last_delivery}
         return self.table.read().withColumns(labels).select(*PANEL_COLUMNS, "is_new")
 
+    def totals(self, settings: SecurityBacktest, securities: Assets = None) -> tuple[Calendar, DataFrame]:
+        """The calendar and ``period_totals`` of a study, without reading a daily row."""
+        settings.require_monthly()
+        if settings.start != self.start or settings.charge_total_losses:
+            raise ValueError(f"the stored panel starts on {self.start} and does not record total losses")
+        months = restrict(self.table.read(), "permno", securities).where("day_mask IS NOT NULL")
+        first, last = months.agg(F.expr("coalesce(min(period), 0)"), F.expr("coalesce(max(period), -1)")).first()
+        figures = "log_return", "last_price", "first_listed AS first_date", "false AS is_total_loss"
+        return RegularCalendar(self.table.spark, MONTHLY, first, last), months.selectExpr(*MONTH_KEY, *figures)
+
 
 def merge_panel_delivery(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Merge the daily rows delivered in a folder into the stored monthly panel, without rebuilding it."""

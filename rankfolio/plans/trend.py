@@ -19,9 +19,10 @@ from rankfolio.operators.security_backtest import (
     holding_return,
     performance_series,
     scored_panel,
+    study_totals,
 )
 from rankfolio.operators.universe import Assets
-from rankfolio.plans.panels import DEFAULTS, security_tables
+from rankfolio.plans.panels import DEFAULTS, PanelStore, security_tables
 from rankfolio.settings import LOSERS_FIRST, TAIL_BANDS, Band, SecurityBacktest
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse, as_percentage, as_ratio
@@ -51,10 +52,17 @@ def form_bands(
     securities: Assets = None,
     enrich: PanelTransform | None = None,
     keep: tuple[str, ...] = (),
+    panel_dir: str | None = None,
 ) -> tuple[Calendar, Formation]:
-    """Read the daily tables and find the qualifiers of every formation date. See ``scored_panel`` for ``enrich``."""
-    calendar, scored = scored_panel(*security_tables(spark, data_dir, securities), settings, enrich)
-    return calendar, Formation.of(scored, keep=keep)
+    """Read the daily tables and find the qualifiers of every formation date. See ``scored_panel`` for ``enrich``.
+
+    With ``panel_dir``, start from the monthly panel that ``merge_panel_delivery`` keeps there instead.
+    """
+    if panel_dir is None:
+        calendar, totals = study_totals(*security_tables(spark, data_dir, securities), settings)
+    else:
+        calendar, totals = PanelStore(Warehouse(spark, panel_dir)).totals(settings, securities)
+    return calendar, Formation.of(scored_panel(calendar, totals, settings, enrich), keep=keep)
 
 
 def band_series(
@@ -64,9 +72,12 @@ def band_series(
     *,
     securities: Assets = None,
     enrich: PanelTransform | None = None,
+    panel_dir: str | None = None,
 ) -> DataFrame:
     """The performance series of every band, with all the counts that the backtest's options report."""
-    calendar, formation = form_bands(spark, data_dir, settings, securities=securities, enrich=enrich)
+    calendar, formation = form_bands(
+        spark, data_dir, settings, securities=securities, enrich=enrich, panel_dir=panel_dir
+    )
     return calendar.with_period_end(performance_series(band_returns(formation, settings), calendar.last, settings))
 
 
@@ -76,10 +87,11 @@ def trend_backtest(
     *,
     settings: SecurityBacktest = DEFAULTS,
     securities: Assets = None,
+    panel_dir: str | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Backtest equal-weight bands of the 12-minus-1 trend, monthly deciles by default, and store their series."""
-    series = band_series(spark, data_dir, settings, securities=securities)
+    series = band_series(spark, data_dir, settings, securities=securities, panel_dir=panel_dir)
     return Warehouse(spark, store_dir).save("trend_performance", series.select(*SERIES_COLUMNS))
 
 
@@ -149,12 +161,13 @@ def performance_summary(
     *,
     settings: SecurityBacktest = DEFAULTS,
     securities: Assets = None,
+    panel_dir: str | None = None,
     risk_free_rate: float = 0.0,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Store each band's return, volatility, Sharpe ratio and worst drawdown, as a table and as a readable report."""
     per_year = frequency_named(settings.frequency).periods_per_year
-    series = band_series(spark, data_dir, settings, securities=securities)
+    series = band_series(spark, data_dir, settings, securities=securities, panel_dir=panel_dir)
     summary = performance.summarize_performance(series, ["strategy"], per_year, risk_free_rate=risk_free_rate)
     warehouse = Warehouse(spark, store_dir)
     stored = warehouse.save("trend_summary", summary)

@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from rankfolio.plans import audits, benchmarks, ingest, macro, panels_sql, prices, securities
+from rankfolio.plans import audits, benchmarks, ingest, macro, panels_sql, prices, securities, trend, trend_sql
 from rankfolio.plans.panels import PanelStore, merge_panel_delivery, security_tables
+from rankfolio.settings import SecurityBacktest
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
 from tests.odd_market import chart_body
@@ -159,6 +160,14 @@ def test_a_delivery_marks_only_the_months_that_it_adds(spark, tmp_path):
         assert_rows(merged.select("period_end", "price", "is_new"), expected)
 
 
+def test_a_backtest_from_the_stored_panel_needs_no_daily_rows(spark, odd_dir, tmp_path):
+    merge_panel_delivery(spark, odd_dir, store_dir=str(tmp_path))
+    series = trend.trend_backtest(spark, str(tmp_path / "nothing"), panel_dir=str(tmp_path))
+    assert_matches_sql(series, trend_sql.TREND_BACKTEST, odd_dir)
+    with pytest.raises(ValueError, match="starts on 1970"):
+        trend.trend_backtest(spark, odd_dir, settings=SecurityBacktest(start=date(2020, 1, 1)), panel_dir=str(tmp_path))
+
+
 def test_stored_returns_are_read_back_on_request(spark, tmp_path):
     folder = land(
         tmp_path,
