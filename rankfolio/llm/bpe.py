@@ -24,6 +24,10 @@ from rankfolio.llm.vocabulary import NO_RANK, Vocabulary
 # The byte-level split pattern, with the letters L, numbers N and white space S left open.
 _PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 _NO_SYMBOL = -1
+_POSITIONS_AT_ONCE = 1 << 18
+
+# The ids of several lists in one array, and the bounds of the lists among them.
+IdLists = tuple[np.ndarray, np.ndarray]
 
 
 class PairIndex:
@@ -43,13 +47,14 @@ class PairIndex:
         self.rank_at = np.full(edge + 1, NO_RANK, np.int32)
         self.occurrences: dict[int, list[np.ndarray]] = {}
         self.active_ranks: list[int] = []
-        self._index(np.arange(edge, dtype=np.int32))
+        for start in range(0, edge, _POSITIONS_AT_ONCE):
+            self._index(np.arange(start, min(start + _POSITIONS_AT_ONCE, edge)))
 
     def merge_all(self) -> np.ndarray:
         """Apply every merge. Each token is left at the position of its first byte, with no symbol at the others."""
         while self.active_ranks:
             rank = heapq.heappop(self.active_ranks)
-            listed = np.concatenate(self.occurrences.pop(rank))
+            listed = np.concatenate(self.occurrences.pop(rank), dtype=np.intp)
             live = listed[self.rank_at[listed] == rank]
             if len(live):
                 self._merge(self._without_overlaps(live), rank)
@@ -58,15 +63,13 @@ class PairIndex:
     def _index(self, positions: np.ndarray) -> None:
         ranks = self.vocabulary.ranks(self.symbols[positions], self.symbols[self.after[positions]])
         self.rank_at[positions] = ranks
-        order = ranks.argsort()
-        ranks, positions = ranks[order], positions[order]
+        entries = np.sort((ranks.astype(np.int64) << 32 | positions)[ranks != NO_RANK])
+        ranks, positions = entries >> 32, entries.astype(np.int32)
         bounds = batches.run_bounds(ranks)
         for rank, (start, end) in zip(ranks[bounds[:-1]].tolist(), pairwise(bounds.tolist())):
-            if rank in self.occurrences:
-                self.occurrences[rank].append(positions[start:end])
-            elif rank != NO_RANK:
-                self.occurrences[rank] = [positions[start:end]]
+            if rank not in self.occurrences:
                 heapq.heappush(self.active_ranks, rank)
+            self.occurrences.setdefault(rank, []).append(positions[start:end])
 
     def _without_overlaps(self, positions: np.ndarray) -> np.ndarray:
         """In a run of one symbol the pairs overlap, and every other one from the left merges."""
@@ -112,44 +115,56 @@ def _piece_splitter(alphabet: set[str], specials: list[str]) -> Callable[[str],
 
     classes = {"L": class_of("a"), "N": class_of("0"), "S": class_of("\n")}
     piece = re.compile(_PIECE.format_map({name: re.escape("".join(sorted(found))) for name, found in classes.items()}))
-    special = re.compile(f"({'|'.join(map(re.escape, sorted(specials, key=len, reverse=True))) or '(?!)'})")
+    special = re.compile(f"({'|'.join(map(re.escape, sorted(specials, key=len, reverse=True)))})")
 
     def pieces(text: str) -> list[str]:
-        if not special.search(text):
-            return piece.findall(text)
         parts = special.split(text)
         return [found for part in parts for found in ([part] if part in specials else piece.findall(part))]
 
-    return pieces
+    return pieces if specials else piece.findall
 
 
-def _encode_words(words: list[str], vocabulary: Vocabulary) -> pa.ListArray:
-    split = _piece_splitter(set("".join(words)), list(vocabulary.special_ids))
-    pieces = pa.array(map(split, words), pa.list_(pa.string()), size=len(words))
-    data, piece_bounds = batches.flatten_bytes(pieces.values)
+def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> IdLists:
+    data, piece_bounds = batches.flatten_bytes(pieces)
     symbols = PairIndex(vocabulary.byte_ids[data], piece_bounds, vocabulary).merge_all()
     for token, number in vocabulary.special_ids.items():
-        starts = piece_bounds[:-1][pc.equal(pieces.values, token).to_numpy(zero_copy_only=False)]
+        starts = piece_bounds[:-1][pc.equal(pieces, token).to_numpy(zero_copy_only=False)]
         symbols[starts[:, None] + np.arange(len(token.encode()))] = _NO_SYMBOL
         symbols[starts] = number
     token_starts = np.flatnonzero(symbols != _NO_SYMBOL)
-    return batches.as_lists(symbols[token_starts], token_starts.searchsorted(piece_bounds[pieces.offsets.to_numpy()]))
+    return symbols[token_starts], token_starts.searchsorted(piece_bounds)
+
+
+def _concatenate(parts: IdLists, codes: pa.Array, bounds: np.ndarray) -> IdLists:
+    """The ids of wholes, each made of the parts that its stretch of ``codes`` names. Bytes copy faster than lists."""
+    ids, part_bounds = parts
+    buffers = [None, pa.py_buffer(part_bounds * ids.itemsize), pa.py_buffer(ids)]
+    packed = pa.Array.from_buffers(pa.large_binary(), len(part_bounds) - 1, buffers)
+    data, code_bounds = batches.flatten_bytes(packed.take(codes))
+    return data.view(ids.dtype), code_bounds[bounds] // ids.itemsize
+
+
+def _encode_words(words: list[str], vocabulary: Vocabulary) -> IdLists:
+    all_words = "".join(words)
+    split = _piece_splitter(set(all_words), [token for token in vocabulary.special_ids if token in all_words])
+    lists = pa.array(map(split, words), pa.list_(pa.string()), size=len(words))
+    pieces = lists.values.dictionary_encode()
+    return _concatenate(_encode_pieces(pieces.dictionary, vocabulary), pieces.indices, lists.offsets.to_numpy())
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of each text of a block."""
     words, text_bounds = _cut_into_words(texts)
-    ids = _encode_words(words.dictionary.to_pylist(), vocabulary).take(words.indices)
-    return batches.as_lists(ids.values, ids.offsets.to_numpy()[text_bounds])
+    word_ids = _encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist(), vocabulary)
+    return batches.as_lists(*_concatenate(word_ids, words.indices, text_bounds))
 
 
 def decode_ids(id_lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The text of each list of ids of a block."""
     ids = pc.list_flatten(id_lists).fill_null(-1).to_numpy()
-    is_known = (ids >= 0) & (ids < len(vocabulary.spellings))
-    data, token_bounds = batches.flatten_bytes(vocabulary.spellings.take(ids[is_known]))
-    list_bounds = batches.bounds_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
-    text_bounds = token_bounds[batches.bounds_of(is_known)[list_bounds]]
+    is_unknown = (ids < 0) | (ids >= len(vocabulary.spellings))
+    data, token_bounds = batches.flatten_bytes(vocabulary.spellings.take(pa.array(ids, mask=is_unknown)))
+    text_bounds = token_bounds[batches.bounds_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())]
     return pa.array([str(data[start:end], "utf-8", "replace") for start, end in pairwise(text_bounds)], pa.string())
 
 
@@ -171,3 +186,15 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     decode_block = partial(decode_ids, vocabulary=vocabulary)
     return batches.with_batch_column(rows, "decoded", "string", decode_block, F.col("token_ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encode_texts(texts, vocabulary)
+        return pa.StructArray.from_arrays([ids, decode_ids(ids, vocabulary)], ["ids", "text"])
+
+    kind = "struct<ids: array<int>, text: string>"
+    both = batches.with_batch_column(docs, "token_ids", kind, there_and_back, batches.valid_text())
+    return both.withColumns({"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.text")})

@@ -42,8 +42,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, *, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode every document, giving its number of tokens and digests of the ids and the decoded text."""
-    vocabulary = load_vocabulary(tokenizer_path)
-    return bpe.decode(bpe.encode(read_corpus(spark, data_dir, "documents"), vocabulary), vocabulary).select(
+    return bpe.round_trip(read_corpus(spark, data_dir, "documents"), load_vocabulary(tokenizer_path)).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
