@@ -42,8 +42,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, none for a null text, and whether decoding them gives the text back."""
-    vocabulary = load_vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.round_trip(docs, load_vocabulary()).select(
         "doc_id",
         "source",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
