@@ -12,7 +12,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankfolio.llm import batches
@@ -60,40 +60,49 @@ def _merge_equal(records: pa.Table) -> pa.Table:
     return counted.append_column("members", batches.as_lists(members.values, members.offsets.to_numpy()[bounds]))
 
 
-def _spill(records: DataFrame, n_files: int, depth: int, bucket_bytes: int) -> DataFrame:
-    """Partition records into spill files, adding each one's number, ``bucket``, ``bytes`` and whether its bucket fits.
+def _spill(records: DataFrame, n_files: int, depth: int) -> DataFrame:
+    """Partition records into spill files by a hash that differs with the depth, adding ``bucket`` and ``record``.
 
     The files are written as an external bucketed table, so that Spark reads whole buckets without another shuffle.
     The returned plan remembers that layout, and the catalog entry is not needed any longer.
     """
     spark = records.sparkSession
-    size = F.octet_length("content").cast("bigint") + _BYTES_PER_MEMBER * F.size("members")
     bucket = F.pmod(F.xxhash64(F.lit(depth), "content"), F.lit(n_files * _BUCKETS_PER_FILE))
-    sized = records.withColumns({"bucket": bucket, "bytes": F.least(size, F.lit(bucket_bytes // _MIN_BUCKET_RECORDS))})
-    fits = (F.sum("bytes").over(Window.partitionBy("bucket")) <= bucket_bytes) | F.lit(depth >= _MAX_DEPTH)
-    dealt = sized.repartition(n_files, "bucket").withColumns({"fits": fits, "record": F.monotonically_increasing_id()})
+    # Rebalancing lets many tasks share the writing of a hot text's bucket.
+    dealt = records.withColumn("bucket", bucket).hint("rebalance", n_files, "bucket")
+    numbered = dealt.withColumn("record", F.monotonically_increasing_id())
 
     table = f"dedup_spill_{uuid.uuid4().hex}"
-    dealt.write.bucketBy(n_files, "bucket").saveAsTable(table, "parquet", path=temporary_folder(spark, "spill"))
+    numbered.write.bucketBy(n_files, "bucket").saveAsTable(table, "parquet", path=temporary_folder(spark, "spill"))
     try:
         return spark.table(table)
     finally:
         spark.sql(f"DROP TABLE {table}")
 
 
+def _oversized_buckets(spill: DataFrame, bucket_bytes: int) -> dict[int, int]:
+    """The bytes of each bucket that does not fit. ``_MAX_SPILL_FILES`` bounds how many buckets there are."""
+    sizes = spill.groupBy("bucket").agg(F.sum("bytes").alias("bytes"))
+    return dict(sizes.where(F.col("bytes") > bucket_bytes).collect())
+
+
 def _resolve(records: DataFrame, n_files: int, depth: int, bucket_bytes: int) -> DataFrame:
     """Give each ``member`` of the records its group's ``keep_id``, ``group_size`` and digest, and ``kept``."""
     schema = records.schema.toNullable()
     merged = batches.map_batches(records, schema, lambda batch: _merge_equal(pa.table(batch)).to_batches())
-    spill = _spill(merged, n_files, depth, bucket_bytes)
+    size = F.octet_length("content").cast("bigint") + _BYTES_PER_MEMBER * F.size("members")
+    sized = merged.withColumn("bytes", F.least(size, F.lit(bucket_bytes // _MIN_BUCKET_RECORDS)))
+    spill = _spill(sized, n_files, depth)
+    too_large = _oversized_buckets(spill, bucket_bytes) if depth < _MAX_DEPTH else {}
+    fits = F.expr(f"bucket NOT IN ({', '.join(map(str, too_large))})") if too_large else F.lit(True)
 
-    groups = spill.where("fits").groupBy("bucket").applyInArrow(_merge_equal, schema)
+    groups = spill.where(fits).groupBy("bucket").applyInArrow(_merge_equal, schema)
     verdicts = groups.selectExpr("members", "keep_id", "group_size", "true AS kept", "sha2(content, 256) AS digest")
-    oversized = spill.where("NOT fits")
-    if oversized_bytes := oversized.agg(F.sum("bytes")).first()[0]:
+    if too_large:
         # The member lists stay behind, so that they do not pile up where a hot text's records meet.
+        oversized = spill.where(~fits)
         proxies = oversized.withColumn("members", F.array("record")).select(*records.columns)
-        n_files = min(math.ceil(oversized_bytes / bucket_bytes), _MAX_SPILL_FILES)
+        n_files = min(math.ceil(sum(too_large.values()) / bucket_bytes), _MAX_SPILL_FILES)
         deeper = _resolve(proxies, n_files, depth + 1, bucket_bytes).withColumnRenamed("member", "record")
         verdicts = verdicts.unionByName(oversized.select("record", "members").join(deeper, "record").drop("record"))
 
