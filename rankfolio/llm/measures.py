@@ -46,17 +46,33 @@ def repeated_word_count(words: Column) -> Column:
     return F.when(F.size(words) > _WINDOW_WORDS, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
 
 
-def text_measures(text: Column, words: Column) -> dict[str, Column]:
-    """Every measure by name, given a non-null text and its words. Each costs nothing until it is used."""
-    filled_lines = F.filter(lines(text), lambda line: has_word(line))
-    counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}]")),
-        "n_lines": F.size(filled_lines),
-        "n_dup_lines": let(filled_lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": repeated_word_count(words),
-    }
-    return {name: count.cast("bigint") for name, count in counts.items()}
+def _filled_lines(text: Column) -> Column:
+    return F.filter(lines(text), lambda line: has_word(line))
+
+
+def _repeat_count(values: Column) -> Column:
+    return let(values, lambda found: F.size(found) - F.size(F.array_distinct(found)))
+
+
+MEASURES: dict[str, Callable[[Column, Column], Column]] = {
+    "n_words": lambda text, words: F.size(words),
+    "word_chars": lambda text, words: F.length(F.concat_ws("", words)),
+    "n_symbols": lambda text, words: F.regexp_count(text, F.lit("[#*$%&|<>]")),
+    "n_capitals": lambda text, words: F.regexp_count(text, F.lit(r"\p{Lu}")),
+    "n_non_letters": lambda text, words: F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}]")),
+    "n_lines": lambda text, words: F.size(_filled_lines(text)),
+    "n_dup_lines": lambda text, words: _repeat_count(_filled_lines(text)),
+    "n_repeat_words": lambda text, words: repeated_word_count(words),
+}
+
+
+class TextMeasures(dict):
+    """The ``MEASURES`` of a non-null text and its words by name. An expression is built only when it is asked for."""
+
+    def __init__(self, text: Column, words: Column) -> None:
+        super().__init__()
+        self.text = text
+        self.words = words
+
+    def __missing__(self, name: str) -> Column:
+        return MEASURES[name](self.text, self.words).cast("bigint")

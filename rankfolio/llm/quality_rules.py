@@ -6,13 +6,14 @@ changes the cost and the reason given, never whether a document is kept. Nothing
 """
 
 import time
+from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankfolio.llm.measures import text_measures
+from rankfolio.llm.measures import TextMeasures
 from rankfolio.llm.text import let, or_empty, words
 from rankfolio.sources.scratch import materialize, scratch_scope
 
@@ -23,7 +24,7 @@ _LEAST_SECONDS = 0.005
 
 
 class Rule(NamedTuple):
-    """A named test on the ``text_measures`` of a document. A null outcome does not reject."""
+    """A named test on the ``TextMeasures`` of a document. A null outcome does not reject."""
 
     name: str
     rejects: Callable[[Measures], Column]
@@ -52,7 +53,7 @@ DEFAULT_RULES = (
 
 def _over_measures(body: Callable[[Measures], Column]) -> Column:
     """An expression over the measures of ``text``, which is split into words once."""
-    return let(words("text"), lambda found: body(text_measures(or_empty("text"), found)))
+    return let(words("text"), lambda found: body(TextMeasures(or_empty("text"), found)))
 
 
 def _first_rejection(rules: Sequence[Rule], measures: Measures) -> Column:
@@ -100,7 +101,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str]
 
     def judge(measures: Measures) -> Column:
         def with_verdict(known: Column) -> Column:
-            verdict = _first_rejection(rules, {**measures, **{name: known[name] for name in report}})
+            verdict = _first_rejection(rules, ChainMap({name: known[name] for name in report}, measures))
             return F.struct(known.alias("measures"), verdict.alias("rule"))
 
         return let(F.struct(*[measures[name].alias(name) for name in report]), with_verdict)
