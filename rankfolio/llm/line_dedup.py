@@ -50,12 +50,17 @@ def _leaf(tokens: Column, tree: TemplateTree) -> Column:
     return let(tokens, lambda found: F.xxhash64(F.size(found), _masked(F.slice(found, 1, tree.leading_tokens))))
 
 
+def _digest(tokens: Column | str) -> Column:
+    """A short key for a list of tokens, so that a long line that many texts share is not shuffled for each."""
+    return F.unhex(F.sha2(F.concat_ws(" ", tokens), 256))
+
+
 def _text_counts(occurrences: DataFrame, key: str) -> DataFrame:
     return occurrences.groupBy(key).agg(F.count_distinct("doc_key.text_hash").alias("documents"))
 
 
 def _candidate_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``doc_key``, ``line_no`` and ``tokens`` of the lines in the leaves that enough different texts reach."""
+    """The ``doc_key``, ``line_no``, ``tokens`` and ``digest`` of the lines in the leaves that enough texts reach."""
     all_lines = docs.select(doc_key(), "text").select("doc_key", F.posexplode(lines("text")).alias("line_no", "line"))
     leaf = _leaf(words("line"), tree).alias("leaf")
     routed = materialize(all_lines.where(has_word(F.col("line"))).select("doc_key", "line_no", leaf), "leaves")
@@ -66,13 +71,15 @@ def _candidate_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         return F.transform("line_nos", lambda n: F.struct(n.alias("line_no"), words(found[n]).alias("tokens")))
 
     texts = join_lookup(docs.select(doc_key(), "text"), wanted, ["doc_key"])
-    return materialize(texts.select("doc_key", F.inline(let(lines("text"), pick))), "candidates")
+    picked = texts.select("doc_key", F.inline(let(lines("text"), pick)))
+    return materialize(picked.withColumn("digest", _digest("tokens")), "candidates")
 
 
 def _templates(candidates: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each distinct list of ``tokens``."""
+    """The ``template`` of each distinct line, by the line's ``digest``."""
+    counted = candidates.select("digest", "tokens").distinct().join(_text_counts(candidates, "digest"), "digest")
     identity = {"line_id": F.monotonically_increasing_id(), "leaf": _leaf(F.col("tokens"), tree)}
-    distinct = materialize(_text_counts(candidates, "tokens").withColumns(identity), "lines")
+    distinct = materialize(counted.withColumns(identity), "lines")
     field = ["leaf", "position", "token"]
     fields = distinct.select("line_id", "documents", "leaf", F.posexplode(_masked(F.col("tokens"))).alias(*field[1:]))
     support = fields.groupBy(*field).agg(F.sum("documents").alias("support"))
@@ -85,16 +92,18 @@ def _templates(candidates: DataFrame, tree: TemplateTree) -> DataFrame:
     rare_share = (F.size("tokens") - F.array_size("fixed")) / F.size("tokens")
     is_template = (rare_share <= tree.max_rare_share) & F.exists("fixed.token", lambda token: token != WILDCARD)
     template = F.concat_ws(" ", F.when(is_template, generalised).otherwise(F.col("tokens")))
-    return distinct.join(fixed, "line_id", "left").select("tokens", template.alias("template"))
+    return materialize(distinct.join(fixed, "line_id", "left").select("digest", template.alias("template")), "parsed")
 
 
 @frees_scratch
 def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each line whose template recurs: ``doc_key``, ``line_no`` from 0, ``template`` and its count of ``documents``."""
     candidates = _candidate_lines(docs, tree)
-    parsed = materialize(join_lookup(candidates, _templates(candidates, tree), ["tokens"]).drop("tokens"), "parsed")
-    recurring = _text_counts(parsed, "template").where(F.col("documents") >= tree.min_documents)
-    return join_lookup(parsed, recurring, ["template"])
+    templates = _templates(candidates, tree).withColumn("template_digest", _digest("template"))
+    uses = join_lookup(candidates, templates, ["digest"])
+    recurring = _text_counts(uses, "template_digest").where(F.col("documents") >= tree.min_documents)
+    boilerplate = join_lookup(templates, recurring, ["template_digest"])
+    return join_lookup(candidates, boilerplate, ["digest"]).select("doc_key", "line_no", "template", "documents")
 
 
 def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
