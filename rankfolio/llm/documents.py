@@ -38,5 +38,7 @@ def whole_row() -> Column:
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``doc_key`` of ``chosen``. Repeats are dropped map-side, so no key is hot."""
     other_columns = F.to_json(F.col("row").dropFields("text"))
-    distinct = keep_first(docs.select(doc_key(), whole_row()), ["doc_key"], [other_columns])
+    # A stored key has nullable fields. If the join had to cast to that type, it would shuffle the texts again.
+    key = doc_key().cast(chosen.schema["doc_key"].dataType).alias("doc_key")
+    distinct = keep_first(docs.select(key, whole_row()), ["doc_key"], [other_columns])
     return distinct.join(chosen.select("doc_key"), "doc_key", "left_semi").select("row.*")
