@@ -4,6 +4,10 @@ Lines are parsed with a tree of fixed depth, as in He et al., "Drain: An Online
 Tree" (2017): the first level is the token count and the next ones are the leading tokens. Instead of clustering each
 leaf's lines one after another, the tokens at each position of a leaf are counted, and the rare ones become variable
 fields. That is a few aggregates and joins whose result is independent of order, and no leaf has to fit in a task.
+
+In a large leaf every value of a field is frequent, so tokens are also judged against the rest of their line: by how
+many of the leaf's texts have them, and by how many values their position takes. Unlike a share of the whole leaf, this
+also finds a template that is a small part of its leaf. A line goes if any of these readings of it recurs.
 """
 
 from dataclasses import dataclass
@@ -27,18 +31,23 @@ class TemplateTree:
     """How templates are found.
 
     Attributes:
-        min_documents: A template recurs, and a token is a fixed part of its leaf, from this many different texts on.
+        min_documents: A template recurs, and a token can be a fixed part of one, from this many different texts on.
         leading_tokens: The levels of the tree below the token count.
         max_rare_share: A line with a larger share of rare tokens is prose, and matches only itself.
+        min_fixed_share: A token is variable, however frequent, if its count in the leaf is below this share of the
+            count that the rest of its line reaches. One over the number of values at its position is judged alike.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     max_rare_share: float = 0.3
+    min_fixed_share: float = 0.9
 
     def __post_init__(self) -> None:
         if self.min_documents < 2 or self.leading_tokens < 0:
             raise ValueError("min_documents must be at least 2, and leading_tokens must not be negative")
+        if not 0 <= self.min_fixed_share <= 1:
+            raise ValueError("min_fixed_share must be between 0 and 1")
 
 
 def _masked(tokens: Column) -> Column:
@@ -75,24 +84,42 @@ def _candidate_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     return materialize(picked.withColumn("digest", _digest("tokens")), "candidates")
 
 
+def _steady(score: str, tree: TemplateTree) -> Column:
+    """The ``common`` tokens of a line that come near the score reached by as many tokens as a template must keep."""
+    n_kept = F.size("tokens") - F.floor(F.size("tokens") * tree.max_rare_share).cast("int")
+    reached = F.get(F.sort_array(F.col("common")[score], asc=False), n_kept - 1)
+    return let(reached * tree.min_fixed_share, lambda least: F.filter("common", lambda token: token[score] >= least))
+
+
+def _generalised(fixed: Column, tree: TemplateTree) -> Column:
+    """A line with wildcards for all but its fixed tokens; null if too few are fixed, or no word is."""
+    rare = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), fixed["position"])
+    variable = F.transform(rare, lambda position: F.struct(position.alias("position"), F.lit(WILDCARD).alias("token")))
+    placed = F.transform(fixed, lambda token: token.dropFields("support", "uniformity"))
+    rare_share = (F.size("tokens") - F.array_size(fixed)) / F.size("tokens")
+    is_template = (rare_share <= tree.max_rare_share) & F.exists(fixed["token"], lambda token: token != WILDCARD)
+    return F.when(is_template, F.concat_ws(" ", F.sort_array(F.concat(placed, variable))["token"]))
+
+
 def _templates(candidates: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each distinct line, by the line's ``digest``."""
+    """Each ``template`` that a distinct line can be read as, one to three of them, by the line's ``digest``."""
     counted = candidates.select("digest", "tokens").distinct().join(_text_counts(candidates, "digest"), "digest")
     identity = {"line_id": F.monotonically_increasing_id(), "leaf": _leaf(F.col("tokens"), tree)}
     distinct = materialize(counted.withColumns(identity), "lines")
     field = ["leaf", "position", "token"]
     fields = distinct.select("line_id", "documents", "leaf", F.posexplode(_masked(F.col("tokens"))).alias(*field[1:]))
     support = fields.groupBy(*field).agg(F.sum("documents").alias("support"))
-    common = join_lookup(fields, support.where(F.col("support") >= tree.min_documents), field)
-    fixed = common.groupBy("line_id").agg(F.collect_list(F.struct("position", "token")).alias("fixed"))
+    frequent = materialize(support.where(F.col("support") >= tree.min_documents), "tokens")
+    positions = frequent.groupBy(*field[:2]).agg((1 / F.count("*")).alias("uniformity"))
+    scored = join_lookup(fields, join_lookup(frequent, positions, field[:2]), field)
+    token = F.struct("position", "token", "support", "uniformity")
+    common = scored.groupBy("line_id").agg(F.collect_list(token).alias("common"))
 
-    rare = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), "fixed.position")
-    variable = F.transform(rare, lambda position: F.struct(position.alias("position"), F.lit(WILDCARD).alias("token")))
-    generalised = F.sort_array(F.concat("fixed", variable))["token"]
-    rare_share = (F.size("tokens") - F.array_size("fixed")) / F.size("tokens")
-    is_template = (rare_share <= tree.max_rare_share) & F.exists("fixed.token", lambda token: token != WILDCARD)
-    template = F.concat_ws(" ", F.when(is_template, generalised).otherwise(F.col("tokens")))
-    return materialize(distinct.join(fixed, "line_id", "left").select("digest", template.alias("template")), "parsed")
+    readings = F.array("common", _steady("support", tree), _steady("uniformity", tree))
+    generalised = F.array_distinct(F.array_compact(F.transform(readings, lambda fixed: _generalised(fixed, tree))))
+    itself = F.array(F.concat_ws(" ", "tokens"))
+    template = F.explode(let(generalised, lambda found: F.when(F.size(found) > 0, found).otherwise(itself)))
+    return materialize(distinct.join(common, "line_id", "left").select("digest", template.alias("template")), "parsed")
 
 
 @frees_scratch
@@ -102,7 +129,9 @@ def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     templates = _templates(candidates, tree).withColumn("template_digest", _digest("template"))
     uses = join_lookup(candidates, templates, ["digest"])
     recurring = _text_counts(uses, "template_digest").where(F.col("documents") >= tree.min_documents)
-    boilerplate = join_lookup(templates, recurring, ["template_digest"])
+    widest = F.max(F.struct("documents", "template")).alias("widest")
+    matches = join_lookup(templates, recurring, ["template_digest"])
+    boilerplate = matches.groupBy("digest").agg(widest).select("digest", "widest.*")
     return join_lookup(candidates, boilerplate, ["digest"]).select("doc_key", "line_no", "template", "documents")
 
 

@@ -1,7 +1,11 @@
 """All lines here are made up, with their names and addresses."""
 
+import random
 import re
 from collections import Counter, defaultdict
+from itertools import product
+
+import pytest
 
 from rankfolio.llm.documents import read_corpus
 from rankfolio.llm.line_dedup import TemplateTree, drop_recurring_lines, find_recurring_lines
@@ -10,6 +14,13 @@ from tests.llm.corpus import documents, numbered, prose, words_of
 from tests.support import assert_rows, rows_of
 
 NAMES = ("Ada", "Bo", "Cy", "Di", "Ed", "Flo")
+MANY_NAMES = ["".join(letters) for letters in product("BDFGHKLMNP", "aeiou", "klmnrs")]
+
+
+def bylines(count: int, ending: str) -> list[str]:
+    """Different texts that each begin with a line that names an author."""
+    chance = random.Random(ending)
+    return [f"Posted by {' '.join(chance.choices(MANY_NAMES, k=2))} {ending}\n{n}" for n in range(count)]
 
 
 def clean_by_hand(texts: list[str | None], tree: TemplateTree) -> list[tuple[str | None, int]]:
@@ -25,13 +36,26 @@ def clean_by_hand(texts: list[str | None], tree: TemplateTree) -> list[tuple[str
     support = Counter()
     for tokens, found_in in holders.items():
         support.update(dict.fromkeys(fields(tokens), len(found_in)))
-    templates, users = {}, defaultdict(set)
+    frequent = {field: count for field, count in support.items() if count >= tree.min_documents}
+    n_values = Counter(field[:-1] for field in frequent)
+    uniformity = {field: 1 / n_values[field[:-1]] for field in frequent}
+
+    def readings(tokens: tuple) -> set[tuple]:
+        found = set()
+        for score in (dict.fromkeys(frequent, 1), frequent, uniformity):
+            scored = [(score.get(field, 0), field[-1]) for field in fields(tokens)]
+            least = sorted(scored)[int(len(tokens) * tree.max_rare_share)][0] * tree.min_fixed_share
+            fixed = [token if value and value >= least else None for value, token in scored]
+            if fixed.count(None) / len(fixed) <= tree.max_rare_share and set(fixed) - {None, "<*>"}:
+                found.add(tuple(token or "<*>" for token in fixed))
+        return found or {tokens}
+
+    templates, users = {tokens: readings(tokens) for tokens in holders}, defaultdict(set)
     for tokens, found_in in holders.items():
-        fixed = [field[-1] if support[field] >= tree.min_documents else None for field in fields(tokens)]
-        generalises = fixed.count(None) / len(fixed) <= tree.max_rare_share and set(fixed) - {None, "<*>"}
-        templates[tokens] = tuple(token or "<*>" for token in fixed) if generalises else tokens
-        users[templates[tokens]] |= found_in
-    recurring = {tokens for tokens, template in templates.items() if len(users[template]) >= tree.min_documents}
+        for template in templates[tokens]:
+            users[template] |= found_in
+    spread = {tokens: max(len(users[template]) for template in templates[tokens]) for tokens in holders}
+    recurring = {tokens for tokens in holders if spread[tokens] >= tree.min_documents}
 
     def clean(text: str) -> tuple[str, int]:
         kept = [line for line in text.split("\n") if tuple(words_of(line)) not in recurring]
@@ -59,6 +83,22 @@ def test_lines_that_differ_only_in_variable_fields_go_and_prose_stays(either_spa
     assert_rows(cleaned, [("", 1), *((body, 2) for body in bodies)])
 
 
+@pytest.mark.parametrize("count", [50, 2_000, 20_000])
+def test_a_template_with_word_fields_goes_however_many_texts_have_it(spark, count):
+    docs = documents(spark, numbered(bylines(count, "in the general news section")))
+    found = Counter(line.template for line in find_recurring_lines(docs).collect())
+    assert found.total() == count
+    assert set(found) == {"Posted by <*> <*> in the general news section"}
+
+
+def test_small_templates_go_and_prose_stays_in_the_leaf_of_a_widespread_template(spark):
+    boilerplate = bylines(5_000, "in the general news section") + bylines(12, "on our local sports page")
+    boilerplate += [f"Posted by our staff after {n} hours of work\n{n}" for n in range(5)]
+    stories = [f"Posted by {prose(n, 7)}" for n in range(40)]
+    cleaned = drop_recurring_lines(documents(spark, numbered(boilerplate + stories)))
+    assert_rows(cleaned.where("n_dropped_lines = 0").select("text"), [(story,) for story in stories])
+
+
 def test_copies_and_repeats_within_a_text_do_not_make_a_line_recur(spark):
     texts = [prose("copied")] * 9 + ["chorus line\n" * 9] + [f"in four texts\n{name}" for name in NAMES[:4]]
     assert_rows(drop_recurring_lines(documents(spark, numbered(texts))).select("doc_id", "text"), enumerate(texts))
