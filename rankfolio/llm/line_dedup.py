@@ -8,11 +8,14 @@ fields. That is a few aggregates and joins whose result is independent of order,
 In a large leaf every value of a field is frequent, so tokens are also judged against the rest of their line: by how
 many of the leaf's texts have them, and by how many values their position takes. Unlike a share of the whole leaf, this
 also finds a template that is a small part of its leaf. A line goes if any of these readings of it recurs.
+
+A few texts can share a short line by chance, but not a passage. A long line, or a long run of lines that are repeated
+word for word, therefore recurs from two texts on.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankfolio.llm.documents import doc_key, whole_row
@@ -36,18 +39,20 @@ class TemplateTree:
         max_rare_share: A line with a larger share of rare tokens is prose, and matches only itself.
         min_fixed_share: A token is variable, however frequent, if its count in the leaf is below this share of the
             count that the rest of its line reaches. One over the number of values at its position is judged alike.
+        passage_words: A line or a run of lines with more words than this needs two texts, not ``min_documents``.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     max_rare_share: float = 0.3
     min_fixed_share: float = 0.9
+    passage_words: int = 50
 
     def __post_init__(self) -> None:
         if self.min_documents < 2 or self.leading_tokens < 0:
             raise ValueError("min_documents must be at least 2, and leading_tokens must not be negative")
-        if not 0 <= self.min_fixed_share <= 1:
-            raise ValueError("min_fixed_share must be between 0 and 1")
+        if not 0 <= self.min_fixed_share <= 1 or self.passage_words < 0:
+            raise ValueError("min_fixed_share must be between 0 and 1, and passage_words must not be negative")
 
 
 def _masked(tokens: Column) -> Column:
@@ -64,24 +69,71 @@ def _digest(tokens: Column | str) -> Column:
     return F.unhex(F.sha2(F.concat_ws(" ", tokens), 256))
 
 
-def _text_counts(occurrences: DataFrame, key: str) -> DataFrame:
-    return occurrences.groupBy(key).agg(F.count_distinct("doc_key.text_hash").alias("documents"))
+def _text_counts(occurrences: DataFrame, *keys: str) -> DataFrame:
+    return occurrences.groupBy(*keys).agg(F.count_distinct("doc_key.text_hash").alias("documents"))
+
+
+def _texts_needed(tree: TemplateTree) -> Column:
+    """From how many different texts on a line of ``n_tokens`` recurs."""
+    return F.when(F.col("n_tokens") > tree.passage_words, 2).otherwise(tree.min_documents)
+
+
+def _routed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each line with words: ``doc_key``, ``line_no``, ``place`` among such lines, ``n_tokens``, ``leaf``, ``hash``."""
+    numbered = F.transform(lines("text"), lambda line, n: F.struct(n.alias("line_no"), line.alias("text")))
+    worded = F.posexplode(F.filter(numbered, lambda line: has_word(line["text"]))).alias("place", "line")
+    all_lines = docs.select(doc_key(), "text").select("doc_key", worded).withColumn("tokens", words("line.text"))
+    keys = {"n_tokens": F.size("tokens"), "leaf": _leaf(F.col("tokens"), tree), "hash": F.xxhash64("tokens")}
+    return materialize(all_lines.withColumns(keys).select("doc_key", "line.line_no", "place", *keys), "leaves")
+
+
+def _passage_lines(routed: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``doc_key``, ``line_no`` and ``passage_documents`` of the short lines in passages that several texts have.
+
+    The shortest passages that begin and that end at each line cover all longer ones, so only those are compared.
+    Long lines are left out, since they recur on their own.
+    """
+    repeated = _text_counts(routed, "leaf", "hash").where(F.col("documents") > 1)
+    shared = join_lookup(routed, repeated.drop("documents"), ["leaf", "hash"]).distinct()
+    in_order = Window.partitionBy("doc_key").orderBy("place")
+    end = F.sum("n_tokens").over(in_order)
+    run = F.col("place") - F.row_number().over(in_order)
+    placed = shared.withColumns({"run": run, "start": end - F.col("n_tokens"), "end": end})
+
+    def passage(edge: str, lower: int, upper: int) -> Column:
+        reach = Window.partitionBy("doc_key", "run").orderBy(edge).rangeBetween(lower, upper)
+        return F.collect_list(F.struct("line_no", "n_tokens", F.col("hash").cast("string").alias("hash"))).over(reach)
+
+    both = F.array(passage("start", 0, tree.passage_words), passage("end", -tree.passage_words, 0)).alias("both")
+    runs = placed.select("doc_key", both).select("doc_key", F.explode(F.array_distinct("both")).alias("run"))
+    is_long = F.aggregate("run.n_tokens", F.lit(0), lambda total, n: total + n) > tree.passage_words
+    short = F.filter("run", lambda line: line["n_tokens"] <= tree.passage_words)["line_no"].alias("line_nos")
+    long_runs = runs.where((F.size("run") > 1) & is_long)
+    passages = materialize(long_runs.select("doc_key", _digest("run.hash").alias("passage"), short), "passages")
+    recurring = _text_counts(passages, "passage").where(F.col("documents") > 1)
+    found = join_lookup(passages, recurring.withColumnRenamed("documents", "passage_documents"), ["passage"])
+    return found.select("doc_key", F.explode("line_nos").alias("line_no"), "passage_documents")
 
 
 def _candidate_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``doc_key``, ``line_no``, ``tokens`` and ``digest`` of the lines in the leaves that enough texts reach."""
-    all_lines = docs.select(doc_key(), "text").select("doc_key", F.posexplode(lines("text")).alias("line_no", "line"))
-    leaf = _leaf(words("line"), tree).alias("leaf")
-    routed = materialize(all_lines.where(has_word(F.col("line"))).select("doc_key", "line_no", leaf), "leaves")
-    busy = _text_counts(routed, "leaf").where(F.col("documents") >= tree.min_documents)
-    wanted = join_lookup(routed, busy, ["leaf"]).groupBy("doc_key").agg(F.collect_set("line_no").alias("line_nos"))
+    """The lines in the leaves that enough texts reach, and in repeated passages.
+
+    The columns are ``doc_key``, ``line_no``, ``tokens``, ``n_tokens``, ``digest`` and ``passage_documents``.
+    """
+    routed = _routed_lines(docs, tree)
+    leaves = _text_counts(routed, "leaf").where(F.col("documents") > 1)
+    shared = materialize(join_lookup(routed, leaves, ["leaf"]), "shared")
+    busy = shared.where(F.col("documents") >= _texts_needed(tree)).select("doc_key", "line_no")
+    chosen = busy.unionByName(_passage_lines(shared, tree), allowMissingColumns=True)
+    once = chosen.groupBy("doc_key", "line_no").agg(F.max("passage_documents").alias("passage_documents"))
+    wanted = once.groupBy("doc_key").agg(F.collect_list(F.struct("line_no", "passage_documents")).alias("wanted"))
 
     def pick(found: Column) -> Column:
-        return F.transform("line_nos", lambda n: F.struct(n.alias("line_no"), words(found[n]).alias("tokens")))
+        return F.transform("wanted", lambda line: line.withField("tokens", words(found[line["line_no"]])))
 
     texts = join_lookup(docs.select(doc_key(), "text"), wanted, ["doc_key"])
     picked = texts.select("doc_key", F.inline(let(lines("text"), pick)))
-    return materialize(picked.withColumn("digest", _digest("tokens")), "candidates")
+    return materialize(picked.withColumns({"n_tokens": F.size("tokens"), "digest": _digest("tokens")}), "candidates")
 
 
 def _steady(score: str, tree: TemplateTree) -> Column:
@@ -105,11 +157,12 @@ def _templates(candidates: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each ``template`` that a distinct line can be read as, one to three of them, by the line's ``digest``."""
     counted = candidates.select("digest", "tokens").distinct().join(_text_counts(candidates, "digest"), "digest")
     identity = {"line_id": F.monotonically_increasing_id(), "leaf": _leaf(F.col("tokens"), tree)}
-    distinct = materialize(counted.withColumns(identity), "lines")
+    distinct = materialize(counted.withColumns(identity).withColumn("n_tokens", F.size("tokens")), "lines")
     field = ["leaf", "position", "token"]
-    fields = distinct.select("line_id", "documents", "leaf", F.posexplode(_masked(F.col("tokens"))).alias(*field[1:]))
-    support = fields.groupBy(*field).agg(F.sum("documents").alias("support"))
-    frequent = materialize(support.where(F.col("support") >= tree.min_documents), "tokens")
+    masked = F.posexplode(_masked(F.col("tokens"))).alias(*field[1:])
+    fields = distinct.select("line_id", "documents", "leaf", "n_tokens", masked)
+    support = fields.groupBy(*field, "n_tokens").agg(F.sum("documents").alias("support"))
+    frequent = materialize(support.where(F.col("support") >= _texts_needed(tree)).drop("n_tokens"), "tokens")
     positions = frequent.groupBy(*field[:2]).agg((1 / F.count("*")).alias("uniformity"))
     scored = join_lookup(fields, join_lookup(frequent, positions, field[:2]), field)
     token = F.struct("position", "token", "support", "uniformity")
@@ -124,24 +177,34 @@ def _templates(candidates: DataFrame, tree: TemplateTree) -> DataFrame:
 
 @frees_scratch
 def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """Each line whose template recurs: ``doc_key``, ``line_no`` from 0, ``template`` and its count of ``documents``."""
+    """Each line whose template recurs: ``doc_key``, ``line_no`` from 0, ``template`` and its count of ``documents``.
+
+    A line that recurs only as a part of a passage is its own template, and has the count of the passage.
+    """
     candidates = _candidate_lines(docs, tree)
     templates = _templates(candidates, tree).withColumn("template_digest", _digest("template"))
     uses = join_lookup(candidates, templates, ["digest"])
-    recurring = _text_counts(uses, "template_digest").where(F.col("documents") >= tree.min_documents)
+    recurring = _text_counts(uses, "template_digest", "n_tokens").where(F.col("documents") >= _texts_needed(tree))
     widest = F.max(F.struct("documents", "template")).alias("widest")
-    matches = join_lookup(templates, recurring, ["template_digest"])
-    boilerplate = matches.groupBy("digest").agg(widest).select("digest", "widest.*")
-    return join_lookup(candidates, boilerplate, ["digest"]).select("doc_key", "line_no", "template", "documents")
+    boilerplate = join_lookup(templates, recurring, ["template_digest"]).groupBy("digest").agg(widest)
+
+    itself = F.struct(F.col("passage_documents").alias("documents"), F.concat_ws(" ", "tokens").alias("template"))
+    in_passage = F.when(F.isnotnull("passage_documents"), itself).alias("in_passage")
+    judged = join_lookup(candidates.select("doc_key", "line_no", "digest", in_passage), boilerplate, ["digest"], "left")
+    matched = judged.withColumn("match", F.coalesce("widest", "in_passage")).where(F.isnotnull("match"))
+    return matched.select("doc_key", "line_no", "match.template", "match.documents")
 
 
 def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """Remove from each ``text`` every line whose template recurs, and add ``n_dropped_lines``.
+    """Remove from each ``text`` every line whose template or passage recurs, and add ``n_dropped_lines``.
 
     Lines end at line feeds and are compared by their words. Copies of a whole text, repeated rows included, count as
     one document, so they do not erase each other; nor does repetition within a text count. Blank lines stay, a null
     text stays null, and a text of boilerplate alone becomes empty. Every row and every other column stays as it is;
     one named ``n_dropped_lines`` is replaced. An empty table gives no rows.
+
+    A passage goes from every text that has it, so near copies lose what they share. To keep one of them, drop near
+    duplicates first.
     """
     dropped = find_recurring_lines(docs, tree).groupBy("doc_key").agg(F.collect_set("line_no").alias("line_nos"))
     marked = join_lookup(docs.select(doc_key(), whole_row()), dropped, ["doc_key"], "left")

@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import permutations, product, takewhile
 
 import pytest
 
@@ -23,6 +23,23 @@ def bylines(count: int, ending: str) -> list[str]:
     return [f"Posted by {' '.join(chance.choices(MANY_NAMES, k=2))} {ending}\n{n}" for n in range(count)]
 
 
+def passage_lines_by_hand(texts: set[str], tree: TemplateTree) -> set[tuple[str, int]]:
+    """The text and number of each line in a long run that two texts share, found by comparing them in pairs."""
+    starts, found = defaultdict(list), set()
+    for text in texts:
+        worded = [(n, tokens) for n, tokens in enumerate(map(words_of, text.split("\n"))) if tokens]
+        for place, (_, tokens) in enumerate(worded):
+            starts[tuple(tokens)].append((text, worded, place))
+    for places in starts.values():
+        for (text, own, start), (other_text, other, other_start) in permutations(places, 2):
+            if text != other_text:
+                pairs = takewhile(lambda pair: pair[0][1] == pair[1][1], zip(own[start:], other[other_start:]))
+                run = dict(line for line, _ in pairs)
+                if sum(map(len, run.values())) > tree.passage_words:
+                    found |= {(text, n) for n in run}
+    return found
+
+
 def clean_by_hand(texts: list[str | None], tree: TemplateTree) -> list[tuple[str | None, int]]:
     holders = defaultdict(set)
     for text in filter(None, texts):
@@ -33,10 +50,13 @@ def clean_by_hand(texts: list[str | None], tree: TemplateTree) -> list[tuple[str
         masked = ["<*>" if re.search("[0-9@]|://", token) else token for token in tokens]
         return [(len(masked), *masked[: tree.leading_tokens], place, token) for place, token in enumerate(masked)]
 
+    def needed(n_tokens: int) -> int:
+        return 2 if n_tokens > tree.passage_words else tree.min_documents
+
     support = Counter()
     for tokens, found_in in holders.items():
         support.update(dict.fromkeys(fields(tokens), len(found_in)))
-    frequent = {field: count for field, count in support.items() if count >= tree.min_documents}
+    frequent = {field: count for field, count in support.items() if count >= needed(field[0])}
     n_values = Counter(field[:-1] for field in frequent)
     uniformity = {field: 1 / n_values[field[:-1]] for field in frequent}
 
@@ -55,10 +75,12 @@ def clean_by_hand(texts: list[str | None], tree: TemplateTree) -> list[tuple[str
         for template in templates[tokens]:
             users[template] |= found_in
     spread = {tokens: max(len(users[template]) for template in templates[tokens]) for tokens in holders}
-    recurring = {tokens for tokens in holders if spread[tokens] >= tree.min_documents}
+    recurring = {tokens for tokens in holders if spread[tokens] >= needed(len(tokens))}
+    in_passages = passage_lines_by_hand(set(filter(None, texts)), tree)
 
     def clean(text: str) -> tuple[str, int]:
-        kept = [line for line in text.split("\n") if tuple(words_of(line)) not in recurring]
+        outside = [line for n, line in enumerate(text.split("\n")) if (text, n) not in in_passages]
+        kept = [line for line in outside if tuple(words_of(line)) not in recurring]
         return "\n".join(kept), text.count("\n") + 1 - len(kept)
 
     return [(None, 0) if text is None else clean(text) for text in texts]
@@ -99,6 +121,23 @@ def test_small_templates_go_and_prose_stays_in_the_leaf_of_a_widespread_template
     assert_rows(cleaned.where("n_dropped_lines = 0").select("text"), [(story,) for story in stories])
 
 
+def test_a_long_line_goes_from_two_otherwise_different_texts(spark):
+    long, dated, short = (prose(n_words, n_words).replace("\n", " ") for n_words in (51, 150, 50))
+    bodies = [f"{prose(name)}\n{short}\n{name}" for name in NAMES[:2]]
+    texts = [f"{long}\n{body}\n{dated} by {NAMES[n]} in 202{n}" for n, body in enumerate(bodies)]
+    cleaned = drop_recurring_lines(documents(spark, numbered(texts)))
+    assert_rows(cleaned.select("text", "n_dropped_lines"), [(body, 2) for body in bodies])
+
+
+def test_a_long_passage_of_short_lines_goes_from_two_texts_and_its_scattered_lines_stay(spark):
+    passage = [*prose("passage", 51).split("\n"), prose("long", 60).replace("\n", " "), "The end."]
+    scattered = "\n".join(f"{line}\n{name}" for line, name in zip(passage[:5], NAMES))
+    texts = ["\n".join([prose("first"), *passage]), "\n\n".join([*passage, prose("second")]), scattered]
+    cleaned = drop_recurring_lines(documents(spark, numbered(texts) * 2))
+    expected = [(prose("first"), 7), ("\n" * 7 + prose("second"), 7), (scattered, 0)]
+    assert_rows(cleaned.select("text", "n_dropped_lines"), expected * 2)
+
+
 def test_copies_and_repeats_within_a_text_do_not_make_a_line_recur(spark):
     texts = [prose("copied")] * 9 + ["chorus line\n" * 9] + [f"in four texts\n{name}" for name in NAMES[:4]]
     assert_rows(drop_recurring_lines(documents(spark, numbered(texts))).select("doc_id", "text"), enumerate(texts))
