@@ -6,11 +6,18 @@ from pyspark.sql import functions as F
 from rankfolio.llm import bpe, quality_rules
 from rankfolio.llm.documents import read_corpus
 from rankfolio.llm.exact_dedup import find_exact_duplicates
+from rankfolio.llm.inverted_index import build_index
 from rankfolio.llm.jaccard_join import find_near_duplicates
 from rankfolio.llm.language_id import fit_language_model, identify_language
 from rankfolio.llm.line_dedup import drop_recurring_lines
+from rankfolio.llm.manifest import build_manifest
+from rankfolio.llm.merkle import digest, proof_siblings
 from rankfolio.llm.mixing import cycling_weights, plan_mix
+from rankfolio.llm.pii import find_pii, fit_pii_tagger
+from rankfolio.llm.pii_examples import starter_examples
+from rankfolio.llm.pii_patterns import PATTERN_KINDS
 from rankfolio.llm.quality_classifier import fit_quality_model, score_quality
+from rankfolio.llm.search import search
 from rankfolio.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, rule_table
 from rankfolio.llm.vocabulary import load_vocabulary
 from rankfolio.llm.warc import read_warc, write_warc
@@ -110,3 +117,39 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the smallest id that links of at least 0.75 Jaccard similarity on 5-word shingles reach."""
     groups = find_near_duplicates(read_corpus(spark, data_dir, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+@frees_scratch
+def audit_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Build the manifest of some documents, and tell for each whether its row in a copy still leads to the root."""
+    proof_digest = digest(proof_siblings("proof")).alias("proof_sha256")
+    checked = build_manifest(docs).verify(copy)
+    return checked.select("doc_id", "leaf", "subroot", "root", proof_digest, "folded_root", "verified")
+
+
+@frees_scratch
+def _index_and_search(docs: DataFrame, queries: DataFrame) -> DataFrame:
+    return search(queries, build_index(docs))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents with the highest BM25 scores for every benchmark item, where a leak would show first."""
+    return _index_and_search(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of what the patterns match, and all spans as text."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("matched", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    found = find_pii(read_corpus(spark, data_dir, "documents"), fit_pii_tagger(starter_examples(spark)))
+    return found.withColumn("matched", F.filter("pii", lambda span: ~span.is_learned)).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(listed("matched"), 256).alias("base_sha256"),
+        listed("pii").alias("spans"),
+    )

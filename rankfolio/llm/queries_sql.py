@@ -2,6 +2,7 @@
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _A_TO_Z = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+_TERMS = rf"regexp_extract_all(translate(text, {_A_TO_Z}), '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"
 
 EXACT_DUPLICATES = r"""
 WITH contents AS (
@@ -70,3 +71,22 @@ reached(doc, id) AS (SELECT doc, doc_id FROM docs UNION SELECT other, id FROM re
 SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id
 FROM docs LEFT JOIN sizes USING (doc) JOIN (SELECT doc, min(id) AS component_id FROM reached GROUP BY doc) USING (doc)
 """
+
+BENCHMARK_MATCHES = f"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id, {_TERMS} AS terms, len(terms) AS n FROM documents WHERE n > 0),
+totals AS (SELECT count(*) AS n_docs, sum(n) AS n_terms FROM docs),
+asked AS (SELECT DISTINCT item_id, unnest({_TERMS}) AS term FROM benchmark),
+counts AS (
+    SELECT doc, doc_id, n, term, count(*) AS tf FROM (SELECT doc, doc_id, n, unnest(terms) AS term FROM docs)
+    WHERE term IN (SELECT term FROM asked) GROUP BY ALL),
+shares AS (
+    SELECT doc, doc_id, term,
+           floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT
+               * ((1000000000 * tf) // (1000 * tf + 8 * (10 + (90 * n * n_docs) // n_terms))) AS share
+    FROM counts, totals),
+scores AS (SELECT item_id, doc, doc_id, sum(share)::BIGINT AS score FROM asked JOIN shares USING (term) GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id NULLS LAST)::INTEGER AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

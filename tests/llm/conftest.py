@@ -2,18 +2,19 @@
 
 import pytest
 
-from tests.llm.corpus import ODD_DOCUMENTS, ODD_LABELS, ODD_PAGES, SCHEMAS, with_clashing_columns
+from tests.llm.corpus import ODD_BENCHMARK, ODD_DOCUMENTS, ODD_LABELS, ODD_PAGES, SCHEMAS, with_clashing_columns
 from tests.support import land
 
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory) -> str:
-    return land(tmp_path_factory.mktemp("odd"), SCHEMAS, documents=ODD_DOCUMENTS, labels=ODD_LABELS, pages=ODD_PAGES)
+    tables = {"documents": ODD_DOCUMENTS, "labels": ODD_LABELS, "pages": ODD_PAGES, "benchmark": ODD_BENCHMARK}
+    return land(tmp_path_factory.mktemp("odd"), SCHEMAS, **tables)
 
 
 @pytest.fixture(scope="session")
 def empty_corpus(tmp_path_factory) -> str:
-    return land(tmp_path_factory.mktemp("empty"), SCHEMAS, documents=[], labels=[], pages=[])
+    return land(tmp_path_factory.mktemp("empty"), SCHEMAS, documents=[], labels=[], pages=[], benchmark=[])
 
 
 @pytest.fixture(params=["data_dir", "odd_corpus", "empty_corpus"])

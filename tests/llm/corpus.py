@@ -13,12 +13,14 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
+    "benchmark": "item_id bigint, text string",
 }
 # Names that the operators use for working and result columns.
 CLASHING_NAMES = """
     row doc_key content length members bucket size serial draw copies digest node root block tokens leaf line
     line_no line_nos template count weight target score label kept keep_id rejected_by n_words token_ids decoded
     lang_pred location links host path rule verdict payload page original col pos _position dotted.name
+    tree position levels proof subroot rank_pos table segment term terms docs counts lengths rank pii spans matched
 """.split()
 
 
@@ -86,3 +88,14 @@ ODD_PAGES = [
     (8, "http://example.net/long", "<p>\r\n\r\nWARC/1.1\r\n" + prose("long", 300_000)),
     (None, None, None),
 ]
+ODD_BENCHMARK = [
+    (1, prose(3, 20)),
+    (1, prose(5, 8)),
+    *[(2, "One, ONE; oNe! spam")] * 2,
+    (3, None),
+    (4, ""),
+    (5, "unheard-of"),
+    (6, "é 😀😀 345 it S"),
+    (7, prose("long", 3_000)),
+    (None, prose("repeated row", 30)),
+]
