@@ -2,14 +2,16 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = date(1970, 1, 1)
-# A timestamp is a 64-bit count of microseconds, which reaches about 292,000 years either way.
-_MAX_TIMESTAMP_SECONDS = (2**63 - 1) // 1_000_000
+# A 64-bit count of nanoseconds, the timestamp of pandas and of many Parquet readers, reaches from 1677 to 2262.
+_MAX_TIMESTAMP_SECONDS = (2**63 - 1) // 1_000_000_000
+# The calendar repeats itself after this many days.
+_DAYS_IN_400_YEARS = 146_097
 
 
 @dataclass(frozen=True)
@@ -24,11 +26,13 @@ class Frequency:
     months: int = 0
     days: int = 0
 
-    def period_on(self, day: date) -> int:
-        """The number of the period that holds a day."""
+    def period_on(self, day: int) -> int:
+        """The number of the period that holds a day, counted from 1970-01-01. Python's dates end with the year 9999."""
         if self.months:
-            return (day.year * 12 + day.month - 1) // self.months
-        return ((day - _EPOCH).days + _EPOCH.weekday()) // self.days
+            cycles, rest = divmod(day, _DAYS_IN_400_YEARS)
+            alike = _EPOCH + timedelta(days=rest)
+            return ((alike.year + 400 * cycles) * 12 + alike.month - 1) // self.months
+        return (day + _EPOCH.weekday()) // self.days
 
     def period_of(self, time: Column | str) -> Column:
         """``period_on`` for a date or timestamp column."""
@@ -86,7 +90,7 @@ def midnight(day: date) -> Column:
 
 
 def fits_timestamp(seconds: Column) -> Column:
-    """Whether a timestamp can hold these epoch seconds."""
+    """Whether a nanosecond timestamp can hold these epoch seconds. Milliseconds given by mistake do not fit."""
     return seconds.between(-_MAX_TIMESTAMP_SECONDS, _MAX_TIMESTAMP_SECONDS)
 
 

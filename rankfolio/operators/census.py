@@ -7,7 +7,6 @@ these heavy assets, so that their rows are reduced and split before they meet in
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,12 +46,15 @@ class Split:
 
 @dataclass(frozen=True)
 class Census:
-    """The number of ``assets``, the span and the lazy list of ``days`` with rows, and the ``heavy`` assets."""
+    """The number of ``assets``, the span and the lazy list of ``days`` with rows, and the ``heavy`` assets.
+
+    The span is in days since 1970-01-01, because Spark's dates reach further than Python's.
+    """
 
     asset: str
     assets: int
-    first_day: date | None
-    last_day: date | None
+    first_day: int | None
+    last_day: int | None
     days: DataFrame
     heavy: list | DataFrame
 
@@ -74,7 +76,8 @@ def take_census(rows: DataFrame, asset: str, time: Column | str | None = None, s
     time = F.lit(None).cast("date") if time is None else time
     span = F.min(time).alias("first"), F.max(time).alias("last")
     per_asset = rows.groupBy(asset).agg((F.count("*") if size is None else size).alias("size"), *span)
-    extent = [F.count("*").alias("assets"), F.expr("date(min(first)) AS first"), F.expr("date(max(last)) AS last")]
+    first, last = F.expr("unix_date(date(min(first))) AS first"), F.expr("unix_date(date(max(last))) AS last")
+    extent = [F.count("*").alias("assets"), first, last]
     is_heavy = F.col("size") > max_group_rows(rows.sparkSession)
     by_heavy_asset = per_asset.groupBy(F.when(is_heavy, F.col(asset)).alias("heavy")).agg(*extent)
     groups = by_heavy_asset.take(MAX_NAMED_HEAVY_ASSETS + 2)
@@ -85,8 +88,8 @@ def take_census(rows: DataFrame, asset: str, time: Column | str | None = None, s
     return Census(
         asset=asset,
         assets=sum(group.assets for group in groups),
-        first_day=min((group.first for group in groups if group.first), default=None),
-        last_day=max((group.last for group in groups if group.last), default=None),
+        first_day=min((group.first for group in groups if group.first is not None), default=None),
+        last_day=max((group.last for group in groups if group.last is not None), default=None),
         days=rows.select(F.to_date(time).alias("day")).where("day IS NOT NULL").distinct(),
         heavy=heavy,
     )

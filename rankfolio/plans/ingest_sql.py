@@ -56,7 +56,7 @@ _PARSED_PAYLOADS = f"""
            CASE WHEN json_type(document) IS DISTINCT FROM 'OBJECT' OR NOT ({_ELEMENTS_ARE_TYPED}) THEN 'malformed'
                 WHEN json_type(document, '$.chart.error') = 'OBJECT' THEN 'provider_error'
                 WHEN coalesce(len(seconds), 0) = 0 THEN 'empty'
-                WHEN list_min(seconds) < -9223372036854 OR list_max(seconds) > 9223372036854 THEN 'malformed'
+                WHEN list_min(seconds) < -9223372036 OR list_max(seconds) > 9223372036 THEN 'malformed'
                 WHEN list_bool_or([n <> len(seconds) FOR n IN [len(open_price), len(high_price), len(low_price),
                                    len(close_price), len(volume), nullif(len(adjusted), 0)]]) THEN 'malformed'
                 ELSE 'ok' END AS status,

@@ -71,7 +71,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Judge every payload, without ever failing on a bad one.
 
     Each row keeps its ids and gains ``status``, ``reason`` and ``raw_bars``, the array ``seconds``, and one array for
-    each bar value. A time that no timestamp can hold makes its payload malformed, so no bar is ever lost unnoticed.
+    each bar value. A time outside the years 1677 to 2262 makes its payload malformed, so no bar is lost unnoticed.
     """
     length = F.array_size("seconds")
     is_ragged = reduce(or_, [F.array_size(column) != length for column in BAR_VALUES])

@@ -99,7 +99,7 @@ def test_the_census_sets_only_heavy_assets_apart_however_many_they_are(splitting
     asset = F.floor(F.col("id") / 3).alias("asset")
     rows = splitting_spark.range(8).select(asset, F.expr("date_from_unix_date(int(id)) day"))
     found = census.take_census(rows, "asset", "day")
-    assert (found.assets, found.first_day, found.last_day) == (3, date(1970, 1, 1), date(1970, 1, 8))
+    assert (found.assets, found.first_day, found.last_day) == (3, 0, 7)
     parts = found.split(rows)
     assert {row.asset for row in parts.heavy.collect()} == {0, 1}
     assert parts.rows().count() == 8

@@ -55,7 +55,15 @@ def test_periods_end_on_their_last_calendar_day(spark, name, ends):
     frequency, days = FREQUENCIES[name], [date(1969, 12, 29), date(2020, 2, 9), date(2020, 7, 1)]
     period = frequency.period_of("day")
     result = frame(spark, [(day,) for day in days], "day date").select(period, frequency.end_of(period))
-    assert rows_of(result) == [(frequency.period_on(day), date.fromisoformat(end)) for day, end in zip(days, ends)]
+    periods = [frequency.period_on((day - date(1970, 1, 1)).days) for day in days]
+    assert rows_of(result) == list(zip(periods, map(date.fromisoformat, ends)))
+
+
+def test_periods_are_numbered_alike_beyond_the_years_of_python_dates(spark):
+    days = [-100_000_000, -719_529, -719_163, -1, 0, 2_932_896, 2_932_897, 19_676_925, 100_000_000]
+    dates = frame(spark, [(day,) for day in days], "day int").select(F.date_from_unix_date("day").alias("day"))
+    periods = dates.select(*[frequency.period_of("day") for frequency in FREQUENCIES.values()])
+    assert rows_of(periods) == [tuple(frequency.period_on(day) for frequency in FREQUENCIES.values()) for day in days]
 
 
 def test_epoch_seconds_are_read_in_utc_and_never_overflow(splitting_spark):

@@ -44,14 +44,16 @@ def test_payloads_are_classified_strictly(spark, tmp_path):
         *[(usable + junk, MALFORMED) for junk in ('],"x":[1', '],"x":[', '],"complete":true} <html>', "]}}", ",null")],
         *[(usable + junk, MALFORMED) for junk in (']},"x":{"y":[1', ']},"wrapper":{"x":[' + usable)],
         (chart_body([1, 2**63 - 1], [1, 2]), MALFORMED),
-        (chart_body([-9_223_372_036_855, None], [1, 2]), MALFORMED),
+        (chart_body([-9_223_372_037, None], [1, 2]), MALFORMED),
+        (chart_body([9_223_372_037], [1]), MALFORMED),
+        (chart_body([1_700_000_000, 1_700_086_400_000], [1, 2]), MALFORMED),
     ]
     statuses = ingest.chart_payload_status(spark, land_payloads(tmp_path, *[body for body, _ in cases]))
     assert_rows(statuses.drop("ticker"), [(number, *expected) for number, (_, expected) in enumerate(cases)])
 
 
 def test_no_timestamp_of_a_usable_payload_is_lost(spark, tmp_path):
-    seconds = [-9_223_372_036_854, 1_700_000_000, 1_700_000_000_000, 9_223_372_036_854]
+    seconds = [-9_223_372_036, 0, 1_700_000_000, 9_223_372_036]
     folder = land_payloads(tmp_path, chart_body(seconds, [1.0] * 4))
     land(tmp_path, symbol_files=[("all.txt", "all", "txt", "A")])
     for job in (ingest.chart_payload_bars, ingest.incremental_ingest, stream_payload_ingest):
