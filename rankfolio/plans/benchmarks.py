@@ -10,6 +10,7 @@ from rankfolio.functions.periods import frequency_named
 from rankfolio.operators.benchmarks import benchmark_periods, fund_returns, index_returns
 from rankfolio.operators.securities import HISTORY_START
 from rankfolio.operators.universe import restrict
+from rankfolio.sources.partitioning import by_name
 from rankfolio.sources.tables import absent_columns, read_table
 from rankfolio.sources.warehouse import Warehouse
 
@@ -31,15 +32,16 @@ def _in_range(start: date, end: date) -> Column:
 
 
 class BenchmarkStore:
-    """The benchmark table. Its first write creates it, and every write leaves the other benchmarks as they are."""
+    """The benchmark table. Its first write creates it, and no write touches the files of another benchmark."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         schema = "benchmark_name string, trade_date date, simple_return double, log_return double"
-        self.table = warehouse.table("benchmark_returns", schema, ["benchmark_name"])
+        self.table = warehouse.table("benchmark_returns", schema, ["benchmark_name"], by_name("benchmark_name"))
 
     def read(self, names: BenchmarkNames = None) -> DataFrame:
         """The stored rows of the named benchmarks, or of all. Case matters, and an unknown name has no rows."""
-        return restrict(self.table.read(), "benchmark_name", names)
+        stored = self.table.read() if names is None else self.table.beside(self._listed(names))
+        return restrict(stored, "benchmark_name", names)
 
     def load_index(
         self,
@@ -51,7 +53,7 @@ class BenchmarkStore:
     ) -> None:
         """Replace a benchmark's rows from ``start`` up to but not including ``end``, in one atomic step."""
         rows = index_returns(index.where(_in_range(start, end)), name, return_column)
-        self.table.replace_where((F.col("benchmark_name") == name) & _in_range(start, end), rows)
+        self.table.replace_where((F.col("benchmark_name") == name) & _in_range(start, end), rows, self._listed(name))
 
     def load_fund(self, bars: DataFrame, ticker: str = FUND_TICKER) -> None:
         """Replace all rows of the benchmark named after a fund. Without bars or prices, fail before writing."""
@@ -61,6 +63,10 @@ class BenchmarkStore:
             raise ValueError(f"there are no bars for the ticker {ticker!r}")
         self.table.upsert(rows)
 
+    def _listed(self, names: Sequence[str] | str) -> DataFrame:
+        listed = F.lit([names] if isinstance(names, str) else list(names)).cast("array<string>")
+        return self.table.spark.range(0, 1, 1, 1).select(F.explode(listed).alias("benchmark_name"))
+
 
 def benchmark_from_index(
     spark: SparkSession,

@@ -1,7 +1,6 @@
 """Loading price histories: from landed symbol lists and chart payloads to the bar table and its two ledgers."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +11,12 @@ from rankfolio.operators.bars import counted_bars, number_bars, with_bar_returns
 from rankfolio.operators.census import take_census
 from rankfolio.operators.ordering import keep_first
 from rankfolio.sources import filesystem, payloads, symbols
+from rankfolio.sources.followed import FollowedTable
+from rankfolio.sources.partitioning import by_hash
 from rankfolio.sources.schemas import BAR_VALUES, SOURCE_SCHEMAS, STORED_BAR_SCHEMA
 from rankfolio.sources.scratch import materialize
-from rankfolio.sources.store import Partitioning, StoredTable
-from rankfolio.sources.tables import bar_partitioning, read_original, read_table
+from rankfolio.sources.store import StoredTable
+from rankfolio.sources.tables import read_original, read_table
 from rankfolio.sources.warehouse import Warehouse
 
 __all__ = [
@@ -34,9 +35,12 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PriceStore:
-    """The bar table, the ledger of loaded tickers and the ledger of first failures."""
+    """The bar table, the ledger of loaded tickers and the ledger of first failures.
 
-    bars: StoredTable
+    Loads fetch whole histories of some tickers, so all three are bucketed and sorted by ticker.
+    """
+
+    bars: FollowedTable
     loaded: StoredTable
     failed: StoredTable
 
@@ -51,12 +55,15 @@ class PriceStore:
         is_in_place = filesystem.qualified(spark, warehouse.root) == filesystem.qualified(spark, data_dir)
         read_earlier = read_original if is_in_place else read_table
 
-        def table(name: str, schema: str, key: Sequence[str], partitioning: Partitioning | None = None) -> StoredTable:
+        def table(kind: type[StoredTable], name: str, schema: str, *key: str) -> StoredTable:
             earlier = read_earlier(spark, data_dir, name, missing_ok=True, schema=schema)
-            return StoredTable(spark, warehouse.path(name), schema, key, partitioning, earlier)
+            return kind(spark, warehouse.path(name), schema, key, by_hash(spark, "ticker"), earlier)
 
-        ledgers = [table(name, SOURCE_SCHEMAS[name], ["ticker"]) for name in ("loaded_tickers", "failed_tickers")]
-        return cls(table("price_bars", STORED_BAR_SCHEMA, ["ticker", "bar_time"], bar_partitioning(spark)), *ledgers)
+        return cls(
+            bars=table(FollowedTable, "price_bars", STORED_BAR_SCHEMA, "ticker", "bar_time"),
+            loaded=table(StoredTable, "loaded_tickers", SOURCE_SCHEMAS["loaded_tickers"], "ticker"),
+            failed=table(StoredTable, "failed_tickers", SOURCE_SCHEMAS["failed_tickers"], "ticker"),
+        )
 
     def ledgers(self) -> DataFrame:
         """One row per ticker in either ledger. A ticker that failed before it succeeded is in both."""
@@ -100,7 +107,7 @@ def load_prices(store: PriceStore, symbol_files: DataFrame, chart_payloads: Data
     Bars are written before the ledgers, and only those that the table does not hold. A load that stops anywhere can
     simply be started again: unrecorded tickers are still wanted, and their stored bars are not appended twice.
     """
-    wanted = symbols.listed_tickers(symbol_files).join(store.loaded.read(), "ticker", "left_anti")
+    wanted = store.loaded.missing(symbols.listed_tickers(symbol_files))
     parsed = materialize(payloads.parse_payloads(chart_payloads.join(wanted, "ticker", "left_semi")), "payloads")
     outcomes = materialize(payloads.ticker_errors(parsed, wanted), "outcomes")
     succeeded = outcomes.where("error_text IS NULL").select("ticker")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfolio.sources import macro
+from rankfolio.sources.partitioning import by_hash, by_month
 from rankfolio.sources.scratch import materialize
-from rankfolio.sources.store import by_hash, by_month
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
 
@@ -26,7 +26,7 @@ class MacroStore:
         observation_fields = "series_id string, obs_date date, obs_value double"
         by_series = by_hash(warehouse.spark, "series_id")
         self.observations = warehouse.table("macro_observations", observation_fields, ["series_id"], by_series)
-        self.names = warehouse.table("macro_series_names", _DOWNLOAD_FIELDS, ["series_id"])
+        self.names = warehouse.change_log("macro_series_names", _DOWNLOAD_FIELDS, "series_id")
         log_fields, log_key = f"{_DOWNLOAD_FIELDS}, outcome string", ["download_id", "fetched_at"]
         self.log = warehouse.table("macro_downloads", log_fields, log_key, by_month("fetched_at"))
 
@@ -36,7 +36,7 @@ class MacroStore:
         The name table is written last and decides what counts as newer, so a load that stopped is redone in full.
         """
         judged = materialize(macro.judge_downloads(downloads, self.history_days), "judged")
-        self.log.upsert(judged)
+        self.log.insert_missing(judged)
         unusable = judged.where(F.col("outcome") != macro.STORED).count()
         if unusable:
             logger.warning("%d downloads failed or were empty; see %s", unusable, self.log.path)
@@ -68,7 +68,8 @@ class MacroStore:
 
     def _newer_than_stored(self, newest: DataFrame) -> DataFrame:
         version = F.struct("fetched_at", "download_id")
-        compared = newest.join(self.names.read().select("series_id", version.alias("stored")), "series_id", "left")
+        stored = self.names.beside(newest).select("series_id", version.alias("stored"))
+        compared = newest.join(stored, "series_id", "left")
         return compared.where(F.isnull("stored") | (version > F.col("stored"))).drop("stored")
 
 

@@ -19,8 +19,8 @@ from rankfolio.operators.security_backtest import study_totals
 from rankfolio.operators.universe import Assets, restrict
 from rankfolio.plans.benchmarks import STUDY_START, market_benchmark
 from rankfolio.settings import SecurityBacktest, TrendSignal
+from rankfolio.sources.partitioning import by_year
 from rankfolio.sources.scratch import materialize, scratch_scope
-from rankfolio.sources.store import by_year
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
 

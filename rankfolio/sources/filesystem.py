@@ -1,7 +1,7 @@
 """The few file system calls that Spark has no API for. They go through Hadoop, so any URI that Spark reads works."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -46,3 +46,30 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     _, new_location = locate(spark, new_path)
     if filesystem.exists(new_location) or not filesystem.rename(location, new_location):
         raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it."""
+    filesystem, location = locate(spark, path)
+    if not filesystem.mkdirs(location):
+        raise OSError(f"cannot create {path}")
+
+
+def publish(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file under a hidden name first, so that no reader sees it unfinished."""
+    folder, _, name = path.rpartition("/")
+    draft = join(folder, f".{name}.draft")
+    filesystem, location = locate(spark, draft)
+    stream = filesystem.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    rename(spark, draft, path)
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files that a query reads from, by the listing that Spark has made of them already."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.relation().sizeInBytes() for scan in scans if scan.nodeName() == "LogicalRelation")

@@ -23,6 +23,7 @@ SOURCE_SCHEMAS = {
         "permno bigint, quote_date date, expiry_date date, option_type string, strike double, implied_vol double, "
         "delta double, volume bigint"
     ),
+    "security_shares": "permno bigint, shares_date date, shares_outstanding bigint",
 }
 
 # A load stores each bar with the returns of its fetched series.

@@ -4,55 +4,51 @@ Spark's overwrite mode deletes data before it writes the new, and cannot read wh
 a new folder ``<table>/_version=N/_change=<kind>``, and counts once Spark has marked it ``_SUCCESS``. An ``append`` adds
 rows, a ``rewrite`` takes the place of the partitions that it holds, and a ``replace`` that of the whole table. A read
 is thus a plain scan of some folders. Nothing is deleted, and one writer per table is assumed.
+
+Within a partition the files are sorted by key, so a lookup of a few keys lets Parquet skip nearly all of them.
 """
 
 import re
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rankfolio.sources import filesystem
+from rankfolio.sources.partitioning import WHOLE, Partitioning, buckets_for, in_buckets, partitioning_of
 from rankfolio.sources.scratch import materialize, scratch_scope
 
-KEY_BUCKETS_SETTING = "spark.rankfolio.keyBuckets"
-DEFAULT_KEY_BUCKETS = 16
 # A partition that appends have spread over more folders than this is rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 32
+# Up to this many keys are listed in a filter that reaches the files. A larger lookup reads its partitions whole.
+MAX_NAMED_KEYS = 1_000
 
 _VERSION_FOLDER = re.compile(r"(?P<path>.*/_version=(?P<number>\d+)/_change=(?P<change>\w+))")
 
 
-class Partitioning(NamedTuple):
-    """The name of a table's partition folders, and the SQL expression of key columns that numbers them."""
-
-    name: str
-    expression: str
-
-
-def by_month(date_column: str) -> Partitioning:
-    """A partition per calendar month, for daily rows."""
-    return Partitioning(f"_{date_column}_month", f"year({date_column}) * 100 + month({date_column})")
-
-
-def by_year(period_column: str) -> Partitioning:
-    """A partition per calendar year, for rows with the number of a month."""
-    return Partitioning(f"_{period_column}_year", f"{period_column} div 12")
-
-
-def by_hash(spark: SparkSession, column: str) -> Partitioning:
-    """As many buckets of a column as ``spark.rankfolio.keyBuckets`` says. A table keeps its number for life."""
-    buckets = int(spark.conf.get(KEY_BUCKETS_SETTING, str(DEFAULT_KEY_BUCKETS)))
-    return Partitioning(f"_{column}_bucket_of_{buckets}", f"pmod(xxhash64({column}), {buckets})")
-
-
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A typed table that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _skipping_options(column: str) -> dict[str, object]:
+    """Parquet settings for small row groups that can be skipped by a sorted column.
+
+    A short list of values is checked against the ranges of row groups and pages. A long one is checked against their
+    dictionaries or, where values hardly repeat, against Bloom filters, which shrink to suit a small file.
+    """
+    return {
+        "parquet.block.row.count.limit": 100_000,
+        f"parquet.bloom.filter.enabled#{column}": True,
+        f"parquet.bloom.filter.fpp#{column}": 0.001,
+        f"parquet.bloom.filter.candidates.number#{column}": 9,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        "parquet.bloom.filter.max.bytes": 256 << 10,
+    }
+
+
 class _Version(NamedTuple):
     number: int
     change: str
@@ -64,6 +60,7 @@ class _Snapshot:
 
     def __init__(self) -> None:
         self.folders: dict[int, list[str]] = {}
+        self.appends: dict[int, list[str]] = {}
         self.superseded: list[str] = []
         self.rewritten: set[int] = set()
         self.was_replaced = False
@@ -75,6 +72,8 @@ class _Snapshot:
             self.superseded += self.folders.pop(partition, [])
         for partition, folder in folders.items():
             self.folders.setdefault(partition, []).append(folder)
+        if version.change == "append":
+            self.appends[version.number] = list(folders.values())
         self.rewritten.update(obsolete)
         self.was_replaced |= version.change == "replace"
         self.version = version.number
@@ -84,9 +83,9 @@ class StoredTable:
     """A typed table in a folder. Its first write creates it, also one without rows.
 
     Args:
-        key: The columns by which ``matching``, ``upsert`` and ``insert_missing`` pair rows.
-        partitioning: Lets these three read and write only the partitions that the given rows fall in. A small table
-            needs none.
+        key: The columns by which ``matching``, ``missing``, ``upsert`` and ``insert_missing`` pair rows.
+        partitioning: Lets these read and write only the partitions that the given rows fall in. A small table needs
+            none. Hash buckets multiply whenever the table has outgrown them twice over.
         inherited: Rows that the table starts with. They are read where they lie, so adopting them copies nothing,
             but every lookup scans them until ``compact`` has moved them into partitions.
     """
@@ -104,7 +103,7 @@ class StoredTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.key = list(key)
-        self.partitioning = partitioning
+        self.partitioning = partitioning or WHOLE
         self.inherited = inherited
         self._after_own_write: _Snapshot | None = None
 
@@ -112,50 +111,87 @@ class StoredTable:
         """The rows stored now; later writes do not show in the result. An absent table reads as empty."""
         return self._read(None)
 
+    def layout(self) -> Partitioning:
+        """How the table is cut now. That is read off its folders, and so is the same in every session."""
+        folder = next((folders[0] for folders in self._snapshot().folders.values()), None)
+        return partitioning_of(folder, self.partitioning) if folder else self._fitting_layout()
+
+    def partitions(self) -> list[int]:
+        """The numbers of the stored partitions, in ascending order."""
+        return sorted(self._snapshot().folders)
+
     def beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that the given rows fall in. No other folder is opened."""
-        is_empty = self.inherited is None and not self._snapshot().folders
-        return self._read(None if is_empty or not self.partitioning else self._partitions_of(rows))
+        """The stored rows that share their partition and their first key column with given ones, and perhaps more.
+
+        No other folder is opened. If the keys are few, only the row groups and pages that can hold them are read.
+        """
+        if not self._snapshot().folders:
+            return self.read()
+        if self.key and self.key[0] in rows.columns:
+            places = self._cast(rows).select(self.layout().number(), self.key[0]).distinct().take(MAX_NAMED_KEYS + 1)
+            if len(places) <= MAX_NAMED_KEYS:
+                partitions, keys = ({place[part] for place in places} for part in range(2))
+                return self._read(partitions).where(F.col(self.key[0]).isin(keys))
+        return self._read(self._partitions_of(rows))
 
     def matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The stored rows that share their key, or the columns ``on``, with any of the given rows."""
+        """The stored rows that share their key, or its leading columns ``on``, with any of the given rows."""
         columns = list(on) or self._required_key()
         return self.beside(rows).join(rows.select(*columns).distinct(), columns, "left_semi")
 
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """Those of the given rows whose key is not stored."""
+        return rows.join(self.beside(rows), self._required_key(), "left_anti")
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as stored."""
-        return self._write(rows, "replace")
-
-    def replace_where(self, condition: Column, rows: DataFrame) -> DataFrame:
-        """Replace the stored rows that meet a condition. This rewrites the table."""
-        kept = self.read().where(~condition.eqNullSafe(True))
-        return self.replace(kept.unionByName(self._typed(rows)))
+        return self._write(rows, "replace", self._fitting_layout())
+
+    def replace_where(self, condition: Column, rows: DataFrame, within: DataFrame | None = None) -> None:
+        """Replace the stored rows that meet a condition, in one step, by any number of rows or by none.
+
+        If ``within`` is given, the condition applies only in the partitions of those rows and of the new ones, and
+        the files of all other partitions stay as they are.
+        """
+        if self._holds_nothing():
+            self.append(rows)
+        elif within is None:
+            self.replace(self.read().where(~condition.eqNullSafe(True)).unionByName(self._typed(rows)))
+        else:
+            partitions = self._partitions_of(within.unionByName(rows, allowMissingColumns=True))
+            kept = self._read(partitions).where(~condition.eqNullSafe(True))
+            self._write(kept.unionByName(self._typed(rows)), "rewrite", self.layout(), partitions)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, matching columns by name, and return them as stored."""
-        appended, partitions = self._write(rows, "append"), self._snapshot().folders
-        if scattered := [number for number, folders in partitions.items() if len(folders) > MAX_FOLDERS_PER_PARTITION]:
-            self._write(self._read(scattered), "rewrite")
+        appended = self._write(rows, "append", self.layout())
+        self._keep_in_shape()
         return appended
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is not stored yet, so that the first record of a key stays."""
-        return self.append(rows.join(self.beside(rows), self._required_key(), "left_anti"))
+        return self.append(self.missing(rows))
 
     def upsert(self, rows: DataFrame) -> None:
         """Let the given rows replace all stored rows that share a key with them, rewriting only their partitions."""
         key = self._required_key()
-        if self.inherited is None and not self._snapshot().folders:
-            self._write(rows, "append")
+        if self._holds_nothing():
+            self.append(rows)
             return
         with scratch_scope(self.spark):
             staged = materialize(self._typed(rows), "upsert")
             kept = self._read(self._partitions_of(staged)).join(staged.select(*key).distinct(), key, "left_anti")
-            self._write(kept.unionByName(staged), "rewrite")
+            self._write(kept.unionByName(staged), "rewrite", self.layout())
+        self._keep_in_shape()
+
+    def compact(self, buckets: int | None = None) -> None:
+        """Rewrite the table as one sorted version that takes in the inherited rows, which are not read any more.
 
-    def compact(self) -> None:
-        """Rewrite the table as one version, with the inherited rows in their partitions."""
-        self.replace(self.read())
+        A table of hash buckets gets the given number of them, or else as many as suit its size.
+        """
+        is_chosen = buckets is not None and self.partitioning.hashed
+        layout = in_buckets(self.partitioning.hashed, buckets) if is_chosen else self._fitting_layout()
+        self._write(self.read(), "replace", layout)
 
     def superseded_paths(self) -> list[str]:
         """Folders that later writes made obsolete, for a retention policy to remove."""
@@ -166,17 +202,44 @@ class StoredTable:
             raise ValueError(f"the table at {self.path} needs a key for this")
         return self.key
 
+    def _holds_nothing(self) -> bool:
+        return self.inherited is None and not self._snapshot().folders
+
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _partition(self) -> Column:
-        return F.zeroifnull(F.expr(self.partitioning.expression)) if self.partitioning else F.lit(0)
+    def _cast(self, rows: DataFrame) -> DataFrame:
+        """Give the key columns that some rows have the table's types, on which their hashes depend."""
+        present = [name for name in self.key if name in rows.columns]
+        return rows.withColumns({name: F.col(name).cast(self.schema[name].dataType) for name in present})
 
     def _partitions_of(self, rows: DataFrame) -> list[int]:
-        """The calendar or the number of buckets bounds this list."""
-        if not self.partitioning:
+        """The calendar, the few names or ``MAX_BUCKETS`` bound this list."""
+        if (layout := self.layout()) == WHOLE:
             return [0]
-        return [number for (number,) in rows.select(self._partition()).distinct().collect()]
+        return [number for (number,) in self._cast(rows).select(layout.number()).distinct().collect()]
+
+    def _fitting_layout(self) -> Partitioning:
+        if not self.partitioning.hashed or self._holds_nothing():
+            return self.partitioning
+        filled = buckets_for(self.spark, filesystem.scanned_bytes(self.read()))
+        return in_buckets(self.partitioning.hashed, max(self.partitioning.buckets, filled))
+
+    def _is_outgrown(self) -> bool:
+        """The whole table is measured only if a bucket that was just written is too large."""
+        snapshot, buckets = self._snapshot(), self.layout().buckets
+        written = (folders for folders in snapshot.folders.values() if f"/_version={snapshot.version}/" in folders[-1])
+        if not buckets or buckets_for(self.spark, filesystem.scanned_bytes(self._scan(next(written, [])))) <= 2:
+            return False
+        return self._fitting_layout().buckets > 2 * buckets
+
+    def _keep_in_shape(self) -> None:
+        partitions = self._snapshot().folders
+        scattered = [number for number, folders in partitions.items() if len(folders) > MAX_FOLDERS_PER_PARTITION]
+        if self._is_outgrown():
+            self.compact()
+        elif scattered:
+            self._write(self._read(scattered), "rewrite", self.layout())
 
     def _versions(self, *marker: str) -> list[_Version]:
         paths = filesystem.matching_paths(self.spark, filesystem.join(self.path, "_version=*", "_change=*", *marker))
@@ -184,12 +247,10 @@ class StoredTable:
         return sorted(_Version(int(folder["number"]), folder["change"], folder["path"]) for folder in folders)
 
     def _partition_folders(self, version: _Version) -> dict[int, str]:
-        found = filesystem.matching_paths(self.spark, filesystem.join(version.path, "_*=*"))
-        if not self.partitioning and not found:
-            return {0: version.path}
-        if self.partitioning and not all(f"/{self.partitioning.name}=" in folder for folder in found):
-            raise ValueError(f"{version.path} is not partitioned by {self.partitioning.name}")
-        return {int(folder.rpartition("=")[2]): folder for folder in found}
+        if found := filesystem.matching_paths(self.spark, filesystem.join(version.path, "_*=*")):
+            return {int(folder.rpartition("=")[2]): folder for folder in found}
+        has_files = filesystem.matching_paths(self.spark, filesystem.join(version.path, "part-00000*"))
+        return {0: version.path} if has_files else {}
 
     def _is_taken(self, number: int) -> bool:
         any_change = filesystem.join(self.path, f"_version={number}", "_change=*")
@@ -213,24 +274,34 @@ class StoredTable:
         rows = self._scan([folder for number in wanted for folder in snapshot.folders.get(number, [])])
         if self.inherited is None or snapshot.was_replaced:
             return rows
-        inherited = self.inherited.where(~self._partition().isin(snapshot.rewritten))
+        inherited = self.inherited
+        if snapshot.rewritten:
+            inherited = inherited.where(~self.layout().number().isin(snapshot.rewritten))
         if partitions is not None:
-            inherited = inherited.where(self._partition().isin(list(partitions)))
+            inherited = inherited.where(self.layout().number().isin(list(partitions)))
         return rows.unionByName(inherited, allowMissingColumns=True).select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, change: str) -> DataFrame:
+    def _writer(self, rows: DataFrame, layout: Partitioning) -> DataFrameWriter:
+        if layout == WHOLE:
+            return rows.write
+        # Rebalancing gives a small partition one file, and splits a large one over several tasks.
+        dealt = rows.withColumn(layout.name, layout.number()).hint("rebalance", layout.name)
+        writer = dealt.sortWithinPartitions(layout.name, *self.key).write.partitionBy(layout.name)
+        return writer.options(**_skipping_options(self.key[0])) if self.key else writer
+
+    def _write(self, rows: DataFrame, change: str, layout: Partitioning, claimed: Collection[int] = ()) -> DataFrame:
+        """Write a version. It holds the ``claimed`` partitions even if no row falls in them."""
         snapshot = self._snapshot()
         number = snapshot.version + 1
         while self._is_taken(number):
             number += 1
         version = _Version(number, change, filesystem.join(self.path, f"_version={number}", f"_change={change}"))
 
-        writer = self._typed(rows).write
-        if self.partitioning:
-            name = self.partitioning.name
-            # Rebalancing gives a small partition one file, and splits a large one over several tasks.
-            dealt = self._typed(rows).withColumn(name, self._partition()).hint("rebalance", name)
-            writer = dealt.sortWithinPartitions(name, *self.key).write.partitionBy(name)
+        writer = self._writer(self._typed(rows), layout)
+        if claimed and layout != WHOLE:
+            for partition in claimed:
+                filesystem.make_folder(self.spark, filesystem.join(version.path, f"{layout.name}={partition}"))
+            writer = writer.mode("append")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(version.path)
 
         folders = self._partition_folders(version)

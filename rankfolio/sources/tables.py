@@ -11,12 +11,7 @@ from pyspark.sql.types import StructType
 
 from rankfolio.sources import files, filesystem
 from rankfolio.sources.schemas import SOURCE_SCHEMAS
-from rankfolio.sources.store import Partitioning, StoredTable, by_hash, no_rows
-
-
-def bar_partitioning(spark: SparkSession) -> Partitioning:
-    """Loads fetch whole histories of some tickers, so the bars that they store are bucketed by ticker."""
-    return by_hash(spark, "ticker")
+from rankfolio.sources.store import StoredTable, no_rows
 
 
 def _raw_files(
@@ -56,8 +51,7 @@ def read_table(
     if name in files.FILE_PATTERNS or not filesystem.exists(spark, folder):
         return read_original(spark, data_dir, name, missing_ok=missing_ok, schema=schema)
     original = read_original(spark, data_dir, name, missing_ok=True, schema=schema)
-    partitioning = bar_partitioning(spark) if name == "price_bars" else None
-    return StoredTable(spark, folder, original.schema, partitioning=partitioning, inherited=original).read()
+    return StoredTable(spark, folder, original.schema, inherited=original).read()
 
 
 def absent_columns(spark: SparkSession, data_dir: str, name: str) -> set[str]:
@@ -68,23 +62,18 @@ def absent_columns(spark: SparkSession, data_dir: str, name: str) -> set[str]:
     return set(StructType.fromDDL(SOURCE_SCHEMAS[name]).names) - set(spark.read.parquet(path).columns)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
-    """Read a source table as a stream of the files that land in it.
-
-    The stream of ``price_bars`` includes what loads add. It repeats the bars of a partition that is rewritten.
-    """
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of the files that land in a folder, however old they are."""
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    ageless = spark.readStream.option("maxFileAge", "36500d")
+    return ageless.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else ageless
 
-    def reader() -> DataStreamReader:
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
-        ageless = spark.readStream.option("maxFileAge", "36500d")
-        return ageless.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else ageless
 
-    raw = _raw_files(spark, reader(), data_dir, name)
+def stream_table(spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
+    """Read a source table as a stream of the files that land in it. For what loads add, see ``FollowedTable``."""
+    raw = _raw_files(spark, stream_reader(spark, files_per_batch), data_dir, name)
     if raw is not None:
         return raw
     # A file stream refuses a plain path to a single file or an absent folder, but takes a pattern that matches it.
-    original = reader().schema(SOURCE_SCHEMAS[name]).parquet(filesystem.join(data_dir, f"{{{name}.parquet}}"))
-    if name != "price_bars":
-        return original
-    versions = filesystem.join(data_dir, f"{{{name}}}")
-    return original.union(reader().schema(SOURCE_SCHEMAS[name]).parquet(versions, recursiveFileLookup=True))
+    pattern = filesystem.join(data_dir, f"{{{name}.parquet}}")
+    return stream_reader(spark, files_per_batch).schema(SOURCE_SCHEMAS[name]).parquet(pattern)

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfolio.sources import filesystem
+from rankfolio.sources.change_log import ChangeLog
+from rankfolio.sources.partitioning import Partitioning, by_hash
 from rankfolio.sources.scratch import scratch_folder
-from rankfolio.sources.store import Partitioning, StoredTable
+from rankfolio.sources.store import StoredTable
 
 _LABEL_WIDTH = 48
 
@@ -31,6 +33,10 @@ class Warehouse:
         """A table of the warehouse, whether or not it exists yet."""
         return StoredTable(self.spark, self.path(name), schema, key, partitioning)
 
+    def change_log(self, name: str, schema: str, key: str) -> ChangeLog:
+        """A table with one row per value of ``key``, whose updates write only the rows that change."""
+        return ChangeLog(self.spark, self.path(name), schema, [key], by_hash(self.spark, key))
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table by a result, and return it as stored."""
         return StoredTable(self.spark, self.path(name), rows.schema).replace(rows)

@@ -7,9 +7,9 @@ from rankfolio.functions.returns import price_log_return, price_return
 from rankfolio.operators.bars import counted_bars, first_stored, merged_bar_values
 from rankfolio.operators.ordering import keep_first
 from rankfolio.sources import payloads
+from rankfolio.sources.partitioning import by_hash, by_month
 from rankfolio.sources.schemas import BAR_VALUE_FIELDS, SOURCE_SCHEMAS
 from rankfolio.sources.scratch import materialize
-from rankfolio.sources.store import by_hash, by_month
 from rankfolio.sources.warehouse import Warehouse
 from rankfolio.streaming.runner import Pacing
 
@@ -50,12 +50,13 @@ class LatestReturns:
             "previous_adj_close double, simple_return double, log_return double, "
             "loaded_at timestamp_ntz, previous_loaded_at timestamp_ntz"
         )
-        self.table = warehouse.table("latest_returns", schema, ["ticker"], by_hash(warehouse.spark, "ticker"))
+        self.table = warehouse.change_log("latest_returns", schema, "ticker")
 
     def merge(self, batch: DataFrame) -> None:
-        """Let the bars of a batch compete with the two that each of their tickers has stored."""
+        """Let the bars of a batch compete with the two stored for each ticker, and write the rows that change."""
         arrived = batch.where("adj_close > 0").select("ticker", "bar_time", "adj_close", "loaded_at")
-        stored = self.table.matching(arrived).selectExpr(
+        before = self.table.matching(arrived)
+        stored = before.selectExpr(
             "ticker",
             "stack(2, bar_time, adj_close, loaded_at, previous_time, previous_adj_close, previous_loaded_at)"
             " AS (bar_time, adj_close, loaded_at)",
@@ -71,7 +72,7 @@ class LatestReturns:
         )
         prices = F.col("adj_close"), F.col("previous_adj_close")
         returns = {"simple_return": price_return(*prices), "log_return": price_log_return(*prices)}
-        self.table.upsert(pairs.withColumns(returns))
+        self.table.upsert(pairs.subtract(before.select(*pairs.columns)).withColumns(returns))
 
 
 class PayloadBars:
@@ -80,9 +81,9 @@ class PayloadBars:
     def __init__(self, warehouse: Warehouse) -> None:
         schema = f"ticker string, bar_time timestamp_ntz, {BAR_VALUE_FIELDS}, chunk_no int, payload_id bigint"
         self.bars = warehouse.table("payload_bars", schema, ["ticker", "bar_time"], by_hash(warehouse.spark, "ticker"))
-        self.rejected = warehouse.table(
-            "rejected_payloads", "payload_id bigint, ticker string, status string, reason string", ["payload_id"]
-        )
+        verdict = "payload_id bigint, ticker string, status string, reason string"
+        by_payload = by_hash(warehouse.spark, "payload_id")
+        self.rejected = warehouse.table("rejected_payloads", verdict, ["payload_id"], by_payload)
 
     def merge(self, batch: DataFrame) -> None:
         """Store the bars that are new, or that come from an earlier chunk or response than the stored ones."""
@@ -101,7 +102,7 @@ def stream_daily_bars(
     """Keep one daily bar per ticker up to date from intraday, late and repeated bars."""
     warehouse = Warehouse(spark, store_dir)
     target = DailyBars(warehouse)
-    pacing.run(warehouse, "daily_bars", pacing.read(warehouse, data_dir, "price_bars"), target.merge)
+    pacing.run_on_bars(warehouse, "daily_bars", data_dir, target.merge)
     return target.days.read()
 
 
@@ -111,7 +112,7 @@ def stream_latest_returns(
     """Keep each ticker's latest price and return current while bars arrive out of order."""
     warehouse = Warehouse(spark, store_dir)
     target = LatestReturns(warehouse)
-    pacing.run(warehouse, "latest_returns", pacing.read(warehouse, data_dir, "price_bars"), target.merge)
+    pacing.run_on_bars(warehouse, "latest_returns", data_dir, target.merge)
     return target.table.read().drop("loaded_at", "previous_loaded_at")
 
 

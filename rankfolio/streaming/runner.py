@@ -5,8 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from rankfolio.sources import filesystem
+from rankfolio.sources.followed import FollowedTable
+from rankfolio.sources.schemas import SOURCE_SCHEMAS
 from rankfolio.sources.scratch import scratch_scope
-from rankfolio.sources.tables import stream_table
+from rankfolio.sources.tables import stream_reader, stream_table
 from rankfolio.sources.warehouse import Warehouse
 
 
@@ -37,3 +40,10 @@ class Pacing:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(merge_and_free).trigger(**trigger)
         writer.option("checkpointLocation", warehouse.path("offsets", name)).start().awaitTermination()
+
+    def run_on_bars(self, warehouse: Warehouse, name: str, data_dir: str, merge: Callable[[DataFrame], None]) -> None:
+        """``run`` on the bars that land in a data folder as files, and on those that completed loads add to it."""
+        spark, table = warehouse.spark, "price_bars"
+        loads = FollowedTable(spark, filesystem.join(data_dir, table), SOURCE_SCHEMAS[table])
+        stream = loads.with_receipts(self.read(warehouse, data_dir, table), stream_reader(spark, self.files_per_batch))
+        self.run(warehouse, name, stream, lambda batch: merge(loads.redeem(batch)))

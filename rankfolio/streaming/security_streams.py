@@ -11,8 +11,8 @@ from rankfolio.operators.panel import adjusted_days, rows_after
 from rankfolio.operators.portfolio import band_weights, rank_assets
 from rankfolio.operators.security_backtest import score, trading_panel
 from rankfolio.settings import LOSERS_FIRST, SecurityBacktest
+from rankfolio.sources.partitioning import by_calendar_year, by_month, by_period
 from rankfolio.sources.scratch import materialize
-from rankfolio.sources.store import by_hash, by_month, by_year
 from rankfolio.sources.tables import read_table
 from rankfolio.sources.warehouse import Warehouse
 from rankfolio.streaming.runner import Pacing
@@ -34,6 +34,7 @@ class TotalReturns:
             "arrived_delistings",
             "permno bigint, delisting_date date, dlret double, dlretx double, dlstcd int, dlprc double",
             ["permno", "delisting_date"],
+            by_calendar_year("delisting_date"),
         )
         self.days = warehouse.table(
             "daily_total_returns",
@@ -52,7 +53,7 @@ class TotalReturns:
         arrived = securities.on_main_exchanges(batch).withColumnRenamed("ret", "simple_return").select(*columns)
         touched = arrived.unionByName(corrected).dropDuplicates(self.days.key)
         dates = batch.select(F.coalesce("trade_date", "dlstdt").alias("trade_date"))
-        known_records = _on_dates_of(dates, self.delistings.read(), "delisting_date")
+        known_records = _on_dates_of(dates, self.delistings.beside(dates.toDF("delisting_date")), "delisting_date")
         self.days.upsert(securities.with_total_returns(touched, known_records))
 
 
@@ -60,7 +61,7 @@ class MonthlyTotals:
     """Each security's monthly return and last price. A month remembers its days as bits, so no day is kept."""
 
     def __init__(self, warehouse: Warehouse, name: str, delistings: DataFrame, settings: SecurityBacktest) -> None:
-        self.table = warehouse.table(name, MONTH_SCHEMA, MONTH_KEY, by_year("period"))
+        self.table = warehouse.table(name, MONTH_SCHEMA, MONTH_KEY, by_period("period"))
         self.delistings = delistings
         self.settings = settings
 
@@ -71,6 +72,19 @@ class MonthlyTotals:
         self.table.upsert(fold_days(stored, adjusted_days(batch, delistings, self.settings.start)))
 
 
+class FirstDates:
+    """Each security's first date, so that its age is known without reading its history."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.table = warehouse.change_log("first_dates", "permno bigint, first_date date", "permno")
+
+    def merge(self, days: DataFrame) -> None:
+        """Write a row only for a new security, or for one whose first day arrives late."""
+        arrived = materialize(days.groupBy("permno").agg(F.min("trade_date").alias("first_date")), "first_dates")
+        compared = arrived.join(self.table.beside(arrived).toDF("permno", "stored"), "permno", "left")
+        self.table.upsert(compared.where("stored IS NULL OR first_date < stored"))
+
+
 class TrendRanks:
     """The bands of the latest formation date, which are the list to trade next."""
 
@@ -78,8 +92,7 @@ class TrendRanks:
         settings.require_monthly()
         self.settings = settings
         self.months = MonthlyTotals(warehouse, "trend_months", delistings, settings)
-        span_fields, by_security = "permno bigint, first_date date, last_date date", by_hash(warehouse.spark, "permno")
-        self.spans = warehouse.table("trend_spans", span_fields, ["permno"], by_security)
+        self.first_dates = FirstDates(warehouse)
         self.published = warehouse.table(
             "current_trend_bands",
             "strategy string, permno bigint, period_end date, trend double, rank_pos bigint, weight double",
@@ -88,28 +101,20 @@ class TrendRanks:
     def merge(self, batch: DataFrame) -> None:
         """Fold a batch into the stored months, and replace the published bands in one atomic step."""
         self.months.merge(batch)
-        self._extend_spans(batch)
-        n_securities, *span = self.spans.read().agg(F.count("*"), F.min("first_date"), F.max("last_date")).first()
-        first, last = map(MONTHLY.period_on, span) if n_securities else (0, -1)
-        qualifiers = self._latest_qualifiers(RegularCalendar(self.spans.spark, MONTHLY, first, last))
-        ranked = rank_assets(qualifiers, "permno", LOSERS_FIRST, most_assets=n_securities)
+        self.first_dates.merge(rows_after(batch, self.settings.start))
+        periods = self.months.table.partitions()
+        calendar = RegularCalendar(self.published.spark, MONTHLY, min(periods, default=0), max(periods, default=-1))
+        qualifiers = self._latest_qualifiers(calendar)
+        ranked = rank_assets(qualifiers, "permno", LOSERS_FIRST, most_assets=qualifiers.count())
         bands = band_weights(ranked, self.settings.bands, LOSERS_FIRST)
         self.published.replace(bands.withColumnRenamed("signal", "trend"))
 
-    def _extend_spans(self, batch: DataFrame) -> None:
-        """Keep each security's first and last date, so that its age is known without reading its history."""
-        dates = "permno", "trade_date AS first_date", "trade_date AS last_date"
-        arrived = rows_after(batch, self.settings.start).selectExpr(*dates)
-        by_security = arrived.unionByName(self.spans.matching(arrived)).groupBy("permno")
-        span = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
-        self.spans.upsert(by_security.agg(*span))
-
     def _latest_qualifiers(self, calendar: RegularCalendar) -> DataFrame:
         """Score the last month from its lookback alone. Only if nobody qualifies there is all history scored."""
         signal, months = self.settings.signal, self.months.table
         is_needed = F.col("period") >= calendar.last - max(signal.lookback + signal.lag, self.settings.price_fill_limit)
         lookback = months.beside(calendar.periods.where(is_needed)).where(is_needed)
-        recent = lookback.drop("first_date").join(self.spans.read().drop("last_date"), "permno")
+        recent = lookback.drop("first_date").join(self.first_dates.table.read(), "permno")
         current = materialize(self._qualifiers(recent, calendar).where(F.col("period") == calendar.last), "qualifiers")
         if not current.isEmpty():
             return current

@@ -8,18 +8,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from rankfolio.sources import store
+from rankfolio.sources import partitioning, store
 from rankfolio.sources.scratch import materialize, scratch_folder
 from rankfolio.sources.warehouse import Warehouse, as_percentage, as_ratio
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, stopping_at
 
 SCHEMA = "name string, day int, amount double"
 
 
 @pytest.fixture(params=["whole", "partitioned"])
 def table(request, spark, tmp_path):
-    partitioning = store.by_hash(spark, "name") if request.param == "partitioned" else None
-    return Warehouse(spark, str(tmp_path)).table("amounts", SCHEMA, ["name"], partitioning)
+    layout = partitioning.in_buckets("name", 16) if request.param == "partitioned" else None
+    return Warehouse(spark, str(tmp_path)).table("amounts", SCHEMA, ["name"], layout)
 
 
 @pytest.fixture
@@ -91,7 +91,7 @@ def folders_read(result) -> set[tuple[str, str]]:
 
 def test_a_large_batch_reads_and_rewrites_only_its_own_partitions(spark, tmp_path):
     def ledger():
-        return Warehouse(spark, str(tmp_path)).table("t", days.schema, ["id", "day"], store.by_month("day"))
+        return Warehouse(spark, str(tmp_path)).table("t", days.schema, ["id", "day"], partitioning.by_month("day"))
 
     days = spark.range(9_000).selectExpr("id", "make_date(2020, id % 3 + 1, 5) AS day", "0 AS amount")
     batch = days.where("month(day) = 2 AND id < 6000").withColumn("amount", F.lit(1))
@@ -108,7 +108,7 @@ def test_a_large_batch_reads_and_rewrites_only_its_own_partitions(spark, tmp_pat
 
 def test_only_a_scattered_partition_is_compacted_and_nothing_is_deleted(spark, tmp_path, rows, monkeypatch):
     monkeypatch.setattr(store, "MAX_FOLDERS_PER_PARTITION", 2)
-    by_day = store.Partitioning("_day", "day")
+    by_day = partitioning.Partitioning("_day", "day")
     table = store.StoredTable(spark, str(tmp_path), SCHEMA, partitioning=by_day, inherited=rows(("old", 2, 0.0)))
     for day in (1, 2, 2, 2):
         table.append(rows(("new", day, 1.0)))
@@ -127,12 +127,92 @@ def test_a_writer_does_not_list_the_history_again_until_another_takes_over(spark
     assert_rows(table.read(), [("a", 3, 3.0)])
 
 
-def test_another_number_of_buckets_is_refused(spark, tmp_path, rows):
-    store.StoredTable(spark, str(tmp_path), SCHEMA, ["name"], store.by_hash(spark, "name")).append(rows(("a", 1, 1.0)))
-    other = spark.newSession()
-    other.conf.set(store.KEY_BUCKETS_SETTING, "5")
-    with pytest.raises(ValueError, match="bucket_of_5"):
-        store.StoredTable(other, str(tmp_path), SCHEMA, ["name"], store.by_hash(other, "name")).read()
+def numbered(spark, start: int, end: int, amount: float = 0.0):
+    return spark.range(start, end, 1, 1).selectExpr("md5(string(id)) AS name", "1 AS day", f"{amount}D AS amount")
+
+
+def hashed_table(spark, folder, inherited=None, **settings) -> store.StoredTable:
+    """The table in a folder, as a session of its own with some settings of this library opens it."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(f"spark.rankfolio.{name}", str(value))
+    return store.StoredTable(session, str(folder), SCHEMA, ["name"], partitioning.by_hash(session, "name"), inherited)
+
+
+def test_the_number_of_buckets_comes_from_the_table_and_compaction_changes_it(spark, tmp_path):
+    hashed_table(spark, tmp_path, keyBuckets=3).append(numbered(spark, 0, 100))
+    other = hashed_table(spark, tmp_path, keyBuckets=5)
+    other.upsert(numbered(spark, 90, 110, 1.0))
+    assert other.layout().buckets == 3
+
+    hashed_table(spark, tmp_path).compact(buckets=8)
+    other.upsert(numbered(spark, 0, 1, 2.0))
+    assert other.layout().buckets == 8
+    assert [version for version, _ in sorted(folders_read(other.read()))] == ["_version=3"] * 7 + ["_version=4"]
+    unaware = store.StoredTable(spark, str(tmp_path), SCHEMA)
+    assert_rows(unaware.read().groupBy("amount").count(), [(0.0, 89), (1.0, 20), (2.0, 1)])
+    with pytest.raises(ValueError, match="buckets"):
+        other.compact(buckets=0)
+
+
+def test_buckets_multiply_as_a_table_grows_and_not_for_one_large_key(spark, tmp_path):
+    table, counts = hashed_table(spark, tmp_path, numbered(spark, -10, 0), bucketBytes=100_000), []
+    for start in range(0, 24_000, 4_000):
+        table.insert_missing(numbered(spark, start - 10, start + 4_000))
+        counts.append(table.layout().buckets)
+    assert counts == sorted(counts) and counts[0] == 1 and counts[-1] >= 5 and len(set(counts)) <= 3
+
+    table.append(spark.range(30_000).selectExpr("'large' AS name", "int(id) AS day", "rand(1) AS amount"))
+    assert table.layout().buckets == counts[-1]
+    assert_rows(table.read().agg(F.count("*"), F.count_distinct("name")), [(54_010, 24_011)])
+
+
+def test_a_rebucketing_that_stops_leaves_the_table_as_it_was(spark, tmp_path):
+    table = hashed_table(spark, tmp_path / "amounts", keyBuckets=2)
+    table.append(numbered(spark, 0, 20))
+    with stopping_at(tmp_path, "amounts"):
+        table.compact(buckets=5)
+    assert table.layout().buckets == 2 and table.matching(numbered(spark, 15, 30)).count() == 5
+
+
+def test_a_table_that_was_stored_whole_can_be_used_and_then_cut_up(spark, tmp_path):
+    store.StoredTable(spark, str(tmp_path), SCHEMA).append(numbered(spark, 0, 20))
+    table = hashed_table(spark, tmp_path, keyBuckets=2)
+    assert table.insert_missing(numbered(spark, 15, 30)).count() == 10
+    table.compact()
+    assert table.partitions() == [0, 1] and table.read().count() == 30
+
+
+def test_keys_of_a_narrower_type_find_their_bucket(spark, tmp_path):
+    table = store.StoredTable(spark, str(tmp_path), "id bigint", ["id"], partitioning.in_buckets("id", 8))
+    table.append(spark.range(40))
+    assert_rows(table.missing(frame(spark, [(7,), (40,)], "id int")), [(40,)])
+
+
+def test_a_replacement_within_a_partition_may_empty_it_and_leaves_the_others(spark, tmp_path, rows):
+    def table():
+        by_day = partitioning.Partitioning("_day", "day")
+        return store.StoredTable(spark, str(tmp_path), SCHEMA, partitioning=by_day, inherited=rows(("old", 2, 9.0)))
+
+    table().append(rows(("a", 1, 1.0), ("a", 2, 2.0), ("b", 3, 0.0)))
+    with pytest.raises(PySparkException):
+        table().replace_where(F.raise_error("executor lost").cast("boolean"), rows(), within=rows(("", 2, 0.0)))
+    assert table().read().count() == 4
+    table().replace_where(F.col("amount") > 0, rows(("c", 3, 3.0)), within=rows(("", 2, 0.0)).select("day"))
+    assert_rows(table().read(), [("a", 1, 1.0), ("b", 3, 0.0), ("c", 3, 3.0)])
+    assert ("_version=1", "_day=1") in folders_read(table().read())
+
+
+def test_a_change_log_shows_the_latest_row_of_each_key_and_sheds_the_others(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FOLDERS_PER_PARTITION", 10)
+    log, expected = Warehouse(spark, str(tmp_path)).change_log("amounts", SCHEMA, "name"), {}
+    for step, names in enumerate(["abc", "a", "", "bd", "a", "a", "c", "a", "ad", "a", "a", "e"]):
+        expected |= {name: (name, step, None) for name in names}
+        log.upsert(rows(*map(expected.get, names)))
+        if step >= 10:
+            assert_rows(log.read(), expected.values())
+            assert_rows(log.matching(rows(("a", 0, 0.0), ("z", 0, 0.0))), [expected["a"]])
+    assert spark.read.parquet(*log.read().inputFiles()).count() == len(expected)
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):

@@ -1,14 +1,18 @@
 """Streams end in the same tables whatever the arrival order and batch sizes, and across stops."""
 
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
-from rankfolio.plans.ingest import incremental_ingest
+from rankfolio.plans.ingest import PriceStore, incremental_ingest
+from rankfolio.sources import filesystem
+from rankfolio.sources.schemas import STORED_BAR_SCHEMA
 from rankfolio.sources.scratch import scratch_root
 from rankfolio.sources.warehouse import Warehouse
 from rankfolio.streaming import (
@@ -21,7 +25,7 @@ from rankfolio.streaming import (
 )
 from rankfolio.streaming.runner import Pacing
 from tests.odd_market import chart_body
-from tests.support import assert_matches_sql, assert_rows, bar, check_ahead, land, stopping_at
+from tests.support import assert_matches_sql, assert_rows, bar, check_ahead, frame, land, stopping_at
 
 BARS, DAILY, DELISTINGS = "price_bars", "security_daily", "security_delistings"
 
@@ -137,3 +141,52 @@ def test_resumed_streams_see_the_bars_that_a_load_added_and_leave_no_scratch(spa
         resumed = job(spark, folder, store_dir=store_dir)
         assert_rows(resumed.select("ticker", "adj_close"), [("OLD", 5.0), ("NEW", 15.0)])
     assert set(scratch.iterdir()) == before
+
+
+class Loads:
+    """A data folder whose bar table takes appends, and a stream that notes the ticker of every bar it is given."""
+
+    def __init__(self, spark, root: Path) -> None:
+        self.spark, self.root = spark, root
+        self.folder = land(root / "data", price_bars=[bar("OLD", "2020-01-01", 5.0)])
+        self.bars = PriceStore.open(Warehouse(spark, self.folder), self.folder).bars
+
+    def rows(self, *tickers: str):
+        stored = [(*bar(ticker, "2020-01-02", 1.0), None, None) for ticker in tickers]
+        return frame(self.spark, stored, STORED_BAR_SCHEMA)
+
+    def newly_streamed(self) -> list[str]:
+        seen, warehouse = [], Warehouse(self.spark, str(self.root / "store"))
+        Pacing().run_on_bars(warehouse, "tickers", self.folder, lambda batch: seen.extend(batch.collect()))
+        return sorted(row.ticker for row in seen)
+
+
+def test_only_completed_appends_are_streamed_and_a_compaction_replays_nothing(spark, tmp_path):
+    loads = Loads(spark, tmp_path)
+    unmarked = loads.rows("LOST").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.parquet(f"{loads.bars.path}/_version=1/_change=append")
+    assert loads.newly_streamed() == ["OLD"]
+    loads.bars.append(loads.rows("A", "B"))
+    assert loads.newly_streamed() == ["A", "B"]
+
+    loads.bars.append(loads.rows("C"))
+    loads.bars.compact(buckets=3)
+    loads.bars.append(loads.rows("D"))
+    assert loads.newly_streamed() == ["C", "D"]
+
+
+def test_an_append_whose_writer_stopped_before_its_receipt_is_streamed_after_the_retry(spark, tmp_path):
+    loads = Loads(spark, tmp_path)
+    with patch.object(filesystem, "publish", side_effect=OSError), pytest.raises(OSError):
+        loads.bars.append(loads.rows("A"))
+    loads.bars.insert_missing(loads.rows("A"))
+    assert loads.newly_streamed() == ["A", "OLD"]
+
+
+def test_a_stream_that_lags_behind_the_retention_policy_loses_no_bar(spark, tmp_path):
+    loads = Loads(spark, tmp_path)
+    loads.bars.append(loads.rows("A"))
+    loads.bars.compact()
+    for path in loads.bars.superseded_paths():
+        shutil.rmtree(path.removeprefix("file:"))
+    assert set(loads.newly_streamed()) == {"A", "OLD"}
