@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from rankfolio.functions.periods import frequency_named
 from rankfolio.operators import performance, signals
 from rankfolio.operators.benchmarks import benchmark_periods
+from rankfolio.operators.calendar import Calendar
+from rankfolio.operators.options import monthly_option_figures
 from rankfolio.operators.performance import INDEX_COLUMNS, RISK_FIGURES
 from rankfolio.operators.portfolio import net_weights
 from rankfolio.operators.reshape import lookup
 from rankfolio.operators.security_backtest import holding_return, long_short_returns, performance_series
-from rankfolio.operators.universe import Assets
+from rankfolio.operators.universe import Assets, restrict
 from rankfolio.plans.benchmarks import (
     FUND_TICKER,
     INDEX_BENCHMARKS,
@@ -220,6 +222,30 @@ def universe_benchmark_study(
     return relative.join(absolute.drop("periods"), "strategy").select(*labels, *RISK_FIGURES[1:], *relative_figures)
 
 
+def _held_with_realized_volatility(
+    spark: SparkSession, data_dir: str, settings: SecurityBacktest, securities: Assets
+) -> tuple[Calendar, DataFrame]:
+    def enrich(panel: DataFrame) -> DataFrame:
+        per_period = signals.trailing_volatility(["permno"], settings.signal.lookback)
+        return panel.withColumn("volatility", per_period * frequency_named(settings.frequency).periods_per_year ** 0.5)
+
+    calendar, formed = form_bands(spark, data_dir, settings, securities=securities, enrich=enrich, keep=("volatility",))
+    return calendar, formed.held()
+
+
+def _held_with_implied_volatility(
+    spark: SparkSession, data_dir: str, settings: SecurityBacktest, securities: Assets
+) -> tuple[Calendar, DataFrame]:
+    settings.require_monthly()
+    quotes = restrict(read_table(spark, data_dir, "option_quotes"), "permno", securities)
+    implied = monthly_option_figures(quotes).selectExpr("permno", "period AS formed", "volatility")
+    calendar, formed = form_bands(spark, data_dir, settings, securities=securities)
+    return calendar, formed.held().join(implied, ["permno", "formed"], "left")
+
+
+_VOLATILITIES = {"realized": _held_with_realized_volatility, "implied": _held_with_implied_volatility}
+
+
 def volatility_scaled_exposure(
     spark: SparkSession,
     data_dir: str,
@@ -227,28 +253,23 @@ def volatility_scaled_exposure(
     mixes: Sequence[LongShort] = LONG_SHORT_MIXES,
     settings: SecurityBacktest = STUDY,
     securities: Assets = None,
+    volatility: str = "realized",
     target_volatility: float = 0.3,
     max_exposure: float = 2.0,
 ) -> DataFrame:
     """Backtest the long/short strategies with less capital at work when their securities are volatile.
 
-    ``holdings_volatility`` is the mean annualized volatility of the held securities, weighted by position size and
-    measured over the lookback that ends on the formation date, so it uses nothing from the holding period. All
-    weights are multiplied by ``exposure``: ``target_volatility`` over that figure, but at most ``max_exposure``, and
-    1 if it is unknown. ``unscaled_return`` is the return without the adjustment. An idle period has no exposure.
+    ``holdings_volatility`` is the mean annualized volatility of the held securities, weighted by position size. It is
+    ``realized`` over the lookback that ends on the formation date, or ``implied`` by the option quotes of the month of
+    formation, so it uses nothing from the holding period. Securities without the figure are left out of the mean. All
+    weights are multiplied by ``exposure``: ``target_volatility`` over that mean, but at most ``max_exposure``, and 1
+    if it is unknown. ``unscaled_return`` is the return without the adjustment. An idle period has no exposure.
     """
-    per_year = frequency_named(settings.frequency).periods_per_year
-    volatility = signals.trailing_volatility(["permno"], settings.signal.lookback) * per_year**0.5
-    calendar, formation = form_bands(
-        spark,
-        data_dir,
-        settings,
-        securities=securities,
-        enrich=lambda panel: panel.withColumn("volatility", volatility),
-        keep=("volatility",),
-    )
+    if volatility not in _VOLATILITIES:
+        raise ValueError(f"unknown volatility {volatility!r}; choose from {', '.join(_VOLATILITIES)}")
+    calendar, held = _VOLATILITIES[volatility](spark, data_dir, settings, securities)
     size = F.when(F.isnotnull("volatility"), F.abs("weight"))
-    holdings = net_weights(formation.held(), mixes, LOSERS_FIRST)
+    holdings = net_weights(held, mixes, LOSERS_FIRST)
     periods = holdings.groupBy("strategy", "period").agg(
         F.count("*").alias("num_holdings"),
         F.try_divide(F.sum(size * F.col("volatility")), F.sum(size)).alias("holdings_volatility"),

@@ -6,6 +6,7 @@ from datetime import date
 from math import log, sqrt
 
 import pytest
+from pyspark.sql import functions as F
 
 from rankfolio.operators import performance
 from rankfolio.plans import (
@@ -22,6 +23,7 @@ from rankfolio.plans import (
     universes,
 )
 from rankfolio.settings import Band, LongShort, Screens, SecurityBacktest, TrendSignal
+from rankfolio.sources.schemas import SOURCE_SCHEMAS
 from rankfolio.sources.warehouse import Warehouse
 from tests.support import assert_rows, bar, frame, land, rows_of
 
@@ -117,6 +119,35 @@ def test_exposure_falls_with_the_volatility_of_the_holdings(spark, market):
     assert_rows(march, [(volatility, (-0.15 - 0.2) * 0.3 / volatility)])
 
 
+def test_implied_volatility_comes_from_the_month_of_formation_and_never_from_the_holding_month(spark, tmp_path):
+    daily = [(permno, *month, 10.0, 1) for permno, row in RETURNS.items() for month in zip((JAN, FEB, MAR, APR), row)]
+    quotes = [(1, JAN, 0.8), (4, date(2020, 1, 1), 0.3), (4, JAN, 0.5), (2, JAN, -99.0), (1, date(2020, 2, 1), 0.1)]
+    options = [(permno, day, APR, "C", 9.0, implied, 0.5, 1) for permno, day, implied in [*quotes, (1, APR, 5.0)]]
+    folder = land(tmp_path, security_daily=daily, security_delistings=[], option_quotes=options)
+    scaled = long_short.volatility_scaled_exposure(spark, folder, volatility="implied", **WINNERS_LESS_LOSERS)
+    # February's calm quote asks for thrice the exposure in March, and March has no quote to scale April by.
+    expected = [(FEB, 0.6, 0.5, 0.075), (MAR, 0.1, 2.0, -0.7), (APR, 0.0, 1.0, -0.05)]
+    assert_rows(scaled.select("period_end", "holdings_volatility", "exposure", "portfolio_simple_return"), expected)
+    with pytest.raises(ValueError, match="unknown volatility"):
+        long_short.volatility_scaled_exposure(spark, folder, volatility="guessed")
+
+
+def test_bars_after_the_year_9999_are_backtested_like_any_others(spark, tmp_path):
+    closes = {"A": (1.0, 2.0, 6.0), "B": (4.0, 2.0, 1.0)}
+    bars = [bar(ticker, f"2020-0{n + 1}-15", price) for ticker, row in closes.items() for n, price in enumerate(row)]
+    near = frame(spark, bars, SOURCE_SCHEMAS["price_bars"])
+    far = near.withColumn("bar_time", F.expr("bar_time + INTERVAL '7979-10' YEAR TO MONTH"))
+    far.write.parquet(f"{tmp_path}/price_bars.parquet")
+
+    ends = "9999-11-30", "9999-12-31", "+10000-01-31"
+    panel = bar_strategies.zero_filled_panel(spark, str(tmp_path)).where("ticker = 'A'")
+    assert_rows(panel.selectExpr("string(period_end)", "log_return"), zip(ends, (0.0, log(2), log(3))))
+    settings = replace(bar_strategies.REVERSAL, bands=[(0, 50)])
+    series = bar_strategies.reversal_backtest(spark, str(tmp_path), settings=settings)
+    assert_rows(series.selectExpr("string(period_end)", "index_level"), zip(ends, (100.0, 200.0, 600.0)))
+    assert bar_strategies.unscreened_trend_backtest(spark, str(tmp_path)).count() == 10 * len(ends)
+
+
 def test_a_universe_limits_the_long_short_study_and_the_summary(spark, market):
     series = long_short.long_short_backtest(spark, market, securities=[1, 2], **WINNERS_LESS_LOSERS)
     assert_rows(series.select("period_end", "portfolio_simple_return"), [(FEB, 0.3), (MAR, -0.5), (APR, -0.3)])
