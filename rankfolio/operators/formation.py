@@ -45,6 +45,11 @@ class Formation:
         relevant = scored.where("signal IS NOT NULL OR log_return IS NOT NULL OR is_total_loss")
         return cls(store_panel(relevant, ["signal", *keep], runs), runs)
 
+    @property
+    def most_qualifiers(self) -> int:
+        """The number of qualifiers on the fullest formation date."""
+        return max(self._sizes.values(), default=0)
+
     def ranked(self) -> DataFrame:
         """The qualifiers of every formation ``period`` with their ranks."""
         return self._rank(self._qualifiers.drop("next_outcome"))
@@ -69,4 +74,4 @@ class Formation:
         return self._rank(self._qualifiers.where(~is_last).withColumns(moved).drop("next_outcome"))
 
     def _rank(self, qualifiers: DataFrame) -> DataFrame:
-        return rank_assets(qualifiers, "permno", LOSERS_FIRST, self.runs, max(self._sizes.values(), default=0))
+        return rank_assets(qualifiers, "permno", LOSERS_FIRST, self.runs, self.most_qualifiers)

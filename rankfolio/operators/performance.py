@@ -40,12 +40,17 @@ def with_index(series: DataFrame, by: Sequence[str], start_index: float = 100.0)
     return compounded.withColumn("index_level", start_index * F.exp("cumulative_log_return"))
 
 
+def growth(column: str, by: Sequence[str]) -> Column:
+    """What one unit has become through a series' simple returns up to each period."""
+    return F.product(1 + F.col(column)).over(_so_far(by))
+
+
 def with_drawdown(series: DataFrame, by: Sequence[str], column: str = "portfolio_simple_return") -> DataFrame:
     """Add ``wealth``, ``peak_wealth`` and ``drawdown``. Starting wealth is not a peak.
 
     Wealth is a product rather than a sum of logs, so it keeps its sign when a leveraged loss exceeds the capital.
     """
-    wealth = series.withColumn("wealth", F.product(1 + F.col(column)).over(_so_far(by)))
+    wealth = series.withColumn("wealth", growth(column, by))
     peaks = wealth.withColumn("peak_wealth", F.max("wealth").over(_so_far(by)))
     return peaks.withColumn("drawdown", F.try_divide("wealth", "peak_wealth") - 1)
 

@@ -5,7 +5,7 @@ Weights are sparse. A row exists only for an asset that is chosen, and every ban
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,11 @@ def _equal_weight(low: Column, high: Column, ranking: Ranking) -> Column:
     return F.when((position >= start) & (position < stop), 1 / (stop - start))
 
 
+def in_any_band(bands: Sequence[Band], ranking: Ranking) -> Column:
+    """Whether at least one of some bands chooses a ranked asset."""
+    return reduce(or_, [_equal_weight(F.lit(band.low), F.lit(band.high), ranking).isNotNull() for band in bands])
+
+
 def band_weights(ranked: DataFrame, bands: Sequence[Band], ranking: Ranking) -> DataFrame:
     """One row per band and ranked asset in it, with the band's name as ``strategy`` and an equal ``weight``."""
     bounds = [{"strategy": ranking.name(band), "_low": float(band.low), "_high": float(band.high)} for band in bands]

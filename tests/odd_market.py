@@ -148,6 +148,16 @@ def _option_quotes(rng: random.Random) -> list[tuple]:
     return _with_repeats(rng, rows)
 
 
+def _share_counts(rng: random.Random) -> list[tuple]:
+    rows = [(1, date(1949, 1, 3), 500), (999, date(2015, 1, 1), 7)]
+    for permno in (*range(2, 6), *range(8, 19)):
+        for year, month in MONTHS[rng.choice([0, 0, 100]) : rng.choice([20, None]) : 3]:
+            for day in rng.sample([1, 15, monthrange(year, month)[1]], rng.randint(1, 2)):
+                count = _sometimes(rng, rng.choice([1_000, 1_000, 90_000, 2**33]), [None, 0, -99], 0.2)
+                rows.append((permno, date(year, month, day), count))
+    return _with_repeats(rng, rows)
+
+
 def odd_market(seed: int) -> dict[str, list[tuple]]:
     """The rows of every source table."""
     rng = random.Random(seed)
@@ -171,4 +181,5 @@ def odd_market(seed: int) -> dict[str, list[tuple]]:
             ("west.json", "west", "json", '["CUT'),
         ],
         "option_quotes": _option_quotes(rng),
+        "security_shares": _share_counts(rng),
     }
