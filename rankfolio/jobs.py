@@ -13,10 +13,12 @@ from rankfolio.plans import (
     ingest,
     long_short,
     macro,
+    maintenance,
     models,
     panels,
     prices,
     securities,
+    size_studies,
     sweeps,
     trend,
     universes,
@@ -28,6 +30,7 @@ JOB_MODULES = (
     macro,
     securities,
     benchmarks,
+    maintenance,
     prices,
     audits,
     universes,
@@ -36,6 +39,7 @@ JOB_MODULES = (
     long_short,
     bar_strategies,
     band_studies,
+    size_studies,
     sweeps,
     models,
     estimates,

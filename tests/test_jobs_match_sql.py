@@ -17,6 +17,8 @@ from rankfolio.plans import (
     long_short_sql,
     macro,
     macro_sql,
+    maintenance,
+    maintenance_sql,
     models,
     models_sql,
     panels,
@@ -25,6 +27,8 @@ from rankfolio.plans import (
     prices_sql,
     securities,
     securities_sql,
+    size_studies,
+    size_studies_sql,
     sweeps,
     sweeps_sql,
     trend,
@@ -129,6 +133,9 @@ JOBS = {
     bar_strategies.reversal_weights: bar_strategies_sql.REVERSAL_WEIGHTS,
     bar_strategies.holding_period_statistics: bar_strategies_sql.HOLDING_PERIOD_STATISTICS,
     bar_strategies.established_ticker_report: bar_strategies_sql.ESTABLISHED_TICKER_REPORT,
+    size_studies.band_market_cap_distribution: size_studies_sql.CAP_DISTRIBUTION,
+    size_studies.size_trend_study: size_studies_sql.RETURNS_BY_SIZE,
+    maintenance.compact_store: maintenance_sql.STORE_INVENTORY,
     models.macro_correlations: models_sql.MACRO_CORRELATIONS,
     bar_streams.stream_payload_ingest: bar_streams_sql.PAYLOAD_BARS,
     bar_streams.stream_daily_bars: bar_streams_sql.DAILY_BARS,
