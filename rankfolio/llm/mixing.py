@@ -6,6 +6,7 @@ count is small even for the largest source. A seeded order then decides which do
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from rankfolio.operators.ordering import number_rows
 from rankfolio.operators.skew import join_lookup
 from rankfolio.sources.scratch import frees_scratch, materialize
 
-# The words of a budget that are left to the knapsack. The rest is spread over the lengths in proportion.
+# The words of a budget that the first choice leaves to the knapsack. This changes the work, and not the words taken.
 _KNAPSACK_WORDS = 1 << 16
 
 
@@ -68,10 +69,66 @@ def bounded_knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, seed:
     return taken
 
 
+class _Choice(NamedTuple):
+    """A choice of documents that is ``excess`` words over the budget, as ``changes`` to the first one.
+
+    Documents are given back in the order of their lengths. ``given`` is the place of the last length that gave any,
+    and how many it gave. ``changes`` is a chain of a length's place, +1 or -1, and the changes before.
+    """
+
+    excess: int
+    given: tuple[int, int]
+    changes: tuple | None
+
+
+def _balance(lengths: list[int], counts: list[int], taken: list[int], excess: int, least_excess: int) -> list[int]:
+    """Exchange documents until no choice is nearer the budget, by balanced dynamic programming (Pisinger, 1999).
+
+    Any best choice can be reached by adding a document only while under the budget, and giving one back only while
+    over it. The table thus spans twice the longest length, whatever the budget and the counts. For each excess it
+    keeps the choice that has the most documents left to give back.
+    """
+    table: dict[int, _Choice] = {}
+
+    def settle(pending: list[_Choice]) -> list[_Choice]:
+        """Enter choices and all that giving back leads to, and return the new entries that are under the budget."""
+        under = {}
+        while pending:
+            choice = pending.pop()
+            known = table.get(choice.excess)
+            if known and known.given <= choice.given:
+                continue
+            table[choice.excess] = choice
+            if choice.excess <= 0:
+                under[choice.excess] = choice
+                continue
+            first, n_given = choice.given
+            for place in reversed(range(first, known.given[0] + 1 if known else len(lengths))):
+                if (giving := n_given + 1 if place == first else 1) <= taken[place]:
+                    changes = place, -1, choice.changes
+                    pending.append(_Choice(choice.excess - lengths[place], (place, giving), changes))
+        return list(under.values())
+
+    settle([_Choice(excess, (0, 0), None)])
+    for place, length in enumerate(lengths):
+        spare = 0 if least_excess in table else counts[place] - taken[place]
+        growing = [choice for choice in table.values() if choice.excess <= 0] if spare else []
+        while spare and growing and least_excess not in table:
+            growing = settle([_Choice(was + length, given, (place, 1, changes)) for was, given, changes in growing])
+            spare -= 1
+
+    balanced, changes = list(taken), table[min(table, key=lambda over: (abs(over), over))].changes
+    while changes:
+        place, step, changes = changes
+        balanced[place] += step
+    return balanced
+
+
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
     """Like ``bounded_knapsack`` for a budget of any size up to all words, keeping the distribution of lengths.
 
     Most of the budget takes the same share of every length, from the longest down, passing on what rounding leaves.
+    The knapsack fills the rest. If that misses the budget, documents are exchanged until no choice comes nearer.
     """
     share = max(budget - _KNAPSACK_WORDS, 0) / int(lengths @ counts)
     taken, owed = np.zeros_like(counts), 0.0
@@ -79,7 +136,11 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int)
         owed += share * lengths[index] * counts[index]
         taken[index] = min(counts[index], owed // lengths[index])
         owed -= taken[index] * lengths[index]
-    return taken + bounded_knapsack(lengths, counts - taken, budget - int(lengths @ taken), seed)
+    taken += bounded_knapsack(lengths, counts - taken, budget - int(lengths @ taken), seed)
+
+    divisor = int(np.gcd.reduce(lengths))
+    excess, least_excess = int(lengths @ taken) - budget, min(-(budget % divisor), -budget % divisor, key=abs)
+    return np.array(_balance(lengths.tolist(), counts.tolist(), taken.tolist(), excess, least_excess))
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
@@ -146,8 +207,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
 
     Returns one row per input row: ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's ``target``
     and ``copies``. The null source is a source like any other, and one without a positive weight is left out of the
-    mix. Documents without words, null texts included, have no copies. Repeated rows are separate documents. The same
-    rows and seed give the same plan under any partitioning. Other columns are ignored; an empty table gives no rows.
+    mix. Documents without words, null texts included, have no copies, and a text of any length is taken whole or
+    not at all. Repeated rows are separate documents. The same rows and seed give the same plan under any
+    partitioning. Other columns are ignored; an empty table gives no rows.
     """
     planned = _with_copies(docs, F.col("doc_id"), weights, mix)
     return planned.select("doc_id", "source", "size", "source_size", "target", "copies")

@@ -3,7 +3,7 @@ from itertools import product
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -33,6 +33,24 @@ def test_the_knapsack_is_as_near_as_any_choice(stock, budget):
     assert abs(lengths @ taken - budget) == nearest and (taken >= 0).all() and (taken <= counts).all()
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.dictionaries(st.integers(1, 40_000), st.integers(1, 9), min_size=1, max_size=4), st.integers(0, 10**6))
+@example({3_000: 5, 18_000: 8, 20_000: 9}, 120_000)
+def test_a_budget_of_any_size_is_fitted_as_well_as_by_trying_every_choice(stock, words):
+    lengths, counts = np.array(list(stock)), np.array(list(stock.values()))
+    budget = words % (int(lengths @ counts) + 1)
+    taken = fit_budget(lengths, counts, budget, seed=1)
+    sums = np.array(list(product(*(range(count + 1) for count in counts)))) @ lengths
+    assert abs(lengths @ taken - budget) == np.abs(sums - budget).min()
+    assert (taken >= 0).all() and (taken <= counts).all()
+
+
+def test_a_fit_that_needs_thousands_of_exchanges_is_found():
+    lengths, counts = np.array([18_001, 20_000]), np.array([10**7, 10**7])
+    taken = fit_budget(lengths, counts, 10**11 + 7_777, seed=0)
+    assert lengths @ taken == 10**11 + 7_777 and abs(taken[0] / taken[1] - 1) < 0.02
+
+
 def test_a_huge_budget_is_met_exactly_and_favours_no_length():
     lengths = np.arange(20, 3000)
     counts = 10**10 // lengths**2
