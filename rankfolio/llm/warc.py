@@ -1,9 +1,11 @@
 """Write pages as Zstandard-compressed WARC archives, and read such archives.
 
-All files pass through Spark's own readers and writers. Any file system that Spark knows therefore works, and a task
-that is lost or run twice leaves no partial or duplicate archive. A task holds one archive in memory at a time.
+Files pass through Spark's own readers and writers. Any file system that Spark knows therefore works, and a task that
+is lost or run twice leaves no partial or duplicate archive. Spark hands a task a file whole, so an archive that is too
+large for that is opened by the task itself, and decoded a few megabytes at a time.
 """
 
+import re
 import string
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -13,13 +15,14 @@ from typing import Any, TypeVar
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rankfolio.llm import batches, warc_format
 from rankfolio.llm.text import or_empty
-from rankfolio.llm.warc_format import WarcError
+from rankfolio.llm.warc_format import Archive, WarcError
 from rankfolio.operators.skew import join_lookup
 from rankfolio.sources import filesystem
 from rankfolio.sources.scratch import materialize, scratch_scope
@@ -40,6 +43,7 @@ _RECORD_SCHEMA = pa.schema(
 )
 _OUTPUT_BATCH_BYTES = 4 << 20
 _HEADER_BYTES = 1 << 10
+_WINDOW_BYTES = 8 << 20
 
 Item = TypeVar("Item")
 
@@ -135,7 +139,24 @@ def write_warc(
         filesystem.rename(spark, written, written.removesuffix(".txt") + SUFFIX)
 
 
-def _archive_rows(name: str, archive: memoryview) -> Iterator[dict[str, Any]]:
+class _FileWindow:
+    """An open file that can be sliced like bytes, of which only the part around the last slice is in memory."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file, self._size = file, file.size()
+        self._start, self._held = 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> bytes:
+        start, stop, _ = part.indices(self._size)
+        if start < self._start or stop > self._start + len(self._held):
+            self._start, self._held = start, self._file.read_at(max(stop - start, _WINDOW_BYTES), start)
+        return self._held[start - self._start : stop - self._start]
+
+
+def _archive_rows(name: str, archive: Archive) -> Iterator[dict[str, Any]]:
     try:
         for offset, frame in warc_format.read_frames(archive):
             try:
@@ -146,21 +167,34 @@ def _archive_rows(name: str, archive: memoryview) -> Iterator[dict[str, Any]]:
         yield {"archive": name, "error": str(error)}
 
 
+def _streamed_rows(name: str) -> Iterator[dict[str, Any]]:
+    # Hadoop calls S3 by the name of its connector.
+    storage, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(name, safe=":/@")))
+    with storage.open_input_file(path) as file:
+        yield from _archive_rows(name, _FileWindow(file))
+
+
 def _read_files(files: pa.RecordBatch, strict: bool) -> Iterator[pa.RecordBatch]:
     for name, content in zip(files["path"].to_pylist(), files["content"]):
-        rows = _archive_rows(name, memoryview(content.as_buffer()))
+        rows = _archive_rows(name, memoryview(content.as_buffer())) if content.is_valid else _streamed_rows(name)
         for bundle in _bundles(rows, lambda row: _HEADER_BYTES + len(row.get("payload", b"")), _OUTPUT_BATCH_BYTES):
             if strict and (errors := [row["error"] for row in bundle if "error" in row]):
                 raise WarcError(f"{name}: {errors[0]}")
             yield pa.RecordBatch.from_pylist(bundle, _RECORD_SCHEMA)
 
 
-def read_warc(spark: SparkSession, path: str, *, strict: bool = True) -> DataFrame:
-    """Read and validate every record of the ``.warc.zst`` files at a path, each of at most 2 GB.
+def read_warc(spark: SparkSession, path: str, *, strict: bool = True, max_whole_bytes: int = 128 << 20) -> DataFrame:
+    """Read and validate every record of the ``.warc.zst`` files at a path, whatever their size.
 
     Returns ``archive``, the ``offset`` of the record's frame, its ``headers`` and ``http_headers`` by lower-case
     name, ``payload`` and ``error``. Damage fails the job. With ``strict=False`` it gives a row with an ``error``
     instead; reading goes on after an invalid record, but an archive ends at a frame that cannot be decoded.
+
+    Args:
+        max_whole_bytes: Archives up to this size, at most 2 GB, are loaded whole by Spark. Larger ones are streamed
+            through PyArrow, which must then be able to open their file system from the executors.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path).select("path", "content")
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
+    whole = listed.where(F.col("length") <= max_whole_bytes).select("path", "content")
+    files = whole.unionByName(listed.where(F.col("length") > max_whole_bytes).select("path"), allowMissingColumns=True)
     return batches.map_batches(files, from_arrow_schema(_RECORD_SCHEMA), partial(_read_files, strict=strict))

@@ -8,7 +8,7 @@ import base64
 import hashlib
 import struct
 from collections.abc import Iterator, Mapping, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import zstandard
 
@@ -34,6 +34,14 @@ class WarcError(ValueError):
     """An archive or record that breaks the format."""
 
 
+class Archive(Protocol):
+    """The bytes of an archive, which need not all be in memory."""
+
+    def __len__(self) -> int: ...
+
+    def __getitem__(self, part: slice) -> bytes | memoryview: ...
+
+
 class Record(NamedTuple):
     """A valid record. Header names are in lower case, and a block that is no HTTP message is all payload."""
 
@@ -69,7 +77,7 @@ def compress_archive(records: Sequence[bytes]) -> bytes:
     return b"".join([header, stored, *map(compressor.compress, records)])
 
 
-def _decode_frame(archive: memoryview, offset: int, decompressor: zstandard.ZstdDecompressor) -> tuple[bytes, int]:
+def _decode_frame(archive: Archive, offset: int, decompressor: zstandard.ZstdDecompressor) -> tuple[bytes, int]:
     """The content of the compressed frame at an offset, and where the frame ends."""
     frame, parts = decompressor.decompressobj(), []
     while not frame.eof:
@@ -81,12 +89,12 @@ def _decode_frame(archive: memoryview, offset: int, decompressor: zstandard.Zstd
     return b"".join(parts), offset - len(frame.unused_data)
 
 
-def read_frames(archive: memoryview) -> Iterator[tuple[int, bytes]]:
+def read_frames(archive: Archive) -> Iterator[tuple[int, bytes]]:
     """The offset and content of each record's frame. Nothing can be located beyond a broken one, which raises."""
     decompressor, offset = zstandard.ZstdDecompressor(), 0
     while offset < len(archive):
         try:
-            magic, size = struct.unpack_from(_SKIPPABLE_HEADER, archive, offset)
+            magic, size = struct.unpack(_SKIPPABLE_HEADER, archive[offset : offset + _SKIPPABLE_HEADER_BYTES])
             if magic not in _SKIPPABLE_MAGICS:
                 content, end = _decode_frame(archive, offset, decompressor)
                 yield offset, content

@@ -100,3 +100,24 @@ def test_damage_fails_the_job_or_is_reported_beside_the_sound_records(spark, tmp
         read_warc(spark, str(tmp_path)).collect()
     outcomes = read_warc(spark, str(tmp_path), strict=False).selectExpr("string(payload)", "error IS NULL")
     assert_rows(outcomes, [("hello", True), (None, False)] * 2)
+
+
+def test_streamed_archives_give_the_rows_of_whole_ones(spark, odd_pages, tmp_path):
+    folder = tmp_path / "a crawl"
+    write_warc(odd_pages, str(folder))
+    (folder / "cut.warc.zst").write_bytes(compress_archive([RECORD, RECORD[:-2], RECORD])[:-3])
+    whole, streamed = (
+        read_warc(spark, str(folder), strict=False, max_whole_bytes=limit).orderBy("archive", "offset").collect()
+        for limit in (1 << 30, 0)
+    )
+    assert len(whole) == len(ODD_PAGES) + 3 and streamed == whole
+
+
+def test_an_archive_of_several_gigabytes_is_read(spark, tmp_path):
+    gap, compressed = 3 << 30, zstandard.compress(RECORD)
+    with (tmp_path / "sparse.warc.zst").open("wb") as file:
+        file.write(compressed + struct.pack("<II", 0x184D2A50, gap))
+        second = file.seek(gap, 1)
+        file.write(compressed)
+    records = read_warc(spark, str(tmp_path)).selectExpr("offset", "string(payload)")
+    assert_rows(records, [(0, "hello"), (second, "hello")])
