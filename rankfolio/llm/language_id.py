@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankfolio.llm import batches
@@ -27,6 +27,7 @@ _LONGEST_GRAM = 3
 _SLICE_BYTES = 256 << 10
 _CALIBRATE_EVERY = 5
 _DRAWS = 1 << 40
+_BYTES_PER_FEATURE = 8
 
 
 def count_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,16 +104,21 @@ def _vectors(batch: pa.RecordBatch, idf: np.ndarray) -> Iterator[pa.RecordBatch]
 
 
 def _draw_examples(
-    labelled: DataFrame, sizes: DataFrame, idf: np.ndarray, max_rows: int
+    labelled: DataFrame, sizes: DataFrame, idf: np.ndarray, max_rows: int, max_bytes: int
 ) -> tuple[tuple[str, ...], list[Example]]:
     """The languages, and the vectors of about equally many distinct texts of each, chosen by a hash of the text."""
-    quota = max_rows / max(sizes.count(), 1)
+    n_languages = max(sizes.count(), 1)
+    quota = max_rows / n_languages
     is_drawn = (F.col("draw") / _DRAWS * F.col("documents") < quota) | (F.col("draw") == F.col("first_draw"))
     # There is one size per class of the model, which is why they can be broadcast.
     sample = labelled.join(F.broadcast(sizes), "lang").where(is_drawn).select(*labelled.columns)
     schema = "lang string, draw bigint, features array<int>, values array<float>"
     vectors = batches.map_batches(sample.distinct(), schema, partial(_vectors, idf=idf))
-    table = vectors.orderBy("draw", "lang").limit(max_rows).toArrow().sort_by("lang")
+    so_far = Window.partitionBy("lang").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+    n_rows, n_bytes = F.count("*").over(so_far), F.sum(_BYTES_PER_FEATURE * F.size("features")).over(so_far)
+    fits = (n_rows == 1) | ((n_rows <= quota) & (n_bytes <= max_bytes / n_languages))
+    chosen = vectors.withColumn("fits", fits).where("fits").toArrow()
+    table = chosen.sort_by([("lang", "ascending"), ("draw", "ascending")])
 
     languages = tuple(table["lang"].unique().to_pylist())
     labels = map(languages.index, table["lang"].to_pylist())
@@ -121,11 +127,14 @@ def _draw_examples(
     return languages, [Example(features[span], values[span], label) for span, label in zip(spans, labels)]
 
 
-def fit_language_model(docs: DataFrame, *, max_training_rows: int = 6_000, ftrl: Ftrl = Ftrl()) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, *, max_training_rows: int = 6_000, max_training_bytes: int = 128 << 20, ftrl: Ftrl = Ftrl()
+) -> LanguageModel:
     """Learn ``lang`` from ``text``, ignoring the rows without a language or without a letter.
 
-    The vectors of at most ``max_training_rows`` documents are collected, shared evenly between the languages. Copies
-    of a text count once among them. If no row is usable, the model knows no language.
+    The vectors of whole texts are collected up to ``max_training_rows`` and ``max_training_bytes``. Both are shared
+    evenly between the languages, each of which keeps one vector in any case; that has at most 2 MB. Copies of a text
+    count once among them. If no row is usable, the model knows no language.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = usable.select("lang", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)).alias("draw"), batches.valid_text())
@@ -133,7 +142,7 @@ def fit_language_model(docs: DataFrame, *, max_training_rows: int = 6_000, ftrl:
         sizes = labelled.groupBy("lang").agg(F.count("*").alias("documents"), F.min("draw").alias("first_draw"))
         sizes = materialize(sizes, "languages")
         idf = _inverse_frequencies(labelled, sizes.agg(F.sum("documents")).first()[0] or 0)
-        languages, examples = _draw_examples(labelled, sizes, idf, max_training_rows)
+        languages, examples = _draw_examples(labelled, sizes, idf, max_training_rows, max_training_bytes)
 
     fitting, calibrating, seen = [], [], [0] * len(languages)
     for example in examples:
@@ -158,7 +167,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of each whole ``text``, and ``score``, its probability.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language. Ties go
-    to the language that sorts first. Every row and column stays, except that these two columns are replaced.
+    to the language that sorts first. Every row and column stays, except that these two columns are replaced. An empty
+    table stays empty.
     """
     kind = "struct<language: string, probability: double>"
     predicted = batches.with_batch_column(docs, "lang_pred", kind, partial(_predict, model=model), batches.valid_text())

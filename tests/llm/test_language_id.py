@@ -1,13 +1,16 @@
+import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from rankfolio.llm import language_id
 from rankfolio.llm.documents import read_corpus
 from rankfolio.llm.ftrl import Example, Ftrl, fit_temperature, fit_weights
-from rankfolio.llm.language_id import count_grams, fit_language_model, identify_language
+from rankfolio.llm.language_id import N_FEATURES, LanguageModel, count_grams, fit_language_model, identify_language
 from rankfolio.llm.queries import document_languages
 from tests.llm.corpus import SCHEMAS, document, documents, numbered, prose
 from tests.support import assert_rows, land, rows_of
@@ -39,6 +42,56 @@ def test_one_step_of_the_optimizer_worked_by_hand():
     assert weights == pytest.approx(np.array([[0.1, -0.1], [0, 0], [0, 0]]))
 
 
+def test_many_steps_of_the_optimizer_equal_the_published_update_one_weight_at_a_time():
+    chance, ftrl = np.random.default_rng(3), Ftrl(alpha=0.5, beta=1, l1=0.2, l2=0.1, epochs=1)
+    examples = [Example(chance.permutation(6)[:3], chance.random(3), n % 3) for n in range(60)]
+    pulls, squares = defaultdict(float), defaultdict(float)
+
+    def weight(cell: tuple) -> float:
+        beyond_l1 = math.copysign(max(abs(pulls[cell]) - ftrl.l1, 0), pulls[cell])
+        return -beyond_l1 / ((ftrl.beta + math.sqrt(squares[cell])) / ftrl.alpha + ftrl.l2)
+
+    for index in np.random.default_rng(ftrl.seed).permutation(len(examples)):
+        vector, truth = dict(zip(*examples[index][:2])), examples[index].label
+        odds = [math.exp(sum(value * weight((f, label)) for f, value in vector.items())) for label in range(3)]
+        for cell in [(feature, label) for feature in vector for label in range(3)]:
+            slope = vector[cell[0]] * (odds[cell[1]] / sum(odds) - (cell[1] == truth))
+            pace = (math.sqrt(squares[cell] + slope**2) - math.sqrt(squares[cell])) / ftrl.alpha
+            pulls[cell], squares[cell] = pulls[cell] + slope - pace * weight(cell), squares[cell] + slope**2
+    expected = np.array([[weight((feature, label)) for label in range(3)] for feature in range(6)])
+    assert fit_weights(examples, 6, 3, ftrl) == pytest.approx(expected, abs=1e-4)
+
+
+def test_probabilities_follow_from_tf_idf_worked_out_text_by_text(model):
+    def grams(text: str) -> dict[int, int]:
+        return dict(zip(*count_grams(pa.array([text]))[1:]))
+
+    holders = Counter(feature for _, text, *_ in TRILINGUAL for feature in grams(text))
+    weights = dict(zip(model.features, model.weights.T))
+    texts = ["kalo zhe", "да не ing"]
+    for text, probabilities in zip(texts, model.probabilities(pa.array(texts))):
+        rarity = {feature: 1 + math.log((1 + len(TRILINGUAL)) / (1 + holders[feature])) for feature in grams(text)}
+        vector = {feature: (1 + math.log(count)) * rarity[feature] for feature, count in grams(text).items()}
+        logits = sum(value * weights.get(feature, 0) for feature, value in vector.items())
+        odds = np.exp(logits / math.hypot(*vector.values()) / model.temperature)
+        assert probabilities == pytest.approx(odds / odds.sum(), abs=1e-4)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    blank = LanguageModel(("aa", "bb"), np.ones(N_FEATURES, np.float32), np.array([0]), np.zeros((2, 1)), 1.0)
+    predicted = identify_language(documents(spark, numbered(["word"])), blank)
+    assert_rows(predicted.select("lang_pred", "score"), [("aa", 0.5)])
+
+
+def test_every_language_keeps_an_example_within_both_bounds(spark):
+    langs = [*[f"common {n % 20}" for n in range(2_000)], *[f"rare {n}" for n in range(20)]]
+    docs = documents(spark, [document(n, prose(n, 12), lang) for n, lang in enumerate(langs)])
+    assert set(fit_language_model(docs, max_training_rows=40).languages) == set(langs)
+    with patch.object(language_id, "Example", wraps=Example) as example:
+        assert set(fit_language_model(docs, max_training_bytes=120_000).languages) == set(langs)
+    assert 60_000 < sum(call.args[0].nbytes + call.args[1].nbytes for call in example.call_args_list) <= 120_000
+
+
 def test_the_temperature_brings_confidence_down_to_accuracy():
     examples = [Example(np.array([0]), np.array([1.0]), int(n % 5 == 0)) for n in range(1000)]
     temperature = fit_temperature(examples, np.array([[10.0, 0.0]]))
