@@ -36,7 +36,10 @@ def whole_row() -> Column:
 
 
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``doc_key`` of ``chosen``. Repeats are dropped map-side, so no key is hot."""
+    """One row of ``docs`` for each ``doc_key`` of ``chosen``. Repeats are dropped map-side, so no key is hot.
+
+    Of rows with the same id and text, the one whose other columns come first as JSON stays.
+    """
     other_columns = F.to_json(F.col("row").dropFields("text"))
     # A stored key has nullable fields. If the join had to cast to that type, it would shuffle the texts again.
     key = doc_key().cast(chosen.schema["doc_key"].dataType).alias("doc_key")

@@ -2,7 +2,8 @@
 
 Records are hash-partitioned into spill files on shared storage. A bucket that fits in memory is deduplicated in an
 open-addressing table, and the others are partitioned again with a new hash. No hash can split the copies of one
-text, so at each level every batch first merges its own: a hot text shrinks by a batch's length per level.
+text, so they are merged on the way: in each batch at first, and then in each part of an oversized bucket. A part
+holds several records however long they are, so a hot text shrinks at every level and the recursion ends by itself.
 """
 
 import math
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from rankfolio.llm import batches
 from rankfolio.llm.documents import doc_key, keep_documents, shuffle_partitions
 from rankfolio.llm.text import or_empty, without_space
-from rankfolio.sources.scratch import frees_scratch, temporary_folder
+from rankfolio.sources.filesystem import scanned_bytes
+from rankfolio.sources.scratch import frees_scratch, materialize, temporary_folder
 
 DEFAULT_BUCKET_BYTES = 32 << 20
 
@@ -28,8 +30,6 @@ _BYTES_PER_MEMBER = 32
 _MIN_BUCKET_RECORDS = 4
 # Spark's default limit on the files of a bucketed table.
 _MAX_SPILL_FILES = 100_000
-# Only copies of a text that is longer than a batch can be left at this depth. They are then loaded as they are.
-_MAX_DEPTH = 6
 _FREE = -1
 
 
@@ -80,31 +80,33 @@ def _spill(records: DataFrame, n_files: int, depth: int) -> DataFrame:
         spark.sql(f"DROP TABLE {table}")
 
 
-def _oversized_buckets(spill: DataFrame, bucket_bytes: int) -> dict[int, int]:
-    """The bytes of each bucket that does not fit. ``_MAX_SPILL_FILES`` bounds how many buckets there are."""
-    sizes = spill.groupBy("bucket").agg(F.sum("bytes").alias("bytes"))
-    return dict(sizes.where(F.col("bytes") > bucket_bytes).collect())
-
-
-def _resolve(records: DataFrame, n_files: int, depth: int, bucket_bytes: int) -> DataFrame:
-    """Give each ``member`` of the records its group's ``keep_id``, ``group_size`` and digest, and ``kept``."""
-    schema = records.schema.toNullable()
-    merged = batches.map_batches(records, schema, lambda batch: _merge_equal(pa.table(batch)).to_batches())
+def _resolve(records: DataFrame, n_bytes: int, depth: int, bucket_bytes: int) -> DataFrame:
+    """Give each ``member`` of about ``n_bytes`` of records its ``keep_id``, ``group_size``, digest and ``kept``."""
+    schema = records.schema
     size = F.octet_length("content").cast("bigint") + _BYTES_PER_MEMBER * F.size("members")
-    sized = merged.withColumn("bytes", F.least(size, F.lit(bucket_bytes // _MIN_BUCKET_RECORDS)))
-    spill = _spill(sized, n_files, depth)
-    too_large = _oversized_buckets(spill, bucket_bytes) if depth < _MAX_DEPTH else {}
-    fits = F.expr(f"bucket NOT IN ({', '.join(map(str, too_large))})") if too_large else F.lit(True)
-
-    groups = spill.where(fits).groupBy("bucket").applyInArrow(_merge_equal, schema)
-    verdicts = groups.selectExpr("members", "keep_id", "group_size", "true AS kept", "sha2(content, 256) AS digest")
-    if too_large:
+    sized = records.withColumn("bytes", F.least(size, F.lit(bucket_bytes // _MIN_BUCKET_RECORDS)))
+    spill = _spill(sized, min(math.ceil(n_bytes / bucket_bytes), _MAX_SPILL_FILES), depth)
+    too_large = spill.groupBy("bucket").agg(F.sum("bytes").alias("total")).where(F.col("total") > bucket_bytes)
+    (left_over,) = too_large.agg(F.sum("total")).first()
+
+    def judged(fitting: DataFrame) -> DataFrame:
+        groups = fitting.groupBy("bucket").applyInArrow(_merge_equal, schema)
+        return groups.selectExpr("members", "keep_id", "group_size", "true AS kept", "sha2(content, 256) AS digest")
+
+    if left_over is None:
+        verdicts = judged(spill)
+    else:
+        # The limit on spill files bounds the number of buckets.
+        too_large = F.broadcast(materialize(too_large, "buckets"))
         # The member lists stay behind, so that they do not pile up where a hot text's records meet.
-        oversized = spill.where(~fits)
-        proxies = oversized.withColumn("members", F.array("record")).select(*records.columns)
-        n_files = min(math.ceil(sum(too_large.values()) / bucket_bytes), _MAX_SPILL_FILES)
-        deeper = _resolve(proxies, n_files, depth + 1, bucket_bytes).withColumnRenamed("member", "record")
-        verdicts = verdicts.unionByName(oversized.select("record", "members").join(deeper, "record").drop("record"))
+        oversized = spill.join(too_large, "bucket")
+        part = F.pmod(F.xxhash64(F.lit(depth), "record"), F.ceil(F.col("total") / bucket_bytes))
+        proxies = oversized.withColumn("members", F.array("record"))
+        parts = proxies.withColumn("part", part).groupBy("bucket", "part")
+        merged = parts.applyInArrow(_merge_equal, proxies.select(*records.columns).schema.toNullable())
+        deeper = _resolve(merged, left_over, depth + 1, bucket_bytes).withColumnRenamed("member", "record")
+        settled = oversized.select("record", "members").join(deeper, "record").drop("record")
+        verdicts = judged(spill.join(too_large, "bucket", "left_anti")).unionByName(settled)
 
     members = verdicts.select("*", F.posexplode("members").alias("place", "member"))
     return members.selectExpr("member", "keep_id", "group_size", "kept AND place = 0 AS kept", "digest")
@@ -129,7 +131,9 @@ def find_exact_duplicates(docs: DataFrame, *, bucket_bytes: int = DEFAULT_BUCKET
         F.lit(1).cast("bigint").alias("group_size"),
         F.array(doc_key()).alias("members"),
     )
-    verdicts = _resolve(records, min(shuffle_partitions(docs), _MAX_SPILL_FILES), 0, bucket_bytes)
+    schema = records.schema.toNullable()
+    merged = batches.map_batches(records, schema, lambda batch: _merge_equal(pa.table(batch)).to_batches())
+    verdicts = _resolve(merged, max(scanned_bytes(docs), shuffle_partitions(docs) * bucket_bytes), 0, bucket_bytes)
     columns = "member.doc_id", "keep_id", "group_size", "kept", "digest AS text_sha256", "member AS doc_key"
     return verdicts.selectExpr(*columns)
 

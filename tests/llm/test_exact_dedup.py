@@ -48,6 +48,31 @@ def test_oversized_buckets_and_a_hot_text_are_partitioned_again_until_they_fit(s
     assert not spark.catalog.listTables(pattern="dedup_spill*")
 
 
+def test_copies_of_a_text_longer_than_any_batch_never_meet_in_one_task(spark):
+    def merge_a_few(records):
+        if len(records) > 16:
+            raise MemoryError(f"{len(records)} records at once")
+        return merge_equal(records)
+
+    session, merge_equal = spark.newSession(), exact_dedup._merge_equal
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    texts = [prose("long" if n % 10 else n, 400) + " " * (n % 7) for n in range(60)]
+    with patch.object(exact_dedup, "_merge_equal", merge_a_few):
+        found = find_exact_duplicates(documents(session, numbered(texts)), bucket_bytes=2_000)
+
+    expected = []
+    for doc_id, text in enumerate(texts):
+        group = [other for other in range(len(texts)) if "".join(texts[other].split()) == "".join(text.split())]
+        keep_id = max(group, key=lambda other: (len(texts[other]), -other))
+        expected.append((doc_id, keep_id, len(group), doc_id == keep_id))
+    assert_rows(found.select("doc_id", "keep_id", "group_size", "kept"), expected)
+
+
+def test_of_rows_with_one_id_and_text_the_other_columns_decide(spark):
+    rows = [document(1, "same", source=source) for source in "cab"]
+    assert_rows(drop_exact_duplicates(documents(spark, rows)), [rows[1]])
+
+
 def test_dropping_keeps_whole_rows_whatever_their_columns(odd_docs):
     kept = drop_exact_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns and set(rows_of(kept)) <= set(rows_of(odd_docs))
