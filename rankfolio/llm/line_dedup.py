@@ -10,7 +10,8 @@ many of the leaf's texts have them, and by how many values their position takes.
 also finds a template that is a small part of its leaf. A line goes if any of these readings of it recurs.
 
 A few texts can share a short line by chance, but not a passage. A long line, or a long run of lines that are repeated
-word for word, therefore recurs from two texts on.
+word for word, therefore recurs from two texts on. Such a passage is content and not a frame around it, so it stays in
+the first text that has it, and near copies do not erase each other.
 """
 
 from dataclasses import dataclass
@@ -55,8 +56,12 @@ class TemplateTree:
             raise ValueError("min_fixed_share must be between 0 and 1, and passage_words must not be negative")
 
 
+def _mask(token: Column) -> Column:
+    return F.when(token.rlike(_VARIABLE_TOKEN), WILDCARD).otherwise(token)
+
+
 def _masked(tokens: Column) -> Column:
-    return F.transform(tokens, lambda token: F.when(token.rlike(_VARIABLE_TOKEN), WILDCARD).otherwise(token))
+    return F.transform(tokens, _mask)
 
 
 def _leaf(tokens: Column, tree: TemplateTree) -> Column:
@@ -69,6 +74,13 @@ def _digest(tokens: Column | str) -> Column:
     return F.unhex(F.sha2(F.concat_ws(" ", tokens), 256))
 
 
+def _holders(occurrences: DataFrame, *keys: str) -> DataFrame:
+    """The number of different texts as ``documents``, and the hash of the one with the smallest id as ``first``."""
+    texts = occurrences.select(*keys, "doc_key.*").groupBy(*keys, "text_hash").agg(F.min("doc_id").alias("doc_id"))
+    first = F.min_by("text_hash", F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first")
+    return texts.groupBy(*keys).agg(F.count("*").alias("documents"), first)
+
+
 def _text_counts(occurrences: DataFrame, *keys: str) -> DataFrame:
     return occurrences.groupBy(*keys).agg(F.count_distinct("doc_key.text_hash").alias("documents"))
 
@@ -90,6 +102,8 @@ def _routed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 def _passage_lines(routed: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``doc_key``, ``line_no`` and ``passage_documents`` of the short lines in passages that several texts have.
 
+    ``is_first`` tells whether the text is the first with that passage.
+
     The shortest passages that begin and that end at each line cover all longer ones, so only those are compared.
     Long lines are left out, since they recur on their own.
     """
@@ -110,23 +124,25 @@ def _passage_lines(routed: DataFrame, tree: TemplateTree) -> DataFrame:
     short = F.filter("run", lambda line: line["n_tokens"] <= tree.passage_words)["line_no"].alias("line_nos")
     long_runs = runs.where((F.size("run") > 1) & is_long)
     passages = materialize(long_runs.select("doc_key", _digest("run.hash").alias("passage"), short), "passages")
-    recurring = _text_counts(passages, "passage").where(F.col("documents") > 1)
+    recurring = _holders(passages, "passage").where(F.col("documents") > 1)
     found = join_lookup(passages, recurring.withColumnRenamed("documents", "passage_documents"), ["passage"])
-    return found.select("doc_key", F.explode("line_nos").alias("line_no"), "passage_documents")
+    is_first = (F.col("doc_key.text_hash") == F.col("first")).alias("is_first")
+    return found.select("doc_key", F.explode("line_nos").alias("line_no"), "passage_documents", is_first)
 
 
 def _candidate_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines in the leaves that enough texts reach, and in repeated passages.
 
-    The columns are ``doc_key``, ``line_no``, ``tokens``, ``n_tokens``, ``digest`` and ``passage_documents``.
+    The columns are ``doc_key``, ``line_no``, ``tokens``, ``n_tokens``, ``digest`` and those of ``_passage_lines``.
     """
     routed = _routed_lines(docs, tree)
     leaves = _text_counts(routed, "leaf").where(F.col("documents") > 1)
     shared = materialize(join_lookup(routed, leaves, ["leaf"]), "shared")
     busy = shared.where(F.col("documents") >= _texts_needed(tree)).select("doc_key", "line_no")
     chosen = busy.unionByName(_passage_lines(shared, tree), allowMissingColumns=True)
-    once = chosen.groupBy("doc_key", "line_no").agg(F.max("passage_documents").alias("passage_documents"))
-    wanted = once.groupBy("doc_key").agg(F.collect_list(F.struct("line_no", "passage_documents")).alias("wanted"))
+    in_passages = F.max("passage_documents").alias("passage_documents"), F.bool_and("is_first").alias("is_first")
+    once = chosen.groupBy("doc_key", "line_no").agg(*in_passages)
+    wanted = once.groupBy("doc_key").agg(F.collect_list(F.struct(*once.columns[1:])).alias("wanted"))
 
     def pick(found: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("tokens", words(found[line["line_no"]])))
@@ -177,22 +193,27 @@ def _templates(candidates: DataFrame, tree: TemplateTree) -> DataFrame:
 
 @frees_scratch
 def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """Each line whose template recurs: ``doc_key``, ``line_no`` from 0, ``template`` and its count of ``documents``.
+    """Each line that is to go: ``doc_key``, ``line_no`` from 0, ``template`` and its count of ``documents``.
 
-    A line that recurs only as a part of a passage is its own template, and has the count of the passage.
+    A line that recurs only as a part of a passage is its own template, and has the count of the passage. The first
+    text with a passage keeps it, apart from short lines whose template is in over twice as many texts as the passage.
     """
     candidates = _candidate_lines(docs, tree)
     templates = _templates(candidates, tree).withColumn("template_digest", _digest("template"))
     uses = join_lookup(candidates, templates, ["digest"])
-    recurring = _text_counts(uses, "template_digest", "n_tokens").where(F.col("documents") >= _texts_needed(tree))
+    recurring = _holders(uses, "template_digest", "n_tokens").where(F.col("documents") >= _texts_needed(tree))
     widest = F.max(F.struct("documents", "template")).alias("widest")
-    boilerplate = join_lookup(templates, recurring, ["template_digest"]).groupBy("digest").agg(widest)
+    first_in_all = F.when(F.min("first") == F.max("first"), F.min("first")).alias("first")
+    boilerplate = join_lookup(templates, recurring, ["template_digest"]).groupBy("digest").agg(widest, first_in_all)
 
     itself = F.struct(F.col("passage_documents").alias("documents"), F.concat_ws(" ", "tokens").alias("template"))
     in_passage = F.when(F.isnotnull("passage_documents"), itself).alias("in_passage")
-    judged = join_lookup(candidates.select("doc_key", "line_no", "digest", in_passage), boilerplate, ["digest"], "left")
+    judged = join_lookup(candidates.select("*", in_passage), boilerplate, ["digest"], "left")
     matched = judged.withColumn("match", F.coalesce("widest", "in_passage")).where(F.isnotnull("match"))
-    return matched.select("doc_key", "line_no", "match.template", "match.documents")
+    long_stays = F.col("first") == F.col("doc_key.text_hash")
+    short_stays = F.col("is_first") & (F.col("match.documents") <= 2 * F.col("passage_documents"))
+    stays = F.when(F.col("n_tokens") > tree.passage_words, long_stays).otherwise(short_stays)
+    return matched.where(~stays.eqNullSafe(True)).select("doc_key", "line_no", "match.template", "match.documents")
 
 
 def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -203,8 +224,8 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     text stays null, and a text of boilerplate alone becomes empty. Every row and every other column stays as it is;
     one named ``n_dropped_lines`` is replaced. An empty table gives no rows.
 
-    A passage goes from every text that has it, so near copies lose what they share. To keep one of them, drop near
-    duplicates first.
+    A passage stays in the text with the smallest id, null last, and in that text's copies, so one of several near
+    copies keeps what they share. Texts and lines count whole, however long they are.
     """
     dropped = find_recurring_lines(docs, tree).groupBy("doc_key").agg(F.collect_set("line_no").alias("line_nos"))
     marked = join_lookup(docs.select(doc_key(), whole_row()), dropped, ["doc_key"], "left")

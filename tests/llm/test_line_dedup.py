@@ -1,9 +1,10 @@
 """All lines here are made up, with their names and addresses."""
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
-from itertools import permutations, product, takewhile
+from itertools import accumulate, permutations, product, takewhile
 
 import pytest
 
@@ -23,13 +24,17 @@ def bylines(count: int, ending: str) -> list[str]:
     return [f"Posted by {' '.join(chance.choices(MANY_NAMES, k=2))} {ending}\n{n}" for n in range(count)]
 
 
+def worded_lines(text: str) -> list[tuple[int, tuple]]:
+    return [(n, tuple(tokens)) for n, tokens in enumerate(map(words_of, text.split("\n"))) if tokens]
+
+
 def passage_lines_by_hand(texts: set[str], tree: TemplateTree) -> set[tuple[str, int]]:
     """The text and number of each line in a long run that two texts share, found by comparing them in pairs."""
     starts, found = defaultdict(list), set()
     for text in texts:
-        worded = [(n, tokens) for n, tokens in enumerate(map(words_of, text.split("\n"))) if tokens]
+        worded = worded_lines(text)
         for place, (_, tokens) in enumerate(worded):
-            starts[tuple(tokens)].append((text, worded, place))
+            starts[tokens].append((text, worded, place))
     for places in starts.values():
         for (text, own, start), (other_text, other, other_start) in permutations(places, 2):
             if text != other_text:
@@ -40,7 +45,26 @@ def passage_lines_by_hand(texts: set[str], tree: TemplateTree) -> set[tuple[str,
     return found
 
 
-def clean_by_hand(texts: list[str | None], tree: TemplateTree) -> list[tuple[str | None, int]]:
+def passage_holders_by_hand(texts: set[str], tree: TemplateTree) -> dict[tuple[str, int], list[set[str]]]:
+    """For each text and line number, the texts that share each of the shortest long runs through that line."""
+    holders, through = defaultdict(set), defaultdict(list)
+    for text, direction in product(texts, (1, -1)):
+        worded = worded_lines(text)[::direction]
+        for start in range(len(worded)):
+            ahead = worded[start : start + tree.passage_words + 1]
+            n_short = sum(total <= tree.passage_words for total in accumulate(len(tokens) for _, tokens in ahead))
+            if n_short < len(ahead):
+                numbers, run = zip(*sorted(ahead[: n_short + 1]))
+                holders[run].add(text)
+                for n in numbers:
+                    through[text, n].append(holders[run])
+    return {line: [shared for shared in runs if len(shared) > 1] for line, runs in through.items()}
+
+
+def clean_by_hand(docs: list[tuple], tree: TemplateTree) -> list[tuple[str | None, int]]:
+    texts, first_id = [text for _, text, *_ in docs], defaultdict(lambda: math.inf)
+    for doc_id, text, *_ in docs:
+        first_id[text] = min(first_id[text], math.inf if doc_id is None else doc_id)
     holders = defaultdict(set)
     for text in filter(None, texts):
         for tokens in filter(None, map(words_of, text.split("\n"))):
@@ -74,21 +98,29 @@ def clean_by_hand(texts: list[str | None], tree: TemplateTree) -> list[tuple[str
     for tokens, found_in in holders.items():
         for template in templates[tokens]:
             users[template] |= found_in
-    spread = {tokens: max(len(users[template]) for template in templates[tokens]) for tokens in holders}
-    recurring = {tokens for tokens in holders if spread[tokens] >= needed(len(tokens))}
     in_passages = passage_lines_by_hand(set(filter(None, texts)), tree)
+    passage_holders = passage_holders_by_hand({text for text, _ in in_passages}, tree)
+
+    def stays(text: str, n: int, tokens: tuple) -> bool:
+        groups = [users[template] for template in templates[tokens] if len(users[template]) >= needed(len(tokens))]
+        if len(tokens) <= tree.passage_words:
+            if (text, n) not in in_passages:
+                return not groups
+            if max(map(len, groups), default=0) > 2 * max(map(len, passage_holders[text, n])):
+                return False
+            groups = passage_holders[text, n]
+        return all(min(group, key=first_id.get) == text for group in groups)
 
     def clean(text: str) -> tuple[str, int]:
-        outside = [line for n, line in enumerate(text.split("\n")) if (text, n) not in in_passages]
-        kept = [line for line in outside if tuple(words_of(line)) not in recurring]
-        return "\n".join(kept), text.count("\n") + 1 - len(kept)
+        dropped = {n for n, tokens in worded_lines(text) if not stays(text, n, tokens)}
+        return "\n".join(line for n, line in enumerate(text.split("\n")) if n not in dropped), len(dropped)
 
     return [(None, 0) if text is None else clean(text) for text in texts]
 
 
 def test_any_table_is_cleaned_as_by_hand(spark, any_corpus):
     docs = read_corpus(spark, any_corpus, "documents").collect()
-    cleaned = clean_by_hand([doc.text for doc in docs], TemplateTree())
+    cleaned = clean_by_hand(docs, TemplateTree())
     assert_rows(texts_without_boilerplate(spark, any_corpus), [(doc.doc_id, *row) for doc, row in zip(docs, cleaned)])
 
 
@@ -121,23 +153,32 @@ def test_small_templates_go_and_prose_stays_in_the_leaf_of_a_widespread_template
     assert_rows(cleaned.where("n_dropped_lines = 0").select("text"), [(story,) for story in stories])
 
 
-def test_a_long_line_goes_from_two_otherwise_different_texts(spark):
+def test_a_long_line_goes_from_the_second_of_two_otherwise_different_texts(spark):
     long, dated, short = (prose(n_words, n_words).replace("\n", " ") for n_words in (51, 150, 50))
     bodies = [f"{prose(name)}\n{short}\n{name}" for name in NAMES[:2]]
     texts = [f"{long}\n{body}\n{dated} by {NAMES[n]} in 202{n}" for n, body in enumerate(bodies)]
     cleaned = drop_recurring_lines(documents(spark, numbered(texts)))
-    assert_rows(cleaned.select("text", "n_dropped_lines"), [(body, 2) for body in bodies])
+    assert_rows(cleaned.select("text", "n_dropped_lines"), [(texts[0], 0), (bodies[1], 2)])
 
 
-def test_a_long_passage_of_short_lines_goes_from_two_texts_and_its_scattered_lines_stay(spark):
+def test_a_long_passage_of_short_lines_goes_from_the_second_text_and_its_scattered_lines_stay(spark):
     passage = [*prose("passage", 51).split("\n"), prose("long", 60).replace("\n", " "), "The end."]
     scattered = "\n".join(f"{line}\n{name}" for line, name in zip(passage[:5], NAMES))
     texts = ["\n".join([prose("first"), *passage]), "\n\n".join([*passage, prose("second")]), scattered]
     cleaned = drop_recurring_lines(documents(spark, numbered(texts) * 2))
-    expected = [(prose("first"), 7), ("\n" * 7 + prose("second"), 7), (scattered, 0)]
+    expected = [(texts[0], 0), ("\n" * 7 + prose("second"), 7), (scattered, 0)]
     assert_rows(cleaned.select("text", "n_dropped_lines"), expected * 2)
 
 
+def test_the_first_of_any_family_of_near_copies_keeps_its_article_and_loses_the_boilerplate(spark):
+    footer, pair, family = "All rights reserved", prose("pair", 600), prose("family", 300)
+    family += "\n" + prose("paragraph", 90).replace("\n", " ")
+    texts = [f"{pair}\n{footer}", f"{pair}\n{footer}\nadded", *[f"{family}\n{footer}\n{name}" for name in NAMES]]
+    others = [f"{prose(n, 9)}\n{footer}" for n in range(10)]
+    cleaned = drop_recurring_lines(documents(spark, numbered(texts + others))).where(f"doc_id < {len(texts)}")
+    assert_rows(cleaned.select("doc_id", "text"), enumerate([pair, "added", f"{family}\n{NAMES[0]}", *NAMES[1:]]))
+
+
 def test_copies_and_repeats_within_a_text_do_not_make_a_line_recur(spark):
     texts = [prose("copied")] * 9 + ["chorus line\n" * 9] + [f"in four texts\n{name}" for name in NAMES[:4]]
     assert_rows(drop_recurring_lines(documents(spark, numbered(texts))).select("doc_id", "text"), enumerate(texts))
@@ -145,8 +186,8 @@ def test_copies_and_repeats_within_a_text_do_not_make_a_line_recur(spark):
 
 def test_other_settings_take_effect_and_other_columns_pass_through(odd_docs):
     tree = TemplateTree(min_documents=2, leading_tokens=1, max_rare_share=0.5)
-    cleaned = drop_recurring_lines(odd_docs, tree)
-    expected = clean_by_hand([doc.text for doc in odd_docs.collect()], tree)
+    cleaned = drop_recurring_lines(odd_docs.selectExpr("*", "'extra' AS n_dropped_lines"), tree)
+    expected = clean_by_hand(odd_docs.collect(), tree)
     assert any(n_dropped for _, n_dropped in expected)
     assert_rows(cleaned.select("text", "n_dropped_lines"), expected)
     assert_rows(cleaned.drop("text", "n_dropped_lines"), rows_of(odd_docs.drop("text")))
