@@ -6,7 +6,7 @@ from a common list are verified on their whole sets. Shingles are compared by 64
 A large group of near copies has too many pairs to list, and its components do not need them. Each list therefore
 compares a few pivots with its other members and then retires them. A list is finished once its members lie in one
 component, which for near copies takes a single pivot. The others go on with ever more pivots until none is left, so
-every candidate pair is either verified or already connected.
+every candidate pair is either already connected or verified, and that only once however many lists it is on.
 """
 
 from collections.abc import Iterator
@@ -56,21 +56,24 @@ def _suffices(overlap: Column, size: str, other_size: str, similarity: Similarit
     return similarity.ratio.denominator * overlap >= similarity.ratio.numerator * union
 
 
-def _verified_links(
-    sets: DataFrame, postings: DataFrame, pivots: DataFrame, is_wanted: Column, similarity: Similarity
-) -> DataFrame:
-    """The wanted pairs of a ``node`` and a ``pivot_node`` on a common list that are linked, with their ``jaccard``."""
+def _as_pivots(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"pivot_{name}" for name in rows.columns if name != "signature"})
 
-    def as_pivots(rows: DataFrame) -> DataFrame:
-        return rows.withColumnsRenamed({name: f"pivot_{name}" for name in rows.columns if name != "signature"})
 
-    met = join_lookup(postings, as_pivots(pivots), ["signature"])
+def _candidates(postings: DataFrame, pivots: DataFrame, is_wanted: Column, similarity: Similarity) -> DataFrame:
+    """The wanted pairs of a ``node`` and a ``pivot_node`` on a common list, each once as ``low`` and ``high``."""
+    met = join_lookup(postings, _as_pivots(pivots), ["signature"])
     is_possible = _suffices(F.least("overlap", "pivot_overlap"), "size", "pivot_size", similarity)
-    candidates = met.where(is_wanted & is_possible).select("node", "pivot_node").distinct()
+    ends = F.least("node", "pivot_node").alias("low"), F.greatest("node", "pivot_node").alias("high")
+    pairs = met.where(is_wanted & is_possible).groupBy(*ends).agg(F.min("pivot_node").alias("pivot_node"))
+    return pairs.withColumn("node", F.expr("if(pivot_node = low, high, low)"))
 
+
+def _verified_links(sets: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``node`` and ``pivot_node`` of the candidates that are linked, with their ``jaccard``."""
     shared = sets.where("size(tokens) > 0").select("node", "size", "tokens")
     # The pivots are joined last, when the rows are wide and their bytes show which pivot needs splitting.
-    pairs = join_lookup(join_lookup(candidates, shared, ["node"]), as_pivots(shared), ["pivot_node"])
+    pairs = join_lookup(join_lookup(candidates, shared, ["node"]), _as_pivots(shared), ["pivot_node"])
     overlap = F.size(F.array_intersect("tokens", "pivot_tokens")).cast("bigint")
     jaccard = (overlap / (F.col("size") + F.col("pivot_size") - overlap)).alias("jaccard")
     return pairs.where(_suffices(overlap, "size", "pivot_size", similarity)).select("node", "pivot_node", jaccard)
@@ -107,13 +110,16 @@ def _open_lists(postings: DataFrame, n_pivots: int, similarity: Similarity) -> D
 def _connect(sets: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of each ``node`` that is linked, directly or not, with a lesser one."""
     roots = no_rows(sets.sparkSession, "node bigint, root bigint")
+    judged = no_rows(sets.sparkSession, "low bigint, high bigint")
     is_new = F.expr("root != pivot_root AND (NOT is_pivot OR node < pivot_node)")
     for step in count():
         listed = materialize(_open_lists(_with_roots(postings, roots), _PIVOT_GROWTH**step, similarity), "lists")
         if listed.isEmpty():
             return roots
-        found = _verified_links(sets, listed, listed.where("is_pivot"), is_new, similarity)
-        links = materialize(found.drop("jaccard"), "links")
+        met = _candidates(listed, listed.where("is_pivot"), is_new, similarity)
+        candidates = materialize(met.join(judged.hint("merge"), judged.columns, "left_anti"), "candidates")
+        judged = judged.union(candidates.select(*judged.columns))
+        links = materialize(_verified_links(sets, candidates, similarity).drop("jaccard"), "links")
         if not links.isEmpty():
             roots = connected_components(roots.union(links))
         postings = listed.where("NOT is_pivot").select(*postings.columns)
@@ -159,7 +165,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     copies; ``find_near_duplicates`` does not, and treats odd rows in the same way.
     """
     sets, postings = _index(docs, similarity)
-    links = _verified_links(sets, postings, postings, F.expr("node < pivot_node"), similarity)
+    links = _verified_links(sets, _candidates(postings, postings, F.expr("node < pivot_node"), similarity), similarity)
     ids = _members(docs, sets.select("digest", "node")).groupBy("node").agg(F.min("doc_key.doc_id").alias("id"))
     named = join_lookup(join_lookup(links, ids, ["node"]), ids.toDF("pivot_node", "pivot_id"), ["pivot_node"])
     ends = F.array_sort(F.array("id", "pivot_id"))

@@ -105,3 +105,16 @@ def test_dropping_keeps_one_whole_row_per_component_whatever_the_columns(odd_doc
     assert kept.columns == odd_docs.columns and set(rows_of(kept)) <= set(rows_of(odd_docs))
     expected = [-1, *(set(range(24)) - {4}), 30, 31, 32, 33, *range(35, 41), 44, 44, 45, None, None]
     assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in expected])
+
+
+def test_no_pair_of_an_unlinked_family_is_verified_twice(spark):
+    def noting(sets, candidates, similarity):
+        verified.extend(map(frozenset, rows_of(candidates.select("node", "pivot_node"))))
+        return verify(sets, candidates, similarity)
+
+    verified, verify, template = [], jaccard_join._verified_links, prose("template", 300).split()
+    fields = [set(random.Random(n).sample(range(0, 300, 5), 8)) for n in range(100)]
+    texts = [" ".join("x" if place in own else word for place, word in enumerate(template)) for own in fields]
+    with patch.object(jaccard_join, "_verified_links", noting):
+        find_near_duplicates(documents(spark, numbered(texts)))
+    assert len(verified) == len(set(verified)) > 1_000
