@@ -35,26 +35,35 @@ def rule_table(spark: SparkSession, rules: Iterable[UrlRule]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
-def _best_rules(locations: DataFrame, rules: DataFrame) -> DataFrame:
-    """The ``rule`` and ``action`` of each distinct ``location`` that some rule fits."""
+def _rules_by_domain(rules: DataFrame) -> DataFrame:
+    """The ``rules`` of each ``domain``, which compare by the precedence that they have."""
     usable = rules.where(F.col("action").isin(ALLOW, BLOCK) & (F.col("host") != ""))
-    by_domain = usable.select("action", lower_ascii("host").alias("domain"), or_empty("path").alias("prefix"))
-    most_labels = by_domain.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    spelled = usable.select("action", lower_ascii("host").alias("domain"), or_empty("path").alias("prefix"))
+    name = F.concat("domain", "prefix")
+    precedence = F.length(name).alias("length"), (F.col("action") == ALLOW).alias("allows")
+    rule = F.struct(*precedence, name.alias("rule"), "action", "prefix")
+    return materialize(spelled.groupBy("domain").agg(F.collect_set(rule).alias("rules")), "rules")
 
-    domains = F.array_distinct(F.array(*[F.substring_index("location.host", ".", -n - 1) for n in range(most_labels)]))
-    candidates = join_lookup(locations.select("location", F.explode(domains).alias("domain")), by_domain, ["domain"])
-    fitting = candidates.where(F.startswith("location.path", "prefix")).withColumn("rule", F.concat("domain", "prefix"))
-    best = F.max(F.struct(F.length("rule"), F.col("action") == ALLOW, "rule", "action"))
-    return fitting.groupBy("location").agg(best.alias("best")).select("location", "best.rule", "best.action")
+
+def _with_best_rule(rows: DataFrame, by_domain: DataFrame, depths: Iterable[int]) -> DataFrame:
+    """Add the ``rule`` and ``action`` for each ``location``, looking its host up at each depth that a rule has."""
+    ruled = rows.withColumn("best", F.lit(None).cast(by_domain.schema["rules"].dataType.elementType))
+    fitting = F.filter("rules", lambda rule: F.startswith("location.path", rule["prefix"]))
+    for depth in depths:
+        keyed = ruled.withColumn("domain", F.substring_index("location.host", ".", -depth))
+        found = join_lookup(keyed, by_domain, ["domain"], "left")
+        ruled = found.select(*rows.columns, F.greatest("best", F.array_max(fitting)).alias("best"))
+    return ruled.select(*rows.columns, "best.rule", "best.action")
 
 
 def _blocked_aliases(links: DataFrame, ruled: DataFrame) -> DataFrame:
     """Each linked ``address`` whose component holds a blocked one, the least of which is ``blocked_by``."""
     roots = connected_components(links.select(address(F.col("location")), address(F.col("target"))))
     members = roots.union(roots.select(F.col("root").alias("node"), "root").distinct()).toDF("address", "root")
-    blocked = ruled.where(F.col("action") == BLOCK).select(address(F.col("location")).alias("address"))
-    causes = members.join(blocked, "address", "left_semi").groupBy("root").agg(F.min("address").alias("blocked_by"))
-    return join_lookup(members, causes, ["root"]).drop("root")
+    blocked = ruled.where(F.col("action") == BLOCK).select(address(F.col("location")).alias("address")).distinct()
+    sources = members.join(blocked.hint("merge"), "address", "left_semi")
+    causes = sources.groupBy("root").agg(F.min("address").alias("blocked_by"))
+    return materialize(join_lookup(members, causes.hint("merge"), ["root"]).drop("root"), "aliases")
 
 
 @frees_scratch
@@ -65,7 +74,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     and ``blocked_by``. The longest fitting rule decides, and ``allow`` wins a tie. A page without a rule is allowed,
     unless links connect it with a blocked URL, crawled or not; ``blocked_by`` then names that URL. A URL that is null
     or lacks ``://`` has an empty host and path, no rule and no aliases. Null ``html`` has no links. Rules without a
-    host or a known action are ignored, like other columns of the pages. An empty table gives no rows.
+    host or a known action are ignored, like other columns of the pages. URLs and pages count whole, however long they
+    are. An empty table gives no rows.
 
     Args:
         redirects: The crawler's HTTP redirects, as ``url`` and ``target``, in addition to the links in ``html``.
@@ -77,10 +87,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         written = written.union(redirects.select(location, "target"))
     links = materialize(written.select("location", resolve(F.col("location"), F.col("link")).alias("target")), "links")
 
-    locations = parsed.select("location").union(links.select(F.explode(F.array("location", "target"))))
-    ruled = materialize(_best_rules(locations, rules), "ruled")
-    with_rules = join_lookup(parsed, ruled, ["location"], "left").withColumn("address", address(F.col("location")))
-    judged = join_lookup(with_rules, _blocked_aliases(links, ruled), ["address"], "left")
+    by_domain = _rules_by_domain(rules)
+    (depths,) = by_domain.agg(F.collect_set(F.size(F.split("domain", r"\.")))).first()
+    linked = links.select(F.explode(F.array("location", "target")).alias("location"))
+    aliases = _blocked_aliases(links, _with_best_rule(linked, by_domain, depths))
+    with_rules = _with_best_rule(parsed, by_domain, depths).withColumn("address", address(F.col("location")))
+    judged = join_lookup(with_rules, aliases.hint("merge"), ["address"], "left")
     verdict = F.coalesce("action", F.when(F.col("blocked_by").isNull(), ALLOW).otherwise(BLOCK)).alias("verdict")
     blocked_by = F.when(F.col("rule").isNull(), F.col("blocked_by")).alias("blocked_by")
     return judged.select("page_id", "url", "location.host", "location.path", "rule", verdict, blocked_by)

@@ -1,5 +1,6 @@
 """All URLs and pages here are made up."""
 
+import random
 import re
 from urllib.parse import urljoin
 
@@ -93,3 +94,27 @@ def test_a_block_reaches_every_alias_except_those_that_are_allowed(either_spark)
 def test_without_rules_everything_is_allowed_whatever_the_columns(spark, odd_pages):
     judged = judge_urls(odd_pages, rule_table(spark, []))
     assert_rows(judged.select("rule", "verdict"), [(None, ALLOW)] * len(ODD_PAGES))
+
+
+def test_blocks_spread_over_a_random_graph_as_in_a_union_find(either_spark):
+    chance = random.Random(5)
+    places = [f"{chance.choices(['bad', 'good', 'other'], [1, 2, 17])[0]}.test/{n}" for n in range(400)]
+    edges, parent = [chance.choices(places, k=2) for _ in range(210)], {place: place for place in places}
+
+    def root(place: str) -> str:
+        return place if parent[place] == place else root(parent[place])
+
+    for one, other in edges:
+        parent[root(one)] = root(other)
+    causes = {root(place): place for place in sorted(places, reverse=True) if place.startswith("bad")}
+    ruled = {"bad": (BLOCK, None), "good": (ALLOW, None)}
+    expected = []
+    for place in places[:300]:
+        cause = causes.get(root(place))
+        expected.append((f"http://{place}", *ruled.get(place.split(".")[0], (BLOCK if cause else ALLOW, cause))))
+
+    pages = pages_of(either_spark, {url: None for url, _, _ in expected})
+    redirects = frame(either_spark, [(f"http://{a}", f"https://{b}") for a, b in edges], "url string, target string")
+    judged = judge_urls(pages, rule_table(either_spark, RULES), redirects)
+    assert_rows(judged.select("url", "verdict", "blocked_by"), expected)
+    assert sum(cause is not None for _, _, cause in expected) > 20
