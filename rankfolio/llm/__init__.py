@@ -2,6 +2,9 @@
 
 Nothing else in the library depends on this package. Its task functions are sent to the executors by value, so they
 need NumPy, PyArrow and the packages of the ``llm`` extra, but not the library itself.
+
+Spark has one size of Arrow batches per session. Unless the session sets ``spark.sql.execution.arrow.maxBytesPerBatch``
+itself, the first operator that runs Python in tasks lowers it to 8 MB, and it stays so.
 """
 
 import sys

@@ -172,7 +172,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the ids that the ``tokenizers`` library gives each whole ``text``, without adding any.
 
     A special token's spelling in a text becomes its id. Null and empty texts have no ids. Every row stays, however
-    long or often repeated. The other columns pass through; one named ``token_ids`` is replaced.
+    long or often repeated. The other columns pass through; one named ``token_ids`` is replaced. An empty table stays
+    empty.
     """
     encode_block = partial(encode_texts, vocabulary=vocabulary)
     return batches.with_batch_column(docs, "token_ids", "array<int>", encode_block, batches.valid_text())
@@ -182,7 +183,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the text of each row's ``token_ids``, special tokens included.
 
     Null and unknown ids are skipped, a null list gives the empty text, and bytes that are not UTF-8 become U+FFFD.
-    The other columns pass through; one named ``decoded`` is replaced.
+    The other columns pass through; one named ``decoded`` is replaced. An empty table stays empty.
     """
     decode_block = partial(decode_ids, vocabulary=vocabulary)
     return batches.with_batch_column(rows, "decoded", "string", decode_block, F.col("token_ids"))

@@ -119,7 +119,7 @@ def score_quality(docs: DataFrame, model: Forest) -> DataFrame:
     """Add ``score``, the probability from 0 to 1 that a document's ``text`` is of good quality.
 
     Every row is scored on its whole text and nothing else, and a null text scores like an empty one. The other
-    columns pass through; one named ``score`` is replaced.
+    columns pass through; one named ``score`` is replaced. An empty table stays empty.
     """
 
     def score(texts: pa.Array) -> pa.Array:

@@ -97,6 +97,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str]
 
     Reported measures are computed once for every whole text and reused by the rules. A null text is measured as an
     empty one, with all counts 0. Every row and column stays, except that columns with the added names are replaced.
+    An empty table stays empty.
     """
 
     def judge(measures: Measures) -> Column:

@@ -97,3 +97,29 @@ def test_other_columns_pass_through_and_null_scores_like_empty(spark, odd_docs):
 def test_without_labels_every_score_is_even(spark, odd_docs):
     model = fit_quality_model(odd_docs, frame(spark, [], SCHEMAS["labels"]))
     assert_rows(score_quality(odd_docs, model).select("score"), [(0.5,)] * len(ODD_DOCUMENTS))
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_forest_equals_one_grown_by_trying_every_split(seed):
+    chance, settings = np.random.default_rng(seed), Boosting(trees=4, depth=3, min_gain=0.05)
+    rows = chance.integers(0, 6, (200, 3)).astype(float)
+    labels = np.clip(rows[:, 0] * rows[:, 1] / 25 + chance.normal(0.2, 0.1, 200), 0, 1)
+
+    def leaf_values(members: np.ndarray, depth: int) -> np.ndarray:
+        def fit(part: np.ndarray) -> float:
+            return gradients[part].sum() ** 2 / (hessians[part].sum() + settings.l2) / 2
+
+        cuts = [(members & (column <= edge), members & (column > edge)) for column in rows.T for edge in range(5)]
+        allowed = [cut for cut in cuts if min(hessians[part].sum() for part in cut) >= settings.min_child_weight]
+        best = max(allowed, key=lambda cut: sum(map(fit, cut)), default=[])
+        if depth and sum(map(fit, best)) - fit(members) > settings.min_gain:
+            return sum(leaf_values(part, depth - 1) for part in best)
+        return members * -settings.learning_rate * gradients[members].sum() / (hessians[members].sum() + settings.l2)
+
+    forest = fit_forest(rows, labels, settings)
+    margins = np.full(200, forest.base_margin)
+    for _ in range(settings.trees):
+        predicted = 1 / (1 + np.exp(-margins))
+        gradients, hessians = predicted - labels, predicted * (1 - predicted)
+        margins += leaf_values(np.ones(200, bool), settings.depth)
+    assert forest.probabilities(rows) == pytest.approx(1 / (1 + np.exp(-margins)))
