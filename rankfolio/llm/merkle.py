@@ -95,7 +95,12 @@ def _hash_blocks(nodes: DataFrame, shape: TreeShape) -> DataFrame:
     return blocks.select("tree", "block", levels.alias("levels"))
 
 
-def _proof_at(offset: Column, shape: TreeShape) -> Column:
+def _lower_levels() -> Column:
+    """A block's levels without its root. Reading them copies them, so a loop over the nodes should bind them first."""
+    return F.slice("levels", 1, F.size("levels") - 1)
+
+
+def _proof_at(offset: Column, levels: Column, shape: TreeShape) -> Column:
     """The proof of a block's node: the flanking substrings of each level, then the proof of the block's own root."""
 
     def step(level: Column, height: Column) -> Column:
@@ -104,17 +109,19 @@ def _proof_at(offset: Column, shape: TreeShape) -> Column:
         left, right = _segment(level, index - before, before), _segment(level, index + 1, shape.arity - 1 - before)
         return F.struct(left.alias("left"), right.alias("right"))
 
-    return F.concat(F.transform(F.slice("levels", 1, F.size("levels") - 1), step), "proof")
+    return F.concat(F.transform(levels, step), "proof")
 
 
 def node_proofs(blocks: DataFrame, shape: TreeShape) -> DataFrame:
     """The ``tree``, ``position``, ``proof``, ``subroot`` and ``root`` of every node at the bottom of grown blocks."""
 
-    def proved(offset: Column) -> Column:
+    def proved(offset: Column, levels: Column) -> Column:
         position = F.col("block") * shape.block_size + offset
-        return F.struct(position.alias("position"), _proof_at(offset, shape).alias("proof"))
+        return F.struct(position.alias("position"), _proof_at(offset, levels, shape).alias("proof"))
 
-    return blocks.select("tree", F.inline(F.transform(_indexes(F.col("levels")[0]), proved)), "subroot", "root")
+    offsets = _indexes(F.col("levels")[0])
+    nodes = let(_lower_levels(), lambda levels: F.transform(offsets, lambda offset: proved(offset, levels)))
+    return blocks.select("tree", F.inline(nodes), "subroot", "root")
 
 
 def with_proofs(rows: DataFrame, blocks: DataFrame, shape: TreeShape) -> DataFrame:
@@ -123,12 +130,13 @@ def with_proofs(rows: DataFrame, blocks: DataFrame, shape: TreeShape) -> DataFra
     A proof is many times the size of its node, so the rows travel to their blocks and no proof is shuffled.
     """
 
-    def proved(row: Column) -> Column:
-        return row.withField("proof", _proof_at(row.position % shape.block_size, shape))
+    def proved(row: Column, levels: Column) -> Column:
+        return row.withField("proof", _proof_at(row.position % shape.block_size, levels, shape))
 
     members = rows.groupBy("tree", shape.block()).agg(F.collect_list(F.struct(*rows.columns)).alias("members"))
     placed = join_lookup(members, blocks.hint("merge"), ["tree", "block"])
-    return placed.select(F.inline(F.transform("members", proved)), "subroot", "root")
+    with_proof = let(_lower_levels(), lambda levels: F.transform("members", lambda row: proved(row, levels)))
+    return placed.select(F.inline(with_proof), "subroot", "root")
 
 
 def stand_alone(tops: DataFrame) -> DataFrame:
