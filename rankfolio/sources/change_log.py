@@ -21,7 +21,8 @@ class ChangeLog(StoredTable):
         self.append(rows)
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
-        if len({folder.rpartition("/")[2] for folder in folders}) == len(folders):
+        partitions = {folder.rpartition("/_change=")[2].partition("/")[2] for folder in folders}
+        if len(partitions) == len(folders):
             return super()._scan(folders)
         # With the table as the base path, Spark reads the number of each row's version from its folder.
         versions = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)

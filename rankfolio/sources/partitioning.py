@@ -4,9 +4,11 @@ import math
 import re
 from typing import NamedTuple
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankfolio.sources.filesystem import scanned_bytes
+
 KEY_BUCKETS_SETTING = "spark.rankfolio.keyBuckets"
 BUCKET_BYTES_SETTING = "spark.rankfolio.bucketBytes"
 DEFAULT_BUCKET_BYTES = 32 << 20
@@ -71,9 +73,10 @@ def by_hash(spark: SparkSession, column: str) -> Partitioning:
     return in_buckets(column, int(spark.conf.get(KEY_BUCKETS_SETTING, "1")))
 
 
-def buckets_for(spark: SparkSession, n_bytes: int) -> int:
-    """The number of buckets of ``spark.rankfolio.bucketBytes`` that so many bytes fill."""
-    return min(math.ceil(n_bytes / int(spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))), MAX_BUCKETS)
+def buckets_filled_by(stored: DataFrame) -> int:
+    """How many buckets of ``spark.rankfolio.bucketBytes`` the files that a query reads from would fill."""
+    bucket_bytes = int(stored.sparkSession.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+    return min(math.ceil(scanned_bytes(stored) / bucket_bytes), MAX_BUCKETS)
 
 
 def partitioning_of(folder: str, declared: Partitioning) -> Partitioning:

@@ -2,8 +2,9 @@
 
 Spark's overwrite mode deletes data before it writes the new, and cannot read what it replaces. Here each write goes to
 a new folder ``<table>/_version=N/_change=<kind>``, and counts once Spark has marked it ``_SUCCESS``. An ``append`` adds
-rows, a ``rewrite`` takes the place of the partitions that it holds, and a ``replace`` that of the whole table. A read
-is thus a plain scan of some folders. Nothing is deleted, and one writer per table is assumed.
+rows, a ``rewrite`` takes the place of the partitions that it holds, and a ``replace`` that of the whole table. A
+``merge`` and a ``rebucket`` do the same for the table's own folders, and leave inherited rows alone. A read is thus a
+plain scan of some folders. Nothing is deleted, and one writer per table is assumed.
 
 Within a partition the files are sorted by key, so a lookup of a few keys lets Parquet skip nearly all of them.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rankfolio.sources import filesystem
-from rankfolio.sources.partitioning import WHOLE, Partitioning, buckets_for, in_buckets, partitioning_of
+from rankfolio.sources.partitioning import WHOLE, Partitioning, buckets_filled_by, in_buckets, partitioning_of
 from rankfolio.sources.scratch import materialize, scratch_scope
 
 # A partition that appends have spread over more folders than this is rewritten as one.
@@ -67,14 +68,15 @@ class _Snapshot:
         self.version = 0
 
     def apply(self, version: _Version, folders: dict[int, str]) -> None:
-        obsolete = {"append": [], "rewrite": list(folders), "replace": list(self.folders)}[version.change]
-        for partition in obsolete:
+        reach = {"append": {}, "rewrite": folders, "merge": folders, "replace": self.folders, "rebucket": self.folders}
+        for partition in list(reach[version.change]):
             self.superseded += self.folders.pop(partition, [])
         for partition, folder in folders.items():
             self.folders.setdefault(partition, []).append(folder)
         if version.change == "append":
             self.appends[version.number] = list(folders.values())
-        self.rewritten.update(obsolete)
+        elif version.change == "rewrite":
+            self.rewritten.update(folders)
         self.was_replaced |= version.change == "replace"
         self.version = version.number
 
@@ -105,7 +107,7 @@ class StoredTable:
         self.key = list(key)
         self.partitioning = partitioning or WHOLE
         self.inherited = inherited
-        self._after_own_write: _Snapshot | None = None
+        self._known = _Snapshot()
 
     def read(self) -> DataFrame:
         """The rows stored now; later writes do not show in the result. An absent table reads as empty."""
@@ -114,7 +116,7 @@ class StoredTable:
     def layout(self) -> Partitioning:
         """How the table is cut now. That is read off its folders, and so is the same in every session."""
         folder = next((folders[0] for folders in self._snapshot().folders.values()), None)
-        return partitioning_of(folder, self.partitioning) if folder else self._fitting_layout()
+        return partitioning_of(folder, self.partitioning) if folder else self.partitioning
 
     def partitions(self) -> list[int]:
         """The numbers of the stored partitions, in ascending order."""
@@ -145,7 +147,9 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as stored."""
-        return self._write(rows, "replace", self._fitting_layout())
+        stored = self._write(rows, "replace", self.partitioning)
+        self._keep_in_shape()
+        return stored
 
     def replace_where(self, condition: Column, rows: DataFrame, within: DataFrame | None = None) -> None:
         """Replace the stored rows that meet a condition, in one step, by any number of rows or by none.
@@ -189,9 +193,9 @@ class StoredTable:
 
         A table of hash buckets gets the given number of them, or else as many as suit its size.
         """
-        is_chosen = buckets is not None and self.partitioning.hashed
-        layout = in_buckets(self.partitioning.hashed, buckets) if is_chosen else self._fitting_layout()
-        self._write(self.read(), "replace", layout)
+        rows, hashed = self.read(), self.partitioning.hashed
+        layout = in_buckets(hashed, buckets) if hashed and buckets is not None else self._fitting_layout(rows)
+        self._write(rows, "replace", layout)
 
     def superseded_paths(self) -> list[str]:
         """Folders that later writes made obsolete, for a retention policy to remove."""
@@ -219,27 +223,26 @@ class StoredTable:
             return [0]
         return [number for (number,) in self._cast(rows).select(layout.number()).distinct().collect()]
 
-    def _fitting_layout(self) -> Partitioning:
-        if not self.partitioning.hashed or self._holds_nothing():
+    def _fitting_layout(self, stored: DataFrame) -> Partitioning:
+        if not self.partitioning.hashed:
             return self.partitioning
-        filled = buckets_for(self.spark, filesystem.scanned_bytes(self.read()))
-        return in_buckets(self.partitioning.hashed, max(self.partitioning.buckets, filled))
-
-    def _is_outgrown(self) -> bool:
-        """The whole table is measured only if a bucket that was just written is too large."""
-        snapshot, buckets = self._snapshot(), self.layout().buckets
-        written = (folders for folders in snapshot.folders.values() if f"/_version={snapshot.version}/" in folders[-1])
-        if not buckets or buckets_for(self.spark, filesystem.scanned_bytes(self._scan(next(written, [])))) <= 2:
-            return False
-        return self._fitting_layout().buckets > 2 * buckets
+        return in_buckets(self.partitioning.hashed, max(self.partitioning.buckets, buckets_filled_by(stored)))
 
     def _keep_in_shape(self) -> None:
-        partitions = self._snapshot().folders
-        scattered = [number for number, folders in partitions.items() if len(folders) > MAX_FOLDERS_PER_PARTITION]
-        if self._is_outgrown():
-            self.compact()
+        """Cut a table that has outgrown its buckets into more, or else merge the partitions that are scattered."""
+        snapshot, layout = self._snapshot(), self.layout()
+        written = [n for n, folders in snapshot.folders.items() if f"/_version={snapshot.version}/" in folders[-1]]
+        scattered = [n for n, folders in snapshot.folders.items() if len(folders) > MAX_FOLDERS_PER_PARTITION]
+        # The whole table is measured only if a bucket that was just written is too large.
+        is_crowded = layout.hashed and buckets_filled_by(self._own_rows(written[:1])) > 2
+        if is_crowded and (fitting := self._fitting_layout(self._own_rows(None))).buckets > 2 * layout.buckets:
+            if self.inherited is not None and snapshot.rewritten:
+                # Which inherited rows no longer count is known only in terms of the present buckets.
+                self.compact()
+            else:
+                self._write(self._own_rows(None), "rebucket", fitting)
         elif scattered:
-            self._write(self._read(scattered), "rewrite", self.layout())
+            self._write(self._own_rows(scattered), "merge", layout)
 
     def _versions(self, *marker: str) -> list[_Version]:
         paths = filesystem.matching_paths(self.spark, filesystem.join(self.path, "_version=*", "_change=*", *marker))
@@ -257,21 +260,25 @@ class StoredTable:
         return bool(filesystem.matching_paths(self.spark, any_change))
 
     def _snapshot(self) -> _Snapshot:
-        """A writer remembers the state it left, so a running stream lists the table's history only at its start."""
-        if self._after_own_write and not self._is_taken(self._after_own_write.version + 1):
-            return self._after_own_write
-        snapshot = _Snapshot()
-        for version in self._versions("_SUCCESS"):
-            snapshot.apply(version, self._partition_folders(version))
-        return snapshot
+        """The table's history is listed once, and again only when another writer has added to it."""
+        known = self._known
+        next_version = filesystem.join(self.path, f"_version={known.version + 1}")
+        if not known.version or filesystem.exists(self.spark, next_version):
+            for version in self._versions("_SUCCESS"):
+                if version.number > known.version:
+                    known.apply(version, self._partition_folders(version))
+        return known
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
 
+    def _own_rows(self, partitions: Collection[int] | None) -> DataFrame:
+        folders = self._snapshot().folders
+        wanted = folders if partitions is None else partitions
+        return self._scan([folder for number in wanted for folder in folders.get(number, [])])
+
     def _read(self, partitions: Collection[int] | None) -> DataFrame:
-        snapshot = self._snapshot()
-        wanted = snapshot.folders if partitions is None else partitions
-        rows = self._scan([folder for number in wanted for folder in snapshot.folders.get(number, [])])
+        rows, snapshot = self._own_rows(partitions), self._known
         if self.inherited is None or snapshot.was_replaced:
             return rows
         inherited = self.inherited
@@ -306,5 +313,4 @@ class StoredTable:
 
         folders = self._partition_folders(version)
         snapshot.apply(version, folders)
-        self._after_own_write = snapshot
         return self._scan(folders.values())

@@ -3,5 +3,6 @@
 Market data is restated years after the fact, so no watermark is safe and Spark's state store would grow without
 bound. The stored tables are the state instead. Each micro-batch is merged into the keys it touches by a rule that
 does not depend on order, such as "the earliest load wins". Merging a batch twice changes nothing, so with Spark's
-offset log a job can stop at any point and resume without losing or doubling a row.
+offset log a job can stop at any point and resume without losing or doubling a row. Tables with one row per asset are
+change logs, to which a batch writes only the rows that it changes.
 """

@@ -167,6 +167,20 @@ def test_buckets_multiply_as_a_table_grows_and_not_for_one_large_key(spark, tmp_
     assert_rows(table.read().agg(F.count("*"), F.count_distinct("name")), [(54_010, 24_011)])
 
 
+def test_growing_leaves_inherited_rows_where_they_are_unless_some_were_replaced(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FOLDERS_PER_PARTITION", 1)
+    table = hashed_table(spark, tmp_path, numbered(spark, -10, 0), bucketBytes=50_000)
+    for start, end in [(0, 1), (1, 2), (2, 4_000)]:
+        table.append(numbered(spark, start, end))
+    with_more_landed = hashed_table(spark, tmp_path, numbered(spark, -15, 0))
+    assert table.layout().buckets > 1 and with_more_landed.read().count() == 4_015
+
+    table.upsert(numbered(spark, -1, 0, 1.0))
+    table.append(numbered(spark, 4_000, 20_000))
+    assert table.layout().buckets > 8
+    assert_rows(table.read().groupBy("amount").count(), [(0.0, 20_009), (1.0, 1)])
+
+
 def test_a_rebucketing_that_stops_leaves_the_table_as_it_was(spark, tmp_path):
     table = hashed_table(spark, tmp_path / "amounts", keyBuckets=2)
     table.append(numbered(spark, 0, 20))
@@ -215,6 +229,21 @@ def test_a_change_log_shows_the_latest_row_of_each_key_and_sheds_the_others(spar
     assert spark.read.parquet(*log.read().inputFiles()).count() == len(expected)
 
 
+def test_a_change_log_takes_over_a_table_that_was_stored_whole(spark, tmp_path, rows):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.save("amounts", rows(("a", 1, 1.0), ("b", 1, 1.0)))
+    log = warehouse.change_log("amounts", SCHEMA, "name")
+    log.upsert(rows(("a", 2, 2.0)))
+    assert_rows(log.read(), [("a", 2, 2.0), ("b", 1, 1.0)])
+
+
+def test_a_table_that_is_cut_by_other_dates_is_refused(spark, tmp_path):
+    days = spark.range(1).selectExpr("current_date() AS day")
+    store.StoredTable(spark, str(tmp_path), days.schema, ["day"], partitioning.by_month("day")).append(days)
+    with pytest.raises(ValueError, match="not partitioned by _day_year"):
+        store.StoredTable(spark, str(tmp_path), days.schema, ["day"], partitioning.by_calendar_year("day")).upsert(days)
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     (path,) = materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
     root = spark.conf.get("spark.checkpoint.dir")
