@@ -8,6 +8,7 @@ changes the cost and the reason given, never whether a document is kept. Nothing
 import time
 from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +20,10 @@ from rankfolio.sources.scratch import materialize, scratch_scope
 
 Measures = Mapping[str, Column]
 
-# Differences in time below this are noise, so no rule counts as cheaper.
-_LEAST_SECONDS = 0.005
+# Other work only ever adds to a timing, so the least of a few is taken.
+_TIMINGS = 3
+# Differences below this share of the time for splitting the sample into words are noise, and no rule counts as cheaper.
+_NOISE_SHARE = 0.25
 
 
 class Rule(NamedTuple):
@@ -63,32 +66,42 @@ def _first_rejection(rules: Sequence[Rule], measures: Measures) -> Column:
     return cascade
 
 
-def estimate_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int) -> list[RuleEstimate]:
-    """Run and time each rule by itself on a random sample of about ``sample_rows`` whole documents."""
+def estimate_rules(
+    docs: DataFrame, rules: Sequence[Rule], sample_rows: int, report: Sequence[str] = ()
+) -> list[RuleEstimate]:
+    """Run and time each rule by itself on a random sample of about ``sample_rows`` whole documents.
 
-    def seconds_for(test: Callable[[Measures], Column]) -> float:
-        outcomes = sample.select(_over_measures(test)).write.format("noop").mode("append")
+    The measures in ``report`` are computed for every text anyway, so no rule is charged for them.
+    """
+
+    def on_sample(body: Callable[[Measures], Column]) -> Column:
+        return _over_measures(lambda measures: body(ChainMap({name: F.col(name) for name in report}, measures)))
+
+    def seconds_for(outcomes: DataFrame) -> float:
         started = time.perf_counter()
-        outcomes.save()
+        outcomes.write.format("noop").mode("append").save()
         return time.perf_counter() - started
 
-    fraction = min(1.0, sample_rows / max(docs.count(), 1))
+    drawn = docs.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
     with scratch_scope(docs.sparkSession):
         # One task reads the sample, so that the time of a job is the time of its rule and not of the scheduler.
-        sample = materialize(docs.select("text").sample(fraction, seed=0).repartition(1), "sample")
+        sample = materialize(judge_quality(drawn, [], report).repartition(1), "sample")
         # Finding the shares first also warms up the code that is timed next.
-        outcomes = _over_measures(lambda measures: F.array(*[rule.rejects(measures).cast("int") for rule in rules]))
-        shares = dict(sample.select(F.posexplode(outcomes)).groupBy("pos").agg(F.avg(F.zeroifnull("col"))).collect())
-        splitting = seconds_for(lambda measures: measures["n_words"])
-        return [
-            RuleEstimate(rule, shares.get(place, 0.0), max(seconds_for(rule.rejects) - splitting, _LEAST_SECONDS))
-            for place, rule in enumerate(rules)
-        ]
-
-
-def order_rules(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, *, sample_rows: int = 400) -> list[Rule]:
+        verdicts = on_sample(lambda measures: F.array(*[rule.rejects(measures).cast("int") for rule in rules]))
+        shares = dict(sample.select(F.posexplode(verdicts)).groupBy("pos").agg(F.avg(F.zeroifnull("col"))).collect())
+        jobs = [sample.select(on_sample(test)) for test in (itemgetter("n_words"), *(rule.rejects for rule in rules))]
+        splitting, *timings = map(min, zip(*[list(map(seconds_for, jobs)) for _ in range(_TIMINGS)]))
+    return [
+        RuleEstimate(rule, shares.get(place, 0.0), max(seconds - splitting, _NOISE_SHARE * splitting))
+        for place, (rule, seconds) in enumerate(zip(rules, timings))
+    ]
+
+
+def order_rules(
+    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, *, sample_rows: int = 400, report: Sequence[str] = ()
+) -> list[Rule]:
     """The rules by falling rejections per cost on these documents. Ties, as on an empty table, go by cost."""
-    estimates = estimate_rules(docs, rules, sample_rows)
+    estimates = estimate_rules(docs, rules, sample_rows, report)
     return [rule for rule, _, _ in sorted(estimates, key=lambda e: (-e.rejected_share / e.seconds, e.seconds))]
 
 

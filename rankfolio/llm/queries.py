@@ -104,7 +104,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents")
     counts = {name: F.col(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")}
     base_failed = quality_rules.TOO_FEW_WORDS.rejects(counts) | quality_rules.REPEATED_PHRASES.rejects(counts)
-    judged = quality_rules.judge_quality(docs, quality_rules.order_rules(docs), report=list(counts))
+    rules = quality_rules.order_rules(docs, report=list(counts))
+    judged = quality_rules.judge_quality(docs, rules, report=list(counts))
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), F.isnull("rejected_by").alias("kept"))
 
 

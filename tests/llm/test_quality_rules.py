@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rankfolio.llm.documents import read_corpus
 from rankfolio.llm.quality_rules import (
     DEFAULT_RULES,
+    REPEATED_PHRASES,
     TOO_FEW_WORDS,
     Rule,
     drop_low_quality,
@@ -71,6 +72,12 @@ def test_cheap_and_selective_rules_come_first(spark):
     assert order_rules(docs, rules) == rules[::-1]
 
 
+def test_a_rule_is_not_charged_for_a_measure_that_is_reported_anyway(spark):
+    docs = documents(spark, numbered(prose(n, 20_000, "a b c") for n in range(20)))
+    (alone,), (reported,) = (estimate_rules(docs, [REPEATED_PHRASES], 20, known) for known in ([], ["n_repeat_words"]))
+    assert alone.rejected_share == reported.rejected_share and reported.seconds < alone.seconds / 2
+
+
 def test_good_sample_documents_stay_and_junk_goes(spark, data_dir):
     verdicts = quality_verdicts(spark, data_dir).join(read_corpus(spark, data_dir, "labels"), "doc_id")
     kept = dict(verdicts.where("NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
