@@ -147,7 +147,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as stored."""
-        stored = self._write(rows, "replace", self.partitioning)
+        stored = self._write(rows, "replace", self.layout())
         self._keep_in_shape()
         return stored
 
@@ -228,21 +228,27 @@ class StoredTable:
             return self.partitioning
         return in_buckets(self.partitioning.hashed, max(self.partitioning.buckets, buckets_filled_by(stored)))
 
-    def _keep_in_shape(self) -> None:
-        """Cut a table that has outgrown its buckets into more, or else merge the partitions that are scattered."""
+    def _grown_layout(self) -> Partitioning | None:
+        """More buckets, if the table has outgrown its own. It is measured only if one just written is too large."""
         snapshot, layout = self._snapshot(), self.layout()
         written = [n for n, folders in snapshot.folders.items() if f"/_version={snapshot.version}/" in folders[-1]]
+        if not layout.hashed or buckets_filled_by(self._own_rows(written[:1])) <= 2:
+            return None
+        fitting = self._fitting_layout(self._own_rows(None))
+        return fitting if fitting.buckets > 2 * layout.buckets else None
+
+    def _keep_in_shape(self) -> None:
+        """Cut a table that has outgrown its buckets into more, or else merge the partitions that are scattered."""
+        snapshot, grown = self._snapshot(), self._grown_layout()
         scattered = [n for n, folders in snapshot.folders.items() if len(folders) > MAX_FOLDERS_PER_PARTITION]
-        # The whole table is measured only if a bucket that was just written is too large.
-        is_crowded = layout.hashed and buckets_filled_by(self._own_rows(written[:1])) > 2
-        if is_crowded and (fitting := self._fitting_layout(self._own_rows(None))).buckets > 2 * layout.buckets:
-            if self.inherited is not None and snapshot.rewritten:
-                # Which inherited rows no longer count is known only in terms of the present buckets.
-                self.compact()
-            else:
-                self._write(self._own_rows(None), "rebucket", fitting)
+        hides_inherited = self.inherited is not None and snapshot.rewritten and not snapshot.was_replaced
+        if (grown or scattered) and hides_inherited:
+            # Only the folders that are about to be superseded tell which inherited rows no longer count.
+            self.compact()
+        elif grown:
+            self._write(self._own_rows(None), "rebucket", grown)
         elif scattered:
-            self._write(self._own_rows(scattered), "merge", layout)
+            self._write(self._own_rows(scattered), "merge", self.layout())
 
     def _versions(self, *marker: str) -> list[_Version]:
         paths = filesystem.matching_paths(self.spark, filesystem.join(self.path, "_version=*", "_change=*", *marker))
