@@ -15,6 +15,8 @@ the first text that has it, and near copies do not erase each other.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,6 +58,12 @@ class TemplateTree:
             raise ValueError("min_fixed_share must be between 0 and 1, and passage_words must not be negative")
 
 
+def _tokens(line: Column) -> Column:
+    """The ``words`` of a line. Most lines have only blanks between them, and need no regular expression."""
+    has_other_space = reduce(or_, [line.contains(space) for space in "\t\v\f\r"])
+    return F.when(has_other_space, words(line)).otherwise(F.array_remove(F.split(line, " "), ""))
+
+
 def _mask(token: Column) -> Column:
     return F.when(token.rlike(_VARIABLE_TOKEN), WILDCARD).otherwise(token)
 
@@ -94,7 +102,8 @@ def _routed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each line with words: ``doc_key``, ``line_no``, ``place`` among such lines, ``n_tokens``, ``leaf``, ``hash``."""
     numbered = F.transform(lines("text"), lambda line, n: F.struct(n.alias("line_no"), line.alias("text")))
     worded = F.posexplode(F.filter(numbered, lambda line: has_word(line["text"]))).alias("place", "line")
-    all_lines = docs.select(doc_key(), "text").select("doc_key", worded).withColumn("tokens", words("line.text"))
+    keyed = docs.select(doc_key(), "text")
+    all_lines = keyed.select("doc_key", worded).withColumn("tokens", _tokens(F.col("line.text")))
     keys = {"n_tokens": F.size("tokens"), "leaf": _leaf(F.col("tokens"), tree), "hash": F.xxhash64("tokens")}
     return materialize(all_lines.withColumns(keys).select("doc_key", "line.line_no", "place", *keys), "leaves")
 
@@ -133,7 +142,7 @@ def _passage_lines(routed: DataFrame, tree: TemplateTree) -> DataFrame:
 def _candidate_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines in the leaves that enough texts reach, and in repeated passages.
 
-    The columns are ``doc_key``, ``line_no``, ``tokens``, ``n_tokens``, ``digest`` and those of ``_passage_lines``.
+    The columns are ``doc_key``, ``line_no``, ``line``, ``n_tokens``, ``digest`` and those of ``_passage_lines``.
     """
     routed = _routed_lines(docs, tree)
     leaves = _text_counts(routed, "leaf").where(F.col("documents") > 1)
@@ -145,50 +154,70 @@ def _candidate_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     wanted = once.groupBy("doc_key").agg(F.collect_list(F.struct(*once.columns[1:])).alias("wanted"))
 
     def pick(found: Column) -> Column:
-        return F.transform("wanted", lambda line: line.withField("tokens", words(found[line["line_no"]])))
+        return F.transform("wanted", lambda line: line.withField("tokens", _tokens(found[line["line_no"]])))
 
     texts = join_lookup(docs.select(doc_key(), "text"), wanted, ["doc_key"])
     picked = texts.select("doc_key", F.inline(let(lines("text"), pick)))
-    return materialize(picked.withColumns({"n_tokens": F.size("tokens"), "digest": _digest("tokens")}), "candidates")
+    # One string is far cheaper to store, compare and shuffle than a list of words.
+    spaced = picked.withColumns({"n_tokens": F.size("tokens"), "line": F.concat_ws(" ", "tokens")}).drop("tokens")
+    return materialize(spaced.withColumn("digest", _digest("line")), "candidates")
 
 
-def _steady(score: str, tree: TemplateTree) -> Column:
-    """The ``common`` tokens of a line that come near the score reached by as many tokens as a template must keep."""
-    n_kept = F.size("tokens") - F.floor(F.size("tokens") * tree.max_rare_share).cast("int")
-    reached = F.get(F.sort_array(F.col("common")[score], asc=False), n_kept - 1)
-    return let(reached * tree.min_fixed_share, lambda least: F.filter("common", lambda token: token[score] >= least))
+def _rare_share(fixed: Column | str) -> Column:
+    return (F.col("n_tokens") - F.size(fixed)) / F.col("n_tokens")
 
 
-def _generalised(fixed: Column, tree: TemplateTree) -> Column:
-    """A line with wildcards for all but its fixed tokens; null if too few are fixed, or no word is."""
-    rare = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), fixed["position"])
-    variable = F.transform(rare, lambda position: F.struct(position.alias("position"), F.lit(WILDCARD).alias("token")))
-    placed = F.transform(fixed, lambda token: token.dropFields("support", "uniformity"))
-    rare_share = (F.size("tokens") - F.array_size(fixed)) / F.size("tokens")
-    is_template = (rare_share <= tree.max_rare_share) & F.exists(fixed["token"], lambda token: token != WILDCARD)
-    return F.when(is_template, F.concat_ws(" ", F.sort_array(F.concat(placed, variable))["token"]))
+def _steady(score: str, tree: TemplateTree) -> Column:
+    """The positions of the ``frequent`` tokens that come near the score reached by as many as a template must keep."""
+    n_kept = F.col("n_tokens") - F.floor(F.col("n_tokens") * tree.max_rare_share).cast("int")
+    least = F.get(F.sort_array(F.col("frequent")[score]), F.size("frequent") - n_kept) * tree.min_fixed_share
+    return let(least, lambda bound: F.filter("frequent", lambda token: token[score] >= bound))["position"]
+
+
+def _generalised(tokens: Column, fixed: Column, tree: TemplateTree) -> Column:
+    """A line with wildcards for all but the tokens at its fixed positions; null if too few are fixed, or no word is."""
+    rare = F.array_except(F.sequence(F.lit(0), F.col("n_tokens") - 1), fixed)
+    # Sorting lines the positions up with the tokens again, and the last bit tells the rare ones.
+    marks = F.sort_array(F.concat(F.transform(fixed, lambda n: 2 * n), F.transform(rare, lambda n: 2 * n + 1)))
+    template = F.zip_with(tokens, marks, lambda token, mark: F.when(mark % 2 == 0, token).otherwise(WILDCARD))
+    spelled = let(template, lambda found: F.when(F.exists(found, lambda t: t != WILDCARD), F.concat_ws(" ", found)))
+    return F.when(_rare_share(fixed) <= tree.max_rare_share, spelled)
+
+
+def _readings(tree: TemplateTree) -> Column:
+    """The distinct templates of a ``line`` with ``frequent`` tokens, or null if it has none."""
+    choices = F.array_distinct(F.array("frequent.position", _steady("support", tree), _steady("uniformity", tree)))
+    tokens = _masked(F.split("line", " "))
+    templates = let(tokens, lambda masked: F.transform(choices, lambda fixed: _generalised(masked, fixed, tree)))
+    return let(F.array_distinct(F.array_compact(templates)), lambda found: F.when(F.size(found) > 0, found))
+
+
+def _frequent_tokens(distinct: DataFrame, tree: TemplateTree) -> DataFrame:
+    """For each ``line_id`` with enough of them for a template, the positions and scores of its ``frequent`` tokens."""
+    fields = distinct.select("*", F.posexplode("fields").alias("position", "field"))
+    support = fields.groupBy("field", "leaf", "position", "n_tokens").agg(F.sum("documents").alias("support"))
+    frequent = materialize(support.where(F.col("support") >= _texts_needed(tree)), "tokens")
+    positions = frequent.groupBy("leaf", "position").agg((1 / F.count("*")).alias("uniformity"))
+    scores = join_lookup(frequent, positions, ["leaf", "position"])
+    by_line = join_lookup(fields.select("line_id", "field"), scores, ["field"]).groupBy("line_id", "n_tokens")
+    gathered = by_line.agg(F.collect_list(F.struct("position", "support", "uniformity")).alias("frequent"))
+    return gathered.where(_rare_share("frequent") <= tree.max_rare_share)
 
 
 def _templates(candidates: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each ``template`` that a distinct line can be read as, one to three of them, by the line's ``digest``."""
-    counted = candidates.select("digest", "tokens").distinct().join(_text_counts(candidates, "digest"), "digest")
+    counted = candidates.select("digest", "line").distinct().join(_text_counts(candidates, "digest"), "digest")
+    split = counted.withColumn("tokens", F.split("line", " "))
     identity = {"line_id": F.monotonically_increasing_id(), "leaf": _leaf(F.col("tokens"), tree)}
-    distinct = materialize(counted.withColumns(identity).withColumn("n_tokens", F.size("tokens")), "lines")
-    field = ["leaf", "position", "token"]
-    masked = F.posexplode(_masked(F.col("tokens"))).alias(*field[1:])
-    fields = distinct.select("line_id", "documents", "leaf", "n_tokens", masked)
-    support = fields.groupBy(*field, "n_tokens").agg(F.sum("documents").alias("support"))
-    frequent = materialize(support.where(F.col("support") >= _texts_needed(tree)).drop("n_tokens"), "tokens")
-    positions = frequent.groupBy(*field[:2]).agg((1 / F.count("*")).alias("uniformity"))
-    scored = join_lookup(fields, join_lookup(frequent, positions, field[:2]), field)
-    token = F.struct("position", "token", "support", "uniformity")
-    common = scored.groupBy("line_id").agg(F.collect_list(token).alias("common"))
-
-    readings = F.array("common", _steady("support", tree), _steady("uniformity", tree))
-    generalised = F.array_distinct(F.array_compact(F.transform(readings, lambda fixed: _generalised(fixed, tree))))
-    itself = F.array(F.concat_ws(" ", "tokens"))
-    template = F.explode(let(generalised, lambda found: F.when(F.size(found) > 0, found).otherwise(itself)))
-    return materialize(distinct.join(common, "line_id", "left").select("digest", template.alias("template")), "parsed")
+    # A token at its place in its leaf travels as one number.
+    fields = F.transform("tokens", lambda token, position: F.xxhash64("leaf", position, _mask(token)))
+    hashed = split.withColumns(identity).withColumns({"n_tokens": F.size("tokens"), "fields": fields})
+    distinct = materialize(hashed.drop("tokens"), "lines")
+
+    scored = distinct.select("line_id", "digest", "line").join(_frequent_tokens(distinct, tree), "line_id", "left")
+    templates = F.coalesce(F.when(F.isnotnull("frequent"), _readings(tree)), F.array("line"))
+    parsed = scored.select("digest", F.explode(templates).alias("template"))
+    return materialize(parsed.withColumn("template_digest", _digest("template")), "parsed")
 
 
 @frees_scratch
@@ -199,14 +228,14 @@ def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     text with a passage keeps it, apart from short lines whose template is in over twice as many texts as the passage.
     """
     candidates = _candidate_lines(docs, tree)
-    templates = _templates(candidates, tree).withColumn("template_digest", _digest("template"))
+    templates = _templates(candidates, tree)
     uses = join_lookup(candidates, templates, ["digest"])
     recurring = _holders(uses, "template_digest", "n_tokens").where(F.col("documents") >= _texts_needed(tree))
     widest = F.max(F.struct("documents", "template")).alias("widest")
     first_in_all = F.when(F.min("first") == F.max("first"), F.min("first")).alias("first")
     boilerplate = join_lookup(templates, recurring, ["template_digest"]).groupBy("digest").agg(widest, first_in_all)
 
-    itself = F.struct(F.col("passage_documents").alias("documents"), F.concat_ws(" ", "tokens").alias("template"))
+    itself = F.struct(F.col("passage_documents").alias("documents"), F.col("line").alias("template"))
     in_passage = F.when(F.isnotnull("passage_documents"), itself).alias("in_passage")
     judged = join_lookup(candidates.select("*", in_passage), boilerplate, ["digest"], "left")
     matched = judged.withColumn("match", F.coalesce("widest", "in_passage")).where(F.isnotnull("match"))
