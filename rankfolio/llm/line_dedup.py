@@ -22,14 +22,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankfolio.llm.documents import doc_key, whole_row
-from rankfolio.llm.text import has_word, let, lines, words
+from rankfolio.llm.text import let, lines
 from rankfolio.operators.skew import join_lookup
 from rankfolio.sources.scratch import frees_scratch, materialize
 
 WILDCARD = "<*>"
 
-# Tokens that are variable wherever they stand: those with a digit, mail addresses and URLs.
-_VARIABLE_TOKEN = r"[0-9@]|://"
+# Tokens that are variable wherever they stand: those with a digit, mail addresses and URLs. Looking behind allows one
+# attempt per token, so the time is linear however long a token is.
+_VARIABLE_TOKEN = r"(?<![^ ])[^ ]*?(?:[0-9@]|://)[^ ]*"
 
 
 @dataclass(frozen=True)
@@ -58,23 +59,29 @@ class TemplateTree:
             raise ValueError("min_fixed_share must be between 0 and 1, and passage_words must not be negative")
 
 
-def _tokens(line: Column) -> Column:
-    """The ``words`` of a line. Most lines have only blanks between them, and need no regular expression."""
-    has_other_space = reduce(or_, [line.contains(space) for space in "\t\v\f\r"])
-    return F.when(has_other_space, words(line)).otherwise(F.array_remove(F.split(line, " "), ""))
+def _spaced(line: Column) -> Column:
+    """A line's tokens with one blank between them, which is far cheaper to store, hash and shuffle than their list."""
+    is_uneven = reduce(or_, [line.contains(space) for space in ("  ", *"\t\v\f\r")])
+    return F.trim(F.when(is_uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
 
 
-def _mask(token: Column) -> Column:
-    return F.when(token.rlike(_VARIABLE_TOKEN), WILDCARD).otherwise(token)
+def _n_tokens(spaced: Column | str) -> Column:
+    return F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "))) + 1
 
 
-def _masked(tokens: Column) -> Column:
-    return F.transform(tokens, _mask)
+def _masked(spaced: Column | str) -> Column:
+    return F.regexp_replace(spaced, _VARIABLE_TOKEN, WILDCARD)
 
 
-def _leaf(tokens: Column, tree: TemplateTree) -> Column:
-    """The hash of a line's path through the tree."""
-    return let(tokens, lambda found: F.xxhash64(F.size(found), _masked(F.slice(found, 1, tree.leading_tokens))))
+def _if_worded(template: Column) -> Column:
+    """A template of ``n_tokens``, or null if all of them are wildcards."""
+    only_wildcards = F.rtrim(F.repeat(F.lit(f"{WILDCARD} "), F.col("n_tokens")))
+    return let(template, lambda found: F.when(found != only_wildcards, found))
+
+
+def _leaf(spaced: Column | str, tree: TemplateTree) -> Column:
+    """The hash of the path through the tree of a line of ``n_tokens``."""
+    return F.xxhash64("n_tokens", _masked(F.substring_index(spaced, " ", tree.leading_tokens)))
 
 
 def _digest(tokens: Column | str) -> Column:
@@ -89,8 +96,8 @@ def _holders(occurrences: DataFrame, *keys: str) -> DataFrame:
     return texts.groupBy(*keys).agg(F.count("*").alias("documents"), first)
 
 
-def _text_counts(occurrences: DataFrame, *keys: str) -> DataFrame:
-    return occurrences.groupBy(*keys).agg(F.count_distinct("doc_key.text_hash").alias("documents"))
+def _n_texts() -> Column:
+    return F.count_distinct("doc_key.text_hash").alias("documents")
 
 
 def _texts_needed(tree: TemplateTree) -> Column:
@@ -100,12 +107,11 @@ def _texts_needed(tree: TemplateTree) -> Column:
 
 def _routed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each line with words: ``doc_key``, ``line_no``, ``place`` among such lines, ``n_tokens``, ``leaf``, ``hash``."""
-    numbered = F.transform(lines("text"), lambda line, n: F.struct(n.alias("line_no"), line.alias("text")))
-    worded = F.posexplode(F.filter(numbered, lambda line: has_word(line["text"]))).alias("place", "line")
-    keyed = docs.select(doc_key(), "text")
-    all_lines = keyed.select("doc_key", worded).withColumn("tokens", _tokens(F.col("line.text")))
-    keys = {"n_tokens": F.size("tokens"), "leaf": _leaf(F.col("tokens"), tree), "hash": F.xxhash64("tokens")}
-    return materialize(all_lines.withColumns(keys).select("doc_key", "line.line_no", "place", *keys), "leaves")
+    numbered = F.transform(lines("text"), lambda line, n: F.struct(n.alias("line_no"), _spaced(line).alias("text")))
+    worded = F.posexplode(F.filter(numbered, lambda line: line["text"] != "")).alias("place", "line")
+    all_lines = docs.select(doc_key(), "text").select("doc_key", worded).withColumn("n_tokens", _n_tokens("line.text"))
+    keys = _leaf("line.text", tree).alias("leaf"), F.xxhash64("line.text").alias("hash")
+    return materialize(all_lines.select("doc_key", "line.line_no", "place", "n_tokens", *keys), "leaves")
 
 
 def _passage_lines(routed: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -116,7 +122,7 @@ def _passage_lines(routed: DataFrame, tree: TemplateTree) -> DataFrame:
     The shortest passages that begin and that end at each line cover all longer ones, so only those are compared.
     Long lines are left out, since they recur on their own.
     """
-    repeated = _text_counts(routed, "leaf", "hash").where(F.col("documents") > 1)
+    repeated = routed.groupBy("leaf", "hash").agg(_n_texts()).where(F.col("documents") > 1)
     shared = join_lookup(routed, repeated.drop("documents"), ["leaf", "hash"]).distinct()
     in_order = Window.partitionBy("doc_key").orderBy("place")
     end = F.sum("n_tokens").over(in_order)
@@ -142,25 +148,24 @@ def _passage_lines(routed: DataFrame, tree: TemplateTree) -> DataFrame:
 def _candidate_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines in the leaves that enough texts reach, and in repeated passages.
 
-    The columns are ``doc_key``, ``line_no``, ``line``, ``n_tokens``, ``digest`` and those of ``_passage_lines``.
+    The columns are ``doc_key``, ``line_no``, ``line``, ``n_tokens``, ``digest``, those of ``_passage_lines``, and
+    ``is_mixed``, which tells whether the line is in such a leaf together with different lines.
     """
     routed = _routed_lines(docs, tree)
-    leaves = _text_counts(routed, "leaf").where(F.col("documents") > 1)
-    shared = materialize(join_lookup(routed, leaves, ["leaf"]), "shared")
-    busy = shared.where(F.col("documents") >= _texts_needed(tree)).select("doc_key", "line_no")
-    chosen = busy.unionByName(_passage_lines(shared, tree), allowMissingColumns=True)
+    leaves = routed.groupBy("leaf").agg(_n_texts(), (F.min("hash") < F.max("hash")).alias("is_mixed"))
+    shared = materialize(join_lookup(routed, leaves.where(F.col("documents") > 1), ["leaf"]), "shared")
+    busy = shared.where(F.col("documents") >= _texts_needed(tree)).select("doc_key", "line_no", "is_mixed")
+    chosen = busy.unionByName(_passage_lines(shared, tree), allowMissingColumns=True).fillna({"is_mixed": False})
     in_passages = F.max("passage_documents").alias("passage_documents"), F.bool_and("is_first").alias("is_first")
-    once = chosen.groupBy("doc_key", "line_no").agg(*in_passages)
+    once = chosen.groupBy("doc_key", "line_no").agg(*in_passages, F.bool_or("is_mixed").alias("is_mixed"))
     wanted = once.groupBy("doc_key").agg(F.collect_list(F.struct(*once.columns[1:])).alias("wanted"))
 
     def pick(found: Column) -> Column:
-        return F.transform("wanted", lambda line: line.withField("tokens", _tokens(found[line["line_no"]])))
+        return F.transform("wanted", lambda line: line.withField("line", _spaced(found[line["line_no"]])))
 
     texts = join_lookup(docs.select(doc_key(), "text"), wanted, ["doc_key"])
     picked = texts.select("doc_key", F.inline(let(lines("text"), pick)))
-    # One string is far cheaper to store, compare and shuffle than a list of words.
-    spaced = picked.withColumns({"n_tokens": F.size("tokens"), "line": F.concat_ws(" ", "tokens")}).drop("tokens")
-    return materialize(spaced.withColumn("digest", _digest("line")), "candidates")
+    return materialize(picked.withColumns({"n_tokens": _n_tokens("line"), "digest": _digest("line")}), "candidates")
 
 
 def _rare_share(fixed: Column | str) -> Column:
@@ -175,48 +180,55 @@ def _steady(score: str, tree: TemplateTree) -> Column:
 
 
 def _generalised(tokens: Column, fixed: Column, tree: TemplateTree) -> Column:
-    """A line with wildcards for all but the tokens at its fixed positions; null if too few are fixed, or no word is."""
-    rare = F.array_except(F.sequence(F.lit(0), F.col("n_tokens") - 1), fixed)
-    # Sorting lines the positions up with the tokens again, and the last bit tells the rare ones.
-    marks = F.sort_array(F.concat(F.transform(fixed, lambda n: 2 * n), F.transform(rare, lambda n: 2 * n + 1)))
-    template = F.zip_with(tokens, marks, lambda token, mark: F.when(mark % 2 == 0, token).otherwise(WILDCARD))
-    spelled = let(template, lambda found: F.when(F.exists(found, lambda t: t != WILDCARD), F.concat_ws(" ", found)))
-    return F.when(_rare_share(fixed) <= tree.max_rare_share, spelled)
+    """A line with wildcards at all but its ascending fixed positions; null if too few are fixed, or no word is."""
+
+    def after_wildcards(position: Column, n: Column) -> Column:
+        gap, token = position - F.coalesce(F.get(fixed, n - 1) + 1, F.lit(0)), tokens[position]
+        return F.when(gap == 0, token).otherwise(F.concat(F.repeat(F.lit(f"{WILDCARD} "), gap), token))
+
+    ending = F.repeat(F.lit(f" {WILDCARD}"), F.col("n_tokens") - 1 - F.try_element_at(fixed, F.lit(-1)))
+    template = F.concat(F.array_join(F.transform(fixed, after_wildcards), " "), ending)
+    return F.when(_rare_share(fixed) <= tree.max_rare_share, _if_worded(template))
 
 
 def _readings(tree: TemplateTree) -> Column:
-    """The distinct templates of a ``line`` with ``frequent`` tokens, or null if it has none."""
+    """The distinct templates of a ``masked`` line with ``frequent`` tokens, or null if it has none."""
     choices = F.array_distinct(F.array("frequent.position", _steady("support", tree), _steady("uniformity", tree)))
-    tokens = _masked(F.split("line", " "))
-    templates = let(tokens, lambda masked: F.transform(choices, lambda fixed: _generalised(masked, fixed, tree)))
+    masked = F.split("masked", " ")
+    templates = let(masked, lambda tokens: F.transform(choices, lambda fixed: _generalised(tokens, fixed, tree)))
     return let(F.array_distinct(F.array_compact(templates)), lambda found: F.when(F.size(found) > 0, found))
 
 
 def _frequent_tokens(distinct: DataFrame, tree: TemplateTree) -> DataFrame:
     """For each ``line_id`` with enough of them for a template, the positions and scores of its ``frequent`` tokens."""
-    fields = distinct.select("*", F.posexplode("fields").alias("position", "field"))
+    tokens = distinct.select("*", F.posexplode(F.split("masked", " ")).alias("position", "token"))
+    # A token at its place in its leaf travels as one number.
+    fields = tokens.withColumn("field", F.xxhash64("leaf", "position", "token"))
     support = fields.groupBy("field", "leaf", "position", "n_tokens").agg(F.sum("documents").alias("support"))
     frequent = materialize(support.where(F.col("support") >= _texts_needed(tree)), "tokens")
     positions = frequent.groupBy("leaf", "position").agg((1 / F.count("*")).alias("uniformity"))
     scores = join_lookup(frequent, positions, ["leaf", "position"])
     by_line = join_lookup(fields.select("line_id", "field"), scores, ["field"]).groupBy("line_id", "n_tokens")
     gathered = by_line.agg(F.collect_list(F.struct("position", "support", "uniformity")).alias("frequent"))
-    return gathered.where(_rare_share("frequent") <= tree.max_rare_share)
+    enough = gathered.where(_rare_share("frequent") <= tree.max_rare_share)
+    return enough.withColumn("frequent", F.sort_array("frequent"))
 
 
 def _templates(candidates: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each ``template`` that a distinct line can be read as, one to three of them, by the line's ``digest``."""
-    counted = candidates.select("digest", "line").distinct().join(_text_counts(candidates, "digest"), "digest")
-    split = counted.withColumn("tokens", F.split("line", " "))
-    identity = {"line_id": F.monotonically_increasing_id(), "leaf": _leaf(F.col("tokens"), tree)}
-    # A token at its place in its leaf travels as one number.
-    fields = F.transform("tokens", lambda token, position: F.xxhash64("leaf", position, _mask(token)))
-    hashed = split.withColumns(identity).withColumns({"n_tokens": F.size("tokens"), "fields": fields})
-    distinct = materialize(hashed.drop("tokens"), "lines")
+    """Each ``template`` that a distinct line can be read as, one to three of them, by the line's ``digest``.
 
-    scored = distinct.select("line_id", "digest", "line").join(_frequent_tokens(distinct, tree), "line_id", "left")
+    A line that has its leaf to itself has no rare tokens, so only the tokens of mixed leaves are counted.
+    """
+    mixed, columns = candidates.where("is_mixed"), ("digest", "line", "n_tokens")
+    counted = mixed.select(*columns).distinct().join(mixed.groupBy("digest").agg(_n_texts()), "digest")
+    extras = {"line_id": F.monotonically_increasing_id(), "leaf": _leaf("line", tree), "masked": _masked("line")}
+    distinct = materialize(counted.withColumns(extras), "lines")
+    scored = distinct.drop("n_tokens").join(_frequent_tokens(distinct, tree), "line_id", "left")
     templates = F.coalesce(F.when(F.isnotnull("frequent"), _readings(tree)), F.array("line"))
-    parsed = scored.select("digest", F.explode(templates).alias("template"))
+
+    alone = candidates.where("NOT is_mixed").select(*columns).distinct()
+    own_templates = alone.select("digest", F.coalesce(_if_worded(_masked("line")), "line").alias("template"))
+    parsed = scored.select("digest", F.explode(templates).alias("template")).unionByName(own_templates)
     return materialize(parsed.withColumn("template_digest", _digest("template")), "parsed")
 
 
