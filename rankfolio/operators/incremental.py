@@ -12,6 +12,7 @@ from rankfolio.operators.calendar import RegularCalendar
 from rankfolio.operators.ordering import keep_first
 from rankfolio.operators.panel import build_panel
 from rankfolio.sources.scratch import materialize
+from rankfolio.sources.store import with_keys
 
 MONTH_KEY = ["permno", "period"]
 MONTH_FIGURES = ("log_return", "last_price", "price_date", "first_date", "day_mask")
@@ -52,8 +53,8 @@ def panel_changes(
     """The rows of a stored monthly ``panel`` that a delivery of ``days`` changes or adds, in ``PANEL_SCHEMA``.
 
     ``delivery`` is the calendar of the days, and ``panel_end`` the panel's last period, if it has any. Only the months
-    from the start of the delivery on are derived again. Of earlier history, a delivered security needs just its last
-    stored row, which has its listing date and from which any gap is filled.
+    from the start of the delivery on are derived again. Earlier history is looked up only for the few securities that
+    are new or return after a pause. Their last stored row has the listing date, and any gap is filled from it.
     """
     months = panel.withColumnRenamed("first_listed", "first_date")
     if panel_end is None:
@@ -62,7 +63,8 @@ def panel_changes(
     first_open = min(delivery.first, panel_end + 1)
     is_recent = F.col("period") >= first_open - fill_limit
     folded = materialize(fold_days(months.where(F.col("period") >= first_open), days), "months")
-    older = panel.where(~is_recent).join(folded, "permno", "left_semi")
+    trading = panel.where(is_recent & F.isnotnull("day_mask"))
+    older = with_keys(panel.where(~is_recent), folded.join(trading, "permno", "left_anti").select("permno"))
     anchors = materialize(keep_first(older, ["permno"], [F.desc("period")]), "anchors")
     known = anchors.unionByName(panel.where(is_recent))
 

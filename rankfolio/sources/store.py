@@ -34,6 +34,15 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows with any value of the one column of ``keys``. A few values reach the files as a filter."""
+    (column,), distinct = keys.columns, keys.distinct()
+    named = [key for (key,) in distinct.take(MAX_NAMED_KEYS + 1)]
+    if len(named) <= MAX_NAMED_KEYS:
+        return stored.where(F.col(column).isin(named))
+    return stored.join(distinct, column, "left_semi")
+
+
 def _skipping_options(column: str) -> dict[str, object]:
     """Parquet settings for small row groups that can be skipped by a sorted column.
 

@@ -8,12 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rankfolio.functions.periods import MONTHLY
+from rankfolio.operators.calendar import RegularCalendar
+from rankfolio.operators.incremental import MONTH_KEY, PANEL_SCHEMA, panel_changes
 from rankfolio.plans import benchmarks, ingest
 from rankfolio.plans.macro import MacroStore
 from rankfolio.plans.maintenance import compact_store
 from rankfolio.settings import SecurityBacktest
-from rankfolio.sources.partitioning import BUCKET_BYTES_SETTING
+from rankfolio.sources.partitioning import BUCKET_BYTES_SETTING, by_year
 from rankfolio.sources.schemas import BAR_VALUES, SOURCE_SCHEMAS
+from rankfolio.sources.store import MAX_NAMED_KEYS, StoredTable, with_keys
 from rankfolio.sources.warehouse import Warehouse
 from rankfolio.streaming.bar_streams import LatestReturns, PayloadBars
 from rankfolio.streaming.security_streams import FirstDates, MonthlyTotals, TotalReturns
@@ -143,6 +147,36 @@ def test_a_day_rewrites_one_month_and_no_first_date_that_stays(session, tmp_path
     assert_rows(first_dates.table.read().groupBy("first_date").count(), expected)
 
 
+@pytest.mark.parametrize("n_keys", [0, 3, MAX_NAMED_KEYS + 1])
+def test_a_lookup_finds_its_rows_once_with_few_keys_and_with_many(session, n_keys):
+    keys = session.range(2 * n_keys).selectExpr("id div 2 AS id").union(frame(session, [(None,)], "id bigint"))
+    assert_rows(with_keys(session.range(5_000), keys), [(key,) for key in range(n_keys)])
+
+
+def test_a_panel_delivery_reads_as_much_after_ten_years_as_after_one(session, tmp_path):
+    n_listed, listing, day = 5_000, date(2010, 1, 4), date(2020, 1, 2)
+    one_more = session.range(n_listed + 1).selectExpr("id AS permno", "0D AS log_return", "9D AS price")
+    days = one_more.withColumn("trade_date", F.lit(day))
+    (period,) = days.select(MONTHLY.period_of("trade_date")).first()
+
+    def read_by_delivery(n_months: int) -> int:
+        keys = f"id % {n_listed} AS permno", f"int({period} - 1 - id div {n_listed}) AS period"
+        figures = {name: F.rand(seed) for seed, name in enumerate(("log_return", "price", "last_price"))}
+        facts = {"first_listed": F.lit(listing), "price_date": F.lit(listing), "day_mask": F.lit(1)}
+        panel = StoredTable(session, f"{tmp_path}/{n_months}", PANEL_SCHEMA, MONTH_KEY, by_year("period"))
+        panel.append(session.range(n_listed * n_months).selectExpr(*keys).withColumns(figures | facts))
+
+        def deliver() -> None:
+            delivery = RegularCalendar(session, MONTHLY, period, period)
+            changes = panel_changes(panel.read(), days, delivery, period - 1, fill_limit=2)
+            expected = [(period, listing, n_listed), (period, day, 1)]
+            assert_rows(changes.groupBy("period", "first_listed").count(), expected)
+
+        return bytes_read(session, deliver)
+
+    assert read_by_delivery(120) < 1.25 * read_by_delivery(12)
+
+
 @pytest.mark.parametrize("first, end, left", [(2, 3, [1, 3]), (1, 9, []), (8, 9, [1, 2, 3])])
 def test_a_range_without_new_rows_is_emptied_and_other_benchmarks_keep_their_files(session, tmp_path, first, end, left):
     def opened() -> benchmarks.BenchmarkStore:
