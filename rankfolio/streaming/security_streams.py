@@ -67,7 +67,8 @@ class MonthlyTotals:
 
     def merge(self, batch: DataFrame) -> None:
         """Fold the days of a batch that were not seen before into their months."""
-        stored = self.table.matching(batch.withColumn("period", MONTHLY.period_of("trade_date")))
+        # A changed month is rewritten whole, so narrowing it down to the batch's securities first would save nothing.
+        stored = self.table.beside(batch.select(MONTHLY.period_of("trade_date").alias("period")))
         delistings = _on_dates_of(batch, self.delistings, "dlstdt")
         self.table.upsert(fold_days(stored, adjusted_days(batch, delistings, self.settings.start)))
 
