@@ -9,6 +9,7 @@ import re
 import string
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from datetime import datetime, timezone
 from functools import partial
 from typing import Any, TypeVar
@@ -41,6 +42,7 @@ _RECORD_SCHEMA = pa.schema(
         "error": pa.string(),
     }
 )
+_WRITTEN_FILES = "part-*.txt"
 _OUTPUT_BATCH_BYTES = 4 << 20
 _HEADER_BYTES = 1 << 10
 _WINDOW_BYTES = 8 << 20
@@ -101,6 +103,33 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return matched.select("page", "payload", F.sha1("payload").alias("digest"), original.alias("original"))
 
 
+def _locate(name: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a file that Spark has listed."""
+    # Hadoop calls S3 by the name of its connector.
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(name, safe=":/@")))
+
+
+def _archive_name(written: str) -> str:
+    return written.removesuffix(".txt") + SUFFIX
+
+
+def _rename_files(files: pa.RecordBatch) -> Iterable[pa.RecordBatch]:
+    """A file that an earlier attempt has renamed is skipped, and a file system that is out of reach is left alone."""
+    with suppress(pa.ArrowException, OSError):
+        for storage, path in map(_locate, files["path"].to_pylist()):
+            with suppress(FileNotFoundError):
+                storage.move(path, _archive_name(path))
+    return ()
+
+
+def _name_archives(spark: SparkSession, path: str) -> None:
+    """Replace the suffix that Spark's text writer fixes. The tasks do so, and Spark's driver takes what they leave."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", _WRITTEN_FILES).load(path).select("path")
+    batches.map_batches(listed, "path string", _rename_files).count()
+    for written in filesystem.matching_paths(spark, filesystem.join(path, _WRITTEN_FILES)):
+        filesystem.rename(spark, written, _archive_name(written))
+
+
 def write_warc(
     pages: DataFrame,
     path: str,
@@ -135,8 +164,7 @@ def write_warc(
         planned = batches.in_bounded_batches(_with_originals(pages, min_revisit_bytes))
         archives = planned.mapInArrow(to_archives, "archive binary").select(F.col("archive").cast("string"))
         archives.write.option("maxRecordsPerFile", 1).text(path, compression="none", lineSep="\n")
-    for written in filesystem.matching_paths(spark, filesystem.join(path, "part-*.txt")):
-        filesystem.rename(spark, written, written.removesuffix(".txt") + SUFFIX)
+    _name_archives(spark, path)
 
 
 class _FileWindow:
@@ -168,8 +196,7 @@ def _archive_rows(name: str, archive: Archive) -> Iterator[dict[str, Any]]:
 
 
 def _streamed_rows(name: str) -> Iterator[dict[str, Any]]:
-    # Hadoop calls S3 by the name of its connector.
-    storage, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(name, safe=":/@")))
+    storage, path = _locate(name)
     with storage.open_input_file(path) as file:
         yield from _archive_rows(name, _FileWindow(file))
 

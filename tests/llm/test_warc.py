@@ -12,6 +12,7 @@ from rankfolio.llm.queries import archived_pages
 from rankfolio.llm.queries_sql import ARCHIVED_PAGES
 from rankfolio.llm.warc import read_warc, write_warc
 from rankfolio.llm.warc_format import WarcError, compress_archive, parse_record, read_frames
+from rankfolio.sources import filesystem
 from tests.llm.corpus import ODD_PAGES, SCHEMAS, prose
 from tests.support import assert_matches_sql, assert_rows, frame
 
@@ -43,6 +44,20 @@ def test_every_payload_comes_back_whole_from_its_own_record_or_the_one_it_revisi
     assert len({record.archive for record in records}) > 2
 
 
+def test_the_tasks_name_the_archives(spark, odd_pages, tmp_path, monkeypatch):
+    folder = tmp_path / "a crawl of 100%"
+    monkeypatch.delattr(filesystem, "rename")
+    write_warc(odd_pages, str(folder), archive_bytes=4_000)
+    assert {"".join(file.suffixes[-2:]) for file in folder.glob("part-*")} == {".warc.zst"}
+    assert read_warc(spark, str(folder)).count() == len(ODD_PAGES)
+
+
+def test_archives_are_named_on_a_file_system_that_only_hadoop_knows(spark, odd_pages, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./mount", tmp_path.as_uri())
+    write_warc(odd_pages, "viewfs://archives/mount/crawl", archive_bytes=4_000)
+    assert read_warc(spark, "viewfs://archives/mount/crawl").count() == len(ODD_PAGES)
+
+
 def test_a_plain_decompressor_reads_an_archive_with_the_dictionary_from_its_first_frame(spark, tmp_path):
     pages = frame(spark, [(n, f"http://a.test/{n}", prose(n)) for n in range(30)], SCHEMAS["pages"])
     write_warc(pages.coalesce(1), str(tmp_path / "crawl"))
