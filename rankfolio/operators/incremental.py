@@ -26,27 +26,42 @@ PANEL_SCHEMA = (
 )
 
 
-def fold_days(months: DataFrame, days: DataFrame) -> DataFrame:
-    """The stored ``months`` that distinct adjusted ``days`` change, and the ones they add, in ``MONTH_SCHEMA``."""
-    dated = days.withColumns(
-        {"period": MONTHLY.period_of("trade_date"), "day_bit": F.expr("shiftleft(1, day(trade_date) - 1)")}
+def _as_months(days: DataFrame) -> DataFrame:
+    """Each day as a month that holds nothing else."""
+    return days.select(
+        "permno",
+        MONTHLY.period_of("trade_date").alias("period"),
+        "log_return",
+        F.col("price").alias("last_price"),
+        F.when(F.isnotnull("price"), F.col("trade_date")).alias("price_date"),
+        F.col("trade_date").alias("first_date"),
+        F.expr("shiftleft(1, day(trade_date) - 1)").alias("day_mask"),
     )
-    stored = months.select(*MONTH_KEY, *[F.col(name).alias(f"stored_{name}") for name in MONTH_FIGURES])
-    unseen = dated.join(stored, MONTH_KEY, "left").where("day_bit & coalesce(stored_day_mask, 0) = 0")
-
-    added_return, stored_return = F.sum("log_return"), F.max("stored_log_return")
-    priced_date = F.when(F.isnotnull("price"), F.col("trade_date"))
-    price_date = F.greatest(priced_date, "stored_price_date")
-    price = F.when(priced_date == price_date, F.col("price")).otherwise(F.col("stored_last_price"))
-    return unseen.groupBy(*MONTH_KEY).agg(
-        F.coalesce(stored_return + added_return, stored_return, added_return).alias("log_return"),
-        F.max_by(price, price_date).alias("last_price"),
-        F.max(price_date).alias("price_date"),
-        F.min(F.least("trade_date", "stored_first_date")).alias("first_date"),
-        F.bit_or(F.expr("day_bit | coalesce(stored_day_mask, 0)")).alias("day_mask"),
+
+
+def fold_days(months: DataFrame, days: DataFrame) -> DataFrame:
+    """The stored ``months`` with distinct adjusted ``days`` folded in, and the months that these add.
+
+    The columns are those of ``MONTH_SCHEMA`` and ``is_changed``, which tells whether a month gained a day.
+    """
+    masks = months.select(*MONTH_KEY, F.col("day_mask").alias("stored_mask"))
+    unseen = _as_months(days).join(masks, MONTH_KEY, "left").where("day_mask & coalesce(stored_mask, 0) = 0")
+    stored = months.select(*MONTH_KEY, *MONTH_FIGURES, F.lit(False).alias("is_changed"))
+    parts = stored.unionByName(unseen.drop("stored_mask").withColumn("is_changed", F.lit(True)))
+    return parts.groupBy(*MONTH_KEY).agg(
+        F.sum("log_return").alias("log_return"),
+        F.max_by("last_price", "price_date").alias("last_price"),
+        F.max("price_date").alias("price_date"),
+        F.min("first_date").alias("first_date"),
+        F.bit_or("day_mask").alias("day_mask"),
+        F.bool_or("is_changed").alias("is_changed"),
     )
 
 
+def _changed_months(months: DataFrame, days: DataFrame) -> DataFrame:
+    return fold_days(months, days).where("is_changed").drop("is_changed")
+
+
 def panel_changes(
     panel: DataFrame, days: DataFrame, delivery: RegularCalendar, panel_end: int | None, fill_limit: int
 ) -> DataFrame:
@@ -58,11 +73,11 @@ def panel_changes(
     """
     months = panel.withColumnRenamed("first_listed", "first_date")
     if panel_end is None:
-        return build_panel(fold_days(months, days), delivery.last, fill_limit)
+        return build_panel(_changed_months(months, days), delivery.last, fill_limit)
 
     first_open = min(delivery.first, panel_end + 1)
     is_recent = F.col("period") >= first_open - fill_limit
-    folded = materialize(fold_days(months.where(F.col("period") >= first_open), days), "months")
+    folded = materialize(_changed_months(months.where(F.col("period") >= first_open), days), "months")
     trading = panel.where(is_recent & F.isnotnull("day_mask"))
     older = with_keys(panel.where(~is_recent), folded.join(trading, "permno", "left_anti").select("permno"))
     anchors = materialize(keep_first(older, ["permno"], [F.desc("period")]), "anchors")

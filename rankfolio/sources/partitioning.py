@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,10 @@ class Partitioning(NamedTuple):
         """The partition of a row."""
         return F.zeroifnull(F.expr(self.expression))
 
+    def is_in(self, partitions: Collection[int]) -> Column:
+        """Whether a row falls in any of one or more partitions. Unlike ``isin``, it takes no JVM call for each."""
+        return F.expr(f"zeroifnull({self.expression}) IN ({', '.join(map(str, partitions))})")
+
 
 WHOLE = Partitioning("", "0")
 

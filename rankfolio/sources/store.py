@@ -10,7 +10,7 @@ Within a partition the files are sorted by key, so a lookup of a few keys lets P
 """
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -131,6 +131,12 @@ class StoredTable:
         """The numbers of the stored partitions, in ascending order."""
         return sorted(self._snapshot().folders)
 
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that some rows fall in. The calendar, the few names or ``MAX_BUCKETS`` bound this list."""
+        if (layout := self.layout()) == WHOLE:
+            return [0]
+        return [number for (number,) in self._cast(rows).select(layout.number()).distinct().collect()]
+
     def beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share their partition and their first key column with given ones, and perhaps more.
 
@@ -143,7 +149,7 @@ class StoredTable:
             if len(places) <= MAX_NAMED_KEYS:
                 partitions, keys = ({place[part] for place in places} for part in range(2))
                 return self._read(partitions).where(F.col(self.key[0]).isin(keys))
-        return self._read(self._partitions_of(rows))
+        return self._read(self.partitions_of(rows))
 
     def matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The stored rows that share their key, or its leading columns ``on``, with any of the given rows."""
@@ -171,7 +177,7 @@ class StoredTable:
         elif within is None:
             self.replace(self.read().where(~condition.eqNullSafe(True)).unionByName(self._typed(rows)))
         else:
-            partitions = self._partitions_of(within.unionByName(rows, allowMissingColumns=True))
+            partitions = self.partitions_of(within.unionByName(rows, allowMissingColumns=True))
             kept = self._read(partitions).where(~condition.eqNullSafe(True))
             self._write(kept.unionByName(self._typed(rows)), "rewrite", self.layout(), partitions)
 
@@ -193,10 +199,26 @@ class StoredTable:
             return
         with scratch_scope(self.spark):
             staged = materialize(self._typed(rows), "upsert")
-            kept = self._read(self._partitions_of(staged)).join(staged.select(*key).distinct(), key, "left_anti")
+            kept = self._read(self.partitions_of(staged)).join(staged.select(*key).distinct(), key, "left_anti")
             self._write(kept.unionByName(staged), "rewrite", self.layout())
         self._keep_in_shape()
 
+    def revise(self, partitions: Collection[int], revision: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some partitions by a function of their stored rows.
+
+        Unlike ``upsert``, this is a single query that stages nothing. A revised row that falls in another partition
+        would take the place of that one too, so it fails the write and leaves the table as it was.
+        """
+        if not partitions:
+            return
+        layout, column = self.layout(), self.schema.names[0]
+        revised = self._typed(revision(self._read(partitions)))
+        refusal = F.raise_error(f"a revised row of {self.path} lies outside the partitions under revision")
+        checked = revised.withColumn(column, F.when(layout.is_in(partitions), F.col(column)).otherwise(refusal))
+        may_have_rows = partitions if self.inherited is not None else self._snapshot().folders.keys() & partitions
+        self._write(checked, "rewrite", layout, may_have_rows)
+        self._keep_in_shape()
+
     def compact(self, buckets: int | None = None) -> None:
         """Rewrite the table as one sorted version that takes in the inherited rows, which are not read any more.
 
@@ -226,12 +248,6 @@ class StoredTable:
         present = [name for name in self.key if name in rows.columns]
         return rows.withColumns({name: F.col(name).cast(self.schema[name].dataType) for name in present})
 
-    def _partitions_of(self, rows: DataFrame) -> list[int]:
-        """The calendar, the few names or ``MAX_BUCKETS`` bound this list."""
-        if (layout := self.layout()) == WHOLE:
-            return [0]
-        return [number for (number,) in self._cast(rows).select(layout.number()).distinct().collect()]
-
     def _fitting_layout(self, stored: DataFrame) -> Partitioning:
         if not self.partitioning.hashed:
             return self.partitioning

@@ -67,10 +67,11 @@ class MonthlyTotals:
 
     def merge(self, batch: DataFrame) -> None:
         """Fold the days of a batch that were not seen before into their months."""
-        # A changed month is rewritten whole, so narrowing it down to the batch's securities first would save nothing.
-        stored = self.table.beside(batch.select(MONTHLY.period_of("trade_date").alias("period")))
-        delistings = _on_dates_of(batch, self.delistings, "dlstdt")
-        self.table.upsert(fold_days(stored, adjusted_days(batch, delistings, self.settings.start)))
+        used = rows_after(batch, self.settings.start)
+        if periods := self.table.partitions_of(used.select(MONTHLY.period_of("trade_date").alias("period"))):
+            delistings = self.delistings.where(MONTHLY.period_of("dlstdt").between(min(periods), max(periods)))
+            days = adjusted_days(batch, delistings, self.settings.start)
+            self.table.revise(periods, lambda months: fold_days(months, days))
 
 
 class FirstDates:

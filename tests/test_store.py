@@ -43,6 +43,28 @@ def test_upsert_replaces_all_rows_of_a_key_and_leaves_the_others(table, rows):
     assert_rows(table.read(), [("a", 3, None), ("a", 4, 5.0), ("b", 1, 3.0), ("c", 1, 4.0)])
 
 
+def test_a_revision_sees_and_replaces_its_partitions_and_may_empty_them(table, rows):
+    table.revise(table.partitions_of(rows(("a", 1, 1.0))), lambda stored: stored.union(rows(("a", 1, 1.0))))
+    table.append(rows(("b", 1, 3.0)))
+    of_a = table.partitions_of(rows(("a", 0, None)))
+    table.revise(of_a, lambda stored: stored.withColumn("day", F.expr("day + int(name = 'a')")))
+    table.revise([], lambda stored: rows())
+    assert_rows(table.read(), [("a", 2, 1.0), ("b", 1, 3.0)])
+    table.revise(of_a, lambda stored: stored.where("name != 'a'"))
+    reopened = store.StoredTable(table.spark, table.path, SCHEMA, table.key, table.partitioning)
+    assert_rows(reopened.read(), [("b", 1, 3.0)])
+
+
+def test_a_revision_that_strays_into_another_partition_changes_nothing(spark, tmp_path, rows):
+    def opened() -> store.StoredTable:
+        return Warehouse(spark, str(tmp_path)).table("days", SCHEMA, ["name", "day"], partitioning.by_period("day"))
+
+    opened().append(rows(("a", 1, 1.0), ("b", 2, 2.0)))
+    with pytest.raises(Exception, match="outside the partitions under revision"):
+        opened().revise([1], lambda stored: stored.withColumn("day", F.col("day") + 1))
+    assert_rows(opened().read(), [("a", 1, 1.0), ("b", 2, 2.0)])
+
+
 def test_insert_missing_keeps_the_first_record_of_a_key(table, rows):
     table.insert_missing(rows(("a", 1, None)))
     table.insert_missing(rows(("a", 2, 2.0), ("b", 1, 3.0)))
