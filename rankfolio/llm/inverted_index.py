@@ -23,6 +23,7 @@ from rankfolio.llm.batches import (
     valid_text,
     value_counts,
 )
+from rankfolio.operators.reshape import stack
 from rankfolio.sources.scratch import temporary_folder
 
 SEGMENT_BYTES = 16 << 20
@@ -110,6 +111,21 @@ class InvertedIndex:
         segments = reader.parquet(folder).where("n_docs IS NULL").select("segment", "doc_ids", "lengths")
         return cls(segments, reader.parquet(folder).where("term IS NOT NULL").drop("doc_ids", "lengths"))
 
+    def joined_with(self, *others: "InvertedIndex") -> "InvertedIndex":
+        """One index over the documents of several, so that a growing corpus has only its new texts indexed.
+
+        Nothing is rewritten. No weight is stored, so a search gives exactly the ranking of an index built in one go.
+        A document that is in two of the indexes counts twice, and an empty index adds nothing.
+        """
+
+        def stacked(tables: Iterable[DataFrame]) -> DataFrame:
+            named = [table.withColumn("segment", F.col("segment").cast("string")) for table in tables]
+            parts = stack(dict(enumerate(named)), "part")
+            return parts.withColumn("segment", F.concat_ws("/", "part", "segment")).drop("part")
+
+        indexes = (self, *others)
+        return InvertedIndex(stacked(own.segments for own in indexes), stacked(own.postings for own in indexes))
+
     def totals(self) -> tuple[int, int]:
         """The number of documents that have a term, and the number of all their terms with repeats."""
         lengths = self.segments.select(F.explode("lengths").alias("length"))

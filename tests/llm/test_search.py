@@ -95,3 +95,11 @@ def test_documents_without_terms_are_never_found(spark):
     index = build_index(documents(spark, [document(1, None), document(2, " ?! ")]))
     assert index.totals() == (0, 0)
     assert search(frame(spark, [(1, "word")], SCHEMAS["benchmark"]), index).isEmpty()
+
+
+def test_joined_indexes_rank_like_one_index_of_all_their_documents(spark):
+    parts = ODD_DOCUMENTS[::2], [], ODD_DOCUMENTS[1::2], ODD_DOCUMENTS[:5]
+    first, empty, second, repeats = (build_index(documents(spark, rows).coalesce(2)) for rows in parts)
+    index = first.joined_with(empty, second).joined_with(repeats)
+    hits = search(frame(spark, ODD_BENCHMARK, SCHEMAS["benchmark"]), index)
+    assert_rows(hits, score_everything([*ODD_DOCUMENTS, *ODD_DOCUMENTS[:5]], ODD_BENCHMARK, 10, 8, 90))
