@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rankfolio.llm.merkle import TreeShape, digest, fold_proof, grow_blocks, node_proofs, with_proofs
 from rankfolio.operators.ordering import number_rows
+from rankfolio.operators.reshape import stack
 from rankfolio.operators.skew import join_lookup
 from rankfolio.sources import filesystem
 from rankfolio.sources.scratch import materialize
@@ -75,6 +76,26 @@ class Manifest:
         received = copy.select("doc_id", leaf_digest(self.fields))
         return join_lookup(received, self.entries.select("leaf").distinct().hint("merge"), ["leaf"], "left_anti")
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """Each ``doc_id`` whose rows differ between two releases, with the numbers ``n_added`` and ``n_removed``.
+
+        A changed row counts as one of each, every repeat counts, and null ids count as one id. No text is needed, and
+        only the leaves of blocks whose roots differ are compared. Equal manifests, also empty ones, give no rows.
+        """
+        if (tuple(self.fields), self.shape) != (tuple(earlier.fields), earlier.shape):
+            raise ValueError("only manifests with the same fields and tree shape can be compared")
+        sides = stack({1: self._entries_unlike(earlier), -1: earlier._entries_unlike(self)}, "side")
+        leaves = sides.groupBy("doc_id", "leaf").agg(F.sum("side").alias("gain")).where("gain != 0")
+        totals = F.expr("sum(greatest(gain, 0)) AS n_added"), F.expr("sum(greatest(-gain, 0)) AS n_removed")
+        return leaves.groupBy("doc_id").agg(*totals)
+
+    def _entries_unlike(self, other: "Manifest") -> DataFrame:
+        """The entries of the blocks that another manifest lacks, or has with another root."""
+        own, theirs = (side.blocks.selectExpr("tree", "block", "element_at(levels, -1) top") for side in (self, other))
+        unlike = join_lookup(own, theirs.hint("merge"), own.columns, "left_anti")
+        placed = self.entries.select("doc_id", "leaf", "tree", self.shape.block())
+        return join_lookup(placed, unlike.hint("merge"), ["tree", "block"], "left_semi")
+
     def save(self, folder: str) -> None:
         """Write the manifest to a new folder. The header goes last, so an unfinished folder cannot be loaded."""
         self.entries.write.parquet(filesystem.join(folder, "entries"))

@@ -1,7 +1,8 @@
 """The manifest against Merkle trees built in plain Python."""
 
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,3 +112,20 @@ def test_a_saved_manifest_proves_single_rows(spark, small_manifest, tmp_path):
 def test_a_tree_that_cannot_shrink_is_refused():
     with pytest.raises(ValueError, match="arity"):
         TreeShape(arity=1)
+
+
+def test_the_changes_between_releases_equal_a_comparison_of_their_rows(spark):
+    def by_hand(old: list[tuple], new: list[tuple]) -> list[tuple]:
+        gained, lost = Counter(new) - Counter(old), Counter(old) - Counter(new)
+        added, removed = (Counter(doc_id for doc_id, *_ in rows.elements()) for rows in (gained, lost))
+        return [(doc_id, added[doc_id], removed[doc_id]) for doc_id in added | removed]
+
+    old = [*ODD_DOCUMENTS, *[document(doc_id, "kept") for doc_id in range(100, 160)]]
+    edited = [document(150, "edited") if row[0] == 150 else row for row in old]
+    grown = [*old[3:], old[9], document(None, "new"), document(999, None)]
+    before, *later = (build_manifest(documents(spark, rows), shape=TreeShape(2, 4)) for rows in (old, edited, grown))
+    for rows, after in zip((edited, grown), later):
+        assert_rows(after.changes_since(before), by_hand(old, rows))
+    assert before.changes_since(before).isEmpty() and later[0]._entries_unlike(before).count() <= 16
+    with pytest.raises(ValueError, match="same fields"):
+        before.changes_since(replace(before, fields=["text"]))
