@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankfolio.llm.batches import text_slices, valid_text, with_batch_column
@@ -62,6 +62,11 @@ def _tagged_batch(examples: Sequence[dict], kinds: Sequence[str]) -> TaggedBatch
     return TaggedBatch(tokens.sequences, tags)
 
 
+def _tidy_examples(labelled: DataFrame) -> DataFrame:
+    usable = "filter(spans, s -> s.kind IS NOT NULL AND 0 <= s.start AND s.start < s.end AND s.end <= length(text))"
+    return labelled.select(valid_text(), F.coalesce(F.expr(usable), F.array()).alias("spans")).distinct()
+
+
 def fit_pii_tagger(
     labelled: DataFrame, training: CrfTraining = CrfTraining(), max_training_bytes: int = MAX_TRAINING_BYTES
 ) -> PiiTagger:
@@ -72,8 +77,7 @@ def fit_pii_tagger(
     spans mean that a text is clean. Texts without tokens are skipped and repeated rows count once. A table without
     spans gives a tagger that finds nothing.
     """
-    usable = "filter(spans, s -> s.kind IS NOT NULL AND 0 <= s.start AND s.start < s.end AND s.end <= length(text))"
-    table = labelled.select(valid_text(), F.coalesce(F.expr(usable), F.array()).alias("spans")).distinct()
+    table = _tidy_examples(labelled)
     (size,) = table.agg(F.zeroifnull(F.sum(F.octet_length("text") + F.octet_length(F.to_json("spans"))))).first()
     if size > max_training_bytes:
         raise ValueError(f"the labelled table has {size:,} bytes, more than max_training_bytes={max_training_bytes:,}")
@@ -119,6 +123,30 @@ def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     return with_batch_column(docs, "pii", SPANS_TYPE, spans_of, valid_text())
 
 
+def evaluate_tagger(labelled: DataFrame, tagger: PiiTagger) -> DataFrame:
+    """Compare ``find_pii`` with the ``spans`` of a labelled table of any size, which is read as for fitting.
+
+    Each ``kind`` gets ``n_labelled``, ``n_found`` and ``n_exact``, the spans that agree in kind, start and end, and
+    from these its ``precision`` and ``recall``, which are null where there is nothing to divide by. Rows with the same
+    text pool their labels. Other columns are ignored, and a table in which nothing is labelled or found gives no rows.
+    """
+
+    def marked(spans: str, is_label: bool) -> Column:
+        return F.expr(f"transform({spans}, s -> struct(s.kind, int(s.start) start, int(s.end) end, {is_label} label))")
+
+    both = F.inline(F.concat(marked("spans", True), marked("pii", False)))
+    listed = find_pii(_tidy_examples(labelled), tagger).withColumn("text", F.sha2("text", 256)).select("text", both)
+    sides = F.expr("bool_or(label) AS is_labelled"), F.expr("bool_or(NOT label) AS is_found")
+    spans = listed.groupBy("text", "kind", "start", "end").agg(*sides)
+    counts = spans.groupBy("kind").agg(
+        F.count_if("is_labelled").alias("n_labelled"),
+        F.count_if("is_found").alias("n_found"),
+        F.count_if(F.col("is_labelled") & F.col("is_found")).alias("n_exact"),
+    )
+    shares = {"precision": F.try_divide("n_exact", "n_found"), "recall": F.try_divide("n_exact", "n_labelled")}
+    return counts.withColumns(shares)
+
+
 def _masked(text: str, spans: list[Span]) -> str:
     pieces, copied_to = [], 0
     for span in spans:

@@ -9,7 +9,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from rankfolio.llm import queries
-from rankfolio.llm.pii import find_pii, fit_pii_tagger, mask_pii
+from rankfolio.llm.pii import evaluate_tagger, find_pii, fit_pii_tagger, mask_pii
 from rankfolio.llm.pii_examples import starter_examples
 from rankfolio.llm.pii_patterns import pattern_spans
 from tests.llm.corpus import documents, numbered, prose
@@ -139,3 +139,23 @@ def test_an_empty_table_teaches_nothing_and_a_large_one_is_refused(spark):
     assert fit_pii_tagger(starter_examples(spark, 0)).tag(["Dr. Ada Quill", ""]) == [[], []]
     with pytest.raises(ValueError, match="max_training_bytes"):
         fit_pii_tagger(starter_examples(spark, 100), max_training_bytes=1_000)
+
+
+def test_an_evaluation_counts_exact_missed_and_unlabelled_spans(spark, tagger):
+    rows = [
+        ("Please ask Dr. Ada Quill about it.", [("person", 15, 24)]),
+        ("write to nobody@example.org", [("email", 9, 27)] * 2),
+        ("write to someone@example.org", [("email", 9, 20)]),
+        ("from 192.0.2.7", None),
+        ("the usual one", [("nickname", 4, 9), ("nickname", 4, 99), None]),
+        (None, [("person", 0, 1)]),
+    ]
+    labelled = spark.createDataFrame(rows * 2, LABELLED).selectExpr("*", "1 AS pii", "2 AS kind")
+    expected = [
+        ("person", 1, 1, 1, 1.0, 1.0),
+        ("email", 2, 2, 1, 0.5, 0.5),
+        ("ip", 0, 1, 0, 0.0, None),
+        ("nickname", 1, 0, 0, None, 0.0),
+    ]
+    assert_rows(evaluate_tagger(labelled, tagger), expected)
+    assert evaluate_tagger(labelled.limit(0), tagger).isEmpty()
