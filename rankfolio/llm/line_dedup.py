@@ -14,6 +14,7 @@ word for word, therefore recurs from two texts on. Such a passage is content and
 the first text that has it, and near copies do not erase each other.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -199,6 +200,28 @@ def _readings(tree: TemplateTree) -> Column:
     return let(F.array_distinct(F.array_compact(templates)), lambda found: F.when(F.size(found) > 0, found))
 
 
+def _with_possible_match(distinct: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Leave out the long lines that share a leaf with others by chance, and are too unlike them to share a template.
+
+    A line is cut into blocks so short that it has more of them than it may have rare tokens. A block of plain words
+    that no other text has in that place differs from any other line in at least one token. A line with too many such
+    blocks thus matches nothing, and its tokens need not be counted.
+    """
+    width = max(math.ceil(1 / max(tree.max_rare_share, 0.01)) - 1, 1)
+
+    def hashes(tokens: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), "n_tokens", F.lit(width)), lambda at: F.slice(tokens, at, width))
+        return F.transform(blocks, lambda own, n: F.when(~F.array_contains(own, WILDCARD), F.xxhash64("leaf", n, own)))
+
+    long = distinct.where(F.col("n_tokens") > tree.passage_words)
+    blocks = long.select("line_id", "documents", F.explode(let(F.split("masked", " "), hashes)).alias("block"))
+    sole_owner = F.when(F.sum("documents") == 1, F.max("line_id")).alias("line_id")
+    unshared = blocks.where("block IS NOT NULL").groupBy("block").agg(sole_owner).where("line_id IS NOT NULL")
+    counted = distinct.join(unshared.groupBy("line_id").count().hint("merge"), "line_id", "left")
+    possible = counted.where(F.zeroifnull("count") / F.col("n_tokens") <= tree.max_rare_share)
+    return materialize(possible.drop("count"), "possible")
+
+
 def _frequent_tokens(distinct: DataFrame, tree: TemplateTree) -> DataFrame:
     """For each ``line_id`` with enough of them for a template, the positions and scores of its ``frequent`` tokens."""
     tokens = distinct.select("*", F.posexplode(F.split("masked", " ")).alias("position", "token"))
@@ -217,12 +240,13 @@ def _frequent_tokens(distinct: DataFrame, tree: TemplateTree) -> DataFrame:
 def _templates(candidates: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each ``template`` that a distinct line can be read as, one to three of them, by the line's ``digest``.
 
-    A line that has its leaf to itself has no rare tokens, so only the tokens of mixed leaves are counted.
+    A line that has its leaf to itself has no rare tokens, so only the tokens of mixed leaves are counted. A long line
+    that can match no other has no template.
     """
     mixed, columns = candidates.where("is_mixed"), ("digest", "line", "n_tokens")
     counted = mixed.select(*columns).distinct().join(mixed.groupBy("digest").agg(_n_texts()), "digest")
     extras = {"line_id": F.monotonically_increasing_id(), "leaf": _leaf("line", tree), "masked": _masked("line")}
-    distinct = materialize(counted.withColumns(extras), "lines")
+    distinct = _with_possible_match(materialize(counted.withColumns(extras), "lines"), tree)
     scored = distinct.drop("n_tokens").join(_frequent_tokens(distinct, tree), "line_id", "left")
     templates = F.coalesce(F.when(F.isnotnull("frequent"), _readings(tree)), F.array("line"))
 

@@ -5,9 +5,11 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import accumulate, permutations, product, takewhile
+from unittest.mock import patch
 
 import pytest
 
+from rankfolio.llm import line_dedup
 from rankfolio.llm.documents import read_corpus
 from rankfolio.llm.line_dedup import TemplateTree, drop_recurring_lines, find_recurring_lines
 from rankfolio.llm.queries import texts_without_boilerplate
@@ -191,3 +193,23 @@ def test_other_settings_take_effect_and_other_columns_pass_through(odd_docs):
     assert any(n_dropped for _, n_dropped in expected)
     assert_rows(cleaned.select("text", "n_dropped_lines"), expected)
     assert_rows(cleaned.drop("text", "n_dropped_lines"), rows_of(odd_docs.drop("text")))
+
+
+def test_long_lines_that_share_a_leaf_by_chance_are_not_parsed_and_a_bare_match_is_found(spark):
+    def noting(distinct, tree):
+        n_parsed.append(distinct.count())
+        return count_tokens(distinct, tree)
+
+    def line(seed: int) -> list[str]:
+        return ["It", "was", *random.Random(seed).choices(MANY_NAMES, k=98)]
+
+    def edited(tokens: list[str], n_edits: int) -> list[str]:
+        places = range(3, 3 * n_edits + 1, 3)
+        return ["x" * n_edits if place in places else token for place, token in enumerate(tokens)]
+
+    n_parsed, count_tokens = [], line_dedup._frequent_tokens
+    found = [line(0), edited(line(0), 30), edited(line(1), 31), *map(line, range(1, 200))]
+    with patch.object(line_dedup, "_frequent_tokens", noting):
+        cleaned = drop_recurring_lines(documents(spark, numbered([" ".join(tokens) for tokens in found])))
+    assert_rows(cleaned.where("n_dropped_lines > 0").select("doc_id"), [(1,)])
+    assert n_parsed == [2]
