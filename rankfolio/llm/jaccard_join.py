@@ -44,7 +44,8 @@ def _sign_batch(sets: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.Rec
 
 def _index(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The shingle set of each distinct text, and a posting for each of its signatures."""
-    sets = ranked_shingle_sets(docs, similarity.shingle_words, similarity.threshold, similarity.block_bytes)
+    width, threshold = similarity.shingle_words, similarity.threshold
+    sets = ranked_shingle_sets(docs, width, threshold, similarity.block_bytes, similarity.fan_out)
     schema = "node bigint, size bigint, signature bigint, overlap bigint"
     postings = batches.map_batches(sets.where("size(tokens) > 0"), schema, partial(_sign_batch, similarity=similarity))
     return sets, materialize(postings, "postings")

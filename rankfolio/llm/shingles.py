@@ -3,10 +3,14 @@
 A shingle is represented by a 64-bit hash, its token. Tokens are counted per block of texts, and the counts travel as
 arrays, one row per block and range of tokens. A shingle that a third of the corpus shares thus costs one entry per
 block. Most tokens occur in one text only; they can be in no intersection, so only their number is kept.
+
+Both the blocks and the ranges multiply with the corpus. A block is therefore cut into a bounded number of ranges, and
+a corpus that needs more is counted in stages: groups of blocks add up their counts of a range and cut the sums finer.
+The totals come back down the same way, so the rows of each stage grow only in proportion to the corpus.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -23,7 +27,7 @@ from rankfolio.sources.scratch import frees_scratch, materialize
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _RANGES_PER_PARTITION = 4
-_COUNTS = "block bigint, tokens array<bigint>, counts array<bigint>"
+_COUNTS = "range bigint, block bigint, tokens array<bigint>, counts array<bigint>"
 _SETS = "digest binary, node bigint, size bigint, tokens array<bigint>, frequencies array<bigint>"
 
 
@@ -40,42 +44,92 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield batches.value_counts((tokens ^ tokens >> 32).view(np.int64))[0]
 
 
+def _cut_into_ranges(block: int, tokens: np.ndarray, counts: np.ndarray, n_ranges: int) -> pa.RecordBatch:
+    """One row of ``_COUNTS`` for each range that holds any of a block's sorted tokens."""
+    ranges = (tokens >> 32) * n_ranges >> 32
+    bounds = batches.run_bounds(ranges)
+    keys = {"range": ranges[bounds[:-1]], "block": np.full(len(bounds) - 1, block)}
+    lists = {"tokens": batches.as_lists(tokens, bounds), "counts": batches.as_lists(counts, bounds)}
+    return pa.record_batch(keys | lists)
+
+
 def _count_in_blocks(batch: pa.RecordBatch, width: int, n_ranges: int) -> Iterator[pa.RecordBatch]:
     """How many texts of each block hold each token, cut into ranges of tokens."""
     blocks = batch["block"].to_numpy()
     for start, end in pairwise(batches.run_bounds(blocks)):
         tokens, counts = batches.value_counts(np.concatenate(list(shingle_sets(batch["text"][start:end], width))))
-        ranges = (tokens >> 32) * n_ranges >> 32
-        bounds = batches.run_bounds(ranges)
-        keys = {"range": ranges[bounds[:-1]], "block": np.full(len(bounds) - 1, blocks[start])}
-        lists = {"tokens": batches.as_lists(tokens, bounds), "counts": batches.as_lists(counts, bounds)}
-        yield pa.record_batch(keys | lists)
+        yield _cut_into_ranges(blocks[start], tokens, counts, n_ranges)
 
 
-def _total_shared(rows: pa.Table) -> pa.Table:
-    """Replace the counts of one range of tokens by their totals, and drop the tokens of a single text."""
-    (tokens, bounds), (counts, _) = batches.flatten_lists(rows["tokens"]), batches.flatten_lists(rows["counts"])
+def _sorted_counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens of some rows in ascending order, their counts, and the place that each of them came from."""
+    tokens, counts = batches.flatten_lists(rows["tokens"])[0], batches.flatten_lists(rows["counts"])[0]
     order = tokens.argsort()
-    runs = batches.run_bounds(tokens[order])
-    totals = np.empty_like(counts)
-    totals[order] = np.repeat(np.add.reduceat(counts[order], runs[:-1]), np.diff(runs))
+    return tokens[order], counts[order], order
+
+
+def _add_up_group(rows: pa.Table, n_ranges: int) -> pa.Table:
+    """Sum the counts of one range over a ``group`` of blocks, which goes on as one block with finer ranges."""
+    tokens, counts, _ = _sorted_counts(rows)
+    starts = batches.run_bounds(tokens)[:-1]
+    sums = np.add.reduceat(counts, starts)
+    return pa.Table.from_batches([_cut_into_ranges(rows["group"][0].as_py(), tokens[starts], sums, n_ranges)])
+
+
+def _with_totals(rows: pa.Table, totals: np.ndarray) -> pa.Table:
+    """Replace the counts of some rows by the totals of their tokens, and drop the tokens of a single text."""
+    tokens, bounds = batches.flatten_lists(rows["tokens"])
     shared = np.flatnonzero(totals > 1)
     bounds = shared.searchsorted(bounds)
     lists = {"tokens": batches.as_lists(tokens[shared], bounds), "counts": batches.as_lists(totals[shared], bounds)}
-    return pa.table({"block": rows["block"], **lists}).filter(np.diff(bounds) > 0)
+    return pa.table({"range": rows["range"], "block": rows["block"], **lists}).filter(np.diff(bounds) > 0)
 
 
-def _rank_block(texts: pa.Table, shared: pa.Table, width: int, min_shared: float) -> pa.Table:
-    """The sets of one block, given the totals of its shared tokens."""
-    known, totals = batches.flatten_lists(shared["tokens"])[0], batches.flatten_lists(shared["counts"])[0]
-    order = known.argsort()
+def _total_shared(rows: pa.Table) -> pa.Table:
+    """``_with_totals`` for all the rows of one range."""
+    tokens, counts, order = _sorted_counts(rows)
+    runs = batches.run_bounds(tokens)
+    totals = np.empty_like(counts)
+    totals[order] = np.repeat(np.add.reduceat(counts, runs[:-1]), np.diff(runs))
+    return _with_totals(rows, totals)
+
+
+def _totals_in(shared: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that looks tokens up in rows of totals, and gives 0 for those that are not there."""
     # The extra last entry answers the searches that run past the end.
-    known, totals = np.append(known[order], 0), np.append(totals[order], 0)
+    known, totals = (np.append(values, 0) for values in _sorted_counts(shared)[:2])
+
+    def look_up(tokens: np.ndarray) -> np.ndarray:
+        slots = known[:-1].searchsorted(tokens)
+        return np.where(known[slots] == tokens, totals[slots], 0)
+
+    return look_up
+
+
+def _hand_down(rows: pa.Table, shared: pa.Table) -> pa.Table:
+    """``_with_totals`` for the rows of a group of blocks, given the totals that the group has received."""
+    return _with_totals(rows, _totals_in(shared)(batches.flatten_lists(rows["tokens"])[0]))
 
+
+def _shared_totals(counts: DataFrame, n_ranges: int, n_needed: int, fan_out: int) -> DataFrame:
+    """The totals for counts in ``n_ranges`` ranges. A range fits in a task once there are ``n_needed`` of them."""
+    if n_ranges >= n_needed:
+        return materialize(counts.groupBy("range").applyInArrow(_total_shared, _COUNTS), "shared")
+    n_parts = min(math.ceil(n_needed / n_ranges), fan_out)
+    stored = materialize(counts.withColumn("group", F.expr(f"block div {fan_out}")), "counts")
+    groups = stored.groupBy("range", "group")
+    finer = groups.applyInArrow(lambda rows: _add_up_group(rows, n_ranges * n_parts), _COUNTS)
+    totals = _shared_totals(finer, n_ranges * n_parts, n_needed, fan_out).withColumnRenamed("block", "group")
+    received = totals.withColumn("range", F.floor(F.col("range") / n_parts)).groupBy("range", "group")
+    return materialize(groups.cogroup(received).applyInArrow(_hand_down, _COUNTS), "shared")
+
+
+def _rank_block(texts: pa.Table, shared: pa.Table, width: int, min_shared: float) -> pa.Table:
+    """The sets of one block, given the totals of its shared tokens."""
+    totals_of = _totals_in(shared)
     sizes, ranked_tokens, ranked_frequencies = [], [], []
     for tokens in shingle_sets(texts["text"].combine_chunks(), width):
-        slots = known[:-1].searchsorted(tokens)
-        frequencies = np.where(known[slots] == tokens, totals[slots], 0)
+        frequencies = totals_of(tokens)
         kept = np.flatnonzero(frequencies)
         if len(kept) < math.floor(min_shared * len(tokens)):
             kept = kept[:0]
@@ -94,11 +148,12 @@ def text_digest() -> Column:
 
 
 @frees_scratch
-def ranked_shingle_sets(docs: DataFrame, width: int, min_shared: float, block_bytes: int) -> DataFrame:
+def ranked_shingle_sets(docs: DataFrame, width: int, min_shared: float, block_bytes: int, fan_out: int) -> DataFrame:
     """One row per distinct text: its ``digest``, a unique number ``node`` and the ``size`` of its shingle set.
 
     ``tokens`` are those that other texts hold too, ordered by their ``frequencies`` and then by value. They are left
-    empty where they make up less than the share ``min_shared`` of the set. A task holds about ``block_bytes`` of text.
+    empty where they make up less than the share ``min_shared`` of the set. A task holds about ``block_bytes`` of text,
+    and cuts its counts into at most ``fan_out`` rows.
     """
     distinct = docs.select(batches.valid_text()).distinct()
     extras = text_digest(), F.monotonically_increasing_id().alias("node"), F.octet_length("text").alias("bytes")
@@ -108,9 +163,9 @@ def ranked_shingle_sets(docs: DataFrame, width: int, min_shared: float, block_by
     # The texts lie in the order of their hashes, so equally many of them are about equally long.
     texts = stored.withColumn("block", F.expr(f"node div {math.ceil(max(n_texts, 1) / n_blocks)}"))
 
-    n_ranges = max(2 * n_blocks, _RANGES_PER_PARTITION * shuffle_partitions(docs))
+    n_ranges = min(max(2 * n_blocks, _RANGES_PER_PARTITION * shuffle_partitions(docs)), fan_out)
     count = partial(_count_in_blocks, width=width, n_ranges=n_ranges)
-    counts = batches.map_batches(texts.select("block", "text"), f"range bigint, {_COUNTS}", count)
-    shared = materialize(counts.groupBy("range").applyInArrow(_total_shared, _COUNTS), "shared")
+    counts = batches.map_batches(texts.select("block", "text"), _COUNTS, count)
+    shared = _shared_totals(counts, n_ranges, 2 * n_blocks, fan_out).drop("range")
     blocks = texts.groupBy("block").cogroup(shared.groupBy("block"))
     return blocks.applyInArrow(lambda own, totals: _rank_block(own, totals, width, min_shared), _SETS)

@@ -29,16 +29,21 @@ class Similarity:
         shingle_words: The words in a shingle.
         class_limits: The highest frequency of each token class but the last. They affect the cost, not the result.
         block_bytes: The text that a task shingles at once. Larger blocks shuffle fewer rows.
+        fan_out: The most rows that a block's token counts are cut into. With the defaults, one stage counts up to
+            64 GB of distinct text, and two count up to a petabyte.
     """
 
     threshold: float = 0.75
     shingle_words: int = 5
     class_limits: tuple[int, ...] = (64, 65_536)
     block_bytes: int = 8 << 20
+    fan_out: int = 1 << 14
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1:
             raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
+        if self.fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
 
     @property
     def ratio(self) -> Fraction:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from unittest.mock import patch
@@ -11,7 +12,9 @@ from rankfolio.llm import jaccard_join
 from rankfolio.llm.jaccard_join import drop_near_duplicates, find_near_duplicates, similar_pairs
 from rankfolio.llm.queries import near_duplicate_groups
 from rankfolio.llm.queries_sql import NEAR_DUPLICATE_GROUPS
+from rankfolio.llm.shingles import ranked_shingle_sets
 from rankfolio.llm.signatures import Similarity, signatures
+from rankfolio.sources.scratch import materialize
 from tests.llm.corpus import SCHEMAS, documents, numbered, prose, words_of
 from tests.support import assert_matches_sql, assert_rows, land, rows_of
 
@@ -118,3 +121,22 @@ def test_no_pair_of_an_unlinked_family_is_verified_twice(spark):
     with patch.object(jaccard_join, "_verified_links", noting):
         find_near_duplicates(documents(spark, numbered(texts)))
     assert len(verified) == len(set(verified)) > 1_000
+
+
+@pytest.mark.parametrize(("fan_out", "n_stages"), [(4, 3), (10, 2)])
+def test_counting_in_stages_gives_the_frequencies_of_a_plain_count_in_few_rows(spark, fan_out, n_stages):
+    def noting(rows, purpose):
+        stored = materialize(rows, purpose)
+        if purpose == "shared":
+            n_rows.append(stored.select("range", "block").distinct().count())
+        return stored
+
+    n_rows, n_blocks, texts = [], 30, {*edited_families(300), prose("long", 1_000), ""}
+    block_bytes = sum(len(text.encode()) for text in texts) // n_blocks + 1
+    with patch("rankfolio.llm.shingles.materialize", noting):
+        ranked = ranked_shingle_sets(documents(spark, numbered(sorted(texts))), 5, 0.0, block_bytes, fan_out)
+    sets = [shingles(text, 5) for text in texts]
+    holders = Counter(shingle for own in sets for shingle in own)
+    expected = [(len(own), sorted(holders[shingle] for shingle in own if holders[shingle] > 1)) for own in sets]
+    assert sorted(map(tuple, ranked.select("size", "frequencies").collect())) == sorted(expected)
+    assert len(n_rows) == n_stages and max(n_rows) <= (n_blocks + fan_out) * fan_out
