@@ -1,5 +1,7 @@
 """Data-quality checks that show where the stored data would distort a study."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from rankfolio.functions.returns import in_units
 from rankfolio.functions.statistics import varies
 from rankfolio.operators.census import take_census
 from rankfolio.operators.securities import with_names
+from rankfolio.operators.tasks import partition_by, spread, thin_repeats
 
 DEFECT_COUNTS = ("stored_rows", "bars", "restated_bars", "missing_prices", "nonpositive_prices", "inverted_ranges")
 STILL_LISTED_CODE = 100
@@ -14,6 +17,10 @@ STILL_LISTED_CODE = 100
 DIFFERENCE_DECIMALS = 9
 
 
+def _merge_copies(bars: DataFrame, key: Sequence[str]) -> DataFrame:
+    return bars.groupBy(*key).agg(F.sum("copies").alias("copies"))
+
+
 def _bar_findings(bars: DataFrame) -> DataFrame:
     """One row per ticker and time, with its ``day`` and what it adds to each of ``DEFECT_COUNTS``."""
     price = F.min_by("adj_close", "loaded_at")
@@ -25,7 +32,7 @@ def _bar_findings(bars: DataFrame) -> DataFrame:
     }
     found = bars.groupBy("ticker", "bar_time").agg(
         F.to_date("bar_time").alias("day"),
-        F.count("*").alias("stored_rows"),
+        F.sum("copies").alias("stored_rows"),
         F.lit(1).alias("bars"),
         *[F.when(is_defect, 1).otherwise(0).alias(name) for name, is_defect in defects.items()],
     )
@@ -35,7 +42,8 @@ def _bar_findings(bars: DataFrame) -> DataFrame:
 def bar_defects(bars: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per ticker: repeats, restatements, bad prices, inverted ranges, the longest gap, and whether it is loaded."""
     checked = bars.selectExpr("ticker", "bar_time", "loaded_at", "adj_close", "high_price < low_price AS is_inverted")
-    parts = take_census(bars, "ticker").split(checked)
+    census = take_census(bars, "ticker")
+    parts = census.split(checked.withColumn("copies", F.lit(1)))
     totals = [F.sum(name).alias(name) for name in DEFECT_COUNTS]
 
     def per_ticker(findings: DataFrame) -> DataFrame:
@@ -43,9 +51,11 @@ def bar_defects(bars: DataFrame, loaded: DataFrame) -> DataFrame:
         longest_gap = F.coalesce(F.max("gap"), F.when(F.sum("bars") > 1, 0))
         return findings.withColumn("gap", gap).groupBy("ticker").agg(*totals, longest_gap.alias("longest_gap_days"))
 
-    tickers = per_ticker(_bar_findings(parts.ordinary.repartition("ticker")))
+    tickers = per_ticker(_bar_findings(partition_by(parts.ordinary, census.ordinary_rows, "ticker")))
     if parts.heavy is not None:
-        tickers = tickers.unionByName(per_ticker(_bar_findings(parts.heavy).groupBy("ticker", "day").agg(*totals)))
+        thinned = thin_repeats(parts.heavy, census.heavy_rows, checked.columns, _merge_copies)
+        findings = _bar_findings(spread(thinned, census.heavy_rows, "ticker", "bar_time"))
+        tickers = tickers.unionByName(per_ticker(findings.groupBy("ticker", "day").agg(*totals)))
     flagged = tickers.join(loaded.select("ticker", F.lit(True).alias("is_loaded")), "ticker", "left")
     return flagged.fillna(False, "is_loaded").select("ticker", "is_loaded", *DEFECT_COUNTS, "longest_gap_days")
 
@@ -88,12 +98,14 @@ def name_coverage(days: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_returns(named_days: DataFrame, bar_returns: DataFrame, tolerance: float) -> DataFrame:
-    """Compare each security's daily returns with the first bar, that day, of the ticker it traded under."""
+def reconcile_returns(named_days: DataFrame, bar_returns: DataFrame, tolerance: float, row_count: int = 0) -> DataFrame:
+    """Compare each security's daily returns with the first bar, that day, of the ticker it traded under.
+
+    The ``row_count`` of the larger table sizes the tasks of the join.
+    """
     day = ["ticker", "trade_date"]
-    quoted = bar_returns.groupBy("ticker", F.to_date("bar_time").alias("trade_date")).agg(
-        F.min_by("daily_return", "bar_time").alias("daily_return")
-    )
+    by_day = spread(bar_returns.withColumn("trade_date", F.to_date("bar_time")), row_count, *day)
+    quoted = by_day.groupBy(*day).agg(F.min_by("daily_return", "bar_time").alias("daily_return"))
     valid = named_days.where("ticker IS NOT NULL AND simple_return > -1").select("permno", *day, "simple_return")
     paired = valid.distinct().join(quoted, day, "left")
     difference = F.abs(F.col("simple_return") - F.col("daily_return"))

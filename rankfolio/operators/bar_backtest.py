@@ -44,7 +44,8 @@ def ticker_grid(bars: DataFrame, settings: BarBacktest, frequencies: Sequence[st
         rows = fill_periods(totals, series, first=calendar.first, last=calendar.last)
         return rows.fillna(0.0, "log_return") if settings.zero_fill else rows
 
-    return TickerGrid(with_bar_returns(counted_bars(prices, census=census)).each(spread), calendar, census.assets)
+    counted = counted_bars(prices, census=census, grows_to=census.assets * calendar.period_count)
+    return TickerGrid(with_bar_returns(counted).each(spread), calendar, census.assets)
 
 
 def grid_weights(
@@ -73,7 +74,8 @@ def grid_weights(
     if grid.most_tickers > max_group_rows(candidates.sparkSession):
         # The sort across tasks samples its input first, which would run the windows twice.
         candidates = materialize(candidates, "candidates")
-    ranked = rank_assets(candidates, "ticker", WINNERS_FIRST, runs, grid.most_tickers)
+    row_count = grid.most_tickers * grid.calendar.period_count * len(named)
+    ranked = rank_assets(candidates, "ticker", WINNERS_FIRST, runs, grid.most_tickers, row_count)
     return band_weights(ranked, settings.bands, WINNERS_FIRST)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rankfolio.functions.returns import in_units, price_log_return, price_return
 from rankfolio.operators.census import Census, Split, take_census
 from rankfolio.operators.ordering import keep_first, number_rows
+from rankfolio.operators.tasks import partition_by, spread, tasks_for, thin_repeats
 from rankfolio.sources.schemas import BAR_VALUES
 
 # Drawdowns that agree to this many decimals are equally deep, and the earlier one counts.
@@ -19,6 +20,7 @@ DRAWDOWN_DECIMALS = 12
 
 _TICKER = ["ticker"]
 _DAY = ["ticker", "_day"]
+_BAR = ["ticker", "bar_time"]
 
 
 def _in_order(by: Sequence[str], time: str = "bar_time") -> WindowSpec:
@@ -34,11 +36,21 @@ def first_stored(bars: DataFrame, columns: Sequence[str] = BAR_VALUES) -> DataFr
 
     ``stored_copies`` counts all its versions and repeats. For work in time order, start from ``counted_bars``.
     """
-    return bars.groupBy("ticker", "bar_time").agg(
-        *[F.min_by(column, "loaded_at").alias(column) for column in columns],
-        F.min("loaded_at").alias("loaded_at"),
-        F.count("*").alias("stored_copies"),
-    )
+
+    def first_version(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+        return versions.groupBy(*key).agg(
+            *[F.min_by(column, "loaded_at").alias(column) for column in columns],
+            F.min("loaded_at").alias("loaded_at"),
+            F.sum("stored_copies").alias("stored_copies"),
+        )
+
+    census = take_census(bars, "ticker")
+    versions = bars.select(*_BAR, *columns, "loaded_at", F.lit(1).alias("stored_copies"))
+    if tasks_for(bars.sparkSession, census.heavy_rows):
+        parts = census.split(versions.where("ticker IS NOT NULL"))
+        heavy = None if parts.heavy is None else thin_repeats(parts.heavy, census.heavy_rows, _BAR, first_version)
+        versions = Split(parts.ordinary, heavy).rows().unionByName(versions.where("ticker IS NULL"))
+    return first_version(spread(versions, census.row_count, *_BAR), _BAR)
 
 
 def merged_bar_values() -> list[Column]:
@@ -57,33 +69,41 @@ def merged_bar_values() -> list[Column]:
     ]
 
 
-def counted_bars(bars: DataFrame, precedence: Sequence[str] = ("loaded_at",), census: Census | None = None) -> Split:
+def counted_bars(
+    bars: DataFrame, precedence: Sequence[str] = ("loaded_at",), census: Census | None = None, grows_to: int = 0
+) -> Split:
     """Keep, of each ticker's bars with the same time, the first by the ``precedence`` columns, and drop those.
 
-    The ordinary bars come out partitioned by ticker, and the heavy ones by ticker and day.
+    The ordinary bars come out partitioned by ticker, and the heavy ones by ticker and day. If later steps add rows to
+    the ordinary tickers, ``grows_to`` is the number for which their partitions must have room.
     """
-    parts = (census or take_census(bars, "ticker")).split(bars)
+    census = census or take_census(bars, "ticker")
+    parts = census.split(bars)
+    by_ticker = spread(parts.ordinary, max(census.ordinary_rows, grows_to), "ticker")
     previous_time = F.lag("bar_time").over(Window.partitionBy("ticker").orderBy("bar_time", *precedence))
-    marked = parts.ordinary.withColumn("_repeats", previous_time.eqNullSafe(F.col("bar_time")))
+    marked = by_ticker.withColumn("_repeats", previous_time.eqNullSafe(F.col("bar_time")))
     ordinary = marked.where("NOT _repeats").drop("_repeats", *precedence)
     if parts.heavy is None:
         return Split(ordinary)
+    thinned = thin_repeats(parts.heavy, census.heavy_rows, _BAR, lambda rows, key: keep_first(rows, key, precedence))
     # Day summaries are joined back on these keys. Saying here that they are not null keeps the plans of both join
     # sides alike, so that Spark shuffles the bars once and reads that shuffle twice.
-    dated = keep_first(parts.heavy, ["ticker", "bar_time"], precedence).withColumn("_day", F.to_date("bar_time"))
-    return Split(ordinary, dated.where("ticker IS NOT NULL AND _day IS NOT NULL").drop(*precedence).repartition(*_DAY))
+    dated = thinned.withColumn("_day", F.to_date("bar_time")).where("ticker IS NOT NULL AND _day IS NOT NULL")
+    counted = keep_first(spread(dated, census.heavy_rows, *_DAY), [*_DAY, "bar_time"], precedence)
+    return Split(ordinary, partition_by(counted.drop(*precedence), census.heavy_rows, *_DAY))
 
 
 def number_bars(bars: DataFrame) -> DataFrame:
     """Add ``row_no``, which numbers all stored rows of each ticker from 1, by ``bar_time`` and then ``loaded_at``."""
-    parts, order = take_census(bars, "ticker").split(bars), ["bar_time", "loaded_at"]
+    census = take_census(bars, "ticker")
+    parts, order = census.split(bars), ["bar_time", "loaded_at"]
     row_no = F.row_number().over(Window.partitionBy("ticker").orderBy(*order)).cast("bigint")
-    ordinary = parts.ordinary.withColumn("row_no", row_no)
+    ordinary = spread(parts.ordinary, census.ordinary_rows, "ticker").withColumn("row_no", row_no)
     if parts.heavy is None:
         return ordinary
     # The position in the scan lets the sort split a bar that is stored a great many times.
     scanned = parts.heavy.withColumn("_scan_position", F.monotonically_increasing_id())
-    heavy = number_rows(scanned, _TICKER, [*order, "_scan_position"])
+    heavy = number_rows(scanned, _TICKER, [*order, "_scan_position"], row_count=census.heavy_rows)
     return Split(ordinary, heavy.withColumn("row_no", F.col("rank_pos") + 1)).rows()
 
 

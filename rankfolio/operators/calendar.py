@@ -27,6 +27,11 @@ class RegularCalendar:
         """The factor that annualizes a figure per period."""
         return self.frequency.periods_per_year
 
+    @property
+    def period_count(self) -> int:
+        """The number of periods."""
+        return self.last - self.first + 1
+
     @property
     def periods(self) -> DataFrame:
         """Every ``period`` with its ``period_end``."""
@@ -55,6 +60,7 @@ class ListedCalendar:
     first: Column | int
     last: Column | int
     periods_per_year: Column | int
+    period_count: int
     runs: tuple[str, ...] = ()
 
     def with_period(self, rows: DataFrame, time: str) -> DataFrame:
@@ -75,7 +81,8 @@ def calendar_of(census: Census, frequency: Frequency) -> Calendar:
         in_order = census.days.agg(F.sort_array(F.collect_list("day")).alias("days"))
         dates = materialize(in_order.select(F.posexplode("days").alias("period", "day")), "days")
         periods = dates.withColumnRenamed("day", "period_end")
-        return ListedCalendar(dates, periods, 0, dates.count() - 1, frequency.periods_per_year)
+        day_count = dates.count()
+        return ListedCalendar(dates, periods, 0, day_count - 1, frequency.periods_per_year, day_count)
     if census.first_day is None:
         return RegularCalendar(census.days.sparkSession, frequency, 0, -1)
     first, last = frequency.period_on(census.first_day), frequency.period_on(census.last_day)
@@ -94,6 +101,7 @@ def combined_calendar(census: Census, frequencies: Sequence[Frequency]) -> Liste
         first=lookup("frequency", {name: part.first for name, part in parts.items()}),
         last=lookup("frequency", {name: part.last for name, part in parts.items()}),
         periods_per_year=lookup("frequency", {name: part.periods_per_year for name, part in parts.items()}),
+        period_count=sum(part.period_count for part in parts.values()),
         runs=("frequency",),
     )
 

@@ -50,6 +50,11 @@ class Formation:
         """The number of qualifiers on the fullest formation date."""
         return max(self._sizes.values(), default=0)
 
+    @property
+    def qualifier_rows(self) -> int:
+        """The number of qualifiers, summed over all formation dates."""
+        return sum(self._sizes.values())
+
     def ranked(self) -> DataFrame:
         """The qualifiers of every formation ``period`` with their ranks."""
         return self._rank(self._qualifiers.drop("next_outcome"))
@@ -66,7 +71,9 @@ class Formation:
         """
         ends = [(*run, period) for *run, period in self._sizes if (*run, period + 1) not in self._sizes]
         if len(ends) > len({end[:-1] for end in ends}):
-            return self._rank(hold(self._qualifiers.drop("next_outcome"), self._outcomes, "permno", self.runs))
+            row_count = max(self.qualifier_rows, self._outcomes.count())
+            qualifiers = self._qualifiers.drop("next_outcome")
+            return self._rank(hold(qualifiers, self._outcomes, "permno", self.runs, row_count))
         date = F.struct(*self.runs, "period")
         is_last = reduce(or_, [date == F.struct(*map(F.lit, end)) for end in ends], F.lit(False))
         outcomes = {name: F.col(f"next_outcome.{name}") for name in OUTCOME_COLUMNS}
@@ -74,4 +81,4 @@ class Formation:
         return self._rank(self._qualifiers.where(~is_last).withColumns(moved).drop("next_outcome"))
 
     def _rank(self, qualifiers: DataFrame) -> DataFrame:
-        return rank_assets(qualifiers, "permno", LOSERS_FIRST, self.runs, self.most_qualifiers)
+        return rank_assets(qualifiers, "permno", LOSERS_FIRST, self.runs, self.most_qualifiers, self.qualifier_rows)

@@ -11,6 +11,7 @@ from rankfolio.functions.periods import MONTHLY
 from rankfolio.operators.calendar import RegularCalendar
 from rankfolio.operators.ordering import keep_first
 from rankfolio.operators.panel import build_panel
+from rankfolio.operators.tasks import partition_by, spread
 from rankfolio.sources.scratch import materialize
 from rankfolio.sources.store import with_keys
 
@@ -39,13 +40,15 @@ def _as_months(days: DataFrame) -> DataFrame:
     )
 
 
-def fold_days(months: DataFrame, days: DataFrame) -> DataFrame:
+def fold_days(months: DataFrame, days: DataFrame, row_count: int = 0) -> DataFrame:
     """The stored ``months`` with distinct adjusted ``days`` folded in, and the months that these add.
 
-    The columns are those of ``MONTH_SCHEMA`` and ``is_changed``, which tells whether a month gained a day.
+    The columns are those of ``MONTH_SCHEMA`` and ``is_changed``, which tells whether a month gained a day. The
+    ``row_count`` of the days sizes the tasks of the join.
     """
     masks = months.select(*MONTH_KEY, F.col("day_mask").alias("stored_mask"))
-    unseen = _as_months(days).join(masks, MONTH_KEY, "left").where("day_mask & coalesce(stored_mask, 0) = 0")
+    delivered = spread(_as_months(days), row_count, *MONTH_KEY)
+    unseen = delivered.join(masks, MONTH_KEY, "left").where("day_mask & coalesce(stored_mask, 0) = 0")
     stored = months.select(*MONTH_KEY, *MONTH_FIGURES, F.lit(False).alias("is_changed"))
     parts = stored.unionByName(unseen.drop("stored_mask").withColumn("is_changed", F.lit(True)))
     return parts.groupBy(*MONTH_KEY).agg(
@@ -58,18 +61,24 @@ def fold_days(months: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def _changed_months(months: DataFrame, days: DataFrame) -> DataFrame:
-    return fold_days(months, days).where("is_changed").drop("is_changed")
+def _changed_months(months: DataFrame, days: DataFrame, row_count: int = 0) -> DataFrame:
+    return fold_days(months, days, row_count).where("is_changed").drop("is_changed")
 
 
 def panel_changes(
-    panel: DataFrame, days: DataFrame, delivery: RegularCalendar, panel_end: int | None, fill_limit: int
+    panel: DataFrame,
+    days: DataFrame,
+    delivery: RegularCalendar,
+    panel_end: int | None,
+    fill_limit: int,
+    row_count: int = 0,
 ) -> DataFrame:
     """The rows of a stored monthly ``panel`` that a delivery of ``days`` changes or adds, in ``PANEL_SCHEMA``.
 
     ``delivery`` is the calendar of the days, and ``panel_end`` the panel's last period, if it has any. Only the months
     from the start of the delivery on are derived again. Earlier history is looked up only for the few securities that
     are new or return after a pause. Their last stored row has the listing date, and any gap is filled from it.
+    ``row_count`` is that of the days.
     """
     months = panel.withColumnRenamed("first_listed", "first_date")
     if panel_end is None:
@@ -77,7 +86,7 @@ def panel_changes(
 
     first_open = min(delivery.first, panel_end + 1)
     is_recent = F.col("period") >= first_open - fill_limit
-    folded = materialize(_changed_months(months.where(F.col("period") >= first_open), days), "months")
+    folded = materialize(_changed_months(months.where(F.col("period") >= first_open), days, row_count), "months")
     trading = panel.where(is_recent & F.isnotnull("day_mask"))
     older = with_keys(panel.where(~is_recent), folded.join(trading, "permno", "left_anti").select("permno"))
     anchors = materialize(keep_first(older, ["permno"], [F.desc("period")]), "anchors")
@@ -85,12 +94,14 @@ def panel_changes(
 
     # A folded month has every bit of its stored version and more, so the greater mask marks the newer row.
     context = known.where(~is_recent | F.isnotnull("day_mask")).withColumnRenamed("first_listed", "first_date")
-    versions = context.select(*folded.columns).unionByName(folded).repartition("permno")
+    month_count = trading.select("period").union(folded.select("period")).count()
+    versions = partition_by(context.select(*folded.columns).unionByName(folded), month_count, "permno")
     totals = keep_first(versions, MONTH_KEY, [F.desc_nulls_last("day_mask")])
     derived = build_panel(totals, max(panel_end, delivery.last), fill_limit)
 
     # Before the open months, a stored row is right as it is, and only rows inside a new gap can be missing.
     figures = F.struct(*PANEL_FIGURES)
-    compared = derived.join(known.select(*MONTH_KEY, figures.alias("stored")), MONTH_KEY, "left")
+    stored = known.select(*MONTH_KEY, figures.alias("stored"))
+    compared = spread(derived, month_count, *MONTH_KEY).join(stored, MONTH_KEY, "left")
     differs = (F.col("period") >= first_open) & ~figures.eqNullSafe(F.col("stored"))
     return compared.where(F.isnull("stored") | differs).select(*MONTH_KEY, *PANEL_FIGURES)

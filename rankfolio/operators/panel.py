@@ -13,6 +13,7 @@ from rankfolio.functions.returns import simple_to_log, total_return
 from rankfolio.operators.calendar import Calendar, fill_periods
 from rankfolio.operators.census import Census, take_census
 from rankfolio.operators.securities import on_main_exchanges
+from rankfolio.operators.tasks import partition_by
 
 
 def rows_after(daily: DataFrame, start: date) -> DataFrame:
@@ -55,7 +56,7 @@ def days_by_security(daily: DataFrame, delistings: DataFrame, start: date) -> tu
     """
     records = _records(daily, delistings, start)
     census = take_census(records, "permno", F.when(F.isnotnull("hexcd"), F.col("trade_date")))
-    return census, _merge_records(census.thin(records).repartition("permno"))
+    return census, _merge_records(partition_by(census.thin(records), census.row_count, "permno"))
 
 
 def period_totals(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rankfolio.functions.returns import in_units
 from rankfolio.operators.ordering import number_rows
 from rankfolio.operators.reshape import for_each
+from rankfolio.operators.tasks import spread
 from rankfolio.settings import Band, LongShort, Ranking
 
 # Signals that agree to this many decimals are tied, and ties go by asset id.
@@ -20,15 +21,21 @@ SIGNAL_DECIMALS = 12
 
 
 def rank_assets(
-    candidates: DataFrame, asset: str, ranking: Ranking, runs: Sequence[str] = (), most_assets: int | None = None
+    candidates: DataFrame,
+    asset: str,
+    ranking: Ranking,
+    runs: Sequence[str] = (),
+    most_assets: int | None = None,
+    row_count: int = 0,
 ) -> DataFrame:
     """Add each candidate's ``rank_pos`` by ``signal`` within its ``period``, and the period's ``group_size``.
 
-    Candidates without a signal rank last. ``most_assets`` bounds the candidates of a period, if that is known.
+    Candidates without a signal rank last. ``most_assets`` bounds the candidates of a period and ``row_count`` those
+    of all periods, if that is known.
     """
     signal = in_units(F.col("signal"), SIGNAL_DECIMALS)
     order = signal.desc_nulls_last() if ranking.descending else signal.asc_nulls_last()
-    return number_rows(candidates, ["period", *runs], [order, asset], most_assets)
+    return number_rows(candidates, ["period", *runs], [order, asset], most_assets, row_count)
 
 
 def _equal_weight(low: Column, high: Column, ranking: Ranking) -> Column:
@@ -76,16 +83,19 @@ def rebalance_schedule(candidates: DataFrame, runs: Sequence[str] = ()) -> DataF
     return F.broadcast(pairs.where("period IS NOT NULL"))
 
 
-def hold(candidates: DataFrame, outcomes: DataFrame, asset: str, runs: Sequence[str] = ()) -> DataFrame:
+def hold(
+    candidates: DataFrame, outcomes: DataFrame, asset: str, runs: Sequence[str] = (), row_count: int = 0
+) -> DataFrame:
     """Move candidates to the next formation period, in which they are held, and add their ``outcomes`` there.
 
     Their own period becomes ``formed``. The last ones are never held. An asset without a row in ``outcomes`` stays,
-    with nulls.
+    with nulls. The ``row_count`` of the larger table sizes the tasks of the join.
     """
     schedule = rebalance_schedule(candidates, runs)
     held = candidates.withColumnRenamed("period", "formed").join(schedule, [*runs, "formed"])
     shared_runs = [run for run in runs if run in outcomes.columns]
-    return held.join(outcomes, [asset, *shared_runs, "period"], "left")
+    key = [asset, *shared_runs, "period"]
+    return spread(held, row_count, *key).join(outcomes, key, "left")
 
 
 def turnover(weights: DataFrame, schedule: DataFrame, asset: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rankfolio.functions.returns import marked_log_return, simple_to_log, total_return
 from rankfolio.operators.census import take_census
+from rankfolio.operators.tasks import partition_by
 
 HISTORY_START = date(1950, 1, 1)
 MAIN_EXCHANGES = (1, 2, 3)
@@ -35,7 +36,8 @@ def distinct_days(daily: DataFrame) -> DataFrame:
 
     The rows are partitioned by security, which the join with the names then reuses.
     """
-    by_security = take_census(daily, "permno", "trade_date").thin(daily).repartition("permno")
+    census = take_census(daily, "permno", "trade_date")
+    by_security = partition_by(census.thin(daily), census.row_count, "permno")
     names = {"ret": "simple_return", "prc": "price", "hexcd": "exchange_code"}
     values = [F.max(source).alias(name) for source, name in names.items()]
     return by_security.groupBy("permno", "trade_date").agg(*values)

@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankfolio.functions.returns import log_to_simple
+from rankfolio.operators.tasks import spread
 
 
-def daily_gains(days: DataFrame, holdings: DataFrame) -> DataFrame:
+def daily_gains(days: DataFrame, holdings: DataFrame, row_count: int = 0) -> DataFrame:
     """Per strategy and ``trade_date``: the ``gain`` of its holdings, as a share of the capital at the period's start.
 
     A holding's value changes only on its own days. Summing these changes spares a grid of all holdings and days.
+    The ``row_count`` of the days sizes the tasks of the join.
     """
     earlier = Window.partitionBy("permno", "period").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
     change = F.exp(F.zeroifnull(F.sum("log_return").over(earlier))) * log_to_simple(F.col("log_return"))
     changes = days.where("log_return IS NOT NULL").select("permno", "period", "trade_date", change.alias("change"))
-    held = changes.join(holdings.select("permno", "period", "strategy", "weight"), ["permno", "period"])
+    key = ["permno", "period"]
+    held = spread(changes, row_count, *key).join(holdings.select(*key, "strategy", "weight"), key)
     return held.groupBy("strategy", "trade_date").agg(F.sum(F.col("weight") * F.col("change")).alias("gain"))
 
 

@@ -31,7 +31,9 @@ def name_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_reconciliation(spark: SparkSession, data_dir: str, *, tolerance: float = 0.01) -> DataFrame:
     """Check each security's daily returns against the price bars of the ticker it had that day."""
     daily, names = read_table(spark, data_dir, "security_daily"), read_table(spark, data_dir, "security_names")
-    return audits.reconcile_returns(securities.extract_daily(daily, names), bar_returns(spark, data_dir), tolerance)
+    row_count = max(daily.count(), read_table(spark, data_dir, "price_bars").count())
+    named_days = securities.extract_daily(daily, names)
+    return audits.reconcile_returns(named_days, bar_returns(spark, data_dir), tolerance, row_count)
 
 
 def ticker_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

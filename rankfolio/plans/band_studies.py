@@ -148,7 +148,7 @@ def daily_band_valuation(spark: SparkSession, data_dir: str, *, settings: Securi
     series = performance_series(band_returns(formation, settings), calendar.last, settings)
     holdings = band_weights(formation.held(), settings.bands, LOSERS_FIRST)
     census, days = days_by_security(*security_tables(spark, data_dir), settings.start)
-    gains = daily_gains(calendar.with_period(days, "trade_date"), holdings)
+    gains = daily_gains(calendar.with_period(days, "trade_date"), holdings, census.row_count)
     trading_days = calendar.with_period(census.days.toDF("trade_date"), "trade_date")
     valued = daily_index(series, trading_days, gains, settings.start_index)
     return valued.withColumnRenamed("period_to_date_return", "month_to_date_return")

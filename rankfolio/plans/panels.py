@@ -96,7 +96,8 @@ class PanelStore:
         panel_end, last_delivery = before.agg(F.max("period"), F.zeroifnull(F.max("changed_by"))).first()
         with scratch_scope(self.table.spark):
             census, days = days_by_security(daily, delistings, self.start)
-            changes = panel_changes(before, days, calendar_of(census, MONTHLY), panel_end, self.fill_limit)
+            delivery = calendar_of(census, MONTHLY)
+            changes = panel_changes(before, days, delivery, panel_end, self.fill_limit, census.row_count)
             changes = materialize(changes, "changes")
             if not changes.isEmpty():
                 last_delivery += 1
