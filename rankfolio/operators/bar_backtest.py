@@ -14,6 +14,7 @@ from rankfolio.operators.performance import with_index
 from rankfolio.operators.portfolio import band_weights, rank_assets
 from rankfolio.operators.reshape import for_each
 from rankfolio.operators.signals import with_trends
+from rankfolio.operators.tasks import spread
 from rankfolio.settings import WINNERS_FIRST, BarBacktest, TrendSignal
 from rankfolio.sources.scratch import materialize
 
@@ -38,14 +39,14 @@ def ticker_grid(bars: DataFrame, settings: BarBacktest, frequencies: Sequence[st
         calendar = calendar_of(census, frequency_named(settings.frequency))
     series = ["ticker", *calendar.runs]
 
-    def spread(returns: DataFrame) -> DataFrame:
+    def on_grid(returns: DataFrame) -> DataFrame:
         used = calendar.with_period(returns.where(is_used), "bar_time")
         totals = used.groupBy(*series, "period").agg(F.sum("log_return").alias("log_return"))
         rows = fill_periods(totals, series, first=calendar.first, last=calendar.last)
         return rows.fillna(0.0, "log_return") if settings.zero_fill else rows
 
     counted = counted_bars(prices, census=census, grows_to=census.assets * calendar.period_count)
-    return TickerGrid(with_bar_returns(counted).each(spread), calendar, census.assets)
+    return TickerGrid(with_bar_returns(counted).each(on_grid), calendar, census.assets)
 
 
 def grid_weights(
@@ -90,7 +91,9 @@ def grid_performance(
     slots = for_each(grid.calendar.periods, [{"strategy": WINNERS_FIRST.name(band)} for band in settings.bands])
     if signals:
         slots = for_each(slots, [{"signal_name": name} for name in signals])
-    series = slots.join(earned, [*strategy, "period"], "left").fillna(0.0, "portfolio_log_return")
+    key = [*strategy, "period"]
+    slot_count = grid.calendar.period_count * len(settings.bands) * (len(signals) if signals else 1)
+    series = slots.join(spread(earned, slot_count, *key), key, "left").fillna(0.0, "portfolio_log_return")
     return with_index(series, strategy, settings.start_index)
 
 
