@@ -11,14 +11,16 @@ def daily_gains(days: DataFrame, holdings: DataFrame, row_count: int = 0) -> Dat
     """Per strategy and ``trade_date``: the ``gain`` of its holdings, as a share of the capital at the period's start.
 
     A holding's value changes only on its own days. Summing these changes spares a grid of all holdings and days.
-    The ``row_count`` of the days sizes the tasks of the join.
+    The ``row_count`` of the days sizes the tasks of the join and of the sum.
     """
     earlier = Window.partitionBy("permno", "period").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
     change = F.exp(F.zeroifnull(F.sum("log_return").over(earlier))) * log_to_simple(F.col("log_return"))
     changes = days.where("log_return IS NOT NULL").select("permno", "period", "trade_date", change.alias("change"))
     key = ["permno", "period"]
     held = spread(changes, row_count, *key).join(holdings.select(*key, "strategy", "weight"), key)
-    return held.groupBy("strategy", "trade_date").agg(F.sum(F.col("weight") * F.col("change")).alias("gain"))
+    day = ["strategy", "trade_date"]
+    gains = held.select(*day, (F.col("weight") * F.col("change")).alias("gain"))
+    return spread(gains, row_count, *day).groupBy(*day).agg(F.sum("gain").alias("gain"))
 
 
 def daily_index(series: DataFrame, trading_days: DataFrame, gains: DataFrame, start_index: float) -> DataFrame:
