@@ -16,6 +16,7 @@ from rankfolio.operators.outliers import sigma_clip
 from rankfolio.operators.panel import build_panel, days_by_security
 from rankfolio.operators.performance import RISK_FIGURES, summarize_performance
 from rankfolio.operators.security_backtest import study_totals
+from rankfolio.operators.tasks import spread, tasks_for
 from rankfolio.operators.universe import Assets, restrict
 from rankfolio.plans.benchmarks import STUDY_START, market_benchmark
 from rankfolio.settings import SecurityBacktest, TrendSignal
@@ -99,11 +100,12 @@ class PanelStore:
             delivery = calendar_of(census, MONTHLY)
             changes = panel_changes(before, days, delivery, panel_end, self.fill_limit, census.row_count)
             changes = materialize(changes, "changes")
-            if not changes.isEmpty():
+            if change_count := changes.count():
                 last_delivery += 1
-                origins = self.table.beside(changes).select(*MONTH_KEY, "added_by")
+                row_count = change_count + self.table.count_beside(changes)
+                origins = spread(self.table.beside(changes).select(*MONTH_KEY, "added_by"), row_count, *MONTH_KEY)
                 stamped = changes.join(origins, MONTH_KEY, "left").withColumn("changed_by", F.lit(last_delivery))
-                self.table.upsert(stamped.fillna(last_delivery, "added_by"))
+                self.table.upsert(stamped.fillna(last_delivery, "added_by"), tasks_for(self.table.spark, row_count))
 
         labels = {"period_end": MONTHLY.end_of(F.col("period")), "is_new": F.col("added_by") == last_delivery}
         return self.table.read().withColumns(labels).select(*PANEL_COLUMNS, "is_new")

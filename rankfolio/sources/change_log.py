@@ -16,9 +16,9 @@ from rankfolio.sources.store import StoredTable
 class ChangeLog(StoredTable):
     """A stored table in which a later write of a key hides the earlier ones. Each write has one row per key."""
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, tasks: int | None = None) -> None:
         """Let the given rows replace the stored ones with their keys, without reading or rewriting any."""
-        self.append(rows)
+        self.append(rows, tasks)
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         partitions = {folder.rpartition("/_change=")[2].partition("/")[2] for folder in folders}

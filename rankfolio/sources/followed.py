@@ -20,9 +20,9 @@ _RECEIPT_SCHEMA = "receipt struct<version: bigint, folders: int>"
 class FollowedTable(StoredTable):
     """A stored table that streams can follow."""
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """Add rows and issue their receipt, as well as any that a writer failed to issue before it stopped."""
-        appended = super().append(rows)
+        appended = super().append(rows, tasks)
         issued = {path.split("/")[-2] for path in filesystem.matching_paths(self.spark, self._receipt_path("*"))}
         for version, folders in self._snapshot().appends.items():
             if folders and f"_version={version}" not in issued:

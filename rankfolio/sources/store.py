@@ -151,6 +151,10 @@ class StoredTable:
                 return self._read(partitions).where(F.col(self.key[0]).isin(keys))
         return self._read(self.partitions_of(rows))
 
+    def count_beside(self, rows: DataFrame) -> int:
+        """The number of stored rows in the partitions that some rows fall in, all of which an ``upsert`` rewrites."""
+        return 0 if self._holds_nothing() else self._read(self.partitions_of(rows)).count()
+
     def matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The stored rows that share their key, or its leading columns ``on``, with any of the given rows."""
         columns = list(on) or self._required_key()
@@ -181,9 +185,9 @@ class StoredTable:
             kept = self._read(partitions).where(~condition.eqNullSafe(True))
             self._write(kept.unionByName(self._typed(rows)), "rewrite", self.layout(), partitions)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, matching columns by name, and return them as stored."""
-        appended = self._write(rows, "append", self.layout())
+    def append(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Add rows, matching columns by name, and return them as stored. For ``tasks``, see ``upsert``."""
+        appended = self._write(rows, "append", self.layout(), tasks=tasks)
         self._keep_in_shape()
         return appended
 
@@ -191,16 +195,20 @@ class StoredTable:
         """Add the rows whose key is not stored yet, so that the first record of a key stays."""
         return self.append(self.missing(rows))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Let the given rows replace all stored rows that share a key with them, rewriting only their partitions."""
+    def upsert(self, rows: DataFrame, tasks: int | None = None) -> None:
+        """Let the given rows replace all stored rows that share a key with them, rewriting only their partitions.
+
+        That work is dealt evenly over a given number of ``tasks``. Without one, Spark goes by compressed bytes.
+        """
         key = self._required_key()
         if self._holds_nothing():
-            self.append(rows)
+            self.append(rows, tasks)
             return
         with scratch_scope(self.spark):
             staged = materialize(self._typed(rows), "upsert")
-            kept = self._read(self.partitions_of(staged)).join(staged.select(*key).distinct(), key, "left_anti")
-            self._write(kept.unionByName(staged), "rewrite", self.layout())
+            keys = staged.select(*key).repartition(tasks, *key) if tasks else staged.select(*key)
+            kept = self._read(self.partitions_of(staged)).join(keys.distinct(), key, "left_anti")
+            self._write(kept.unionByName(staged), "rewrite", self.layout(), tasks=tasks)
         self._keep_in_shape()
 
     def revise(self, partitions: Collection[int], revision: Callable[[DataFrame], DataFrame]) -> None:
@@ -319,15 +327,23 @@ class StoredTable:
             inherited = inherited.where(self.layout().number().isin(list(partitions)))
         return rows.unionByName(inherited, allowMissingColumns=True).select(*self.schema.names)
 
-    def _writer(self, rows: DataFrame, layout: Partitioning) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, layout: Partitioning, tasks: int | None) -> DataFrameWriter:
         if layout == WHOLE:
             return rows.write
-        # Rebalancing gives a small partition one file, and splits a large one over several tasks.
-        dealt = rows.withColumn(layout.name, layout.number()).hint("rebalance", layout.name)
-        writer = dealt.sortWithinPartitions(layout.name, *self.key).write.partitionBy(layout.name)
+        # Either way a small partition gets few files, and a large one is split over several tasks.
+        placed, order = rows.withColumn(layout.name, layout.number()), [layout.name, *self.key]
+        dealt = placed.repartitionByRange(tasks, *order) if tasks else placed.hint("rebalance", layout.name)
+        writer = dealt.sortWithinPartitions(*order).write.partitionBy(layout.name)
         return writer.options(**_skipping_options(self.key[0])) if self.key else writer
 
-    def _write(self, rows: DataFrame, change: str, layout: Partitioning, claimed: Collection[int] = ()) -> DataFrame:
+    def _write(
+        self,
+        rows: DataFrame,
+        change: str,
+        layout: Partitioning,
+        claimed: Collection[int] = (),
+        tasks: int | None = None,
+    ) -> DataFrame:
         """Write a version. It holds the ``claimed`` partitions even if no row falls in them."""
         snapshot = self._snapshot()
         number = snapshot.version + 1
@@ -335,7 +351,7 @@ class StoredTable:
             number += 1
         version = _Version(number, change, filesystem.join(self.path, f"_version={number}", f"_change={change}"))
 
-        writer = self._writer(self._typed(rows), layout)
+        writer = self._writer(self._typed(rows), layout, tasks)
         if claimed and layout != WHOLE:
             for partition in claimed:
                 filesystem.make_folder(self.spark, filesystem.join(version.path, f"{layout.name}={partition}"))

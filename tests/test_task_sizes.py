@@ -14,8 +14,11 @@ from rankfolio.operators.census import MAX_GROUP_ROWS_SETTING
 from rankfolio.operators.tasks import TASK_ROWS_SETTING
 from rankfolio.plans import audits, band_studies, bar_strategies, long_short, panels, prices, securities, sweeps, trend
 from rankfolio.session import build_session
+from rankfolio.sources.followed import FollowedTable
+from rankfolio.sources.partitioning import by_year
+from rankfolio.sources.store import StoredTable
 from rankfolio.sources.warehouse import Warehouse
-from tests.support import assert_rows, bar, check_ahead, land, rows_of
+from tests.support import assert_rows, bar, check_ahead, frame, land, rows_of
 
 TASK_ROWS = 2_000
 ASSETS = range(1, 121)
@@ -146,3 +149,16 @@ def test_first_versions_in_small_tasks_count_all_copies_and_keep_a_null_ticker(s
     land(tmp_path, price_bars=[restated, restated, other, unnamed])
     data_dir = land(tmp_path, price_bars=[restated, first, first, unnamed])
     assert_rows(prices.dedupe_keep_first(session, data_dir), [(*first, 5), (*other, 1), (*unnamed, 2)])
+
+
+@pytest.mark.parametrize("kind", [StoredTable, FollowedTable])
+def test_an_upsert_in_several_tasks_splits_a_partition_and_leaves_the_others(spark, tmp_path, kind):
+    schema = "permno bigint, period int, price double"
+    table = kind(spark, str(tmp_path / "table"), schema, ["permno", "period"], by_year("period"))
+    first = [(asset, period, 1.0) for asset in ASSETS for period in (0, 12)]
+    revised = [(1, 12, 2.0), (999, 13, 3.0)]
+    table.upsert(frame(spark, first, schema), tasks=4)
+    assert table.count_beside(frame(spark, revised, schema)) == len(ASSETS)
+    table.upsert(frame(spark, revised, schema), tasks=4)
+    assert_rows(table.read(), [*(row for row in first if row[:2] != (1, 12)), *revised])
+    assert len([path for path in table.read().inputFiles() if "/_version=2/" in path]) == 4
