@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankfolio.functions.periods import MONTHLY, midnight
+from rankfolio.operators.census import Split, take_census
+from rankfolio.operators.tasks import spread, tasks_for
 
 # Average prices are compared after rounding, so that summation order cannot decide a tie with the minimum.
 PRICE_DECIMALS = 9
@@ -22,10 +24,27 @@ def restrict(rows: DataFrame, asset: str, assets: Assets) -> DataFrame:
     if assets is None:
         return rows
     if isinstance(assets, DataFrame):
-        return rows.join(assets.select(asset), asset, "left_semi").select(*rows.columns)
+        return _join_members(rows, asset, assets.select(asset))
     return rows.where(F.col(asset).isin([assets] if isinstance(assets, str | int) else list(assets)))
 
 
+def _join_members(rows: DataFrame, asset: str, members: DataFrame) -> DataFrame:
+    """Size the join by partitioning the members, so that the rows are shuffled only if those cannot be broadcast.
+
+    Spark does not split a hot key in a shuffle of a given size, so the heavy assets are joined apart.
+    """
+
+    def among(part: DataFrame, listed: DataFrame) -> DataFrame:
+        return part.join(listed, asset, "left_semi").select(*rows.columns)
+
+    if not tasks_for(rows.sparkSession, rows.count()):
+        return among(rows, members)
+    census = take_census(rows, asset)
+    parts = census.split(rows)
+    ordinary = among(parts.ordinary, spread(members, census.ordinary_rows, asset))
+    return Split(ordinary, None if parts.heavy is None else among(parts.heavy, members)).rows()
+
+
 def ticker_profiles(bars: DataFrame, last_month: int, months: int, price_start: date) -> DataFrame:
     """Per ticker, from one row per ticker and ``bar_time``, what the bar universes select on.
 

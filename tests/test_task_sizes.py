@@ -12,6 +12,7 @@ import pytest
 
 from rankfolio.operators.census import MAX_GROUP_ROWS_SETTING
 from rankfolio.operators.tasks import TASK_ROWS_SETTING
+from rankfolio.operators.universe import restrict
 from rankfolio.plans import audits, band_studies, bar_strategies, long_short, panels, prices, securities, sweeps, trend
 from rankfolio.session import build_session
 from rankfolio.sources.followed import FollowedTable
@@ -162,3 +163,13 @@ def test_an_upsert_in_several_tasks_splits_a_partition_and_leaves_the_others(spa
     table.upsert(frame(spark, revised, schema), tasks=4)
     assert_rows(table.read(), [*(row for row in first if row[:2] != (1, 12)), *revised])
     assert len([path for path in table.read().inputFiles() if "/_version=2/" in path]) == 4
+
+
+def test_a_universe_in_small_tasks_keeps_each_row_of_its_members_once(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "2")
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "2")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept, others = [*[(0.1, 1)] * 5, (0.2, 2), (0.3, 2)], [*[(0.4, 3)] * 5, (0.5, 4), (0.6, None)]
+    members = frame(session, [(1,), (1,), (2,), (2,), (5,), (None,)], "permno bigint")
+    assert_rows(restrict(frame(session, kept + others, "ret double, permno bigint"), "permno", members), kept)
