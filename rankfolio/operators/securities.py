@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rankfolio.functions.returns import marked_log_return, simple_to_log, total_return
 from rankfolio.operators.census import take_census
-from rankfolio.operators.tasks import partition_by
+from rankfolio.operators.tasks import partition_by, spread, thin_repeats
 
 HISTORY_START = date(1950, 1, 1)
 MAIN_EXCHANGES = (1, 2, 3)
@@ -69,9 +69,15 @@ def extract_delistings(delistings: DataFrame, start: date = HISTORY_START) -> Da
 
 
 def distinct_ratios(ratios: DataFrame) -> DataFrame:
-    """One row of financial ratios per security and ``public_date``, under their stored names."""
+    """One row of financial ratios per security and ``public_date``, under their stored names.
+
+    A large table comes out partitioned by security, which a join on the security then reuses.
+    """
+    key, row_count = ["permno", "public_date"], ratios.count()
+    thinned = thin_repeats(ratios, row_count, key, lambda rows, columns: rows.dropDuplicates(columns))
+    by_security = spread(thinned, row_count, "permno")
     figures = [F.col(source).alias(name) for name, source in RATIO_COLUMNS.items()]
-    return ratios.dropDuplicates(["permno", "public_date"]).select("permno", "public_date", *figures)
+    return by_security.dropDuplicates(key).select(*key, *figures)
 
 
 def extract_ratios(ratios: DataFrame, loaded: DataFrame, start: date = HISTORY_START) -> DataFrame:

@@ -11,12 +11,14 @@ from pathlib import Path
 import pytest
 
 from rankfolio.operators.census import MAX_GROUP_ROWS_SETTING
+from rankfolio.operators.securities import RATIO_COLUMNS, distinct_ratios, extract_ratios
 from rankfolio.operators.tasks import TASK_ROWS_SETTING
 from rankfolio.operators.universe import restrict
 from rankfolio.plans import audits, band_studies, bar_strategies, long_short, panels, prices, securities, sweeps, trend
 from rankfolio.session import build_session
 from rankfolio.sources.followed import FollowedTable
 from rankfolio.sources.partitioning import by_year
+from rankfolio.sources.schemas import SOURCE_SCHEMAS
 from rankfolio.sources.store import StoredTable
 from rankfolio.sources.warehouse import Warehouse
 from tests.support import assert_rows, bar, check_ahead, frame, land, rows_of
@@ -34,6 +36,12 @@ def overlapping_deliveries(spark, data_dir):
     return store.merge(daily.where("trade_date >= '2020-06-10'"), delistings)
 
 
+def daily_ratios(spark, data_dir):
+    daily, _ = panels.security_tables(spark, data_dir)
+    figures = [f"prc AS {name}" for name in RATIO_COLUMNS.values()]
+    return extract_ratios(daily.selectExpr("permno", "trade_date AS public_date", *figures), daily.where("permno < 99"))
+
+
 JOBS = [
     sweeps.rebalance_frequency_sweep,
     audits.source_reconciliation,
@@ -55,6 +63,7 @@ JOBS = [
     long_short.universe_benchmark_study,
     securities.rows_per_asset,
     securities.security_returns_build,
+    daily_ratios,
 ]
 
 
@@ -173,3 +182,12 @@ def test_a_universe_in_small_tasks_keeps_each_row_of_its_members_once(spark):
     kept, others = [*[(0.1, 1)] * 5, (0.2, 2), (0.3, 2)], [*[(0.4, 3)] * 5, (0.5, 4), (0.6, None)]
     members = frame(session, [(1,), (1,), (2,), (2,), (5,), (None,)], "permno bigint")
     assert_rows(restrict(frame(session, kept + others, "ret double, permno bigint"), "permno", members), kept)
+
+
+def test_ratios_in_small_tasks_lose_their_copies_and_keep_null_keys(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "2")
+    keys = [(1, DAYS[0]), (1, DAYS[1]), (1, None), (2, DAYS[0]), (None, DAYS[0])]
+    ratios = [(*key, float(number), None, 1.0, 2.0, 3.0) for number, key in enumerate(keys)]
+    stored = frame(session, ratios * 3, SOURCE_SCHEMAS["firm_ratios"])
+    assert_rows(distinct_ratios(stored.union(stored)), ratios)
