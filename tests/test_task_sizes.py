@@ -191,3 +191,16 @@ def test_ratios_in_small_tasks_lose_their_copies_and_keep_null_keys(spark):
     ratios = [(*key, float(number), None, 1.0, 2.0, 3.0) for number, key in enumerate(keys)]
     stored = frame(session, ratios * 3, SOURCE_SCHEMAS["firm_ratios"])
     assert_rows(distinct_ratios(stored.union(stored)), ratios)
+
+
+def test_a_build_in_small_tasks_stores_the_loaded_ratios_once_in_several_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "200")
+    ratios = [(asset, day, float(asset), 1.0, 2.0, 3.0, None) for asset in ASSETS for day in DAYS[:5]]
+    daily = [(asset, DAYS[0], 0.1, 10.0, 1) for asset in ASSETS[1:]]
+    data_dir = land(tmp_path, security_daily=daily, security_names=[], security_delistings=[], firm_ratios=ratios * 2)
+    securities.security_returns_build(session, data_dir, store_dir=str(tmp_path / "store"))
+    schema = ", ".join(["permno bigint", "public_date date", *[f"{name} double" for name in RATIO_COLUMNS]])
+    stored = Warehouse(session, str(tmp_path / "store")).table("ratios", schema).read()
+    assert_rows(stored, [row for row in ratios if row[0] != ASSETS[0]])
+    assert len(stored.inputFiles()) > 1
