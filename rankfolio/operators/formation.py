parameter_sweep: shuffle the panel before copying it into runs

Symptom: The sweep wrote and read 477 MB of shuffle for 0.05 GB of input.
Evidence: Each panel row was copied for up to 32 runs ahead of the ranking, whose shuffle held 20,526,022 rows and 376 MB.
Fix: Shuffle each panel row once by period, sort it once per signal, and get each screen's ranks by counting along that order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1687 -> 812 s, shuffle 5.76 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 106 -> 8 s, peak JVM execution memory of a task 332 -> 332 MB; at 6 GB of input CPU 13822 -> 6633 s, shuffle 22.79 -> 16.89 GB, spill 16.45 -> 9.87 GB, read 33.89 -> 33.99 GB, longest task 151 -> 12 s, peak JVM execution memory of a task 2315 -> 1007 MB; with hot keys, at 1 GB of input CPU 1660 -> 737 s, shuffle 5.76 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 97 -> 7 s, peak JVM execution memory of a task 332 -> 332 MB.

@@ -1,13 +1,18 @@
 """The formation dates of a screened backtest: who qualifies, in what order, and how they fare once they are held."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankfolio.operators.census import max_group_rows
+from rankfolio.operators.ordering import numbering_tasks, per_subset
 from rankfolio.operators.portfolio import hold, rank_assets, rebalance_schedule
+from rankfolio.operators.reshape import lookup
+from rankfolio.operators.tasks import tasks_for
 from rankfolio.settings import LOSERS_FIRST
 from rankfolio.sources.scratch import materialize
 
@@ -23,6 +28,47 @@ def store_panel(panel: DataFrame, columns: Sequence[str], runs: Sequence[str] =
     return materialize(rows, "panel")
 
 
+@dataclass(frozen=True)
+class Sweep:
+    """Columns of a stored panel. Each pair of a signal and a boolean screen is a ``run``, numbered signal by signal.
+
+    Tasks are sized for a grid of thresholds, in which the loosest screen passes whatever any other one does.
+    """
+
+    signals: Sequence[str]
+    screens: Sequence[str]
+
+    def scored(self, panel: DataFrame) -> DataFrame:
+        """A copy of each panel row for every run that it qualifies in, with that run's ``signal``."""
+        return self._with_run(per_subset(self._by_signal(panel), self.screens))
+
+    def ranked(self, panel: DataFrame, most_assets: int, row_count: int) -> DataFrame:
+        """The ``scored`` rows, of which there are ``row_count``, with their ranks.
+
+        The screens share the shuffle of a signal. As long as all signals of a period fit one task, they share one too.
+        """
+        spark = panel.sparkSession
+        candidates = panel.where(reduce(or_, map(F.col, self.screens)) & F.coalesce(*self.signals).isNotNull())
+        # Rows that carry their screens are wider, so a period may have twice the usual rows of a task, not four times.
+        period_rows = most_assets * len(self.signals)
+        period_fits = most_assets <= max_group_rows(spark) and not tasks_for(spark, period_rows // 2)
+        if period_fits:
+            # Periods are dealt in turn, because hashing so few keys would fill the tasks unevenly.
+            tasks = numbering_tasks(spark, row_count)
+            candidates = candidates.repartitionById(tasks, "period") if tasks else candidates.repartition("period")
+        copies, to_spread = self._by_signal(candidates), 0 if period_fits else row_count
+        ranked = rank_assets(copies, "permno", LOSERS_FIRST, ["signal_no"], most_assets, to_spread, self.screens)
+        return self._with_run(ranked)
+
+    def _by_signal(self, panel: DataFrame) -> DataFrame:
+        copies = panel.select("*", F.posexplode(F.array(*self.signals)).alias("signal_no", "signal"))
+        return copies.where("signal IS NOT NULL").drop(*self.signals)
+
+    def _with_run(self, rows: DataFrame) -> DataFrame:
+        run = F.col("signal_no") * len(self.screens) + F.col("subset_no")
+        return rows.withColumn("run", run).drop("signal_no", "subset_no")
+
+
 class Formation:
     """The rows of a stored panel that have a ``signal``. Every period with any of them is a formation date.
 
@@ -30,12 +76,15 @@ class Formation:
     period fits one task and whether any formation date is skipped.
     """
 
-    def __init__(self, stored: DataFrame, runs: Sequence[str] = (), scored: DataFrame | None = None) -> None:
-        """``scored`` derives signals, and perhaps several runs, from a ``stored`` panel that has none itself."""
+    def __init__(self, stored: DataFrame, runs: Sequence[str] = (), sweep: Sweep | None = None) -> None:
+        """A ``sweep`` derives ``signal`` and the only run column, ``run``, from a ``stored`` panel that has neither."""
         self.runs = tuple(runs)
+        self._stored = stored
+        self._sweep = sweep
         stored_runs = [run for run in runs if run in stored.columns]
         self._outcomes = stored.select("permno", *stored_runs, "period", *OUTCOME_COLUMNS)
-        self._qualifiers = (stored if scored is None else scored).where("signal IS NOT NULL").drop(*OUTCOME_COLUMNS)
+        scored = sweep.scored(stored) if sweep else stored
+        self._qualifiers = scored.where("signal IS NOT NULL").drop(*OUTCOME_COLUMNS)
         counts = self._qualifiers.groupBy(*runs, "period").count().collect()
         self._sizes = {tuple(date): size for *date, size in counts}
 
@@ -74,10 +123,14 @@ class Formation:
             row_count = max(self.qualifier_rows, self._outcomes.count())
             qualifiers = self._qualifiers.drop("next_outcome")
             return self._rank(hold(qualifiers, self._outcomes, "permno", self.runs, row_count))
-        date = F.struct(*self.runs, "period")
-        is_last = reduce(or_, [date == F.struct(*map(F.lit, end)) for end in ends], F.lit(False))
         outcomes = {name: F.col(f"next_outcome.{name}") for name in OUTCOME_COLUMNS}
         moved = {"formed": F.col("period"), "period": F.col("period") + 1, **outcomes}
+        if self._sweep and ends:
+            panel = self._stored.withColumns(moved).drop("next_outcome")
+            ranked = self._sweep.ranked(panel, self.most_qualifiers, self.qualifier_rows)
+            return ranked.where(F.col("period") <= lookup("run", dict(ends)))
+        date = F.struct(*self.runs, "period")
+        is_last = reduce(or_, [date == F.struct(*map(F.lit, end)) for end in ends], F.lit(False))
         return self._rank(self._qualifiers.where(~is_last).withColumns(moved).drop("next_outcome"))
 
     def _rank(self, qualifiers: DataFrame) -> DataFrame:

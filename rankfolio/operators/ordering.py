@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankfolio.operators.census import max_group_rows
@@ -19,29 +19,51 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def per_subset(rows: DataFrame, subsets: Sequence[str]) -> DataFrame:
+    """Repeat every row for each of the boolean columns ``subsets`` that is true, with its place as ``subset_no``."""
+    copies = rows.select("*", F.posexplode(F.array(*subsets)).alias("subset_no", "_is_member"))
+    return copies.where("_is_member").drop("_is_member", *subsets)
+
+
+def numbering_tasks(spark: SparkSession, row_count: int) -> int | None:
+    """``tasks_for`` some rows that ``number_rows`` is to sort."""
+    return tasks_for(spark, row_count // _NUMBERING_LOAD)
+
+
 def number_rows(
     rows: DataFrame,
     by: Sequence[str],
     order: Sequence[Column | str],
     largest_group: int | None = None,
     row_count: int = 0,
+    subsets: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``rank_pos``, each row's position from 0 within its group, and ``group_size``.
 
     A window sorts each group in a single task, so it is used only if ``largest_group`` shows that all are small.
     ``by`` must take a bounded number of values, like periods or strategies. A ``row_count`` sizes the tasks.
+
+    With ``subsets``, rows come out ``per_subset`` and are numbered within each. They are copied after the shuffle.
     """
-    load = row_count // _NUMBERING_LOAD
     if largest_group is None or largest_group > max_group_rows(rows.sparkSession):
-        return _number_across_tasks(rows, by, order, tasks_for(rows.sparkSession, load))
+        return _number_across_tasks(rows, by, order, numbering_tasks(rows.sparkSession, row_count), subsets)
+    grouped = spread(rows, row_count // _NUMBERING_LOAD, *by)
     in_order = Window.partitionBy(*by).orderBy(*order)
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    position = F.row_number().over(in_order).cast("bigint") - 1
-    return spread(rows, load, *by).withColumns({"rank_pos": position, "group_size": F.count("*").over(whole_group)})
+    if not subsets:
+        position = F.row_number().over(in_order).cast("bigint") - 1
+        return grouped.withColumns({"rank_pos": position, "group_size": F.count("*").over(whole_group)})
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    numbers = {
+        "rank_pos": F.array(*[F.count_if(name).over(so_far) - 1 for name in subsets]),
+        "group_size": F.array(*[F.count_if(name).over(whole_group) for name in subsets]),
+    }
+    members = per_subset(grouped.withColumns(numbers), subsets)
+    return members.withColumns({name: F.get(name, "subset_no") for name in numbers})
 
 
 def _number_across_tasks(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], tasks: int | None
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], tasks: int | None, subsets: Sequence[str]
 ) -> DataFrame:
     """One range-partitioned sort cuts all groups into blocks of even size, whatever their skew.
 
@@ -51,7 +73,9 @@ def _number_across_tasks(
     """
     sort_keys = [*by, *order]
     ranges = rows.repartitionByRange(tasks, *sort_keys) if tasks else rows.repartitionByRange(*sort_keys)
-    in_order = ranges.sortWithinPartitions(*sort_keys)
+    if subsets:
+        ranges, by = per_subset(ranges, subsets), [*by, "subset_no"]
+    in_order = ranges.sortWithinPartitions(*by, *order)
     serials = {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     stored = materialize(in_order.withColumns(serials), "sorted")
 
@@ -64,7 +88,7 @@ def _number_across_tasks(
         F.sum("_rows").over(whole_group).alias("group_size"),
     )
     numbered = stored.withColumn("_key", F.struct(*by, "_block")).join(F.broadcast(offsets), "_key", "left")
-    return numbered.select(*rows.columns, (F.col("_serial") + F.col("_offset")).alias("rank_pos"), "group_size")
+    return numbered.select(*ranges.columns, (F.col("_serial") + F.col("_offset")).alias("rank_pos"), "group_size")
 
 
 def exact_quantiles(

@@ -27,15 +27,17 @@ def rank_assets(
     runs: Sequence[str] = (),
     most_assets: int | None = None,
     row_count: int = 0,
+    screens: Sequence[str] = (),
 ) -> DataFrame:
     """Add each candidate's ``rank_pos`` by ``signal`` within its ``period``, and the period's ``group_size``.
 
     Candidates without a signal rank last. ``most_assets`` bounds the candidates of a period and ``row_count`` those
-    of all periods, if that is known.
+    of all periods, if that is known. Boolean ``screens`` each get a ranking of their own, as the subsets of
+    ``number_rows``.
     """
     signal = in_units(F.col("signal"), SIGNAL_DECIMALS)
     order = signal.desc_nulls_last() if ranking.descending else signal.asc_nulls_last()
-    return number_rows(candidates, ["period", *runs], [order, asset], most_assets, row_count)
+    return number_rows(candidates, ["period", *runs], [order, asset], most_assets, row_count, screens)
 
 
 def _equal_weight(low: Column, high: Column, ranking: Ranking) -> Column:

@@ -16,7 +16,7 @@ from rankfolio.functions.periods import MONTHLY, frequency_named
 from rankfolio.functions.returns import simple_to_log
 from rankfolio.operators import signals
 from rankfolio.operators.calendar import Calendar, calendar_of, combined_calendar
-from rankfolio.operators.formation import Formation, store_panel
+from rankfolio.operators.formation import Formation, Sweep, store_panel
 from rankfolio.operators.panel import as_days, days_by_security, period_totals
 from rankfolio.operators.performance import RISK_FIGURES, summarize_performance
 from rankfolio.operators.reshape import for_each, lookup
@@ -117,15 +117,11 @@ def parameter_sweep(
     census, days = days_by_security(*security_tables(spark, data_dir), DEFAULTS.start)
     calendar = calendar_of(census, MONTHLY)
 
-    # Each signal and each screen is stored once, and they are combined into runs as they are read.
+    # Each signal and each screen is stored once, and they are combined into runs only after the ranking.
     parts = [*trends, *screens]
     panel = _with_trends(period_totals(days, calendar), calendar, trends)
     stored = store_panel(panel.withColumns({name: signals.passes(screen) for name, screen in screens.items()}), parts)
-    by_trend = stored.select("*", F.posexplode(F.array(*trends)).alias("trend_no", "signal"))
-    by_screen = by_trend.select("*", F.posexplode(F.array(*screens)).alias("screen_no", "passes"))
-    scored = by_screen.where("passes").withColumn("run", F.col("trend_no") * len(screens) + F.col("screen_no"))
-    formation = Formation(stored, ["run"], scored.drop(*parts, "trend_no", "screen_no", "passes"))
-    series = _decile_series(formation, calendar)
+    series = _decile_series(Formation(stored, ["run"], Sweep(list(trends), list(screens))), calendar)
 
     grid = list(product(lookbacks, skips, lags, min_ages, min_prices))
     names = ("lookback", "skip_months", "signal_lag", "min_age_months", "min_price")
