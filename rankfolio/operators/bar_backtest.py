@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankfolio.functions.periods import frequency_named, midnight
+from rankfolio.functions.periods import DAILY, frequency_named, midnight
 from rankfolio.operators.bars import counted_bars, with_bar_returns
 from rankfolio.operators.calendar import Calendar, calendar_of, combined_calendar, fill_periods
-from rankfolio.operators.census import Split, max_group_rows, take_census
+from rankfolio.operators.census import Split, max_group_rows, take_census, take_census_with_days
 from rankfolio.operators.performance import with_index
 from rankfolio.operators.portfolio import band_weights, rank_assets
 from rankfolio.operators.reshape import for_each
@@ -32,7 +32,8 @@ def ticker_grid(bars: DataFrame, settings: BarBacktest, frequencies: Sequence[st
     """Build the grid at the frequency of the settings, or at several ``frequencies`` side by side."""
     prices = bars.select("ticker", "bar_time", "adj_close", "loaded_at")
     is_used = F.col("bar_time") > midnight(settings.start)
-    census = take_census(prices, "ticker", F.when(is_used, F.col("bar_time")))
+    census_of = take_census_with_days if DAILY.name in (frequencies or [settings.frequency]) else take_census
+    census = census_of(prices, "ticker", F.when(is_used, F.col("bar_time")))
     if frequencies:
         calendar = combined_calendar(census, [frequency_named(name) for name in frequencies])
     else:

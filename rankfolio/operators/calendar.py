@@ -81,7 +81,7 @@ def calendar_of(census: Census, frequency: Frequency) -> Calendar:
         in_order = census.days.agg(F.sort_array(F.collect_list("day")).alias("days"))
         dates = materialize(in_order.select(F.posexplode("days").alias("period", "day")), "days")
         periods = dates.withColumnRenamed("day", "period_end")
-        day_count = dates.count()
+        day_count = dates.count() if census.day_count is None else census.day_count
         return ListedCalendar(dates, periods, 0, day_count - 1, frequency.periods_per_year, day_count)
     if census.first_day is None:
         return RegularCalendar(census.days.sparkSession, frequency, 0, -1)

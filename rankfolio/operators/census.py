@@ -6,9 +6,9 @@ these heavy assets, so that their rows are reduced and split before they meet in
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rankfolio.operators.skew import join_lookup
@@ -49,7 +49,7 @@ class Census:
     """The number of ``assets``, the span and the lazy list of ``days`` with rows, and the ``heavy`` assets.
 
     The span is in days since 1970-01-01, because Spark's dates reach further than Python's. ``row_count`` counts all
-    rows, and ``heavy_rows`` those of the heavy assets.
+    rows, and ``heavy_rows`` those of the heavy assets. ``day_count`` is known only if the days have been gathered.
     """
 
     asset: str
@@ -60,6 +60,7 @@ class Census:
     heavy: list | DataFrame
     row_count: int
     heavy_rows: int
+    day_count: int | None = None
 
     @property
     def ordinary_rows(self) -> int:
@@ -104,3 +105,16 @@ def take_census(rows: DataFrame, asset: str, time: Column | str | None = None, s
         row_count=sum(group.row_count or 0 for group in groups),
         heavy_rows=sum(group.heavy_rows or 0 for group in groups),
     )
+
+
+def take_census_with_days(rows: DataFrame, asset: str, time: Column | str) -> Census:
+    """``take_census``, gathering the ``days`` in the same pass. The calendar bounds them, whatever the table's size."""
+    seen = Observation()
+    dated = rows.select(asset, F.to_date(time).alias("day"))
+    census = take_census(dated.observe(seen, F.collect_set(F.unix_date("day")).alias("days")), asset, "day")
+    # Spark may drop the observation from the plan of an empty table.
+    numbers = [] if census.first_day is None else seen.get["days"]
+    # Unlike ``lit``, SQL text takes no JVM call for each day.
+    listed = F.expr(f"cast(array({', '.join(map(str, numbers))}) AS array<int>)")
+    days = rows.sparkSession.range(1, numPartitions=1).select(F.explode(listed).alias("number"))
+    return replace(census, days=days.select(F.date_from_unix_date("number").alias("day")), day_count=len(numbers))
