@@ -34,6 +34,9 @@ class DailyBars:
         """Rebuild the days that a batch of bars touches."""
         dated = batch.withColumn("trade_date", F.to_date("bar_time"))
         earlier = self.log.matching(dated)
+        if self.log.partitions():
+            # Each pass over the bars would otherwise read the batch and the log's months again, and repeat their join.
+            earlier = materialize(earlier, "earlier")
         counted = counted_bars(self.log.append(dated).unionByName(earlier))
         self.days.upsert(counted.each(self._summarize).rows())
 

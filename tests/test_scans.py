@@ -1,7 +1,8 @@
 """Jobs do not go over their rows again for what an earlier pass has found."""
 
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from rankfolio.operators import census
 from rankfolio.operators.bar_backtest import ticker_grid
 from rankfolio.plans.bar_strategies import DAILY_REVERSAL
 from rankfolio.sources.tables import read_table
+from rankfolio.sources.warehouse import Warehouse
+from rankfolio.streaming import bar_streams
 from tests.support import assert_rows, bar, land, rows_of
 from tests.test_small_writes import bytes_read
 
@@ -48,3 +51,28 @@ def test_gathering_the_days_changes_nothing_in_a_census(splitting_spark, tmp_pat
     assert gathered.day_count == lazy.days.count()
     assert_rows(gathered.days, rows_of(lazy.days))
     assert_rows(gathered.split(bars).ordinary, rows_of(lazy.split(bars).ordinary))
+
+
+def test_the_passes_that_rebuild_days_do_not_go_back_to_the_batch_or_the_older_log(spark, tmp_path):
+    def batch(name: str, hours: range):
+        return read_table(spark, land(tmp_path / name, price_bars=hourly_bars(range(1), hours)), "price_bars")
+
+    target = bar_streams.DailyBars(Warehouse(spark))
+    target.merge(batch("history", range(30)))
+    late = batch("late", range(29, 32))
+    looked_up = {*late.inputFiles(), *target.log.read().inputFiles()}
+    with patch.object(bar_streams, "counted_bars", wraps=bar_streams.counted_bars) as counted:
+        target.merge(late)
+    assert looked_up.isdisjoint(counted.call_args.args[0].inputFiles())
+    assert_rows(target.days.read().select("trade_date", "bars"), [(date(2020, 1, 2), 24), (date(2020, 1, 3), 8)])
+
+
+@pytest.mark.parametrize("later", [[*ODD_BARS, bar("A", "2020-01-02 23:59", 5.0, "2029-01-01")], []])
+def test_a_resumed_stream_takes_repeats_null_keys_and_an_empty_file(spark, tmp_path, later):
+    for rows in (ODD_BARS, later):
+        folder = land(tmp_path / "data", price_bars=rows)
+        days = bar_streams.stream_daily_bars(spark, folder, store_dir=str(tmp_path / "store"))
+    named = [("A", 5.0 if later else 1.0, 1), ("B", None, 1), ("C", 2.0, 1)]
+    # A null ticker matches no stored row, so each batch that has one adds its day.
+    unnamed = [(None, 3.0, 1)] * (2 if later else 1)
+    assert_rows(days.select("ticker", "close_price", "bars"), named + unnamed)
